@@ -17,6 +17,14 @@ def row_hash(seed: int, keys: Sequence[str]) -> str:
     return f"xxhash64({literal(seed)}, {', '.join(keys)})"
 
 
+def hash_bucket(keys: str, buckets: int | str) -> str:
+    """Deal rows evenly into buckets numbered from 0.
+
+    The result is marked as never NULL, or a join on it would compute it again in a filter.
+    """
+    return f"coalesce(pmod(hash({keys}), {buckets}), 0)"
+
+
 def poisson_weight(uniform: str) -> str:
     """How often a row is drawn in a bootstrap resample, given its ``row_hash``.
 

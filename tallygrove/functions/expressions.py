@@ -2,7 +2,7 @@
 
 import json
 import math
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,9 +10,6 @@ from pyspark.sql import functions as F
 UP_TO_HERE = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 BEFORE_HERE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
-# Up to this many comparisons, generated code beats an interpreted binary search.
-_UNROLLED_COMPARISONS = 16
-
 
 def quote(name: str) -> str:
     """A column name as an identifier."""
@@ -61,23 +58,9 @@ def over(partition: Sequence[str], order_by: Sequence[str] = (), frame: str = ""
     return f"OVER ({partition_clause} {order_clause} {frame})"
 
 
-def count_reached(steps: int, reached: Callable[[str], str]) -> str:
-    """How many of the steps 1, 2, ... ``steps`` a row reaches.
-
-    ``reached`` gives the condition for a step number. Once it fails, it must fail for all
-    later steps, as it does when a value is compared with sorted edges.
-    """
-    if steps == 0:
-        return "0"
-    if steps <= _UNROLLED_COMPARISONS:
-        cases = " ".join(f"WHEN {reached(str(step))} THEN {step}" for step in range(steps, 0, -1))
-        return f"CASE {cases} ELSE 0 END"
-    strides = ", ".join(str(1 << bit) for bit in reversed(range(steps.bit_length())))
-    ahead = "(_found + _stride)"
-    return (
-        f"aggregate(array({strides}), 0, (_found, _stride) -> "
-        f"if({ahead} <= {steps} AND {reached(ahead)}, {ahead}, _found))"
-    )
+def search_strides(steps: int) -> list[int]:
+    """The falling powers of two by which a binary search advances through ``steps`` steps."""
+    return [1 << bit for bit in reversed(range(steps.bit_length()))]
 
 
 def interpolate(lower: str, upper: str, rank: str) -> str:

@@ -1,6 +1,6 @@
 """Small reshaping steps that most operators share."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tallygrove.functions.expressions import present, quote, quoted
+from tallygrove.functions.expressions import present, quote, quoted, search_strides
 from tallygrove.validation import require_numeric
 
 
@@ -22,6 +22,26 @@ def with_expressions(rows: DataFrame, /, **expressions: str) -> DataFrame:
     return rows.withColumns({name: F.expr(text) for name, text in expressions.items()})
 
 
+def count_reached(
+    rows: DataFrame, name: str, steps: int, reached: Callable[[str], str]
+) -> DataFrame:
+    """Add how many of the steps 1, 2, ... ``steps`` each row reaches.
+
+    ``reached`` gives the condition for a step number. Once it fails, it must fail for all later
+    steps, as it does when a value is compared with sorted edges. The binary search is written
+    as one column for each halving, which Spark compiles into straight code.
+    """
+    found, halvings = "0", []
+    for stride in search_strides(steps):
+        ahead, half = f"({found} + {stride})", f"_half_{stride}"
+        halvings.append(f"if({ahead} <= {steps} AND {reached(ahead)}, {ahead}, {found}) AS {half}")
+        found = half
+    searched = rows.selectExpr("*", *halvings)
+    # Spark traces join keys and filters back to their sources, which would take exponential
+    # time in this chain. It does not look through a generator, even one of a single value.
+    return searched.selectExpr(*quoted(rows.columns), f"stack(1, {found}) AS {quote(name)}")
+
+
 def to_long(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row per input row and numeric column: the kept columns, ``feature`` and ``value``.
 

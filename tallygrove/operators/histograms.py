@@ -5,9 +5,8 @@ from itertools import pairwise
 
 from pyspark.sql import DataFrame
 
-from tallygrove.functions.expressions import count_reached, literal, present, quote, quoted
-from tallygrove.functions.impurity import array_total
-from tallygrove.operators.frames import aggregate, with_expressions
+from tallygrove.functions.expressions import literal, present, quote, quoted
+from tallygrove.operators.frames import aggregate, count_reached, with_expressions
 from tallygrove.operators.joins import join_lookup
 from tallygrove.validation import require
 
@@ -42,13 +41,12 @@ def _count_bins(
 ) -> DataFrame:
     # Comparing with the edges themselves keeps the counts true to the reported edges, which
     # dividing by the bin width would not.
-    number = count_reached(n_bins - 1, lambda step: f"_value >= {edge(step)}")
-    binned = with_expressions(values, bin=number)
+    binned = count_reached(values, "bin", n_bins - 1, lambda step: f"_value >= {edge(step)}")
     filled = aggregate(binned, [*keys, "bin"], "sum(_times) AS _times")
-    groups = aggregate(filled, keys, "map_from_entries(collect_list(struct(bin, _times))) AS _bins")
-    totalled = with_expressions(groups, _total=array_total("map_values(_bins)"))
+    bins = "map_from_entries(collect_list(struct(bin, _times))) AS _bins"
+    groups = aggregate(filled, keys, bins, "sum(_times) AS _total").where("_total > 0")
     return with_expressions(
-        with_expressions(totalled, bin=f"explode(sequence(0, {n_bins - 1}))"),
+        with_expressions(groups, bin=f"explode(sequence(0, {n_bins - 1}))"),
         lower_edge=edge("bin"),
         upper_edge=edge("(bin + 1)"),
         bin_count="coalesce(try_element_at(_bins, bin), 0L)",

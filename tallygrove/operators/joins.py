@@ -5,10 +5,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tallygrove.functions.draws import hash_bucket
 from tallygrove.functions.expressions import quote, quoted
 from tallygrove.operators.frames import aggregate, with_expressions
 from tallygrove.settings import BROADCAST_BYTES, LARGE_GROUP_ROWS, task_count
@@ -20,7 +21,7 @@ _BLOCK_BYTES = 256 * 1024
 
 @dataclass(frozen=True)
 class Measured:
-    """A table that has been computed, with facts that were gathered on the way."""
+    """A table that has been computed, with facts about it."""
 
     frame: DataFrame
     facts: dict
@@ -51,13 +52,13 @@ def _bytes(value: str, data_type: T.DataType) -> str:
 
 
 def measure(rows: DataFrame, **facts: str) -> Measured:
-    """Checkpoint the rows, and learn their size and any other aggregates in the same job."""
+    """Checkpoint the rows, and learn their ``rows``, ``bytes`` and any other aggregates."""
     sizes = [_bytes(quote(field.name), field.dataType) for field in rows.schema]
     width = " + ".join([f"{8 * sizes.count('8L')}L", *(size for size in sizes if size != "8L")])
     facts = {"rows": "count(1)", "bytes": f"coalesce(sum({width}), 0)", **facts}
-    observation = Observation()
-    observed = rows.observe(observation, *(F.expr(f"{v} AS {quote(k)}") for k, v in facts.items()))
-    return Measured(checkpoint(observed), observation.get)
+    stored = checkpoint(rows)
+    found = stored.selectExpr(*(f"{value} AS {quote(name)}" for name, value in facts.items()))
+    return Measured(stored, found.first().asDict())
 
 
 @dataclass(frozen=True)
@@ -149,11 +150,11 @@ def with_each(rows: DataFrame, choices: DataFrame) -> DataFrame:
     stripes = math.ceil(4 * tasks / blocks)
     tile = ["_stripe", "_block"]
     striped = with_expressions(
-        rows, _stripe=f"pmod(hash(*), {stripes})", _block=f"explode(sequence(0, {blocks - 1}))"
+        rows, _stripe=hash_bucket("*", stripes), _block=f"explode(sequence(0, {blocks - 1}))"
     )
     blocked = with_expressions(
         measured.frame,
-        _block=f"pmod(hash(*), {blocks})",
+        _block=hash_bucket("*", blocks),
         _stripe=f"explode(sequence(0, {stripes - 1}))",
     )
     right = blocked.repartition(tasks, *tile).hint("merge")

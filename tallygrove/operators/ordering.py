@@ -9,43 +9,80 @@ is spread and have no effect on the result.
 it descending. The input is read more than once, so it must give the same rows every time.
 """
 
+import itertools
 import math
+from collections import Counter
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from tallygrove.functions.expressions import BEFORE_HERE, UP_TO_HERE, count_reached, over
-from tallygrove.operators.frames import aggregate, with_expressions
+from tallygrove.functions.expressions import BEFORE_HERE, UP_TO_HERE, constant, over
+from tallygrove.operators.frames import aggregate, count_reached, with_expressions
 from tallygrove.operators.joins import join_on, large_groups, piece_limit
 from tallygrove.settings import LARGE_GROUP_ROWS
 from tallygrove.validation import require
 from tallygrove.workspace import checkpoint
 
-_SAMPLES_PER_RANGE = 24
+_SAMPLES_PER_RANGE = 16
 
+# Even a group that is only just large is cut into about this many ranges.
+_LEAST_RANGES = 32
 
-def _sort_key(order_by: Sequence[str]) -> str:
-    fields = (f"{expression} AS o{number}" for number, expression in enumerate(order_by))
-    return f"struct(_group, {', '.join(fields)})"
 
+@dataclass(frozen=True)
+class _Cuts:
+    """Sorted structs of a group number and the order's keys, at which new ranges begin."""
 
-def _sample_cuts(tagged: DataFrame, key: str, range_rows: int) -> tuple[Column, int, bool]:
-    """Sorted keys about ``range_rows`` apart, their number, and whether one fills a range."""
-    fraction = min(1.0, _SAMPLES_PER_RANGE / range_rows)
-    stride = round(fraction * range_rows)
-    sample = tagged.sample(fraction, seed=0).where("_group IS NOT NULL").selectExpr(f"{key} AS k")
-    found = (
-        sample.selectExpr(
-            f"filter(sort_array(collect_list(k)), (k, i) -> i % {stride} = {stride - 1}) AS picked"
+    values: Column
+    groups: list[int]
+    order_by: Sequence[str]
+    tied: bool
+
+    @classmethod
+    def sample(cls, tagged: DataFrame, order_by: Sequence[str], range_rows: int) -> "_Cuts":
+        """Cuts about ``range_rows`` apart. They are ``tied`` if one key fills a whole range."""
+        fraction = min(1.0, _SAMPLES_PER_RANGE / range_rows)
+        stride = round(fraction * range_rows)
+        fields = ", ".join(f"{key} AS key_{number}" for number, key in enumerate(order_by))
+        sample = (
+            tagged.sample(fraction, seed=0)
+            .where("_group IS NOT NULL")
+            .selectExpr(f"struct(_group, {fields}) AS cut")
         )
-        .selectExpr("picked", "array_distinct(picked) AS cuts")
-        .selectExpr("to_json(cuts) AS cuts", "size(cuts) AS n", "size(picked) > size(cuts) AS tied")
-        .first()
-    )
-    cuts = F.sort_array(F.from_json(F.lit(found.cuts), ArrayType(sample.schema["k"].dataType)))
-    return cuts, found.n, found.tied
+        picked = f"filter(sort_array(collect_list(cut)), (cut, i) -> (i + 1) % {stride} = 0)"
+        text, groups, tied = (
+            sample.selectExpr(f"{picked} AS picked")
+            .selectExpr("picked", "array_distinct(picked) AS cuts")
+            .selectExpr("to_json(cuts)", "cuts._group", "size(picked) > size(cuts)")
+            .first()
+        )
+        values = F.from_json(F.lit(text), ArrayType(sample.schema["cut"].dataType))
+        return cls(F.sort_array(values), groups, order_by, tied)
+
+    def _reached(self, step: str) -> str:
+        """Whether a row sorts at or after its group's cut with this number, counted from 1."""
+        condition = None
+        for number, key in reversed(list(enumerate(self.order_by))):
+            cut = f"get(_cuts.key_{number}, _first_cut + {step} - 1)"
+            not_before = f"((({key}) < {cut} OR ({key}) IS NULL) IS NOT TRUE)"
+            condition = f"if(({key}) <=> {cut}, {condition}, {not_before})" if condition else not_before
+        return f"{step} <= _n_cuts AND {condition}"
+
+    def locate(self, tagged: DataFrame) -> DataFrame:
+        """Add ``_range``, the number of its group's cuts that a row has reached."""
+        per_group = Counter(self.groups)
+        counts = [per_group[group] for group in range(max(per_group, default=0) + 1)]
+        firsts = [0, *itertools.accumulate(counts)]
+        lookups = {
+            "_cuts": self.values,
+            "_first_cut": F.get(constant(firsts, "ARRAY<INT>"), "_group"),
+            "_n_cuts": F.get(constant(counts, "ARRAY<INT>"), "_group"),
+        }
+        ranged = count_reached(tagged.withColumns(lookups), "_range", max(counts), self._reached)
+        return ranged.drop(*lookups, "_tie")
 
 
 def split_into_ranges(
@@ -65,21 +102,13 @@ def split_into_ranges(
         tagged, total = join_on(rows, F.broadcast(large.keys), by, "left"), large.rows
     else:
         tagged, total = with_expressions(rows, _group="0"), rows.count()
-    even_share = math.ceil(total / spark.sparkContext.defaultParallelism)
-    preferred = min(LARGE_GROUP_ROWS.get(spark) // 2, even_share)
-    range_rows = max(preferred, math.ceil(total / piece_limit(spark)), 1)
-
-    key = _sort_key(order_by)
-    cuts, n_cuts, tied = _sample_cuts(tagged, key, range_rows)
-    if tied and separate_ties:
+    smallest = max(LARGE_GROUP_ROWS.get(spark) // _LEAST_RANGES, 2)
+    range_rows = max(math.ceil(total / piece_limit(spark)), smallest)
+    cuts = _Cuts.sample(tagged, order_by, range_rows)
+    if cuts.tied and separate_ties:
         tagged = checkpoint(with_expressions(tagged, _tie="monotonically_increasing_id()"))
-        key = _sort_key([*order_by, "_tie"])
-        cuts, n_cuts, _ = _sample_cuts(tagged, key, range_rows)
-    reached = count_reached(n_cuts, lambda step: f"element_at(_cuts, {step}) <= {key}")
-    ranged = with_expressions(
-        tagged.withColumn("_cuts", cuts), _range=f"if(_group IS NULL, 0, {reached})"
-    )
-    return ranged.drop("_cuts", "_tie")
+        cuts = _Cuts.sample(tagged, [*order_by, "_tie"], range_rows)
+    return cuts.locate(tagged)
 
 
 def is_split(ranged: DataFrame) -> bool:

@@ -113,7 +113,7 @@ def approximate_quantiles(
     levels = ", ".join(literal(float(level)) for level in quantiles.values())
     # Half of the allowance is left for the rounding of ranks in small groups.
     estimates = f"percentile_approx({value}, array({levels}), {round(2 / rank_error)})"
-    picks = (f"{estimates}[{number}] AS {quote(name)}" for number, name in enumerate(quantiles))
+    picks = (f"get({estimates}, {i}) AS {quote(name)}" for i, name in enumerate(quantiles))
     return aggregate(rows, by, f"count({value}) AS n", *picks)
 
 

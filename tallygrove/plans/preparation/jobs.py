@@ -17,7 +17,7 @@ from tallygrove.plans.common import (
 )
 from tallygrove.plans.preparation.clipping import QuantileClipper
 from tallygrove.sources.tables import FEATURES, read_table, stream_table
-from tallygrove.streaming.preparation import StreamFitter, StreamPreparer, transform_stream
+from tallygrove.streaming.preparation import StreamFitter, StreamPreparer, append_stream
 from tallygrove.workspace import in_parallel
 
 _BATCH_SIZE = 100
@@ -110,7 +110,7 @@ def chain_fit_transform(
         past = read_table(spark, data_dir, "samples").where(IS_PAST)
         model = saved_copy(spark, impute_and_scale(strategy="median").fit(past), f"{folder}/model")
     stream = stream_table(spark, data_dir, "samples").selectExpr("sample_id", *FEATURES)
-    return transform_stream(model, stream, f"{folder}/prepared")
+    return append_stream(model.transform(stream), f"{folder}/prepared")
 
 
 def _prepare_as_seen(

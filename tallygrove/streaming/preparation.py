@@ -13,12 +13,14 @@ from tallygrove.streaming.base import Chunk, ChunkedJob, StreamJob
 from tallygrove.workspace import in_parallel
 
 
-def transform_stream(model: Transformer, stream: DataFrame, folder: str) -> DataFrame:
-    """Append what has arrived to a table, as a fitted model transforms it. Returns that table."""
-    prepared = model.transform(stream)
-    writer = prepared.writeStream.option("checkpointLocation", f"{folder}/_offsets")
+def append_stream(stream: DataFrame, folder: str) -> DataFrame:
+    """Append what has arrived to a Parquet table, exactly once, and return that table.
+
+    Fitted steps transform streams as they do tables, so this is all it takes to apply one.
+    """
+    writer = stream.writeStream.option("checkpointLocation", f"{folder}/_offsets")
     writer.trigger(availableNow=True).start(f"{folder}/rows", "parquet").awaitTermination()
-    return stream.sparkSession.read.schema(prepared.schema).parquet(f"{folder}/rows")
+    return stream.sparkSession.read.schema(stream.schema).parquet(f"{folder}/rows")
 
 
 class StreamFitter(StreamJob):

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from tallygrove.features.stages import History, IncrementalStep
 from tallygrove.functions.draws import poisson_weight, row_hash
-from tallygrove.functions.expressions import constant, count_reached, literal, quoted
+from tallygrove.functions.expressions import constant, literal, quoted, search_strides
 from tallygrove.functions.impurity import array_impurity, array_total
 from tallygrove.operators.frames import aggregate, with_expressions
 from tallygrove.operators.joins import join_lookup, measure
@@ -79,7 +79,9 @@ def _bin_features(examples: DataFrame, layout: _Layout, max_bins: int) -> tuple[
     cells = examples.selectExpr("posexplode_outer(values) AS (position, value)")
     found = dict(aggregate(cells, ["position"], f"{quantiles} AS cuts").collect())
     layout = replace(layout, cuts=[found[position] or [] for position in range(len(names))])
-    below = count_reached(max_bins - 1, lambda step: f"get(layout.cuts[_i], {step} - 1) < _x")
+    strides = ", ".join(map(str, search_strides(max_bins - 1)))
+    advance = "_n + if(get(layout.cuts[_i], _n + _stride - 1) < _x, _stride, 0)"
+    below = f"aggregate(array({strides}), 0, (_n, _stride) -> {advance})"
     bins = f"transform(values, (_x, _i) -> if(_x IS NULL, NULL, DOUBLE({below})))"
     return with_expressions(layout.attach(examples), values=bins).drop("layout"), layout
 

@@ -106,7 +106,7 @@ def predict_versions(models: Sequence[TreeModel], rows: DataFrame) -> DataFrame:
         nodes, rows = (with_expressions(f, _model=f"BIGINT({VERSION})") for f in (nodes, rows))
 
     own_classes = per_version(classes, first.version)
-    prediction = f"{own_classes}[_outcome.winner]"
+    prediction = f"get({own_classes}, _outcome.winner)"
     if first.kind == "tree":
         prediction = f"if(_outcome.n_votes = 0, -1L, {prediction})"
     return with_expressions(

@@ -1,9 +1,10 @@
 """Helpers for building small inputs and comparing results."""
 
+import io
 import math
 import os
 from collections.abc import Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -22,6 +23,7 @@ NAN = math.nan
 TINY_LIMITS = {
     settings.LARGE_GROUP_ROWS.key: 8,
     settings.BROADCAST_BYTES.key: 64,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
     "spark.sql.optimizer.windowGroupLimitThreshold": 0,
 }
 
@@ -55,6 +57,12 @@ def records(rows: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, found), key=lambda row: [(cell is not None, cell) for cell in row])
 
 
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
 @contextmanager
 def session_settings(spark: SparkSession, values: dict):
     earlier = {key: spark.conf.get(key, None) for key in values}
@@ -74,8 +82,8 @@ def run_sql(sql: str, folder: str | Path) -> pa.Table:
     """Run DuckDB SQL over the Parquet tables of a folder."""
     with duckdb.connect() as connection:
         for path in Path(folder).glob("*.parquet"):
-            files = path / "*.parquet" if path.is_dir() else path
-            connection.read_parquet(str(files)).create_view(path.stem)
+            # DuckDB would trust the files' statistics, which leave NaN out, and misjudge it.
+            connection.register(path.stem, pq.read_table(path))
         return connection.sql(sql).to_arrow_table()
 
 
