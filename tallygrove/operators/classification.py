@@ -45,7 +45,11 @@ def accuracy(
     """``n``, ``n_correct`` and their ratio ``accuracy`` for each group."""
     hits = f"count_if({is_correct(rows, truth, prediction)})"
     return aggregate(
-        rows, by, "count(1) AS n", f"{hits} AS n_correct", f"try_divide({hits}, count(1)) AS accuracy"
+        rows,
+        by,
+        "count(1) AS n",
+        f"{hits} AS n_correct",
+        f"try_divide({hits}, count(1)) AS accuracy",
     )
 
 
@@ -93,7 +97,9 @@ def confusion_counts(
 ) -> DataFrame:
     """``n`` for each ``true_class`` and ``predicted_class`` that occur together, NULL included."""
     both = f"array({label_of(rows, truth)}, {label_of(rows, prediction)})"
-    pairs = rows.selectExpr(*quoted(by), f"{both}[0] AS true_class", f"{both}[1] AS predicted_class")
+    pairs = rows.selectExpr(
+        *quoted(by), f"{both}[0] AS true_class", f"{both}[1] AS predicted_class"
+    )
     return aggregate(pairs, [*by, *_PAIR], "count(1) AS n")
 
 
@@ -108,7 +114,9 @@ def confusion_matrix(
 ) -> DataFrame:
     """The full matrix from ``confusion_counts``: a row for every cell, zeros included."""
     if labels is None:
-        seen = counts.selectExpr(*quoted(by), "explode(array(true_class, predicted_class)) AS _class")
+        seen = counts.selectExpr(
+            *quoted(by), "explode(array(true_class, predicted_class)) AS _class"
+        )
         groups = aggregate(seen, by, "collect_set(_class) AS _classes")
         counted = counts.dropna(subset=_PAIR)
     else:
@@ -165,7 +173,9 @@ def class_report(
 
     A score whose denominator is 0 takes the value ``zero_division``.
     """
-    scores = (f"{v} AS {name}_score" for name, v in _scores("tp", "fp", "fn", zero_division).items())
+    scores = (
+        f"{v} AS {name}_score" for name, v in _scores("tp", "fp", "fn", zero_division).items()
+    )
     tallies = _class_tallies(counts, by, labels).where("class_id IS NOT NULL")
     return tallies.selectExpr(*quoted(by), "class_id", "tp", "fp", "fn", *scores)
 

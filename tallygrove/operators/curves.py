@@ -12,6 +12,7 @@ from tallygrove.functions.expressions import literal, over, present, quoted
 from tallygrove.operators import ordering
 from tallygrove.operators.classification import Label, label_of
 from tallygrove.operators.frames import aggregate, with_expressions
+from tallygrove.operators.joins import large_groups
 
 _SIDES = ["positives", "negatives"]
 
@@ -140,7 +141,7 @@ def curve_area(
         f"{present(y)} AS _y",
     )
     order = ["_x", "_order", "_y"]
-    ranged = ordering.split_into_ranges(located, by, order)
+    ranged = ordering.split_into_ranges(located, large_groups(located, by), order)
     keys = ordering.window_keys(ranged, by)
     along = over(keys, order)
     point = "if(_x IS NULL, NULL, struct(_x, _order, _y))"

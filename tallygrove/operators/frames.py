@@ -57,7 +57,7 @@ def to_long(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all frames, matched by column name."""
     frames = list(frames)
-    if len(frames) == 1:
+    if len(frames) < 2:
         return frames[0]
     middle = len(frames) // 2
     return union_all(frames[:middle]).unionByName(union_all(frames[middle:]))

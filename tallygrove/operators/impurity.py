@@ -60,7 +60,9 @@ def split_gain(rows: DataFrame, label: str, goes_left: Column, by: Sequence[str]
     sides = rows.select(
         *quoted(by), F.expr(f"{label_of(rows, label)} AS _label"), goes_left.alias("_goes_left")
     )
-    classes = aggregate(sides, [*by, "_label"], "count_if(_goes_left) AS _left", "count(1) AS _both")
+    classes = aggregate(
+        sides, [*by, "_label"], "count_if(_goes_left) AS _left", "count(1) AS _both"
+    )
     return _gains(classes, by)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallygrove.functions.draws import hash_bucket
-from tallygrove.functions.expressions import quote, quoted
+from tallygrove.functions.expressions import quote
 from tallygrove.operators.frames import aggregate, with_expressions
 from tallygrove.settings import BROADCAST_BYTES, LARGE_GROUP_ROWS, task_count
 from tallygrove.workspace import checkpoint
@@ -63,10 +63,28 @@ def measure(rows: DataFrame, **facts: str) -> Measured:
 
 @dataclass(frozen=True)
 class LargeGroups:
-    """The keys of the largest groups, numbered in ``_group``, and their rows in total."""
+    """The groups of a table that are too large for one task.
 
-    keys: DataFrame
+    ``keys`` lists them, numbered in ``_group``, and ``rows`` is their total size. No other group
+    has more than ``largest_other`` rows, which is 0 if there is none.
+    """
+
+    by: Sequence[str]
+    keys: pa.Table
     rows: int
+    largest_other: int
+
+    def __bool__(self) -> bool:
+        return self.keys.num_rows > 0
+
+    def join(self, rows: DataFrame, how: str) -> DataFrame:
+        """Join rows with the list, which is short enough to broadcast."""
+        if not self.by:
+            # Spark would drop a plain constant from window keys, and then warn that there are none.
+            return with_expressions(rows, _group="stack(1, 0)")
+        return join_on(
+            rows, F.broadcast(rows.sparkSession.createDataFrame(self.keys)), self.by, how
+        )
 
 
 def piece_limit(spark: SparkSession) -> int:
@@ -74,25 +92,21 @@ def piece_limit(spark: SparkSession) -> int:
     return min(max(256, 4 * task_count(spark)), 65_536)
 
 
-def large_groups(rows: DataFrame, by: Sequence[str]) -> LargeGroups | None:
-    """Find the groups that are too large for one task, if there are any.
+def large_groups(rows: DataFrame, by: Sequence[str]) -> LargeGroups:
+    """Find the large groups. A whole table, without ``by``, always counts as one.
 
     The list is bounded by ``piece_limit``. A group that misses it is smaller than all that
     are on it, and therefore smaller than one task's even share of the rows.
     """
     spark = rows.sparkSession
-    found = (
-        aggregate(rows, by, "count(1) AS _rows")
-        .where(f"_rows > {LARGE_GROUP_ROWS.get(spark)}")
-        .orderBy(F.desc("_rows"))
-        .limit(piece_limit(spark))
-        .toArrow()
+    sizes = aggregate(rows, by, "count(1) AS _rows")
+    top = sizes.orderBy(F.desc("_rows")).limit(piece_limit(spark) + 1).toArrow()
+    counts, least = top["_rows"].to_pylist(), LARGE_GROUP_ROWS.get(spark) if by else -1
+    n_large = min(sum(count > least for count in counts), piece_limit(spark))
+    keys = top[:n_large].append_column("_group", pa.array(range(n_large), pa.int32()))
+    return LargeGroups(
+        by, keys.drop_columns("_rows"), sum(counts[:n_large]), max(counts[n_large:], default=0)
     )
-    if found.num_rows == 0:
-        return None
-    numbers = pa.array(range(found.num_rows), pa.int32())
-    keys = spark.createDataFrame(found.drop_columns("_rows").append_column("_group", numbers))
-    return LargeGroups(keys, sum(found["_rows"].to_pylist()))
 
 
 def join_on(
@@ -124,14 +138,11 @@ def join_lookup(
         lookup = measure(lookup)
     if not keys:
         return join_on(rows, lookup.frame, keys, how)
-    large = None if lookup.small or rows.isStreaming else large_groups(rows, keys)
-    if large is None:
+    if lookup.small or rows.isStreaming or not (large := large_groups(rows, keys)):
         return join_on(rows, lookup.hint(lookup.frame), keys, how)
-    frequent = F.broadcast(large.keys.select(*quoted(keys)))
-    frequent_lookup = F.broadcast(join_on(lookup.frame, frequent, keys, "semi"))
-    in_place = join_on(join_on(rows, frequent, keys, "semi"), frequent_lookup, keys, how)
-    shuffled = join_on(join_on(rows, frequent, keys, "anti"), lookup.frame, keys, how)
-    return in_place.unionByName(shuffled)
+    frequent = F.broadcast(large.join(lookup.frame, "semi"))
+    in_place = join_on(large.join(rows, "semi"), frequent, keys, how)
+    return in_place.unionByName(join_on(large.join(rows, "anti"), lookup.frame, keys, how))
 
 
 def with_each(rows: DataFrame, choices: DataFrame) -> DataFrame:

@@ -19,14 +19,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from tallygrove.functions.expressions import BEFORE_HERE, UP_TO_HERE, constant, over
+from tallygrove.functions.expressions import BEFORE_HERE, UP_TO_HERE, WHOLE_GROUP, constant, over
 from tallygrove.operators.frames import aggregate, count_reached, with_expressions
-from tallygrove.operators.joins import join_on, large_groups, piece_limit
-from tallygrove.settings import LARGE_GROUP_ROWS
+from tallygrove.operators.joins import LargeGroups, large_groups, piece_limit
+from tallygrove.settings import LARGE_GROUP_ROWS, task_count
 from tallygrove.validation import require
 from tallygrove.workspace import checkpoint
 
 _SAMPLES_PER_RANGE = 16
+_TRIM_POOLS = 512
 
 # Even a group that is only just large is cut into about this many ranges.
 _LEAST_RANGES = 32
@@ -64,11 +65,11 @@ class _Cuts:
 
     def _reached(self, step: str) -> str:
         """Whether a row sorts at or after its group's cut with this number, counted from 1."""
-        condition = None
+        condition = ""
         for number, key in reversed(list(enumerate(self.order_by))):
             cut = f"get(_cuts.key_{number}, _first_cut + {step} - 1)"
-            not_before = f"((({key}) < {cut} OR ({key}) IS NULL) IS NOT TRUE)"
-            condition = f"if(({key}) <=> {cut}, {condition}, {not_before})" if condition else not_before
+            reached = f"((({key}) < {cut} OR ({key}) IS NULL) IS NOT TRUE)"
+            condition = f"if(({key}) <=> {cut}, {condition}, {reached})" if condition else reached
         return f"{step} <= _n_cuts AND {condition}"
 
     def locate(self, tagged: DataFrame) -> DataFrame:
@@ -86,24 +87,19 @@ class _Cuts:
 
 
 def split_into_ranges(
-    rows: DataFrame, by: Sequence[str], order_by: Sequence[str], *, separate_ties: bool = True
+    rows: DataFrame, large: LargeGroups, order_by: Sequence[str], *, separate_ties: bool = True
 ) -> DataFrame:
-    """Add ``_group`` and ``_range`` if any group is large; otherwise change nothing.
+    """Add ``_group`` and ``_range`` if there are large groups; otherwise change nothing.
 
     ``_range`` rises along the order within a large group and is 0 in all others. So many tied
     rows that they would overfill a range are dealt out over several, unless ``separate_ties``
     is off because the caller aggregates them.
     """
-    spark = rows.sparkSession
-    if by:
-        large = large_groups(rows, by)
-        if large is None:
-            return rows
-        tagged, total = join_on(rows, F.broadcast(large.keys), by, "left"), large.rows
-    else:
-        tagged, total = with_expressions(rows, _group="0"), rows.count()
+    if not large:
+        return rows
+    spark, tagged = rows.sparkSession, large.join(rows, "left")
     smallest = max(LARGE_GROUP_ROWS.get(spark) // _LEAST_RANGES, 2)
-    range_rows = max(math.ceil(total / piece_limit(spark)), smallest)
+    range_rows = max(math.ceil(large.rows / piece_limit(spark)), smallest)
     cuts = _Cuts.sample(tagged, order_by, range_rows)
     if cuts.tied and separate_ties:
         tagged = checkpoint(with_expressions(tagged, _tie="monotonically_increasing_id()"))
@@ -148,7 +144,7 @@ def accumulate(
     totals, helpers = {}, ["_group", "_range"]
     for name in amounts:
         so_far = f"sum({name}) {over(keys, order_by, UP_TO_HERE)}"
-        total = f"sum({name}) {over(keys)}"
+        total = f"sum({name}) {over(keys, order_by, WHOLE_GROUP)}"
         if is_split(ranged):
             so_far = f"coalesce(_before_{name}, 0) + {so_far}"
             total = f"coalesce(_overall_{name}, {total})"
@@ -164,8 +160,8 @@ def running_totals(
 
     The first sums the group's rows up to and including this one, the second all of them.
     """
-    ranged = with_range_totals(split_into_ranges(rows, by, order_by), amounts)
-    return accumulate(ranged, by, order_by, amounts)
+    ranged = split_into_ranges(rows, large_groups(rows, by), order_by)
+    return accumulate(with_range_totals(ranged, amounts), by, order_by, amounts)
 
 
 def number_rows(
@@ -177,16 +173,25 @@ def number_rows(
     return numbered.drop("_one", "_one_so_far", "_one_total")
 
 
+def _trim(rows: DataFrame, size: int, order_by: Sequence[str], by: Sequence[str]) -> DataFrame:
+    newest_first = over(by, [f"{expression} DESC" for expression in order_by])
+    aged = with_expressions(rows, _age=f"row_number() {newest_first}")
+    return aged.where(f"_age <= {size}").drop("_age")
+
+
 def last_rows(
     rows: DataFrame, size: int, order_by: Sequence[str], by: Sequence[str] = ()
 ) -> DataFrame:
     """Each group's last ``size`` rows along the order, or all of them if there are fewer."""
     require(size >= 1, f"the window size must be at least 1, got {size}")
-    if size <= int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        # Up to this size Spark trims every group before the shuffle as well as after it.
-        newest_first = over(by, [f"{expression} DESC" for expression in order_by])
-        aged = with_expressions(rows, _age=f"row_number() {newest_first}")
-        return aged.where(f"_age <= {size}").drop("_age")
-    counted = running_totals(with_expressions(rows, _one="1L"), by, order_by, ["_one"])
-    kept = counted.where(f"_one_total - _one_so_far < {size}")
-    return kept.drop("_one", "_one_so_far", "_one_total")
+    spark = rows.sparkSession
+    if size > int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        counted = running_totals(with_expressions(rows, _one="1L"), by, order_by, ["_one"])
+        kept = counted.where(f"_one_total - _one_so_far < {size}")
+        return kept.drop("_one", "_one_so_far", "_one_total")
+    # Up to that size, each task trims its groups before the shuffle. Where so many tasks would
+    # still send too much of one group, their leftovers are first trimmed in separate pools.
+    if size * task_count(spark) > LARGE_GROUP_ROWS.get(spark):
+        pooled = with_expressions(rows, _pool=f"spark_partition_id() % {_TRIM_POOLS}")
+        rows = _trim(pooled, size, order_by, [*by, "_pool"]).drop("_pool")
+    return _trim(rows, size, order_by, by)

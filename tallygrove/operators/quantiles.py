@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 
 from tallygrove.functions.expressions import interpolate, literal, present, quote, quoted
 from tallygrove.operators import ordering
-from tallygrove.operators.frames import aggregate
+from tallygrove.operators.frames import aggregate, with_expressions
+from tallygrove.operators.joins import large_groups
+from tallygrove.settings import LARGE_GROUP_ROWS
 from tallygrove.validation import require
 
 QUARTILES = {"q25": 0.25, "median": 0.5, "q75": 0.75}
@@ -50,6 +52,28 @@ def _wanted_ranges(ranged: DataFrame, levels: Iterable[float]) -> DataFrame:
     return aggregate(kept, keys, "sum(n) AS n", "sum(n_missing) AS n_missing")
 
 
+def _from_ranks(ranged: DataFrame, quantiles: Mapping[str, float], by: Sequence[str]) -> DataFrame:
+    """Quantiles from running counts, which works for weighted values and groups of any size."""
+    amounts = ["n", "n_missing"]
+    if ordering.is_split(ranged):
+        ranged = _wanted_ranges(ordering.with_range_totals(ranged, amounts), quantiles.values())
+    results = [f"coalesce(max({name}_total), 0) AS {name}" for name in amounts]
+    for name, level in quantiles.items():
+        rank = _rank("n_total", level)
+        lower = f"max(if(n > 0 AND n_so_far - n <= floor({rank}), _value, NULL))"
+        upper = f"min(if(n_so_far > ceil({rank}), _value, NULL))"
+        between = interpolate(lower, upper, _rank("max(n_total)", level))
+        results.append(f"{between} AS {quote(name)}")
+    return aggregate(ordering.accumulate(ranged, by, ["_value"], amounts), by, *results)
+
+
+def _from_arrays(values: DataFrame, quantiles: Mapping[str, float], by: Sequence[str]) -> DataFrame:
+    """Quantiles from one sorted array per group: faster, but only for groups known to be small."""
+    gathered = "sort_array(collect_list(_value)) AS _sorted"
+    groups = aggregate(values, by, "sum(n) AS n", "sum(n_missing) AS n_missing", gathered)
+    return groups.selectExpr(*quoted(by), "n", "n_missing", *array_quantiles("_sorted", quantiles))
+
+
 def exact_quantiles(
     rows: DataFrame,
     column: str,
@@ -65,8 +89,8 @@ def exact_quantiles(
     that says how often each row counts. Without ``skip_missing``, one missing value makes the
     quantiles of its group NULL.
 
-    No task holds a large group: its ranges are counted first, and only those that contain a
-    wanted rank are shuffled and sorted.
+    The groups are counted first. No task holds a large one: its ranges are counted too, and
+    only those that contain a wanted rank are shuffled and sorted.
     """
     check_quantiles(quantiles)
     value, times = present(column), quote(weight) if weight else "1L"
@@ -76,22 +100,18 @@ def exact_quantiles(
         f"if({value} IS NULL, 0L, {times}) AS n",
         f"if({value} IS NULL, {times}, 0L) AS n_missing",
     )
-    amounts = ["n", "n_missing"]
-    ranged = ordering.split_into_ranges(values, by, ["_value"], separate_ties=False)
-    if ordering.is_split(ranged):
-        ranged = _wanted_ranges(ordering.with_range_totals(ranged, amounts), quantiles.values())
-    ranked = ordering.accumulate(ranged, by, ["_value"], amounts)
-
-    defined = "true" if skip_missing else "max(n_missing_total) = 0"
-    results = []
-    for name, level in quantiles.items():
-        rank = _rank("n_total", level)
-        lower = f"max(if(n > 0 AND n_so_far - n <= floor({rank}), _value, NULL))"
-        upper = f"min(if(n_so_far > ceil({rank}), _value, NULL))"
-        result = interpolate(lower, upper, _rank("max(n_total)", level))
-        results.append(f"if({defined}, {result}, NULL) AS {quote(name)}")
-    counts = (f"coalesce(max({name}_total), 0) AS {name}" for name in amounts)
-    return aggregate(ranked, by, *counts, *results)
+    large = large_groups(values, by)
+    ranged = ordering.split_into_ranges(values, large, ["_value"], separate_ties=False)
+    if weight or not 0 < large.largest_other <= LARGE_GROUP_ROWS.get(rows.sparkSession):
+        found = _from_ranks(ranged, quantiles, by)
+    elif large:
+        small = _from_arrays(large.join(values, "anti"), quantiles, by)
+        found = small.unionByName(_from_ranks(ranged.where("_group IS NOT NULL"), quantiles, by))
+    else:
+        found = _from_arrays(values, quantiles, by)
+    if skip_missing:
+        return found
+    return with_expressions(found, **{q: f"if(n_missing = 0, {quote(q)}, NULL)" for q in quantiles})
 
 
 def approximate_quantiles(

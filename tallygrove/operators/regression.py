@@ -53,5 +53,7 @@ def error_percentiles(
 ) -> DataFrame:
     """``n`` and exact percentiles of the absolute error, in columns such as ``p95``."""
     quantiles = percentiles(levels)
-    errors = rows.selectExpr(*quoted(by), f"abs({present(prediction)} - {present(truth)}) AS _error")
+    errors = rows.selectExpr(
+        *quoted(by), f"abs({present(prediction)} - {present(truth)}) AS _error"
+    )
     return exact_quantiles(errors, "_error", quantiles, by).drop("n_missing")

@@ -9,13 +9,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.types import NumericType, StructType
 
-from tallygrove.functions.expressions import literal, over, present, quote, quoted
+from tallygrove.functions.expressions import literal, present, quote, quoted
 from tallygrove.operators.curves import curve_area
 from tallygrove.operators.frames import aggregate, with_expressions
 from tallygrove.operators.joins import join_lookup, join_on
 from tallygrove.operators.ordering import last_rows, running_totals
 from tallygrove.operators.quantiles import exact_quantiles
 from tallygrove.validation import require, require_choice
+from tallygrove.workspace import checkpoint
 
 
 def current_entries(log: DataFrame, written: str, by: Sequence[str] = ()) -> DataFrame:
@@ -98,10 +99,13 @@ def run_summaries(fits: DataFrame, baseline: str, by: Sequence[str] = ()) -> Dat
         f"max_by({present('cumulative_accuracy')}, chunk) AS final_accuracy",
     )
     times = exact_quantiles(fits, "train_time_sec", {"median_time_sec": 0.5}, series)
-    baseline_time = f"max(if(model = {literal(baseline)}, median_time_sec, NULL)) {over(by)}"
-    return with_expressions(
-        join_on(totals, times.drop("n", "n_missing"), series),
-        overhead=f"try_divide(median_time_sec, {baseline_time})",
+    summaries = checkpoint(join_on(totals, times.drop("n", "n_missing"), series))
+    baselines = summaries.where(f"model = {literal(baseline)}").selectExpr(
+        *quoted(by), "median_time_sec AS _baseline"
+    )
+    compared = join_on(summaries, baselines, by, "left")
+    return compared.selectExpr(
+        *quoted(summaries.columns), "try_divide(median_time_sec, _baseline) AS overhead"
     )
 
 

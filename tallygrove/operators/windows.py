@@ -66,13 +66,11 @@ def _windows_by_step(
     )
     # Only a step's last values can reach any window. Missing ones rank below all others and
     # merely keep a step without values in the result.
-    tails = aggregate(
-        last_rows(values, size, ["_value IS NOT NULL", "_order"], keys),
-        keys,
-        "sort_array(collect_list(if(_value IS NULL, NULL, struct(_order, _value))))._value AS _tail",
-    )
+    latest = last_rows(values, size, ["_value IS NOT NULL", "_order"], keys)
+    entry = "if(_value IS NULL, NULL, struct(_order, _value))"
+    tails = aggregate(latest, keys, f"sort_array(collect_list({entry}))._value AS _tail")
     # Every step with values adds at least one, so a window reaches back `size` of them at most.
-    reach = over([*by, "_filled"], [quote(step)], f"ROWS BETWEEN {size - 1} PRECEDING AND CURRENT ROW")
+    reach = over([*by, "_filled"], [quote(step)], f"ROWS {size - 1} PRECEDING")
     joined = with_expressions(
         with_expressions(tails, _filled="size(_tail) > 0"),
         _recent=f"flatten(collect_list(_tail) {reach})",

@@ -14,6 +14,9 @@ IS_LATER = "chunk > 8"
 
 SEED = 42
 
+# Scaling can leave a value that lies on a threshold a rounding error above it.
+ON_SCALED = {"threshold_tolerance": 1e-12}
+
 
 def output_folder(spark: SparkSession, out_dir: str | None) -> str:
     """The given folder, or a new one inside the shared folder."""

@@ -60,7 +60,9 @@ def error_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def metric_roc_curve(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every classifier's ROC curve, a point per prediction. Writes the ``one_sided`` models."""
-    tallies = curves.score_tallies(_predictions(spark, data_dir), _MODEL, order_by=["prediction_id"])
+    tallies = curves.score_tallies(
+        _predictions(spark, data_dir), _MODEL, order_by=["prediction_id"]
+    )
     balance = curves.class_balance(tallies, _MODEL)
     publish(spark, out_dir, one_sided=balance.where("n_positive = 0 OR n_negative = 0"))
     return curves.roc_curve(tallies, _MODEL)
@@ -68,7 +70,9 @@ def metric_roc_curve(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 def metric_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact area under the ROC curve of every classifier, and of all pooled under NULL."""
-    twice = with_expressions(_predictions(spark, data_dir), model_id="explode(array(model_id, NULL))")
+    twice = with_expressions(
+        _predictions(spark, data_dir), model_id="explode(array(model_id, NULL))"
+    )
     return curves.roc_auc(curves.score_tallies(twice, _MODEL, order_by=["prediction_id"]), _MODEL)
 
 
@@ -93,4 +97,4 @@ def prediction_audit(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Keep each prediction beside its latest truth and flag mismatches. A rerun merges news."""
     logged = _predictions(spark, data_dir).selectExpr("prediction_id", *_MODEL, "y_true", "y_pred")
     audit = PredictionAudit(spark, output_folder(spark, out_dir))
-    return audit.update(read_table(spark, data_dir, "late_labels")).add_predictions(logged).result()
+    return audit.add_predictions(logged).update(read_table(spark, data_dir, "late_labels")).result()

@@ -12,7 +12,7 @@ from tallygrove.operators.frames import aggregate, to_long
 from tallygrove.operators.moments import moments
 from tallygrove.operators.quantiles import QUARTILES
 from tallygrove.operators.sampling import chunks_and_holdout
-from tallygrove.plans.common import SEED, impute_and_scale, output_folder, publish
+from tallygrove.plans.common import ON_SCALED, SEED, impute_and_scale, output_folder, publish
 from tallygrove.sources import csv_uploads
 from tallygrove.sources.csv_lines import LINE_KEYS
 from tallygrove.sources.snapshots import SnapshotFolder
@@ -62,9 +62,9 @@ def csv_stream_ingest(spark: SparkSession, csv_dir: str, out_dir: str | None = N
 def _verify_means(profile: DataFrame, rows: DataFrame) -> None:
     """Raise unless the streamed counts and means are those of one pass over all loaded rows."""
     batch = moments(to_long(rows, _FEATURES), "value", ["feature"]).where("n > 0")
-    both = profile.join(batch.selectExpr("feature", "n AS n_all", "mean AS mean_all"), "feature", "full")
+    expected = batch.selectExpr("feature", "n AS n_all", "mean AS mean_all")
     agree = "n = n_all AND abs(mean - mean_all) <= 1e-9 * (abs(mean) + std)"
-    differing = both.where(f"({agree}) IS NOT TRUE").first()
+    differing = profile.join(expected, "feature", "full").where(f"({agree}) IS NOT TRUE").first()
     if differing is not None:
         raise RuntimeError(f"the streamed profile differs from a batch pass: {differing}")
 
@@ -87,12 +87,18 @@ def csv_stream_profile(spark: SparkSession, csv_dir: str, out_dir: str | None =
 
 def _model_contest(spark: SparkSession, folder: str, holdout: DataFrame) -> StreamTrainer:
     classifiers = {
-        "decision_tree": DecisionTreeClassifier(_FEATURES, "target", max_depth=6),
+        "decision_tree": DecisionTreeClassifier(_FEATURES, "target", max_depth=6, **ON_SCALED),
         "entropy_tree": DecisionTreeClassifier(
-            _FEATURES, "target", max_depth=8, criterion="entropy"
+            _FEATURES, "target", max_depth=8, criterion="entropy", **ON_SCALED
         ),
         _FOREST: RandomForestClassifier(
-            _FEATURES, "target", n_trees=15, max_depth=8, id_columns=["row_no"], seed=SEED
+            _FEATURES,
+            "target",
+            n_trees=15,
+            max_depth=8,
+            id_columns=["row_no"],
+            seed=SEED,
+            **ON_SCALED,
         ),
     }
     metrics = {
@@ -134,7 +140,9 @@ def csv_train_compare_models(
     too. The files are fixed once learning has begun, because the chunks depend on their total.
     """
     folder = output_folder(spark, out_dir)
-    ingest = CsvIngest(spark, folder, _COLUMNS, reject={"no_class": "(target IN (0, 1)) IS NOT TRUE"})
+    ingest = CsvIngest(
+        spark, folder, _COLUMNS, reject={"no_class": "(target IN (0, 1)) IS NOT TRUE"}
+    )
     if "rows" not in ingest.store.tables:
         ingest.load(csv_dir)
     rows = ingest.store.read("rows").selectExpr(*LINE_KEYS, *_FEATURES, "BIGINT(target) AS target")

@@ -1,5 +1,6 @@
 -- Every distinct log entry with flat, sorted fields.
-SELECT DISTINCT chunk, if(isnan(chunk_accuracy), NULL, chunk_accuracy) AS chunk_accuracy, chunk_size,
+SELECT DISTINCT chunk,
+    if(isnan(chunk_accuracy), NULL, chunk_accuracy) AS chunk_accuracy, chunk_size,
     if(isnan(cumulative_accuracy), NULL, cumulative_accuracy) AS cumulative_accuracy,
     entry_id, memory_bytes,
     if(isnan(metrics.accuracy), NULL, metrics.accuracy) AS metrics_accuracy,

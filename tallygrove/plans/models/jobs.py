@@ -9,6 +9,7 @@ from tallygrove.operators.frames import union_all
 from tallygrove.plans.common import (
     IS_LATER,
     IS_PAST,
+    ON_SCALED,
     SEED,
     impute_and_scale,
     output_folder,
@@ -128,8 +129,7 @@ def batch_fit_predict(spark: SparkSession, data_dir: str, out_dir: str | None =
     Writes the ``model``, the ``predictions`` and their ``holdout_accuracy``.
     """
     folder = output_folder(spark, out_dir)
-    # Scaling can leave a value that lies on a threshold a rounding error above it.
-    tree = DecisionTreeClassifier(FEATURES, "target", max_depth=8, threshold_tolerance=1e-12)
+    tree = DecisionTreeClassifier(FEATURES, "target", max_depth=8, **ON_SCALED)
     chain = Chain([*impute_and_scale().steps, ("tree", tree)])
     predicted = _predict_later(_samples(spark, data_dir), chain, "target", folder).selectExpr(
         *("sample_id", "target", "prediction"),

@@ -116,7 +116,9 @@ def chain_fit_transform(
 def _prepare_as_seen(
     spark: SparkSession, data_dir: str, out_dir: str | None, chain: Chain
 ) -> DataFrame:
-    preparer = StreamPreparer(spark, output_folder(spark, out_dir), chain, required_columns=FEATURES)
+    preparer = StreamPreparer(
+        spark, output_folder(spark, out_dir), chain, required_columns=FEATURES
+    )
     preparer.run(stream_columns(spark, data_dir, "samples", "sample_id", "chunk", *FEATURES))
     return preparer.history().drop("chunk")
 

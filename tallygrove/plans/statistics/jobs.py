@@ -102,7 +102,7 @@ def stat_quantile_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stat_row_wise(spark: SparkSession, data_dir: str) -> DataFrame:
     """A summary of the cells of each matrix row."""
-    rows = read_table(spark, data_dir, "tensor_rows")
+    rows = read_table(spark, data_dir, "tensor_rows", spread=True)
     found = summaries.describe_rows(rows, "cells", ["row_id"], quantiles=percentiles([90]))
     return found.selectExpr("row_id", *_CELL_SUMMARY)
 

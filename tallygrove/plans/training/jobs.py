@@ -10,7 +10,14 @@ from tallygrove.features import Chain, OneHotEncoder
 from tallygrove.operators.frames import aggregate
 from tallygrove.operators.sampling import chunks_and_holdout
 from tallygrove.operators.training_logs import run_summaries
-from tallygrove.plans.common import SEED, impute_and_scale, output_folder, publish, stream_columns
+from tallygrove.plans.common import (
+    ON_SCALED,
+    SEED,
+    impute_and_scale,
+    output_folder,
+    publish,
+    stream_columns,
+)
 from tallygrove.sources.csv_files import CsvExport
 from tallygrove.sources.tables import FEATURES, read_table
 from tallygrove.streaming.accumulators import ClassScores, RocAuc, RollingAccuracy
@@ -51,7 +58,9 @@ def stream_train_log(spark: SparkSession, data_dir: str, out_dir: str | None = N
         "scores": ClassScores(averages=["binary"], **_TARGET),
         "latest": RollingAccuracy(40, ["entry_no", "sample_id"], **_TARGET),
     }
-    trainer = _train(spark, data_dir, out_dir, tree, preparation=impute_and_scale(), metrics=metrics)
+    trainer = _train(
+        spark, data_dir, out_dir, tree, preparation=impute_and_scale(), metrics=metrics
+    )
     return trainer.log().selectExpr(
         *("chunk", "chunk_size", "memory_bytes", "chunk_accuracy", "cumulative_accuracy"),
         "scores.binary_precision AS precision_score",
@@ -172,9 +181,9 @@ def holdout_learning_curve(
         chunk_size=n / 20,
     )
     classifiers = {
-        "decision_tree": DecisionTreeClassifier(FEATURES, "target", max_depth=8),
+        "decision_tree": DecisionTreeClassifier(FEATURES, "target", max_depth=8, **ON_SCALED),
         "random_forest": RandomForestClassifier(
-            FEATURES, "target", max_depth=8, id_columns=["sample_id"], seed=SEED
+            FEATURES, "target", max_depth=8, id_columns=["sample_id"], seed=SEED, **ON_SCALED
         ),
     }
     trainer = StreamTrainer(

@@ -28,6 +28,9 @@ BROADCAST_BYTES = Setting("spark.tallygrove.broadcastBytes", 64 * 1024 * 1024)
 # The most numbers that one task holds while it finishes the lower part of a tree.
 SUBTREE_CELLS = Setting("spark.tallygrove.subtreeCells", 8_000_000)
 
+# The most features, counted over all nodes, that one split search looks at together.
+SEARCHED_FEATURES = Setting("spark.tallygrove.searchedFeatures", 200_000)
+
 
 def task_count(spark: SparkSession) -> int:
     """How many tasks a shuffle needs to occupy the cluster."""

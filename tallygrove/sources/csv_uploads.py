@@ -24,7 +24,7 @@ def _split(uploads: DataFrame) -> DataFrame:
     """Add ``_all``, the unquoted cells of every record; NULL if the body does not decode."""
     decoded = with_expressions(
         uploads,
-        _text="if(lower(charset) = 'utf-8', try_validate_utf8(STRING(body)), decode(body, charset))",
+        _text="if(charset ILIKE 'utf-8', try_validate_utf8(STRING(body)), decode(body, charset))",
         _pattern=f"format_string({literal(_CELL)}, hex(ascii(sep)))",
     )
     records = f"regexp_extract_all(_text, {literal(_RECORD)}, 0)"
@@ -32,7 +32,9 @@ def _split(uploads: DataFrame) -> DataFrame:
     unquoted = cells.if_quoted("_cell", lambda inner: f"""replace({inner}, '""', '"')""")
     split = f"transform({records}, _record -> transform({texts}, _cell -> {unquoted}))"
     # The outer lambda makes Spark build the pattern once for a file, not for each record.
-    return with_expressions(decoded, _all=f"transform(array(_pattern), _cell_pattern -> {split})[0]")
+    return with_expressions(
+        decoded, _all=f"transform(array(_pattern), _cell_pattern -> {split})[0]"
+    )
 
 
 def parse_uploads(uploads: DataFrame) -> DataFrame:
@@ -63,7 +65,9 @@ def upload_cells(parsed: DataFrame, *keep: str) -> DataFrame:
         parsed.where("status = 'ok'")
         .selectExpr("*", "posexplode(records) AS (_row, _record)")
         .selectExpr("*", "posexplode(_record) AS (_column, cell)")
-        .selectExpr("upload_id", "_row + 1L AS record_no", "_column + 1 AS column_no", "cell", *keep)
+        .selectExpr(
+            "upload_id", "_row + 1L AS record_no", "_column + 1 AS column_no", "cell", *keep
+        )
     )
 
 

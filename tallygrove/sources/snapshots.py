@@ -6,7 +6,6 @@ leaves the previous state intact, and can simply be run again.
 """
 
 import json
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
@@ -51,7 +50,6 @@ class SnapshotFolder:
         self.values: dict = {}
         self._files = Files(spark, self.root)
         self._in_transaction = False
-        self._written_here: set[str] = set()
         self._replaced: set[str] = set()
         names = self._files.names(f"{self.root}/_commits")
         commits = (int(name.removesuffix(".json")) for name in names if name.endswith(".json"))
@@ -69,7 +67,7 @@ class SnapshotFolder:
 
     def new_path(self, name: str) -> str:
         """An unused path under the root."""
-        return f"{self.root}/{name}/{uuid.uuid4().hex}"
+        return self._files.new_folder(f"{self.root}/{name}")
 
     def put(self, name: str, rows: DataFrame) -> StoredTable:
         """Replace a table at the next commit."""
@@ -112,7 +110,9 @@ class SnapshotFolder:
         finally:
             self._in_transaction = False
         self.commit_no += 1
-        self._retire(paths_before - self._current_paths())
+        # Replaced data stays for one more commit, so that a reader of it can finish.
+        self._files.remove_own(self._replaced)
+        self._replaced = paths_before - self._current_paths()
 
     def table_to_json(self, table: StoredTable) -> dict:
         """Describe a table by paths relative to the root, copying in any parts outside it."""
@@ -128,20 +128,10 @@ class SnapshotFolder:
         return StoredTable(self.spark, paths, StructType.fromJson(description["schema"]))
 
     def _write(self, name: str, rows: DataFrame) -> StoredTable:
-        path = self.new_path(name)
-        table = replace(StoredTable.write(rows, path), spark=self.spark)
-        self._written_here.add(path)
-        return table
+        return replace(StoredTable.write(rows, self.new_path(name)), spark=self.spark)
 
     def _commit_path(self, number: int) -> str:
         return f"{self.root}/_commits/{number:012d}.json"
 
     def _current_paths(self) -> set[str]:
         return {path for table in self.tables.values() for path in table.paths}
-
-    def _retire(self, replaced: set[str]) -> None:
-        """Remove data one commit after it was replaced, and only if this object wrote it."""
-        for path in self._written_here & self._replaced:
-            self._files.remove_folder(path)
-        self._written_here -= self._replaced
-        self._replaced = replaced

@@ -1,23 +1,18 @@
-"""What all streaming jobs share: exactly-once batches, checks of the input, and chunk order."""
+"""What all streaming jobs share: batches that count exactly once, and checks of the input."""
 
-import json
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
 from typing import Self
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tallygrove.features.persistence import from_json, to_json
-from tallygrove.features.stages import NotFittedError
-from tallygrove.functions.expressions import literal, quote, quoted
-from tallygrove.operators.frames import aggregate, small_frame
+from tallygrove.functions.expressions import quoted
+from tallygrove.operators.frames import aggregate
 from tallygrove.sources.snapshots import SnapshotFolder
 from tallygrove.sources.tables import SOURCE_FILE
-from tallygrove.validation import require, require_columns
-from tallygrove.workspace import cached
+from tallygrove.validation import require_columns
 
 
 class StreamJob(ABC):
@@ -31,7 +26,10 @@ class StreamJob(ABC):
     output_mode = "append"
 
     def __init__(
-        self, spark: SparkSession, folder: str | SnapshotFolder, required_columns: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        folder: str | SnapshotFolder,
+        required_columns: Sequence[str] = (),
     ):
         self.spark = spark
         self.store = folder if isinstance(folder, SnapshotFolder) else SnapshotFolder(spark, folder)
@@ -75,111 +73,13 @@ class StreamJob(ABC):
     def _accepts(self, rows: DataFrame) -> bool:
         """Whether the batch has any rows. Raises ``ValueError`` if its columns have changed."""
         require_columns(rows, self.required_columns)
-        if self.required_columns and SOURCE_FILE in rows.columns:
-            # Under a declared schema, a column that a file lacks reads as NULL throughout.
-            blank = " OR ".join(f"count({name}) = 0" for name in quoted(self.required_columns))
-            suspects = aggregate(rows, [SOURCE_FILE], f"{blank} AS blank").where("blank")
-            for path, _ in suspects.toLocalIterator():
+        if not self.required_columns or SOURCE_FILE not in rows.columns:
+            return not rows.isEmpty()
+        # Under a declared schema, a column that a file lacks reads as NULL throughout.
+        blank = " OR ".join(f"count({name}) = 0" for name in quoted(self.required_columns))
+        files = aggregate(rows, [SOURCE_FILE], f"{blank} AS blank")
+        any_blank = files.selectExpr("bool_or(blank)").first()[0]
+        if any_blank:
+            for path, _ in files.where("blank").toLocalIterator():
                 require_columns(self.spark.read.parquet(unquote(path)), self.required_columns)
-        return not rows.isEmpty()
-
-
-@dataclass(frozen=True)
-class Chunk:
-    """One delivery of rows."""
-
-    number: int | None
-    rows: DataFrame
-    size: int
-
-
-class ChunkedJob(StreamJob):
-    """A job that learns one chunk at a time, and publishes a model version after each.
-
-    A live stream brings one chunk per batch. A batch that holds several, as in a backfill or
-    after a pause, is taken apart by ``chunk_column`` and learned in rising order; up to
-    ``chunks_per_commit`` of its chunks then share their Spark jobs and their commit. Without a
-    chunk column, every batch is one chunk.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str | SnapshotFolder,
-        required_columns: Sequence[str] = (),
-        chunk_column: str | None = "chunk",
-        chunks_per_commit: int = 20,
-    ):
-        require(chunks_per_commit >= 1, "chunks_per_commit must be at least 1")
-        super().__init__(spark, folder, required_columns)
-        self.chunk_column, self.chunks_per_commit = chunk_column, chunks_per_commit
-
-    @abstractmethod
-    def _learn(self, chunks: Sequence[Chunk]) -> Sequence[object]:
-        """Learn the chunks in order, and return the model as it stood after each."""
-
-    @property
-    def n_versions(self) -> int:
-        """How many chunks have been learned. Versions are numbered from 1."""
-        return self.store.values.get("n_versions", 0)
-
-    def backfill(self, table: DataFrame) -> Self:
-        """Learn a whole table. Called again after a stop, it goes on where it left off."""
-        self._resume(table, "backfill")
-        return self
-
-    def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        if batch_id >= self.store.values.get("stream", {}).get("id", 0):
-            self._resume(batch, "stream", batch_id)
-
-    def _apply(self, rows: DataFrame) -> None:
-        self._learn_from(rows, 0, lambda done: None)
-
-    def _resume(self, rows: DataFrame, source: str, batch_id: int = 0) -> None:
-        """Learn the chunks of a numbered batch that no earlier attempt has committed."""
-
-        def note_progress(done: int) -> None:
-            self.store.values[source] = {"id": batch_id, "chunks_done": done}
-
-        progress = self.store.values.get(source, {})
-        if self._accepts(rows):
-            done = progress["chunks_done"] if progress.get("id") == batch_id else 0
-            self._learn_from(rows.drop(SOURCE_FILE), done, note_progress)
-
-    def _learn_from(self, rows: DataFrame, done: int, note_progress: Callable[[int], None]) -> None:
-        with cached(rows):
-            chunks = self._chunks(rows)
-            for start in range(done, len(chunks), self.chunks_per_commit):
-                group = chunks[start : start + self.chunks_per_commit]
-                with self.store.transaction():
-                    self._publish(group, self._learn(group))
-                    note_progress(start + len(group))
-
-    def _chunks(self, rows: DataFrame) -> list[Chunk]:
-        if self.chunk_column is None:
-            return [Chunk(self.n_versions + 1, rows, rows.count())]
-        sizes = aggregate(rows, [self.chunk_column], "count(1) AS _size").collect()
-        return [
-            Chunk(number, rows.where(f"{quote(self.chunk_column)} <=> {literal(number)}"), size)
-            for number, size in sorted(sizes, key=lambda found: (found[0] is None, found[0]))
-        ]
-
-    def _publish(self, chunks: Sequence[Chunk], models: Sequence[object]) -> None:
-        described = [to_json(model, self.store) for model in models]
-        records = [
-            {"version": version, "chunk": chunk.number, "model": json.dumps(model)}
-            for version, (chunk, model) in enumerate(zip(chunks, described), self.n_versions + 1)
-        ]
-        schema = "version INT, chunk INT, model STRING"
-        self.store.append("versions", small_frame(self.spark, records, schema))
-        self.store.values.update(n_versions=records[-1]["version"], latest=described[-1])
-
-    def _version(self, number: int | None = None) -> object:
-        """The model after the chunk with this version number, by default the latest."""
-        if self.n_versions == 0:
-            raise NotFittedError("no chunk has been learned yet")
-        if number in (None, self.n_versions):
-            return from_json(self.store.values["latest"], self.store)
-        require(1 <= number <= self.n_versions, f"versions run from 1 to {self.n_versions}")
-        found = self.store.read("versions").where(f"version = {number}").first()
-        return from_json(json.loads(found.model), self.store)
+        return any_blank is not None

@@ -6,7 +6,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 
 from tallygrove.functions.expressions import literal, quoted
-from tallygrove.operators.frames import aggregate, with_expressions
+from tallygrove.operators.frames import aggregate
 from tallygrove.sources.csv_lines import LINE_KEYS, number_lines, parse_numeric_lines, stream_lines
 from tallygrove.sources.snapshots import SnapshotFolder
 from tallygrove.streaming.base import StreamJob
@@ -57,11 +57,11 @@ class CsvIngest(StreamJob):
         is_good, is_bad = "reason IS NULL", "reason != 'header'"
         counts = f"count_if({is_good}) AS n_good", f"count_if({is_bad}) AS n_bad"
         with cached(lines):
-            tables = {
-                "rows": lines.where(is_good).drop("reason", "line"),
+            good = self.store.append("rows", lines.where(is_good).drop("reason", "line"))
+            reports = {
                 "quarantine": lines.where(is_bad).drop(*self.columns),
                 "files": aggregate(lines, ["file_id", "file"], *counts),
             }
-            good, *_ = in_parallel(self.spark, self.store.append, tables, tables.values())
+            in_parallel(self.spark, self.store.append, reports, reports.values())
         if self.on_rows is not None:
             self.on_rows(good.rows)

@@ -12,7 +12,7 @@ from tallygrove.streaming.base import StreamJob
 
 
 class MomentLedger(StreamJob):
-    """Pool the states ``(n, mean, m2)`` that independent workers deliver, each ``state_id`` once."""
+    """Pool the states ``(n, mean, m2)`` that workers deliver, each ``state_id`` once."""
 
     def __init__(self, spark: SparkSession, folder: str, by: Sequence[str]):
         super().__init__(spark, folder, required_columns=[*by, "state_id", "n", "mean", "m2"])

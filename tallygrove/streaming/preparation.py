@@ -9,7 +9,8 @@ from tallygrove.features.chain import Chain, ChainModel
 from tallygrove.features.persistence import from_json, to_json
 from tallygrove.features.stages import IncrementalStep, NotFittedError
 from tallygrove.operators.frames import union_all
-from tallygrove.streaming.base import Chunk, ChunkedJob, StreamJob
+from tallygrove.streaming.base import StreamJob
+from tallygrove.streaming.chunks import Chunk, ChunkedJob
 from tallygrove.workspace import in_parallel
 
 
@@ -52,7 +53,9 @@ class StreamFitter(StreamJob):
         def learn(name: str) -> object:
             return to_json(self.steps[name].partial_fit(rows, earlier.get(name)), self.store)
 
-        self.store.values["models"] = dict(zip(self.steps, in_parallel(self.spark, learn, self.steps)))
+        self.store.values["models"] = dict(
+            zip(self.steps, in_parallel(self.spark, learn, self.steps))
+        )
 
 
 class StreamPreparer(ChunkedJob):

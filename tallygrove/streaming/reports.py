@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +10,7 @@ from tallygrove.functions.expressions import literal, quoted
 from tallygrove.operators.frames import to_long, union_all, with_expressions
 from tallygrove.operators.joins import join_lookup, join_on, measure
 from tallygrove.sources.snapshots import SnapshotFolder
+from tallygrove.sources.tables import SOURCE_FILE
 from tallygrove.streaming.accumulators import Accumulator, check_accumulators
 from tallygrove.streaming.base import StreamJob
 from tallygrove.validation import require
@@ -18,7 +20,23 @@ from tallygrove.workspace import checkpoint, in_parallel
 _UNMERGED_BATCHES = 32
 
 
-class RunningReport(StreamJob):
+class _Report(StreamJob):
+    """A job that keeps one table, ``result``."""
+
+    def result(self) -> DataFrame:
+        """The report as of the last commit. Its files last until two more have been made."""
+        return self.store.read("result")
+
+    def run(self, stream: DataFrame) -> Self:
+        super().run(stream)
+        if "result" not in self.store.tables:
+            no_rows = self.spark.createDataFrame([], stream.drop(SOURCE_FILE).schema)
+            with self.store.transaction():
+                self._apply(no_rows)
+        return self
+
+
+class RunningReport(_Report):
     """Keep accumulators for each group of ``by``, and upsert their results after each batch.
 
     The results stand side by side, or, if ``stacked``, below each other with their name in a
@@ -44,10 +62,6 @@ class RunningReport(StreamJob):
         self.metrics, self.features, self.stacked = metrics, features, stacked
         self.by = [*by, "feature"] if features else list(by)
 
-    def result(self) -> DataFrame:
-        """The report as of the last commit."""
-        return self.store.read("result")
-
     def reset(self) -> None:
         """Start all metrics from nothing. A stream goes on with the rows it has not yet read."""
         with self.store.transaction():
@@ -84,14 +98,18 @@ class RunningReport(StreamJob):
             for (name, metric), state in zip(self.metrics.items(), states)
         }
         if self.stacked:
-            return union_all(with_expressions(r, metric=literal(name)) for name, r in results.items())
+            return union_all(
+                with_expressions(r, metric=literal(name)) for name, r in results.items()
+            )
         longest_first = sorted(results, key=lambda name: not self.metrics[name].result_keys)
         return reduce(
-            lambda left, right: join_on(left, right, self.by, "left"), map(results.get, longest_first)
+            lambda left,
+            right: join_on(left, right, self.by, "left"),
+            map(results.get, longest_first),
         )
 
 
-class AggregateReport(StreamJob):
+class AggregateReport(_Report):
     """Upsert the changed rows of a streaming aggregation, whose state Spark keeps itself."""
 
     output_mode = "update"
@@ -100,10 +118,6 @@ class AggregateReport(StreamJob):
         super().__init__(spark, folder)
         self.by = by
 
-    def result(self) -> DataFrame:
-        """The report as of the last commit."""
-        return self.store.read("result")
-
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         # Spark advances its state only if the batch is computed in full, on a replay too.
         super().process_batch(checkpoint(batch), batch_id)

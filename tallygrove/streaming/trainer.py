@@ -18,7 +18,7 @@ from tallygrove.operators.classification import accuracy
 from tallygrove.operators.frames import union_all, with_expressions
 from tallygrove.settings import task_count
 from tallygrove.streaming.accumulators import Accumulator
-from tallygrove.streaming.base import Chunk, ChunkedJob
+from tallygrove.streaming.chunks import Chunk, ChunkedJob
 from tallygrove.streaming.training_log import Entry, TrainingLog
 from tallygrove.trees.classifiers import FIRST_VERSION, LAST_VERSION, DecisionTreeClassifier
 from tallygrove.trees.inputs import feature_names
@@ -184,7 +184,8 @@ class StreamTrainer(ChunkedJob):
             number: ModelVersion(preparation, dict(zip(fitted, models)))
             for number, preparation, *models in zip(new, preparations, *fitted.values())
         }
-        self._record(new, earlier | versions if self.test_then_train else versions, training, seconds)
+        predicting = earlier | versions if self.test_then_train else versions
+        self._record(new, predicting, training, seconds)
         return list(versions.values())
 
     def _extend_history(
@@ -194,7 +195,9 @@ class StreamTrainer(ChunkedJob):
         preparations = [ChainModel()] * len(new)
         if self.preparation is not None and not self.keeps_raw_rows:
             chunks = [chunk.rows for chunk in new.values()]
-            preparations = self.preparation.partial_fit_each(chunks, earlier and earlier.preparation)
+            preparations = self.preparation.partial_fit_each(
+                chunks, earlier and earlier.preparation
+            )
         applied, remaining = zip(*(preparation.split_at_widening() for preparation in preparations))
         stored = (
             steps.transform(chunk.rows).selectExpr("*", f"{number} AS {_ARRIVAL}")
@@ -281,7 +284,9 @@ class StreamTrainer(ChunkedJob):
         )
 
     @staticmethod
-    def _prepared(rows: DataFrame, number: int, version: ModelVersion, entry_no: int = 0) -> DataFrame:
+    def _prepared(
+        rows: DataFrame, number: int, version: ModelVersion, entry_no: int = 0
+    ) -> DataFrame:
         prepared = version.preparation.transform(rows)
         return prepared.selectExpr("*", f"{number} AS {VERSION}", f"{entry_no} AS entry_no")
 
@@ -296,4 +301,6 @@ class StreamTrainer(ChunkedJob):
 
 
 def _feature_count(model: Transformer) -> int | None:
-    return len(model.features) if isinstance(model, TreeModel) else getattr(model, "numFeatures", None)
+    if isinstance(model, TreeModel):
+        return len(model.features)
+    return getattr(model, "numFeatures", None)

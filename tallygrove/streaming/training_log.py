@@ -110,7 +110,9 @@ class TrainingLog:
         metric, table = self.metrics[name], f"metric_{name}"
         states = metric.partial(predictions, _ENTRY)
         if table in self.store.tables:
-            states = states.unionByName(self.store.read(table).where(f"entry_no = {self.n_entries}"))
+            states = states.unionByName(
+                self.store.read(table).where(f"entry_no = {self.n_entries}")
+            )
         counts_towards = f"explode(sequence(greatest(entry_no, {self.n_entries + 1}), {last}))"
         merged = metric.merge(with_expressions(states, entry_no=counts_towards), _ENTRY)
         result = metric.result(self.store.put(table, merged).rows, _ENTRY)

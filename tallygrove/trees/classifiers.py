@@ -46,19 +46,24 @@ class _Layout:
     def attach(self, rows: DataFrame) -> DataFrame:
         """Add this as the constant struct ``layout``."""
         fields = (
-            "names ARRAY<ARRAY<STRING>>, subsets ARRAY<ARRAY<ARRAY<INT>>>, cuts ARRAY<ARRAY<DOUBLE>>"
+            "names ARRAY<ARRAY<STRING>>, subsets ARRAY<ARRAY<ARRAY<INT>>>, "
+            "cuts ARRAY<ARRAY<DOUBLE>>"
         )
         return rows.withColumn("layout", constant(asdict(self), fields))
 
-    def tree_values(self) -> tuple[str, str]:
-        """The array of a row for its tree, and its width. Undrawn features are left behind."""
+    @property
+    def widths(self) -> list[int]:
+        """The number of features that a tree of each version is grown on."""
+        features = self.names if self.subsets is None else (trees[0] for trees in self.subsets)
+        return list(map(len, features))
+
+    def tree_values(self) -> str:
+        """The array of a row for its tree. Features that the tree has not drawn stay behind."""
         if self.subsets is None:
-            return "values", per_version([len(names) for names in self.names], self.first)
-        widths = [len(trees[0]) for trees in self.subsets]
+            return "values"
         own = f"layout.subsets[{VERSION} - {self.first}][tree_no]"
-        picked = f"array({', '.join(f'values[get({own}, {i})]' for i in range(max(widths)))})"
-        values = picked if len(set(widths)) == 1 else f"slice({picked}, 1, size({own}))"
-        return values, per_version(widths, self.first)
+        picked = f"array({', '.join(f'values[get({own}, {i})]' for i in range(max(self.widths)))})"
+        return picked if len(set(self.widths)) == 1 else f"slice({picked}, 1, size({own}))"
 
     def split_columns(self) -> list[str]:
         """A grown node's ``position``, ``feature`` and ``threshold`` in the caller's terms."""
@@ -168,7 +173,7 @@ class DecisionTreeClassifier(IncrementalStep):
         rule = self._rule()
         layout = _Layout(first, names, self._subsets(rule, names))
         examples = self._examples(rows, layout, rule.seed)
-        first_seen, n_rows = count_classes(examples, FIRST_VERSION)
+        first_seen, n_rows = count_classes(examples, FIRST_VERSION, LAST_VERSION)
         cores = rows.sparkSession.sparkContext.defaultParallelism
         if n_rows < cores * _ROWS_PER_CORE:
             examples = examples.repartition(cores)
@@ -178,8 +183,14 @@ class DecisionTreeClassifier(IncrementalStep):
             rule = replace(rule, max_features=None)
 
         with cached(examples):
-            by_tree = self._by_tree(examples, layout)
-            grown = grow_trees(by_tree, list(first_seen), rule, few_values=bool(self.max_bins))
+            grown = grow_trees(
+                self._by_tree(examples, layout),
+                list(first_seen),
+                rule,
+                records=n_rows * self.n_trees,
+                width=max(layout.widths),
+                few_values=self.max_bins is not None,
+            )
             table = StoredTable.write(self._nodes(grown, layout), folder)
         return [
             TreeModel(
@@ -189,7 +200,9 @@ class DecisionTreeClassifier(IncrementalStep):
                 columns=self.features,
                 features=features,
                 label=self.label,
-                classes=sorted({*self.classes, *(c for c in first_seen if first_seen[c] <= version)}),
+                classes=sorted(
+                    {*self.classes, *(c for c in first_seen if first_seen[c] <= version)}
+                ),
                 by=self.by,
                 threshold_tolerance=self.threshold_tolerance,
             )
@@ -237,13 +250,13 @@ class DecisionTreeClassifier(IncrementalStep):
         versions = f"explode(sequence({FIRST_VERSION}, {LAST_VERSION}))"
         version = versions if len(layout.names) > 1 else FIRST_VERSION
         weighted = self._weigh(examples.selectExpr("*", f"{version} AS {VERSION}"))
-        values, width = layout.tree_values()
+        width = per_version(layout.widths, layout.first)
         keys = [*self._group_keys().values(), f"{VERSION} AS version", "tree_no"]
         return layout.attach(weighted).selectExpr(
             f"struct({', '.join(keys)}, {width} AS width) AS tree",
             "label",
             "weight",
-            f"{values} AS values",
+            f"{layout.tree_values()} AS values",
         )
 
     def _nodes(self, grown: DataFrame, layout: _Layout) -> DataFrame:
@@ -290,7 +303,9 @@ class RandomForestClassifier(DecisionTreeClassifier):
             return examples.selectExpr("*", trees, "1 AS weight")
 
         def draw(rows: DataFrame) -> DataFrame:
-            hashed = with_expressions(rows.selectExpr("*", trees), draw="xxhash64(tree_no, row_hash)")
+            hashed = with_expressions(
+                rows.selectExpr("*", trees), draw="xxhash64(tree_no, row_hash)"
+            )
             return with_expressions(hashed, weight=poisson_weight("draw"))
 
         # The resample of a tiny group can come out empty; that tree then gets every row once.

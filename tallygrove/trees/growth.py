@@ -4,174 +4,198 @@ Large nodes are split by the distributed search, so the number of jobs follows t
 the number of nodes or trees. Rows find their node by joining each level's splits and are not
 moved. Once a node is small enough, its rows are shuffled to one task that finishes it.
 
-A node is named by its ``path`` from the root, such as ``"LR"``, which works at any depth.
+A node is named by its ``tree`` and its ``path`` from the root, such as ``"LR"``. A large node
+that is being searched is open, and its rows carry its number within the level as ``node``.
 """
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallygrove.functions.draws import hash_bucket
 from tallygrove.functions.expressions import literal
-from tallygrove.operators.frames import aggregate, union_all
-from tallygrove.operators.joins import Measured, measure
-from tallygrove.settings import LARGE_GROUP_ROWS, SUBTREE_CELLS
-from tallygrove.trees.rule import MIN_GAIN, GrowthRule
-from tallygrove.trees.search import LEFT, NODE, RIGHT, TOTAL, SplitSearch
-from tallygrove.trees.subtrees import grow_subtrees
-from tallygrove.workspace import checkpoint
+from tallygrove.operators.frames import aggregate, small_frame, union_all, with_expressions
+from tallygrove.settings import LARGE_GROUP_ROWS, SEARCHED_FEATURES, SUBTREE_CELLS
+from tallygrove.trees.rule import GrowthRule
+from tallygrove.trees.search import BestSplit, best_splits
+from tallygrove.trees.subtrees import Node, grow_subtrees, node_schema, node_table
+from tallygrove.workspace import checkpoint, new_folder
 
 # After this many levels the routed rows are written out, which ends their chain of joins.
-_LEVELS_PER_CHECKPOINT = 10
+_STRETCH_LEVELS = 10
 
-_CHILDREN = {"L": LEFT, "R": RIGHT}
-_EXAMPLE = ["label", "weight", "values"]
+# A task with fewer rows than this is not worth its Python worker and its file.
+_ROWS_PER_TASK = 100_000
 
+# Where a split sends rows, if not to the number of an open node.
+_TO_SMALL_NODE, _TO_LEAF = -1, -2
 
-@dataclass(frozen=True)
+
+class _Open(NamedTuple):
+    """An open node, below the one at the index ``start`` where its stretch of levels began."""
+
+    start: int
+    path: str
+
+
+def _route(routed: DataFrame, steps: Sequence[dict]) -> DataFrame:
+    """Move the rows of the open nodes one level down, and drop those that reach a leaf."""
+    schema = "node INT, position INT, threshold DOUBLE, L INT, R INT"
+    goes_right = "values[position] > threshold"
+    return (
+        routed.join(F.broadcast(small_frame(routed.sparkSession, steps, schema)), "node", "left")
+        .selectExpr(
+            *("tree", "label", "weight", "values"),
+            f"if(node < 0, path, path || if({goes_right}, 'R', 'L')) AS path",
+            f"coalesce(if({goes_right}, R, L), {_TO_SMALL_NODE}) AS node",
+        )
+        .where(f"node != {_TO_LEAF}")
+    )
+
+
+@dataclass
 class _TopLevels:
-    """Splits the nodes that hold more than ``subtree_rows`` rows. Such a node is ``open``."""
+    """Splits the nodes that hold more than ``subtree_rows`` rows, ``most_open`` at a time.
 
-    search: SplitSearch
+    Gathers the ``nodes`` it has settled, and the rows of the small nodes it has ``handed_over``.
+    All that it collects or broadcasts is bounded by ``most_open``.
+    """
+
+    classes: Sequence[int]
     rule: GrowthRule
     subtree_rows: int
+    most_open: int
     few_values: bool
-
-    def grow(self, examples: DataFrame, sizes: Measured) -> tuple[list[DataFrame], list[DataFrame]]:
-        """The nodes of the top levels, and the rows of the small nodes where those levels end."""
-        open_nodes = sizes.frame.where(f"records > {self.subtree_rows}").selectExpr(
-            "tree", "'' AS path"
-        )
-        roots = Measured(open_nodes, sizes.facts) if sizes.small else measure(open_nodes)
-        routed = examples.join(roots.hint(roots.frame), "tree", "left").selectExpr(
-            "tree", "path IS NOT NULL AS open", "'' AS path", *_EXAMPLE
+    nodes: list[DataFrame] = field(default_factory=list)
+    handed_over: list[DataFrame] = field(default_factory=list)
+
+    def grow(self, rows: DataFrame) -> None:
+        """Grow on from the nodes ``(tree, path)`` that the rows have reached."""
+        sizes = aggregate(rows, ["tree", "path"], f"count(1) > {self.subtree_rows} AS large")
+        listed = sizes.orderBy(F.desc("large")).limit(self.most_open + 1).toArrow()
+        starts = listed.filter(listed["large"]).drop_columns("large")
+        if starts.num_rows == 0:
+            self.handed_over.append(rows)
+        elif starts.num_rows <= self.most_open:
+            self._grow_stretch(rows, starts, any_small=starts.num_rows < listed.num_rows)
+        else:
+            self._grow_in_waves(rows, math.ceil(2 * sizes.where("large").count() / self.most_open))
+
+    def _grow_in_waves(self, rows: DataFrame, waves: int) -> None:
+        """Deal the nodes out to folders, so that each wave reads only its own rows."""
+        spark, folder = rows.sparkSession, new_folder(rows.sparkSession, "waves")
+        wave = hash_bucket(f"{literal(folder)}, tree, path", waves)
+        dealt = with_expressions(rows, wave=wave)
+        dealt.write.partitionBy("wave").parquet(folder)
+        stored = spark.read.schema(dealt.schema).parquet(folder)
+        for number in range(waves):
+            self.grow(stored.where(f"wave = {number}").drop("wave"))
+
+    def _grow_stretch(self, rows: DataFrame, starts: pa.Table, any_small: bool) -> None:
+        spark, trees = rows.sparkSession, starts["tree"].to_pylist()
+        numbered = starts.append_column("node", pa.array(range(len(starts)), pa.int32()))
+        routed = with_expressions(
+            rows.join(F.broadcast(spark.createDataFrame(numbered)), ["tree", "path"], "left"),
+            node=f"coalesce(node, {_TO_SMALL_NODE})",
         )
-        nodes, handed_over = [], []
-        depth, any_open, any_small = 0, True, sizes.facts["smallest"] <= self.subtree_rows
-        while any_open:
-            if depth and depth % _LEVELS_PER_CHECKPOINT == 0:
-                routed = checkpoint(routed)
-                handed_over.append(routed.where("NOT open"))
-                routed, any_small = routed.where("open"), False
-            cells = self._cells(routed.where("open"), open_nodes)
-            found = self.search.best_splits(cells, few_values=self.few_values)
-            splits = self._decide(found.frame, depth)
-            nodes.append(self._nodes(splits))
-            routed = _route(routed, Measured(splits, found.facts))
-            children = splits.selectExpr(
-                "tree", "stack(2, path || 'L', fate_L, path || 'R', fate_R) AS (path, fate)"
+        level, settled = [_Open(*start) for start in enumerate(starts["path"].to_pylist())], []
+        for _ in range(_STRETCH_LEVELS):
+            cells = self._cells(routed.where("node >= 0"), level, trees)
+            found = best_splits(
+                cells, len(level), self.classes, self.rule, few_values=self.few_values
             )
-            fates = children.selectExpr("collect_set(fate)").first()[0]
-            depth, any_open, any_small = depth + 1, "open" in fates, any_small or "small" in fates
-            open_nodes = children.where("fate = 'open'").drop("fate")
+            steps, level = self._split_level(level, found, settled)
+            routed = _route(routed, steps)
+            any_small |= any(_TO_SMALL_NODE in (step["L"], step["R"]) for step in steps)
+            if not 0 < len(level) <= self.most_open:
+                break
+
+        owners, nodes = zip(*settled)
+        table = node_table(starts["tree"].take(list(owners)), nodes, self.classes)
+        self.nodes.append(checkpoint(spark.createDataFrame(table, node_schema(rows)).coalesce(1)))
+        if level:
+            routed = checkpoint(routed)
+            self.grow(routed.where("node >= 0").drop("node"))
         if any_small:
-            handed_over.append(routed)
-        return nodes, handed_over
+            self.handed_over.append(routed.where("node < 0").drop("node"))
 
-    def _cells(self, rows: DataFrame, open_nodes: DataFrame) -> DataFrame:
+    def _cells(self, rows: DataFrame, level: Sequence[_Open], trees: Sequence[dict]) -> DataFrame:
         """One row for each row of an open node and each feature that the node may use."""
-        rule, kept = self.rule, [*NODE, "label", "weight"]
-        if rule.max_features is None:
+        kept = ["node", "label", "weight"]
+        if self.rule.max_features is None:
             return rows.selectExpr(*kept, "posexplode_outer(values) AS (position, value)")
-
-        @F.arrow_udf("ARRAY<INT>")
-        def draw(widths: pa.Array, tree_nos: pa.Array, paths: pa.Array) -> pa.Array:
-            nodes = zip(widths.to_pylist(), tree_nos.to_pylist(), paths.to_pylist())
-            return pa.array([rule.draw_features(*node) for node in nodes], pa.list_(pa.int32()))
-
-        drawn = measure(open_nodes.withColumn("drawn", draw("tree.width", "tree.tree_no", "path")))
+        drawn = []
+        for number, (start, path) in enumerate(level):
+            tree = trees[start]
+            positions = self.rule.draw_features(tree["width"], tree["tree_no"], path)
+            drawn.append({"node": number, "positions": positions})
+        lookup = small_frame(rows.sparkSession, drawn, "node INT, positions ARRAY<INT>")
         return (
-            rows.join(drawn.hint(drawn.frame), NODE)
-            .selectExpr("*", "explode(drawn) AS position")
+            rows.join(F.broadcast(lookup), "node")
+            .selectExpr("*", "explode(positions) AS position")
             .selectExpr(*kept, "position", "values[position] AS value")
         )
 
-    def _splittable(self, side: str, depth: int) -> str:
-        """Whether a node with the tallies of ``side`` may be split."""
-        tallies = self.search.class_tallies.values()
-        classes = " + ".join(f"INT({side.format(tally)} > 0)" for tally in tallies)
-        big_enough = f"{side.format('n')} >= {self.rule.min_samples_split}"
-        return f"({self.rule.may_split_at(depth)} AND {classes} > 1 AND {big_enough})"
-
-    def _decide(self, winners: DataFrame, depth: int) -> DataFrame:
-        """Add whether a node ``splits``, and each child's fate: leaf, small or open."""
-        splits = (
-            f"coalesce({self._splittable(TOTAL, depth)} AND best >= {literal(MIN_GAIN)} "
-            f"AND least(left_n, total_n - left_n) >= {self.rule.min_samples_leaf}, false)"
-        )
-        fates = (
-            f"CASE WHEN NOT ({splits} AND {self._splittable(side, depth + 1)}) THEN 'leaf' "
-            f"WHEN {side.format('records')} <= {self.subtree_rows} THEN 'small' "
-            f"ELSE 'open' END AS fate_{step}"
-            for step, side in _CHILDREN.items()
-        )
-        return winners.selectExpr("*", f"{splits} AS splits", *fates)
-
-    def _nodes(self, splits: DataFrame) -> DataFrame:
-        """The searched nodes, and those of their children that are leaves."""
-
-        def node(step: str, side: str, is_split: str) -> str:
-            tallies = self.search.class_tallies.items()
-            counts = ", ".join(f"{literal(label)}, {side.format(name)}" for label, name in tallies)
-            return (
-                f"struct(path || '{step}' AS path, if({is_split}, position, NULL) AS position, "
-                f"if({is_split}, threshold, NULL) AS threshold, {side.format('n')} AS n_rows, "
-                f"map_filter(map({counts}), (_class, _count) -> _count > 0) AS class_counts)"
-            )
-
-        leaves = (
-            f"if(splits AND fate_{step} = 'leaf', {node(step, side, 'false')}, NULL)"
-            for step, side in _CHILDREN.items()
-        )
-        listed = ", ".join([node("", TOTAL, "splits"), *leaves])
-        return splits.selectExpr("tree", f"inline(array_compact(array({listed})))")
-
-
-def _route(routed: DataFrame, splits: Measured) -> DataFrame:
-    """Move the rows of the searched nodes one level down, and drop those that reach a leaf."""
-    steps = splits.frame.selectExpr(*NODE, "position", "threshold", "fate_L", "fate_R")
-    goes_right = "values[position] > threshold"
-    fate = f"if({goes_right}, fate_R, fate_L)"
-    path = f"if(fate_L IS NULL, path, path || if({goes_right}, 'R', 'L'))"
-    return (
-        routed.join(splits.hint(steps), NODE, "left")
-        .where(f"NOT {fate} <=> 'leaf'")
-        .selectExpr("tree", f"{fate} <=> 'open' AS open", f"{path} AS path", *_EXAMPLE)
-    )
+    def _split_level(
+        self, level: Sequence[_Open], found: Sequence[BestSplit], settled: list[tuple[int, Node]]
+    ) -> tuple[list[dict], list[_Open]]:
+        """Add the level and its leaves to ``settled``. Returns its steps and the next level."""
+        steps, following = [], []
+        for number, ((start, path), split) in enumerate(zip(level, found, strict=True)):
+            sides = {"L": split.left, "R": split.total - split.left}
+            step = {"node": number, "L": _TO_LEAF, "R": _TO_LEAF}
+            steps.append(step)
+            if not (
+                self.rule.may_split(split.total[1:], len(path))
+                and self.rule.accepts(split.best, min(side[1] for side in sides.values()))
+            ):
+                settled.append((start, Node(path, split.total[1:])))
+                continue
+            settled.append((start, Node(path, split.total[1:], split.position, split.threshold)))
+            step.update(position=split.position, threshold=split.threshold)
+            for turn, side in sides.items():
+                if not self.rule.may_split(side[1:], len(path) + 1):
+                    settled.append((start, Node(path + turn, side[1:])))
+                elif side[0] <= self.subtree_rows:
+                    step[turn] = _TO_SMALL_NODE
+                else:
+                    step[turn] = len(following)
+                    following.append(_Open(start, path + turn))
+        return steps, following
 
 
 def grow_trees(
-    examples: DataFrame, classes: Sequence[int], rule: GrowthRule, *, few_values: bool = False
+    examples: DataFrame,
+    classes: Sequence[int],
+    rule: GrowthRule,
+    *,
+    records: int,
+    width: int,
+    few_values: bool = False,
 ) -> DataFrame:
     """Grow one tree for every value of the struct ``tree``, which has ``tree_no`` and ``width``.
 
     The examples also have ``label``, which is NULL or among ``classes``, a whole ``weight``, and
-    ``values``, an array of ``width`` doubles with NULL for missing ones. Returns ``tree``,
-    ``path``, the split's ``position`` and ``threshold``, ``n_rows`` and ``class_counts``.
+    ``values``, an array of doubles with NULL for missing ones. There are about ``records`` of
+    them, and none is wider than ``width``. Returns ``tree``, ``path``, the split's ``position``
+    and ``threshold``, ``n_rows`` and ``class_counts``.
     """
     spark = examples.sparkSession
-    sizes = measure(
-        aggregate(examples, ["tree"], "count(1) AS records"),
-        records="sum(records)",
-        smallest="min(records)",
-        largest="max(records)",
-        width="max(tree.width)",
-    )
-    # A task gets about its even share of the rows, and never more than fits in memory.
     cores = spark.sparkContext.defaultParallelism
-    even_share = max(math.ceil(sizes.facts["records"] / cores), LARGE_GROUP_ROWS.get(spark))
-    fits_memory = max(1, SUBTREE_CELLS.get(spark) // (sizes.facts["width"] + len(classes) + 1))
-    subtree_rows = min(even_share, fits_memory)
-
-    if sizes.facts["largest"] > subtree_rows:
-        top = _TopLevels(SplitSearch(classes, rule.criterion), rule, subtree_rows, few_values)
-        nodes, handed_over = top.grow(examples, sizes)
-    else:
-        nodes, handed_over = [], [examples.selectExpr("*", "'' AS path")]
-    if handed_over:
-        tasks = max(cores, math.ceil(2 * sizes.facts["records"] / max(subtree_rows, 10_000)))
-        nodes.append(grow_subtrees(union_all(handed_over), rule, tasks))
-    return union_all(nodes)
+    # A task gets at most twice its even share of the rows, and never more than fits in memory.
+    share = max(2 * records // cores, LARGE_GROUP_ROWS.get(spark))
+    fits_memory = max(1, SUBTREE_CELLS.get(spark) // (width + len(classes) + 1))
+    most_open = max(2, SEARCHED_FEATURES.get(spark) // rule.feature_count(width))
+    top = _TopLevels(classes, rule, min(share, fits_memory), most_open, few_values)
+    top.grow(with_expressions(examples, path="''"))
+    if not top.handed_over:
+        return union_all(top.nodes)
+    # Several tasks for each core make it rare that two big subtrees hash to the same one.
+    spare_tasks = min(8 * cores, records // _ROWS_PER_TASK)
+    tasks = max(cores, spare_tasks, records // max(fits_memory, _ROWS_PER_TASK))
+    return union_all([*top.nodes, grow_subtrees(union_all(top.handed_over), rule, tasks)])

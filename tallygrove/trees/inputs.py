@@ -67,9 +67,16 @@ def class_index(rows: DataFrame, label: str) -> str:
     return f"BIGINT({label_of(rows, label)})"
 
 
-def count_classes(examples: DataFrame, first_seen: str = "0") -> tuple[dict[int, int], int]:
-    """The sorted classes in ``label``, each with its lowest ``first_seen``, and the row count."""
-    counts = aggregate(examples, ["label"], f"min({first_seen}) AS since", "count(1) AS n")
+def count_classes(
+    examples: DataFrame, first: str = "0", last: str = "0"
+) -> tuple[dict[int, int], int]:
+    """The sorted classes in ``label`` with the first version that sees each, and the rows.
+
+    A row is seen by the versions from ``first`` to ``last``, and counts once for each.
+    """
+    counts = aggregate(
+        examples, ["label"], f"min({first}) AS since", f"sum({last} - {first} + 1) AS n"
+    )
     found = counts.orderBy("label").limit(MAX_CLASSES + 2).collect()
     classes = {row.label: row.since for row in found if row.label is not None}
     require(bool(classes), "the input has no labelled rows")

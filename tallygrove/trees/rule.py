@@ -4,12 +4,16 @@ A node's candidate thresholds are the midpoints of its adjacent distinct values.
 and values up to the threshold go left. The gain of a candidate is the node's impurity minus its
 children's, weighted by their rows; rows without a label count in the weights only. The best
 gain wins, and among ties the earliest feature and then the lowest threshold.
+
+Tallies are arrays whose first axis has the weight of all rows, followed by that of each class.
 """
 
 import hashlib
 import math
 from dataclasses import dataclass
 
+import numpy as np
+
 from tallygrove.functions.impurity import CRITERIA
 from tallygrove.validation import require, require_choice
 
@@ -22,6 +26,12 @@ MIN_GAIN = 1e-15
 _FEATURE_SHARES = {"sqrt": math.isqrt, "log2": lambda width: width.bit_length() - 1}
 
 
+def midpoint(low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """The threshold between two values; the lower if the midpoint would round to the higher."""
+    middle = low / 2 + high / 2
+    return np.where(middle < high, middle, low)
+
+
 @dataclass(frozen=True)
 class GrowthRule:
     """When a node may split, and which features it may use.
@@ -48,8 +58,50 @@ class GrowthRule:
         else:
             require_choice("max_features", self.max_features, (None, *_FEATURE_SHARES))
 
-    def may_split_at(self, depth: int) -> bool:
-        return self.max_depth is None or depth < self.max_depth
+    def impurity(self, tallies: np.ndarray) -> np.ndarray:
+        shares = tallies[1:] / np.maximum(tallies[1:].sum(axis=0), 1)
+        if self.criterion == "gini":
+            return (shares * (1 - shares)).sum(axis=0)
+        return -(shares * np.log2(np.where(shares > 0, shares, 1))).sum(axis=0)
+
+    def gain(self, parent_impurity: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The gain of splits, in a form that is exactly 0 where the class shares stay the same."""
+        drops = (side[0] * (parent_impurity - self.impurity(side)) for side in (left, right))
+        return sum(drops) / (left[0] + right[0])
+
+    def gain_bound(self, before: np.ndarray, inside: np.ndarray, after: np.ndarray) -> np.ndarray:
+        """A gain that no split can exceed which deals the rows ``inside`` out to the two sides.
+
+        A side's impurity times its labelled rows is their summed loss, squared or logarithmic,
+        under its class shares. Its own rows lose least under their own shares, and the dealt rows
+        under the most favourable shares that either side could reach. An unlabelled row costs
+        the impurity of its side, which the dealt rows can dilute only so far.
+        """
+        dealt, cost, diluted, losses = inside[1:], 0, [], []
+        for side in (before, after):
+            labelled, impurity = side[1:].sum(axis=0), self.impurity(side)
+            at_most = np.maximum(labelled + dealt.sum(axis=0), 1)
+            diluted.append(impurity * labelled / at_most)
+            cost += impurity * labelled + diluted[-1] * (side[0] - labelled)
+            highest = np.maximum(side[1:] + dealt, 1) / np.maximum(labelled + dealt, 1)
+            lowest_squares = (side[1:] / at_most) ** 2
+            squared = (1 - highest) ** 2 + lowest_squares.sum(axis=0) - lowest_squares
+            losses.append(squared if self.criterion == "gini" else -np.log2(highest))
+        cost += (dealt * np.minimum(*losses)).sum(axis=0)
+        cost += (inside[0] - dealt.sum(axis=0)) * np.minimum(*diluted)
+        total = before + inside + after
+        # The tolerance covers the rounding of the bound itself.
+        return self.impurity(total) - cost / total[0] + TIE_TOLERANCE
+
+    def may_split(self, tallies: np.ndarray, depth: int) -> np.ndarray:
+        """Whether nodes are worth searching."""
+        mixed = np.count_nonzero(tallies[1:], axis=0) > 1
+        shallow = self.max_depth is None or depth < self.max_depth
+        return mixed & shallow & (tallies[0] >= self.min_samples_split)
+
+    def accepts(self, best_gain: np.ndarray, smaller_child: np.ndarray) -> np.ndarray:
+        """Whether the winning splits are carried out."""
+        return (best_gain >= MIN_GAIN) & (smaller_child >= self.min_samples_leaf)
 
     def feature_count(self, width: int) -> int:
         """How many of ``width`` features are drawn."""

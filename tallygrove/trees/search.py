@@ -1,179 +1,194 @@
 """The exact best split of many large nodes at once, without sorting or shuffling their rows.
 
-Values are counted in coarse bins, which Spark aggregates before the shuffle. The gaps between
-bins are true candidates, so they give a first best gain. For the candidates hidden inside a
-bin there is an upper bound, because adding rows to a side never lowers its impurity times its
-size. Only bins whose bound reaches the best gain are opened in the next pass, into finer bins
-or, once they are small, into single values. The idea is that of CLOUDS (Alsabti, Ranka and
-Singh, 1998).
-
-Tallies are ``records`` (stored rows), ``n`` (their weight), ``labelled`` and one per class.
-A side is a template that turns the name of a tally into that side's expression for it.
+Spark counts the values in coarse bins, which it aggregates before the shuffle. The gaps between
+bins are true candidates, so they give a first best gain, and the class counts of a bin bound
+the gain of the candidates hidden inside it. Only the spans of bins whose bound reaches the best
+gain are counted again, in finer bins and at last as single values. That takes two passes over
+all rows, and any further ones over the few that remain. The idea is that of CLOUDS (Alsabti,
+Ranka and Singh, 1998).
+
+Tallies here are those of ``trees.rule``, after one more for the number of stored rows.
 """
 
+import math
 from collections.abc import Sequence
+from contextlib import ExitStack
+from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from tallygrove.functions.expressions import BEFORE_HERE, UP_TO_HERE, literal, over
-from tallygrove.functions.impurity import impurity
-from tallygrove.operators.frames import aggregate
-from tallygrove.operators.joins import Measured, measure
+from tallygrove.functions.expressions import literal
+from tallygrove.operators.frames import aggregate, small_frame
 from tallygrove.settings import LARGE_GROUP_ROWS
-from tallygrove.trees.rule import TIE_TOLERANCE
-
-NODE = ["tree", "path"]
-
-TOTAL, LEFT, RIGHT = "total_{0}", "left_{0}", "(total_{0} - left_{0})"
-_BEFORE = "(left_{0} - {0})"
-
-# A span is the stretch of a feature that a pass looks at; the first pass has one per feature.
-_SPAN = [*NODE, "position", "span"]
-
-_FINER_BINS = 256
-_TOLERANCE = literal(TIE_TOLERANCE)
-
-# Rounds a double to its leading 7 bits (Veltkamp's splitting), which keeps the order of values
-# and needs no knowledge of their range. Values so large that it would overflow stay as they are.
-_SHIFTED = f"value * {literal(2.0**46 + 1)}"
-_COARSE_BIN = f"if(abs(value) > {literal(2.0**970)}, value, {_SHIFTED} - ({_SHIFTED} - value))"
-
-# The midpoint of two neighbouring doubles may round up to the higher, which must go right.
-_MIDPOINT = "if(high / 2 + next_low / 2 < next_low, high / 2 + next_low / 2, high)"
-
-
-class SplitSearch:
-    """The search for one criterion and one list of classes."""
-
-    def __init__(self, classes: Sequence[int], criterion: str):
-        self.criterion = criterion
-        self.class_tallies = {label: f"class_{number}" for number, label in enumerate(classes)}
-        self._tallies = {
-            "records": "count(1)",
-            "n": "sum(weight)",
-            "labelled": "sum(if(label IS NULL, 0, weight))",
+from tallygrove.trees.rule import TIE_TOLERANCE, GrowthRule, midpoint
+from tallygrove.workspace import cached
+
+# A bin holds the values that agree in their leading bits, so it needs no knowledge of their range.
+_FIRST_BITS, _FURTHER_BITS, _ALL_BITS = 7, 8, 53
+
+# A span ends at a longer gap between promising bins, and before it outgrows one task.
+_LONGEST_GAP, _LONGEST_SPAN = 16, 1024
+
+# A finding is a cut between the values `low` and `high` with its gain as `score`, or, if it has
+# `records`, the span from `low` to `high` with its bound. `before` tallies the rows left of it.
+_FINDINGS = pa.schema(
+    {
+        **dict.fromkeys(("node", "position", "bits"), pa.int32()),
+        **dict.fromkeys(("score", "low", "high"), pa.float64()),
+        "records": pa.int64(),
+        **dict.fromkeys(("before", "total"), pa.list_(pa.int64())),
+    }
+)
+
+
+@dataclass(frozen=True)
+class BestSplit:
+    """A node's ``total`` tallies and its ``best`` gain, and the winner among the ties for it."""
+
+    total: np.ndarray
+    best: float
+    position: int
+    threshold: float
+    gain: float
+    left: np.ndarray
+
+
+def _rate_bins(bins: pa.Table, spans: Sequence[dict], rule: GrowthRule) -> pa.Table:
+    """The findings in the bins of one span, or of a whole feature if there are no spans yet."""
+    bins = bins.sort_by("low", null_placement="at_start")
+    low, high = (bins[name].to_numpy() for name in ("low", "high"))
+    inside = bins["tallies"].combine_chunks().flatten().to_numpy().reshape(len(bins), -1).T
+    span = spans[bins["span"][0].as_py()] if spans else None
+    start, total = (span["before"], span["total"]) if span else ([0], inside.sum(axis=1))
+    left = np.c_[start] + inside.cumsum(axis=1)
+    right = np.c_[total] - left
+
+    next_low = np.append(low[1:], np.nan)
+    gains = rule.gain(rule.impurity(np.c_[total][1:]), left[1:], right[1:])
+    gains[~(high < next_low)] = -np.inf
+    # A cut that is no better than a lower one can never win. The first always stays, as a
+    # finding that reports the totals.
+    improves = np.append(True, gains[1:] > np.maximum.accumulate(gains)[:-1])
+    findings = [
+        {"score": gains[i], "low": high[i], "high": next_low[i], "before": left[:, i]}
+        for i in np.flatnonzero(improves & (gains >= gains.max() - TIE_TOLERANCE))
+    ]
+    bounds = rule.gain_bound((left - inside)[1:], inside[1:], right[1:])
+    promising = np.flatnonzero((low < high) & (bounds >= gains.max() - TIE_TOLERANCE))
+    breaks = (np.diff(promising) > _LONGEST_GAP) | (np.diff(promising // _LONGEST_SPAN) > 0)
+    findings += [
+        {
+            "score": bounds[run].max(),
+            "low": low[run[0]],
+            "high": high[run[-1]],
+            "records": inside[0, run[0] : run[-1] + 1].sum(),
+            "before": left[:, run[0]] - inside[:, run[0]],
         }
-        for label, name in self.class_tallies.items():
-            self._tallies[name] = f"sum(if(label = {literal(label)}, weight, 0))"
-
-    def best_splits(self, cells: DataFrame, *, few_values: bool = False) -> Measured:
-        """Search cells of ``tree``, ``path``, ``position``, ``value``, ``label`` and ``weight``.
-
-        Gives one row per node: the winner's ``position``, ``threshold`` and ``gain``; ``best``,
-        the highest gain; and the tallies as ``left_*`` and ``total_*``. The gain is NULL if the
-        node has no candidate. With ``few_values``, single values are counted from the start.
-        """
-        first_bin = "value" if few_values else _COARSE_BIN
-        binned = cells.selectExpr("*", "0D AS span", f"{first_bin} AS bin")
-        kept = self._keep_promising(self._count_first(binned), None)
-        while kept.facts["unopened"]:
-            binned = self._open(binned, kept)
-            kept = self._keep_promising(self._count_within(binned), kept.frame)
-        columns = [*NODE, "position", "threshold", "gain", "best", *self._named("left", "total")]
-        return Measured(kept.frame.where("winner").selectExpr(*columns), kept.facts)
-
-    def _named(self, *sides: str) -> list[str]:
-        return [f"{side}_{tally}" for side in sides for tally in self._tallies]
-
-    def _open(self, binned: DataFrame, kept: Measured) -> DataFrame:
-        """The cells of the unopened bins. Each such bin becomes a span with bins of its own."""
-        carried, cell = ["best", *self._named("before", "total")], ["value", "label", "weight"]
-        unopened = kept.frame.where("unopened").selectExpr(
-            *_SPAN, "bin", "low", "high", "records", *carried
-        )
-        is_small = f"records <= {LARGE_GROUP_ROWS.get(binned.sparkSession)}"
-        finer = f"if({is_small}, value, rint((value - low) / (high - low) * {_FINER_BINS}))"
-        return (
-            binned.selectExpr(*_SPAN, "bin", *cell)
-            .join(kept.hint(unopened), [*_SPAN, "bin"])
-            .selectExpr(*NODE, "position", "low AS span", f"{finer} AS bin", *cell, *carried)
-        )
-
-    def _count(self, binned: DataFrame, *carried: str) -> DataFrame:
-        return aggregate(
-            binned,
-            [*_SPAN, "bin"],
-            "min(value) AS low",
-            "max(value) AS high",
-            *(f"{count} AS {name}" for name, count in self._tallies.items()),
-            *(f"max({name}) AS {name}" for name in carried),
-        )
-
-    def _count_first(self, binned: DataFrame) -> DataFrame:
-        """Bins of whole features. The bin of missing values sorts first, so they go left."""
-        so_far = over(_SPAN, ["bin"], UP_TO_HERE)
-        whole = over(_SPAN, ["bin"], "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING")
-        return self._count(binned).selectExpr(
-            "*",
-            "DOUBLE(NULL) AS best",
-            f"lead(low) {over(_SPAN, ['bin'])} AS next_low",
-            *(f"sum({tally}) {so_far} AS left_{tally}" for tally in self._tallies),
-            *(f"sum({tally}) {whole} AS total_{tally}" for tally in self._tallies),
-        )
-
-    def _count_within(self, binned: DataFrame) -> DataFrame:
-        """Bins within opened bins, whose tallies go on from those before the opened bin."""
-        so_far = over(_SPAN, ["bin"], UP_TO_HERE)
-        return self._count(binned, "best", *self._named("before", "total")).selectExpr(
-            "*",
-            f"lead(low) {over(_SPAN, ['bin'])} AS next_low",
-            *(f"before_{t} + sum({t}) {so_far} AS left_{t}" for t in self._tallies),
-        )
-
-    def _impurity(self, side: str) -> str:
-        counts = [side.format(tally) for tally in self.class_tallies.values()]
-        return impurity(counts, side.format("labelled"), self.criterion)
-
-    def _least_cost(self, side: str) -> str:
-        """A floor for a side's impurity times its rows, whichever of the bin's rows join it."""
-        n, labelled = side.format("n"), side.format("labelled")
-        unlabelled_share = f"({n} - {labelled}) / greatest({labelled} + labelled, 1)"
-        return f"{self._impurity(side)} * {labelled} * (1 + {unlabelled_share})"
-
-    def _rate(self, bins: DataFrame) -> DataFrame:
-        """The ``gain`` of cutting after each bin, and the ``bound`` for cutting inside it."""
-        parent = self._impurity(TOTAL)
-        gain = " + ".join(
-            f"{side.format('n')} * ({parent} - {self._impurity(side)})" for side in (LEFT, RIGHT)
-        )
-        floor = f"({self._least_cost(_BEFORE)} + {self._least_cost(RIGHT)}) / total_n"
-        kept = [*_SPAN, "bin", "low", "high", "records", "best", *self._named("left", "total")]
-        return bins.selectExpr(
-            *kept,
-            *(f"{_BEFORE.format(tally)} AS before_{tally}" for tally in self._tallies),
-            f"{_MIDPOINT} AS threshold",
-            f"if(high < next_low, ({gain}) / total_n, NULL) AS gain",
-            f"if(low < high, {parent} - {floor}, NULL) AS bound",
-        )
-
-    def _keep_promising(self, bins: DataFrame, earlier: DataFrame | None) -> Measured:
-        """Keep each node's ``winner`` so far, its ties, and the bins still ``unopened``."""
-        leads = f"gain >= best - {_TOLERANCE}"
-        # The second tolerance covers the rounding of the bound itself.
-        may_lead = f"bound >= coalesce(best - 2 * {_TOLERANCE}, bound)"
-        # Thinning each span first leaves few rows for the window over a whole node. A candidate
-        # that is no better than a lower one can never win. The first bin keeps the node listed.
-        thinned = (
-            self._rate(bins)
-            .selectExpr(
-                "* EXCEPT (best)",
-                f"greatest(best, max(gain) {over(_SPAN)}) AS best",
-                f"max(gain) {over(_SPAN, ['bin'], BEFORE_HERE)} AS lower_gain",
-            )
-            .where(f"before_n = 0 OR {may_lead} OR ({leads} AND (gain <= lower_gain) IS NOT TRUE)")
-            .drop("lower_gain")
-        )
-        if earlier is not None:
-            settled = earlier.drop("bound", "winner", "unopened")
-            thinned = thinned.unionByName(settled, allowMissingColumns=True)
-        preference = [f"({leads}) IS NOT TRUE", "position", "threshold"]
-        ranked = (
-            thinned.selectExpr("* EXCEPT (best)", f"max(gain) {over(NODE)} AS best")
-            .selectExpr(
-                "*",
-                f"row_number() {over(NODE, preference)} = 1 AS winner",
-                f"({may_lead}) IS TRUE AS unopened",
-            )
-            .where(f"winner OR unopened OR {leads}")
+        for run in np.split(promising, np.flatnonzero(breaks) + 1)
+        if run.size
+    ]
+    shared = {name: bins[name][0].as_py() for name in ("node", "position", "bits")}
+    return pa.Table.from_pylist([{**shared, "total": total, **own} for own in findings], _FINDINGS)
+
+
+def _count_and_rate(
+    cells: DataFrame, spans: Sequence[dict], classes: Sequence[int], rule: GrowthRule
+) -> pa.Table:
+    """One pass over cells that also have ``span`` and ``bits``."""
+    # Veltkamp's splitting rounds to the leading bits. Values it would overflow on stay as they are.
+    shifted = f"value * (shiftleft(1L, {_ALL_BITS} - bits) + 1)"
+    unrounded = f"bits = {_ALL_BITS} OR abs(value) > {literal(2.0**970)}"
+    by_class = (f"sum(if(label = {literal(label)}, weight, 0))" for label in classes)
+    bins = aggregate(
+        cells.selectExpr("*", f"if({unrounded}, value, {shifted} - ({shifted} - value)) AS bin"),
+        ["node", "position", "span", "bits", "bin"],
+        "min(value) AS low",
+        "max(value) AS high",
+        f"array(count(1), sum(weight), {', '.join(by_class)}) AS tallies",
+    )
+
+    def rate(group: pa.Table) -> pa.Table:
+        return _rate_bins(group, spans, rule)
+
+    by_span = bins.groupBy("node", "position", "span")
+    return by_span.applyInArrow(rate, from_arrow_schema(_FINDINGS)).toArrow()
+
+
+def _finer_bits(span: dict, exact_records: int) -> int:
+    """How many leading bits tell apart the bins that a span is opened into."""
+    if span["records"] <= exact_records:
+        return _ALL_BITS
+    level, width = max(abs(span["low"]), abs(span["high"])), span["high"] - span["low"]
+    common_bits = math.frexp(level)[1] - math.frexp(width)[1]
+    return min(max(span["bits"], common_bits) + _FURTHER_BITS, _ALL_BITS)
+
+
+def _cells_within(cells: DataFrame, spans: Sequence[dict]) -> DataFrame:
+    numbered = [span | {"span": number} for number, span in enumerate(spans)]
+    schema = "node INT, position INT, span INT, bits INT, low DOUBLE, high DOUBLE"
+    return (
+        cells.drop("span", "bits")
+        .join(F.broadcast(small_frame(cells.sparkSession, numbered, schema)), ["node", "position"])
+        .where("value BETWEEN low AND high")
+        .drop("low", "high")
+    )
+
+
+def best_splits(
+    cells: DataFrame,
+    n_nodes: int,
+    classes: Sequence[int],
+    rule: GrowthRule,
+    *,
+    few_values: bool = False,
+) -> list[BestSplit]:
+    """Search cells of ``node``, ``position``, ``value``, ``label`` and ``weight``.
+
+    Nodes are numbered from 0. A few findings are collected for each node and feature, so the
+    caller bounds their number. A node without candidates has a gain of minus infinity. With
+    ``few_values``, single values are counted from the start.
+    """
+    spark = cells.sparkSession
+    task_rows, cores = LARGE_GROUP_ROWS.get(spark), spark.sparkContext.defaultParallelism
+    cells = cells.selectExpr(
+        "*", "0 AS span", f"{_ALL_BITS if few_values else _FIRST_BITS} AS bits"
+    )
+    best, cuts, spans = np.full(n_nodes, -np.inf), [], []
+    with ExitStack() as caches:
+        while True:
+            found = _count_and_rate(cells, spans, classes, rule)
+            node, score = found["node"].to_numpy(), found["score"].to_numpy()
+            is_cut = found["records"].is_null().to_numpy()
+            np.maximum.at(best, node[is_cut], score[is_cut])
+            leading = score >= best[node] - TIE_TOLERANCE
+            cuts += found.filter(leading & is_cut).to_pylist()
+            spans = found.filter(leading & ~is_cut).to_pylist()
+            if not spans:
+                break
+            # Counting single values shuffles them, which pays only once few are left.
+            few_left = sum(span["records"] for span in spans) <= 4 * task_rows * cores
+            for span in spans:
+                span["bits"] = _finer_bits(span, 8 * task_rows if few_left else task_rows // 16)
+            cells = _cells_within(cells, spans)
+            if any(span["bits"] < _ALL_BITS for span in spans):
+                caches.enter_context(cached(cells))
+
+    winners = {}
+    for cut in sorted(cuts, key=lambda cut: (cut["position"], cut["before"])):
+        if cut["score"] >= best[cut["node"]] - TIE_TOLERANCE:
+            winners.setdefault(cut["node"], cut)
+    return [
+        BestSplit(
+            total=np.array(cut["total"]),
+            best=best[node],
+            position=cut["position"],
+            threshold=float(midpoint(cut["low"], cut["high"])),
+            gain=cut["score"],
+            left=np.array(cut["before"]),
         )
-        return measure(ranked, unopened="count_if(unopened)")
+        for node, cut in sorted(winners.items())
+    ]

@@ -1,18 +1,17 @@
 """Choosing features and depths before settling on a tree."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tallygrove.functions.expressions import literal
-from tallygrove.functions.impurity import CRITERIA
-from tallygrove.operators.frames import aggregate, with_expressions
+from tallygrove.operators.frames import aggregate, small_frame, with_expressions
 from tallygrove.operators.joins import join_lookup
+from tallygrove.trees import search
 from tallygrove.trees.inputs import class_index, count_classes, feature_vector
 from tallygrove.trees.model import TreeModel
-from tallygrove.trees.rule import TIE_TOLERANCE
-from tallygrove.trees.search import SplitSearch
-from tallygrove.validation import require, require_choice, require_numeric
+from tallygrove.trees.rule import TIE_TOLERANCE, GrowthRule
+from tallygrove.validation import require, require_numeric
 
 
 def best_splits(
@@ -23,28 +22,35 @@ def best_splits(
     ``chosen`` marks the split that a tree would start with. A feature with fewer than two
     distinct values gives no row.
     """
-    require_choice("criterion", criterion, CRITERIA)
+    rule = GrowthRule(criterion)
     require_numeric(rows, features)
     labels = f"{class_index(rows, label)} AS label"
     classes, _ = count_classes(rows.selectExpr(labels))
     values = feature_vector(rows, features, str(len(features)))
-    cells = rows.selectExpr(labels, f"posexplode({values}) AS (position, value)")
-    # Each feature is searched as a tree of its own, so that each gets a winner.
-    separate = cells.selectExpr("*", "position AS tree", "'' AS path", "1 AS weight")
-    winners = SplitSearch(list(classes), criterion).best_splits(separate).frame
-    candidate = "struct(position, threshold, gain, best, left_n, total_n - left_n AS right_n)"
-    listed = winners.where("gain IS NOT NULL").selectExpr(
-        f"sort_array(collect_list({candidate})) AS found", "max(best) AS top"
+    # Each feature is searched as a node of its own, so that each gets a winner.
+    cells = rows.selectExpr(labels, "1 AS weight", f"posexplode({values}) AS (node, value)")
+    found = search.best_splits(
+        with_expressions(cells, position="0"), len(features), [*classes], rule
     )
-    leaders = f"filter(found, split -> split.best >= top - {literal(TIE_TOLERANCE)})"
-    return listed.selectExpr(f"get({leaders}, 0).position AS leader", "inline(found)").selectExpr(
-        f"array({', '.join(map(literal, features))})[position] AS feature",
-        "threshold",
-        "gain",
-        "left_n AS n_left",
-        "right_n AS n_right",
-        "position = leader AS chosen",
+    top = max(split.best for split in found)
+    chosen = next(split for split in found if split.best >= top - TIE_TOLERANCE)
+    records = [
+        {
+            "feature": feature,
+            "threshold": split.threshold,
+            "gain": split.gain,
+            "n_left": split.left[0],
+            "n_right": split.total[0] - split.left[0],
+            "chosen": split is chosen,
+        }
+        for feature, split in zip(features, found)
+        if math.isfinite(split.gain)
+    ]
+    schema = (
+        "feature STRING, threshold DOUBLE, gain DOUBLE, n_left BIGINT, n_right BIGINT, "
+        "chosen BOOLEAN"
     )
+    return small_frame(rows.sparkSession, records, schema)
 
 
 def depth_profile(model: TreeModel, holdout: DataFrame, deepest: int) -> DataFrame:

@@ -1,11 +1,11 @@
 """Finishing nodes that have become small: Spark sends each one's rows to a task that grows it.
 
 The caller guarantees that a node's rows fit in memory. A task sorts each feature once and then
-splits all nodes of a level together, with array operations. An array of tallies has the weight
-of all rows in its first row, followed by one row per class.
+splits all nodes of a level together, with array operations.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from tallygrove.trees.rule import MIN_GAIN, TIE_TOLERANCE, GrowthRule
+from tallygrove.trees.rule import TIE_TOLERANCE, GrowthRule, midpoint
 
 _NODE_FIELDS = pa.schema(
     {
@@ -26,93 +26,114 @@ _NODE_FIELDS = pa.schema(
 )
 
 
-def _impurity(tallies: np.ndarray, criterion: str) -> np.ndarray:
-    shares = tallies[1:] / np.maximum(tallies[1:].sum(axis=0), 1)
-    if criterion == "gini":
-        return (shares * (1 - shares)).sum(axis=0)
-    return -(shares * np.log2(np.where(shares > 0, shares, 1))).sum(axis=0)
+class Node(NamedTuple):
+    """A grown node. A leaf has no position and no threshold."""
+
+    path: str
+    tallies: Sequence[float]
+    position: int | None = None
+    threshold: float | None = None
+
+
+def node_schema(rows: DataFrame) -> StructType:
+    """The columns of the nodes that are grown from some rows."""
+    return StructType([rows.schema["tree"], *from_arrow_schema(_NODE_FIELDS)])
+
+
+def node_table(trees: pa.Array, nodes: Sequence[Node], classes: Sequence[int]) -> pa.Table:
+    """Nodes, each with its tree, in the columns of ``node_schema``."""
+    records = [
+        {
+            **node._asdict(),
+            "n_rows": int(node.tallies[0]),
+            "class_counts": [(label, int(n)) for label, n in zip(classes, node.tallies[1:]) if n],
+        }
+        for node in nodes
+    ]
+    return pa.Table.from_pylist(records, _NODE_FIELDS).add_column(0, "tree", trees)
 
 
 def _level_splits(
     columns: np.ndarray,
     tallies: np.ndarray,
-    orders: list[np.ndarray],
-    node: np.ndarray,
+    orders: np.ndarray,
+    node_of: np.ndarray,
     totals: np.ndarray,
     allowed: np.ndarray,
     rule: GrowthRule,
 ) -> tuple[np.ndarray, np.ndarray]:
     """Each node's winning position, or -1, and threshold.
 
-    Every order lists the same rows by node and then by one feature; ``node`` goes with them.
+    ``orders`` lists the rows of the level by each feature, and ``allowed`` says for each feature
+    which nodes may use it.
     """
-    parent = _impurity(totals, rule.criterion)
-    starts = np.searchsorted(node, np.arange(len(parent)))
-    same_node = node[:-1] == node[1:]
-    running = np.zeros((len(tallies), len(node) + 1))
-    best = np.full(len(parent), -np.inf)
-    leaders = []
-    for position, order in enumerate(orders):
-        values = columns[position].take(order)
-        usable = same_node & allowed[position].take(node[1:])
-        cuts = np.flatnonzero(usable & (values[:-1] < values[1:]))
-        if cuts.size:
-            np.cumsum(tallies.take(order, axis=1), axis=1, out=running[:, 1:])
-        owner = node.take(cuts)
-        left = running.take(cuts + 1, axis=1) - running.take(starts, axis=1).take(owner, axis=1)
-        whole, before = totals.take(owner, axis=1), parent.take(owner)
-        gain = sum(s[0] * (before - _impurity(s, rule.criterion)) for s in (left, whole - left))
-        gain /= whole[0]
+    parent = rule.impurity(totals)
+    n_nodes = len(parent)
+    sizes = np.bincount(node_of.take(orders[0]), minlength=n_nodes)
+    best, leaders = np.full(n_nodes, -np.inf), []
+    for position in np.flatnonzero(allowed.any(axis=1)):
+        # A stable sort on small keys groups the rows by node in linear time, unwanted ones last.
+        nodes, order = np.flatnonzero(allowed[position]), orders[position]
+        keys = np.full(n_nodes, n_nodes, dtype=np.min_scalar_type(n_nodes))
+        keys[nodes] = nodes
+        ends = np.cumsum(sizes[nodes])
+        rows = order[np.argsort(keys[node_of[order]], kind="stable")[: ends[-1]]]
+
+        values, running = columns[position][rows], tallies.take(rows, axis=1)
+        running[:, ends[:-1]] -= totals[:, nodes[:-1]]
+        rises = values[:-1] < values[1:]
+        rises[ends[:-1] - 1] = False
+        cuts = np.flatnonzero(rises)
+        n_cuts = np.diff(np.searchsorted(cuts, ends), prepend=0)
+        left = running.cumsum(axis=1).take(cuts, axis=1)
+        right = np.repeat(totals[:, nodes], n_cuts, axis=1) - left
+        owner = np.repeat(nodes, n_cuts)
+        gain = rule.gain(np.repeat(parent[nodes], n_cuts), left, right)
+
         np.maximum.at(best, owner, gain)
-        near = np.flatnonzero(gain >= best.take(owner) - TIE_TOLERANCE)
+        near = np.flatnonzero(gain >= np.repeat(best[nodes] - TIE_TOLERANCE, n_cuts))
         split = np.full(near.size, position), values[cuts[near]], values[cuts[near] + 1]
-        leaders.append((owner[near], gain[near], left[0, near], *split))
+        leaders.append((owner[near], gain[near], np.minimum(left[0, near], right[0, near]), *split))
 
-    owner, gain, n_left, position, lower, upper = map(np.concatenate, zip(*leaders))
-    tied = np.flatnonzero((gain >= best[owner] - TIE_TOLERANCE) & (best[owner] >= MIN_GAIN))
+    owner, gain, smaller_child, position, lower, upper = map(np.concatenate, zip(*leaders))
+    tied = np.flatnonzero(gain >= best[owner] - TIE_TOLERANCE)
     winners = tied[np.unique(owner[tied], return_index=True)[1]]
-    smaller_child = np.minimum(n_left, totals[0, owner] - n_left)
-    winners = winners[smaller_child[winners] >= rule.min_samples_leaf]
-    middle = lower / 2 + upper / 2
-    positions, thresholds = np.full(len(parent), -1), np.full(len(parent), np.nan)
+    winners = winners[rule.accepts(best[owner[winners]], smaller_child[winners])]
+    positions, thresholds = np.full(n_nodes, -1), np.full(n_nodes, np.nan)
     positions[owner[winners]] = position[winners]
-    thresholds[owner[winners]] = np.where(middle < upper, middle, lower)[winners]
+    thresholds[owner[winners]] = midpoint(lower[winners], upper[winners])
     return positions, thresholds
 
 
 def _grow(
     columns: np.ndarray, tallies: np.ndarray, tree_no: int, root: str, rule: GrowthRule
-) -> Iterator[tuple[str, int, float, list[float]]]:
-    """The path, position, threshold and tallies of every node from ``root`` down."""
+) -> Iterator[Node]:
+    """Every node from ``root`` down."""
     width, n_rows = columns.shape
     # Sorting the negated values backwards puts NaN first, on the left of every threshold.
-    orders = list(np.argsort(-columns, axis=1)[:, ::-1])
+    orders = np.argsort(-columns, axis=1)[:, ::-1]
     paths, rows, node_of = [root], np.arange(n_rows), np.zeros(n_rows, dtype=np.intp)
     while paths:
         totals = np.stack([np.bincount(node_of[rows], t[rows], len(paths)) for t in tallies])
-        mixed = np.count_nonzero(totals[1:], axis=0) > 1
-        splittable = mixed & (totals[0] >= rule.min_samples_split)
+        splittable = rule.may_split(totals, len(paths[0]))
         positions, thresholds = np.full(len(paths), -1), np.full(len(paths), np.nan)
-        if rule.may_split_at(len(paths[0])) and splittable.any():
-            # Rows that are done get the highest key, so that regrouping sorts them out.
-            keys = np.full(n_rows, len(paths), dtype=np.min_scalar_type(len(paths)))
-            rows = rows[splittable[node_of[rows]]]
-            keys[rows] = node_of[rows]
-            orders = [o.take(np.argsort(keys.take(o), kind="stable")[: rows.size]) for o in orders]
-            allowed = np.full((width, len(paths)), rule.max_features is None)
+        if splittable.any():
+            if rows.size < orders.shape[1]:
+                orders = orders[(node_of >= 0)[orders]].reshape(width, -1)
+            allowed = np.tile(splittable & (rule.max_features is None), (width, 1))
             if rule.max_features is not None:
                 for number in np.flatnonzero(splittable):
                     allowed[rule.draw_features(width, tree_no, paths[number]), number] = True
             positions, thresholds = _level_splits(
-                columns, tallies, orders, node_of[orders[0]], totals, allowed, rule
+                columns, tallies, orders, node_of, totals, allowed, rule
             )
-        yield from zip(paths, positions.tolist(), thresholds.tolist(), totals.T.tolist())
+        for node in map(Node, paths, totals.T.tolist(), positions.tolist(), thresholds.tolist()):
+            yield node if node.position >= 0 else Node(node.path, node.tallies)
 
-        splits = positions >= 0
-        rows = rows[splits[node_of[rows]]]
-        parents = node_of[rows]
+        splits, parents = positions >= 0, node_of[rows]
         goes_right = columns[positions[parents], rows] > thresholds[parents]
-        node_of[rows] = 2 * (np.cumsum(splits) - 1)[parents] + goes_right
+        node_of[rows] = np.where(splits, 2 * np.cumsum(splits) - 2, -1)[parents] + goes_right
+        rows = rows[splits[parents]]
         paths = [path + side for path, split in zip(paths, splits) if split for side in "LR"]
 
 
@@ -124,18 +145,8 @@ def _grow_group(group: pa.Table, rule: GrowthRule) -> pa.Table:
     classes = np.unique(labels[labels >= 0]).tolist()
     tallies = np.stack([weights, *(weights * (labels == label) for label in classes)])
     tree_no, root = group["tree"][0]["tree_no"].as_py(), group["path"][0].as_py()
-    nodes = [
-        {
-            "path": path,
-            "position": position if position >= 0 else None,
-            "threshold": threshold if position >= 0 else None,
-            "n_rows": int(n),
-            "class_counts": [(label, int(count)) for label, count in zip(classes, counts) if count],
-        }
-        for path, position, threshold, (n, *counts) in _grow(columns, tallies, tree_no, root, rule)
-    ]
-    grown = pa.Table.from_pylist(nodes, _NODE_FIELDS)
-    return grown.add_column(0, "tree", group["tree"][:1].take(np.zeros(len(nodes), dtype=int)))
+    nodes = list(_grow(columns, tallies, tree_no, root, rule))
+    return node_table(group["tree"][:1].take([0] * len(nodes)), nodes, classes)
 
 
 def grow_subtrees(routed: DataFrame, rule: GrowthRule, tasks: int) -> DataFrame:
@@ -144,10 +155,9 @@ def grow_subtrees(routed: DataFrame, rule: GrowthRule, tasks: int) -> DataFrame:
     def grow(group: pa.Table) -> pa.Table:
         return _grow_group(group, rule)
 
-    schema = StructType([routed.schema["tree"], *from_arrow_schema(_NODE_FIELDS)])
     return (
         routed.selectExpr("tree", "path", "label", "weight", "values")
         .repartition(tasks, "tree", "path")
         .groupBy("tree", "path")
-        .applyInArrow(grow, schema)
+        .applyInArrow(grow, node_schema(routed))
     )

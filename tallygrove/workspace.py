@@ -71,6 +71,7 @@ class Files:
         self._jvm = spark.sparkContext._jvm
         self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        self._own: set[str] = set()
 
     def names(self, folder: str) -> list[str]:
         """The names inside a folder; none if it does not exist."""
@@ -101,5 +102,14 @@ class Files:
         if self._system.exists(target) or not self._system.rename(draft, target):
             raise FileExistsError(f"another writer has created {path}")
 
-    def remove_folder(self, folder: str) -> None:
-        self._system.delete(self._path(folder), True)
+    def new_folder(self, parent: str) -> str:
+        """An unused path inside a folder."""
+        path = f"{parent}/{uuid.uuid4().hex}"
+        self._own.add(path)
+        return path
+
+    def remove_own(self, unused: set[str]) -> None:
+        """Remove those of this object's new folders that are unused. No other path is touched."""
+        for path in self._own & unused:
+            self._system.delete(self._path(path), True)
+        self._own -= unused

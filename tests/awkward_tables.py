@@ -14,7 +14,7 @@ import pyarrow as pa
 from tallygrove.sources.tables import FEATURES, SCHEMAS
 from tests.support import NAN, arrow_table, deliver
 
-_COLOURS = ["red", "red ", "RED", "", "crème", "crème", "ｒ", "\U0001f7e6", None]
+_COLOURS = ["red", "red ", "RED", "", "cr\xe8me", "cre\u0300me", "\uff52", "\U0001f7e6", None]
 _N_CHUNKS = 4
 
 
@@ -117,7 +117,12 @@ def _anchor_vectors(rng: random.Random) -> list:
 def _tensor_rows(rng: random.Random) -> list:
     rows = [(_key(rng, 4), _vector(rng, rng.choice([3, 4, 4]))) for _ in range(40)]
     rows += [(1, None), (2, []), (3, [0.0, 0.0]), (4, [0.1] * 3), (5, [0.2, None]), (5, [NAN, 3.0])]
-    rows += [(6, [1000.0, -10000.0, 255.9]), (6, [999.5, -10000.0, 256.1]), (6, [-900.0]), (6, None)]
+    rows += [
+        (6, [1000.0, -10000.0, 255.9]),
+        (6, [999.5, -10000.0, 256.1]),
+        (6, [-900.0]),
+        (6, None),
+    ]
     return [(number, *row) for number, row in enumerate(rows)]
 
 
@@ -146,7 +151,10 @@ def _moment_states(rng: random.Random) -> list:
         mean = _gappy(rng, rng.random() + (1e9 if feature == "huge" else 0))
         n = rng.choice([0, 1, 20, 2**33])
         rows.append((number, _key(rng, 3), feature, 1 + number // 30, n, mean, _gappy(rng, n / 9)))
-    return _with_copies(rng, rows) + [(900, 1, "a", 1, 0, None, None), (901, 2, "a", 1, 1, 4.0, 0.0)]
+    return _with_copies(rng, rows) + [
+        (900, 1, "a", 1, 0, None, None),
+        (901, 2, "a", 1, 1, 4.0, 0.0),
+    ]
 
 
 def _tree_nodes(rng: random.Random) -> list:
@@ -183,7 +191,9 @@ def _events(rng: random.Random) -> list:
 
 def _embeddings(rng: random.Random) -> list:
     spoiled = [[*_vector(rng, 62), None, 1.0], [NAN, float("inf"), *_vector(rng, 62)]]
-    return list(enumerate([None, _vector(rng, 3), *spoiled, *(_vector(rng, 64) for _ in range(12))]))
+    return list(
+        enumerate([None, _vector(rng, 3), *spoiled, *(_vector(rng, 64) for _ in range(12))])
+    )
 
 
 _BUILDERS = {

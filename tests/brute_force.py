@@ -53,7 +53,9 @@ def grow(
                 right = column >= high
                 cost = sum(len(side) * impurity(side, criterion) for side in (y[~right], y[right]))
                 middle = low / 2 + high / 2
-                candidates.append((position, middle if middle < high else low, whole - cost / len(y)))
+                candidates.append(
+                    (position, middle if middle < high else low, whole - cost / len(y))
+                )
         best = max((gain for *_, gain in candidates), default=0)
         if best < 1e-14:
             continue

@@ -98,7 +98,9 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table, tolerance: float = 1e
     actual, expected = actual.sort_by(order), expected.sort_by(order)
     for name in actual.column_names:
         if name in floating:
-            assert actual[name].is_null().equals(expected[name].is_null()), f"NULLs differ in {name}"
+            assert actual[name].is_null().equals(
+                expected[name].is_null()
+            ), f"NULLs differ in {name}"
             np.testing.assert_allclose(
                 actual[name], expected[name], rtol=10 * tolerance, atol=tolerance, err_msg=name
             )

@@ -33,9 +33,10 @@ GOOD_LINES = [
     "1,2,3,4,1",
     "1,2,3,4,1",
     '.5, 5. ,\t+1E-3," -7 ",0\r',
-    '\xa0"8"　,NA,"nan","",2.5',
+    '\xa0"8"\u3000,NA,"nan","",2.5',
     ",,,,",
 ]
+NOT_NUMBERS = ["1.5d", "0x1F", "1e999", "NAN", "\u0663", '""1""']
 BAD_LINES = {
     "": "blank",
     " \r": "blank",
@@ -43,7 +44,7 @@ BAD_LINES = {
     "1,2,3,4": "cell_count",
     "1,2,3,4,0\r1,2,3,4,1": "cell_count",
     '"1,5",2,3,4': "not_a_number",
-    **{f"{cell},2,3,4,0": "not_a_number" for cell in ("1.5d", "0x1F", "1e999", "NAN", "٣", '""1""')},
+    **{f"{cell},2,3,4,0": "not_a_number" for cell in NOT_NUMBERS},
 }
 
 
@@ -56,7 +57,9 @@ def land(folder: Path, file_id: int, lines: list[str]) -> None:
     deliver(folder, "csv_lines", arrow_table(SCHEMAS["csv_lines"], rows))
 
 
-@pytest.mark.parametrize("job", [jobs.csv_load_table, jobs.csv_stream_ingest, jobs.csv_stream_profile])
+@pytest.mark.parametrize(
+    "job", [jobs.csv_load_table, jobs.csv_stream_ingest, jobs.csv_stream_profile]
+)
 def test_files_are_loaded_once_however_they_are_split_and_whenever_they_land(spark, tmp_path, job):
     def check() -> None:
         found = job(spark, str(tmp_path / "csv"), tmp_path / "out").drop("file")
@@ -108,7 +111,9 @@ def parse_with_python(upload: dict) -> tuple[str, list | None, list]:
         text = upload["body"].decode(upload["charset"])
     except UnicodeDecodeError:
         return "undecodable", None, []
-    rows = [row for row in csv.reader(io.StringIO(text, newline=""), delimiter=upload["sep"]) if row]
+    rows = [
+        row for row in csv.reader(io.StringIO(text, newline=""), delimiter=upload["sep"]) if row
+    ]
     data = rows[upload["has_header"] :]
     if not data:
         return "no_data", None, []
@@ -122,10 +127,17 @@ def parse_with_python(upload: dict) -> tuple[str, list | None, list]:
 def odd_uploads(folder: Path) -> str:
     long_cell = '"' + 'a ""b"", ' * 9000 + '"'
     uploads = [
-        (",", True, "utf-8", ["int", "str"], None, b' n ,"a,""b"""\r\n\r\n+007,"x\r\n\ny"\r\n,""\r\n'),
+        (
+            ",",
+            True,
+            "utf-8",
+            ["int", "str"],
+            None,
+            b' n ,"a,""b"""\r\n\r\n+007,"x\r\n\ny"\r\n,""\r\n',
+        ),
         ("|", False, "iso-8859-1", ["float", "str"], ["?"], b"\xa01e3\x85|\xe9\n?|\n"),
         ("^", False, "utf-8", ["int"] * 3, [], b"9223372036854775808^-9223372036854775808^1.0"),
-        ("\\", False, "utf-8", ["float", "float"], None, "1e999\\٣\ninf\\ NA ".encode()),
+        ("\\", False, "utf-8", ["float", "float"], None, "1e999\\\u0663\ninf\\ NA ".encode()),
         ("\t", False, "utf-8", None, None, f"\t{long_cell}\t\n\t\t".encode()),
         (",", False, "utf-8", ["str", "str"], None, b'""\n \n\nNA'),
         (",", True, "utf-8", None, None, b"a,b\n1,2\n3"),
@@ -167,7 +179,13 @@ def test_uploads_are_read_as_python_reads_them(spark, tmp_path, tables):
     passed = {number for number, status, *_ in verdicts if status == "ok"}
     typed = records(SnapshotFolder(spark, tmp_path / "typed").read("values"))
     accepted = [cell for cell in cells if cell[0] in passed]
-    for (*place, kind, whole, real, text), (*expected_place, cell) in zip(typed, accepted, strict=True):
+    for (
+        *place,
+        kind,
+        whole,
+        real,
+        text,
+    ), (*expected_place, cell) in zip(typed, accepted, strict=True):
         value, convert = {"int": (whole, int), "float": (real, float), "str": (text, str)}[kind]
         assert (place, value) == (expected_place, None if cell is None else convert(cell))
 
@@ -178,7 +196,7 @@ def test_each_column_of_a_file_is_cleaned_and_typed_alone(spark, tmp_path):
     layout = CsvFormat(sep="|", encoding="iso-8859-1", missing_tokens=["", "?", "NA", "nan"])
     rows = read_csv(spark, str(path), layout)
     assert rows.dtypes == [("a", "double"), ("b.c", "string"), ("d", "double")]
-    assert records(rows) == [(None, "é", None), (1, 'x|"y"', None), (3, "2", None)]
+    assert records(rows) == [(None, "\xe9", None), (1, 'x|"y"', None), (3, "2", None)]
     assert records(read_csv(spark, str(path), layout, "str"), "a") == [(None,), ("1",), ("3e0",)]
     with pytest.raises(Exception, match="no int: 3e0"):
         read_csv(spark, str(path), layout, ["int", "str", "str"]).collect()
@@ -198,7 +216,9 @@ def test_a_stream_of_files_equals_the_full_read(spark, tmp_path):
     folder.mkdir()
     (folder / "1.csv").write_text('1,"a,b"\nNA,c\n')
     (folder / "2.csv").write_text("5, d \n")
-    stream = read_csv_stream(spark, str(folder), {"n": "float", "s": "str"}, layout, files_per_batch=1)
+    stream = read_csv_stream(
+        spark, str(folder), {"n": "float", "s": "str"}, layout, files_per_batch=1
+    )
     expected = [(None, "c"), (1, "a,b"), (5, "d")]
     assert records(append_stream(stream, str(tmp_path / "out"))) == expected
     assert records(read_csv(spark, str(folder), layout)) == expected
@@ -206,8 +226,12 @@ def test_a_stream_of_files_equals_the_full_read(spark, tmp_path):
 
 def test_an_export_has_one_sorted_header_and_replaces_the_one_before(spark, tmp_path):
     texts = [" padded\t", 'say "hi", \\ twice\\', "", None, "a\nb", "a\r\nb", "a\rb", "#x", "NaN"]
-    fits = frame(spark, "n INT, note STRING, time DOUBLE", [(n, t, 0.1 + n) for n, t in enumerate(texts)])
-    scores = frame(spark, "n INT, extra STRUCT<f1: DOUBLE>", [(20, {"f1": NAN}), (21, {"f1": 1e-300})])
+    fits = frame(
+        spark, "n INT, note STRING, time DOUBLE", [(n, t, 0.1 + n) for n, t in enumerate(texts)]
+    )
+    scores = frame(
+        spark, "n INT, extra STRUCT<f1: DOUBLE>", [(20, {"f1": NAN}), (21, {"f1": 1e-300})]
+    )
     CsvExport(spark, tmp_path).write(scores)
     export = CsvExport(spark, tmp_path)
     export.write(fits, scores)

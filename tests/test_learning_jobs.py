@@ -73,14 +73,18 @@ def test_tree_fit_lists_the_exact_tree_and_saves_it(spark, awkward_dir, samples,
             )
         )
     assert_rows(records(models.tree_fit(spark, awkward_dir, tmp_path)), sorted(expected))
-    saved = load_model(spark, tmp_path / "model").transform(read_table(spark, awkward_dir, "samples"))
+    saved = load_model(spark, tmp_path / "model").transform(
+        read_table(spark, awkward_dir, "samples")
+    )
     predicted = [label for _, label in records(saved, "sample_id", "prediction")]
     assert predicted == predict(tree, matrix(samples)).tolist()
 
 
 def test_every_source_gets_its_own_exact_tree(spark, awkward_dir, samples):
     expected = []
-    for source, rows in samples.dropna(subset="grade").fillna({"source_id": 0}).groupby("source_id"):
+    for source, rows in samples.dropna(subset="grade").fillna(
+        {"source_id": 0}
+    ).groupby("source_id"):
         x, y = matrix(rows), labels_of(rows, "grade")
         tree = grow(x, y, max_depth=None, min_samples_leaf=5)
         root = None if tree[""].position is None else FEATURES[tree[""].position]
@@ -150,7 +154,9 @@ def test_a_forest_has_whole_trees_that_differ_and_vote_well(spark, tmp_path):
 
 def test_a_forest_on_mixed_columns_predicts_held_out_grades(spark, tmp_path):
     found = models.forest_mixed_columns(spark, data_dir("sf0.01"), tmp_path)
-    assert found.count() == read_table(spark, data_dir("sf0.01"), "samples").where("chunk > 8").count()
+    assert found.count() == read_table(
+        spark, data_dir("sf0.01"), "samples"
+    ).where("chunk > 8").count()
     assert found.where("(probability > 0 AND probability <= 1) IS NOT TRUE").isEmpty()
     reports = SnapshotFolder(spark, tmp_path)
     n, _, accuracy = reports.read("holdout_accuracy").first()
@@ -168,7 +174,9 @@ def test_the_training_log_equals_brute_force(spark, samples, tmp_path):
         hits, tp = y == guesses, y @ guesses
         scores = tp / sum(guesses), tp / y.sum(), 2 * tp / (sum(guesses) + y.sum())
         accuracies = hits[-len(rows) :].mean(), hits.mean()
-        expected.append((number, len(rows), 56 * len(rows), *accuracies, *scores, hits[-40:].mean()))
+        expected.append(
+            (number, len(rows), 56 * len(rows), *accuracies, *scores, hits[-40:].mean())
+        )
     assert_rows(run_in_two_sittings(spark, training.stream_train_log, tmp_path), expected)
 
 
@@ -214,7 +222,9 @@ def test_a_tree_on_growing_categories_equals_brute_force(spark, samples, tmp_pat
     expected = []
     for number, rows, seen in by_chunk(samples, "target"):
         columns = (seen[name] for name in ("colour", "size_code"))
-        indicators = [column == value for column in columns for value in sorted(set(column.dropna()))]
+        indicators = [
+            column == value for column in columns for value in sorted(set(column.dropna()))
+        ]
         x = np.column_stack([matrix(seen), *indicators])
         tree = grow(x, labels_of(seen, "target"), max_depth=6)
         on_categories = sum((node.position or 0) >= len(FEATURES) for node in tree.values())
@@ -225,13 +235,17 @@ def test_a_tree_on_growing_categories_equals_brute_force(spark, samples, tmp_pat
     assert_rows(found, expected)
 
 
-def test_every_version_of_a_refitted_forest_equals_a_batch_fit(spark, awkward_dir, samples, tmp_path):
+def test_every_version_of_a_refitted_forest_equals_a_batch_fit(
+    spark, awkward_dir, samples, tmp_path
+):
     labelled = read_table(spark, awkward_dir, "samples").where("target IS NOT NULL")
     forest = RandomForestClassifier(FEATURES, "target", id_columns=["sample_id"], seed=42)
     expected, model = [], None
     for number, rows, seen in by_chunk(samples, "target"):
         chunk = labelled.where(f"chunk = {number}")
-        prior, model = model and model.score(chunk), forest.fit(labelled.where(f"chunk <= {number}"))
+        prior, model = model and model.score(chunk), forest.fit(
+            labelled.where(f"chunk <= {number}")
+        )
         leaves = model.nodes.where("feature IS NULL").count()
         expected.append((number, len(rows), len(seen), 10, leaves, prior, model.score(chunk)))
     assert_rows(run_in_two_sittings(spark, training.stream_forest_refit, tmp_path), expected)
@@ -250,7 +264,9 @@ def holdout_accuracies(x, y, n_training: int, chunk_size: int, **options) -> lis
 def test_the_learning_curve_reaches_a_good_accuracy_and_is_exported(spark, tmp_path):
     curve = records(training.holdout_learning_curve(spark, data_dir("sf0.01"), tmp_path))
     n = read_table(spark, data_dir("sf0.01"), "samples").where("target IS NOT NULL").count()
-    assert [row[1:3] for row in curve[:15]] == [(chunk, math.ceil(n / 20)) for chunk in range(1, 16)]
+    assert [row[1:3] for row in curve[:15]] == [
+        (chunk, math.ceil(n / 20)) for chunk in range(1, 16)
+    ]
     (tree, *_, tree_accuracy), (forest, _, _, seen, _, forest_accuracy) = curve[15], curve[31]
     assert (tree, forest, seen) == ("decision_tree", "random_forest", 4 * n // 5)
     assert tree_accuracy >= 0.77 and forest_accuracy >= 0.66
@@ -283,7 +299,9 @@ def test_models_learned_from_csv_files_equal_brute_force(spark, tmp_path):
     out = SnapshotFolder(spark, tmp_path / "out")
     assert records(out.read("quarantine"), "reason") == [("cell_count",)] * 2 + [("no_class",)] * 4
     assert (out.read("importances").count(), out.read("last_chunk").count()) == (4, 13)
-    scored = SnapshotFolder(spark, tmp_path / "out" / "training").read("log").where("phase = 'score'")
+    scored = SnapshotFolder(
+        spark, tmp_path / "out" / "training"
+    ).read("log").where("phase = 'score'")
     assert records(scored, "model", "chunk_size", "size(confusion)") == [("random_forest", 20, 4)]
 
 
@@ -325,7 +343,9 @@ def test_replays_change_nothing_and_a_reset_keeps_the_model(spark, tmp_path):
     columns = {"truth": "y", "prediction": "prediction"}
     metrics = {"scores": ClassScores(**columns), "confusion": ConfusionMatrix(**columns)}
     tree, rows = DecisionTreeClassifier(["x"], "y"), ramp(spark)
-    trainer = StreamTrainer(spark, tmp_path, {"tree": tree}, "y", metrics=metrics, chunk_column=None)
+    trainer = StreamTrainer(
+        spark, tmp_path, {"tree": tree}, "y", metrics=metrics, chunk_column=None
+    )
     with pytest.raises(NotFittedError):
         trainer.score_chunk(rows)
     for batch_id, batch in [(0, rows), (0, rows), (1, rows.limit(0))]:
@@ -356,7 +376,9 @@ def test_any_spark_ml_classifier_can_be_trained_beside_the_trees(spark, tmp_path
         metrics={"ranking": RocAuc(truth="y")},
         test_then_train=True,
     )
-    log = trainer.update(ramp(spark).selectExpr("INT(x % 2) AS chunk", "sign(x - 1.5) AS x", "y")).log()
+    log = trainer.update(
+        ramp(spark).selectExpr("INT(x % 2) AS chunk", "sign(x - 1.5) AS x", "y")
+    ).log()
     assert records(log, "model", "entry_no", "n_features", "chunk_accuracy", "ranking.auc") == [
         (name, entry_no, 1, 1, 1) for name in sorted(classifiers) for entry_no in (1, 2, 3)
     ]

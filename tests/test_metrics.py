@@ -110,7 +110,9 @@ def test_binned_auc_errs_only_on_nearly_equal_scores(spark, awkward_dir, tables)
     assert len(found) == logged.model_id.nunique()
     for row in found:
         own = logged[logged.model_id == row.model_id].dropna(subset=["y_true", "score"])
-        gaps = np.subtract.outer(*(own.score[side].to_numpy() for side in (own.y_true == 1, own.y_true != 1)))
+        gaps = np.subtract.outer(
+            *(own.score[side].to_numpy() for side in (own.y_true == 1, own.y_true != 1))
+        )
         assert (row.n_positive, row.n_negative) == gaps.shape
         if gaps.size == 0:
             assert row.auc == 0

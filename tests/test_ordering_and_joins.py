@@ -9,9 +9,10 @@ import numpy as np
 import pytest
 
 from tallygrove.operators import ordering, sampling
-from tallygrove.operators.joins import join_lookup, measure, with_each
+from tallygrove.operators.joins import join_lookup, large_groups, measure, with_each
 from tallygrove.plans.preparation.jobs import assign_batches_shuffled, bootstrap_sample
-from tests.support import data_dir, frame, physical_plan, records
+from tallygrove.settings import LARGE_GROUP_ROWS
+from tests.support import TINY_LIMITS, data_dir, frame, physical_plan, records, session_settings
 
 
 def test_running_totals_equal_a_loop_for_any_kind_of_key(spark, both_plans):
@@ -19,7 +20,7 @@ def test_running_totals_equal_a_loop_for_any_kind_of_key(spark, both_plans):
     values = [
         (
             rng.choice(["hot", "hot", "hot", None, "a", f"rare {number}"]),
-            rng.choice([None, "", "é", "z", "\U0001f7e6"]),
+            rng.choice([None, "", "\xe9", "z", "\U0001f7e6"]),
             start + timedelta(microseconds=number),
             rng.randrange(10),
         )
@@ -39,20 +40,25 @@ def test_running_totals_equal_a_loop_for_any_kind_of_key(spark, both_plans):
 
 def test_a_large_group_is_spread_over_ranges_even_if_it_is_mostly_copies(spark, tiny_limits):
     rows = spark.range(3000).selectExpr("if(id < 2900, 0, id) AS g", "greatest(id, 2000) AS key")
-    sizes = ordering.split_into_ranges(rows, ["g"], ["key"]).groupBy("g", "_range").count()
+    ranged = ordering.split_into_ranges(rows, large_groups(rows, ["g"]), ["key"])
+    sizes = ranged.groupBy("g", "_range").count()
     assert max(size for (size,) in records(sizes, "count")) < 100
     numbered = ordering.number_rows(rows, ["key"], ["g"]).where("g = 0")
     assert records(numbered, "row_no", "key") == [(n, max(n, 2000)) for n in range(2900)]
 
 
-def test_last_rows_keeps_the_end_of_every_group(spark, both_plans):
+@pytest.mark.parametrize("limits", [{}, {LARGE_GROUP_ROWS.key: 1}, TINY_LIMITS])
+def test_last_rows_keeps_the_end_of_every_group(spark, limits):
     rows = spark.range(40).selectExpr("id", "if(id < 2, NULL, id % 2) AS g")
-    kept = ordering.last_rows(rows, 3, ["id"], ["g"])
-    assert records(kept, "id") == [(n,) for n in (0, 1, *range(34, 40))]
+    with session_settings(spark, limits):
+        kept = ordering.last_rows(rows, 3, ["id"], ["g"])
+        assert records(kept, "id") == [(n,) for n in (0, 1, *range(34, 40))]
 
 
 def test_lookup_matches_null_keys_and_keeps_unmatched_rows(spark, both_plans):
-    rows = spark.range(90).selectExpr("id", "CASE WHEN id < 30 THEN 0 WHEN id < 60 THEN id END AS k")
+    rows = spark.range(90).selectExpr(
+        "id", "CASE WHEN id < 30 THEN 0 WHEN id < 60 THEN id END AS k"
+    )
     lookup = frame(spark, "k BIGINT, name STRING", [(0, "hot"), (None, "null"), (31, "rare")])
     expected = ["hot"] * 30 + [None, "rare"] + [None] * 28 + ["null"] * 30
     assert records(join_lookup(rows, lookup, ["k"], "left"), "id", "name") == [*enumerate(expected)]
@@ -60,7 +66,9 @@ def test_lookup_matches_null_keys_and_keeps_unmatched_rows(spark, both_plans):
 
 
 def test_measured_size_includes_long_text_and_nested_values(spark):
-    rows = spark.range(10).selectExpr("struct(array(repeat('x', 1000)) AS a, map(1, 'y') AS m) AS s")
+    rows = spark.range(10).selectExpr(
+        "struct(array(repeat('x', 1000)) AS a, map(1, 'y') AS m) AS s"
+    )
     facts = measure(rows).facts
     assert facts["rows"] == 10
     assert 10_000 < facts["bytes"] < 12_000
@@ -93,7 +101,9 @@ def test_shuffled_batches_are_a_permutation_that_only_the_seed_decides(spark):
 
 def test_bootstrap_weights_behave_like_independent_draws_with_replacement(spark):
     drawn, n = bootstrap_sample(spark, data_dir("sf0.01")), 10_000
-    table = drawn.toArrow().to_pandas().pivot(index="sample_id", columns="replicate", values="weight")
+    table = drawn.toArrow().to_pandas().pivot(
+        index="sample_id", columns="replicate", values="weight"
+    )
     weights, margin = table.fillna(0).to_numpy(), 3 / math.sqrt(n)
     assert weights.shape[1] == 10
     assert weights.sum(axis=0) == pytest.approx(n, abs=5 * math.sqrt(n))

@@ -98,6 +98,12 @@ def test_exact_quantiles_equal_numpy_from_rows_and_from_counts(spark, both_plans
             assert by_group[group] == approx(np.nanquantile(values, [*levels.values()]), rel=1e-12)
 
 
+def test_exact_quantiles_with_more_large_groups_than_are_tracked(spark, tiny_limits):
+    rows = spark.range(300 * 11).selectExpr("id % 300 AS g", "id AS x")
+    found = exact_quantiles(rows, "x", {"middle": 0.5}, ["g"])
+    assert records(found, "g", "middle") == [(group, group + 1500) for group in range(300)]
+
+
 def test_column_names_need_not_be_identifiers(spark, both_plans):
     rows = frame(spark, "g INT, x DOUBLE", [(1, n) for n in range(21)]).toDF("the.group", "a `b`")
     assert describe(rows, "a `b`", ["the.group"]).first()["median"] == 10
@@ -121,7 +127,9 @@ def test_approximate_quantiles_keep_their_rank_error(spark, awkward_dir, tables)
     by_chunk = stat_quantile_approx(spark, folder).collect()
     assert len(by_chunk) == (samples.chunk.nunique() + 1) * len(FEATURES) * 5
     for row in by_chunk:
-        values = (samples if row.chunk is None else samples[samples.chunk == row.chunk])[row.feature]
+        values = (
+            samples if row.chunk is None else samples[samples.chunk == row.chunk]
+        )[row.feature]
         assert row.n == values.count()
         assert_within_rank_error(values, row.value, row.pct / 100, 0.001)
 

@@ -28,7 +28,7 @@ def labelled(spark, x, y):
 def distributed(spark, subtree_rows: int):
     """Settings under which every node above a few rows goes through the distributed search."""
     return session_settings(
-        spark, {settings.LARGE_GROUP_ROWS.key: 4, settings.SUBTREE_CELLS.key: 8 * subtree_rows}
+        spark, {settings.LARGE_GROUP_ROWS.key: 1, settings.SUBTREE_CELLS.key: 8 * subtree_rows}
     )
 
 
@@ -83,7 +83,9 @@ def test_small_cases_each_as_a_group_of_one_fit(spark):
     )
     model = DecisionTreeClassifier(FEATURES, "label", by=["name"]).fit(rows)
 
-    summary = records(model.summary(), "name", "root_feature", "root_threshold", "depth", "n_leaves")
+    summary = records(
+        model.summary(), "name", "root_feature", "root_threshold", "depth", "n_leaves"
+    )
     assert {name: tuple(rest) for name, *rest in summary} == {
         "equal features": ("f0", 1.5, 1, 2),
         "constant first": ("f1", 1.5, 1, 2),
@@ -98,7 +100,9 @@ def test_small_cases_each_as_a_group_of_one_fit(spark):
     }
     stranger = frame(spark, rows.schema.simpleString(), [("never fitted", 0, 0.0, 0.0, 0)])
     predicted = {}
-    for name, _, label in records(model.transform(rows.union(stranger)), "name", "id", "prediction"):
+    for name, _, label in records(
+        model.transform(rows.union(stranger)), "name", "id", "prediction"
+    ):
         predicted.setdefault(name, []).append(label)
     assert predicted == {name: labels for name, (_, _, labels) in cases.items()} | {
         "one unlabelled": halves,
@@ -120,7 +124,9 @@ def test_small_cases_each_as_a_group_of_one_fit(spark):
 def test_tree_grown_in_one_task_equals_brute_force(spark, options):
     x, y = awkward_examples(seed=1)
     tree = DecisionTreeClassifier(["f0", "f1", "f2", "f3"], "label", **options)
-    assert shape_of(tree.fit(labelled(spark, x, y))) == expected_shape(brute_force.grow(x, y, **options))
+    assert shape_of(tree.fit(labelled(spark, x, y))) == expected_shape(
+        brute_force.grow(x, y, **options)
+    )
 
 
 @pytest.mark.parametrize(
@@ -138,7 +144,7 @@ def test_distributed_search_equals_brute_force(spark, options, subtree_rows):
     assert shape_of(model) == expected_shape(brute_force.grow(x, y, **options))
 
 
-def test_distributed_search_finds_the_best_root_of_many_random_groups(spark):
+def test_distributed_search_finds_the_best_root_of_more_groups_than_it_takes_at_once(spark):
     groups = [awkward_examples(seed, n=15 + 3 * seed) for seed in range(60)]
     rows = frame(
         spark,
@@ -149,7 +155,7 @@ def test_distributed_search_finds_the_best_root_of_many_random_groups(spark):
             for row, label in zip(x.tolist(), y.tolist())
         ],
     )
-    with distributed(spark, 1), session_settings(spark, {settings.BROADCAST_BYTES.key: 1}):
+    with distributed(spark, 1), session_settings(spark, {settings.SEARCHED_FEATURES.key: 200}):
         stumps = DecisionTreeClassifier(["f0", "f1", "f2", "f3"], "label", max_depth=1, by=["g"])
         model = stumps.fit(rows)
     roots = (expected_shape(brute_force.grow(x, y, max_depth=1))[""] for x, y in groups)
@@ -157,6 +163,21 @@ def test_distributed_search_finds_the_best_root_of_many_random_groups(spark):
     assert records(model.summary(), "g", "root_feature", "root_threshold") == expected
 
 
+@pytest.mark.parametrize("criterion", ["gini", "entropy"])
+def test_no_way_of_cutting_a_bin_beats_its_bound(criterion):
+    rng, rule, shape = np.random.default_rng(0), GrowthRule(criterion), (4, 200_000)
+    before, inside, after = (rng.integers(0, 4 ** rng.integers(0, 4, shape)) for _ in range(3))
+    inside[0] += 1
+    moved = rng.integers(0, inside + 1)
+
+    def tallies(unlabelled_and_classes):
+        return np.vstack([unlabelled_and_classes.sum(axis=0), unlabelled_and_classes[1:]])
+
+    left, right = tallies(before + moved), tallies(after + inside - moved)
+    gains = rule.gain(rule.impurity(left + right), left, right)
+    assert (gains <= rule.gain_bound(*map(tallies, (before, inside, after)))).all()
+
+
 def test_distributed_search_separates_extreme_and_neighbouring_values(spark):
     above = math.nextafter(1.0, 2.0)
     x = [-1e308, -5e-324, 0.0, 1.0, above, math.nextafter(above, 2.0), 1.5e308, math.inf]
@@ -225,7 +246,9 @@ def test_forest_repeats_however_the_rows_are_split_and_whichever_plan_grows_it(s
 def test_forest_votes_and_probabilities_equal_a_walk_by_hand(spark, both_plans):
     x, y = awkward_examples(seed=6, n=60)
     rows = labelled(spark, x, np.maximum(y, 0))
-    forest = RandomForestClassifier(FEATURES, "label", n_trees=4, max_depth=2, id_columns=["id"], seed=1)
+    forest = RandomForestClassifier(
+        FEATURES, "label", n_trees=4, max_depth=2, id_columns=["id"], seed=1
+    )
     model, trees = forest.fit(rows), [{} for _ in range(4)]
     for n in model.nodes.collect():
         position = None if n.feature is None else FEATURES.index(n.feature)
@@ -241,7 +264,9 @@ def test_forest_votes_and_probabilities_equal_a_walk_by_hand(spark, both_plans):
 
 def test_forest_without_resampling_or_feature_draws_repeats_the_single_tree(spark):
     x, y = awkward_examples(seed=7, n=40)
-    forest = RandomForestClassifier(FEATURES, "label", n_trees=2, bootstrap=False, max_features=None)
+    forest = RandomForestClassifier(
+        FEATURES, "label", n_trees=2, bootstrap=False, max_features=None
+    )
     nodes = records(forest.fit(labelled(spark, x, y)).nodes, "tree_no", "path", "threshold")
     single = sorted((path, n.threshold) for path, n in brute_force.grow(x[:, :2], y).items())
     assert nodes == [(tree_no, *node) for tree_no in (0, 1) for node in single]

@@ -43,7 +43,9 @@ def test_row_softmax_survives_extreme_cells(spark):
 
 
 def test_whole_table_softmax_and_norm(spark):
-    rows = frame(spark, "x DOUBLE, c ARRAY<DOUBLE>", [(255.5, [3, 0]), (256.5, [0, 4]), (-1e300, [])])
+    rows = frame(
+        spark, "x DOUBLE, c ARRAY<DOUBLE>", [(255.5, [3, 0]), (256.5, [0, 4]), (-1e300, [])]
+    )
     shares = [share for _, share in records(matrices.group_softmax(rows, "x"), "x", "softmax")]
     assert shares == approx([0, 1 / (1 + math.e), math.e / (1 + math.e)])
     assert records(matrices.clip_norm(rows, "c", 2.5), "c") == [([],), ([0, 2],), ([1.5, 0],)]
@@ -58,7 +60,9 @@ def test_distances_equal_numpy_for_narrow_and_wide_vectors(spark, width):
     orders = [1, 2, 2.5, 3, math.inf]
     metrics = {f"order_{n}": distances.Minkowski(order) for n, order in enumerate(orders)}
     metrics["cosine"] = distances.COSINE_SIMILARITY
-    found = records(distances.distances_to_anchors(vectors(spark, left), vectors(spark, right), metrics))
+    found = records(
+        distances.distances_to_anchors(vectors(spark, left), vectors(spark, right), metrics)
+    )
     assert len(found) == 12
     for i, j, *values, cosine in found:
         assert values == approx([np.linalg.norm(left[i] - right[j], order) for order in orders])
@@ -74,7 +78,9 @@ def test_mean_cosine_distance_is_the_row_mean_of_the_full_matrix(spark, both_pla
     full = np.array([distance for *_, distance in cells]).reshape(9, 9)
     assert full[0] == approx(1)
     assert full[1:4, 1:4] == approx(0)
-    assert [mean for _, mean in records(distances.mean_cosine_distances(table))] == approx(full.mean(1))
+    assert [
+        mean for _, mean in records(distances.mean_cosine_distances(table))
+    ] == approx(full.mean(1))
 
 
 def test_every_vector_is_either_measured_or_quarantined(spark, awkward_dir, tmp_path):
