@@ -11,6 +11,11 @@ from tallygrove.validation import require
 from tallygrove.workspace import in_parallel
 
 
+def transform_each(models: Sequence[Transformer], frames: Sequence[DataFrame]) -> list[DataFrame]:
+    """Each frame as its own model transforms it."""
+    return in_parallel(frames[0].sparkSession, lambda m, rows: m.transform(rows), models, frames)
+
+
 def _fit_step(step: Estimator | Transformer, rows: DataFrame) -> Transformer:
     model = step.fit(rows) if isinstance(step, Estimator) else step
     if not isinstance(model, Transformer):
@@ -73,7 +78,7 @@ class Chain(Step):
         by_step = []
         for name, step in self.steps:
             if by_step:
-                chunks = [fitted.transform(rows) for fitted, rows in zip(by_step[-1], chunks)]
+                chunks = transform_each(by_step[-1], chunks)
             by_step.append(_fit_in_turn(step, chunks, model and model[name]))
         names = [name for name, _ in self.steps]
         return [ChainModel(list(zip(names, models))) for models in zip(*by_step)]

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.ml import Transformer
 from pyspark.sql import DataFrame, SparkSession
 
-from tallygrove.features.chain import Chain, ChainModel
+from tallygrove.features.chain import Chain, ChainModel, transform_each
 from tallygrove.features.persistence import from_json, to_json
 from tallygrove.features.stages import IncrementalStep, NotFittedError
 from tallygrove.operators.frames import union_all
@@ -78,7 +78,7 @@ class StreamPreparer(ChunkedJob):
 
     def _learn(self, chunks: Sequence[Chunk]) -> list[ChainModel]:
         earlier = self.model() if self.n_versions else None
-        models = self.chain.partial_fit_each([chunk.rows for chunk in chunks], earlier)
-        prepared = (model.transform(chunk.rows) for model, chunk in zip(models, chunks))
-        self.store.append("history", union_all(prepared))
+        frames = [chunk.rows for chunk in chunks]
+        models = self.chain.partial_fit_each(frames, earlier)
+        self.store.append("history", union_all(transform_each(models, frames)))
         return models

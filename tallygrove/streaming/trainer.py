@@ -2,99 +2,32 @@
 
 import time
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
-from functools import cached_property
+from dataclasses import replace
 from itertools import accumulate, count
 
 from pyspark.ml import Estimator, Transformer
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import MapType
+from pyspark.sql import DataFrame, SparkSession
 
-from tallygrove.features.chain import Chain, ChainModel
-from tallygrove.functions.expressions import literal, quoted
+from tallygrove.features.chain import Chain, ChainModel, transform_each
 from tallygrove.operators.classification import accuracy
 from tallygrove.operators.frames import union_all, with_expressions
-from tallygrove.settings import task_count
 from tallygrove.streaming.accumulators import Accumulator
 from tallygrove.streaming.chunks import Chunk, ChunkedJob
 from tallygrove.streaming.training_log import Entry, TrainingLog
-from tallygrove.trees.classifiers import FIRST_VERSION, LAST_VERSION, DecisionTreeClassifier
-from tallygrove.trees.inputs import feature_names
-from tallygrove.trees.model import VERSION, TreeModel, per_version, predict_versions
+from tallygrove.streaming.versions import (
+    ARRIVAL,
+    ModelVersion,
+    TrainingSets,
+    grows_together,
+    predict,
+)
+from tallygrove.trees.model import VERSION, per_version
 from tallygrove.validation import require, require_choice
 from tallygrove.workspace import in_parallel
 
-# The column of the history that names the version which first learned a row.
-_ARRIVAL = "_arrival"
 
-
-@dataclass(frozen=True)
-class ModelVersion:
-    """The preparation and the classifiers as they stood after one chunk."""
-
-    preparation: ChainModel
-    classifiers: Mapping[str, Transformer]
-
-
-@dataclass(frozen=True)
-class _TrainingSets:
-    """The history, with the steps that each new version still has to apply to it."""
-
-    history: DataFrame
-    remaining: Mapping[int, ChainModel]
-
-    def of(self, version: int) -> DataFrame:
-        return self.remaining[version].transform(self.history.where(f"{_ARRIVAL} <= {version}"))
-
-    @cached_property
-    def separate(self) -> list[DataFrame]:
-        """A frame for each version, or just the history if they all use it as it is."""
-        if any(chain.steps for chain in self.remaining.values()):
-            return [self.of(version) for version in self.remaining]
-        return [self.history]
-
-    @cached_property
-    def together(self) -> DataFrame:
-        """All training rows, each marked with the range of versions that it trains."""
-        first, last = min(self.remaining), max(self.remaining)
-        if len(self.separate) == 1:
-            ranges = [(f"greatest({_ARRIVAL}, {first})", last)]
-        else:
-            ranges = [(version, version) for version in self.remaining]
-        return union_all(
-            rows.selectExpr("*", f"{start} AS {FIRST_VERSION}", f"{end} AS {LAST_VERSION}")
-            for rows, (start, end) in zip(self.separate, ranges)
-        )
-
-    def newest_rows(self) -> DataFrame:
-        """Each new chunk as its own version saw it, with ``_version``."""
-        own = f"{_ARRIVAL} >= {min(self.remaining)} AND {_ARRIVAL} = {FIRST_VERSION}"
-        rows = self.together.where(own).drop(FIRST_VERSION, LAST_VERSION)
-        return rows.withColumnRenamed(_ARRIVAL, VERSION)
-
-
-def _positive_score(predicted: DataFrame) -> Column:
-    """The probability of class 1, from a tree's map or a Spark ML vector, if there is either."""
-    if "probability" not in predicted.columns:
-        return F.lit(None).cast("double")
-    if isinstance(predicted.schema["probability"].dataType, MapType):
-        return F.expr("coalesce(try_element_at(probability, 1L), 0D)")
-    return F.get(vector_to_array(F.col("probability")), 1)
-
-
-def _predict(models: Mapping[int, Transformer], rows: DataFrame) -> DataFrame:
-    """Add ``prediction`` and ``score`` from the model of each row's ``_version``."""
-    if all(isinstance(m, TreeModel) and m.version == number for number, m in models.items()):
-        predicted = predict_versions(list(models.values()), rows)
-    else:
-        predicted = union_all(
-            with_expressions(m.transform(rows.where(f"{VERSION} = {n}")), **{VERSION: str(n)})
-            for n, m in models.items()
-        )
-    scored = predicted.withColumn("score", _positive_score(predicted))
-    return scored.selectExpr(*quoted(dict.fromkeys([*rows.columns, "prediction", "score"])))
+def _rows_of(entry: Entry, rows: DataFrame) -> DataFrame:
+    return with_expressions(entry.version.prepare(rows), entry_no=str(entry.entry_no))
 
 
 class StreamTrainer(ChunkedJob):
@@ -109,9 +42,9 @@ class StreamTrainer(ChunkedJob):
     refitted on all rows so far, which makes every version equal a batch fit.
 
     A classifier is any Spark ML estimator that adds ``prediction``. ``metrics`` read the rows
-    with that column, ``entry_no`` and ``score``, the probability of class 1.
-    Chunks that are learned together share their time in proportion to their history. Further
-    arguments are those of ``ChunkedJob``.
+    with that column, ``entry_no`` and ``score``, the probability of class 1. Chunks that are
+    learned together share their time in proportion to their history. Further arguments are
+    those of ``ChunkedJob``.
     """
 
     def __init__(
@@ -156,15 +89,13 @@ class StreamTrainer(ChunkedJob):
         self, rows: DataFrame, chunk: int | None = None, only: Sequence[str] | None = None
     ) -> None:
         """Log how the current models, or ``only`` some, do on rows without learning them."""
-        number, latest = self.n_versions, self._version()
+        latest = self._version()
         if only is not None:
             latest = replace(latest, classifiers={name: latest.classifiers[name] for name in only})
         if self._accepts(rows):
-            entry_no = self._log.n_entries + 1
-            prepared = self._prepared(rows, number, latest, entry_no)
-            entries = self._entries(entry_no, chunk, "score", number, latest)
+            entry = Entry(self._log.n_entries + 1, chunk, "score", latest)
             with self.store.transaction():
-                self._log.record(entries, self._predictions(prepared, {number: latest}))
+                self._log.record([entry], predict([latest], _rows_of(entry, rows)))
 
     def reset(self) -> None:
         """Clear the log and the metrics. The models and their history stay."""
@@ -172,135 +103,88 @@ class StreamTrainer(ChunkedJob):
             self._log.clear()
 
     def _learn(self, chunks: Sequence[Chunk]) -> list[ModelVersion]:
-        new = dict(enumerate(chunks, self.n_versions + 1))
-        earlier = {self.n_versions: self._version()} if self.n_versions else {}
-        preparations, training = self._extend_history(new, earlier.get(self.n_versions))
-        fitted, seconds = {}, {}
-        for name in self.classifiers:
-            started = time.perf_counter()
-            fitted[name] = self._fit(name, training)
-            seconds[name] = time.perf_counter() - started
-        versions = {
-            number: ModelVersion(preparation, dict(zip(fitted, models)))
-            for number, preparation, *models in zip(new, preparations, *fitted.values())
-        }
-        predicting = earlier | versions if self.test_then_train else versions
-        self._record(new, predicting, training, seconds)
-        return list(versions.values())
+        earlier = self._version() if self.n_versions else None
+        numbers = range(self.n_versions + 1, self.n_versions + 1 + len(chunks))
+        preparations, training = self._extend_history(chunks, numbers, earlier)
+        models, seconds = zip(*(self._fit(name, training) for name in self.classifiers))
+        versions = [
+            ModelVersion(number, preparation, dict(zip(self.classifiers, fitted)))
+            for number, preparation, *fitted in zip(numbers, preparations, *models)
+        ]
+        fits = [
+            Entry(0, chunk.number, "fit", version, dict(zip(self.classifiers, own_seconds)), rated)
+            for chunk, version, own_seconds, rated in zip(
+                chunks, versions, self._share_out(seconds, chunks), self._rate_holdout(versions)
+            )
+        ]
+        self._record(chunks, fits, earlier, training)
+        return versions
 
     def _extend_history(
-        self, new: Mapping[int, Chunk], earlier: ModelVersion | None
-    ) -> tuple[list[ChainModel], _TrainingSets]:
+        self, chunks: Sequence[Chunk], numbers: range, earlier: ModelVersion | None
+    ) -> tuple[list[ChainModel], TrainingSets]:
         """Store the chunks. Returns each new version's preparation, and what it trains on."""
-        preparations = [ChainModel()] * len(new)
+        frames, preparations = [chunk.rows for chunk in chunks], [ChainModel()] * len(chunks)
         if self.preparation is not None and not self.keeps_raw_rows:
-            chunks = [chunk.rows for chunk in new.values()]
-            preparations = self.preparation.partial_fit_each(
-                chunks, earlier and earlier.preparation
-            )
+            so_far = earlier and earlier.preparation
+            preparations = self.preparation.partial_fit_each(frames, so_far)
         applied, remaining = zip(*(preparation.split_at_widening() for preparation in preparations))
         stored = (
-            steps.transform(chunk.rows).selectExpr("*", f"{number} AS {_ARRIVAL}")
-            for steps, (number, chunk) in zip(applied, new.items())
+            rows.selectExpr("*", f"{number} AS {ARRIVAL}")
+            for number, rows in zip(numbers, transform_each(applied, frames))
         )
         self.store.append("history", union_all(stored))
         history = self.store.read("history")
         if self.preparation is not None and self.keeps_raw_rows:
-            so_far = [history.where(f"{_ARRIVAL} <= {number}") for number in new]
-            preparations = remaining = in_parallel(self.spark, self.preparation.fit, so_far)
-        return preparations, _TrainingSets(history, dict(zip(new, remaining)))
-
-    def _fit(self, name: str, training: _TrainingSets) -> list[Transformer]:
-        """A classifier's new versions. Exact trees grow all of theirs in the same Spark jobs."""
-        classifier, versions = self.classifiers[name], list(training.remaining)
-        if not isinstance(classifier, DecisionTreeClassifier) or classifier.max_bins:
-            return in_parallel(self.spark, classifier.fit, map(training.of, versions))
-        names = [feature_names(rows, classifier.features) for rows in training.separate]
-        table = f"nodes_{name}"
-        models = classifier.fit_versions(
-            training.together,
-            names * (len(versions) // len(names)),
-            versions[0],
-            self.store.new_path(table),
-        )
-        self.store.attach(table, models[0].table)
-        return models
-
-    def _record(
-        self,
-        new: Mapping[int, Chunk],
-        versions: Mapping[int, ModelVersion],
-        training: _TrainingSets,
-        seconds: Mapping[str, float],
-    ) -> None:
-        """Predict the new chunks in both phases, and log the results."""
-        shares, holdout = self._work_shares(new), self._rate_holdout({n: versions[n] for n in new})
-        entries, frames, fit_entries = [], [], []
-        numbers = count(self._log.n_entries + 1)
-        for version, chunk in new.items():
-            if self.test_then_train and version > 1:
-                entry_no, before = next(numbers), versions[version - 1]
-                frames.append(self._prepared(chunk.rows, version - 1, before, entry_no))
-                entries += self._entries(entry_no, chunk.number, "score", version - 1, before)
-            fit_entries.append(next(numbers))
-            entries += [
-                replace(
-                    entry,
-                    fit_seconds=seconds[entry.model] * shares[version],
-                    holdout_accuracy=holdout.get((entry.model, version)),
-                )
-                for entry in self._entries(
-                    fit_entries[-1], chunk.number, "fit", version, versions[version]
-                )
-            ]
-        learned = training.newest_rows()
-        frames.append(with_expressions(learned, entry_no=per_version(fit_entries, min(new))))
-        self._log.record(entries, self._predictions(union_all(frames), versions))
-
-    def _work_shares(self, new: Mapping[int, Chunk]) -> dict[int, float]:
-        """Each new version's share of the rows that were trained on."""
+            prefixes = [history.where(f"{ARRIVAL} <= {number}") for number in numbers]
+            preparations = remaining = in_parallel(self.spark, self.preparation.fit, prefixes)
+        return preparations, TrainingSets(history, numbers, remaining)
+
+    def _fit(self, name: str, training: TrainingSets) -> tuple[list[Transformer], float]:
+        """A classifier's new versions, and the seconds they took together."""
+        classifier, table, started = self.classifiers[name], f"nodes_{name}", time.perf_counter()
+        models = training.fit(classifier, self.store.new_path(table))
+        if grows_together(classifier):
+            self.store.attach(table, models[0].table)
+        return models, time.perf_counter() - started
+
+    def _share_out(self, seconds: Sequence[float], chunks: Sequence[Chunk]) -> list[list[float]]:
+        """Split each classifier's time among the chunks by the history that each was fitted on."""
         before = self.store.values.get("history_rows", 0)
-        sizes = [before + added for added in accumulate(chunk.size for chunk in new.values())]
+        sizes = [before + added for added in accumulate(chunk.size for chunk in chunks)]
         self.store.values["history_rows"] = sizes[-1]
-        return {version: size / sum(sizes) for version, size in zip(new, sizes)}
-
-    def _rate_holdout(self, versions: Mapping[int, ModelVersion]) -> dict[tuple[str, int], float]:
-        if self.holdout is None:
-            return {}
-        prepared = union_all(self._prepared(self.holdout, *version) for version in versions.items())
-        predictions = self._predictions(prepared, versions)
-        rated = accuracy(predictions, ["model", VERSION], truth=self.label, prediction="prediction")
-        return {(row.model, row[VERSION]): row.accuracy for row in rated.collect()}
-
-    def _predictions(self, rows: DataFrame, versions: Mapping[int, ModelVersion]) -> DataFrame:
-        # A union has the partitions of all its parts, and each would start a Python worker.
-        rows = rows.coalesce(task_count(self.spark))
-        return union_all(
-            with_expressions(
-                _predict({number: v.classifiers[name] for number, v in versions.items()}, rows),
-                model=literal(name),
+        return [[total * size / sum(sizes) for total in seconds] for size in sizes]
+
+    def _rate_holdout(self, versions: Sequence[ModelVersion]) -> list[dict[str, float]]:
+        """For each version, the accuracy of each classifier on the holdout."""
+        rated = {version.number: {} for version in versions}
+        if self.holdout is not None:
+            prepared = in_parallel(self.spark, lambda v: v.prepare(self.holdout), versions)
+            predicted = predict(versions, union_all(prepared))
+            found = accuracy(
+                predicted, [VERSION, "model"], truth=self.label, prediction="prediction"
             )
-            for name in versions[max(versions)].classifiers
-        )
-
-    @staticmethod
-    def _prepared(
-        rows: DataFrame, number: int, version: ModelVersion, entry_no: int = 0
-    ) -> DataFrame:
-        prepared = version.preparation.transform(rows)
-        return prepared.selectExpr("*", f"{number} AS {VERSION}", f"{entry_no} AS entry_no")
-
-    @staticmethod
-    def _entries(
-        entry_no: int, chunk: int | None, phase: str, number: int, version: ModelVersion
-    ) -> list[Entry]:
-        return [
-            Entry(name, entry_no, chunk, phase, number, _feature_count(model))
-            for name, model in version.classifiers.items()
-        ]
+            for row in found.collect():
+                rated[row[VERSION]][row.model] = row.accuracy
+        return list(rated.values())
 
-
-def _feature_count(model: Transformer) -> int | None:
-    if isinstance(model, TreeModel):
-        return len(model.features)
-    return getattr(model, "numFeatures", None)
+    def _record(
+        self,
+        chunks: Sequence[Chunk],
+        fits: Sequence[Entry],
+        before: ModelVersion | None,
+        training: TrainingSets,
+    ) -> None:
+        """Number the fit entries, each after a score entry if one is due, and log them all."""
+        numbers, entries, frames = count(self._log.n_entries + 1), [], []
+        for chunk, fit in zip(chunks, fits):
+            if self.test_then_train and before is not None:
+                entries.append(Entry(next(numbers), chunk.number, "score", before))
+                frames.append(_rows_of(entries[-1], chunk.rows))
+            entries.append(replace(fit, entry_no=next(numbers)))
+            before = fit.version
+        fit_numbers = [entry.entry_no for entry in entries if entry.phase == "fit"]
+        entry_no = per_version(fit_numbers, fits[0].version.number)
+        frames.append(with_expressions(training.newest_rows(), entry_no=entry_no))
+        versions = {entry.version.number: entry.version for entry in entries}
+        self._log.record(entries, predict(list(versions.values()), union_all(frames)))

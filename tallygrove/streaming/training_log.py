@@ -3,7 +3,7 @@
 import time
 from collections.abc import Mapping, Sequence
 from contextlib import nullcontext
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
@@ -12,6 +12,7 @@ from tallygrove.operators.classification import accuracy
 from tallygrove.operators.frames import aggregate, small_frame, with_expressions
 from tallygrove.sources.snapshots import SnapshotFolder
 from tallygrove.streaming.accumulators import Accumulator, check_accumulators
+from tallygrove.streaming.versions import ModelVersion
 from tallygrove.workspace import cached, in_parallel
 
 _ENTRY = ["model", "entry_no"]
@@ -28,16 +29,14 @@ _BYTES_PER_NUMBER = 8
 
 @dataclass(frozen=True)
 class Entry:
-    """What is known of a log entry before its predictions are counted."""
+    """A chunk that one version predicts, with what is known beforehand for each classifier."""
 
-    model: str
     entry_no: int
     chunk: int | None
     phase: str
-    version: int
-    n_features: int | None
-    fit_seconds: float = 0.0
-    holdout_accuracy: float | None = None
+    version: ModelVersion
+    fit_seconds: Mapping[str, float] = field(default_factory=dict)
+    holdout_accuracy: Mapping[str, float] = field(default_factory=dict)
 
 
 class TrainingLog:
@@ -86,23 +85,30 @@ class TrainingLog:
         started = time.perf_counter()
         found = accuracy(predictions, _ENTRY, truth=self.label, prediction="prediction").collect()
         seconds_per_row = (time.perf_counter() - started) / sum(row.n for row in found)
-        counts = {(row.model, row.entry_no): row for row in found}
+        by_number = {entry.entry_no: entry for entry in entries}
         totals, records = self.store.values.setdefault("totals", {}), []
-        for entry in sorted(entries, key=lambda entry: entry.entry_no):
-            own, series = counts[entry.model, entry.entry_no], f"{entry.phase} {entry.model}"
+        for model, entry_no, size, n_correct, chunk_accuracy in sorted(found):
+            entry = by_number[entry_no]
+            series, n_features = f"{entry.phase} {model}", entry.version.feature_count(model)
             seen, correct = totals.get(series, (0, 0))
-            seen, correct = totals[series] = [seen + own.n, correct + own.n_correct]
+            seen, correct = totals[series] = [seen + size, correct + n_correct]
             timing = "train_time_sec" if entry.phase == "fit" else "score_time_sec"
-            numbers = entry.n_features and own.n * (entry.n_features + 1)
-            measured = {
-                "chunk_size": own.n,
+            record = {
+                "model": model,
+                "entry_no": entry_no,
+                "chunk": entry.chunk,
+                "phase": entry.phase,
+                "version": entry.version.number,
+                "chunk_size": size,
                 "rows_seen": seen,
-                "memory_bytes": numbers and numbers * _BYTES_PER_NUMBER,
-                timing: entry.fit_seconds + own.n * seconds_per_row,
-                "chunk_accuracy": own.accuracy,
+                "n_features": n_features,
+                "memory_bytes": n_features and size * (n_features + 1) * _BYTES_PER_NUMBER,
+                timing: entry.fit_seconds.get(model, 0) + size * seconds_per_row,
+                "chunk_accuracy": chunk_accuracy,
                 "cumulative_accuracy": correct / seen,
+                "holdout_accuracy": entry.holdout_accuracy.get(model),
             }
-            records.append(asdict(entry) | measured)
+            records.append(record)
         return records
 
     def _measure(self, name: str, predictions: DataFrame, last: int) -> DataFrame:

@@ -174,6 +174,7 @@ class DecisionTreeClassifier(IncrementalStep):
         layout = _Layout(first, names, self._subsets(rule, names))
         examples = self._examples(rows, layout, rule.seed)
         first_seen, n_rows = count_classes(examples, FIRST_VERSION, LAST_VERSION)
+        require(min(first_seen.values()) == first, "the first version has no labelled rows")
         cores = rows.sparkSession.sparkContext.defaultParallelism
         if n_rows < cores * _ROWS_PER_CORE:
             examples = examples.repartition(cores)
