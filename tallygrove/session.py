@@ -14,8 +14,12 @@ def local_session(cores: int | None = None, memory: str = "8g", **settings: str)
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
-        # Recording the Python call site of every expression makes building a plan much slower.
+        # The rest shortens the time to plan and compile a query, which dominates on small data.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.ui.explainMode": "simple",
+        "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
     }
     builder = SparkSession.builder.master(f"local[{cores}]").appName("tallygrove")
     spark = builder.config(map=defaults | settings).getOrCreate()

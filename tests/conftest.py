@@ -7,7 +7,8 @@ from tests.support import TINY_LIMITS, session_settings
 
 @pytest.fixture(scope="session")
 def spark():
-    session = local_session(4, "6g")
+    # The tests plan many tiny queries, so the JVM's optimising compiler would never pay off.
+    session = local_session(4, "6g", **{"spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1"})
     yield session
     session.stop()
 

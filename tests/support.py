@@ -1,10 +1,10 @@
 """Helpers for building small inputs and comparing results."""
 
-import io
 import math
 import os
-from collections.abc import Sequence
-from contextlib import contextmanager, redirect_stdout
+from collections.abc import Callable, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -58,9 +58,7 @@ def records(rows: DataFrame, *columns: str) -> list[tuple]:
 
 
 def physical_plan(rows: DataFrame) -> str:
-    with redirect_stdout(io.StringIO()) as printed:
-        rows.explain()
-    return printed.getvalue()
+    return rows._jdf.queryExecution().executedPlan().toString()
 
 
 @contextmanager
@@ -78,6 +76,18 @@ def session_settings(spark: SparkSession, values: dict):
                 spark.conf.set(key, value)
 
 
+def run_ahead(request, check: Callable[[str], object]) -> dict[str, Future]:
+    """Run a check for the ``name`` of every selected test that uses a fixture, side by side.
+
+    Tiny Spark jobs mostly wait for planning, so this is several times faster than one by one.
+    Each test then takes its own outcome, with any exception, from the returned futures.
+    """
+    tests = (item for item in request.session.items if request.fixturename in item.fixturenames)
+    names = dict.fromkeys(test.callspec.params["name"] for test in tests)
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(check, name) for name in names}
+
+
 def run_sql(sql: str, folder: str | Path) -> pa.Table:
     """Run DuckDB SQL over the Parquet tables of a folder."""
     with duckdb.connect() as connection:
