@@ -25,6 +25,10 @@ class Step(Estimator):
     def __post_init__(self):
         Estimator.__init__(self)
 
+    def fit_transform(self, rows: DataFrame) -> DataFrame:
+        """The rows as transformed by a fit on themselves."""
+        return self.fit(rows).transform(rows)
+
     def transform(self, rows: DataFrame) -> DataFrame:
         raise NotFittedError(f"fit the {type(self).__name__} and transform with what fit returns")
 

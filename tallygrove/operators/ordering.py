@@ -9,17 +9,15 @@ is spread and have no effect on the result.
 it descending. The input is read more than once, so it must give the same rows every time.
 """
 
-import itertools
 import math
-from collections import Counter
 from collections.abc import Sequence
-from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, IntegerType, StructType
 
-from tallygrove.functions.expressions import BEFORE_HERE, UP_TO_HERE, WHOLE_GROUP, constant, over
+from tallygrove.functions.expressions import BEFORE_HERE, UP_TO_HERE, WHOLE_GROUP, over
 from tallygrove.operators.frames import aggregate, count_reached, with_expressions
 from tallygrove.operators.joins import LargeGroups, large_groups, piece_limit
 from tallygrove.settings import LARGE_GROUP_ROWS, task_count
@@ -27,63 +25,62 @@ from tallygrove.validation import require
 from tallygrove.workspace import checkpoint
 
 _SAMPLES_PER_RANGE = 16
+_PAGE_BITS = 5
+_PAGE_CUTS = 2**_PAGE_BITS
 _TRIM_POOLS = 512
 
 # Even a group that is only just large is cut into about this many ranges.
 _LEAST_RANGES = 32
 
 
-@dataclass(frozen=True)
-class _Cuts:
-    """Sorted structs of a group number and the order's keys, at which new ranges begin."""
-
-    values: Column
-    groups: list[int]
-    order_by: Sequence[str]
-    tied: bool
-
-    @classmethod
-    def sample(cls, tagged: DataFrame, order_by: Sequence[str], range_rows: int) -> "_Cuts":
-        """Cuts about ``range_rows`` apart. They are ``tied`` if one key fills a whole range."""
-        fraction = min(1.0, _SAMPLES_PER_RANGE / range_rows)
-        stride = round(fraction * range_rows)
-        fields = ", ".join(f"{key} AS key_{number}" for number, key in enumerate(order_by))
-        sample = (
-            tagged.sample(fraction, seed=0)
-            .where("_group IS NOT NULL")
-            .selectExpr(f"struct(_group, {fields}) AS cut")
-        )
-        picked = f"filter(sort_array(collect_list(cut)), (cut, i) -> (i + 1) % {stride} = 0)"
-        text, groups, tied = (
-            sample.selectExpr(f"{picked} AS picked")
-            .selectExpr("picked", "array_distinct(picked) AS cuts")
-            .selectExpr("to_json(cuts)", "cuts._group", "size(picked) > size(cuts)")
-            .first()
+def _with_sort_key(tagged: DataFrame, order_by: Sequence[str]) -> DataFrame:
+    fields = ", ".join(f"{key} AS key_{number}" for number, key in enumerate(order_by))
+    return with_expressions(tagged, _key=f"struct(_group, {fields})")
+
+
+def _sample_cuts(keyed: DataFrame, range_rows: int) -> tuple[pa.Array, bool]:
+    """Sorted keys about ``range_rows`` apart, and whether a single key fills a whole range.
+
+    The sample has a fixed number of rows for each range, and ``piece_limit`` bounds the ranges.
+    """
+    fraction = min(1.0, _SAMPLES_PER_RANGE / range_rows)
+    stride = round(fraction * range_rows)
+    picked = f"filter(sort_array(collect_list(_key)), (key, i) -> (i + 1) % {stride} = 0)"
+    repeats = "filter(cuts, (key, i) -> key <=> get(cuts, i - 1))"
+    found = (
+        keyed.sample(fraction, seed=0)
+        .where("_group IS NOT NULL")
+        .selectExpr(f"{picked} AS cuts")
+        .selectExpr("cuts", f"size({repeats}) > 0 AS tied")
+        .toArrow()
+    )
+    return found["cuts"][0].values, found["tied"][0].as_py()
+
+
+def _locate(keyed: DataFrame, cuts: pa.Array) -> DataFrame:
+    """Add ``_range``, the number of cuts that the key of a large group's row has reached.
+
+    The cuts are broadcast in short pages, from coarse to fine, and each page leads to one of the
+    next level. That way neither a plan nor a row ever has to hold all of them.
+    """
+    schema = StructType().add("_range", IntegerType())
+    schema.add("_page", ArrayType(keyed.schema["_key"].dataType))
+    located = with_expressions(keyed, _range="_group * 0")
+    for level in reversed(range(math.ceil(len(cuts).bit_length() / _PAGE_BITS))):
+        stride = _PAGE_CUTS**level
+        listed = cuts[stride - 1 :: stride]
+        pages = pa.ListArray.from_arrays([*range(0, len(listed), _PAGE_CUTS), len(listed)], listed)
+        table = pa.table({"_range": range(len(pages)), "_page": pages})
+        lookup = F.broadcast(keyed.sparkSession.createDataFrame(table, schema))
+        stepped = count_reached(
+            located.join(lookup, "_range", "left"),
+            "_step",
+            min(_PAGE_CUTS - 1, len(listed)),
+            lambda step: f"get(_page, {step} - 1) <= _key",
         )
-        values = F.from_json(F.lit(text), ArrayType(sample.schema["cut"].dataType))
-        return cls(F.sort_array(values), groups, order_by, tied)
-
-    def _reached(self, step: str) -> str:
-        """Whether a row sorts at or after its group's cut with this number, counted from 1."""
-        condition = ""
-        for number, key in reversed(list(enumerate(self.order_by))):
-            cut = f"get(_cuts.key_{number}, _first_cut + {step} - 1)"
-            reached = f"((({key}) < {cut} OR ({key}) IS NULL) IS NOT TRUE)"
-            condition = f"if(({key}) <=> {cut}, {condition}, {reached})" if condition else reached
-        return f"{step} <= _n_cuts AND {condition}"
-
-    def locate(self, tagged: DataFrame) -> DataFrame:
-        """Add ``_range``, the number of its group's cuts that a row has reached."""
-        per_group = Counter(self.groups)
-        counts = [per_group[group] for group in range(max(per_group, default=0) + 1)]
-        firsts = [0, *itertools.accumulate(counts)]
-        lookups = {
-            "_cuts": self.values,
-            "_first_cut": F.get(constant(firsts, "ARRAY<INT>"), "_group"),
-            "_n_cuts": F.get(constant(counts, "ARRAY<INT>"), "_group"),
-        }
-        ranged = count_reached(tagged.withColumns(lookups), "_range", max(counts), self._reached)
-        return ranged.drop(*lookups, "_tie")
+        located = with_expressions(stepped, _range=f"_range * {_PAGE_CUTS} + _step")
+        located = located.drop("_page", "_step")
+    return located
 
 
 def split_into_ranges(
@@ -91,8 +88,8 @@ def split_into_ranges(
 ) -> DataFrame:
     """Add ``_group`` and ``_range`` if there are large groups; otherwise change nothing.
 
-    ``_range`` rises along the order within a large group and is 0 in all others. So many tied
-    rows that they would overfill a range are dealt out over several, unless ``separate_ties``
+    ``_range`` rises along the order within a large group and is NULL in all others. So many
+    tied rows that they would overfill a range are dealt out over several, unless ``separate_ties``
     is off because the caller aggregates them.
     """
     if not large:
@@ -100,11 +97,13 @@ def split_into_ranges(
     spark, tagged = rows.sparkSession, large.join(rows, "left")
     smallest = max(LARGE_GROUP_ROWS.get(spark) // _LEAST_RANGES, 2)
     range_rows = max(math.ceil(large.rows / piece_limit(spark)), smallest)
-    cuts = _Cuts.sample(tagged, order_by, range_rows)
-    if cuts.tied and separate_ties:
+    keyed = _with_sort_key(tagged, order_by)
+    cuts, tied = _sample_cuts(keyed, range_rows)
+    if tied and separate_ties:
         tagged = checkpoint(with_expressions(tagged, _tie="monotonically_increasing_id()"))
-        cuts = _Cuts.sample(tagged, [*order_by, "_tie"], range_rows)
-    return cuts.locate(tagged)
+        keyed = _with_sort_key(tagged, [*order_by, "_tie"])
+        cuts, _ = _sample_cuts(keyed, range_rows)
+    return _locate(keyed, cuts).drop("_key", "_tie")
 
 
 def is_split(ranged: DataFrame) -> bool:

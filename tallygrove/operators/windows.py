@@ -36,7 +36,7 @@ def rolling_accuracy(
     )
     counted = running_totals(hits, by, quoted(order_by), ["_rows", "_hits"])
     # The rows are dealt into blocks, and each block also gets the window before its start.
-    block = max(size, LARGE_GROUP_ROWS.get(rows.sparkSession))
+    block = max(size, LARGE_GROUP_ROWS.get(rows.sparkSession) // 8)
     own_block = f"_rows_so_far DIV {block}"
     blocks = with_expressions(
         counted, _block=f"explode(sequence({own_block}, (_rows_so_far + {size}) DIV {block}))"

@@ -6,10 +6,10 @@ WITH used AS (
     SELECT * FROM used UNION ALL SELECT * REPLACE (NULL AS model_id) FROM used
 ), ranked AS (
     SELECT *,
-        count(*) FILTER (positive) OVER (
+        sum(positive::INT) OVER (
             PARTITION BY model_id ORDER BY score DESC, prediction_id) AS ahead,
-        count(*) FILTER (positive) OVER (PARTITION BY model_id ORDER BY score DESC) AS at_least,
-        count(*) FILTER (positive) OVER (PARTITION BY model_id, score) AS tied
+        sum(positive::INT) OVER (PARTITION BY model_id ORDER BY score DESC) AS at_least,
+        sum(positive::INT) OVER (PARTITION BY model_id, score) AS tied
     FROM with_pool
 )
 SELECT m.model_id, count(*) FILTER (positive) AS n_positive,

@@ -4,7 +4,7 @@ WITH used AS (
     FROM predictions WHERE y_true IS NOT NULL AND NOT isnan(score)
 ), ranked AS (
     SELECT *,
-        count(*) FILTER (positive) OVER (
+        sum(positive::INT) OVER (
             PARTITION BY model_id ORDER BY score DESC, prediction_id) AS ahead
     FROM used
 )

@@ -16,6 +16,7 @@ from pyspark.sql.types import DoubleType, FloatType, StringType, StructField, St
 from tallygrove.functions import cells
 from tallygrove.functions.expressions import literal, quote, quoted
 from tallygrove.sources.snapshots import SnapshotFolder
+from tallygrove.sources.tables import file_stream_reader
 from tallygrove.validation import require, require_choice
 
 
@@ -95,10 +96,8 @@ def read_csv_stream(
 ) -> DataFrame:
     """``read_csv`` for files as they land. ``columns`` maps names to types, in file order."""
     schema = StructType([StructField(name, StringType()) for name in columns])
-    reader = spark.readStream.schema(schema).options(**layout.reader_options())
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _typed(_cleaned(reader.csv(folder), layout), list(columns.values()))
+    reader = file_stream_reader(spark, files_per_batch).options(**layout.reader_options())
+    return _typed(_cleaned(reader.csv(folder, schema), layout), list(columns.values()))
 
 
 def _flat_columns(schema: StructType, parents: tuple[str, ...] = ()) -> list[str]:

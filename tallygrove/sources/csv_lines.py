@@ -11,6 +11,7 @@ from tallygrove.functions import cells
 from tallygrove.functions.expressions import BEFORE_HERE, literal, over, quote
 from tallygrove.operators.frames import aggregate, with_expressions
 from tallygrove.operators.joins import join_lookup
+from tallygrove.sources.tables import file_stream_reader
 
 # Files that are delivered in a folder named like file_id=42 get that number.
 _FILE_ID = r"/file_id=(-?[0-9]+)/[^/]*$"
@@ -22,10 +23,8 @@ def stream_lines(
     spark: SparkSession, folder: str, *, files_per_batch: int | None = None
 ) -> DataFrame:
     """The lines of all files below a folder as they land, to be given to ``number_lines``."""
-    reader = spark.readStream.options(lineSep="\n", recursiveFileLookup=True)
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.text(folder).selectExpr(
+    reader = file_stream_reader(spark, files_per_batch)
+    return reader.text(folder, lineSep="\n", recursiveFileLookup=True).selectExpr(
         "_metadata.file_path AS file", "_metadata.file_block_start AS block", "value AS line"
     )
 

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from tallygrove.workspace import Files
 
@@ -68,13 +69,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str, *, spread: bool =
     return rows
 
 
+def file_stream_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    """A reader that takes every file once, even one that lands with a much older date."""
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, *, files_per_batch: int | None = None
 ) -> DataFrame:
     """Read a table as a stream of its files, including those that are added later."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = file_stream_reader(spark, files_per_batch).schema(SCHEMAS[name])
     # A stream cannot be opened on a single file, but it can on a pattern that matches one.
     stream = reader.parquet(f"{data_dir}/{{{name}.parquet}}")
     return stream.withColumn(SOURCE_FILE, F.col("_metadata.file_path"))

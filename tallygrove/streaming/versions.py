@@ -13,8 +13,8 @@ from tallygrove.features.chain import ChainModel, transform_each
 from tallygrove.functions.expressions import literal, quoted
 from tallygrove.operators.frames import union_all, with_expressions
 from tallygrove.settings import task_count
-from tallygrove.trees.classifiers import FIRST_VERSION, LAST_VERSION, DecisionTreeClassifier
-from tallygrove.trees.inputs import feature_names
+from tallygrove.trees.classifiers import DecisionTreeClassifier
+from tallygrove.trees.inputs import FIRST_VERSION, LAST_VERSION, feature_names
 from tallygrove.trees.model import VERSION, TreeModel, predict_versions
 from tallygrove.workspace import in_parallel
 

@@ -11,18 +11,23 @@ from tallygrove.functions.draws import poisson_weight, row_hash
 from tallygrove.functions.expressions import constant, literal, quoted, search_strides
 from tallygrove.functions.impurity import array_impurity, array_total
 from tallygrove.operators.frames import aggregate, with_expressions
-from tallygrove.operators.joins import join_lookup, measure
+from tallygrove.operators.joins import join_lookup
 from tallygrove.sources.snapshots import StoredTable
 from tallygrove.trees.growth import grow_trees
-from tallygrove.trees.inputs import class_index, count_classes, feature_names, feature_vector
+from tallygrove.trees.inputs import (
+    FIRST_VERSION,
+    LAST_VERSION,
+    ONLY_VERSION,
+    Census,
+    class_index,
+    feature_names,
+    feature_vector,
+)
 from tallygrove.trees.model import VERSION, TreeModel, per_version
 from tallygrove.trees.rule import GrowthRule
 from tallygrove.validation import require, require_choice, require_columns
 from tallygrove.workspace import cached
 
-# A row trains the model versions from its FIRST_VERSION to its LAST_VERSION.
-FIRST_VERSION, LAST_VERSION = "_first_version", "_last_version"
-
 # With fewer rows than this for each core, the input has too few splits to occupy them all.
 _ROWS_PER_CORE = 1_000_000
 
@@ -139,7 +144,7 @@ class DecisionTreeClassifier(IncrementalStep):
         return list(dict.fromkeys([*self.by, *self.id_columns, *self.features, self.label]))
 
     def _fit(self, rows: DataFrame) -> TreeModel:
-        tagged = with_expressions(rows, **{FIRST_VERSION: "0", LAST_VERSION: "0"})
+        tagged = rows.selectExpr("*", *ONLY_VERSION)
         (model,) = self.fit_versions(tagged, [feature_names(rows, self.features)])
         return replace(model, history=History(fitted_on=rows))
 
@@ -173,10 +178,9 @@ class DecisionTreeClassifier(IncrementalStep):
         rule = self._rule()
         layout = _Layout(first, names, self._subsets(rule, names))
         examples = self._examples(rows, layout, rule.seed)
-        first_seen, n_rows = count_classes(examples, FIRST_VERSION, LAST_VERSION)
-        require(min(first_seen.values()) == first, "the first version has no labelled rows")
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        if n_rows < cores * _ROWS_PER_CORE:
+        census = Census.take(examples, len(names))
+        sizes, cores = census.sizes.values(), rows.sparkSession.sparkContext.defaultParallelism
+        if max(sizes) < cores * _ROWS_PER_CORE:
             examples = examples.repartition(cores)
         if self.max_bins is not None:
             examples, layout = _bin_features(examples, layout, self.max_bins)
@@ -185,10 +189,11 @@ class DecisionTreeClassifier(IncrementalStep):
 
         with cached(examples):
             grown = grow_trees(
-                self._by_tree(examples, layout),
-                list(first_seen),
+                self._by_tree(examples, layout, least_rows=1 if self.by else min(sizes)),
+                census.classes(),
                 rule,
-                records=n_rows * self.n_trees,
+                records=sum(sizes) * self.n_trees,
+                largest=max(sizes),
                 width=max(layout.widths),
                 few_values=self.max_bins is not None,
             )
@@ -201,9 +206,7 @@ class DecisionTreeClassifier(IncrementalStep):
                 columns=self.features,
                 features=features,
                 label=self.label,
-                classes=sorted(
-                    {*self.classes, *(c for c in first_seen if first_seen[c] <= version)}
-                ),
+                classes=sorted({*self.classes, *census.classes(version)}),
                 by=self.by,
                 threshold_tolerance=self.threshold_tolerance,
             )
@@ -242,15 +245,18 @@ class DecisionTreeClassifier(IncrementalStep):
             f"{feature_vector(rows, self.features, width)} AS values",
         )
 
-    def _weigh(self, examples: DataFrame) -> DataFrame:
-        """Add ``tree_no`` and ``weight``, giving one row for each tree that learns from a row."""
+    def _weigh(self, examples: DataFrame, least_rows: int) -> DataFrame:
+        """Add ``tree_no`` and ``weight``, giving one row for each tree that learns from a row.
+
+        No version or group has fewer than ``least_rows`` examples.
+        """
         return examples.selectExpr("*", "0 AS tree_no", "1 AS weight")
 
-    def _by_tree(self, examples: DataFrame, layout: _Layout) -> DataFrame:
+    def _by_tree(self, examples: DataFrame, layout: _Layout, least_rows: int) -> DataFrame:
         """The input of ``grow_trees``: the examples of every tree of every version."""
         versions = f"explode(sequence({FIRST_VERSION}, {LAST_VERSION}))"
         version = versions if len(layout.names) > 1 else FIRST_VERSION
-        weighted = self._weigh(examples.selectExpr("*", f"{version} AS {VERSION}"))
+        weighted = self._weigh(examples.selectExpr("*", f"{version} AS {VERSION}"), least_rows)
         width = per_version(layout.widths, layout.first)
         keys = [*self._group_keys().values(), f"{VERSION} AS version", "tree_no"]
         return layout.attach(weighted).selectExpr(
@@ -298,7 +304,7 @@ class RandomForestClassifier(DecisionTreeClassifier):
         require(self.n_trees >= 1, f"a forest needs at least one tree, got {self.n_trees}")
         require(bool(self.id_columns) or not self.bootstrap, "bootstrap resamples need id_columns")
 
-    def _weigh(self, examples: DataFrame) -> DataFrame:
+    def _weigh(self, examples: DataFrame, least_rows: int) -> DataFrame:
         trees = f"explode(sequence(0, {self.n_trees - 1})) AS tree_no"
         if not self.bootstrap:
             return examples.selectExpr("*", trees, "1 AS weight")
@@ -309,10 +315,11 @@ class RandomForestClassifier(DecisionTreeClassifier):
             )
             return with_expressions(hashed, weight=poisson_weight("draw"))
 
-        # The resample of a tiny group can come out empty; that tree then gets every row once.
-        group, drawn = [VERSION, *self._group_keys().values()], draw(examples)
-        tiny = measure(aggregate(examples, group, "count(1) AS n").where(f"n < {_SURELY_DRAWN}"))
-        if tiny.facts["rows"]:
+        drawn = draw(examples)
+        if least_rows < _SURELY_DRAWN:
+            # The resample of a tiny group can come out empty; that tree then gets every row once.
+            group = [VERSION, *self._group_keys().values()]
+            tiny = aggregate(examples, group, "count(1) AS n").where(f"n < {_SURELY_DRAWN}")
             tree = [*group, "tree_no"]
             sums = aggregate(draw(join_lookup(examples, tiny, group)), tree, "sum(weight) AS drawn")
             with_sums = join_lookup(drawn, sums, tree, "left")

@@ -175,6 +175,7 @@ def grow_trees(
     rule: GrowthRule,
     *,
     records: int,
+    largest: int,
     width: int,
     few_values: bool = False,
 ) -> DataFrame:
@@ -182,8 +183,8 @@ def grow_trees(
 
     The examples also have ``label``, which is NULL or among ``classes``, a whole ``weight``, and
     ``values``, an array of doubles with NULL for missing ones. There are about ``records`` of
-    them, and none is wider than ``width``. Returns ``tree``, ``path``, the split's ``position``
-    and ``threshold``, ``n_rows`` and ``class_counts``.
+    them, no tree has more than ``largest``, and none is wider than ``width``. Returns ``tree``,
+    ``path``, the split's ``position`` and ``threshold``, ``n_rows`` and ``class_counts``.
     """
     spark = examples.sparkSession
     cores = spark.sparkContext.defaultParallelism
@@ -192,7 +193,11 @@ def grow_trees(
     fits_memory = max(1, SUBTREE_CELLS.get(spark) // (width + len(classes) + 1))
     most_open = max(2, SEARCHED_FEATURES.get(spark) // rule.feature_count(width))
     top = _TopLevels(classes, rule, min(share, fits_memory), most_open, few_values)
-    top.grow(with_expressions(examples, path="''"))
+    at_roots = with_expressions(examples, path="''")
+    if largest > top.subtree_rows:
+        top.grow(at_roots)
+    else:
+        top.handed_over.append(at_roots)
     if not top.handed_over:
         return union_all(top.nodes)
     # Several tasks for each core make it rare that two big subtrees hash to the same one.

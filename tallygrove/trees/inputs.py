@@ -1,6 +1,9 @@
 """From named columns to the labels and feature arrays that trees work on."""
 
+import math
+from collections import Counter
 from collections.abc import Sequence
+from dataclasses import dataclass
 from itertools import groupby
 
 from pyspark.sql import DataFrame
@@ -12,6 +15,10 @@ from tallygrove.operators.classification import label_of
 from tallygrove.operators.frames import aggregate
 from tallygrove.validation import require, require_columns, require_numeric
 
+# A row trains the model versions from its FIRST_VERSION to its LAST_VERSION.
+FIRST_VERSION, LAST_VERSION = "_first_version", "_last_version"
+ONLY_VERSION = (f"0 AS {FIRST_VERSION}", f"0 AS {LAST_VERSION}")
+
 # Every class is a column in the split search; a label with more values is hardly a class.
 MAX_CLASSES = 1000
 
@@ -67,19 +74,29 @@ def class_index(rows: DataFrame, label: str) -> str:
     return f"BIGINT({label_of(rows, label)})"
 
 
-def count_classes(
-    examples: DataFrame, first: str = "0", last: str = "0"
-) -> tuple[dict[int, int], int]:
-    """The sorted classes in ``label`` with the first version that sees each, and the rows.
-
-    A row is seen by the versions from ``first`` to ``last``, and counts once for each.
-    """
-    counts = aggregate(
-        examples, ["label"], f"min({first}) AS since", f"sum({last} - {first} + 1) AS n"
-    )
-    found = counts.orderBy("label").limit(MAX_CLASSES + 2).collect()
-    classes = {row.label: row.since for row in found if row.label is not None}
-    require(bool(classes), "the input has no labelled rows")
-    require(min(classes) >= 0, f"labels must not be negative, got {min(classes)}")
-    require(len(classes) <= MAX_CLASSES, f"a label may have at most {MAX_CLASSES} classes")
-    return classes, sum(row.n for row in found)
+@dataclass(frozen=True)
+class Census:
+    """The sorted classes with the first version that sees each, and the rows of each version."""
+
+    first_seen: dict[int, int]
+    sizes: Counter[int]
+
+    @classmethod
+    def take(cls, examples: DataFrame, n_versions: int = 1) -> "Census":
+        """Count and check the column ``label`` of examples that name their versions."""
+        counts = aggregate(examples, ["label", FIRST_VERSION, LAST_VERSION], "count(1) AS n")
+        first_seen, sizes = {}, Counter()
+        # Only a label with too many classes can fill this limit.
+        for label, since, until, n in counts.take((MAX_CLASSES + 2) * n_versions**2):
+            sizes.update(dict.fromkeys(range(since, until + 1), n))
+            if label is not None:
+                first_seen[label] = min(since, first_seen.get(label, since))
+        is_labelled = bool(first_seen) and min(first_seen.values()) == min(sizes)
+        require(is_labelled, "the input has no labelled rows")
+        require(min(first_seen) >= 0, f"labels must not be negative, got {min(first_seen)}")
+        require(len(first_seen) <= MAX_CLASSES, f"a label may have at most {MAX_CLASSES} classes")
+        return cls(dict(sorted(first_seen.items())), sizes)
+
+    def classes(self, version: float = math.inf) -> list[int]:
+        """The classes that a version has seen, by default all."""
+        return [label for label, since in self.first_seen.items() if since <= version]

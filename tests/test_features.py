@@ -135,7 +135,7 @@ def test_a_chain_applies_its_steps_in_order(spark):
     add_one = SQLTransformer(statement="SELECT a + 1 AS a FROM __THIS__")
     chain, rows = Chain([("double", Multiply(2)), ("add one", add_one)]), pairs(spark, (3, 0))
     assert chain["double"].factor == 2
-    assert records(chain.fit(rows).transform(rows)) == [(7,)]
+    assert records(chain.fit_transform(rows)) == [(7,)]
 
 
 def test_a_step_that_is_not_incremental_is_refitted_on_the_latest_chunk(spark):

@@ -38,6 +38,13 @@ def test_running_totals_equal_a_loop_for_any_kind_of_key(spark, both_plans):
     ]
 
 
+@pytest.mark.parametrize("n_rows", [0, 1, 2, 62, 64, 66, 2048, 2500])
+def test_rows_are_numbered_whatever_the_number_of_ranges(spark, tiny_limits, monkeypatch, n_rows):
+    monkeypatch.setattr(ordering, "piece_limit", lambda spark: 10_000)
+    numbered = ordering.number_rows(spark.range(n_rows), ["-id"])
+    assert records(numbered) == [(n, n_rows - 1 - n) for n in range(n_rows)]
+
+
 def test_a_large_group_is_spread_over_ranges_even_if_it_is_mostly_copies(spark, tiny_limits):
     rows = spark.range(3000).selectExpr("if(id < 2900, 0, id) AS g", "greatest(id, 2000) AS key")
     ranged = ordering.split_into_ranges(rows, large_groups(rows, ["g"]), ["key"])

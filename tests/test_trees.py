@@ -9,7 +9,8 @@ from pyspark.ml import Pipeline
 from tallygrove import settings
 from tallygrove.features import NotFittedError, StandardScaler, load_model, save_model
 from tallygrove.operators.frames import with_expressions
-from tallygrove.sources.tables import SCHEMAS, read_table
+from tallygrove.sources.tables import SCHEMAS, read_table, stream_table
+from tallygrove.streaming.preparation import append_stream
 from tallygrove.trees import DecisionTreeClassifier, RandomForestClassifier, SavedModels
 from tallygrove.trees.rule import GrowthRule
 from tests import brute_force
@@ -278,6 +279,14 @@ def test_a_single_row_still_gives_every_tree_of_a_forest(spark):
     assert records(model.nodes, "tree_no", "majority") == [(tree_no, 4) for tree_no in range(12)]
 
 
+def test_a_fitted_tree_predicts_a_stream_as_it_does_a_table(spark, awkward_dir, tmp_path):
+    table, stream = (read(spark, awkward_dir, "samples") for read in (read_table, stream_table))
+    model = DecisionTreeClassifier(["feature_1", "feature_2"], "grade").fit(table)
+    streamed = append_stream(model.transform(stream), str(tmp_path))
+    columns = "sample_id", "prediction", "probability"
+    assert records(streamed, *columns) == records(model.transform(table), *columns)
+
+
 def test_trees_take_array_columns_and_work_in_a_spark_ml_pipeline(spark):
     rows = labelled(spark, [[0, 5], [1, 6], [0, 7], [1, 8]], [0, 0, 1, 1])
     rows = rows.selectExpr("f0", "array(f0, f1) AS pair", "label + 0.5 AS label")
