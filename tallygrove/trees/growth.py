@@ -5,13 +5,12 @@ the number of nodes or trees. Rows find their node by joining each level's split
 moved. Once a node is small enough, its rows are shuffled to one task that finishes it.
 
 A node is named by its ``tree`` and its ``path`` from the root, such as ``"LR"``. A large node
-that is being searched is open, and its rows carry its number within the level as ``node``.
+that is still to be searched is open.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -32,141 +31,175 @@ _STRETCH_LEVELS = 10
 # A task with fewer rows than this is not worth its Python worker and its file.
 _ROWS_PER_TASK = 100_000
 
-# Where a split sends rows, if not to the number of an open node.
-_TO_SMALL_NODE, _TO_LEAF = -1, -2
 
+@dataclass(frozen=True)
+class _Plan:
+    """Nodes with more than ``subtree_rows`` rows are searched, ``most_open`` at a time."""
 
-class _Open(NamedTuple):
-    """An open node, below the one at the index ``start`` where its stretch of levels began."""
+    classes: Sequence[int]
+    rule: GrowthRule
+    subtree_rows: int
+    most_open: int
+    few_values: bool
+
+
+@dataclass(frozen=True)
+class _Place:
+    """A node below the one with the index ``start`` where its stretch began.
+
+    ``zoom`` says for each feature how often the splits on it have halved the rows since.
+    """
 
     start: int
     path: str
+    zoom: Mapping[int, float] = field(default_factory=dict)
+
+    def child(self, turn: str, position: int, share: float) -> "_Place":
+        halvings = self.zoom.get(position, 0) - math.log2(share)
+        return _Place(self.start, self.path + turn, {**self.zoom, position: halvings})
+
+
+class _Stretch:
+    """Consecutive levels below some large nodes, during which rows carry just a ``node`` number.
 
+    All that it collects or broadcasts is a small multiple of the nodes that it searches.
+    """
+
+    def __init__(self, plan: _Plan, rows: DataFrame, starts: pa.Table):
+        self._plan, self._spark, self._schema = plan, rows.sparkSession, node_schema(rows)
+        self._trees = starts["tree"]
+        self._places = [_Place(*start) for start in enumerate(starts["path"].to_pylist())]
+        self._settled: list[tuple[int, Node]] = []
+        self.open, self.small = list(range(len(starts))), []
+        numbers = self._lookup(self.open)
+        self._routed = rows.join(numbers, ["tree", "path"]).drop("tree", "path")
+        self.other_rows = rows.join(numbers, ["tree", "path"], "anti")
+
+    def split_level(self) -> None:
+        """Search the open nodes, and move their rows down unless they have reached a leaf."""
+        plan, level = self._plan, self.open
+        found = best_splits(self._cells(), plan.classes, plan.rule, few_values=plan.few_values)
+        # The rows of nodes that were already small stay where they are.
+        steps = [{"node": number, "position": 0, "L": number} for number in self.small]
+        self.open = []
+        steps += [step for number in level if (step := self._split(number, found[number]))]
+        schema = "node INT, position INT, threshold DOUBLE, L INT, R INT"
+        moved = "if(values[position] > threshold, R, L), label, weight, values"
+        # A generator over all columns makes Spark compile each level into a method of its own.
+        # A single method for many levels would be too long for the JVM to optimise.
+        self._routed = (
+            self._routed.join(F.broadcast(small_frame(self._spark, steps, schema)), "node")
+            .selectExpr(f"stack(1, {moved}) AS (node, label, weight, values)")
+            .where("node IS NOT NULL")
+        )
 
-def _route(routed: DataFrame, steps: Sequence[dict]) -> DataFrame:
-    """Move the rows of the open nodes one level down, and drop those that reach a leaf."""
-    schema = "node INT, position INT, threshold DOUBLE, L INT, R INT"
-    goes_right = "values[position] > threshold"
-    return (
-        routed.join(F.broadcast(small_frame(routed.sparkSession, steps, schema)), "node", "left")
-        .selectExpr(
-            *("tree", "label", "weight", "values"),
-            f"if(node < 0, path, path || if({goes_right}, 'R', 'L')) AS path",
-            f"coalesce(if({goes_right}, R, L), {_TO_SMALL_NODE}) AS node",
+    def nodes(self) -> DataFrame:
+        """The searched nodes, and those of their children that are leaves."""
+        starts, nodes = zip(*self._settled)
+        table = node_table(self._trees.take(list(starts)), nodes, self._plan.classes)
+        return checkpoint(self._spark.createDataFrame(table, self._schema).coalesce(1))
+
+    def save_rows(self) -> None:
+        self._routed = checkpoint(self._routed)
+
+    def rows_at(self, numbers: Sequence[int]) -> DataFrame:
+        """The rows of some open or small nodes, with their ``tree`` and ``path``."""
+        return self._routed.join(self._lookup(numbers), "node").drop("node")
+
+    def _lookup(self, numbers: Sequence[int]) -> DataFrame:
+        places = [self._places[number] for number in numbers]
+        columns = {
+            "node": pa.array(numbers, pa.int32()),
+            "tree": self._trees.take([place.start for place in places]),
+            "path": [place.path for place in places],
+        }
+        return F.broadcast(self._spark.createDataFrame(pa.table(columns)))
+
+    def _cells(self) -> DataFrame:
+        """One row for each row of an open node and each feature that the node may use."""
+        wanted, trees = [], self._trees.to_pylist()
+        for number in self.open:
+            place = self._places[number]
+            tree = trees[place.start]
+            positions = self._plan.rule.draw_features(tree["width"], tree["tree_no"], place.path)
+            features = [(position, round(place.zoom.get(position, 0))) for position in positions]
+            wanted.append({"node": number, "features": features})
+        schema = "node INT, features ARRAY<STRUCT<position: INT, zoom: INT>>"
+        return (
+            self._routed.join(F.broadcast(small_frame(self._spark, wanted, schema)), "node")
+            .selectExpr("*", "inline_outer(features)")
+            .selectExpr("node", "label", "weight", "position", "zoom", "values[position] AS value")
         )
-        .where(f"node != {_TO_LEAF}")
-    )
 
+    def _split(self, number: int, split: BestSplit) -> dict | None:
+        """Settle a searched node. If it splits, returns where that sends its rows."""
+        rule, place = self._plan.rule, self._places[number]
+        sides = {"L": split.left, "R": split.total - split.left}
+        smaller_child = min(weight for _, weight, *_ in sides.values())
+        node = Node(place.path, split.total[1:])
+        if not (
+            rule.may_split(node.tallies, len(node.path)) and rule.accepts(split.best, smaller_child)
+        ):
+            self._settled.append((place.start, node))
+            return None
+        step = {"position": split.position, "threshold": split.threshold}
+        self._settled.append((place.start, node._replace(**step)))
+        for turn, side in sides.items():
+            records, tallies = side[0], side[1:]
+            child = place.child(turn, split.position, records / split.total[0])
+            if rule.may_split(tallies, len(child.path)):
+                step[turn] = len(self._places)
+                self._places.append(child)
+                (self.open if records > self._plan.subtree_rows else self.small).append(step[turn])
+            else:
+                self._settled.append((child.start, Node(child.path, tallies)))
+        return {"node": number, **step}
 
-@dataclass
-class _TopLevels:
-    """Splits the nodes that hold more than ``subtree_rows`` rows, ``most_open`` at a time.
 
-    Gathers the ``nodes`` it has settled, and the rows of the small nodes it has ``handed_over``.
-    All that it collects or broadcasts is bounded by ``most_open``.
-    """
+class _TopLevels:
+    """Gathers the ``nodes`` that were too large for a task, and the ``small_rows`` below them."""
 
-    classes: Sequence[int]
-    rule: GrowthRule
-    subtree_rows: int
-    most_open: int
-    few_values: bool
-    nodes: list[DataFrame] = field(default_factory=list)
-    handed_over: list[DataFrame] = field(default_factory=list)
+    def __init__(self, plan: _Plan):
+        self._plan = plan
+        self.nodes: list[DataFrame] = []
+        self.small_rows: list[DataFrame] = []
 
     def grow(self, rows: DataFrame) -> None:
         """Grow on from the nodes ``(tree, path)`` that the rows have reached."""
-        sizes = aggregate(rows, ["tree", "path"], f"count(1) > {self.subtree_rows} AS large")
-        listed = sizes.orderBy(F.desc("large")).limit(self.most_open + 1).toArrow()
-        starts = listed.filter(listed["large"]).drop_columns("large")
+        plan = self._plan
+        sizes = aggregate(rows, ["tree", "path"], f"count(1) > {plan.subtree_rows} AS large")
+        listed = sizes.orderBy(F.desc("large")).limit(plan.most_open + 1).toArrow()
+        starts = listed.filter(listed["large"])
         if starts.num_rows == 0:
-            self.handed_over.append(rows)
-        elif starts.num_rows <= self.most_open:
-            self._grow_stretch(rows, starts, any_small=starts.num_rows < listed.num_rows)
+            self.small_rows.append(rows)
+        elif starts.num_rows > plan.most_open:
+            self._grow_in_waves(rows, math.ceil(2 * sizes.where("large").count() / plan.most_open))
         else:
-            self._grow_in_waves(rows, math.ceil(2 * sizes.where("large").count() / self.most_open))
+            stretch = _Stretch(plan, rows, starts)
+            if starts.num_rows < listed.num_rows:
+                self.small_rows.append(stretch.other_rows)
+            self._grow_stretch(stretch)
 
     def _grow_in_waves(self, rows: DataFrame, waves: int) -> None:
         """Deal the nodes out to folders, so that each wave reads only its own rows."""
         spark, folder = rows.sparkSession, new_folder(rows.sparkSession, "waves")
-        wave = hash_bucket(f"{literal(folder)}, tree, path", waves)
-        dealt = with_expressions(rows, wave=wave)
+        dealt = with_expressions(rows, wave=hash_bucket(f"{literal(folder)}, tree, path", waves))
         dealt.write.partitionBy("wave").parquet(folder)
         stored = spark.read.schema(dealt.schema).parquet(folder)
         for number in range(waves):
             self.grow(stored.where(f"wave = {number}").drop("wave"))
 
-    def _grow_stretch(self, rows: DataFrame, starts: pa.Table, any_small: bool) -> None:
-        spark, trees = rows.sparkSession, starts["tree"].to_pylist()
-        numbered = starts.append_column("node", pa.array(range(len(starts)), pa.int32()))
-        routed = with_expressions(
-            rows.join(F.broadcast(spark.createDataFrame(numbered)), ["tree", "path"], "left"),
-            node=f"coalesce(node, {_TO_SMALL_NODE})",
-        )
-        level, settled = [_Open(*start) for start in enumerate(starts["path"].to_pylist())], []
+    def _grow_stretch(self, stretch: _Stretch) -> None:
         for _ in range(_STRETCH_LEVELS):
-            cells = self._cells(routed.where("node >= 0"), level, trees)
-            found = best_splits(
-                cells, len(level), self.classes, self.rule, few_values=self.few_values
-            )
-            steps, level = self._split_level(level, found, settled)
-            routed = _route(routed, steps)
-            any_small |= any(_TO_SMALL_NODE in (step["L"], step["R"]) for step in steps)
-            if not 0 < len(level) <= self.most_open:
+            stretch.split_level()
+            if not 0 < len(stretch.open) <= self._plan.most_open:
                 break
-
-        owners, nodes = zip(*settled)
-        table = node_table(starts["tree"].take(list(owners)), nodes, self.classes)
-        self.nodes.append(checkpoint(spark.createDataFrame(table, node_schema(rows)).coalesce(1)))
-        if level:
-            routed = checkpoint(routed)
-            self.grow(routed.where("node >= 0").drop("node"))
-        if any_small:
-            self.handed_over.append(routed.where("node < 0").drop("node"))
-
-    def _cells(self, rows: DataFrame, level: Sequence[_Open], trees: Sequence[dict]) -> DataFrame:
-        """One row for each row of an open node and each feature that the node may use."""
-        kept = ["node", "label", "weight"]
-        if self.rule.max_features is None:
-            return rows.selectExpr(*kept, "posexplode_outer(values) AS (position, value)")
-        drawn = []
-        for number, (start, path) in enumerate(level):
-            tree = trees[start]
-            positions = self.rule.draw_features(tree["width"], tree["tree_no"], path)
-            drawn.append({"node": number, "positions": positions})
-        lookup = small_frame(rows.sparkSession, drawn, "node INT, positions ARRAY<INT>")
-        return (
-            rows.join(F.broadcast(lookup), "node")
-            .selectExpr("*", "explode(positions) AS position")
-            .selectExpr(*kept, "position", "values[position] AS value")
-        )
-
-    def _split_level(
-        self, level: Sequence[_Open], found: Sequence[BestSplit], settled: list[tuple[int, Node]]
-    ) -> tuple[list[dict], list[_Open]]:
-        """Add the level and its leaves to ``settled``. Returns its steps and the next level."""
-        steps, following = [], []
-        for number, ((start, path), split) in enumerate(zip(level, found, strict=True)):
-            sides = {"L": split.left, "R": split.total - split.left}
-            step = {"node": number, "L": _TO_LEAF, "R": _TO_LEAF}
-            steps.append(step)
-            if not (
-                self.rule.may_split(split.total[1:], len(path))
-                and self.rule.accepts(split.best, min(side[1] for side in sides.values()))
-            ):
-                settled.append((start, Node(path, split.total[1:])))
-                continue
-            settled.append((start, Node(path, split.total[1:], split.position, split.threshold)))
-            step.update(position=split.position, threshold=split.threshold)
-            for turn, side in sides.items():
-                if not self.rule.may_split(side[1:], len(path) + 1):
-                    settled.append((start, Node(path + turn, side[1:])))
-                elif side[0] <= self.subtree_rows:
-                    step[turn] = _TO_SMALL_NODE
-                else:
-                    step[turn] = len(following)
-                    following.append(_Open(start, path + turn))
-        return steps, following
+        self.nodes.append(stretch.nodes())
+        if stretch.open:
+            stretch.save_rows()
+            self.grow(stretch.rows_at(stretch.open))
+        if stretch.small:
+            self.small_rows.append(stretch.rows_at(stretch.small))
 
 
 def grow_trees(
@@ -192,15 +225,15 @@ def grow_trees(
     share = max(2 * records // cores, LARGE_GROUP_ROWS.get(spark))
     fits_memory = max(1, SUBTREE_CELLS.get(spark) // (width + len(classes) + 1))
     most_open = max(2, SEARCHED_FEATURES.get(spark) // rule.feature_count(width))
-    top = _TopLevels(classes, rule, min(share, fits_memory), most_open, few_values)
-    at_roots = with_expressions(examples, path="''")
-    if largest > top.subtree_rows:
+    plan = _Plan(classes, rule, min(share, fits_memory), most_open, few_values)
+    top, at_roots = _TopLevels(plan), with_expressions(examples, path="''")
+    if largest > plan.subtree_rows:
         top.grow(at_roots)
     else:
-        top.handed_over.append(at_roots)
-    if not top.handed_over:
+        top.small_rows.append(at_roots)
+    if not top.small_rows:
         return union_all(top.nodes)
     # Several tasks for each core make it rare that two big subtrees hash to the same one.
     spare_tasks = min(8 * cores, records // _ROWS_PER_TASK)
     tasks = max(cores, spare_tasks, records // max(fits_memory, _ROWS_PER_TASK))
-    return union_all([*top.nodes, grow_subtrees(union_all(top.handed_over), rule, tasks)])
+    return union_all([*top.nodes, grow_subtrees(union_all(top.small_rows), rule, tasks)])

@@ -113,6 +113,8 @@ class GrowthRule:
 
     def draw_features(self, width: int, tree_no: int, path: str) -> list[int]:
         """The positions of the features for a node, the same wherever that node is grown."""
+        if self.max_features is None:
+            return list(range(width))
         noise = hashlib.shake_128(f"{self.seed}:{tree_no}:{path}".encode()).digest(8 * width)
         shuffled = sorted(range(width), key=lambda position: noise[8 * position : 8 * position + 8])
         return sorted(shuffled[: self.feature_count(width)])

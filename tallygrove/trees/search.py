@@ -11,6 +11,7 @@ Tallies here are those of ``trees.rule``, after one more for the number of store
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
@@ -139,34 +140,32 @@ def _cells_within(cells: DataFrame, spans: Sequence[dict]) -> DataFrame:
 
 
 def best_splits(
-    cells: DataFrame,
-    n_nodes: int,
-    classes: Sequence[int],
-    rule: GrowthRule,
-    *,
-    few_values: bool = False,
-) -> list[BestSplit]:
-    """Search cells of ``node``, ``position``, ``value``, ``label`` and ``weight``.
-
-    Nodes are numbered from 0. A few findings are collected for each node and feature, so the
-    caller bounds their number. A node without candidates has a gain of minus infinity. With
-    ``few_values``, single values are counted from the start.
+    cells: DataFrame, classes: Sequence[int], rule: GrowthRule, *, few_values: bool = False
+) -> dict[int, BestSplit]:
+    """Search cells of ``node``, ``position``, ``value``, ``label``, ``weight`` and ``zoom``.
+
+    ``zoom`` gives the first bins that many more bits, for a node that holds only a narrow part
+    of a feature. With ``few_values``, single values are counted from the start. A node without
+    candidates has a gain of minus infinity. A few findings are collected for each node and
+    feature, so the caller bounds their number.
     """
     spark = cells.sparkSession
     task_rows, cores = LARGE_GROUP_ROWS.get(spark), spark.sparkContext.defaultParallelism
-    cells = cells.selectExpr(
-        "*", "0 AS span", f"{_ALL_BITS if few_values else _FIRST_BITS} AS bits"
-    )
-    best, cuts, spans = np.full(n_nodes, -np.inf), [], []
+    bits = _ALL_BITS if few_values else f"least({_FIRST_BITS} + zoom, {_ALL_BITS})"
+    cells = cells.selectExpr("* EXCEPT (zoom)", "0 AS span", f"{bits} AS bits")
+    best, cuts, spans = defaultdict(lambda: -math.inf), [], []
+
+    def leads(finding: dict) -> bool:
+        return finding["score"] >= best[finding["node"]] - TIE_TOLERANCE
+
     with ExitStack() as caches:
         while True:
-            found = _count_and_rate(cells, spans, classes, rule)
-            node, score = found["node"].to_numpy(), found["score"].to_numpy()
-            is_cut = found["records"].is_null().to_numpy()
-            np.maximum.at(best, node[is_cut], score[is_cut])
-            leading = score >= best[node] - TIE_TOLERANCE
-            cuts += found.filter(leading & is_cut).to_pylist()
-            spans = found.filter(leading & ~is_cut).to_pylist()
+            found = _count_and_rate(cells, spans, classes, rule).to_pylist()
+            cuts += [finding for finding in found if finding["records"] is None]
+            for cut in cuts:
+                best[cut["node"]] = max(best[cut["node"]], cut["score"])
+            cuts = list(filter(leads, cuts))
+            spans = [finding for finding in found if finding["records"] and leads(finding)]
             if not spans:
                 break
             # Counting single values shuffles them, which pays only once few are left.
@@ -177,18 +176,16 @@ def best_splits(
             if any(span["bits"] < _ALL_BITS for span in spans):
                 caches.enter_context(cached(cells))
 
-    winners = {}
-    for cut in sorted(cuts, key=lambda cut: (cut["position"], cut["before"])):
-        if cut["score"] >= best[cut["node"]] - TIE_TOLERANCE:
-            winners.setdefault(cut["node"], cut)
-    return [
-        BestSplit(
+    # Of a node's ties, the earliest feature's lowest cut comes last and so stays in the result.
+    cuts.sort(key=lambda cut: (cut["position"], cut["before"]), reverse=True)
+    return {
+        cut["node"]: BestSplit(
             total=np.array(cut["total"]),
-            best=best[node],
+            best=best[cut["node"]],
             position=cut["position"],
             threshold=float(midpoint(cut["low"], cut["high"])),
             gain=cut["score"],
             left=np.array(cut["before"]),
         )
-        for node, cut in sorted(winners.items())
-    ]
+        for cut in cuts
+    }

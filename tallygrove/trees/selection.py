@@ -29,9 +29,8 @@ def best_splits(
     values = feature_vector(rows, features, str(len(features)))
     # Each feature is searched as a node of its own, so that each gets a winner.
     cells = rows.selectExpr(labels, "1 AS weight", f"posexplode({values}) AS (node, value)")
-    found = search.best_splits(
-        with_expressions(cells, position="0"), len(features), classes, rule
-    )
+    by_node = search.best_splits(with_expressions(cells, position="0", zoom="0"), classes, rule)
+    found = [by_node[number] for number in range(len(features))]
     top = max(split.best for split in found)
     chosen = next(split for split in found if split.best >= top - TIE_TOLERANCE)
     records = [
