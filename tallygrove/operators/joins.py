@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallygrove.functions.draws import hash_bucket
-from tallygrove.functions.expressions import quote
+from tallygrove.functions.expressions import quote, quoted
 from tallygrove.operators.frames import aggregate, with_expressions
 from tallygrove.settings import BROADCAST_BYTES, LARGE_GROUP_ROWS, task_count
 from tallygrove.workspace import checkpoint
@@ -82,9 +82,8 @@ class LargeGroups:
         if not self.by:
             # Spark would drop a plain constant from window keys, and then warn that there are none.
             return with_expressions(rows, _group="stack(1, 0)")
-        return join_on(
-            rows, F.broadcast(rows.sparkSession.createDataFrame(self.keys)), self.by, how
-        )
+        listed = rows.sparkSession.createDataFrame(self.keys)
+        return join_on(rows, F.broadcast(listed), self.by, how)
 
 
 def piece_limit(spark: SparkSession) -> int:
@@ -92,21 +91,27 @@ def piece_limit(spark: SparkSession) -> int:
     return min(max(256, 4 * task_count(spark)), 65_536)
 
 
-def large_groups(rows: DataFrame, by: Sequence[str]) -> LargeGroups:
-    """Find the large groups. A whole table, without ``by``, always counts as one.
+def large_groups(
+    rows: DataFrame, by: Sequence[str], *, above: int | None = None, at_most: int | None = None
+) -> LargeGroups:
+    """List ``at_most`` groups with more than ``above`` rows. A whole table always counts as one.
 
-    The list is bounded by ``piece_limit``. A group that misses it is smaller than all that
-    are on it, and therefore smaller than one task's even share of the rows.
+    By default the list is bounded by ``piece_limit``. A group that misses it is smaller than all
+    that are on it, and therefore smaller than one task's even share of the rows.
     """
-    spark = rows.sparkSession
-    sizes = aggregate(rows, by, "count(1) AS _rows")
-    top = sizes.orderBy(F.desc("_rows")).limit(piece_limit(spark) + 1).toArrow()
-    counts, least = top["_rows"].to_pylist(), LARGE_GROUP_ROWS.get(spark) if by else -1
-    n_large = min(sum(count > least for count in counts), piece_limit(spark))
-    keys = top[:n_large].append_column("_group", pa.array(range(n_large), pa.int32()))
-    return LargeGroups(
-        by, keys.drop_columns("_rows"), sum(counts[:n_large]), max(counts[n_large:], default=0)
-    )
+    if not by:
+        return LargeGroups(by, pa.table({"_group": [0]}), rows.count(), 0)
+    above = above or LARGE_GROUP_ROWS.get(rows.sparkSession)
+    at_most = at_most or piece_limit(rows.sparkSession)
+    # All small groups share an empty key, so only one row for them is ever gathered.
+    key = f"if(_rows > {above}, array(struct({', '.join(quoted(by))})), array())"
+    sizes = aggregate(rows, by, "count(1) AS _rows").selectExpr(f"{key} AS key", "_rows AS size")
+    largest_first = aggregate(sizes, ["key"], "max(size) AS size").orderBy(F.desc("size"))
+    found = largest_first.limit(at_most + 1).toArrow()
+    keys = pa.Table.from_struct_array(found["key"].combine_chunks().flatten()[:at_most])
+    listed, counts = keys.num_rows, found["size"].to_pylist()
+    numbered = keys.append_column("_group", pa.array(range(listed), pa.int32()))
+    return LargeGroups(by, numbered, sum(counts[:listed]), max(counts[listed:], default=0))
 
 
 def join_on(

@@ -24,14 +24,19 @@ from tallygrove.settings import LARGE_GROUP_ROWS, task_count
 from tallygrove.validation import require
 from tallygrove.workspace import checkpoint
 
+# Enough to keep most ranges within half of their intended size.
 _SAMPLES_PER_RANGE = 16
-_PAGE_BITS = 5
-_PAGE_CUTS = 2**_PAGE_BITS
-_TRIM_POOLS = 512
 
 # Even a group that is only just large is cut into about this many ranges.
 _LEAST_RANGES = 32
 
+# The cuts that one lookup page holds.
+_PAGE_BITS = 5
+_PAGE_CUTS = 2**_PAGE_BITS
+
+# About the square root of the most tasks that a scan can be expected to have.
+_TRIM_POOLS = 512
+
 
 def _with_sort_key(tagged: DataFrame, order_by: Sequence[str]) -> DataFrame:
     fields = ", ".join(f"{key} AS key_{number}" for number, key in enumerate(order_by))
@@ -65,6 +70,7 @@ def _locate(keyed: DataFrame, cuts: pa.Array) -> DataFrame:
     """
     schema = StructType().add("_range", IntegerType())
     schema.add("_page", ArrayType(keyed.schema["_key"].dataType))
+    # Rows of large groups start at the only page of the first level; all others stay NULL.
     located = with_expressions(keyed, _range="_group * 0")
     for level in reversed(range(math.ceil(len(cuts).bit_length() / _PAGE_BITS))):
         stride = _PAGE_CUTS**level

@@ -39,9 +39,9 @@ _FOREST = "random_forest"
 
 def csv_load_table(spark: SparkSession, csv_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the good lines into a typed table. Also writes the ``files_without_data``."""
-    store = CsvIngest(spark, output_folder(spark, out_dir), _COLUMNS).load(csv_dir).store
-    store.publish(files_without_data=store.read("files").where("n_good + n_bad = 0"))
-    return store.read("rows").drop("chunk")
+    ingest = CsvIngest(spark, output_folder(spark, out_dir), _COLUMNS).load(csv_dir)
+    ingest.store.publish(files_without_data=ingest.files_without_data())
+    return ingest.store.read("rows").drop("chunk")
 
 
 def csv_stream_ingest(spark: SparkSession, csv_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -63,7 +63,7 @@ def _verify_means(profile: DataFrame, rows: DataFrame) -> None:
     """Raise unless the streamed counts and means are those of one pass over all loaded rows."""
     batch = moments(to_long(rows, _FEATURES), "value", ["feature"]).where("n > 0")
     expected = batch.selectExpr("feature", "n AS n_all", "mean AS mean_all")
-    agree = "n = n_all AND abs(mean - mean_all) <= 1e-9 * (abs(mean) + std)"
+    agree = "n = n_all AND (mean = mean_all OR abs(mean - mean_all) <= 1e-9 * (abs(mean) + std))"
     differing = profile.join(expected, "feature", "full").where(f"({agree}) IS NOT TRUE").first()
     if differing is not None:
         raise RuntimeError(f"the streamed profile differs from a batch pass: {differing}")
@@ -157,7 +157,12 @@ def csv_train_compare_models(
     ingest.store.publish(**_forest_reports(trainer, training))
     fits = trainer.log().where("phase = 'fit'")
     return fits.selectExpr(
-        *("model", "chunk", "chunk_size", "memory_bytes", "chunk_accuracy", "cumulative_accuracy"),
+        "model",
+        "chunk",
+        "chunk_size",
+        "memory_bytes",
+        "chunk_accuracy",
+        "cumulative_accuracy",
         "scores.binary_f1 AS f1_score",
         "latest.rolling_accuracy",
         "holdout_accuracy",

@@ -22,9 +22,9 @@ WITH RECURSIVE nodes AS (
     SELECT *, coalesce(vote, if(kind = 'tree', -1, 0))::BIGINT AS prediction FROM votes
     QUALIFY row_number() OVER (
         PARTITION BY saved_model_id, sample_id ORDER BY n_votes DESC, vote) = 1
-), judged AS (
+), compared AS (
     SELECT saved_model_id, sample_id, chunk, prediction, n_votes::INT AS n_votes,
         coalesce(prediction = if(label_column = 'target', target, grade), false) AS correct
     FROM winners JOIN samples USING (sample_id)
 )
-SELECT * EXCLUDE (chunk) FROM judged
+SELECT * EXCLUDE (chunk) FROM compared

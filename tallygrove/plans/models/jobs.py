@@ -69,7 +69,13 @@ def tree_fit(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
     """Grow and save the exact tree of depth 10 for the target on all samples; list its nodes."""
     tree = DecisionTreeClassifier(FEATURES, "target")
     return _fit_and_save(tree, _samples(spark, data_dir), out_dir).nodes.selectExpr(
-        *(_NODE, "depth", "feature", "threshold", "n_rows", *_CLASS_COUNTS, "impurity"),
+        _NODE,
+        "depth",
+        "feature",
+        "threshold",
+        "n_rows",
+        *_CLASS_COUNTS,
+        "impurity",
         "if(feature IS NULL, majority, NULL) AS prediction",
     )
 
@@ -90,8 +96,13 @@ def tree_per_source(spark: SparkSession, data_dir: str, out_dir: str | None = No
     labelled = _samples(spark, data_dir).where("grade IS NOT NULL")
     summary = _fit_and_save(trees, labelled, out_dir).summary()
     return summary.selectExpr(
-        *("source_id", "n_labelled AS n_rows", "depth", "n_leaves"),
-        *("root_feature", "root_threshold", "accuracy"),
+        "source_id",
+        "n_labelled AS n_rows",
+        "depth",
+        "n_leaves",
+        "root_feature",
+        "root_threshold",
+        "accuracy",
     )
 
 
@@ -132,7 +143,9 @@ def batch_fit_predict(spark: SparkSession, data_dir: str, out_dir: str | None =
     tree = DecisionTreeClassifier(FEATURES, "target", max_depth=8, **ON_SCALED)
     chain = Chain([*impute_and_scale().steps, ("tree", tree)])
     predicted = _predict_later(_samples(spark, data_dir), chain, "target", folder).selectExpr(
-        *("sample_id", "target", "prediction"),
+        "sample_id",
+        "target",
+        "prediction",
         "coalesce(try_element_at(probability, 1L), 0D) AS probability",
     )
     results = publish(spark, folder, predictions=predicted)

@@ -121,11 +121,16 @@ def stream_model_monitor(
         "latest": RollingAccuracy(100, ["prediction_id"]),
     }
     return _report(stream, out_dir, metrics, by=_MODEL).selectExpr(
-        *(*_MODEL, "n", "accuracy", "rolling_accuracy"),
+        *_MODEL,
+        "n",
+        "accuracy",
+        "rolling_accuracy",
         "binary_precision AS precision_score",
         "binary_recall AS recall_score",
         "binary_f1 AS f1_score",
-        *("macro_precision", "macro_recall", "macro_f1"),
+        "macro_precision",
+        "macro_recall",
+        "macro_f1",
     )
 
 

@@ -18,7 +18,14 @@ from tallygrove.streaming.ledgers import MomentLedger
 
 _SOURCE_FEATURE = ["source_id", "feature"]
 _CELL_SUMMARY = (
-    *("n", "mean", "variance", "std", "median", "p90", "iqr", "skewness"),
+    "n",
+    "mean",
+    "variance",
+    "std",
+    "median",
+    "p90",
+    "iqr",
+    "skewness",
     "excess_kurtosis AS kurtosis",
 )
 _EMBEDDING_WIDTH = 64
@@ -37,9 +44,20 @@ def stat_describe(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the value of events is distributed for each event type."""
     events = read_table(spark, data_dir, "events")
     return summaries.describe(events, "value", ["event_type"]).selectExpr(
-        *("event_type", "n", "n_missing AS nan_count", "mean", "variance", "std"),
-        *("min_value", "max_value", "q25", "median", "q75", "iqr"),
-        *("skewness AS skew", "excess_kurtosis AS kurtosis"),
+        "event_type",
+        "n",
+        "n_missing AS nan_count",
+        "mean",
+        "variance",
+        "std",
+        "min_value",
+        "max_value",
+        "q25",
+        "median",
+        "q75",
+        "iqr",
+        "skewness AS skew",
+        "excess_kurtosis AS kurtosis",
     )
 
 
@@ -48,7 +66,13 @@ def stat_mean_variance_std(spark: SparkSession, data_dir: str) -> DataFrame:
     found = moments(_feature_values(spark, data_dir, "source_id"), "value", _SOURCE_FEATURE)
     return found.selectExpr(
         *_SOURCE_FEATURE,
-        *("n", "n_missing", "mean", "variance", "std", "sample_variance", "sample_std"),
+        "n",
+        "n_missing",
+        "mean",
+        "variance",
+        "std",
+        "sample_variance",
+        "sample_std",
         "if(n_missing = 0, mean, NULL) AS strict_mean",
         "if(n_missing = 0, variance, NULL) AS strict_variance",
     )

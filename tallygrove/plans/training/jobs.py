@@ -62,7 +62,11 @@ def stream_train_log(spark: SparkSession, data_dir: str, out_dir: str | None = N
         spark, data_dir, out_dir, tree, preparation=impute_and_scale(), metrics=metrics
     )
     return trainer.log().selectExpr(
-        *("chunk", "chunk_size", "memory_bytes", "chunk_accuracy", "cumulative_accuracy"),
+        "chunk",
+        "chunk_size",
+        "memory_bytes",
+        "chunk_accuracy",
+        "cumulative_accuracy",
         "scores.binary_precision AS precision_score",
         "scores.binary_recall AS recall_score",
         "scores.binary_f1 AS f1_score",
@@ -78,7 +82,12 @@ def stream_test_then_train(
     metrics = {"shared": ClassScores(averages=[], **_TARGET)}
     trainer = _train(spark, data_dir, out_dir, tree, metrics=metrics, test_then_train=True)
     return trainer.log().selectExpr(
-        *("chunk", "phase", "entry_no", "chunk_size", "chunk_accuracy", "cumulative_accuracy"),
+        "chunk",
+        "phase",
+        "entry_no",
+        "chunk_size",
+        "chunk_accuracy",
+        "cumulative_accuracy",
         "shared.accuracy AS shared_accuracy",
     )
 
@@ -107,7 +116,13 @@ def stream_tree_refit(spark: SparkSession, data_dir: str, out_dir: str | None =
     trainer = _train(spark, data_dir, out_dir, tree)
     versions = trainer.log().join(summarise_trees(trainer.nodes("tree"), ["version"]), "version")
     return versions.selectExpr(
-        *("chunk", "rows_seen", "n_classes", "depth", "n_leaves", "root_feature", "root_threshold"),
+        "chunk",
+        "rows_seen",
+        "n_classes",
+        "depth",
+        "n_leaves",
+        "root_feature",
+        "root_threshold",
         "accuracy AS history_accuracy",
     )
 
@@ -130,8 +145,13 @@ def stream_forest_refit(
     )
     versions = log.where("phase = 'fit'").join(sizes, "version").join(before, "version", "left")
     return versions.selectExpr(
-        *("chunk", "chunk_size", "rows_seen", "n_trees", "n_leaves"),
-        *("prior_accuracy", "chunk_accuracy"),
+        "chunk",
+        "chunk_size",
+        "rows_seen",
+        "n_trees",
+        "n_leaves",
+        "prior_accuracy",
+        "chunk_accuracy",
     )
 
 
@@ -198,6 +218,10 @@ def holdout_learning_curve(
     CsvExport(spark, f"{folder}/results").write(log)
     publish(spark, folder, timing=run_summaries(log, baseline="decision_tree"))
     return log.selectExpr(
-        *("model", "chunk", "chunk_size", "rows_seen AS samples_seen"),
-        *("memory_bytes", "holdout_accuracy"),
+        "model",
+        "chunk",
+        "chunk_size",
+        "rows_seen AS samples_seen",
+        "memory_bytes",
+        "holdout_accuracy",
     )

@@ -1,6 +1,8 @@
 """Numeric CSV files read line by line, so that a bad line can be set aside with its number.
 
 Line 1 of a file is its header, and no record spans lines. Large files are split as usual.
+A file that is delivered in a folder named like ``file_id=42`` gets that number. A long one may
+come in pieces, in any order, each in a subfolder that names its place, like ``first_line=5001``.
 """
 
 from collections.abc import Sequence
@@ -13,8 +15,8 @@ from tallygrove.operators.frames import aggregate, with_expressions
 from tallygrove.operators.joins import join_lookup
 from tallygrove.sources.tables import file_stream_reader
 
-# Files that are delivered in a folder named like file_id=42 get that number.
-_FILE_ID = r"/file_id=(-?[0-9]+)/[^/]*$"
+_FILE_ID = r"/file_id=(-?[0-9]+)/"
+_PIECE = r"/first_line=([0-9]+)/[^/]*$"
 
 LINE_KEYS = ("file_id", "file", "line_no")
 
@@ -25,7 +27,7 @@ def stream_lines(
     """The lines of all files below a folder as they land, to be given to ``number_lines``."""
     reader = file_stream_reader(spark, files_per_batch)
     return reader.text(folder, lineSep="\n", recursiveFileLookup=True).selectExpr(
-        "_metadata.file_path AS file", "_metadata.file_block_start AS block", "value AS line"
+        "_metadata.file_path AS path", "_metadata.file_block_start AS block", "value AS line"
     )
 
 
@@ -36,14 +38,18 @@ def number_lines(batch: DataFrame) -> DataFrame:
     lines within the block. A batch's blocks are fixed, which makes those ids repeatable. Only
     the number of lines in each block is shuffled, not the lines.
     """
-    block = ["file", "block"]
+    block = ["path", "block"]
     scanned = with_expressions(batch, _id="monotonically_increasing_id()")
     blocks = aggregate(scanned, block, "min(_id) AS _first", "count(1) AS _lines")
-    earlier = f"coalesce(sum(_lines) {over(['file'], ['block'], BEFORE_HERE)}, 0)"
+    earlier = f"coalesce(sum(_lines) {over(['path'], ['block'], BEFORE_HERE)}, 0)"
+    file_id, first_line = (
+        f"try_cast(regexp_extract(path, {literal(part)}) AS BIGINT)" for part in (_FILE_ID, _PIECE)
+    )
     offsets = blocks.selectExpr(
         *block,
-        f"try_cast(regexp_extract(file, {literal(_FILE_ID)}) AS BIGINT) AS file_id",
-        f"{earlier} + 1 - _first AS _offset",
+        f"{file_id} AS file_id",
+        f"regexp_replace(path, {literal(_PIECE)}, '') AS file",
+        f"coalesce({first_line}, 1) + {earlier} - _first AS _offset",
     )
     numbered = join_lookup(scanned, offsets, block)
     return numbered.selectExpr("file_id", "file", "_id + _offset AS line_no", "line")

@@ -72,7 +72,7 @@ def upload_cells(parsed: DataFrame, *keep: str) -> DataFrame:
 
 
 def infer_column_types(parsed: DataFrame) -> DataFrame:
-    """Judge each column of the accepted uploads: ``double`` if all present cells are numbers."""
+    """Type each column of the accepted uploads: ``double`` if all present cells are numbers."""
     present_cells = "array_compact(transform(records, _record -> _record[_i]))"
     columns = parsed.where("status = 'ok'").selectExpr(
         "upload_id",

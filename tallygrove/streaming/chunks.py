@@ -73,17 +73,20 @@ class ChunkedJob(StreamJob):
 
     def _learn_once(self, rows: DataFrame, source: str, batch_id: int) -> None:
         """Learn those chunks of a source's batch that no earlier attempt has committed."""
-        last_id, done = self.store.values.get(source, (batch_id, 0))
+        last_id, learned = self.store.values.get(source, (batch_id, []))
         if batch_id < last_id:
             return
-        done = done if batch_id == last_id else 0
+        learned = learned if batch_id == last_id else []
         with cached(rows):
             chunks = self._chunks(rows.drop(SOURCE_FILE)) if self._accepts(rows) else []
-            for group in self._groups(chunks[done:]):
-                done += len(group)
+            sizes = [chunk.size for chunk in chunks]
+            unchanged = sizes[: len(learned)] == learned
+            require(unchanged, f"chunks that {self.store.root} has learned have changed since")
+            for group in self._groups(chunks[len(learned) :]):
+                learned = sizes[: len(learned) + len(group)]
                 with self.store.transaction():
                     self._publish(group, self._learn(group))
-                    self.store.values[source] = [batch_id, done]
+                    self.store.values[source] = [batch_id, learned]
 
     def _groups(self, chunks: Sequence[Chunk]) -> list[Sequence[Chunk]]:
         size = self.chunks_per_commit

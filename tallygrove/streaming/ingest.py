@@ -18,7 +18,7 @@ class CsvIngest(StreamJob):
     """Append the good lines of CSV files to a typed table, and the others to a quarantine.
 
     The store gets three tables: ``rows`` with the numeric ``columns``, ``quarantine`` with each
-    bad ``line`` and its ``reason``, and ``files`` with ``n_good`` and ``n_bad`` for every file.
+    bad ``line`` and its ``reason``, and ``files`` with ``n_good`` and ``n_bad`` as they arrive.
     Lines also get a ``chunk``, which counts steps of ``chunk_lines`` within their file from 1.
 
     ``reject`` maps further reasons to SQL conditions on the columns. ``on_rows`` is called with
@@ -44,6 +44,11 @@ class CsvIngest(StreamJob):
         """Load the files below a folder that have not been loaded yet."""
         return self.run(stream_lines(self.spark, csv_dir, files_per_batch=files_per_batch))
 
+    def files_without_data(self) -> DataFrame:
+        """The files of which nothing but a header has arrived."""
+        files = aggregate(self.store.read("files"), ["file_id", "file"], "sum(n_good + n_bad) AS n")
+        return files.where("n = 0").drop("n")
+
     def _apply(self, rows: DataFrame) -> None:
         rejections = (f"if({test}, {literal(name)}, NULL)" for name, test in self.reject.items())
         reason = f"coalesce({', '.join(['reason', *rejections])})"

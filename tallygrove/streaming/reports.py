@@ -1,7 +1,6 @@
 """Result tables that are brought up to date after every batch."""
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -98,15 +97,14 @@ class RunningReport(_Report):
             for (name, metric), state in zip(self.metrics.items(), states)
         }
         if self.stacked:
-            return union_all(
-                with_expressions(r, metric=literal(name)) for name, r in results.items()
-            )
-        longest_first = sorted(results, key=lambda name: not self.metrics[name].result_keys)
-        return reduce(
-            lambda left,
-            right: join_on(left, right, self.by, "left"),
-            map(results.get, longest_first),
-        )
+            named = (with_expressions(rows, metric=literal(name)) for name, rows in results.items())
+            return union_all(named)
+        # A metric with several rows per group goes first, and the others repeat beside it.
+        first, *others = sorted(results, key=lambda name: not self.metrics[name].result_keys)
+        report = results[first]
+        for name in others:
+            report = join_on(report, results[name], self.by, "left")
+        return report
 
 
 class AggregateReport(_Report):

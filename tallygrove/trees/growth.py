@@ -18,13 +18,16 @@ from pyspark.sql import functions as F
 
 from tallygrove.functions.draws import hash_bucket
 from tallygrove.functions.expressions import literal
-from tallygrove.operators.frames import aggregate, small_frame, union_all, with_expressions
+from tallygrove.operators.frames import small_frame, union_all, with_expressions
+from tallygrove.operators.joins import LargeGroups, large_groups
 from tallygrove.settings import LARGE_GROUP_ROWS, SEARCHED_FEATURES, SUBTREE_CELLS
 from tallygrove.trees.rule import GrowthRule
 from tallygrove.trees.search import BestSplit, best_splits
 from tallygrove.trees.subtrees import Node, grow_subtrees, node_schema, node_table
 from tallygrove.workspace import checkpoint, new_folder
 
+_NAME = ["tree", "path"]
+
 # After this many levels the routed rows are written out, which ends their chain of joins.
 _STRETCH_LEVELS = 10
 
@@ -65,15 +68,13 @@ class _Stretch:
     All that it collects or broadcasts is a small multiple of the nodes that it searches.
     """
 
-    def __init__(self, plan: _Plan, rows: DataFrame, starts: pa.Table):
+    def __init__(self, plan: _Plan, rows: DataFrame, starts: LargeGroups):
         self._plan, self._spark, self._schema = plan, rows.sparkSession, node_schema(rows)
-        self._trees = starts["tree"]
-        self._places = [_Place(*start) for start in enumerate(starts["path"].to_pylist())]
+        self._trees = starts.keys["tree"]
+        self._places = [_Place(*start) for start in enumerate(starts.keys["path"].to_pylist())]
         self._settled: list[tuple[int, Node]] = []
-        self.open, self.small = list(range(len(starts))), []
-        numbers = self._lookup(self.open)
-        self._routed = rows.join(numbers, ["tree", "path"]).drop("tree", "path")
-        self.other_rows = rows.join(numbers, ["tree", "path"], "anti")
+        self._routed = starts.join(rows, "inner").withColumnRenamed("_group", "node").drop(*_NAME)
+        self.open, self.small = list(range(len(self._places))), []
 
     def split_level(self) -> None:
         """Search the open nodes, and move their rows down unless they have reached a leaf."""
@@ -167,22 +168,21 @@ class _TopLevels:
     def grow(self, rows: DataFrame) -> None:
         """Grow on from the nodes ``(tree, path)`` that the rows have reached."""
         plan = self._plan
-        sizes = aggregate(rows, ["tree", "path"], f"count(1) > {plan.subtree_rows} AS large")
-        listed = sizes.orderBy(F.desc("large")).limit(plan.most_open + 1).toArrow()
-        starts = listed.filter(listed["large"])
-        if starts.num_rows == 0:
+        large = large_groups(rows, _NAME, above=plan.subtree_rows, at_most=plan.most_open)
+        if not large:
             self.small_rows.append(rows)
-        elif starts.num_rows > plan.most_open:
-            self._grow_in_waves(rows, math.ceil(2 * sizes.where("large").count() / plan.most_open))
+        elif large.largest_other > plan.subtree_rows:
+            self._grow_in_waves(rows)
         else:
-            stretch = _Stretch(plan, rows, starts)
-            if starts.num_rows < listed.num_rows:
-                self.small_rows.append(stretch.other_rows)
-            self._grow_stretch(stretch)
+            if large.largest_other:
+                self.small_rows.append(large.join(rows, "anti"))
+            self._grow_stretch(_Stretch(plan, rows, large))
 
-    def _grow_in_waves(self, rows: DataFrame, waves: int) -> None:
+    def _grow_in_waves(self, rows: DataFrame) -> None:
         """Deal the nodes out to folders, so that each wave reads only its own rows."""
         spark, folder = rows.sparkSession, new_folder(rows.sparkSession, "waves")
+        n_large = rows.groupBy(_NAME).count().where(f"count > {self._plan.subtree_rows}").count()
+        waves = math.ceil(2 * n_large / self._plan.most_open)
         dealt = with_expressions(rows, wave=hash_bucket(f"{literal(folder)}, tree, path", waves))
         dealt.write.partitionBy("wave").parquet(folder)
         stored = spark.read.schema(dealt.schema).parquet(folder)

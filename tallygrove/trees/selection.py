@@ -71,12 +71,12 @@ def depth_profile(model: TreeModel, holdout: DataFrame, deepest: int) -> DataFra
         aggregate(reached, ["leaf", "label"], "count(1) AS n"),
         max_depth=f"explode(sequence(0, {deepest}))",
     )
-    judged = join_lookup(
+    predicted = join_lookup(
         with_expressions(stops, path="left(leaf, max_depth)"),
         model.nodes.select("path", "majority"),
         ["path"],
     )
     held_out = aggregate(
-        judged, ["max_depth"], "sum(if(label = majority, n, 0)) / sum(n) AS holdout_accuracy"
+        predicted, ["max_depth"], "sum(if(label = majority, n, 0)) / sum(n) AS holdout_accuracy"
     )
     return training.join(held_out, "max_depth", "left")

@@ -92,7 +92,7 @@ def run_sql(sql: str, folder: str | Path) -> pa.Table:
     """Run DuckDB SQL over the Parquet tables of a folder."""
     with duckdb.connect() as connection:
         for path in Path(folder).glob("*.parquet"):
-            # DuckDB would trust the files' statistics, which leave NaN out, and misjudge it.
+            # DuckDB would trust the files' statistics, which leave NaN out, and overlook it.
             connection.register(path.stem, pq.read_table(path))
         return connection.sql(sql).to_arrow_table()
 

@@ -92,6 +92,16 @@ def test_bad_lines_are_quarantined_and_files_without_data_reported(spark, tmp_pa
     assert records(store.read("files_without_data"), "file_id") == [(2,)]
 
 
+def test_the_pieces_of_a_file_may_land_in_any_order(spark, tmp_path):
+    for first_line, text in {3: "3,0,0,0,0\n4,0,0,0,0", 1: HEADER, 2: "2,0,0,0,0"}.items():
+        folder = tmp_path / "csv" / "file_id=8" / f"first_line={first_line}"
+        folder.mkdir(parents=True)
+        (folder / "piece.csv").write_text(text)
+        loaded = jobs.csv_load_table(spark, str(tmp_path / "csv"), tmp_path / "out")
+    assert records(loaded, "file_id", "line_no", "feature_1") == [(8, n, n) for n in (2, 3, 4)]
+    assert SnapshotFolder(spark, tmp_path / "out").read("files_without_data").isEmpty()
+
+
 def is_decimal(cell: str) -> bool:
     form = r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?"
     return bool(re.fullmatch(form, cell, re.ASCII)) and math.isfinite(float(cell))

@@ -337,6 +337,8 @@ def test_a_backfill_that_stops_goes_on_with_the_next_chunk(spark, tmp_path):
     for _ in range(2):
         log = trainer().backfill(ramp(spark)).log()
         assert records(log, "chunk", "rows_seen") == [(1, 2), (2, 4)]
+    with pytest.raises(ValueError, match="have changed"):
+        trainer().backfill(ramp(spark).where("x > 0"))
 
 
 def test_replays_change_nothing_and_a_reset_keeps_the_model(spark, tmp_path):
