@@ -62,7 +62,7 @@ class SnapshotFolder:
     def read(self, name: str) -> DataFrame:
         """The current rows of a table."""
         if name not in self.tables:
-            raise LookupError(f"{self.root} has no table {name!r}; it has {sorted(self.tables)}")
+            raise LookupError(f"{self.root} has no table {name!r} yet, only {sorted(self.tables)}")
         return self.tables[name].rows
 
     def new_path(self, name: str) -> str:

@@ -18,9 +18,10 @@ from tallygrove.validation import require_columns
 class StreamJob(ABC):
     """A job that folds batches of rows into the tables of its ``store``.
 
-    Feed it a stream with ``run`` or ``start``, or single DataFrames with ``update``. Empty
-    batches change nothing, and a batch that lacks one of ``required_columns`` is rejected.
-    Jobs that are given the same ``SnapshotFolder`` commit together.
+    Feed it a stream with ``run`` or ``start``, or single DataFrames with ``update``. An empty
+    batch changes nothing, except that the very first one creates the job's empty tables. A batch
+    that lacks one of ``required_columns`` is rejected. Jobs that are given the same
+    ``SnapshotFolder`` commit together.
     """
 
     output_mode = "append"
@@ -37,13 +38,14 @@ class StreamJob(ABC):
 
     @abstractmethod
     def _apply(self, rows: DataFrame) -> None:
-        """Make the changes that a non-empty batch causes. The caller commits them."""
+        """Make the changes that a batch causes. The caller commits them."""
 
     def update(self, rows: DataFrame) -> Self:
         """Fold in one DataFrame and commit."""
-        if self._accepts(rows):
+        if self._accepts(rows) or not self._has_started():
             with self.store.transaction():
                 self._apply(rows.drop(SOURCE_FILE))
+                self.store.values[f"started {type(self).__name__}"] = True
         return self
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
@@ -65,8 +67,13 @@ class StreamJob(ABC):
     def run(self, stream: DataFrame) -> Self:
         """Process all that has arrived since the last run, then stop."""
         self.start(stream, availableNow=True).awaitTermination()
+        if not self._has_started():
+            self.update(self.spark.createDataFrame([], stream.schema))
         return self
 
+    def _has_started(self) -> bool:
+        return f"started {type(self).__name__}" in self.store.values
+
     def _has_committed(self, batch_id: int) -> bool:
         return batch_id <= self.store.values.get("batch_id", -1)
 

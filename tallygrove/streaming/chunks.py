@@ -66,6 +66,10 @@ class ChunkedJob(StreamJob):
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         self._learn_once(batch, "stream", batch_id)
 
+    def _has_started(self) -> bool:
+        # Nothing can be learned from an empty batch, not even the first.
+        return True
+
     def _apply(self, rows: DataFrame) -> None:
         with cached(rows):
             for group in self._groups(self._chunks(rows)):

@@ -1,7 +1,6 @@
 """Result tables that are brought up to date after every batch."""
 
 from collections.abc import Mapping, Sequence
-from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,7 +8,6 @@ from tallygrove.functions.expressions import literal, quoted
 from tallygrove.operators.frames import to_long, union_all, with_expressions
 from tallygrove.operators.joins import join_lookup, join_on, measure
 from tallygrove.sources.snapshots import SnapshotFolder
-from tallygrove.sources.tables import SOURCE_FILE
 from tallygrove.streaming.accumulators import Accumulator, check_accumulators
 from tallygrove.streaming.base import StreamJob
 from tallygrove.validation import require
@@ -26,14 +24,6 @@ class _Report(StreamJob):
         """The report as of the last commit. Its files last until two more have been made."""
         return self.store.read("result")
 
-    def run(self, stream: DataFrame) -> Self:
-        super().run(stream)
-        if "result" not in self.store.tables:
-            no_rows = self.spark.createDataFrame([], stream.drop(SOURCE_FILE).schema)
-            with self.store.transaction():
-                self._apply(no_rows)
-        return self
-
 
 class RunningReport(_Report):
     """Keep accumulators for each group of ``by``, and upsert their results after each batch.

@@ -35,7 +35,7 @@ class StreamScorer(StreamJob):
         started = time.perf_counter()
         entry = [*_MODEL, self.chunk_column]
         counted = accuracy(self.models.predict(rows), entry, truth="label", prediction="prediction")
-        counts = measure(counted, predictions="sum(n)")
+        counts = measure(counted, predictions="greatest(sum(n), 1)")
         seconds_per_prediction = (time.perf_counter() - started) / counts.facts["predictions"]
 
         if "log" in self.store.tables:

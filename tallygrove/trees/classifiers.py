@@ -179,6 +179,7 @@ class DecisionTreeClassifier(IncrementalStep):
         layout = _Layout(first, names, self._subsets(rule, names))
         examples = self._examples(rows, layout, rule.seed)
         census = Census.take(examples, len(names))
+        require(bool(census.classes(first)), "the input has no labelled rows")
         sizes, cores = census.sizes.values(), rows.sparkSession.sparkContext.defaultParallelism
         if max(sizes) < cores * _ROWS_PER_CORE:
             examples = examples.repartition(cores)

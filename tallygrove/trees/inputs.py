@@ -91,9 +91,7 @@ class Census:
             sizes.update(dict.fromkeys(range(since, until + 1), n))
             if label is not None:
                 first_seen[label] = min(since, first_seen.get(label, since))
-        is_labelled = bool(first_seen) and min(first_seen.values()) == min(sizes)
-        require(is_labelled, "the input has no labelled rows")
-        require(min(first_seen) >= 0, f"labels must not be negative, got {min(first_seen)}")
+        require(min(first_seen, default=0) >= 0, "labels must not be negative")
         require(len(first_seen) <= MAX_CLASSES, f"a label may have at most {MAX_CLASSES} classes")
         return cls(dict(sorted(first_seen.items())), sizes)
 

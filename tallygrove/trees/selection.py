@@ -25,24 +25,23 @@ def best_splits(
     rule = GrowthRule(criterion)
     require_numeric(rows, features)
     labels = f"{class_index(rows, label)} AS label"
-    classes = Census.take(rows.selectExpr(labels, *ONLY_VERSION)).classes()
+    classes = Census.take(rows.selectExpr(labels, *ONLY_VERSION)).classes() or [0]
     values = feature_vector(rows, features, str(len(features)))
     # Each feature is searched as a node of its own, so that each gets a winner.
     cells = rows.selectExpr(labels, "1 AS weight", f"posexplode({values}) AS (node, value)")
-    by_node = search.best_splits(with_expressions(cells, position="0", zoom="0"), classes, rule)
-    found = [by_node[number] for number in range(len(features))]
-    top = max(split.best for split in found)
-    chosen = next(split for split in found if split.best >= top - TIE_TOLERANCE)
+    found = search.best_splits(with_expressions(cells, position="0", zoom="0"), classes, rule)
+    top = max((split.best for split in found.values()), default=0)
+    chosen = min((n for n, split in found.items() if split.best >= top - TIE_TOLERANCE), default=0)
     records = [
         {
-            "feature": feature,
+            "feature": features[number],
             "threshold": split.threshold,
             "gain": split.gain,
             "n_left": split.left[0],
             "n_right": split.total[0] - split.left[0],
-            "chosen": split is chosen,
+            "chosen": number == chosen,
         }
-        for feature, split in zip(features, found)
+        for number, split in sorted(found.items())
         if math.isfinite(split.gain)
     ]
     schema = (
