@@ -53,95 +53,122 @@ def node_table(trees: pa.Array, nodes: Sequence[Node], classes: Sequence[int]) -
     return pa.Table.from_pylist(records, _NODE_FIELDS).add_column(0, "tree", trees)
 
 
-def _level_splits(
-    columns: np.ndarray,
-    tallies: np.ndarray,
-    orders: np.ndarray,
-    node_of: np.ndarray,
-    totals: np.ndarray,
-    allowed: np.ndarray,
-    rule: GrowthRule,
-) -> tuple[np.ndarray, np.ndarray]:
-    """Each node's winning position, or -1, and threshold.
-
-    ``orders`` lists the rows of the level by each feature, and ``allowed`` says for each feature
-    which nodes may use it.
-    """
-    parent = rule.impurity(totals)
-    n_nodes = len(parent)
-    sizes = np.bincount(node_of.take(orders[0]), minlength=n_nodes)
-    best, leaders = np.full(n_nodes, -np.inf), []
-    for position in np.flatnonzero(allowed.any(axis=1)):
+class _Cuts(NamedTuple):
+    """Candidate splits, as one array for each of their properties."""
+
+    node: np.ndarray
+    position: np.ndarray
+    threshold: np.ndarray
+    gain: np.ndarray
+    smaller_child: np.ndarray
+
+
+class _Level:
+    """The rows of a subtree, each at a numbered node of the current level, or at -1 once done."""
+
+    def __init__(self, columns: np.ndarray, tallies: np.ndarray, rule: GrowthRule):
+        self._columns, self._tallies, self._rule = columns, tallies, rule
+        # Sorting the negated values backwards puts NaN first, on the left of every threshold.
+        self._orders = np.argsort(-columns, axis=1)[:, ::-1]
+        self._rows = np.arange(columns.shape[1])
+        self._node_of = np.zeros_like(self._rows)
+        self._count()
+
+    def _count(self) -> None:
+        nodes = self._node_of[self._rows]
+        self._sizes = np.bincount(nodes)
+        self.totals = np.stack([np.bincount(nodes, tally[self._rows]) for tally in self._tallies])
+
+    def _sorted_rows(self, position: int, nodes: np.ndarray) -> np.ndarray:
+        """The rows of some nodes, by node and then by one feature."""
         # A stable sort on small keys groups the rows by node in linear time, unwanted ones last.
-        nodes, order = np.flatnonzero(allowed[position]), orders[position]
+        n_nodes, order = len(self._sizes), self._orders[position]
         keys = np.full(n_nodes, n_nodes, dtype=np.min_scalar_type(n_nodes))
         keys[nodes] = nodes
-        ends = np.cumsum(sizes[nodes])
-        rows = order[np.argsort(keys[node_of[order]], kind="stable")[: ends[-1]]]
+        grouped = np.argsort(keys[self._node_of][order], kind="stable")
+        return order[grouped[: self._sizes[nodes].sum()]]
 
-        values, running = columns[position][rows], tallies.take(rows, axis=1)
-        running[:, ends[:-1]] -= totals[:, nodes[:-1]]
+    def _leading_cuts(self, position: int, nodes: np.ndarray) -> _Cuts:
+        """The cuts of one feature that tie for its best gain in each of some nodes."""
+        rows, ends = self._sorted_rows(position, nodes), np.cumsum(self._sizes[nodes])
+        values, totals = self._columns[position][rows], self.totals[:, nodes]
         rises = values[:-1] < values[1:]
         rises[ends[:-1] - 1] = False
         cuts = np.flatnonzero(rises)
         n_cuts = np.diff(np.searchsorted(cuts, ends), prepend=0)
-        left = running.cumsum(axis=1).take(cuts, axis=1)
-        right = np.repeat(totals[:, nodes], n_cuts, axis=1) - left
-        owner = np.repeat(nodes, n_cuts)
-        gain = rule.gain(np.repeat(parent[nodes], n_cuts), left, right)
-
-        np.maximum.at(best, owner, gain)
-        near = np.flatnonzero(gain >= np.repeat(best[nodes] - TIE_TOLERANCE, n_cuts))
-        split = np.full(near.size, position), values[cuts[near]], values[cuts[near] + 1]
-        leaders.append((owner[near], gain[near], np.minimum(left[0, near], right[0, near]), *split))
-
-    owner, gain, smaller_child, position, lower, upper = map(np.concatenate, zip(*leaders))
-    tied = np.flatnonzero(gain >= best[owner] - TIE_TOLERANCE)
-    winners = tied[np.unique(owner[tied], return_index=True)[1]]
-    winners = winners[rule.accepts(best[owner[winners]], smaller_child[winners])]
-    positions, thresholds = np.full(n_nodes, -1), np.full(n_nodes, np.nan)
-    positions[owner[winners]] = position[winners]
-    thresholds[owner[winners]] = midpoint(lower[winners], upper[winners])
-    return positions, thresholds
+
+        # Taking off a node's totals where the next begins restarts the running sums there.
+        steps = self._tallies.take(rows, axis=1).astype(float)
+        steps[:, ends[:-1]] -= totals[:, :-1]
+        left = steps.cumsum(axis=1).take(cuts, axis=1)
+        right = np.repeat(totals, n_cuts, axis=1) - left
+        gain = self._rule.gain(np.repeat(self._rule.impurity(totals), n_cuts), left, right)
+
+        node = np.repeat(nodes, n_cuts)
+        near = np.flatnonzero(gain >= self._best(node, gain)[node] - TIE_TOLERANCE)
+        threshold = midpoint(values[cuts[near]], values[cuts[near] + 1])
+        smaller_child = np.minimum(left[0, near], right[0, near])
+        return _Cuts(node[near], np.full(near.size, position), threshold, gain[near], smaller_child)
+
+    def _best(self, node: np.ndarray, gain: np.ndarray) -> np.ndarray:
+        best = np.full(len(self._sizes), -np.inf)
+        np.maximum.at(best, node, gain)
+        return best
+
+    def splits(self, allowed: np.ndarray) -> _Cuts:
+        """The splits that are carried out. ``allowed`` says which nodes may use each feature."""
+        by_feature = (
+            self._leading_cuts(position, np.flatnonzero(allowed[position]))
+            for position in np.flatnonzero(allowed.any(axis=1))
+        )
+        cuts = _Cuts(*map(np.concatenate, zip(*by_feature)))
+        best = self._best(cuts.node, cuts.gain)[cuts.node]
+        tied = np.flatnonzero(cuts.gain >= best - TIE_TOLERANCE)
+        first = tied[np.unique(cuts.node[tied], return_index=True)[1]]
+        accepted = first[self._rule.accepts(best[first], cuts.smaller_child[first])]
+        return _Cuts(*(column[accepted] for column in cuts))
+
+    def descend(self, splits: _Cuts) -> None:
+        """Move to the next level, where the children of split k are the nodes 2k and 2k + 1."""
+        split_of = np.full(len(self._sizes), -1)
+        split_of[splits.node] = np.arange(len(splits.node))
+        split = split_of[self._node_of[self._rows]]
+        goes_right = self._columns[splits.position[split], self._rows] > splits.threshold[split]
+        self._node_of[self._rows] = np.where(split < 0, -1, 2 * split + goes_right)
+        if (split < 0).any():
+            self._rows = self._rows[split >= 0]
+            going_on = (self._node_of >= 0)[self._orders]
+            self._orders = self._orders[going_on].reshape(len(self._columns), -1)
+        self._count()
 
 
 def _grow(
     columns: np.ndarray, tallies: np.ndarray, tree_no: int, root: str, rule: GrowthRule
 ) -> Iterator[Node]:
     """Every node from ``root`` down."""
-    width, n_rows = columns.shape
-    # Sorting the negated values backwards puts NaN first, on the left of every threshold.
-    orders = np.argsort(-columns, axis=1)[:, ::-1]
-    paths, rows, node_of = [root], np.arange(n_rows), np.zeros(n_rows, dtype=np.intp)
-    while paths:
-        totals = np.stack([np.bincount(node_of[rows], t[rows], len(paths)) for t in tallies])
-        splittable = rule.may_split(totals, len(paths[0]))
-        positions, thresholds = np.full(len(paths), -1), np.full(len(paths), np.nan)
-        if splittable.any():
-            if rows.size < orders.shape[1]:
-                orders = orders[(node_of >= 0)[orders]].reshape(width, -1)
-            allowed = np.tile(splittable & (rule.max_features is None), (width, 1))
-            if rule.max_features is not None:
-                for number in np.flatnonzero(splittable):
-                    allowed[rule.draw_features(width, tree_no, paths[number]), number] = True
-            positions, thresholds = _level_splits(
-                columns, tallies, orders, node_of, totals, allowed, rule
-            )
-        for node in map(Node, paths, totals.T.tolist(), positions.tolist(), thresholds.tolist()):
-            yield node if node.position >= 0 else Node(node.path, node.tallies)
-
-        splits, parents = positions >= 0, node_of[rows]
-        goes_right = columns[positions[parents], rows] > thresholds[parents]
-        node_of[rows] = np.where(splits, 2 * np.cumsum(splits) - 2, -1)[parents] + goes_right
-        rows = rows[splits[parents]]
-        paths = [path + side for path, split in zip(paths, splits) if split for side in "LR"]
+    level, paths, width = _Level(columns, tallies, rule), [root], len(columns)
+    while True:
+        nodes = list(map(Node, paths, level.totals.T.tolist()))
+        allowed = np.zeros((width, len(paths)), dtype=bool)
+        for number in np.flatnonzero(rule.may_split(level.totals, len(paths[0]))):
+            allowed[rule.draw_features(width, tree_no, paths[number]), number] = True
+        if not allowed.any() or (splits := level.splits(allowed)).node.size == 0:
+            yield from nodes
+            return
+        for number, position, threshold in zip(splits.node, splits.position, splits.threshold):
+            nodes[number] = nodes[number]._replace(position=position, threshold=threshold)
+        yield from nodes
+        level.descend(splits)
+        paths = [paths[number] + turn for number in splits.node for turn in "LR"]
 
 
 def _grow_group(group: pa.Table, rule: GrowthRule) -> pa.Table:
     values = group["values"].combine_chunks().flatten().to_numpy(zero_copy_only=False)
     columns = np.ascontiguousarray(values.reshape(group.num_rows, -1).T)
     labels = group["label"].fill_null(-1).to_numpy()
-    weights = group["weight"].to_numpy().astype(float)
+    weights = group["weight"].to_numpy()
+    # Narrow numbers stay in the processor's cache while they are read in every feature's order.
+    weights = weights.astype(np.min_scalar_type(weights.max()))
     classes = np.unique(labels[labels >= 0]).tolist()
     tallies = np.stack([weights, *(weights * (labels == label) for label in classes)])
     tree_no, root = group["tree"][0]["tree_no"].as_py(), group["path"][0].as_py()

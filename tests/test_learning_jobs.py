@@ -22,6 +22,7 @@ from tallygrove.sources.tables import FEATURES, read_table
 from tallygrove.streaming.accumulators import ClassScores, ConfusionMatrix, RocAuc
 from tallygrove.streaming.trainer import StreamTrainer
 from tallygrove.trees import DecisionTreeClassifier, RandomForestClassifier
+from tallygrove.workspace import in_parallel
 from tests import awkward_tables, brute_force
 from tests.brute_force import grow, labels_of, n_leaves, predict
 from tests.support import data_dir, deliver, frame, records
@@ -42,12 +43,27 @@ def by_chunk(samples: pd.DataFrame, label: str):
     return [(n, rows, labelled[labelled.chunk <= n]) for n, rows in labelled.groupby("chunk")]
 
 
-def run_in_two_sittings(spark, job, folder: Path):
-    """Stream the first chunk, stop, and resume with all others in one batch."""
-    for condition in (pc.field("chunk") == 1, pc.field("chunk") > 1):
-        deliver(folder, "samples", awkward_tables.table("samples").filter(condition))
-        found = job(spark, str(folder), folder / "out")
-    return records(found)
+@pytest.fixture(scope="module")
+def logs(spark, tmp_path_factory) -> dict:
+    """What each training job returns after the first chunk, a stop, and all other chunks."""
+    root = tmp_path_factory.mktemp("trained")
+
+    def run_twice(job) -> list[tuple]:
+        folder = root / job.__name__
+        for condition in (pc.field("chunk") == 1, pc.field("chunk") > 1):
+            deliver(folder, "samples", awkward_tables.table("samples").filter(condition))
+            found = job(spark, str(folder), folder / "out")
+        return records(found)
+
+    jobs = [
+        training.stream_train_log,
+        training.stream_train_raw_history,
+        training.stream_test_then_train,
+        training.stream_tree_refit,
+        training.stream_train_growing_categories,
+        training.stream_forest_refit,
+    ]
+    return dict(zip(jobs, in_parallel(spark, run_twice, jobs)))
 
 
 def assert_rows(found: list[tuple], expected: list[tuple]) -> None:
@@ -164,7 +180,7 @@ def test_a_forest_on_mixed_columns_predicts_held_out_grades(spark, tmp_path):
     assert sum(cell for *_, cell in records(reports.read("confusion"))) == n
 
 
-def test_the_training_log_equals_brute_force(spark, samples, tmp_path):
+def test_the_training_log_equals_brute_force(samples, logs):
     chunks, expected, history, guesses = by_chunk(samples, "target"), [], [], []
     preparations = brute_force.prepare_as_seen([matrix(rows) for _, rows, _ in chunks])
     for (number, rows, seen), prepare in zip(chunks, preparations):
@@ -177,10 +193,10 @@ def test_the_training_log_equals_brute_force(spark, samples, tmp_path):
         expected.append(
             (number, len(rows), 56 * len(rows), *accuracies, *scores, hits[-40:].mean())
         )
-    assert_rows(run_in_two_sittings(spark, training.stream_train_log, tmp_path), expected)
+    assert_rows(logs[training.stream_train_log], expected)
 
 
-def test_training_on_raw_history_equals_a_batch_fit_after_every_chunk(spark, samples, tmp_path):
+def test_training_on_raw_history_equals_a_batch_fit_after_every_chunk(samples, logs):
     expected, scores = [], []
     for number, rows, seen in by_chunk(samples, "target"):
         (prepare,), y = brute_force.prepare_as_seen([matrix(seen)]), labels_of(seen, "target")
@@ -190,10 +206,10 @@ def test_training_on_raw_history_equals_a_batch_fit_after_every_chunk(spark, sam
         accuracy = np.mean(rows.target == [leaf.majority for leaf in leaves])
         gaps = np.subtract.outer(np.array(scores)[y == 1], np.array(scores)[y == 0])
         expected.append((number, len(rows), len(seen), accuracy, (np.sign(gaps).mean() + 1) / 2))
-    assert_rows(run_in_two_sittings(spark, training.stream_train_raw_history, tmp_path), expected)
+    assert_rows(logs[training.stream_train_raw_history], expected)
 
 
-def test_scoring_before_learning_equals_brute_force(spark, samples, tmp_path):
+def test_scoring_before_learning_equals_brute_force(samples, logs):
     expected, hits, tree = [], {"score": [], "fit": []}, None
     for number, rows, seen in by_chunk(samples, "target"):
         for phase in ["score", "fit"] if tree else ["fit"]:
@@ -203,11 +219,11 @@ def test_scoring_before_learning_equals_brute_force(spark, samples, tmp_path):
             hits[phase] += own.tolist()
             accuracies = own.mean(), np.mean(hits[phase]), np.mean(hits["score"] + hits["fit"])
             expected.append((number, phase, len(expected) + 1, len(rows), *accuracies))
-    found = run_in_two_sittings(spark, training.stream_test_then_train, tmp_path)
+    found = logs[training.stream_test_then_train]
     assert_rows(found, sorted(expected))
 
 
-def test_every_version_of_a_refitted_tree_equals_brute_force(spark, samples, tmp_path):
+def test_every_version_of_a_refitted_tree_equals_brute_force(samples, logs):
     expected = []
     for number, _, seen in by_chunk(samples, "grade"):
         x, y = matrix(seen), labels_of(seen, "grade")
@@ -215,10 +231,10 @@ def test_every_version_of_a_refitted_tree_equals_brute_force(spark, samples, tmp
         shape = max(map(len, tree)), n_leaves(tree), FEATURES[tree[""].position], tree[""].threshold
         expected.append((number, len(y), len(set(y)), *shape, np.mean(predict(tree, x) == y)))
     assert expected[0][2] < expected[-1][2]
-    assert_rows(run_in_two_sittings(spark, training.stream_tree_refit, tmp_path), expected)
+    assert_rows(logs[training.stream_tree_refit], expected)
 
 
-def test_a_tree_on_growing_categories_equals_brute_force(spark, samples, tmp_path):
+def test_a_tree_on_growing_categories_equals_brute_force(samples, logs):
     expected = []
     for number, rows, seen in by_chunk(samples, "target"):
         columns = (seen[name] for name in ("colour", "size_code"))
@@ -231,13 +247,11 @@ def test_a_tree_on_growing_categories_equals_brute_force(spark, samples, tmp_pat
         accuracy = np.mean(predict(tree, x[-len(rows) :]) == rows.target)
         expected.append((number, len(seen), x.shape[1], n_leaves(tree), on_categories, accuracy))
     assert expected[1][2] < expected[-1][2] and expected[-1][4] > 0
-    found = run_in_two_sittings(spark, training.stream_train_growing_categories, tmp_path)
+    found = logs[training.stream_train_growing_categories]
     assert_rows(found, expected)
 
 
-def test_every_version_of_a_refitted_forest_equals_a_batch_fit(
-    spark, awkward_dir, samples, tmp_path
-):
+def test_every_version_of_a_refitted_forest_equals_a_batch_fit(spark, awkward_dir, samples, logs):
     labelled = read_table(spark, awkward_dir, "samples").where("target IS NOT NULL")
     forest = RandomForestClassifier(FEATURES, "target", id_columns=["sample_id"], seed=42)
     expected, model = [], None
@@ -248,7 +262,7 @@ def test_every_version_of_a_refitted_forest_equals_a_batch_fit(
         )
         leaves = model.nodes.where("feature IS NULL").count()
         expected.append((number, len(rows), len(seen), 10, leaves, prior, model.score(chunk)))
-    assert_rows(run_in_two_sittings(spark, training.stream_forest_refit, tmp_path), expected)
+    assert_rows(logs[training.stream_forest_refit], expected)
 
 
 def holdout_accuracies(x, y, n_training: int, chunk_size: int, **options) -> list[float]:
