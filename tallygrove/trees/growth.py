@@ -101,6 +101,7 @@ class _Stretch:
         return checkpoint(self._spark.createDataFrame(table, self._schema).coalesce(1))
 
     def save_rows(self) -> None:
+        """Write the routed rows out, so that reading them takes no more joins."""
         self._routed = checkpoint(self._routed)
 
     def rows_at(self, numbers: Sequence[int]) -> DataFrame:
@@ -138,9 +139,8 @@ class _Stretch:
         sides = {"L": split.left, "R": split.total - split.left}
         smaller_child = min(weight for _, weight, *_ in sides.values())
         node = Node(place.path, split.total[1:])
-        if not (
-            rule.may_split(node.tallies, len(node.path)) and rule.accepts(split.best, smaller_child)
-        ):
+        may_split = rule.may_split(node.tallies, len(node.path))
+        if not (may_split and rule.accepts(split.best, smaller_child)):
             self._settled.append((place.start, node))
             return None
         step = {"position": split.position, "threshold": split.threshold}

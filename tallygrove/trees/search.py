@@ -31,6 +31,9 @@ from tallygrove.workspace import cached
 # A bin holds the values that agree in their leading bits, so it needs no knowledge of their range.
 _FIRST_BITS, _FURTHER_BITS, _ALL_BITS = 7, 8, 53
 
+# A node in a feature's tail holds few of its rows but a wide range, so zooming in must end.
+_MOST_ZOOM = 6
+
 # A span ends at a longer gap between promising bins, and before it outgrows one task.
 _LONGEST_GAP, _LONGEST_SPAN = 16, 1024
 
@@ -65,11 +68,11 @@ def _rate_bins(bins: pa.Table, spans: Sequence[dict], rule: GrowthRule) -> pa.Ta
     inside = bins["tallies"].combine_chunks().flatten().to_numpy().reshape(len(bins), -1).T
     span = spans[bins["span"][0].as_py()] if spans else None
     start, total = (span["before"], span["total"]) if span else ([0], inside.sum(axis=1))
-    left = np.c_[start] + inside.cumsum(axis=1)
-    right = np.c_[total] - left
+    left = np.reshape(start, (-1, 1)) + inside.cumsum(axis=1)
+    right = np.reshape(total, (-1, 1)) - left
 
     next_low = np.append(low[1:], np.nan)
-    gains = rule.gain(rule.impurity(np.c_[total][1:]), left[1:], right[1:])
+    gains = rule.gain(rule.impurity(np.array(total[1:])), left[1:], right[1:])
     gains[~(high < next_low)] = -np.inf
     # A cut that is no better than a lower one can never win. The first always stays, as a
     # finding that reports the totals.
@@ -151,7 +154,7 @@ def best_splits(
     """
     spark = cells.sparkSession
     task_rows, cores = LARGE_GROUP_ROWS.get(spark), spark.sparkContext.defaultParallelism
-    bits = _ALL_BITS if few_values else f"least({_FIRST_BITS} + zoom, {_ALL_BITS})"
+    bits = _ALL_BITS if few_values else f"{_FIRST_BITS} + least(zoom, {_MOST_ZOOM})"
     cells = cells.selectExpr("* EXCEPT (zoom)", "0 AS span", f"{bits} AS bits")
     best, cuts, spans = defaultdict(lambda: -math.inf), [], []
 

@@ -197,6 +197,14 @@ def test_a_tree_of_many_distributed_levels_survives_its_checkpoint(spark):
     assert shape_of(model) == expected_shape(brute_force.grow(x, y, max_depth=None))
 
 
+def test_a_level_with_more_nodes_than_one_search_takes_is_grown_in_waves(spark):
+    x, y = awkward_examples(seed=8)
+    with distributed(spark, 10), session_settings(spark, {settings.SEARCHED_FEATURES.key: 4}):
+        model = DecisionTreeClassifier(FEATURES, "label", max_depth=3).fit(labelled(spark, x, y))
+    assert shape_of(model) == expected_shape(brute_force.grow(x[:, :2], y, max_depth=3))
+    assert model.nodes.where("depth = 2 AND feature IS NOT NULL").count() > 2
+
+
 def test_an_undersized_child_makes_a_leaf_instead_of_another_split(spark):
     rows = labelled(spark, [0, 1, 2, 3], [0, 1, 1, 1])
     model = DecisionTreeClassifier(["f0"], "label", min_samples_leaf=2, classes=[7]).fit(rows)
