@@ -31,7 +31,7 @@ _SAMPLES_PER_RANGE = 16
 _LEAST_RANGES = 32
 
 # The cuts that one lookup page holds.
-_PAGE_BITS = 5
+_PAGE_BITS = 9
 _PAGE_CUTS = 2**_PAGE_BITS
 
 # About the square root of the most tasks that a scan can be expected to have.

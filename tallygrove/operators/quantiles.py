@@ -46,7 +46,7 @@ def array_quantiles(values: str, quantiles: Mapping[str, float]) -> list[str]:
 def _wanted_ranges(ranged: DataFrame, levels: Iterable[float]) -> DataFrame:
     """Of each large group keep only the ranges that hold a wanted rank, as value counts."""
     ranks = (_rank("_overall_n", level) for level in levels)
-    wanted = (f"(ceil({r}) >= _before_n AND floor({r}) < _before_n + _within_n)" for r in ranks)
+    wanted = (f"({r} > _before_n - 1 AND {r} < _before_n + _within_n)" for r in ranks)
     kept = ranged.where(" OR ".join(["_group IS NULL", "_overall_n = 0", *wanted]))
     keys = [name for name in ranged.columns if name not in ("n", "n_missing")]
     return aggregate(kept, keys, "sum(n) AS n", "sum(n_missing) AS n_missing")
@@ -57,14 +57,14 @@ def _from_ranks(ranged: DataFrame, quantiles: Mapping[str, float], by: Sequence[
     amounts = ["n", "n_missing"]
     if ordering.is_split(ranged):
         ranged = _wanted_ranges(ordering.with_range_totals(ranged, amounts), quantiles.values())
-    results = [f"coalesce(max({name}_total), 0) AS {name}" for name in amounts]
-    for name, level in quantiles.items():
-        rank = _rank("n_total", level)
-        lower = f"max(if(n > 0 AND n_so_far - n <= floor({rank}), _value, NULL))"
-        upper = f"min(if(n_so_far > ceil({rank}), _value, NULL))"
-        between = interpolate(lower, upper, _rank("max(n_total)", level))
-        results.append(f"{between} AS {quote(name)}")
-    return aggregate(ordering.accumulate(ranged, by, ["_value"], amounts), by, *results)
+    aggregates, results = [f"coalesce(max({name}_total), 0) AS {name}" for name in amounts], []
+    for number, (name, level) in enumerate(quantiles.items()):
+        rank, lower, upper = _rank("n_total", level), f"_lower_{number}", f"_upper_{number}"
+        aggregates.append(f"min(if(n_so_far > {rank}, _value, NULL)) AS {lower}")
+        aggregates.append(f"min(if(n_so_far - 1 >= {rank}, _value, NULL)) AS {upper}")
+        results.append(f"{interpolate(lower, upper, _rank('n', level))} AS {quote(name)}")
+    found = aggregate(ordering.accumulate(ranged, by, ["_value"], amounts), by, *aggregates)
+    return found.selectExpr(*quoted(by), *amounts, *results)
 
 
 def _from_arrays(values: DataFrame, quantiles: Mapping[str, float], by: Sequence[str]) -> DataFrame:

@@ -38,7 +38,7 @@ def test_running_totals_equal_a_loop_for_any_kind_of_key(spark, both_plans):
     ]
 
 
-@pytest.mark.parametrize("n_rows", [0, 1, 2, 62, 64, 66, 2048, 2500])
+@pytest.mark.parametrize("n_rows", [0, 1, 2, 64, 1022, 1024, 1026, 2048, 2500])
 def test_rows_are_numbered_whatever_the_number_of_ranges(spark, tiny_limits, monkeypatch, n_rows):
     monkeypatch.setattr(ordering, "piece_limit", lambda spark: 10_000)
     numbered = ordering.number_rows(spark.range(n_rows), ["-id"])
