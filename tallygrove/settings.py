@@ -3,6 +3,8 @@
 Each one is a Spark SQL setting, so it can be changed with ``--conf`` or ``spark.conf.set``.
 """
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -36,3 +38,19 @@ def task_count(spark: SparkSession) -> int:
     """How many tasks a shuffle needs to occupy the cluster."""
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return max(configured, spark.sparkContext.defaultParallelism)
+
+
+@contextmanager
+def session_settings(spark: SparkSession, values: Mapping[str, str | int]) -> Iterator[None]:
+    """Change settings of the session for the length of a block."""
+    earlier = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in earlier.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

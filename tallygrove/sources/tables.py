@@ -63,10 +63,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str, *, spread: bool =
     """
     path = f"{data_dir}/{name}.parquet"
     rows = spark.read.schema(SCHEMAS[name]).parquet(path)
+    return spread_small(rows, path) if spread else rows
+
+
+def spread_small(rows: DataFrame, path: str) -> DataFrame:
+    """Deal the rows read from a path out to all cores, if its files are too small to do that."""
+    spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    if spread and Files(spark, path).size(path) < cores * _BYTES_PER_CORE:
-        return rows.repartition(cores)
-    return rows
+    small = Files(spark, path).size(path) < cores * _BYTES_PER_CORE
+    return rows.repartition(cores) if small else rows
 
 
 def file_stream_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:

@@ -1,8 +1,9 @@
 import pytest
 
 from tallygrove.session import local_session
+from tallygrove.settings import session_settings
 from tests import awkward_tables
-from tests.support import TINY_LIMITS, session_settings
+from tests.support import TINY_LIMITS
 
 
 @pytest.fixture(scope="session")

@@ -4,7 +4,6 @@ import math
 import os
 from collections.abc import Callable, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -29,6 +28,8 @@ TINY_LIMITS = {
 
 
 def data_dir(size: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise LookupError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / size)
 
 
@@ -61,21 +62,6 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
-@contextmanager
-def session_settings(spark: SparkSession, values: dict):
-    earlier = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in earlier.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def run_ahead(request, check: Callable[[str], object]) -> dict[str, Future]:
     """Run a check for the ``name`` of every selected test that uses a fixture, side by side.
 

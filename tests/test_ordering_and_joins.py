@@ -11,8 +11,8 @@ import pytest
 from tallygrove.operators import ordering, sampling
 from tallygrove.operators.joins import join_lookup, large_groups, measure, with_each
 from tallygrove.plans.preparation.jobs import assign_batches_shuffled, bootstrap_sample
-from tallygrove.settings import LARGE_GROUP_ROWS
-from tests.support import TINY_LIMITS, data_dir, frame, physical_plan, records, session_settings
+from tallygrove.settings import LARGE_GROUP_ROWS, session_settings
+from tests.support import TINY_LIMITS, data_dir, frame, physical_plan, records
 
 
 def test_running_totals_equal_a_loop_for_any_kind_of_key(spark, both_plans):

@@ -9,12 +9,13 @@ from pyspark.ml import Pipeline
 from tallygrove import settings
 from tallygrove.features import NotFittedError, StandardScaler, load_model, save_model
 from tallygrove.operators.frames import with_expressions
+from tallygrove.settings import session_settings
 from tallygrove.sources.tables import SCHEMAS, read_table, stream_table
 from tallygrove.streaming.preparation import append_stream
 from tallygrove.trees import DecisionTreeClassifier, RandomForestClassifier, SavedModels
 from tallygrove.trees.rule import GrowthRule
 from tests import brute_force
-from tests.support import NAN, frame, records, session_settings
+from tests.support import NAN, frame, records
 
 FEATURES = ["f0", "f1"]
 
