@@ -204,9 +204,10 @@ class NeighbourIndex:
         require(0 < target_recall <= 1, "the target recall must be above 0 and at most 1")
         checked, dimension = checked_vectors(rows, id_column, vector_column)
         # Ties go to the smaller id, so only k + 1 copies of a vector can ever be an answer.
-        copy_number = F.dense_rank().over(Window.partitionBy(digest("vector")).orderBy("id"))
-        answers = checked.dropna().withColumn("copy", copy_number).where(f"copy <= {k + 1}")
-        vectors = staged(answers.drop("copy"))
+        keyed = checked.dropna().withColumn("digest", digest("vector"))
+        copy_number = F.dense_rank().over(Window.partitionBy("digest").orderBy("id"))
+        answers = keyed.withColumn("copy", copy_number).where(f"copy <= {k + 1}")
+        vectors = staged(answers.dropDuplicates(["digest", "id"]).select("id", "vector"))
         bits = round(math.log2(max(vectors.count() / bucket_rows, 2)))
         hashing = CrossPolytopeHash(dimension, bits, tables, seed)
         sample = sample_rows(vectors, sample_size, seed)
