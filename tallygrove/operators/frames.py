@@ -1,6 +1,7 @@
 """Small reshaping steps that most operators share."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import count
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,12 @@ def with_expressions(rows: DataFrame, /, **expressions: str) -> DataFrame:
     return rows.withColumns({name: F.expr(text) for name, text in expressions.items()})
 
 
+def free_names(stem: str, *frames: DataFrame) -> Iterator[str]:
+    """Column names that none of the frames uses."""
+    used = {name.lower() for frame in frames for name in frame.columns}
+    return (name for number in count() if (name := f"_{stem}_{number}") not in used)
+
+
 def count_reached(
     rows: DataFrame, name: str, steps: int, reached: Callable[[str], str]
 ) -> DataFrame:
