@@ -8,4 +8,5 @@ The rest of the library does not depend on this package. Its operators share the
   columns alone, whatever they are called.
 - An empty table gives an empty result with the usual columns.
 - Intermediate tables are written under ``spark.checkpoint.dir``, so they outlive any executor.
+- Unless the session sets ``spark.sql.execution.arrow.maxBytesPerBatch``, it is set to 4 MiB.
 """

@@ -19,6 +19,7 @@ from tallygrove.llm.tables import column, with_fields
 from tallygrove.llm.texts import (
     SPACE,
     Letters,
+    bound_batches,
     owners_of,
     pieces,
     piecewise,
@@ -86,6 +87,7 @@ def _document_frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
 
 
 def _inverse_frequencies(labelled: DataFrame) -> np.ndarray:
+    bound_batches(labelled.sparkSession)
     partial = labelled.select("text").mapInArrow(_document_frequencies, "feature LONG, texts LONG")
     found = aggregate(partial, ["feature"], "sum(texts) AS texts").toArrow()
     texts = np.zeros(_FEATURES + 1)

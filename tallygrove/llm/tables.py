@@ -1,11 +1,10 @@
 """Reading corpus tables, and steps on whole tables that the operators share."""
 
-import itertools
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallygrove.functions.expressions import quote
+from tallygrove.operators.frames import free_names
 from tallygrove.operators.joins import join_lookup, measure
 from tallygrove.settings import session_settings
 from tallygrove.sources.snapshots import StoredTable
@@ -47,9 +46,7 @@ def staged(rows: DataFrame) -> DataFrame:
 
 def free_name(rows: DataFrame, stem: str) -> str:
     """A column name that the rows do not use."""
-    used = {name.lower() for name in rows.columns}
-    names = (f"_{stem}_{number}" for number in itertools.count())
-    return next(name for name in names if name not in used)
+    return next(free_names(stem, rows))
 
 
 def with_fields(rows: DataFrame, record: Column, replacing: str | None = None) -> DataFrame:

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
@@ -16,6 +16,9 @@ from tallygrove.llm.tables import column
 WORD = r"[^\x20\x09-\x0D]+"
 SPACE = ord(" ")
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 1 << 22
+
 # The arrays derived from a piece are some tens of times as large as its text.
 _PIECE_BYTES = 1 << 19
 PIECE_ROWS = 4096
@@ -32,6 +35,12 @@ def whole_text(name: str) -> Column:
     return F.coalesce(F.make_valid_utf8(column(name).cast("string")), F.lit(""))
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Keep what Spark hands to Python at a time small, unless the session says how much."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def pieces(values: pa.Array, size: int = _PIECE_BYTES) -> Iterator[slice]:
     """Cut texts or lists into runs of about ``size`` bytes or items. No value is ever cut."""
     length = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
@@ -44,17 +53,35 @@ def pieces(values: pa.Array, size: int = _PIECE_BYTES) -> Iterator[slice]:
         start = stop
 
 
-def piecewise(compute: Callable[..., pa.Array], result: DataType | str) -> Callable[..., Column]:
+def piecewise(
+    compute: Callable[..., pa.Array], result: DataType | str, size: int = _PIECE_BYTES
+) -> Callable[..., Column]:
     """A column function that calls ``compute`` on pieces, sized by its first argument."""
+    bound_batches(SparkSession.active())
 
     def in_pieces(*arrays: pa.Array) -> pa.Array:
-        parts = list(pieces(arrays[0])) or [slice(0, 0)]
+        parts = list(pieces(arrays[0], size)) or [slice(0, 0)]
         return pa.concat_arrays([compute(*(array[part] for array in arrays)) for part in parts])
 
     # The mark keeps Spark from running the function again for a filter on its result.
     return F.arrow_udf(in_pieces, result).asNondeterministic()
 
 
+def per_worker[Source, Tool](
+    spark: SparkSession, source: Source, build: Callable[[Source], Tool]
+) -> Callable[[], Tool]:
+    """Broadcast a vocabulary or model. Each worker builds its tool once, and keeps it."""
+    shared = spark.sparkContext.broadcast({"source": source})
+
+    def tool():
+        kept = shared.value
+        if "tool" not in kept:
+            kept["tool"] = build(kept["source"])
+        return kept["tool"]
+
+    return tool
+
+
 def record(**fields: pa.Array | np.ndarray) -> pa.StructArray:
     return pa.StructArray.from_arrays(list(fields.values()), names=list(fields))
 
