@@ -211,10 +211,14 @@ class JaccardJoin:
         postings = postings.withColumn("rest", F.expr("shared - position"))
         return staged(postings.drop("prefix", "position"))
 
+    def _reaches(self, overlap: str, other_size: str) -> str:
+        """Whether so many common shingles link a set of this ``size`` with one of another."""
+        top, bottom = self._least.as_integer_ratio()
+        return f"{overlap} * {top + bottom} >= (size + {other_size}) * {top}"
+
     def _filtered(self, postings: DataFrame, others: DataFrame, wanted: str) -> DataFrame:
         """The pairs of groups that could be linked, if the shingle were their first common one."""
-        top, bottom = self._least.as_integer_ratio()
-        possible = f"least(rest, other_rest) * {top + bottom} >= (size + other_size) * {top}"
+        possible = self._reaches("least(rest, other_rest)", "other_size")
         renamed = others.toDF(*(f"other_{name}" for name in others.columns))
         met = postings.join(renamed, F.expr(f"shingle = other_shingle AND {possible} AND {wanted}"))
         return met.select("team", "other_team", "other_head").distinct()
@@ -225,18 +229,14 @@ class JaccardJoin:
         return pairs.join(listed, "team").join(listed.toDF("other_team", "other"), "other_team")
 
     def _verified(self, pairs: DataFrame) -> DataFrame:
-        top, bottom = self._least.as_integer_ratio()
-        sets = self._sets.select("node", "shingles")
-        both = pairs.join(sets, "node").join(sets.toDF("other", "other_shingles"), "other")
+        sets = self._sets.select("node", "size", "shingles")
+        others = sets.toDF("other", "other_size", "other_shingles")
         # The generator keeps Spark from intersecting again for the filter.
-        sizes = both.selectExpr(
-            "node",
-            "other",
-            "bigint(size(shingles)) + size(other_shingles) AS total",
-            "stack(1, bigint(size(array_intersect(shingles, other_shingles)))) AS common",
+        common = "stack(1, bigint(size(array_intersect(shingles, other_shingles)))) AS common"
+        both = pairs.join(sets, "node").join(others, "other").selectExpr("*", common)
+        return both.where(self._reaches("common", "other_size")).selectExpr(
+            "node", "other", "common / (size + other_size - common) AS similarity"
         )
-        linked = sizes.where(f"common * {bottom} >= (total - common) * {top}")
-        return linked.selectExpr("node", "other", "common / (total - common) AS similarity")
 
     def _leader_links(self) -> DataFrame:
         """Verify each set against the most typical owner of every shingle in its prefix.
@@ -255,10 +255,16 @@ class JaccardJoin:
         members = with_component(self._prefixes, labels, "node", "component")
         members = staged(members.withColumn("team", digest("team", "component")))
         postings = self._postings(members)
-        owners = postings.groupBy("shingle", "component").count()
-        largest = "max_by(component, struct(count, component)) AS largest"
-        contests = aggregate(owners, ["shingle"], largest, "count(1) AS rivals")
-        contested = staged(postings.join(staged(contests.where("rivals > 1")), "shingle"))
+        owners = aggregate(postings, ["shingle", "component"], "count(1) AS n", "min(size) AS size")
+        contests = aggregate(
+            owners,
+            ["shingle"],
+            "max_by(component, struct(n, component)) AS largest",
+            "count(1) AS rivals",
+            "min(size) AS least_size",
+        )
+        contested = postings.join(staged(contests.where("rivals > 1")), "shingle")
+        contested = staged(contested.where(self._reaches("rest", "least_size")))
         # Leaving the largest component out of one side keeps its members from meeting at all.
         pairs = self._filtered(
             contested.where("component <> largest"),
