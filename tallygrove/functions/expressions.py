@@ -11,6 +11,9 @@ UP_TO_HERE = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 BEFORE_HERE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 WHOLE_GROUP = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
+# The significant bits of a double.
+ALL_BITS = 53
+
 
 def quote(name: str) -> str:
     """A column name as an identifier."""
@@ -52,6 +55,16 @@ def finite(expression: str) -> str:
     return f"if(abs({expression}) < DOUBLE('inf'), {expression}, NULL)"
 
 
+def leading_bits(value: str, bits: int | str) -> str:
+    """A double rounded to its leading bits, which bins values in order without knowing their range.
+
+    This is Veltkamp's splitting. Values that it would overflow on stay as they are.
+    """
+    shifted = f"{value} * (shiftleft(1L, {ALL_BITS} - {bits}) + 1)"
+    unrounded = f"{bits} = {ALL_BITS} OR abs({value}) > {literal(2.0**970)}"
+    return f"if({unrounded}, {value}, {shifted} - ({shifted} - {value}))"
+
+
 def over(partition: Sequence[str], order_by: Sequence[str] = (), frame: str = "") -> str:
     """A window clause, from column names to partition by and expressions to order by."""
     partition_clause = f"PARTITION BY {', '.join(quoted(partition))}" if partition else ""

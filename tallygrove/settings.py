@@ -33,6 +33,9 @@ SUBTREE_CELLS = Setting("spark.tallygrove.subtreeCells", 8_000_000)
 # The most features, counted over all nodes, that one split search looks at together.
 SEARCHED_FEATURES = Setting("spark.tallygrove.searchedFeatures", 200_000)
 
+# Into how many buckets a new stream job hashes the keys of its state and its results.
+STATE_BUCKETS = Setting("spark.tallygrove.stateBuckets", 16)
+
 
 def task_count(spark: SparkSession) -> int:
     """How many tasks a shuffle needs to occupy the cluster."""

@@ -1,0 +1,75 @@
+"""Tables that are updated by key, at the cost of the buckets that an update touches."""
+
+from collections.abc import Collection, Sequence
+from dataclasses import replace
+
+from pyspark.sql import DataFrame
+
+from tallygrove.functions.draws import hash_bucket
+from tallygrove.functions.expressions import quoted
+from tallygrove.operators.frames import with_expressions
+from tallygrove.operators.joins import Measured, join_on, measure
+from tallygrove.settings import STATE_BUCKETS
+from tallygrove.sources.snapshots import SnapshotFolder, StoredTable
+
+
+def _bucket_of(path: str) -> int:
+    return int(path.rpartition("=")[2])
+
+
+class Buckets:
+    """Keeps tables of a store in one folder for each hash bucket of their ``keys``.
+
+    They read like any other table. The number of buckets is fixed when a store first uses them.
+    """
+
+    def __init__(self, store: SnapshotFolder, keys: Sequence[str]):
+        self.store, self.keys = store, keys
+
+    @property
+    def _count(self) -> int:
+        return self.store.values.get("buckets") or STATE_BUCKETS.get(self.store.spark)
+
+    @property
+    def number(self) -> str:
+        """The bucket of a row, as an expression."""
+        return hash_bucket(", ".join(quoted(self.keys)), self._count) if self.keys else "0"
+
+    def numbers_of(self, rows: DataFrame) -> list[int]:
+        """The buckets that some rows fall into."""
+        return rows.selectExpr(f"collect_set({self.number})").first()[0]
+
+    def touched_by(self, rows: DataFrame) -> Measured:
+        """The distinct keys of some rows, with the list of their ``buckets`` as a fact."""
+        if not self.keys:
+            return Measured(rows.select(), {"bytes": 0, "buckets": [0]})
+        keys = rows.select(quoted(self.keys)).distinct()
+        return measure(keys, buckets=f"collect_set({self.number})")
+
+    def read(self, name: str, buckets: Collection[int]) -> DataFrame:
+        """The rows in some buckets of a table."""
+        table = self.store.tables[name]
+        return replace(table, paths=tuple(p for p in table.paths if _bucket_of(p) in buckets)).rows
+
+    def with_stored(self, name: str, buckets: Collection[int], rows: DataFrame) -> DataFrame:
+        """The rows, together with those in some buckets of a table if it exists."""
+        return self.read(name, buckets).unionByName(rows) if name in self.store.tables else rows
+
+    def replace(self, name: str, buckets: Collection[int], rows: DataFrame) -> None:
+        """Make the rows the whole content of those buckets at the next commit."""
+        store, folder = self.store, self.store.new_path(name)
+        placed = with_expressions(rows, _bucket=self.number).hint("rebalance", "_bucket")
+        placed.write.partitionBy("_bucket").parquet(folder)
+        written = [f"{folder}/{part}" for part in store.files.names(folder) if "=" in part]
+        earlier = store.tables[name].paths if name in store.tables else ()
+        kept = [path for path in earlier if _bucket_of(path) not in buckets]
+        store.tables[name] = StoredTable(store.spark, (*kept, *written), rows.schema)
+        store.values["buckets"] = self._count
+
+    def upsert(self, name: str, touched: Measured, rows: DataFrame) -> None:
+        """Make the rows the whole content of the touched keys at the next commit."""
+        buckets = touched.facts["buckets"]
+        if self.keys and name in self.store.tables:
+            stored = self.read(name, buckets)
+            rows = join_on(stored, touched.hint(touched.frame), self.keys, "anti").unionByName(rows)
+        self.replace(name, buckets, rows)

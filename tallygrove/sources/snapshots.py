@@ -6,7 +6,9 @@ leaves the previous state intact, and can simply be run again.
 """
 
 import json
-from collections.abc import Iterator
+import re
+from bisect import bisect_left
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
 from functools import cached_property
@@ -16,6 +18,9 @@ from pyspark.sql.types import StructType
 
 from tallygrove.workspace import Files, in_parallel, new_folder
 
+# This many parts of a table that hold equally many appends are compacted into one.
+_COMPACTED_PARTS = 16
+
 
 @dataclass(frozen=True)
 class StoredTable:
@@ -41,6 +46,12 @@ class StoredTable:
         return self if earlier is None else replace(self, paths=earlier.paths + self.paths)
 
 
+def _level(path: str) -> int:
+    """How often the rows of a part have been compacted."""
+    found = re.search(r"/compacted-(\d+)/\w+$", path)
+    return int(found[1]) if found else 0
+
+
 class SnapshotFolder:
     """Named ``tables`` and small JSON ``values`` under one root, for one writer at a time."""
 
@@ -48,14 +59,12 @@ class SnapshotFolder:
         self.spark, self.root = spark, str(root).rstrip("/")
         self.tables: dict[str, StoredTable] = {}
         self.values: dict = {}
-        self._files = Files(spark, self.root)
+        self.files = Files(spark, self.root)
         self._in_transaction = False
         self._replaced: set[str] = set()
-        names = self._files.names(f"{self.root}/_commits")
-        commits = (int(name.removesuffix(".json")) for name in names if name.endswith(".json"))
-        self.commit_no = max(commits, default=0)
+        self.commit_no = self._latest_commit()
         if self.commit_no:
-            commit = json.loads(self._files.read_text(self._commit_path(self.commit_no)))
+            commit = self._read_commit(self.commit_no)
             self.values = commit["values"]
             self.tables = {name: self.table_from_json(t) for name, t in commit["tables"].items()}
 
@@ -65,25 +74,37 @@ class SnapshotFolder:
             raise LookupError(f"{self.root} has no table {name!r} yet, only {sorted(self.tables)}")
         return self.tables[name].rows
 
+    def values_at(self, commit_no: int) -> dict:
+        """The values as of an earlier commit."""
+        return self._read_commit(commit_no)["values"]
+
     def new_path(self, name: str) -> str:
         """An unused path under the root."""
-        return self._files.new_folder(f"{self.root}/{name}")
+        return self.files.new_folder(f"{self.root}/{name}")
 
     def put(self, name: str, rows: DataFrame) -> StoredTable:
         """Replace a table at the next commit."""
         self.tables[name] = self._write(name, rows)
         return self.tables[name]
 
-    def append(self, name: str, rows: DataFrame) -> StoredTable:
-        """Add rows to a table at the next commit. Returns the added part."""
-        part = self._write(name, rows)
-        self.attach(name, part)
+    def append(
+        self, name: str, rows: DataFrame, compact: Callable[[DataFrame], DataFrame] | None = None
+    ) -> StoredTable:
+        """Add rows to a table at the next commit. Returns the added part.
+
+        Now and then, earlier parts of like age are written as one, after passing through
+        ``compact``. Both the number of parts and how often a row is written again therefore grow
+        only with the logarithm of the number of appends.
+        """
+        part, table = self._write(name, rows), self.tables.get(name)
+        paths, last = list(table.paths) if table else [], slice(-_COMPACTED_PARTS, None)
+        while len(paths) >= _COMPACTED_PARTS and len(set(map(_level, paths[last]))) == 1:
+            merged = replace(table, paths=tuple(paths[last])).rows.hint("rebalance")
+            folder = f"{name}/compacted-{_level(paths[-1]) + 1}"
+            paths[last] = self._write(folder, compact(merged) if compact else merged).paths
+        self.tables[name] = replace(part, paths=(*paths, *part.paths))
         return part
 
-    def attach(self, name: str, part: StoredTable) -> None:
-        """Add rows that are already stored to a table at the next commit."""
-        self.tables[name] = replace(part, spark=self.spark).after(self.tables.get(name))
-
     def publish(self, **tables: DataFrame) -> "SnapshotFolder":
         """Replace the given tables in one commit."""
         with self.transaction():
@@ -103,7 +124,7 @@ class SnapshotFolder:
             yield
             listed = {name: self.table_to_json(table) for name, table in self.tables.items()}
             commit = json.dumps({"values": self.values, "tables": listed})
-            self._files.create_text(self._commit_path(self.commit_no + 1), commit)
+            self.files.create_text(self._commit_path(self.commit_no + 1), commit)
         except BaseException:
             self.tables, self.values = tables, json.loads(values)
             raise
@@ -111,7 +132,7 @@ class SnapshotFolder:
             self._in_transaction = False
         self.commit_no += 1
         # Replaced data stays for one more commit, so that a reader of it can finish.
-        self._files.remove_own(self._replaced)
+        self.files.remove_own(self._replaced)
         self._replaced = paths_before - self._current_paths()
 
     def table_to_json(self, table: StoredTable) -> dict:
@@ -133,5 +154,19 @@ class SnapshotFolder:
     def _commit_path(self, number: int) -> str:
         return f"{self.root}/_commits/{number:012d}.json"
 
+    def _read_commit(self, number: int) -> dict:
+        return json.loads(self.files.read_text(self._commit_path(number)))
+
+    def _latest_commit(self) -> int:
+        """Commits are numbered without gaps, so a few probes find the last without a listing."""
+
+        def is_free(number: int) -> bool:
+            return not self.files.exists(self._commit_path(number))
+
+        beyond = 1
+        while not is_free(beyond):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, key=is_free)
+
     def _current_paths(self) -> set[str]:
         return {path for table in self.tables.values() for path in table.paths}

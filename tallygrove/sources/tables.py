@@ -1,9 +1,12 @@
 """The Parquet tables that the ready-made jobs read, with their declared schemas."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from tallygrove.validation import require_columns
 from tallygrove.workspace import Files
 
 FEATURES = tuple(f"feature_{number}" for number in range(1, 7))
@@ -56,12 +59,22 @@ SCHEMAS = {
 _BYTES_PER_CORE = 16 * 1024 * 1024
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, *, spread: bool = False) -> DataFrame:
+def read_table(
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    *,
+    spread: bool = False,
+    required: Collection[str] = (),
+) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, a file or a folder.
 
     ``spread`` deals a small table out to all cores, for jobs that do much work on each row.
+    A column that the table lacks reads as NULL, unless it is ``required``; then that is an error.
     """
     path = f"{data_dir}/{name}.parquet"
+    if required:
+        require_columns(spark.read.parquet(path), required)
     rows = spark.read.schema(SCHEMAS[name]).parquet(path)
     return spread_small(rows, path) if spread else rows
 

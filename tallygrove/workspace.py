@@ -73,6 +73,9 @@ class Files:
         self._system = self._path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         self._own: set[str] = set()
 
+    def exists(self, path: str) -> bool:
+        return self._system.exists(self._path(path))
+
     def names(self, folder: str) -> list[str]:
         """The names inside a folder; none if it does not exist."""
         path = self._path(folder)
@@ -102,6 +105,12 @@ class Files:
         if self._system.exists(target) or not self._system.rename(draft, target):
             raise FileExistsError(f"another writer has created {path}")
 
+    def move(self, source: str, target: str) -> None:
+        """Give a folder a path that does not exist yet."""
+        self._system.mkdirs(self._path(target).getParent())
+        if self.exists(target) or not self._system.rename(self._path(source), self._path(target)):
+            raise FileExistsError(f"another writer has created {target}")
+
     def new_folder(self, parent: str) -> str:
         """An unused path inside a folder."""
         path = f"{parent}/{uuid.uuid4().hex}"
@@ -109,7 +118,8 @@ class Files:
         return path
 
     def remove_own(self, unused: set[str]) -> None:
-        """Remove those of this object's new folders that are unused. No other path is touched."""
-        for path in self._own & unused:
-            self._system.delete(self._path(path), True)
+        """Remove the unused among this object's new folders and their parts, and nothing else."""
+        for path in unused:
+            if path in self._own or path.rpartition("/")[0] in self._own:
+                self._system.delete(self._path(path), True)
         self._own -= unused
