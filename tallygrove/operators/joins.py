@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 from tallygrove.functions.draws import hash_bucket
 from tallygrove.functions.expressions import quote, quoted
-from tallygrove.operators.frames import aggregate, with_expressions
+from tallygrove.operators.frames import aggregate, free_names, with_expressions
 from tallygrove.settings import BROADCAST_BYTES, LARGE_GROUP_ROWS, task_count
 from tallygrove.workspace import checkpoint
 
@@ -125,7 +125,7 @@ def join_on(
     if not keys:
         whole = right.select(F.struct("*")).scalar()
         return left.withColumn("_whole", whole).select("*", "_whole.*").drop("_whole")
-    renamed = {key: f"_key_{number}" for number, key in enumerate(keys)}
+    renamed = dict(zip(keys, free_names("key", left, right)))
     condition = " AND ".join(f"{quote(key)} <=> {other}" for key, other in renamed.items())
     joined = left.join(right.withColumnsRenamed(renamed), F.expr(condition), how)
     return joined.drop(*renamed.values())
@@ -137,7 +137,8 @@ def join_lookup(
     """Join many rows with a table that has at most one row per key.
 
     A lookup that proves small is broadcast. Otherwise only its rows for the most frequent
-    keys are, and the remaining, evenly spread rows are shuffled.
+    keys are, if those prove small, and the remaining, evenly spread rows are shuffled. Frequent
+    keys with too much to broadcast are left to Spark's splitting of skewed joins.
     """
     if not isinstance(lookup, Measured):
         lookup = measure(lookup)
@@ -145,19 +146,21 @@ def join_lookup(
         return join_on(rows, lookup.frame, keys, how)
     if lookup.small or rows.isStreaming or not (large := large_groups(rows, keys)):
         return join_on(rows, lookup.hint(lookup.frame), keys, how)
-    frequent = F.broadcast(large.join(lookup.frame, "semi"))
-    in_place = join_on(large.join(rows, "semi"), frequent, keys, how)
+    frequent = measure(large.join(lookup.frame, "semi"))
+    if not frequent.small:
+        return join_on(rows, lookup.frame, keys, how)
+    in_place = join_on(large.join(rows, "semi"), F.broadcast(frequent.frame), keys, how)
     return in_place.unionByName(join_on(large.join(rows, "anti"), lookup.frame, keys, how))
 
 
-def with_each(rows: DataFrame, choices: DataFrame) -> DataFrame:
+def with_each(rows: DataFrame, choices: DataFrame | Measured) -> DataFrame:
     """Repeat every row for each of the choices, such as anchors or saved models.
 
     A short list of choices is unrolled in place, without a shuffle. A long one is cut into
     blocks, and every block meets every stripe of the rows in a task of its own.
     """
     spark = rows.sparkSession
-    measured = measure(choices)
+    measured = choices if isinstance(choices, Measured) else measure(choices)
     blocks = math.ceil(measured.facts["bytes"] / min(_BLOCK_BYTES, BROADCAST_BYTES.get(spark)))
     if blocks <= 1:
         listed = measured.frame.agg(F.collect_list(F.struct("*")))

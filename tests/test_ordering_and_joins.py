@@ -128,3 +128,10 @@ def test_a_lookup_that_is_too_large_is_not_broadcast(spark, tiny_limits):
     rows = spark.range(100).toDF("k")
     with_names = join_lookup(rows, rows.selectExpr("k", "STRING(k) AS name"), ["k"])
     assert "Broadcast" not in physical_plan(with_names)
+
+
+def test_the_rows_of_frequent_keys_are_broadcast_only_if_they_are_small(spark, tiny_limits):
+    rows = spark.range(100).selectExpr("if(id < 50, 0, id) AS k")
+    for length, broadcast in {1: True, 1000: False}.items():
+        names = spark.range(100).selectExpr("id AS k", f"repeat('x', {length}) AS name")
+        assert ("Broadcast" in physical_plan(join_lookup(rows, names, ["k"]))) == broadcast

@@ -74,7 +74,8 @@ def test_mean_cosine_distance_is_the_row_mean_of_the_full_matrix(spark, both_pla
     matrix = np.random.default_rng(0).normal(size=(9, 3))
     matrix[0], matrix[1], matrix[2] = 0, 1e-200 * matrix[3], 1e200 * matrix[3]
     table = vectors(spark, matrix)
-    cells = records(distances.distance_matrices(table, {"d": distances.COSINE_DISTANCE}))
+    one_set = Vectors(table.rows.selectExpr("*", "0 AS g"), "id", "v", 3)
+    cells = records(distances.distance_matrices(one_set, {"d": distances.COSINE_DISTANCE}, ["g"]))
     full = np.array([distance for *_, distance in cells]).reshape(9, 9)
     assert full[0] == approx(1)
     assert full[1:4, 1:4] == approx(0)
@@ -96,9 +97,10 @@ def test_bad_arguments_and_unequal_widths_are_rejected(spark):
         lambda: activations.leaky_relu("x", slope=-0.1),
         lambda: matrices.clip_norm(pair.rows, "v", 0),
         lambda: distances.Minkowski(0.5),
+        lambda: distances.distance_matrices(pair, metrics, []),
         lambda: distances.distances_to_anchors(pair, vectors(spark, [[1.0]]), metrics),
     ):
         with pytest.raises(ValueError):
             call()
     with pytest.raises(Exception, match="must have 3 elements"):
-        distances.distance_matrices(Vectors(pair.rows, "id", "v", 3), metrics).collect()
+        distances.distance_matrices(Vectors(pair.rows, "id", "v", 3), metrics, ["id"]).collect()
