@@ -7,12 +7,16 @@ from pyspark.sql import DataFrame
 from tallygrove.functions.expressions import interpolate, literal, present, quote, quoted
 from tallygrove.operators import ordering
 from tallygrove.operators.frames import aggregate, with_expressions
-from tallygrove.operators.joins import large_groups
+from tallygrove.operators.joins import join_lookup, large_groups, measure
 from tallygrove.settings import LARGE_GROUP_ROWS
 from tallygrove.validation import require
+from tallygrove.workspace import checkpoint
 
 QUARTILES = {"q25": 0.25, "median": 0.5, "q75": 0.75}
 
+# The share of a group's values that a bracket holds; eight times the error of its sketch.
+_BRACKET_WIDTH = 0.004
+
 
 def percentiles(levels: Iterable[float]) -> dict[str, float]:
     """Percentiles from 0 to 100 as named quantiles: 95 becomes ``{"p95": 0.95}``."""
@@ -43,11 +47,17 @@ def array_quantiles(values: str, quantiles: Mapping[str, float]) -> list[str]:
     return expressions
 
 
+def holds_quantile(levels: Iterable[float], before: str, within: str, overall: str) -> str:
+    """Whether a run of sorted values, after ``before`` others, has one that a quantile needs."""
+    ranks = (_rank(overall, level) for level in levels)
+    tests = (f"({rank} > {before} - 1 AND {rank} < {before} + {within})" for rank in ranks)
+    return " OR ".join(tests) or "false"
+
+
 def _wanted_ranges(ranged: DataFrame, levels: Iterable[float]) -> DataFrame:
     """Of each large group keep only the ranges that hold a wanted rank, as value counts."""
-    ranks = (_rank("_overall_n", level) for level in levels)
-    wanted = (f"({r} > _before_n - 1 AND {r} < _before_n + _within_n)" for r in ranks)
-    kept = ranged.where(" OR ".join(["_group IS NULL", "_overall_n = 0", *wanted]))
+    wanted = holds_quantile(levels, "_before_n", "_within_n", "_overall_n")
+    kept = ranged.where(f"_group IS NULL OR _overall_n = 0 OR {wanted}")
     keys = [name for name in ranged.columns if name not in ("n", "n_missing")]
     return aggregate(kept, keys, "sum(n) AS n", "sum(n_missing) AS n_missing")
 
@@ -74,6 +84,51 @@ def _from_arrays(values: DataFrame, quantiles: Mapping[str, float], by: Sequence
     return groups.selectExpr(*quoted(by), "n", "n_missing", *array_quantiles("_sorted", quantiles))
 
 
+def _from_counted(
+    values: DataFrame, quantiles: Mapping[str, float], by: Sequence[str], weighted: bool
+) -> DataFrame:
+    """Count the groups, and give each the plan that suits its size."""
+    large = large_groups(values, by)
+    ranged = ordering.split_into_ranges(values, large, ["_value"], separate_ties=False)
+    if weighted or not 0 < large.largest_other <= LARGE_GROUP_ROWS.get(values.sparkSession):
+        return _from_ranks(ranged, quantiles, by)
+    if not large:
+        return _from_arrays(values, quantiles, by)
+    small = _from_arrays(large.join(values, "anti"), quantiles, by)
+    return small.unionByName(_from_ranks(ranged.where("_group IS NOT NULL"), quantiles, by))
+
+
+def _from_brackets(
+    values: DataFrame, quantiles: Mapping[str, float], by: Sequence[str]
+) -> DataFrame:
+    """Quantiles in two scans: a sketch brackets each, and only values in a bracket stay apart.
+
+    The sketch's error is bounded, so the brackets are certain. A value between two of them is
+    counted as the end of the lower one, which changes no rank that is wanted.
+    """
+    ends = [
+        min(max(level + side * _BRACKET_WIDTH / 2, 0.0), 1.0)
+        for level in sorted({0.0, *quantiles.values()}, reverse=True)
+        for side in (-1, 1)
+    ]
+    levels = ", ".join(map(literal, ends))
+    sketch = f"percentile_approx(_value, array({levels}), {round(8 / _BRACKET_WIDTH)})"
+    # In a short group a bracket could fall between two ranks, so all its values stay apart.
+    sure = f"if(sum(n) >= {8 / _BRACKET_WIDTH}, {sketch}, NULL) AS _ends"
+    brackets = measure(aggregate(values, by, sure, "sum(n) AS _size"), largest="max(_size)")
+    cases = " ".join(
+        f"WHEN _value >= _ends[{low}] THEN least(_value, _ends[{low + 1}])"
+        for low in range(0, len(ends), 2)
+    )
+    bracketed = join_lookup(values, brackets, by)
+    moved = with_expressions(bracketed, _value=f"CASE {cases} ELSE _value END")
+    counts = aggregate(moved, [*by, "_value"], "sum(n) AS n", "sum(n_missing) AS n_missing")
+    remaining = (brackets.facts["largest"] or 0) * _BRACKET_WIDTH * len(ends)
+    if by and remaining <= LARGE_GROUP_ROWS.get(values.sparkSession):
+        return _from_ranks(counts, quantiles, by)
+    return _from_counted(checkpoint(counts), quantiles, by, weighted=True)
+
+
 def exact_quantiles(
     rows: DataFrame,
     column: str,
@@ -82,6 +137,7 @@ def exact_quantiles(
     *,
     weight: str | None = None,
     skip_missing: bool = True,
+    few_groups: bool = False,
 ) -> DataFrame:
     """Exact quantiles of each group, interpolated linearly at the zero-based rank ``(n - 1) q``.
 
@@ -90,7 +146,8 @@ def exact_quantiles(
     quantiles of its group NULL.
 
     The groups are counted first. No task holds a large one: its ranges are counted too, and
-    only those that contain a wanted rank are shuffled and sorted.
+    only those that contain a wanted rank are shuffled and sorted. ``few_groups`` chooses a plan
+    with the same result that takes just two scans, but keeps a sketch for every group.
     """
     check_quantiles(quantiles)
     value, times = present(column), quote(weight) if weight else "1L"
@@ -100,15 +157,10 @@ def exact_quantiles(
         f"if({value} IS NULL, 0L, {times}) AS n",
         f"if({value} IS NULL, {times}, 0L) AS n_missing",
     )
-    large = large_groups(values, by)
-    ranged = ordering.split_into_ranges(values, large, ["_value"], separate_ties=False)
-    if weight or not 0 < large.largest_other <= LARGE_GROUP_ROWS.get(rows.sparkSession):
-        found = _from_ranks(ranged, quantiles, by)
-    elif large:
-        small = _from_arrays(large.join(values, "anti"), quantiles, by)
-        found = small.unionByName(_from_ranks(ranged.where("_group IS NOT NULL"), quantiles, by))
+    if few_groups and not weight:
+        found = _from_brackets(values, quantiles, by)
     else:
-        found = _from_arrays(values, quantiles, by)
+        found = _from_counted(values, quantiles, by, weighted=bool(weight))
     if skip_missing:
         return found
     return with_expressions(found, **{q: f"if(n_missing = 0, {quote(q)}, NULL)" for q in quantiles})

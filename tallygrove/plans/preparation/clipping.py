@@ -21,7 +21,8 @@ class QuantileClipper(Step):
 
     def _fit(self, rows: DataFrame) -> "Clipper":
         levels = {"low": self.lower, "high": self.upper}
-        found = exact_quantiles(to_long(rows, self.columns), "value", levels, ["feature"])
+        values = to_long(rows, self.columns)
+        found = exact_quantiles(values, "value", levels, ["feature"], few_groups=True)
         return Clipper({row.feature: (row.low, row.high) for row in found.collect()})
 
 

@@ -108,7 +108,7 @@ def stat_quantile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nine exact percentiles of every feature over all samples."""
     levels = (0, 1, 5, 25, 50, 75, 95, 99, 100)
     values = _feature_values(spark, data_dir)
-    found = exact_quantiles(values, "value", percentiles(levels), ["feature"])
+    found = exact_quantiles(values, "value", percentiles(levels), ["feature"], few_groups=True)
     rows = found.selectExpr("feature", "n", _percentile_rows(levels))
     return rows.selectExpr("feature", "pct", "n", "value")
 

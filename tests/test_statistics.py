@@ -90,6 +90,7 @@ def test_exact_quantiles_equal_numpy_from_rows_and_from_counts(spark, both_plans
     counts = value_counts(rows, "x", ["g"])
     for found in (
         exact_quantiles(rows, "x", levels, ["g"]),
+        exact_quantiles(rows, "x", levels, ["g"], few_groups=True),
         exact_quantiles(counts, "value", levels, ["g"], weight="weight"),
     ):
         by_group = {group: values for group, *values in records(found, "g", *levels)}
@@ -98,6 +99,21 @@ def test_exact_quantiles_equal_numpy_from_rows_and_from_counts(spark, both_plans
             assert by_group[group] == approx(np.nanquantile(values, [*levels.values()]), rel=1e-12)
 
 
+def test_bracketed_quantiles_equal_numpy_with_heavy_ties_and_a_hot_key(spark, both_plans):
+    rng = np.random.default_rng(1)
+    groups = {
+        "hot": np.where(rng.random(60_000) < 0.4, 0.25, rng.standard_cauchy(60_000)),
+        "tied": rng.integers(0, 7, 9000).astype(float),
+        "just bracketed": np.append(rng.random(2000), [NAN] * 3000),
+    }
+    rows = frame(spark, "g STRING, x DOUBLE", [(g, v) for g in groups for v in groups[g].tolist()])
+    levels = percentiles([0, 0.1, 0.2, 25, 50, 50.1, 77.7, 99.99, 100])
+    found = exact_quantiles(rows.repartition(7), "x", levels, ["g"], few_groups=True)
+    for group, *values in records(found, "g", *levels):
+        assert values == approx(np.nanquantile(groups.pop(group), [*levels.values()]), rel=1e-9)
+    assert not groups
+
+
 def test_exact_quantiles_with_more_large_groups_than_are_tracked(spark, tiny_limits):
     rows = spark.range(300 * 11).selectExpr("id % 300 AS g", "id AS x")
     found = exact_quantiles(rows, "x", {"middle": 0.5}, ["g"])
