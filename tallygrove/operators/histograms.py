@@ -1,6 +1,7 @@
 """Histograms on equal-width bins or on given edges."""
 
 from collections.abc import Callable, Sequence
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
@@ -25,6 +26,25 @@ def _widened(low: str, high: str) -> dict[str, str]:
     return {"_low": f"{low} - {margin}", "_high": f"{high} + {margin}"}
 
 
+def _edge(bins: int | Sequence[float], number: str, low: str = "_low", high: str = "_high") -> str:
+    if isinstance(bins, int):
+        return f"if({number} = {bins}, {high}, {low} + {number} * (({high} - {low}) / {bins}))"
+    return f"array({', '.join(literal(float(edge)) for edge in bins)})[{number}]"
+
+
+def _bin_count(bins: int | Sequence[float]) -> int:
+    return bins if isinstance(bins, int) else len(bins) - 1
+
+
+def has_edge_within(
+    bins: int | Sequence[float], low: str, high: str, extremes: tuple[str, str]
+) -> str:
+    """Whether two values fall into different bins, in a group with those extremes."""
+    edge = _edge(bins, "_step", *(f"({end})" for end in _widened(*extremes).values()))
+    inside = f"_step > 0 AND {edge} > {low} AND {edge} <= {high}"
+    return f"exists(sequence(0, {_bin_count(bins) - 1}), _step -> {inside})"
+
+
 def _with_range(
     values: DataFrame, by: Sequence[str], value_range: tuple[float, float] | None
 ) -> DataFrame:
@@ -76,16 +96,10 @@ def histogram(
         f"{present(column)} AS _value",
         f"{quote(weight) if weight else '1L'} AS _times",
     ).where("_value IS NOT NULL")
+    keys = list(by)
     if isinstance(bins, int):
-        counted = _count_bins(
-            _with_range(values, by, value_range),
-            [*by, "_low", "_high"],
-            bins,
-            lambda i: f"if({i} = {bins}, _high, _low + {i} * ((_high - _low) / {bins}))",
-        )
-    else:
-        edges = ", ".join(literal(float(edge)) for edge in bins)
-        counted = _count_bins(values, by, len(bins) - 1, lambda i: f"array({edges})[{i}]")
+        values, keys = _with_range(values, by, value_range), [*by, "_low", "_high"]
+    counted = _count_bins(values, keys, _bin_count(bins), partial(_edge, bins))
     return counted.selectExpr(
         *quoted(by),
         "bin",

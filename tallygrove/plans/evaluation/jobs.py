@@ -97,4 +97,5 @@ def prediction_audit(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Keep each prediction beside its latest truth and flag mismatches. A rerun merges news."""
     logged = _predictions(spark, data_dir).selectExpr("prediction_id", *_MODEL, "y_true", "y_pred")
     audit = PredictionAudit(spark, output_folder(spark, out_dir))
-    return audit.add_predictions(logged).update(read_table(spark, data_dir, "late_labels")).result()
+    # Labels that come first wait for their predictions, so a first run writes the audit once.
+    return audit.update(read_table(spark, data_dir, "late_labels")).add_predictions(logged).result()

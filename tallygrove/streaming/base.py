@@ -1,12 +1,13 @@
 """What all streaming jobs share: batches that count exactly once, and checks of the input."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import Self
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import BooleanType, NumericType, StringType, StructType
 
 from tallygrove.functions.expressions import quoted
 from tallygrove.operators.frames import aggregate
@@ -15,6 +16,25 @@ from tallygrove.sources.tables import SOURCE_FILE
 from tallygrove.validation import require_columns
 
 
+def _require_stored(columns: DataFrame, paths: Sequence[str]) -> None:
+    """Raise ``ValueError`` if any of the Parquet files lacks one of the columns.
+
+    The files are read together, with and without a default for each column of numbers, text or
+    flags. A default fills in only where a file lacks the column, not where it holds NULL.
+    """
+    reader, plain = columns.sparkSession.read, columns.schema
+    defaulted = StructType()
+    for field in plain:
+        simple = isinstance(field.dataType, NumericType | StringType | BooleanType)
+        default = f"CAST({'1' if simple else 'NULL'} AS {field.dataType.simpleString()})"
+        defaulted.add(field.name, field.dataType, metadata={"EXISTS_DEFAULT": default})
+    counts = [f"count({name})" for name in quoted(plain.names)]
+    readings = (reader.schema(schema).parquet(*paths) for schema in (plain, defaulted))
+    found = (rows.selectExpr(*counts).first() for rows in readings)
+    absent = [name for name, stored, filled in zip(plain.names, *found) if stored != filled]
+    require_columns(columns.drop(*absent), plain.names)
+
+
 class StreamJob(ABC):
     """A job that folds batches of rows into the tables of its ``store``.
 
@@ -42,26 +62,16 @@ class StreamJob(ABC):
 
     def update(self, rows: DataFrame) -> Self:
         """Fold in one DataFrame and commit."""
-        if self._accepts(rows) or not self._has_started():
-            with self.store.transaction():
-                self._apply(rows.drop(SOURCE_FILE))
-                self.store.values[f"started {type(self).__name__}"] = True
+        self._fold_in(rows)
         return self
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         """``update`` for ``foreachBatch``: a batch that Spark delivers again is skipped."""
-        if not self._has_committed(batch_id):
-            with self.store.transaction():
-                self.update(batch)
-                self.store.values["batch_id"] = batch_id
+        self._receive(batch, batch_id)
 
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Start reading a stream, with the arguments of ``DataStreamWriter.trigger``."""
-        writer = (
-            stream.writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.store.root}/_offsets")
-            .foreachBatch(self.process_batch)
-        )
+        writer = self._writer(stream, self.process_batch)
         return (writer.trigger(**trigger) if trigger else writer).start()
 
     def run(self, stream: DataFrame) -> Self:
@@ -71,12 +81,28 @@ class StreamJob(ABC):
             self.update(self.spark.createDataFrame([], stream.schema))
         return self
 
+    def _writer(self, stream: DataFrame, handle: Callable[..., None]) -> DataStreamWriter:
+        return (
+            stream.writeStream.outputMode(self.output_mode)
+            .option("checkpointLocation", f"{self.store.root}/_offsets")
+            .foreachBatch(handle)
+        )
+
+    def _fold_in(self, rows: DataFrame) -> None:
+        if self._accepts(rows) or not self._has_started():
+            with self.store.transaction():
+                self._apply(rows.drop(SOURCE_FILE))
+                self.store.values[f"started {type(self).__name__}"] = True
+
+    def _receive(self, batch: DataFrame, batch_id: int) -> None:
+        if batch_id > self.store.values.get("batch_id", -1):
+            with self.store.transaction():
+                self._fold_in(batch)
+                self.store.values["batch_id"] = batch_id
+
     def _has_started(self) -> bool:
         return f"started {type(self).__name__}" in self.store.values
 
-    def _has_committed(self, batch_id: int) -> bool:
-        return batch_id <= self.store.values.get("batch_id", -1)
-
     def _accepts(self, rows: DataFrame) -> bool:
         """Whether the batch has any rows. Raises ``ValueError`` if its columns have changed."""
         require_columns(rows, self.required_columns)
@@ -85,8 +111,8 @@ class StreamJob(ABC):
         # Under a declared schema, a column that a file lacks reads as NULL throughout.
         blank = " OR ".join(f"count({name}) = 0" for name in quoted(self.required_columns))
         files = aggregate(rows, [SOURCE_FILE], f"{blank} AS blank")
-        any_blank = files.selectExpr("bool_or(blank)").first()[0]
-        if any_blank:
-            for path, _ in files.where("blank").toLocalIterator():
-                require_columns(self.spark.read.parquet(unquote(path)), self.required_columns)
-        return any_blank is not None
+        suspects = f"collect_list(if(blank, {SOURCE_FILE}, NULL))"
+        n_files, paths = files.selectExpr("count(1)", suspects).first()
+        if paths:
+            _require_stored(rows.select(quoted(self.required_columns)), list(map(unquote, paths)))
+        return n_files > 0

@@ -1,21 +1,21 @@
 """Result tables that are brought up to date after every batch."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallygrove.functions.expressions import literal, quoted
+from tallygrove.functions.expressions import literal
 from tallygrove.operators.frames import to_long, union_all, with_expressions
-from tallygrove.operators.joins import join_lookup, join_on, measure
+from tallygrove.operators.joins import join_on
+from tallygrove.sources.buckets import Buckets
 from tallygrove.sources.snapshots import SnapshotFolder
 from tallygrove.streaming.accumulators import Accumulator, check_accumulators
 from tallygrove.streaming.base import StreamJob
+from tallygrove.streaming.states import StoredState
 from tallygrove.validation import require
 from tallygrove.workspace import checkpoint, in_parallel
 
-# A growing state is rewritten only after this many batches have been added to it.
-_UNMERGED_BATCHES = 32
-
 
 class _Report(StreamJob):
     """A job that keeps one table, ``result``."""
@@ -30,7 +30,8 @@ class RunningReport(_Report):
 
     The results stand side by side, or, if ``stacked``, below each other with their name in a
     column ``metric``. With ``features``, those columns are turned into rows of ``feature`` and
-    ``value`` first, and ``feature`` joins the groups.
+    ``value`` first, and ``feature`` joins the groups. States and results are hashed into buckets
+    by group, and a batch leaves those that it does not touch as they are.
     """
 
     def __init__(
@@ -50,42 +51,25 @@ class RunningReport(_Report):
         super().__init__(spark, folder, required_columns=features)
         self.metrics, self.features, self.stacked = metrics, features, stacked
         self.by = [*by, "feature"] if features else list(by)
+        self._buckets = Buckets(self.store, self.by)
+        self._states = [StoredState(self._buckets, *named) for named in metrics.items()]
 
     def reset(self) -> None:
         """Start all metrics from nothing. A stream goes on with the rows it has not yet read."""
         with self.store.transaction():
-            for name in self.metrics:
-                self.store.tables.pop(f"state_{name}", None)
+            for state in self._states:
+                state.clear()
             if "result" in self.store.tables:
-                self.store.put("result", self.result().limit(0))
+                self.store.tables["result"] = replace(self.store.tables["result"], paths=())
 
     def _apply(self, rows: DataFrame) -> None:
         if self.features:
             rows = to_long(rows, self.features, [c for c in rows.columns if c not in self.features])
-        states = in_parallel(self.spark, lambda name: self._add_to_state(name, rows), self.metrics)
-        if not self.by or "result" not in self.store.tables:
-            self.store.put("result", self._report(states))
-            return
-        # Only the groups that this batch has touched are computed again.
-        touched = measure(rows.selectExpr(*quoted(self.by)).distinct())
-        renewed = self._report([join_lookup(state, touched, self.by) for state in states])
-        untouched = join_on(self.result(), touched.hint(touched.frame), self.by, "anti")
-        self.store.put("result", untouched.unionByName(renewed))
-
-    def _add_to_state(self, name: str, rows: DataFrame) -> DataFrame:
-        metric, table = self.metrics[name], f"state_{name}"
-        added, earlier = metric.partial(rows, self.by), self.store.tables.get(table)
-        if earlier is None or (metric.grows and len(earlier.paths) < _UNMERGED_BATCHES):
-            self.store.append(table, added)
-        else:
-            self.store.put(table, metric.merge(earlier.rows.unionByName(added), self.by))
-        return self.store.read(table)
-
-    def _report(self, states: Sequence[DataFrame]) -> DataFrame:
-        results = {
-            name: metric.result(state, self.by)
-            for (name, metric), state in zip(self.metrics.items(), states)
-        }
+        touched = self._buckets.touched_by(rows)
+        results = in_parallel(self.spark, lambda state: state.add(rows, touched), self._states)
+        self._buckets.upsert("result", touched, self._report(dict(zip(self.metrics, results))))
+
+    def _report(self, results: Mapping[str, DataFrame]) -> DataFrame:
         if self.stacked:
             named = (with_expressions(rows, metric=literal(name)) for name, rows in results.items())
             return union_all(named)
@@ -111,6 +95,5 @@ class AggregateReport(_Report):
         super().process_batch(checkpoint(batch), batch_id)
 
     def _apply(self, rows: DataFrame) -> None:
-        if self.by and "result" in self.store.tables:
-            rows = join_on(self.result(), rows, self.by, "anti").unionByName(rows)
-        self.store.put("result", rows)
+        buckets = Buckets(self.store, self.by)
+        buckets.upsert("result", buckets.touched_by(rows), rows)
