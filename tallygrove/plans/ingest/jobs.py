@@ -8,7 +8,7 @@ a ``csv_dir`` load each file below it once, and keep ``rows``, ``quarantine`` an
 from pyspark.sql import DataFrame, SparkSession
 
 from tallygrove.operators.classification import is_correct
-from tallygrove.operators.frames import aggregate, to_long
+from tallygrove.operators.frames import aggregate, small_frame, to_long
 from tallygrove.operators.moments import moments
 from tallygrove.operators.quantiles import QUARTILES
 from tallygrove.operators.sampling import chunks_and_holdout
@@ -29,6 +29,7 @@ from tallygrove.streaming.ingest import CsvIngest
 from tallygrove.streaming.reports import RunningReport
 from tallygrove.streaming.trainer import StreamTrainer
 from tallygrove.trees import DecisionTreeClassifier, RandomForestClassifier
+from tallygrove.validation import require
 from tallygrove.workspace import checkpoint
 
 _FEATURES = ("feature_1", "feature_2", "feature_3", "feature_4")
@@ -36,11 +37,16 @@ _COLUMNS = (*_FEATURES, "target")
 _TARGET = {"truth": "target", "prediction": "prediction"}
 _FOREST = "random_forest"
 
+_CONTEST_LOG = (
+    "model STRING, chunk INT, chunk_size BIGINT, memory_bytes BIGINT, chunk_accuracy DOUBLE, "
+    "cumulative_accuracy DOUBLE, f1_score DOUBLE, rolling_accuracy DOUBLE, holdout_accuracy DOUBLE"
+)
+
 
 def csv_load_table(spark: SparkSession, csv_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the good lines into a typed table. Also writes the ``files_without_data``."""
     ingest = CsvIngest(spark, output_folder(spark, out_dir), _COLUMNS).load(csv_dir)
-    ingest.store.publish(files_without_data=ingest.files_without_data())
+    ingest.store.publish(files_without_data=ingest.files_without_data(csv_dir))
     return ingest.store.read("rows").drop("chunk")
 
 
@@ -137,16 +143,21 @@ def csv_train_compare_models(
 
     The last sixth of the lines is held out. Models, history and the full log are kept in
     ``training``, and the forest's ``importances`` and ``last_chunk`` predictions are written
-    too. The files are fixed once learning has begun, because the chunks depend on their total.
+    too. Without usable lines there is nothing to log yet. The chunks depend on the total number
+    of lines, so files that land after one has been learned are an error.
     """
     folder = output_folder(spark, out_dir)
     ingest = CsvIngest(
         spark, folder, _COLUMNS, reject={"no_class": "(target IN (0, 1)) IS NOT TRUE"}
     )
-    if "rows" not in ingest.store.tables:
+    if SnapshotFolder(spark, f"{folder}/training").commit_no == 0:
         ingest.load(csv_dir)
+    else:
+        late = ingest.files_to_load(csv_dir).first()
+        require(not late, f"{late and late.file} landed after learning began; use a new folder")
     rows = ingest.store.read("rows").selectExpr(*LINE_KEYS, *_FEATURES, "BIGINT(target) AS target")
-    n = rows.count()
+    if (n := rows.count()) == 0:
+        return small_frame(spark, [], _CONTEST_LOG)
     training, holdout = chunks_and_holdout(
         rows, LINE_KEYS, training_rows=n - n // 6, chunk_size=n / 10
     )

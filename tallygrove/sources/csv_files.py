@@ -1,10 +1,11 @@
 """Well-formed CSV files as typed tables and streams, and tables as CSV exports.
 
 Spark's own reader splits the records. Cells are then stripped, missing tokens become NULL and
-every column gets its own type. A malformed record or an unfit cell fails the job; use
-``csv_lines`` or ``csv_uploads`` to set such input aside instead.
+every column gets its own type. A differing header, a malformed record or an unfit cell fails the
+job; use ``csv_lines`` or ``csv_uploads`` to set such input aside instead.
 """
 
+import json
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -15,9 +16,11 @@ from pyspark.sql.types import DoubleType, FloatType, StringType, StructField, St
 
 from tallygrove.functions import cells
 from tallygrove.functions.expressions import literal, quote, quoted
-from tallygrove.sources.snapshots import SnapshotFolder
 from tallygrove.sources.tables import file_stream_reader
 from tallygrove.validation import require, require_choice
+from tallygrove.workspace import Files
+
+_TYPES_FILE = "_types.json"
 
 
 @dataclass(frozen=True)
@@ -38,6 +41,7 @@ class CsvFormat:
             "multiLine": self.multi_line,
             "escape": '"',
             "mode": "FAILFAST",
+            "enforceSchema": False,
         }
 
 
@@ -115,10 +119,16 @@ def _flat_columns(schema: StructType, parents: tuple[str, ...] = ()) -> list[str
 
 
 class CsvExport:
-    """A folder whose content is the latest export. A failed export leaves the previous one."""
+    """A folder whose subfolder ``csv`` is the latest export. A failed one changes nothing.
+
+    An export that is replaced is kept below ``_superseded``, which Spark and Hadoop readers skip
+    as they do any name with a leading underscore. It is for the owner of the folder to expire.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._store = SnapshotFolder(spark, folder)
+        self._spark, self._folder = spark, str(folder).rstrip("/")
+        self._files = Files(spark, self._folder)
+        self.path = f"{self._folder}/csv"
 
     def write(self, *tables: DataFrame) -> None:
         """Export tables with differing fields under the sorted union of those fields.
@@ -128,23 +138,22 @@ class CsvExport:
         flat = (table.selectExpr(*_flat_columns(table.schema)) for table in tables)
         rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), flat)
         rows = rows.selectExpr(*quoted(sorted(rows.columns)))
-        path = self._store.new_path("csv")
+        files, replacing = self._files, self._files.exists(self.path)
+        is_export = not replacing or files.exists(f"{self.path}/{_TYPES_FILE}")
+        require(is_export, f"{self.path} exists, but is not an earlier export")
+        draft = files.new_folder(f"{self._folder}/_drafts")
         keep_spaces = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-        rows.write.csv(path, header=True, escape='"', **keep_spaces)
-        with self._store.transaction():
-            self._store.values["export"] = path.removeprefix(f"{self._store.root}/")
-            self._store.values["export_schema"] = rows.schema.jsonValue()
-
-    @property
-    def path(self) -> str:
-        """The folder of CSV files that holds the latest export."""
-        return f"{self._store.root}/{self._store.values['export']}"
+        rows.write.csv(draft, header=True, escape='"', **keep_spaces)
+        files.create_text(f"{draft}/{_TYPES_FILE}", rows.schema.json())
+        if replacing:
+            files.move(self.path, files.new_folder(f"{self._folder}/_superseded"))
+        files.move(draft, self.path)
 
     def read(self) -> DataFrame:
         """The latest export, with the types it was written from."""
-        schema = StructType.fromJson(self._store.values["export_schema"])
+        types = json.loads(self._files.read_text(f"{self.path}/{_TYPES_FILE}"))
         # With a null marker that never occurs, quoted empty text stays apart from empty cells.
-        return self._store.spark.read.schema(schema).csv(
+        return self._spark.read.schema(StructType.fromJson(types)).csv(
             self.path,
             header=True,
             escape='"',

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallygrove.functions import cells
 from tallygrove.functions.expressions import BEFORE_HERE, literal, over, quote
-from tallygrove.operators.frames import aggregate, with_expressions
+from tallygrove.operators.frames import aggregate, small_frame, with_expressions
 from tallygrove.operators.joins import join_lookup
 from tallygrove.sources.tables import file_stream_reader
 
@@ -21,6 +21,33 @@ _PIECE = r"/first_line=([0-9]+)/[^/]*$"
 LINE_KEYS = ("file_id", "file", "line_no")
 
 
+def _number_in_path(pattern: str) -> str:
+    return f"try_cast(regexp_extract(path, {literal(pattern)}) AS BIGINT)"
+
+
+_FILE = (
+    f"{_number_in_path(_FILE_ID)} AS file_id",
+    f"regexp_replace(replace(path, ':///', ':/'), {literal(_PIECE)}, '') AS file",
+)
+
+
+def list_files(spark: SparkSession, folder: str, *, with_empty: bool = False) -> DataFrame:
+    """``file_id`` and ``file`` of all below a folder, with those of zero bytes on request."""
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+    if with_empty:
+        listing = small_frame(spark, [{"path": p} for p in listing.inputFiles()], "path STRING")
+    else:
+        listing = listing.selectExpr("_metadata.file_path AS path")
+    return listing.selectExpr(*_FILE).distinct()
+
+
+def misplaces_a_column(header: str, columns: Sequence[str]) -> str:
+    """Whether a header line names one of the columns at another place than the declared one."""
+    name = cells.if_quoted(cells.strip("_cell"), cells.strip)
+    place = f"array_position(array({', '.join(map(literal, columns))}), {name})"
+    return f"size(filter(split({header}, ','), (_cell, _i) -> {place} NOT IN (0, _i + 1))) > 0"
+
+
 def stream_lines(
     spark: SparkSession, folder: str, *, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -42,14 +69,8 @@ def number_lines(batch: DataFrame) -> DataFrame:
     scanned = with_expressions(batch, _id="monotonically_increasing_id()")
     blocks = aggregate(scanned, block, "min(_id) AS _first", "count(1) AS _lines")
     earlier = f"coalesce(sum(_lines) {over(['path'], ['block'], BEFORE_HERE)}, 0)"
-    file_id, first_line = (
-        f"try_cast(regexp_extract(path, {literal(part)}) AS BIGINT)" for part in (_FILE_ID, _PIECE)
-    )
     offsets = blocks.selectExpr(
-        *block,
-        f"{file_id} AS file_id",
-        f"regexp_replace(path, {literal(_PIECE)}, '') AS file",
-        f"coalesce({first_line}, 1) + {earlier} - _first AS _offset",
+        *block, *_FILE, f"coalesce({_number_in_path(_PIECE)}, 1) + {earlier} - _first AS _offset"
     )
     numbered = join_lookup(scanned, offsets, block)
     return numbered.selectExpr("file_id", "file", "_id + _offset AS line_no", "line")

@@ -6,13 +6,16 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 
 from tallygrove.functions.expressions import literal, quoted
-from tallygrove.operators.frames import aggregate
-from tallygrove.sources.csv_lines import LINE_KEYS, number_lines, parse_numeric_lines, stream_lines
+from tallygrove.operators.frames import aggregate, with_expressions
+from tallygrove.operators.joins import join_lookup
+from tallygrove.sources import csv_lines
 from tallygrove.sources.snapshots import SnapshotFolder
 from tallygrove.streaming.base import StreamJob
 from tallygrove.validation import require
 from tallygrove.workspace import cached, in_parallel
 
+_FILE = ["file_id", "file"]
+
 
 class CsvIngest(StreamJob):
     """Append the good lines of CSV files to a typed table, and the others to a quarantine.
@@ -20,6 +23,7 @@ class CsvIngest(StreamJob):
     The store gets three tables: ``rows`` with the numeric ``columns``, ``quarantine`` with each
     bad ``line`` and its ``reason``, and ``files`` with ``n_good`` and ``n_bad`` as they arrive.
     Lines also get a ``chunk``, which counts steps of ``chunk_lines`` within their file from 1.
+    Once a header has put a column in another place, all lines of its file go to the quarantine.
 
     ``reject`` maps further reasons to SQL conditions on the columns. ``on_rows`` is called with
     the good rows of each batch before its commit.
@@ -42,31 +46,52 @@ class CsvIngest(StreamJob):
 
     def load(self, csv_dir: str, *, files_per_batch: int | None = None) -> Self:
         """Load the files below a folder that have not been loaded yet."""
-        return self.run(stream_lines(self.spark, csv_dir, files_per_batch=files_per_batch))
+        stream = csv_lines.stream_lines(self.spark, csv_dir, files_per_batch=files_per_batch)
+        return self.run(stream)
+
+    def files_without_data(self, csv_dir: str) -> DataFrame:
+        """The files below a folder from which no line, or nothing but a header, was loaded."""
+        listed = csv_lines.list_files(self.spark, csv_dir, with_empty=True)
+        with_data = self.store.read("files").where("n_good + n_bad > 0")
+        return listed.join(with_data, "file", "anti").select(_FILE)
 
-    def files_without_data(self) -> DataFrame:
-        """The files of which nothing but a header has arrived."""
-        files = aggregate(self.store.read("files"), ["file_id", "file"], "sum(n_good + n_bad) AS n")
-        return files.where("n = 0").drop("n")
+    def files_to_load(self, csv_dir: str) -> DataFrame:
+        """The files below a folder that have content and are not known yet."""
+        listed = csv_lines.list_files(self.spark, csv_dir)
+        return listed.join(self.store.read("files"), "file", "anti").select(_FILE)
 
     def _apply(self, rows: DataFrame) -> None:
+        parsed = csv_lines.parse_numeric_lines(csv_lines.number_lines(rows), self.columns)
+        with cached(lines := self._judged(parsed)):
+            wrong = f"line_no = 1 AND {csv_lines.misplaces_a_column('line', self.columns)}"
+            refused = lines.where(wrong).select("file")
+            if "files" in self.store.tables:
+                refused = refused.union(self.store.read("files").where("refused").select("file"))
+            if not refused.isEmpty():
+                marks = with_expressions(refused.distinct(), _reason="'column_order'")
+                marked = join_lookup(parsed, marks, ["file"], "left")
+                lines = self._judged(with_expressions(marked, reason="coalesce(_reason, reason)"))
+            good = self._store_lines(lines)
+        if self.on_rows is not None:
+            self.on_rows(good)
+
+    def _judged(self, parsed: DataFrame) -> DataFrame:
         rejections = (f"if({test}, {literal(name)}, NULL)" for name, test in self.reject.items())
         reason = f"coalesce({', '.join(['reason', *rejections])})"
-        lines = parse_numeric_lines(number_lines(rows), self.columns).selectExpr(
-            *LINE_KEYS,
+        return parsed.selectExpr(
+            *csv_lines.LINE_KEYS,
             f"INT((line_no - 2) DIV {self.chunk_lines}) + 1 AS chunk",
             *quoted(self.columns),
             f"{reason} AS reason",
             f"if({reason} IS NULL, NULL, line) AS line",
         )
+
+    def _store_lines(self, lines: DataFrame) -> DataFrame:
         is_good, is_bad = "reason IS NULL", "reason != 'header'"
         counts = f"count_if({is_good}) AS n_good", f"count_if({is_bad}) AS n_bad"
-        with cached(lines):
-            good = self.store.append("rows", lines.where(is_good).drop("reason", "line"))
-            reports = {
-                "quarantine": lines.where(is_bad).drop(*self.columns),
-                "files": aggregate(lines, ["file_id", "file"], *counts),
-            }
-            in_parallel(self.spark, self.store.append, reports, reports.values())
-        if self.on_rows is not None:
-            self.on_rows(good.rows)
+        tables = {
+            "rows": lines.where(is_good).drop("reason", "line"),
+            "quarantine": lines.where(is_bad).drop(*self.columns),
+            "files": aggregate(lines, _FILE, *counts, "any(reason <=> 'column_order') AS refused"),
+        }
+        return in_parallel(self.spark, self.store.append, tables, tables.values())[0].rows

@@ -12,6 +12,7 @@ import pytest
 from tallygrove.functions.cells import MISSING_TOKENS
 from tallygrove.plans.catalog import equivalent_sql
 from tallygrove.plans.ingest import jobs
+from tallygrove.settings import session_settings
 from tallygrove.sources.csv_files import CsvExport, CsvFormat, read_csv, read_csv_stream
 from tallygrove.sources.snapshots import SnapshotFolder
 from tallygrove.sources.tables import SCHEMAS
@@ -25,7 +26,6 @@ from tests.support import (
     frame,
     records,
     run_sql,
-    session_settings,
 )
 
 HEADER = "feature_1,feature_2,feature_3,feature_4,target"
@@ -78,6 +78,8 @@ def test_files_are_loaded_once_however_they_are_split_and_whenever_they_land(spa
 def test_bad_lines_are_quarantined_and_files_without_data_reported(spark, tmp_path):
     land(tmp_path, 1, [*BAD_LINES, *GOOD_LINES])
     land(tmp_path, 2, [])
+    (tmp_path / "csv" / "file_id=3").mkdir()
+    (tmp_path / "csv" / "file_id=3" / "no bytes.csv").touch()
     loaded = jobs.csv_load_table(spark, str(tmp_path / "csv"), tmp_path / "out")
     assert [row[3:] for row in records(loaded)] == [
         *[(1, 2, 3, 4, 1)] * 2,
@@ -89,7 +91,32 @@ def test_bad_lines_are_quarantined_and_files_without_data_reported(spark, tmp_pa
     assert records(store.read("quarantine"), "file_id", "line_no", "line", "reason") == [
         (1, number, *bad) for number, bad in enumerate(BAD_LINES.items(), 2)
     ]
-    assert records(store.read("files_without_data"), "file_id") == [(2,)]
+    assert records(store.read("files_without_data"), "file_id") == [(2,), (3,)]
+
+
+def test_a_file_whose_header_has_another_order_is_quarantined_whole(spark, tmp_path):
+    land(tmp_path, 1, GOOD_LINES[:1])
+    swapped = ' "target" ,feature_1,feature_2,feature_3,feature_4\n0,1,2,3,4'
+    for first_line, text in {1: swapped, 3: "1,5,6,7,8"}.items():
+        folder = tmp_path / "csv" / "file_id=2" / f"first_line={first_line}"
+        folder.mkdir(parents=True)
+        (folder / "piece.csv").write_text(text)
+        loaded = jobs.csv_load_table(spark, str(tmp_path / "csv"), tmp_path / "out")
+    assert records(loaded, "file_id") == [(1,)]
+    set_aside = SnapshotFolder(spark, tmp_path / "out").read("quarantine")
+    assert records(set_aside, "line_no", "reason") == [(n, "column_order") for n in (1, 2, 3)]
+
+
+def test_files_with_differing_headers_are_rejected_as_a_table_and_as_a_stream(spark, tmp_path):
+    folder = tmp_path / "csv"
+    folder.mkdir()
+    (folder / "1.csv").write_text("x,y\n1,100\n")
+    (folder / "2.csv").write_text("y,x\n300,3\n")
+    with pytest.raises(Exception, match="header does not conform"):
+        read_csv(spark, str(folder)).collect()
+    stream = read_csv_stream(spark, str(folder), {"x": "int", "y": "int"})
+    with pytest.raises(Exception, match="2.csv"):
+        append_stream(stream, str(tmp_path / "out"))
 
 
 def test_the_pieces_of_a_file_may_land_in_any_order(spark, tmp_path):
@@ -247,8 +274,16 @@ def test_an_export_has_one_sorted_header_and_replaces_the_one_before(spark, tmp_
     export.write(fits, scores)
     headers = {path.read_text().split("\n")[0] for path in Path(export.path).glob("*.csv")}
     assert headers == {"extra_f1,n,note,time"}
+    plain = spark.read.options(recursiveFileLookup=True, header=True, multiLine=True, escape='"')
+    assert plain.csv(str(tmp_path)).count() == len(texts) + 2
     assert records(CsvExport(spark, tmp_path).read(), "n", "note", "time", "extra_f1") == [
         *((n, text, 0.1 + n, None) for n, text in enumerate(texts)),
         (20, None, None, None),
         (21, None, None, 1e-300),
     ]
+
+
+def test_an_export_never_replaces_what_it_did_not_write(spark, tmp_path):
+    (tmp_path / "csv").mkdir()
+    with pytest.raises(ValueError, match="not an earlier export"):
+        CsvExport(spark, tmp_path).write(spark.range(1))
