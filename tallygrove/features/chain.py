@@ -1,6 +1,6 @@
 """Named steps in a row, each fitted on the output of the one before."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator, Transformer
@@ -8,12 +8,6 @@ from pyspark.sql import DataFrame
 
 from tallygrove.features.stages import FittedStep, IncrementalStep, Step
 from tallygrove.validation import require
-from tallygrove.workspace import in_parallel
-
-
-def transform_each(models: Sequence[Transformer], frames: Sequence[DataFrame]) -> list[DataFrame]:
-    """Each frame as its own model transforms it."""
-    return in_parallel(frames[0].sparkSession, lambda m, rows: m.transform(rows), models, frames)
 
 
 def _fit_step(step: Estimator | Transformer, rows: DataFrame) -> Transformer:
@@ -23,20 +17,6 @@ def _fit_step(step: Estimator | Transformer, rows: DataFrame) -> Transformer:
     return model
 
 
-def _fit_in_turn(
-    step: Estimator | Transformer, chunks: Sequence[DataFrame], model: Transformer | None
-) -> list[Transformer]:
-    """A step's model after each of the chunks. The chunks are read concurrently."""
-    spark = chunks[0].sparkSession
-    if not isinstance(step, IncrementalStep):
-        return in_parallel(spark, _fit_step, [step] * len(chunks), chunks)
-    models = []
-    for summary in in_parallel(spark, step.summarise, chunks):
-        model = step.absorb(summary, model)
-        models.append(model)
-    return models
-
-
 @dataclass(eq=False)
 class Chain(Step):
     """``(name, step)`` pairs, where a step is any Spark ML estimator or transformer."""
@@ -56,32 +36,29 @@ class Chain(Step):
     def __getitem__(self, name: str) -> Estimator | Transformer:
         return dict(self.steps)[name]
 
-    def _fit(self, rows: DataFrame) -> "ChainModel":
+    def _fit_in_turn(self, rows: DataFrame, fit: Callable[..., Transformer]) -> "ChainModel":
         fitted = []
         for name, step in self.steps:
             if fitted:
                 rows = fitted[-1][1].transform(rows)
-            fitted.append((name, _fit_step(step, rows)))
+            fitted.append((name, fit(name, step, rows)))
         return ChainModel(fitted)
 
+    def _fit(self, rows: DataFrame) -> "ChainModel":
+        return self._fit_in_turn(rows, lambda _, step, rows: _fit_step(step, rows))
+
     def partial_fit(self, rows: DataFrame, model: "ChainModel | None" = None) -> "ChainModel":
         """Let each step learn one more chunk, as the updated steps before it transform it.
 
         A step that cannot learn incrementally is fitted anew on this chunk alone.
         """
-        return self.partial_fit_each([rows], model)[0]
 
-    def partial_fit_each(
-        self, chunks: Sequence[DataFrame], model: "ChainModel | None" = None
-    ) -> list["ChainModel"]:
-        """The models that ``partial_fit`` would give for the chunks one after another."""
-        by_step = []
-        for name, step in self.steps:
-            if by_step:
-                chunks = transform_each(by_step[-1], chunks)
-            by_step.append(_fit_in_turn(step, chunks, model and model[name]))
-        names = [name for name, _ in self.steps]
-        return [ChainModel(list(zip(names, models))) for models in zip(*by_step)]
+        def update(name: str, step: Estimator | Transformer, rows: DataFrame) -> Transformer:
+            if isinstance(step, IncrementalStep):
+                return step.partial_fit(rows, model and model[name])
+            return _fit_step(step, rows)
+
+        return self._fit_in_turn(rows, update)
 
 
 @dataclass(eq=False)

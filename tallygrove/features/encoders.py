@@ -18,14 +18,15 @@ from tallygrove.operators.classification import label_of
 from tallygrove.operators.frames import aggregate, with_expressions
 from tallygrove.operators.joins import Measured, join_lookup, measure
 from tallygrove.operators.ordering import number_rows
+from tallygrove.settings import LARGE_GROUP_ROWS
 from tallygrove.sources.snapshots import StoredTable
 from tallygrove.validation import require, require_choice
 
 # The metadata key under which an array column lists the names of its elements.
 ELEMENT_NAMES = "element_names"
 
-# A dense encoding keeps its categories in the model, and a number for each in every row.
-MAX_DENSE_WIDTH = 4096
+# The metadata key under which a column of slots describes its part of the vocabulary.
+_SLOTS = "slots"
 
 _UNKNOWN_POLICIES = ("error", "ignore")
 
@@ -64,12 +65,14 @@ def _known(position: str, column: str, handle_unknown: str) -> str:
 class OneHotEncoder(IncrementalStep):
     """Add ``output``, an array of 0/1 indicators named ``<column>=<category>``.
 
-    For columns with very many categories, use ``SparseOneHotEncoder``.
+    Every row gets a number for each category, so more than ``max_width`` of them are an error.
+    A ``SparseOneHotEncoder`` takes any number, and gives the same trees.
     """
 
     columns: Sequence[str]
     output: str = "indicators"
     handle_unknown: str = "error"
+    max_width: int = 4096
 
     def __post_init__(self):
         super().__post_init__()
@@ -77,12 +80,12 @@ class OneHotEncoder(IncrementalStep):
 
     def summarise(self, rows: DataFrame) -> list[tuple]:
         keys = _categories(rows, self.columns).distinct().selectExpr(*_CATEGORY_ORDER)
-        return [tuple(key) for key in keys.limit(MAX_DENSE_WIDTH + 1).collect()]
+        return [tuple(key) for key in keys.limit(self.max_width + 1).collect()]
 
     def absorb(self, summary: list[tuple], model: "OneHotModel | None") -> "OneHotModel":
         keys = sorted({*summary, *map(tuple, model.sort_keys if model else ())})
-        too_wide = f"more than {MAX_DENSE_WIDTH} categories need a SparseOneHotEncoder"
-        require(len(keys) <= MAX_DENSE_WIDTH, too_wide)
+        too_wide = f"more than {self.max_width} categories need a SparseOneHotEncoder"
+        require(len(keys) <= self.max_width, too_wide)
         return OneHotModel(self, keys)
 
 
@@ -118,12 +121,34 @@ class OneHotModel(FittedStep):
         return located.drop(output).select("*", described).drop("_categories", *positions)
 
 
+def _with_slots(categories: Measured) -> DataFrame:
+    rows = categories.frame
+    if categories.facts["rows"] > LARGE_GROUP_ROWS.get(rows.sparkSession):
+        return number_rows(rows, _CATEGORY_ORDER, name="slot")
+    in_order = rows.coalesce(1).sortWithinPartitions(*map(F.expr, _CATEGORY_ORDER))
+    return with_expressions(in_order, slot="monotonically_increasing_id()")
+
+
+def slot_range(rows: DataFrame, column: str) -> list[int] | None:
+    """The first slot of a sparsely encoded column and the one after its last; None for others."""
+    return rows.schema[column].metadata.get(_SLOTS, {}).get("range")
+
+
+def slot_names(rows: DataFrame, column: str) -> DataFrame:
+    """Each ``slot`` of a sparsely encoded column, with ``<column>=<category>`` as its ``name``."""
+    facts = rows.schema[column].metadata[_SLOTS]
+    reader = rows.sparkSession.read.schema("slot BIGINT, category STRING")
+    own = reader.parquet(*facts["paths"]).where("slot >= {} AND slot < {}".format(*facts["range"]))
+    return own.selectExpr("slot", f"{literal(facts['column'] + '=')} || category AS name")
+
+
 @dataclass(eq=False)
 class SparseOneHotEncoder(IncrementalStep):
     """Add ``<column>_slot``, the place of each column's one within the whole encoding.
 
-    The vocabulary is a table and may have any size. If ``arrival`` names a column, such as the
-    chunk, the vocabulary records its lowest value for each category as ``first_seen``.
+    The vocabulary is a table and may have any size, and trees read the slots as indicators. If
+    ``arrival`` names a column, such as the chunk, the vocabulary records its lowest value for
+    each category as ``first_seen``.
     """
 
     columns: Sequence[str]
@@ -142,9 +167,10 @@ class SparseOneHotEncoder(IncrementalStep):
         if model is not None:
             summary = summary.unionByName(model.table.rows.drop("slot"))
         keys = ["column_no", "category", "magnitude"]
-        distinct = measure(aggregate(summary, keys, "min(first_seen) AS first_seen"))
-        numbered = number_rows(distinct.frame, _CATEGORY_ORDER, name="slot")
-        return SparseOneHotModel(self, StoredTable.write(numbered), distinct.facts)
+        before = (f"count_if(column_no < {number})" for number in range(len(self.columns) + 1))
+        merged = aggregate(summary, keys, "min(first_seen) AS first_seen")
+        distinct = measure(merged, first_slots=f"array({', '.join(before)})")
+        return SparseOneHotModel(self, StoredTable.write(_with_slots(distinct)), distinct.facts)
 
 
 @dataclass(eq=False)
@@ -153,7 +179,7 @@ class SparseOneHotModel(FittedStep):
 
     settings: SparseOneHotEncoder
     table: StoredTable
-    size: Mapping[str, int]
+    size: Mapping[str, int | list[int]]
 
     widens = True
 
@@ -178,7 +204,10 @@ class SparseOneHotModel(FittedStep):
             keyed = with_expressions(rows, _category=_category(rows, name))
             joined = join_lookup(keyed, Measured(slots, dict(self.size)), ["_category"], "left")
             slot = {f"{name}_slot": _known("_slot", name, self.settings.handle_unknown)}
+            own = self.size["first_slots"][number : number + 2]
+            facts = {"column": name, "range": own, "paths": self.table.paths}
             rows = with_expressions(joined, **slot).drop("_category", "_slot")
+            rows = rows.withMetadata(f"{name}_slot", {_SLOTS: facts})
         return rows
 
 

@@ -2,11 +2,13 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 
+from tallygrove.features.history import History
 from tallygrove.features.scalers import States, column_states, merge_states
-from tallygrove.features.stages import FittedStep, History, IncrementalStep
+from tallygrove.features.stages import FittedStep, IncrementalStep
 from tallygrove.functions.expressions import literal, present
 from tallygrove.operators.frames import to_long, with_expressions
 from tallygrove.operators.quantiles import exact_quantiles, modes, value_counts
@@ -47,7 +49,7 @@ class Imputer(IncrementalStep):
         if not self._counts_values:
             return self.partial_fit(rows)
         fills = self._fills(to_long(rows, self.columns), weight=None)
-        return ImputerModel(fills, history=History(fitted_on=rows))
+        return ImputerModel(fills, history=History(summarise=partial(self.summarise, rows)))
 
     def summarise(self, rows: DataFrame) -> _Summary:
         require_numeric(rows, self.columns)
@@ -64,7 +66,7 @@ class Imputer(IncrementalStep):
         if self.strategy == "mean":
             states = merge_states(model and model.states, summary)
             return ImputerModel({name: state.mean for name, state in states.items()}, states)
-        counts = summary.after(model and model.history.table(self))
+        counts = summary.after(model and model.history.table())
         if len(counts.paths) > _UNMERGED_CHUNKS:
             merged = value_counts(counts.rows, "value", ["feature"], weight="weight")
             counts = StoredTable.write(merged)
@@ -72,7 +74,9 @@ class Imputer(IncrementalStep):
 
     def _fills(self, values: DataFrame, weight: str | None) -> dict[str, float]:
         if self.strategy == "median":
-            found = exact_quantiles(values, "value", {"fill": 0.5}, ["feature"], weight=weight)
+            found = exact_quantiles(
+                values, "value", {"fill": 0.5}, ["feature"], weight=weight, few_groups=True
+            )
         else:
             found = modes(values, ["value"], ["feature"], weight=weight)
             found = found.withColumnRenamed("value_mode", "fill")

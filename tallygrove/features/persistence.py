@@ -9,32 +9,35 @@ import pkgutil
 from collections.abc import Mapping
 
 from pyspark.ml import Transformer
-from pyspark.ml.util import MLReadable, MLWritable
+from pyspark.ml.util import DefaultParamsWriter, MLReadable, MLReader, MLWritable, MLWriter
 from pyspark.sql import SparkSession
 
+from tallygrove.features.history import History
 from tallygrove.sources.snapshots import SnapshotFolder, StoredTable
 
 
-def to_json(value: object, store: SnapshotFolder) -> object:
+def to_json(value: object, store: SnapshotFolder, with_history: bool = False) -> object:
     """Describe a model, or any of its parts, with everything bulky placed in the store."""
     class_name = f"{type(value).__module__}:{type(value).__qualname__}"
     match value:
         case None | bool() | int() | float() | str():
             return value
         case list() | tuple():
-            return [to_json(item, store) for item in value]
+            return [to_json(item, store, with_history) for item in value]
         case Mapping():
-            return {"items": to_json(list(value.items()), store)}
+            return {"items": to_json(list(value.items()), store, with_history)}
         case StoredTable():
             return {"table": store.table_to_json(value)}
-        case MLWritable():
+        case History(summarise=summarise) if with_history and summarise is not None:
+            value = History(summarise())
+        case MLWritable() if not isinstance(value, Saveable):
             path = store.new_path("stage")
             value.save(path)
             return {"class": class_name, "saved_at": path.removeprefix(f"{store.root}/")}
     if not dataclasses.is_dataclass(value):
         raise TypeError(f"cannot save {class_name}: make it a dataclass or MLWritable")
     saved = (f.name for f in dataclasses.fields(value) if f.metadata.get("saved", True))
-    fields = {name: to_json(getattr(value, name), store) for name in saved}
+    fields = {name: to_json(getattr(value, name), store, with_history) for name in saved}
     return {"class": class_name, "fields": fields}
 
 
@@ -58,11 +61,17 @@ def from_json(description: object, store: SnapshotFolder) -> object:
     return description
 
 
-def save_model(spark: SparkSession, model: Transformer, folder: str) -> None:
-    """Save a fitted step or chain as a self-contained folder, superseding any model there."""
+def save_model(
+    spark: SparkSession, model: Transformer, folder: str, *, with_history: bool = False
+) -> None:
+    """Save a fitted step or chain as a self-contained folder, superseding any model there.
+
+    ``with_history`` also saves what batch-fitted trees and medians need of their input, so that
+    the loaded model can go on with ``partial_fit``.
+    """
     store = SnapshotFolder(spark, folder)
     with store.transaction():
-        store.values["model"] = to_json(model, store)
+        store.values["model"] = to_json(model, store, with_history)
 
 
 def load_model(spark: SparkSession, folder: str) -> Transformer:
@@ -71,3 +80,29 @@ def load_model(spark: SparkSession, folder: str) -> Transformer:
     if "model" not in store.values:
         raise FileNotFoundError(f"no model has been saved to {folder}")
     return from_json(store.values["model"], store)
+
+
+class _Writer(MLWriter):
+    def __init__(self, step: "Saveable"):
+        super().__init__()
+        self._step = step
+
+    def saveImpl(self, path: str) -> None:
+        DefaultParamsWriter.saveMetadata(self._step, path, self.sparkSession)
+        save_model(self.sparkSession, self._step, path)
+
+
+class _Reader(MLReader):
+    def load(self, path: str) -> Transformer:
+        return load_model(self.sparkSession, path)
+
+
+class Saveable(MLReadable, MLWritable):
+    """Lets Spark ML save and load a step, alone or as a stage of a pipeline."""
+
+    def write(self) -> MLWriter:
+        return _Writer(self)
+
+    @classmethod
+    def read(cls) -> MLReader:
+        return _Reader()

@@ -1,25 +1,23 @@
 """Base classes for steps, built-in and user-written alike.
 
-They are ``pyspark.ml`` estimators and models, so they work inside a ``pyspark.ml.Pipeline``.
+They are ``pyspark.ml`` estimators and models, and work and are saved inside its pipelines.
 Subclasses are dataclasses: their fields are their settings or their fitted state, which is all
 that ``save_model`` needs to know. Fitting returns a new model and never changes an old one.
 """
 
 from abc import abstractmethod
-from dataclasses import dataclass, field
 
 from pyspark.ml import Estimator, Model
 from pyspark.sql import DataFrame
 
-from tallygrove.sources.snapshots import StoredTable
-from tallygrove.validation import require
+from tallygrove.features.persistence import Saveable
 
 
 class NotFittedError(RuntimeError):
     """Something was asked to transform or predict before it had learned anything."""
 
 
-class Step(Estimator):
+class Step(Estimator, Saveable):
     """A step that is fitted on a whole table. Implement ``_fit``."""
 
     def __post_init__(self):
@@ -52,7 +50,7 @@ class IncrementalStep(Step):
         return self.partial_fit(rows)
 
 
-class FittedStep(Model):
+class FittedStep(Model, Saveable):
     """A fitted step, or one that needs no fitting. Implement ``_transform``."""
 
     # Whether later chunks can add output features. A stream trainer then stores its history as
@@ -61,25 +59,3 @@ class FittedStep(Model):
 
     def __post_init__(self):
         Model.__init__(self)
-
-
-@dataclass(frozen=True)
-class History:
-    """What a model that needs all earlier data, such as a median or a tree, keeps to go on.
-
-    ``fit`` only remembers the DataFrame it was given, so that a model that is never updated
-    costs no copy of its input. That DataFrame is not saved with the model.
-    """
-
-    stored: StoredTable | None = None
-    fitted_on: DataFrame | None = field(default=None, repr=False, metadata={"saved": False})
-
-    def table(self, step: IncrementalStep) -> StoredTable:
-        """The summaries of all earlier chunks."""
-        if self.stored is not None:
-            return self.stored
-        require(
-            self.fitted_on is not None,
-            "a saved batch fit has no history; start with partial_fit to update it later",
-        )
-        return step.summarise(self.fitted_on)

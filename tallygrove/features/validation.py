@@ -1,0 +1,33 @@
+"""Cross-validation of any estimator, such as a whole chain."""
+
+from collections.abc import Sequence
+
+from pyspark.ml import Estimator, Transformer
+from pyspark.sql import DataFrame
+
+from tallygrove.functions.expressions import quoted
+from tallygrove.operators.frames import union_all, with_expressions
+from tallygrove.operators.ordering import number_rows
+from tallygrove.sources.snapshots import StoredTable
+from tallygrove.validation import require
+from tallygrove.workspace import in_parallel
+
+
+def cross_validate(
+    estimator: Estimator, rows: DataFrame, order_by: Sequence[str], folds: int = 5
+) -> tuple[list[Transformer], DataFrame]:
+    """Cut the ordered rows into equal folds, and fit a model without each of them.
+
+    Returns those models, and all rows with their ``fold``, from 0, as its model transforms them.
+    """
+    n = rows.count()
+    require(2 <= folds <= n, f"{n} rows cannot be cut into {folds} folds")
+    numbered = number_rows(rows, quoted(order_by), name="fold")
+    folded = StoredTable.write(with_expressions(numbered, fold=f"INT({folds} * fold DIV {n})")).rows
+
+    def run(fold: int) -> tuple[Transformer, DataFrame]:
+        model = estimator.fit(folded.where(f"fold != {fold}"))
+        return model, model.transform(folded.where(f"fold = {fold}"))
+
+    models, held_out = zip(*in_parallel(rows.sparkSession, run, range(folds)))
+    return list(models), union_all(held_out)

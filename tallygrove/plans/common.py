@@ -6,11 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from tallygrove.features import Chain, Imputer, StandardScaler, load_model, save_model
 from tallygrove.sources.snapshots import SnapshotFolder
 from tallygrove.sources.tables import FEATURES, SOURCE_FILE, stream_table
+from tallygrove.trees.inspection import NODE_NUMBER
 from tallygrove.workspace import new_folder
 
 # Batch fits learn from the first eight daily chunks and are tried on the later ones.
-IS_PAST = "chunk <= 8"
-IS_LATER = "chunk > 8"
+LAST_PAST_CHUNK = 8
+IS_PAST = f"chunk <= {LAST_PAST_CHUNK}"
+IS_LATER = f"chunk > {LAST_PAST_CHUNK}"
+
+# How the nodes of a tree for a binary label are listed.
+NODE = f"{NODE_NUMBER} AS node"
+CLASS_COUNTS = tuple(
+    f"coalesce(try_element_at(class_counts, {label}L), 0L) AS n_class_{label}" for label in (0, 1)
+)
 
 SEED = 42
 

@@ -2,13 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallygrove.features import Chain, Imputer, OneHotEncoder
+from tallygrove.features import Chain, Imputer, SparseOneHotEncoder
+from tallygrove.features.validation import cross_validate
 from tallygrove.functions.impurity import CRITERIA
-from tallygrove.operators import classification, impurity
-from tallygrove.operators.frames import union_all
+from tallygrove.operators import classification, curves, impurity
+from tallygrove.operators.frames import aggregate, union_all, with_expressions
 from tallygrove.plans.common import (
+    CLASS_COUNTS,
     IS_LATER,
     IS_PAST,
+    NODE,
     ON_SCALED,
     SEED,
     impute_and_scale,
@@ -25,12 +28,7 @@ from tallygrove.trees import (
     inspection,
     selection,
 )
-from tallygrove.workspace import in_parallel
-
-_NODE = f"{inspection.NODE_NUMBER} AS node"
-_CLASS_COUNTS = tuple(
-    f"coalesce(try_element_at(class_counts, {label}L), 0L) AS n_class_{label}" for label in (0, 1)
-)
+from tallygrove.workspace import checkpoint, in_parallel
 
 
 def _samples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,12 +67,12 @@ def tree_fit(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
     """Grow and save the exact tree of depth 10 for the target on all samples; list its nodes."""
     tree = DecisionTreeClassifier(FEATURES, "target")
     return _fit_and_save(tree, _samples(spark, data_dir), out_dir).nodes.selectExpr(
-        _NODE,
+        NODE,
         "depth",
         "feature",
         "threshold",
         "n_rows",
-        *_CLASS_COUNTS,
+        *CLASS_COUNTS,
         "impurity",
         "if(feature IS NULL, majority, NULL) AS prediction",
     )
@@ -85,16 +83,19 @@ def tree_fit_binned(spark: SparkSession, data_dir: str, out_dir: str | None = No
     tree = DecisionTreeClassifier(FEATURES, "target", max_bins=256)
     labelled = _samples(spark, data_dir).where("target IS NOT NULL")
     nodes = _fit_and_save(tree, labelled, out_dir).nodes
-    return nodes.selectExpr(_NODE, "feature", "threshold", *_CLASS_COUNTS)
+    return nodes.selectExpr(NODE, "feature", "threshold", *CLASS_COUNTS)
 
 
-def tree_per_source(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Grow and save a tree of any depth for the grades of every source, and summarise each."""
-    trees = DecisionTreeClassifier(
+def _source_trees() -> DecisionTreeClassifier:
+    return DecisionTreeClassifier(
         FEATURES, "grade", max_depth=None, min_samples_leaf=5, by=["source_id"]
     )
+
+
+def tree_per_source(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Grow and save a tree of any depth for the grades of every source, and summarise each."""
     labelled = _samples(spark, data_dir).where("grade IS NOT NULL")
-    summary = _fit_and_save(trees, labelled, out_dir).summary()
+    summary = _fit_and_save(_source_trees(), labelled, out_dir).summary()
     return summary.selectExpr(
         "source_id",
         "n_labelled AS n_rows",
@@ -106,6 +107,52 @@ def tree_per_source(spark: SparkSession, data_dir: str, out_dir: str | None = No
     )
 
 
+def tree_per_source_predict(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Save a tree for the past grades of every source, and predict its later samples with it.
+
+    The trees are one table, which is joined if it is too large to broadcast. A source without
+    labelled past samples gets no prediction.
+    """
+    samples = read_table(spark, data_dir, "samples", required=FEATURES)
+    past = samples.where(f"{IS_PAST} AND grade IS NOT NULL")
+    model = _fit_and_save(_source_trees(), past, out_dir)
+    return model.transform(samples.where(IS_LATER)).selectExpr(
+        "sample_id", "source_id", "grade", "prediction", "probability[prediction] AS probability"
+    )
+
+
+def cross_validate_model(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Rate imputation, the encoding of all categories and a tree together, in five folds.
+
+    Writes the ``predictions``, each made by the model that has not seen its sample.
+    """
+    categories = ["colour", "size_code", "lot"]
+    tree = DecisionTreeClassifier([*FEATURES, *(f"{name}_slot" for name in categories)], "target")
+    encoder = SparseOneHotEncoder(categories, handle_unknown="ignore")
+    chain = Chain([("impute", Imputer(FEATURES)), ("encode", encoder), ("tree", tree)])
+    samples = _samples(spark, data_dir).select("sample_id", *FEATURES, *categories, "target")
+    models, predicted = cross_validate(chain, samples.where("target IS NOT NULL"), ["sample_id"])
+    kept = predicted.select("sample_id", "fold", "target", "prediction")
+    predictions = publish(spark, out_dir, predictions=kept).read("predictions")
+    rated = classification.accuracy(predictions, ["fold"], truth="target", prediction="prediction")
+    shapes = union_all(
+        model["tree"].nodes.selectExpr(
+            f"{fold} AS fold",
+            f"{model['tree'].features.count} AS n_features",
+            "count_if(feature IS NULL) AS n_leaves",
+            "count(slot) AS n_category_splits",
+        )
+        for fold, model in enumerate(models)
+    )
+    return rated.join(shapes, "fold").selectExpr(
+        "fold", "n AS n_test", "n_features", "n_leaves", "n_category_splits", "accuracy"
+    )
+
+
 def tree_depth_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training and holdout accuracy for every depth up to 10 and both criteria."""
     labelled, deepest = _samples(spark, data_dir).where("target IS NOT NULL"), 10
@@ -124,7 +171,7 @@ def forest_fit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     forest = RandomForestClassifier(FEATURES, "target", id_columns=["sample_id"], seed=SEED)
     labelled = _samples(spark, data_dir).where("target IS NOT NULL")
     nodes = _fit_and_save(forest, labelled, out_dir).nodes
-    return nodes.selectExpr("tree_no", _NODE, "feature", "threshold", *_CLASS_COUNTS)
+    return nodes.selectExpr("tree_no", NODE, "feature", "threshold", *CLASS_COUNTS)
 
 
 def _predict_later(samples: DataFrame, chain: Chain, label: str, folder: str) -> DataFrame:
@@ -163,7 +210,7 @@ def forest_mixed_columns(
     """
     folder = output_folder(spark, out_dir)
     forest = RandomForestClassifier(
-        [*FEATURES, "indicators"],
+        [*FEATURES, "colour_slot", "size_code_slot"],
         "grade",
         max_features="log2",
         feature_sampling="node",
@@ -172,7 +219,7 @@ def forest_mixed_columns(
     )
     steps = [
         ("impute", Imputer(FEATURES, "median")),
-        ("encode", OneHotEncoder(["colour", "size_code"], handle_unknown="ignore")),
+        ("encode", SparseOneHotEncoder(["colour", "size_code"], handle_unknown="ignore")),
         ("forest", forest),
     ]
     predicted = _predict_later(_samples(spark, data_dir), Chain(steps), "grade", folder).selectExpr(
@@ -223,6 +270,25 @@ def forest_predict(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return votes.selectExpr(*columns, f"{classification.is_correct(votes, **compared)} AS correct")
 
 
+def saved_model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well every saved model's probabilities rank and match each class of the samples.
+
+    Gives the area under the ROC curve, where the lower id wins a tie, and the mean squared error.
+    """
+    models = SavedModels.load(read_table(spark, data_dir, "tree_nodes"))
+    needed = [*models.features, *models.label_columns]
+    samples = read_table(spark, data_dir, "samples", spread=True, required=needed)
+    by_class = _by_class(models.predict(samples).where("label IS NOT NULL"), "label")
+    by = ["saved_model_id", "class_id"]
+    outcome = "INT(label = class_id) AS y_true", "round(probability, 9) AS score"
+    scores = checkpoint(by_class.selectExpr(*by, "sample_id", *outcome))
+    areas = curves.roc_auc(curves.score_tallies(scores, by, order_by=["sample_id"]), by)
+    errors = aggregate(with_expressions(scores, gap="score - y_true"), by, "avg(gap * gap) AS mse")
+    rated = models.classes().join(areas, by, "left").join(errors, by, "left")
+    counts = ["n_positive", "n_negative"]
+    return rated.fillna(0, counts).selectExpr(*by, *counts, "auc_ordered AS auc", "mse")
+
+
 def tree_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size, depth and impurity of every saved tree."""
     tree = ["saved_model_id", "tree_no"]

@@ -1,16 +1,23 @@
 """Trees and forests that learn the sample stream one daily chunk at a time.
 
-Each job keeps its history, model versions and log in ``out_dir``, and on a later run learns
-only what has arrived since.
+Each job commits its history, a model version and its log to ``out_dir`` after every chunk, and on
+a later run learns only what has arrived since. Rows of a chunk that an earlier run has learned go
+to the table ``quarantine``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallygrove.features import Chain, OneHotEncoder
-from tallygrove.operators.frames import aggregate
+from tallygrove.features import Chain, Imputer, SparseOneHotEncoder, load_model, save_model
+from tallygrove.features.chain import ChainModel
+from tallygrove.operators.frames import aggregate, small_frame
 from tallygrove.operators.sampling import chunks_and_holdout
 from tallygrove.operators.training_logs import run_summaries
 from tallygrove.plans.common import (
+    CLASS_COUNTS,
+    IS_LATER,
+    IS_PAST,
+    LAST_PAST_CHUNK,
+    NODE,
     ON_SCALED,
     SEED,
     impute_and_scale,
@@ -19,6 +26,7 @@ from tallygrove.plans.common import (
     stream_columns,
 )
 from tallygrove.sources.csv_files import CsvExport
+from tallygrove.sources.snapshots import SnapshotFolder
 from tallygrove.sources.tables import FEATURES, read_table
 from tallygrove.streaming.accumulators import ClassScores, RocAuc, RollingAccuracy
 from tallygrove.streaming.scoring import StreamScorer
@@ -28,6 +36,14 @@ from tallygrove.trees.inspection import summarise_trees
 
 _TARGET = {"truth": "target", "prediction": "prediction"}
 
+_SERVED = (
+    "sample_id BIGINT, class_id BIGINT, model_chunk INT, prediction BIGINT, probability DOUBLE"
+)
+_VERSION_NODES = (
+    "version INT, node BIGINT, feature STRING, threshold DOUBLE, fill_value DOUBLE, "
+    "n_class_0 BIGINT, n_class_1 BIGINT"
+)
+
 
 def _train(
     spark: SparkSession,
@@ -160,14 +176,15 @@ def stream_train_growing_categories(
 ) -> DataFrame:
     """Keep training a tree whose indicators of colour and size widen as new ones appear."""
     categories = ("colour", "size_code")
-    encode = Chain([("encode", OneHotEncoder(categories, handle_unknown="ignore"))])
-    tree = DecisionTreeClassifier([*FEATURES, "indicators"], "target", max_depth=6)
+    encode = Chain([("encode", SparseOneHotEncoder(categories, handle_unknown="ignore"))])
+    slots = [f"{name}_slot" for name in categories]
+    tree = DecisionTreeClassifier([*FEATURES, *slots], "target", max_depth=6)
     trainer = _train(spark, data_dir, out_dir, tree, (*FEATURES, *categories), preparation=encode)
     shapes = aggregate(
         trainer.nodes("tree"),
         ["version"],
         "count_if(feature IS NULL) AS n_leaves",
-        f"count_if(position >= {len(FEATURES)}) AS n_category_splits",
+        "count(slot) AS n_category_splits",
     )
     versions = trainer.log().join(shapes, "version")
     return versions.selectExpr(
@@ -175,6 +192,84 @@ def stream_train_growing_categories(
     )
 
 
+def stream_serve_and_learn(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Give every arriving sample its probabilities for the grades 0 to 4, then learn from it.
+
+    A chunk is served by the tree that was published before it, and no prediction is revised.
+    """
+    grades = "sequence(0L, 4L)"
+    trainer = StreamTrainer(
+        spark,
+        output_folder(spark, out_dir),
+        {"tree": DecisionTreeClassifier(FEATURES, "grade")},
+        "grade",
+        serve=["sample_id"],
+        labelled_only=True,
+        classes_column="classes",
+        required_columns=FEATURES,
+    )
+    columns = "sample_id", "chunk", *FEATURES, "grade", f"{grades} AS classes"
+    trainer.run(stream_columns(spark, data_dir, "samples", *columns))
+    if "predictions" not in trainer.store.tables:
+        return small_frame(spark, [], _SERVED)
+    return (
+        trainer.predictions()
+        .selectExpr("*", f"explode({grades}) AS class_id")
+        .selectExpr(
+            *("sample_id", "class_id", "model_chunk", "prediction"),
+            "probability[class_id] AS probability",
+        )
+    )
+
+
+def _past_model(spark: SparkSession, data_dir: str, chain: Chain, folder: str) -> ChainModel | None:
+    """The saved batch fit of the past chunks, made first if there is none and they have rows."""
+    if SnapshotFolder(spark, folder).commit_no == 0:
+        past = read_table(spark, data_dir, "samples").where(f"{IS_PAST} AND target IS NOT NULL")
+        if past.isEmpty():
+            return None
+        save_model(spark, chain.fit(past), folder, with_history=True)
+    return load_model(spark, folder)
+
+
+def saved_model_warm_start(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, track_memory: bool = True
+) -> DataFrame:
+    """Save a median imputer and tree fitted on the past, reload them, and learn the later chunks.
+
+    Lists the nodes of every version, which is named by its chunk, with the median of each split's
+    feature at the time. The batch fit is kept in ``model``, and the rest in ``training``.
+    """
+    folder, tree = output_folder(spark, out_dir), DecisionTreeClassifier(FEATURES, "target")
+    fill = Chain([("impute", Imputer(FEATURES, "median"))])
+    trainer = StreamTrainer(
+        spark,
+        f"{folder}/training",
+        {"tree": tree},
+        "target",
+        preparation=fill,
+        track_memory=track_memory,
+        required_columns=FEATURES,
+    )
+    whole = Chain([*fill.steps, ("tree", tree)])
+    if not trainer.n_versions and (saved := _past_model(spark, data_dir, whole, f"{folder}/model")):
+        trainer.start_from(saved, LAST_PAST_CHUNK)
+    stream = stream_columns(spark, data_dir, "samples", "chunk", *FEATURES, "target")
+    versions = trainer.run(stream.where(f"{IS_LATER} AND target IS NOT NULL")).versions()
+    if not versions:
+        return small_frame(spark, [], _VERSION_NODES)
+    fills = [
+        {"version": each.number, "chunk": each.chunk, "fills": each.preparation["impute"].fills}
+        for each in versions
+    ]
+    known = small_frame(spark, fills, "version INT, chunk INT, fills MAP<STRING, DOUBLE>")
+    nodes = trainer.nodes("tree").join(known, "version")
+    split = "feature", "threshold", "fills[feature] AS fill_value"
+    return nodes.selectExpr("chunk AS version", NODE, *split, *CLASS_COUNTS)
+
+
 def stream_score_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Score the stream with the saved trees and forests, and log their accuracy by chunk."""
     models = SavedModels.load(read_table(spark, data_dir, "tree_nodes"))

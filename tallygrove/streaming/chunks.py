@@ -1,8 +1,8 @@
-"""Jobs whose result depends on the order of the chunks, because they learn from each in turn."""
+"""Jobs whose result depends on the order of the chunks, because they take each in turn."""
 
-import json
 from abc import abstractmethod
-from collections.abc import Sequence
+from bisect import bisect_left
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import Self
 
@@ -11,30 +11,34 @@ from pyspark.sql import DataFrame, SparkSession
 from tallygrove.features.persistence import from_json, to_json
 from tallygrove.features.stages import NotFittedError
 from tallygrove.functions.expressions import literal, quote
-from tallygrove.operators.frames import aggregate, small_frame
+from tallygrove.operators.frames import aggregate, with_expressions
 from tallygrove.sources.snapshots import SnapshotFolder
 from tallygrove.sources.tables import SOURCE_FILE
 from tallygrove.streaming.base import StreamJob
 from tallygrove.validation import require
 from tallygrove.workspace import cached
 
+# How many chunks are looked up at a time.
+_LISTED_CHUNKS = 256
+
 
 @dataclass(frozen=True)
 class Chunk:
     """One delivery of rows."""
 
-    number: int | None
+    number: int
     rows: DataFrame
     size: int
 
 
 class ChunkedJob(StreamJob):
-    """A job that learns one chunk at a time, and publishes a model version after each.
+    """A job that processes whole chunks in rising order, and commits after each.
 
-    A live stream brings one chunk per batch. A batch that holds several, as in a backfill or
-    after a pause, is taken apart by ``chunk_column`` and learned in rising order; up to
-    ``chunks_per_commit`` of its chunks then share their Spark jobs and their commit. Without a
-    chunk column, every batch is one chunk.
+    A chunk may arrive in any number of files and batches, so its rows wait in the table
+    ``waiting`` until it is closed. ``run`` and ``update`` close all that has arrived, unless told
+    to leave the highest chunk open; a stream from ``start`` closes a chunk when a higher one
+    begins. Rows that come after their chunk was processed, or without one, go to the table
+    ``quarantine`` with a ``reason``. Without a ``chunk_column``, every batch is one chunk.
     """
 
     def __init__(
@@ -43,77 +47,122 @@ class ChunkedJob(StreamJob):
         folder: str | SnapshotFolder,
         required_columns: Sequence[str] = (),
         chunk_column: str | None = "chunk",
-        chunks_per_commit: int = 20,
     ):
-        require(chunks_per_commit >= 1, "chunks_per_commit must be at least 1")
         super().__init__(spark, folder, required_columns)
-        self.chunk_column, self.chunks_per_commit = chunk_column, chunks_per_commit
+        self.chunk_column = chunk_column
 
     @abstractmethod
-    def _learn(self, chunks: Sequence[Chunk]) -> Sequence[object]:
-        """Learn the chunks in order, and return the model as it stood after each."""
+    def _process(self, chunk: Chunk) -> None:
+        """Make the changes that a whole chunk causes. The caller commits them."""
 
     @property
-    def n_versions(self) -> int:
-        """How many chunks have been learned. Versions are numbered from 1."""
-        return self.store.values.get("n_versions", 0)
+    def last_chunk(self) -> int | None:
+        """The highest chunk that has been processed."""
+        return self.store.values.get("last_chunk")
+
+    def update(self, rows: DataFrame, *, leave_open: bool = False) -> Self:
+        """Take one DataFrame, and process the chunks that are then closed."""
+        return super().update(rows).process_waiting(leave_open=leave_open)
+
+    def process_batch(self, batch: DataFrame, batch_id: int) -> None:
+        self._receive(batch, batch_id)
+        self.process_waiting(leave_open=True)
+
+    def run(self, stream: DataFrame, *, leave_open: bool = False) -> Self:
+        """Take all that has arrived since the last run, in any order, and process its chunks."""
+        self._writer(stream, self._receive).trigger(availableNow=True).start().awaitTermination()
+        return self.process_waiting(leave_open=leave_open)
+
+    def process_waiting(self, *, leave_open: bool = False) -> Self:
+        """Close and process the waiting chunks, or with ``leave_open`` all but the highest."""
+        if "waiting" not in self.store.tables:
+            return self
+        before, closed = self.last_chunk, self.store.read("waiting")
+        if leave_open:
+            highest = closed.selectExpr(f"max({self._number})").first()[0]
+            closed = closed.where(f"{self._number} < {literal(highest)}")
+        self._process_each(closed)
+        with self.store.transaction():
+            if not leave_open:
+                del self.store.tables["waiting"]
+            elif self.last_chunk != before:
+                self.store.put("waiting", self.store.read("waiting").where(self._is_new))
+        return self
+
+    def reject_waiting(self, chunk: int, reason: str) -> Self:
+        """Move a chunk that cannot be processed to the quarantine. It may be delivered again."""
+        waiting, own = self.store.read("waiting").where(self._is_new), f"{self._number} = {chunk}"
+        with self.store.transaction():
+            self._quarantine(waiting.where(own), literal(reason))
+            self.store.put("waiting", waiting.where(f"NOT {own}"))
+        return self
 
     def backfill(self, table: DataFrame) -> Self:
-        """Learn a whole table. Called again after a stop, it goes on where it left off."""
-        self._learn_once(table, "backfill", 0)
+        """Process a whole table in place. Called again after a stop, it goes on from there."""
+        require(self.chunk_column is not None, "a backfill needs a chunk column")
+        with cached(table):
+            done = table.where(f"NOT {self._is_new}").count()
+            unchanged = done == self.store.values.get("processed_rows", 0)
+            require(unchanged, f"the chunks up to {self.last_chunk} have changed, or one is NULL")
+            if self._accepts(table):
+                self._process_each(table.drop(SOURCE_FILE))
         return self
 
-    def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self._learn_once(batch, "stream", batch_id)
+    @property
+    def _number(self) -> str:
+        return quote(self.chunk_column)
+
+    @property
+    def _is_new(self) -> str:
+        return f"coalesce({self._number} > {literal(self.last_chunk)}, {self._number} IS NOT NULL)"
 
     def _has_started(self) -> bool:
-        # Nothing can be learned from an empty batch, not even the first.
+        # Nothing can be done with an empty batch, not even the first.
         return True
 
     def _apply(self, rows: DataFrame) -> None:
-        with cached(rows):
-            for group in self._groups(self._chunks(rows)):
-                self._publish(group, self._learn(group))
-
-    def _learn_once(self, rows: DataFrame, source: str, batch_id: int) -> None:
-        """Learn those chunks of a source's batch that no earlier attempt has committed."""
-        last_id, learned = self.store.values.get(source, (batch_id, []))
-        if batch_id < last_id:
-            return
-        learned = learned if batch_id == last_id else []
-        with cached(rows):
-            chunks = self._chunks(rows.drop(SOURCE_FILE)) if self._accepts(rows) else []
-            sizes = [chunk.size for chunk in chunks]
-            unchanged = sizes[: len(learned)] == learned
-            require(unchanged, f"chunks that {self.store.root} has learned have changed since")
-            for group in self._groups(chunks[len(learned) :]):
-                learned = sizes[: len(learned) + len(group)]
-                with self.store.transaction():
-                    self._publish(group, self._learn(group))
-                    self.store.values[source] = [batch_id, learned]
-
-    def _groups(self, chunks: Sequence[Chunk]) -> list[Sequence[Chunk]]:
-        size = self.chunks_per_commit
-        return [chunks[start : start + size] for start in range(0, len(chunks), size)]
-
-    def _chunks(self, rows: DataFrame) -> list[Chunk]:
         if self.chunk_column is None:
-            return [Chunk(self.n_versions + 1, rows, rows.count())]
-        sizes = aggregate(rows, [self.chunk_column], "count(1) AS _size").collect()
-        return [
-            Chunk(number, rows.where(f"{quote(self.chunk_column)} <=> {literal(number)}"), size)
-            for number, size in sorted(sizes, key=lambda found: (found[0] is None, found[0]))
-        ]
-
-    def _publish(self, chunks: Sequence[Chunk], models: Sequence[object]) -> None:
-        described = [to_json(model, self.store) for model in models]
-        records = [
-            {"version": version, "chunk": chunk.number, "model": json.dumps(model)}
-            for version, (chunk, model) in enumerate(zip(chunks, described), self.n_versions + 1)
-        ]
-        schema = "version INT, chunk INT, model STRING"
-        self.store.append("versions", small_frame(self.spark, records, schema))
-        self.store.values.update(n_versions=records[-1]["version"], latest=described[-1])
+            with cached(rows):
+                self._commit(Chunk((self.last_chunk or 0) + 1, rows, rows.count()))
+            return
+        # Sorted files let each chunk be read without the others.
+        arrived = self.store.append("waiting", rows.sortWithinPartitions(self._number)).rows
+        if not (strays := arrived.where(f"NOT {self._is_new}")).isEmpty():
+            self._quarantine(strays, f"if({self._number} IS NULL, 'no_chunk', 'chunk_closed')")
+
+    def _quarantine(self, rows: DataFrame, reason: str) -> None:
+        self.store.append("quarantine", with_expressions(rows, reason=reason))
+
+    def _chunks(self, rows: DataFrame) -> Iterator[Chunk]:
+        while True:
+            sizes = aggregate(rows.where(self._is_new), [self.chunk_column], "count(1) AS _size")
+            listed = sizes.orderBy(self._number).take(_LISTED_CHUNKS)
+            for number, size in listed:
+                yield Chunk(number, rows.where(f"{self._number} = {number}"), size)
+            if len(listed) < _LISTED_CHUNKS:
+                return
+
+    def _process_each(self, rows: DataFrame) -> None:
+        for chunk in self._chunks(rows):
+            self._commit(chunk)
+
+    def _commit(self, chunk: Chunk) -> None:
+        with self.store.transaction():
+            self._process(chunk)
+            processed = self.store.values.get("processed_rows", 0) + chunk.size
+            self.store.values.update(last_chunk=chunk.number, processed_rows=processed)
+
+
+class VersionedJob(ChunkedJob):
+    """A chunked job that publishes a model version with the commit of each chunk it learns."""
+
+    @property
+    def n_versions(self) -> int:
+        """How many chunks have been learned. Versions are numbered from 1."""
+        return self.store.values.get("n_versions", 0)
+
+    def _publish(self, model: object) -> None:
+        self.store.values.update(n_versions=self.n_versions + 1, latest=to_json(model, self.store))
 
     def _version(self, number: int | None = None) -> object:
         """The model after the chunk with this version number, by default the latest."""
@@ -122,5 +171,6 @@ class ChunkedJob(StreamJob):
         if number in (None, self.n_versions):
             return from_json(self.store.values["latest"], self.store)
         require(1 <= number <= self.n_versions, f"versions run from 1 to {self.n_versions}")
-        found = self.store.read("versions").where(f"version = {number}").first()
-        return from_json(json.loads(found.model), self.store)
+        commits, values_at = range(1, self.store.commit_no + 1), self.store.values_at
+        place = bisect_left(commits, number, key=lambda n: values_at(n).get("n_versions", 0))
+        return from_json(values_at(commits[place])["latest"], self.store)

@@ -5,12 +5,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.ml import Transformer
 from pyspark.sql import DataFrame, SparkSession
 
-from tallygrove.features.chain import Chain, ChainModel, transform_each
+from tallygrove.features.chain import Chain, ChainModel
 from tallygrove.features.persistence import from_json, to_json
 from tallygrove.features.stages import IncrementalStep, NotFittedError
-from tallygrove.operators.frames import union_all
 from tallygrove.streaming.base import StreamJob
-from tallygrove.streaming.chunks import Chunk, ChunkedJob
+from tallygrove.streaming.chunks import Chunk, VersionedJob
 from tallygrove.workspace import in_parallel
 
 
@@ -24,6 +23,31 @@ def append_stream(stream: DataFrame, folder: str) -> DataFrame:
     return stream.sparkSession.read.schema(stream.schema).parquet(f"{folder}/rows")
 
 
+class StreamTransformer(StreamJob):
+    """Apply a fitted model to each batch as a table, and append its output exactly once.
+
+    Unlike ``append_stream``, this takes models of any size, such as trees that are too large to
+    broadcast, and lets joins with a large vocabulary spread their frequent categories.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        model: Transformer,
+        required_columns: Sequence[str] = (),
+    ):
+        super().__init__(spark, folder, required_columns)
+        self.model = model
+
+    def output(self) -> DataFrame:
+        """All rows so far, as the model has transformed them."""
+        return self.store.read("output")
+
+    def _apply(self, rows: DataFrame) -> None:
+        self.store.append("output", self.model.transform(rows))
+
+
 class StreamFitter(StreamJob):
     """Fit independent steps on a stream, so that each always equals a fit on all rows so far."""
 
@@ -58,7 +82,7 @@ class StreamFitter(StreamJob):
         )
 
 
-class StreamPreparer(ChunkedJob):
+class StreamPreparer(VersionedJob):
     """Let a chain learn each chunk and then transform it. Later chunks never revise earlier rows.
 
     Further arguments are those of ``ChunkedJob``.
@@ -76,9 +100,7 @@ class StreamPreparer(ChunkedJob):
         """The chain as it stood after a chunk, by default the latest."""
         return self._version(version)
 
-    def _learn(self, chunks: Sequence[Chunk]) -> list[ChainModel]:
-        earlier = self.model() if self.n_versions else None
-        frames = [chunk.rows for chunk in chunks]
-        models = self.chain.partial_fit_each(frames, earlier)
-        self.store.append("history", union_all(transform_each(models, frames)))
-        return models
+    def _process(self, chunk: Chunk) -> None:
+        model = self.chain.partial_fit(chunk.rows, self.model() if self.n_versions else None)
+        self.store.append("history", model.transform(chunk.rows))
+        self._publish(model)

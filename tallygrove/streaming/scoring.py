@@ -4,53 +4,57 @@ import time
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallygrove.functions.expressions import UP_TO_HERE, literal, over, quote
+from tallygrove.functions.expressions import literal
 from tallygrove.operators.classification import accuracy
-from tallygrove.operators.frames import aggregate, with_expressions
-from tallygrove.operators.joins import measure
-from tallygrove.streaming.base import StreamJob
+from tallygrove.operators.frames import aggregate, small_frame, with_expressions
+from tallygrove.streaming.chunks import Chunk, ChunkedJob
 from tallygrove.trees.saved import SavedModels
 
 _MODEL = ["saved_model_id"]
+_SUMS = ("chunk_size", "n_correct", "rows_seen", "correct_so_far")
 
+_LOG = (
+    "saved_model_id BIGINT, chunk INT, chunk_size BIGINT, n_correct BIGINT, "
+    "chunk_accuracy DOUBLE, cumulative_accuracy DOUBLE, score_time_sec DOUBLE"
+)
 
-class StreamScorer(StreamJob):
+
+class StreamScorer(ChunkedJob):
     """Predict every row with every saved model, and log one row per model and chunk.
 
     The log has ``chunk_size``, ``n_correct``, ``chunk_accuracy``, ``cumulative_accuracy`` and
-    ``score_time_sec``. The chunks of one batch are scored together and share its time by size.
+    ``score_time_sec``, the measured time of the one pass in which all models scored the chunk.
     """
 
     def __init__(
         self, spark: SparkSession, folder: str, models: SavedModels, chunk_column: str = "chunk"
     ):
-        super().__init__(spark, folder, [*models.features, *models.label_columns, chunk_column])
-        self.models, self.chunk_column = models, chunk_column
+        columns = [*models.features, *models.label_columns, chunk_column]
+        super().__init__(spark, folder, columns, chunk_column)
+        self.models = models
 
     def log(self) -> DataFrame:
         """All entries so far."""
-        return self.store.read("log")
-
-    def _apply(self, rows: DataFrame) -> None:
-        started = time.perf_counter()
-        entry = [*_MODEL, self.chunk_column]
-        counted = accuracy(self.models.predict(rows), entry, truth="label", prediction="prediction")
-        counts = measure(counted, predictions="greatest(sum(n), 1)")
-        seconds_per_prediction = (time.perf_counter() - started) / counts.facts["predictions"]
-
-        if "log" in self.store.tables:
-            totals = "sum(chunk_size) AS _seen", "sum(n_correct) AS _right"
-            entries = counts.frame.join(aggregate(self.log(), _MODEL, *totals), _MODEL, "left")
-        else:
-            entries = with_expressions(counts.frame, _seen="0L", _right="0L")
-        so_far = over(_MODEL, [quote(self.chunk_column)], UP_TO_HERE)
-        log = entries.selectExpr(
-            *map(quote, entry),
-            "n AS chunk_size",
+        known = "log" in self.store.tables
+        return self.store.read("log") if known else small_frame(self.spark, [], _LOG)
+
+    def _process(self, chunk: Chunk) -> None:
+        started, predicted = time.perf_counter(), self.models.predict(chunk.rows)
+        counts = accuracy(predicted, _MODEL, truth="label", prediction="prediction").selectExpr(
+            *_MODEL, "n AS chunk_size", "n_correct", "n AS rows_seen", "n_correct AS correct_so_far"
+        )
+        if "totals" in self.store.tables:
+            earlier = with_expressions(self.store.read("totals"), chunk_size="0L", n_correct="0L")
+            sums = (f"sum({name}) AS {name}" for name in _SUMS)
+            counts = aggregate(counts.unionByName(earlier), _MODEL, *sums)
+        totals = self.store.put("totals", counts).rows
+        log = totals.where("chunk_size > 0").selectExpr(
+            *_MODEL,
+            f"INT({literal(chunk.number)}) AS chunk",
+            "chunk_size",
             "n_correct",
-            "accuracy AS chunk_accuracy",
-            f"(coalesce(_right, 0) + sum(n_correct) {so_far}) "
-            f"/ (coalesce(_seen, 0) + sum(n) {so_far}) AS cumulative_accuracy",
-            f"n * {literal(seconds_per_prediction)} AS score_time_sec",
+            "n_correct / chunk_size AS chunk_accuracy",
+            "correct_so_far / rows_seen AS cumulative_accuracy",
+            f"{literal(time.perf_counter() - started)} AS score_time_sec",
         )
         self.store.append("log", log)

@@ -2,49 +2,42 @@
 
 import time
 from collections.abc import Mapping, Sequence
-from dataclasses import replace
-from itertools import accumulate, count
+from typing import Self
 
 from pyspark.ml import Estimator, Transformer
 from pyspark.sql import DataFrame, SparkSession
 
-from tallygrove.features.chain import Chain, ChainModel, transform_each
+from tallygrove.features.chain import Chain, ChainModel
+from tallygrove.functions.expressions import literal, quote, quoted
 from tallygrove.operators.classification import accuracy
 from tallygrove.operators.frames import union_all, with_expressions
 from tallygrove.streaming.accumulators import Accumulator
-from tallygrove.streaming.chunks import Chunk, ChunkedJob
+from tallygrove.streaming.chunks import Chunk, VersionedJob
 from tallygrove.streaming.training_log import Entry, TrainingLog
-from tallygrove.streaming.versions import (
-    ARRIVAL,
-    ModelVersion,
-    TrainingSets,
-    grows_together,
-    predict,
-)
-from tallygrove.trees.model import VERSION, per_version
+from tallygrove.streaming.versions import ModelVersion
+from tallygrove.trees.classifiers import DecisionTreeClassifier
+from tallygrove.trees.model import TreeModel
 from tallygrove.validation import require, require_choice
 from tallygrove.workspace import in_parallel
 
 
-def _rows_of(entry: Entry, rows: DataFrame) -> DataFrame:
-    return with_expressions(entry.version.prepare(rows), entry_no=str(entry.entry_no))
-
-
-class StreamTrainer(ChunkedJob):
+class StreamTrainer(VersionedJob):
     """Learn each chunk, refit the named ``classifiers`` on all history, and log how they do.
 
     Every model predicts a chunk after learning it, so the phase ``fit`` logs training accuracy.
-    With ``test_then_train`` it also predicts the chunk beforehand, in the phase ``score``. With
-    a ``holdout``, every version is rated on those rows too, which influence no fit.
+    With ``test_then_train`` it also predicts the chunk beforehand, in the phase ``score``, and
+    ``serve`` names columns to keep with those ``predictions``. With a ``holdout``, every version
+    is rated on those rows too, which influence no fit. With ``labelled_only``, rows without a
+    label are served, but neither learned nor rated.
 
     ``preparation`` is a chain of steps ahead of the classifiers. With ``history="as_seen"`` it
     learns incrementally, and rows stay as they were prepared on arrival. With ``"raw"`` it is
     refitted on all rows so far, which makes every version equal a batch fit.
 
-    A classifier is any Spark ML estimator that adds ``prediction``. ``metrics`` read the rows
-    with that column, ``entry_no`` and ``score``, the probability of class 1. Chunks that are
-    learned together share their time in proportion to their history. Further arguments are
-    those of ``ChunkedJob``.
+    A classifier is any Spark ML estimator that adds ``prediction``. ``classes_column`` names an
+    array in which a chunk declares classes; trees keep them, whether or not they have occurred.
+    ``metrics`` read the rows with ``prediction``, ``entry_no`` and ``score``, the probability of
+    class 1. Further arguments are those of ``ChunkedJob``.
     """
 
     def __init__(
@@ -58,7 +51,11 @@ class StreamTrainer(ChunkedJob):
         history: str = "as_seen",
         metrics: Mapping[str, Accumulator] | None = None,
         test_then_train: bool = False,
+        serve: Sequence[str] = (),
         holdout: DataFrame | None = None,
+        labelled_only: bool = False,
+        classes_column: str | None = None,
+        track_memory: bool = True,
         **options,
     ):
         require(bool(classifiers), "a trainer needs at least one classifier")
@@ -68,123 +65,148 @@ class StreamTrainer(ChunkedJob):
                 raise TypeError(f"the classifier {name!r} cannot be fitted")
         super().__init__(spark, folder, **options)
         self.classifiers, self.label, self.preparation = classifiers, label, preparation
-        self.keeps_raw_rows = history == "raw"
-        self.test_then_train, self.holdout = test_then_train, holdout
-        self._log = TrainingLog(self.store, label, metrics or {})
+        self.keeps_raw_rows, self.classes_column = history == "raw", classes_column
+        self.test_then_train, self.serve, self.holdout = test_then_train, serve, holdout
+        self._is_learned = f"{quote(label)} IS NOT NULL" if labelled_only else None
+        self._log = TrainingLog(self.store, label, metrics or {}, track_memory)
 
     def log(self) -> DataFrame:
         """The entries since the last reset; ``TrainingLog`` describes them."""
         return self._log.rows()
 
+    def predictions(self) -> DataFrame:
+        """The served columns, ``model``, ``model_chunk``, ``prediction`` and ``probability``."""
+        return self.store.read("predictions")
+
     def model(self, name: str, version: int | None = None) -> ChainModel:
         """The preparation and one classifier as a single model, by default the latest."""
         found = self._version(version)
         return ChainModel([*found.preparation.steps, (name, found.classifiers[name])])
 
+    def versions(self) -> list[ModelVersion]:
+        """All that have been published, the oldest first."""
+        return [self._version(number) for number in range(1, self.n_versions + 1)]
+
     def nodes(self, name: str) -> DataFrame:
-        """The nodes of all versions of an exact tree or forest, with a column ``version``."""
-        return self.store.read(f"nodes_{name}")
+        """The nodes of all versions of a tree or forest, with a column ``version``."""
+        return union_all(
+            with_expressions(version.classifiers[name].nodes, version=str(version.number))
+            for version in self.versions()
+        )
+
+    def start_from(self, model: ChainModel, chunk: int) -> Self:
+        """Take a fitted chain as the first version, as if it had learned all up to ``chunk``.
+
+        Its steps are those of the preparation and then the only classifier, a tree or forest, and
+        it must have its history.
+        """
+        *steps, (name, classifier) = model.steps
+        require(self.last_chunk is None, "only a new trainer can start from a model")
+        require(list(self.classifiers) == [name], f"the trainer's only classifier must be {name!r}")
+        preparation = ChainModel(steps)
+        as_seen = not (preparation.widens or (steps and self.keeps_raw_rows))
+        require(as_seen, "the history of a model holds its rows only as they were prepared")
+        with self.store.transaction():
+            self.store.append("history", classifier.history.table().rows)
+            self._publish(ModelVersion(1, chunk, preparation, {name: classifier.without_history()}))
+            self.store.values["last_chunk"] = chunk
+        return self
 
     def score_chunk(
         self, rows: DataFrame, chunk: int | None = None, only: Sequence[str] | None = None
     ) -> None:
         """Log how the current models, or ``only`` some, do on rows without learning them."""
         latest = self._version()
-        if only is not None:
-            latest = replace(latest, classifiers={name: latest.classifiers[name] for name in only})
         if self._accepts(rows):
-            entry = Entry(self._log.n_entries + 1, chunk, "score", latest)
             with self.store.transaction():
-                self._log.record([entry], predict([latest], _rows_of(entry, rows)))
+                self._score(latest, only or list(latest.classifiers), rows, chunk)
 
     def reset(self) -> None:
         """Clear the log and the metrics. The models and their history stay."""
         with self.store.transaction():
             self._log.clear()
 
-    def _learn(self, chunks: Sequence[Chunk]) -> list[ModelVersion]:
+    def _process(self, chunk: Chunk) -> None:
         earlier = self._version() if self.n_versions else None
-        numbers = range(self.n_versions + 1, self.n_versions + 1 + len(chunks))
-        preparations, training = self._extend_history(chunks, numbers, earlier)
-        models, seconds = zip(*(self._fit(name, training) for name in self.classifiers))
-        versions = [
-            ModelVersion(number, preparation, dict(zip(self.classifiers, fitted)))
-            for number, preparation, *fitted in zip(numbers, preparations, *models)
-        ]
-        fits = [
-            Entry(0, chunk.number, "fit", version, dict(zip(self.classifiers, own_seconds)), rated)
-            for chunk, version, own_seconds, rated in zip(
-                chunks, versions, self._share_out(seconds, chunks), self._rate_holdout(versions)
-            )
-        ]
-        self._record(chunks, fits, earlier, training)
-        return versions
+        if earlier and (self.test_then_train or self.serve):
+            self._score(earlier, list(self.classifiers), chunk.rows, chunk.number, self.serve)
+        if self._is_learned is None or not self._learned(chunk.rows).isEmpty():
+            self._learn(chunk, earlier)
+
+    def _learned(self, rows: DataFrame) -> DataFrame:
+        return rows.where(self._is_learned) if self._is_learned else rows
+
+    def _score(
+        self,
+        version: ModelVersion,
+        names: Sequence[str],
+        rows: DataFrame,
+        chunk: int | None,
+        served: Sequence[str] = (),
+    ) -> None:
+        def predict(name: str) -> DataFrame:
+            predicted = version.predict(name, version.preparation.transform(rows))
+            if served:
+                answer = "model", f"INT({literal(version.chunk)}) AS model_chunk", "prediction"
+                kept = predicted.selectExpr(*quoted(served), *answer, "probability")
+                self.store.append("predictions", kept)
+            return self._learned(predicted)
+
+        self._log.record(Entry(chunk, "score", version, dict.fromkeys(names, 0.0)), predict)
+
+    def _learn(self, chunk: Chunk, earlier: ModelVersion | None) -> None:
+        started = time.perf_counter()
+        declared = self._declared_classes(chunk.rows)
+        preparation, training, newest = self._extend_history(self._learned(chunk.rows), earlier)
+        preparing, models, seconds = time.perf_counter() - started, {}, {}
+        for name in self.classifiers:
+            started = time.perf_counter()
+            models[name] = self._fit(name, training, declared, earlier)
+            seconds[name] = preparing + time.perf_counter() - started
+        version = ModelVersion(self.n_versions + 1, chunk.number, preparation, models)
+        entry = Entry(chunk.number, "fit", version, seconds, self._rate_holdout(version))
+        self._log.record(entry, lambda name: version.predict(name, newest))
+        self._publish(version)
+
+    def _declared_classes(self, rows: DataFrame) -> list[int]:
+        if self.classes_column is None:
+            return []
+        listed = rows.selectExpr(f"explode({quote(self.classes_column)})").distinct().dropna()
+        return [label for (label,) in listed.collect()]
 
     def _extend_history(
-        self, chunks: Sequence[Chunk], numbers: range, earlier: ModelVersion | None
-    ) -> tuple[list[ChainModel], TrainingSets]:
-        """Store the chunks. Returns each new version's preparation, and what it trains on."""
-        frames, preparations = [chunk.rows for chunk in chunks], [ChainModel()] * len(chunks)
+        self, rows: DataFrame, earlier: ModelVersion | None
+    ) -> tuple[ChainModel, DataFrame, DataFrame]:
+        """Store a chunk. Returns the new preparation, and all rows and the chunk as prepared."""
+        preparation = ChainModel()
         if self.preparation is not None and not self.keeps_raw_rows:
-            so_far = earlier and earlier.preparation
-            preparations = self.preparation.partial_fit_each(frames, so_far)
-        applied, remaining = zip(*(preparation.split_at_widening() for preparation in preparations))
-        stored = (
-            rows.selectExpr("*", f"{number} AS {ARRIVAL}")
-            for number, rows in zip(numbers, transform_each(applied, frames))
-        )
-        self.store.append("history", union_all(stored))
+            preparation = self.preparation.partial_fit(rows, earlier and earlier.preparation)
+        applied, remaining = preparation.split_at_widening()
+        newest = self.store.append("history", applied.transform(rows)).rows
         history = self.store.read("history")
         if self.preparation is not None and self.keeps_raw_rows:
-            prefixes = [history.where(f"{ARRIVAL} <= {number}") for number in numbers]
-            preparations = remaining = in_parallel(self.spark, self.preparation.fit, prefixes)
-        return preparations, TrainingSets(history, numbers, remaining)
-
-    def _fit(self, name: str, training: TrainingSets) -> tuple[list[Transformer], float]:
-        """A classifier's new versions, and the seconds they took together."""
-        classifier, table, started = self.classifiers[name], f"nodes_{name}", time.perf_counter()
-        models = training.fit(classifier, self.store.new_path(table))
-        if grows_together(classifier):
-            self.store.attach(table, models[0].table)
-        return models, time.perf_counter() - started
-
-    def _share_out(self, seconds: Sequence[float], chunks: Sequence[Chunk]) -> list[list[float]]:
-        """Split each classifier's time among the chunks by the history that each was fitted on."""
-        before = self.store.values.get("history_rows", 0)
-        sizes = [before + added for added in accumulate(chunk.size for chunk in chunks)]
-        self.store.values["history_rows"] = sizes[-1]
-        return [[total * size / sum(sizes) for total in seconds] for size in sizes]
-
-    def _rate_holdout(self, versions: Sequence[ModelVersion]) -> list[dict[str, float]]:
-        """For each version, the accuracy of each classifier on the holdout."""
-        rated = {version.number: {} for version in versions}
-        if self.holdout is not None:
-            prepared = in_parallel(self.spark, lambda v: v.prepare(self.holdout), versions)
-            predicted = predict(versions, union_all(prepared))
-            found = accuracy(
-                predicted, [VERSION, "model"], truth=self.label, prediction="prediction"
-            )
-            for row in found.collect():
-                rated[row[VERSION]][row.model] = row.accuracy
-        return list(rated.values())
-
-    def _record(
-        self,
-        chunks: Sequence[Chunk],
-        fits: Sequence[Entry],
-        before: ModelVersion | None,
-        training: TrainingSets,
-    ) -> None:
-        """Number the fit entries, each after a score entry if one is due, and log them all."""
-        numbers, entries, frames = count(self._log.n_entries + 1), [], []
-        for chunk, fit in zip(chunks, fits):
-            if self.test_then_train and before is not None:
-                entries.append(Entry(next(numbers), chunk.number, "score", before))
-                frames.append(_rows_of(entries[-1], chunk.rows))
-            entries.append(replace(fit, entry_no=next(numbers)))
-            before = fit.version
-        fit_numbers = [entry.entry_no for entry in entries if entry.phase == "fit"]
-        entry_no = per_version(fit_numbers, fits[0].version.number)
-        frames.append(with_expressions(training.newest_rows(), entry_no=entry_no))
-        versions = {entry.version.number: entry.version for entry in entries}
-        self._log.record(entries, predict(list(versions.values()), union_all(frames)))
+            preparation = remaining = self.preparation.fit(history)
+        return preparation, remaining.transform(history), remaining.transform(newest)
+
+    def _fit(
+        self, name: str, training: DataFrame, declared: Sequence[int], earlier: ModelVersion | None
+    ) -> Transformer:
+        classifier = self.classifiers[name]
+        if not isinstance(classifier, DecisionTreeClassifier):
+            return classifier.fit(training)
+        before = earlier and earlier.classifiers.get(name)
+        known = before.classes if isinstance(before, TreeModel) else ()
+        grown = classifier.grow(training, self.store.new_path(f"nodes_{name}"))
+        return grown.with_classes([*known, *declared])
+
+    def _rate_holdout(self, version: ModelVersion) -> dict[str, float]:
+        """The accuracy of each classifier on the holdout."""
+        if self.holdout is None:
+            return {}
+        prepared = version.preparation.transform(self.holdout)
+
+        def rate(name: str) -> float | None:
+            predicted = version.predict(name, prepared)
+            return accuracy(predicted, truth=self.label, prediction="prediction").first().accuracy
+
+        return dict(zip(self.classifiers, in_parallel(self.spark, rate, self.classifiers)))

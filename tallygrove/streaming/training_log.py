@@ -1,21 +1,21 @@
 """The log of a stream trainer, and the running metrics in it."""
 
 import time
-from collections.abc import Mapping, Sequence
-from contextlib import nullcontext
+from collections.abc import Callable, Mapping
+from contextlib import ExitStack
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
 from tallygrove.functions.expressions import quote, quoted
 from tallygrove.operators.classification import accuracy
-from tallygrove.operators.frames import aggregate, small_frame, with_expressions
+from tallygrove.operators.frames import aggregate, small_frame, union_all, with_expressions
 from tallygrove.sources.snapshots import SnapshotFolder
 from tallygrove.streaming.accumulators import Accumulator, check_accumulators
 from tallygrove.streaming.versions import ModelVersion
 from tallygrove.workspace import cached, in_parallel
 
-_ENTRY = ["model", "entry_no"]
+_MODEL = ["model"]
 
 _SCHEMA = (
     "model STRING, entry_no INT, chunk INT, phase STRING, version INT, chunk_size BIGINT, "
@@ -29,13 +29,15 @@ _BYTES_PER_NUMBER = 8
 
 @dataclass(frozen=True)
 class Entry:
-    """A chunk that one version predicts, with what is known beforehand for each classifier."""
+    """A chunk that one version predicts.
+
+    ``seconds`` names the classifiers concerned, each with the time it has spent on the chunk.
+    """
 
-    entry_no: int
     chunk: int | None
     phase: str
     version: ModelVersion
-    fit_seconds: Mapping[str, float] = field(default_factory=dict)
+    seconds: Mapping[str, float]
     holdout_accuracy: Mapping[str, float] = field(default_factory=dict)
 
 
@@ -43,14 +45,22 @@ class TrainingLog:
     """One row per model and predicted chunk.
 
     The phases ``fit`` and ``score`` share their entry numbers and their metrics, while
-    ``rows_seen`` and ``cumulative_accuracy`` count within a phase. ``memory_bytes`` is the size
-    of the chunk as a matrix of its features and label. Each metric adds a column of its name:
-    a struct, or an array of structs if it has several rows.
+    ``rows_seen`` and ``cumulative_accuracy`` count within a phase. Every time is measured for
+    its own chunk and model, and includes predicting the chunk. ``memory_bytes`` is the size of
+    the chunk as a matrix of its features and label, or NULL without ``track_memory``. Each metric
+    adds a column of its name: a struct, or an array of structs if it has several rows.
     """
 
-    def __init__(self, store: SnapshotFolder, label: str, metrics: Mapping[str, Accumulator]):
+    def __init__(
+        self,
+        store: SnapshotFolder,
+        label: str,
+        metrics: Mapping[str, Accumulator],
+        track_memory: bool,
+    ):
         check_accumulators(metrics)
         self.store, self.label, self.metrics = store, label, metrics
+        self.track_memory = track_memory
 
     @property
     def n_entries(self) -> int:
@@ -68,61 +78,57 @@ class TrainingLog:
             self.store.put("log", self.rows().limit(0))
         self.store.values.update(n_entries=0, totals={})
 
-    def record(self, entries: Sequence[Entry], predictions: DataFrame) -> None:
-        """Log entries from their predicted rows, which have ``model`` and ``entry_no``."""
-        last = max(entry.entry_no for entry in entries)
-        with cached(predictions) if self.metrics else nullcontext():
-            log = small_frame(self.store.spark, self._count(entries, predictions), _SCHEMA)
+    def record(self, entry: Entry, predict: Callable[[str], DataFrame]) -> None:
+        """Log an entry. ``predict`` gives the chunk as the named classifier predicts it."""
+        self.store.values["n_entries"] = self.n_entries + 1
+        records, frames = [], []
+        with ExitStack() as caches:
+            for model, seconds in entry.seconds.items():
+                started = time.perf_counter() - seconds
+                frames.append(with_expressions(predict(model), entry_no=str(self.n_entries)))
+                if self.metrics:
+                    caches.enter_context(cached(frames[-1]))
+                record = self._count(entry, model, frames[-1])
+                timing = "train_time_sec" if entry.phase == "fit" else "score_time_sec"
+                records.append(record | {timing: time.perf_counter() - started})
             results = in_parallel(
-                self.store.spark, lambda name: self._measure(name, predictions, last), self.metrics
+                self.store.spark, lambda name: self._measure(name, union_all(frames)), self.metrics
             )
+        log = small_frame(self.store.spark, records, _SCHEMA)
         for result in results:
-            log = log.join(result, _ENTRY, "left")
+            log = log.join(result, _MODEL, "left")
         self.store.append("log", log)
-        self.store.values["n_entries"] = last
-
-    def _count(self, entries: Sequence[Entry], predictions: DataFrame) -> list[dict]:
-        started = time.perf_counter()
-        found = accuracy(predictions, _ENTRY, truth=self.label, prediction="prediction").collect()
-        seconds_per_row = (time.perf_counter() - started) / sum(row.n for row in found)
-        by_number = {entry.entry_no: entry for entry in entries}
-        totals, records = self.store.values.setdefault("totals", {}), []
-        for model, entry_no, size, n_correct, chunk_accuracy in sorted(found):
-            entry = by_number[entry_no]
-            series, n_features = f"{entry.phase} {model}", entry.version.feature_count(model)
-            seen, correct = totals.get(series, (0, 0))
-            seen, correct = totals[series] = [seen + size, correct + n_correct]
-            timing = "train_time_sec" if entry.phase == "fit" else "score_time_sec"
-            record = {
-                "model": model,
-                "entry_no": entry_no,
-                "chunk": entry.chunk,
-                "phase": entry.phase,
-                "version": entry.version.number,
-                "chunk_size": size,
-                "rows_seen": seen,
-                "n_features": n_features,
-                "memory_bytes": n_features and size * (n_features + 1) * _BYTES_PER_NUMBER,
-                timing: entry.fit_seconds.get(model, 0) + size * seconds_per_row,
-                "chunk_accuracy": chunk_accuracy,
-                "cumulative_accuracy": correct / seen,
-                "holdout_accuracy": entry.holdout_accuracy.get(model),
-            }
-            records.append(record)
-        return records
-
-    def _measure(self, name: str, predictions: DataFrame, last: int) -> DataFrame:
-        """Save a metric's state as of each new entry, and return its column for the log."""
+
+    def _count(self, entry: Entry, model: str, predicted: DataFrame) -> dict:
+        found = accuracy(predicted, truth=self.label, prediction="prediction").first()
+        totals, series = self.store.values.setdefault("totals", {}), f"{entry.phase} {model}"
+        seen, correct = totals.get(series, (0, 0))
+        seen, correct = totals[series] = [seen + found.n, correct + found.n_correct]
+        n_features = entry.version.feature_count(model)
+        tracked = self.track_memory and n_features is not None
+        return {
+            "model": model,
+            "entry_no": self.n_entries,
+            "chunk": entry.chunk,
+            "phase": entry.phase,
+            "version": entry.version.number,
+            "chunk_size": found.n,
+            "rows_seen": seen,
+            "n_features": n_features,
+            "memory_bytes": found.n * (n_features + 1) * _BYTES_PER_NUMBER if tracked else None,
+            "chunk_accuracy": found.accuracy,
+            "cumulative_accuracy": correct / seen if seen else None,
+            "holdout_accuracy": entry.holdout_accuracy.get(model),
+        }
+
+    def _measure(self, name: str, predictions: DataFrame) -> DataFrame:
+        """Save a metric's new state, and return its column for the log."""
         metric, table = self.metrics[name], f"metric_{name}"
-        states = metric.partial(predictions, _ENTRY)
+        state = metric.partial(predictions, _MODEL)
         if table in self.store.tables:
-            states = states.unionByName(
-                self.store.read(table).where(f"entry_no = {self.n_entries}")
-            )
-        counts_towards = f"explode(sequence(greatest(entry_no, {self.n_entries + 1}), {last}))"
-        merged = metric.merge(with_expressions(states, entry_no=counts_towards), _ENTRY)
-        result = metric.result(self.store.put(table, merged).rows, _ENTRY)
-        fields = f"struct({', '.join(quoted(c for c in result.columns if c not in _ENTRY))})"
+            state = metric.merge(state.unionByName(self.store.read(table)), _MODEL)
+        result = metric.result(self.store.put(table, state).rows, _MODEL)
+        fields = f"struct({', '.join(quoted(c for c in result.columns if c not in _MODEL))})"
         if metric.result_keys:
-            return aggregate(result, _ENTRY, f"sort_array(collect_list({fields})) AS {quote(name)}")
-        return result.selectExpr(*_ENTRY, f"{fields} AS {quote(name)}")
+            return aggregate(result, _MODEL, f"sort_array(collect_list({fields})) AS {quote(name)}")
+        return result.selectExpr(*_MODEL, f"{fields} AS {quote(name)}")

@@ -1,25 +1,28 @@
-"""Fitting and applying several consecutive model versions in the same Spark jobs."""
+"""One version of a stream trainer's models."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.ml import Estimator, Transformer
+from pyspark.ml import Transformer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
 
-from tallygrove.features.chain import ChainModel, transform_each
+from tallygrove.features.chain import ChainModel
 from tallygrove.functions.expressions import literal, quoted
-from tallygrove.operators.frames import union_all, with_expressions
-from tallygrove.settings import task_count
-from tallygrove.trees.classifiers import DecisionTreeClassifier
-from tallygrove.trees.inputs import FIRST_VERSION, LAST_VERSION, feature_names
-from tallygrove.trees.model import VERSION, TreeModel, predict_versions
-from tallygrove.workspace import in_parallel
+from tallygrove.operators.frames import with_expressions
+from tallygrove.trees.model import TreeModel
 
-# The column of the history that names the version which first learned a row.
-ARRIVAL = "_arrival"
+
+def _probabilities(predicted: DataFrame) -> Column:
+    """A map from class to probability, from a tree's map or a Spark ML vector, or else NULL."""
+    if "probability" not in predicted.columns:
+        return F.lit(None).cast("MAP<BIGINT, DOUBLE>")
+    if isinstance(predicted.schema["probability"].dataType, MapType):
+        return F.col("probability")
+    shares = vector_to_array(F.col("probability"))
+    return F.map_from_arrays(F.transform(shares, lambda _, index: index.cast("long")), shares)
 
 
 @dataclass(frozen=True)
@@ -27,89 +30,26 @@ class ModelVersion:
     """The preparation and the classifiers as they stood after one chunk."""
 
     number: int
+    chunk: int
     preparation: ChainModel
     classifiers: Mapping[str, Transformer]
 
-    def prepare(self, rows: DataFrame) -> DataFrame:
-        """The rows as this version's classifiers expect them, ready for ``predict``."""
-        return self.preparation.transform(rows).selectExpr("*", f"{self.number} AS {VERSION}")
-
     def feature_count(self, name: str) -> int | None:
         """How many features a classifier has, if it says."""
         model = self.classifiers[name]
         if isinstance(model, TreeModel):
-            return len(model.features)
+            return model.features.count
         return getattr(model, "numFeatures", None)
 
-
-def grows_together(classifier: Estimator) -> bool:
-    """Whether all versions of a classifier can be fitted in the same jobs."""
-    return isinstance(classifier, DecisionTreeClassifier) and classifier.max_bins is None
-
-
-class TrainingSets:
-    """What new versions train on: the history up to each, after its ``remaining`` steps."""
-
-    def __init__(self, history: DataFrame, numbers: range, remaining: Sequence[ChainModel]):
-        self._history, self._numbers, self._remaining = history, numbers, remaining
-        if any(chain.steps for chain in remaining):
-            self._parts, ranges = self._separate(), zip(numbers, numbers)
-        else:
-            # All versions use the stored rows as they are, so one scan can serve them all.
-            self._parts, ranges = [history], [(f"greatest({ARRIVAL}, {numbers[0]})", numbers[-1])]
-        self._together = union_all(
-            rows.selectExpr("*", f"{first} AS {FIRST_VERSION}", f"{last} AS {LAST_VERSION}")
-            for rows, (first, last) in zip(self._parts, ranges)
+    def predict(self, name: str, prepared: DataFrame) -> DataFrame:
+        """Add a classifier's name as ``model``, ``prediction``, ``probability`` and ``score``.
+
+        The probabilities are a map by class, and the score is that of class 1.
+        """
+        predicted = self.classifiers[name].transform(prepared)
+        columns = dict.fromkeys([*prepared.columns, "prediction", "probability"])
+        return with_expressions(
+            predicted.withColumn("probability", _probabilities(predicted)).select(quoted(columns)),
+            score="if(probability IS NULL, NULL, coalesce(try_element_at(probability, 1L), 0D))",
+            model=literal(name),
         )
-
-    def _separate(self) -> list[DataFrame]:
-        so_far = [self._history.where(f"{ARRIVAL} <= {number}") for number in self._numbers]
-        return transform_each(self._remaining, so_far)
-
-    def fit(self, classifier: Estimator, nodes_folder: str) -> list[Transformer]:
-        """A model for each version."""
-        if not grows_together(classifier):
-            return in_parallel(self._history.sparkSession, classifier.fit, self._separate())
-        names = [feature_names(rows, classifier.features) for rows in self._parts]
-        names *= len(self._numbers) // len(names)
-        return classifier.fit_versions(self._together, names, self._numbers[0], nodes_folder)
-
-    def newest_rows(self) -> DataFrame:
-        """Each version's own chunk as it has learned it, ready for ``predict``."""
-        own = f"{ARRIVAL} >= {self._numbers[0]} AND {ARRIVAL} = {FIRST_VERSION}"
-        rows = self._together.where(own).drop(FIRST_VERSION, LAST_VERSION)
-        return rows.withColumnRenamed(ARRIVAL, VERSION)
-
-
-def _positive_score(predicted: DataFrame) -> Column:
-    """The probability of class 1, from a tree's map or a Spark ML vector, if there is either."""
-    if "probability" not in predicted.columns:
-        return F.lit(None).cast("double")
-    if isinstance(predicted.schema["probability"].dataType, MapType):
-        return F.expr("coalesce(try_element_at(probability, 1L), 0D)")
-    return F.get(vector_to_array(F.col("probability")), 1)
-
-
-def predict(versions: Sequence[ModelVersion], rows: DataFrame) -> DataFrame:
-    """Predict prepared rows with every classifier of the version that prepared them.
-
-    Adds the classifier's name as ``model``, its ``prediction``, and its ``score`` for class 1.
-    """
-    spark = rows.sparkSession
-    # A union has the partitions of all its parts, and each would start a Python worker.
-    rows = rows.coalesce(task_count(spark))
-    columns = quoted(dict.fromkeys([*rows.columns, "prediction", "score"]))
-
-    def predict_with(name: str) -> DataFrame:
-        models = {version.number: version.classifiers[name] for version in versions}
-        if all(isinstance(m, TreeModel) and m.version == number for number, m in models.items()):
-            predicted = predict_versions(list(models.values()), rows)
-        else:
-            predicted = union_all(
-                with_expressions(m.transform(rows.where(f"{VERSION} = {n}")), **{VERSION: str(n)})
-                for n, m in models.items()
-            )
-        scored = predicted.withColumn("score", _positive_score(predicted))
-        return with_expressions(scored.selectExpr(*columns), model=literal(name))
-
-    return union_all(in_parallel(spark, predict_with, versions[-1].classifiers))

@@ -2,28 +2,25 @@
 
 import secrets
 from collections.abc import Sequence
-from dataclasses import KW_ONLY, asdict, dataclass, replace
+from contextlib import nullcontext
+from dataclasses import KW_ONLY, dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 
-from tallygrove.features.stages import History, IncrementalStep
+from tallygrove.features.encoders import slot_names
+from tallygrove.features.history import History
+from tallygrove.features.stages import IncrementalStep
 from tallygrove.functions.draws import poisson_weight, row_hash
 from tallygrove.functions.expressions import constant, literal, quoted, search_strides
 from tallygrove.functions.impurity import array_impurity, array_total
-from tallygrove.operators.frames import aggregate, with_expressions
+from tallygrove.operators.frames import aggregate, union_all, with_expressions
 from tallygrove.operators.joins import join_lookup
+from tallygrove.settings import LARGE_GROUP_ROWS
 from tallygrove.sources.snapshots import StoredTable
-from tallygrove.trees.growth import grow_trees
-from tallygrove.trees.inputs import (
-    FIRST_VERSION,
-    LAST_VERSION,
-    ONLY_VERSION,
-    Census,
-    class_index,
-    feature_names,
-    feature_vector,
-)
-from tallygrove.trees.model import VERSION, TreeModel, per_version
+from tallygrove.trees.growth import GrowthPlan, grow_trees
+from tallygrove.trees.inputs import Census, Features, class_index
+from tallygrove.trees.model import TreeModel
 from tallygrove.trees.rule import GrowthRule
 from tallygrove.validation import require, require_choice, require_columns
 from tallygrove.workspace import cached
@@ -39,60 +36,71 @@ _SURELY_DRAWN = 64
 class _Layout:
     """How the arrays that trees are grown on relate to the caller's features.
 
-    ``names`` is indexed by version, counted from ``first``. ``subsets`` holds the positions
-    that each tree of each version drew, and ``cuts`` each position's bin edges, where used.
+    ``subsets`` holds the position, and for an indicator the slot, of each feature that a tree
+    drew, and ``cuts`` each position's bin edges, where used.
     """
 
-    first: int
-    names: Sequence[Sequence[str]]
-    subsets: list[list[list[int]]] | None = None
-    cuts: list[list[float]] | None = None
+    features: Features
+    subsets: list[list[tuple[int, int | None]]] | None = None
+    cuts: list[list[float] | None] | None = None
 
     def attach(self, rows: DataFrame) -> DataFrame:
         """Add this as the constant struct ``layout``."""
-        fields = (
-            "names ARRAY<ARRAY<STRING>>, subsets ARRAY<ARRAY<ARRAY<INT>>>, "
-            "cuts ARRAY<ARRAY<DOUBLE>>"
+        fields = {
+            "names": self.features.names,
+            "has_slots": [slots is not None for slots in self.features.slots],
+            "positions": [[position for position, _ in own] for own in self.subsets or ()],
+            "slots": [[slot for _, slot in own] for own in self.subsets or ()],
+            "cuts": self.cuts,
+        }
+        types = (
+            "names ARRAY<STRING>, has_slots ARRAY<BOOLEAN>, positions ARRAY<ARRAY<INT>>, "
+            "slots ARRAY<ARRAY<BIGINT>>, cuts ARRAY<ARRAY<DOUBLE>>"
         )
-        return rows.withColumn("layout", constant(asdict(self), fields))
-
-    @property
-    def widths(self) -> list[int]:
-        """The number of features that a tree of each version is grown on."""
-        features = self.names if self.subsets is None else (trees[0] for trees in self.subsets)
-        return list(map(len, features))
+        return rows.withColumn("layout", constant(fields, types))
 
     def tree_values(self) -> str:
         """The array of a row for its tree. Features that the tree has not drawn stay behind."""
         if self.subsets is None:
             return "values"
-        own = f"layout.subsets[{VERSION} - {self.first}][tree_no]"
-        picked = f"array({', '.join(f'values[get({own}, {i})]' for i in range(max(self.widths)))})"
-        return picked if len(set(self.widths)) == 1 else f"slice({picked}, 1, size({own}))"
 
-    def split_columns(self) -> list[str]:
-        """A grown node's ``position``, ``feature`` and ``threshold`` in the caller's terms."""
-        version, position, threshold = f"tree.version - {self.first}", "position", "threshold"
+        def picked(number: int) -> str:
+            value = f"values[layout.positions[tree_no][{number}]]"
+            slot = f"layout.slots[tree_no][{number}]"
+            return f"if({slot} IS NULL, {value}, DOUBLE({value} <=> {slot}))"
+
+        return f"array({', '.join(map(picked, range(len(self.subsets[0]))))})"
+
+    def split_columns(self) -> dict[str, str]:
+        """A grown node's ``position``, ``slot``, ``feature`` and ``threshold`` for the caller."""
+        position, threshold = "position", "threshold"
+        slot = "if(layout.has_slots[position], BIGINT(threshold), NULL)"
         if self.subsets is not None:
-            position = f"layout.subsets[{version}][tree.tree_no][position]"
+            position = "layout.positions[tree_no][position]"
+            slot = "layout.slots[tree_no][position]"
         if self.cuts is not None:
             threshold = f"layout.cuts[{position}][INT(threshold)]"
-        feature = f"layout.names[{version}][{position}]"
-        return [f"{position} AS position", f"{feature} AS feature", f"{threshold} AS threshold"]
+        return {
+            "position": position,
+            "slot": slot,
+            "feature": f"layout.names[{position}]",
+            "threshold": f"if({slot} IS NULL, {threshold}, 0.5D)",
+        }
 
 
 def _bin_features(examples: DataFrame, layout: _Layout, max_bins: int) -> tuple[DataFrame, _Layout]:
-    """Replace each value by the number of its feature's quantile cuts that lie below it."""
-    (names,) = layout.names
+    """Replace each number by how many of its feature's quantile cuts lie below it."""
     levels = ", ".join(literal(step / max_bins) for step in range(1, max_bins))
     quantiles = f"array_distinct(percentile_approx(value, array({levels}), {10 * max_bins}))"
     cells = examples.selectExpr("posexplode_outer(values) AS (position, value)")
     found = dict(aggregate(cells, ["position"], f"{quantiles} AS cuts").collect())
-    layout = replace(layout, cuts=[found[position] or [] for position in range(len(names))])
+    numeric = [slots is None for slots in layout.features.slots]
+    cuts = [found[position] or [] if wanted else None for position, wanted in enumerate(numeric)]
+    layout = replace(layout, cuts=cuts)
     strides = ", ".join(map(str, search_strides(max_bins - 1)))
     advance = "_n + if(get(layout.cuts[_i], _n + _stride - 1) < _x, _stride, 0)"
     below = f"aggregate(array({strides}), 0, (_n, _stride) -> {advance})"
-    bins = f"transform(values, (_x, _i) -> if(_x IS NULL, NULL, DOUBLE({below})))"
+    bins = f"transform(values, (_x, _i) -> if(_x IS NULL OR layout.has_slots[_i], _x, {below}))"
     return with_expressions(layout.attach(examples), values=bins).drop("layout"), layout
 
 
@@ -100,7 +108,9 @@ def _bin_features(examples: DataFrame, layout: _Layout, max_bins: int) -> tuple[
 class DecisionTreeClassifier(IncrementalStep):
     """A greedy binary tree for a label of non-negative whole numbers.
 
-    ``features`` are numeric columns or arrays, such as the output of a ``OneHotEncoder``.
+    ``features`` are numeric columns, arrays such as the output of a ``OneHotEncoder``, or the
+    slot columns of a ``SparseOneHotEncoder``. A slot column stands for all its indicators and
+    gives the same tree as they would, but costs only as much as one number.
 
     - ``max_features`` limits the features, drawn once for a tree or anew at each node as
       ``feature_sampling`` says. That defaults to ``"tree"`` with a seed, else to ``"node"``.
@@ -144,9 +154,7 @@ class DecisionTreeClassifier(IncrementalStep):
         return list(dict.fromkeys([*self.by, *self.id_columns, *self.features, self.label]))
 
     def _fit(self, rows: DataFrame) -> TreeModel:
-        tagged = rows.selectExpr("*", *ONLY_VERSION)
-        (model,) = self.fit_versions(tagged, [feature_names(rows, self.features)])
-        return replace(model, history=History(fitted_on=rows))
+        return replace(self.grow(rows), history=History(summarise=partial(self.summarise, rows)))
 
     def summarise(self, rows: DataFrame) -> StoredTable:
         require_columns(rows, self.input_columns)
@@ -154,65 +162,51 @@ class DecisionTreeClassifier(IncrementalStep):
 
     def absorb(self, summary: StoredTable, model: TreeModel | None) -> TreeModel:
         if model is not None:
-            unchanged = feature_names(summary.rows, self.features) == list(model.features)
+            unchanged = Features.of(summary.rows, self.features) == model.features
             require(unchanged, "the features have changed; a StreamTrainer follows new categories")
-        history = summary.after(model and model.history.table(self))
-        return replace(self.fit(history.rows), history=History(history))
-
-    def fit_versions(
-        self,
-        rows: DataFrame,
-        names: Sequence[Sequence[str]],
-        first: int = 0,
-        folder: str | None = None,
-    ) -> list[TreeModel]:
-        """Fit several consecutive model versions in the same Spark jobs.
-
-        ``names`` has the feature names of each version, from the version ``first`` on. A row
-        trains the versions from its ``_first_version`` to its ``_last_version``. The nodes are
-        written to ``folder``, by default inside the shared folder.
-        """
+        history = summary.after(model and model.history.table())
+        grown = self.grow(history.rows).with_classes(model.classes if model else ())
+        return replace(grown, history=History(history))
+
+    def partial_fit(
+        self, rows: DataFrame, model: TreeModel | None = None, *, classes: Sequence[int] = ()
+    ) -> TreeModel:
+        """Learn one more chunk. Any ``classes`` that it declares stay with the model."""
+        return super().partial_fit(rows, model).with_classes(classes)
+
+    def grow(self, rows: DataFrame, folder: str | None = None) -> TreeModel:
+        """A model without history, with its nodes in ``folder`` or inside the shared folder."""
         require_columns(rows, self.input_columns)
-        require(all(names), "a classifier needs at least one feature")
-        require(self.max_bins is None or len(names) == 1, "binned versions are fitted one by one")
-        rule = self._rule()
-        layout = _Layout(first, names, self._subsets(rule, names))
-        examples = self._examples(rows, layout, rule.seed)
-        census = Census.take(examples, len(names))
-        require(bool(census.classes(first)), "the input has no labelled rows")
-        sizes, cores = census.sizes.values(), rows.sparkSession.sparkContext.defaultParallelism
-        if max(sizes) < cores * _ROWS_PER_CORE:
+        spark, features = rows.sparkSession, Features.of(rows, self.features)
+        require(features.count > 0, "a classifier needs at least one feature")
+        rule = replace(self._rule(), slots=features.slots)
+        examples = self._examples(rows, features, rule.seed)
+        census = Census.take(examples)
+        require(bool(census.classes), "the input has no labelled rows")
+        cores = spark.sparkContext.defaultParallelism
+        if LARGE_GROUP_ROWS.get(spark) / self.n_trees < census.rows < cores * _ROWS_PER_CORE:
             examples = examples.repartition(cores)
+        layout = _Layout(features, self._subsets(rule))
         if self.max_bins is not None:
             examples, layout = _bin_features(examples, layout, self.max_bins)
         if layout.subsets is not None:
-            rule = replace(rule, max_features=None)
-
-        with cached(examples):
-            grown = grow_trees(
-                self._by_tree(examples, layout, least_rows=1 if self.by else min(sizes)),
-                census.classes(),
-                rule,
-                records=sum(sizes) * self.n_trees,
-                largest=max(sizes),
-                width=max(layout.widths),
-                few_values=self.max_bins is not None,
-            )
-            table = StoredTable.write(self._nodes(grown, layout), folder)
-        return [
-            TreeModel(
-                table=table,
-                version=version,
-                kind=self.kind,
-                columns=self.features,
-                features=features,
-                label=self.label,
-                classes=sorted({*self.classes, *census.classes(version)}),
-                by=self.by,
-                threshold_tolerance=self.threshold_tolerance,
-            )
-            for version, features in enumerate(names, first)
-        ]
+            rule = replace(rule, max_features=None, slots=[None] * len(layout.subsets[0]))
+
+        records, binned = census.rows * self.n_trees, self.max_bins is not None
+        plan = GrowthPlan.choose(spark, census.classes, rule, records, few_values=binned)
+        with cached(examples) if census.rows > plan.subtree_rows else nullcontext():
+            by_tree = self._by_tree(examples, layout, least_rows=1 if self.by else census.rows)
+            nodes = self._nodes(grow_trees(by_tree, plan, largest=census.rows), layout)
+            table = StoredTable.write(_name_indicators(nodes, rows, features), folder)
+        return TreeModel(
+            table=table,
+            kind=self.kind,
+            features=features,
+            label=self.label,
+            classes=census.classes,
+            by=self.by,
+            threshold_tolerance=self.threshold_tolerance,
+        ).with_classes(self.classes)
 
     def _rule(self) -> GrowthRule:
         return GrowthRule(
@@ -227,41 +221,34 @@ class DecisionTreeClassifier(IncrementalStep):
     def _group_keys(self) -> dict[str, str]:
         return {name: f"key_{number}" for number, name in enumerate(quoted(self.by))}
 
-    def _subsets(self, rule: GrowthRule, names: Sequence[Sequence[str]]) -> list | None:
-        """The feature positions by version and tree, if they are drawn once for a tree."""
-        trees = range(self.n_trees)
-        drawn = [[rule.draw_features(len(known), n, "") for n in trees] for known in names]
+    def _subsets(self, rule: GrowthRule) -> list | None:
+        """The features of each tree, if they are drawn once for a tree."""
         sampling = self.feature_sampling or ("node" if self.seed is None else "tree")
-        return drawn if self.max_features is not None and sampling == "tree" else None
+        drawn = rule.feature_count(rule.n_features)
+        if self.max_features is None or sampling == "node" or drawn == rule.n_features:
+            return None
+        return [rule.drawn(tree_no, "") for tree_no in range(self.n_trees)]
 
-    def _examples(self, rows: DataFrame, layout: _Layout, seed: int) -> DataFrame:
+    def _examples(self, rows: DataFrame, features: Features, seed: int) -> DataFrame:
         """Only what growing needs of each row, under fixed names."""
-        width = per_version([len(names) for names in layout.names], layout.first, FIRST_VERSION)
         return rows.selectExpr(
             *(f"{name} AS {key}" for name, key in self._group_keys().items()),
             f"{row_hash(seed, ['0', *quoted(self.id_columns)])} AS row_hash",
-            FIRST_VERSION,
-            LAST_VERSION,
             f"{class_index(rows, self.label)} AS label",
-            f"{feature_vector(rows, self.features, width)} AS values",
+            f"{features.vector(rows)} AS values",
         )
 
     def _weigh(self, examples: DataFrame, least_rows: int) -> DataFrame:
         """Add ``tree_no`` and ``weight``, giving one row for each tree that learns from a row.
 
-        No version or group has fewer than ``least_rows`` examples.
+        No group has fewer than ``least_rows`` examples.
         """
         return examples.selectExpr("*", "0 AS tree_no", "1 AS weight")
 
     def _by_tree(self, examples: DataFrame, layout: _Layout, least_rows: int) -> DataFrame:
-        """The input of ``grow_trees``: the examples of every tree of every version."""
-        versions = f"explode(sequence({FIRST_VERSION}, {LAST_VERSION}))"
-        version = versions if len(layout.names) > 1 else FIRST_VERSION
-        weighted = self._weigh(examples.selectExpr("*", f"{version} AS {VERSION}"), least_rows)
-        width = per_version(layout.widths, layout.first)
-        keys = [*self._group_keys().values(), f"{VERSION} AS version", "tree_no"]
-        return layout.attach(weighted).selectExpr(
-            f"struct({', '.join(keys)}, {width} AS width) AS tree",
+        """The input of ``grow_trees``: the examples of every tree."""
+        return layout.attach(self._weigh(examples, least_rows)).selectExpr(
+            f"struct({', '.join([*self._group_keys().values(), 'tree_no'])}) AS tree",
             "label",
             "weight",
             f"{layout.tree_values()} AS values",
@@ -271,10 +258,10 @@ class DecisionTreeClassifier(IncrementalStep):
         counts = "map_values(class_counts)"
         impurity = array_impurity(counts, "labelled", self.criterion)
         favourite = "array_min(transform(map_entries(class_counts), c -> struct(-c.value, c.key)))"
-        return with_expressions(layout.attach(grown), labelled=array_total(counts)).selectExpr(
-            "tree.version AS version",
+        totalled = with_expressions(grown, labelled=array_total(counts), tree_no="tree.tree_no")
+        return with_expressions(layout.attach(totalled), **layout.split_columns()).selectExpr(
             *(f"tree.{key} AS {name}" for name, key in self._group_keys().items()),
-            "tree.tree_no AS tree_no",
+            "tree_no",
             "path",
             "length(path) AS depth",
             *layout.split_columns(),
@@ -285,6 +272,18 @@ class DecisionTreeClassifier(IncrementalStep):
         )
 
 
+def _name_indicators(nodes: DataFrame, rows: DataFrame, features: Features) -> DataFrame:
+    """Call the feature of a split on a slot by its column and category."""
+    if not features.slot_columns:
+        return nodes
+    names = union_all(
+        slot_names(rows, name).selectExpr(f"{literal(name)} AS feature", "slot", "name AS _name")
+        for name in features.slot_columns
+    )
+    named = nodes.join(names, ["feature", "slot"], "left")
+    return with_expressions(named, feature="coalesce(_name, feature)").select(quoted(nodes.columns))
+
+
 @dataclass(eq=False, kw_only=True)
 class RandomForestClassifier(DecisionTreeClassifier):
     """``n_trees`` trees that vote, each grown on its own bootstrap resample and features.
@@ -319,7 +318,7 @@ class RandomForestClassifier(DecisionTreeClassifier):
         drawn = draw(examples)
         if least_rows < _SURELY_DRAWN:
             # The resample of a tiny group can come out empty; that tree then gets every row once.
-            group = [VERSION, *self._group_keys().values()]
+            group = list(self._group_keys().values())
             tiny = aggregate(examples, group, "count(1) AS n").where(f"n < {_SURELY_DRAWN}")
             tree = [*group, "tree_no"]
             sums = aggregate(draw(join_lookup(examples, tiny, group)), tree, "sum(weight) AS drawn")

@@ -1,7 +1,7 @@
 """Growing any number of trees together, level by level, as in PLANET (Panda et al., 2009).
 
 Large nodes are split by the distributed search, so the number of jobs follows the depth and not
-the number of nodes or trees. Rows find their node by joining each level's splits and are not
+the number of nodes or trees. Rows find their node in one list of all splits so far and are not
 moved. Once a node is small enough, its rows are shuffled to one task that finishes it.
 
 A node is named by its ``tree`` and its ``path`` from the root, such as ``"LR"``. A large node
@@ -13,7 +13,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallygrove.functions.draws import hash_bucket
@@ -22,13 +22,13 @@ from tallygrove.operators.frames import small_frame, union_all, with_expressions
 from tallygrove.operators.joins import LargeGroups, large_groups
 from tallygrove.settings import LARGE_GROUP_ROWS, SEARCHED_FEATURES, SUBTREE_CELLS
 from tallygrove.trees.rule import GrowthRule
-from tallygrove.trees.search import BestSplit, best_splits
+from tallygrove.trees.search import BestSplit, best_splits, class_factor
 from tallygrove.trees.subtrees import Node, grow_subtrees, node_schema, node_table
 from tallygrove.workspace import checkpoint, new_folder
 
 _NAME = ["tree", "path"]
 
-# After this many levels the routed rows are written out, which ends their chain of joins.
+# After this many levels the routed rows are written out, so that their walks start afresh.
 _STRETCH_LEVELS = 10
 
 # A task with fewer rows than this is not worth its Python worker and its file.
@@ -36,15 +36,41 @@ _ROWS_PER_TASK = 100_000
 
 
 @dataclass(frozen=True)
-class _Plan:
-    """Nodes with more than ``subtree_rows`` rows are searched, ``most_open`` at a time."""
+class GrowthPlan:
+    """Nodes with more than ``subtree_rows`` rows are searched, ``most_open`` at a time.
+
+    The smaller ones are finished in ``tasks`` tasks.
+    """
 
     classes: Sequence[int]
     rule: GrowthRule
     subtree_rows: int
     most_open: int
+    tasks: int
     few_values: bool
 
+    @classmethod
+    def choose(
+        cls,
+        spark: SparkSession,
+        classes: Sequence[int],
+        rule: GrowthRule,
+        records: int,
+        *,
+        few_values: bool = False,
+    ) -> "GrowthPlan":
+        """The plan for trees that together have about ``records`` examples."""
+        cores, width = spark.sparkContext.defaultParallelism, len(rule.slots)
+        # A task gets at most twice its even share of the rows, and never more than fits in memory.
+        share = max(2 * records // cores, LARGE_GROUP_ROWS.get(spark))
+        fits_memory = max(1, SUBTREE_CELLS.get(spark) // (width + len(classes) + 1))
+        searched = min(rule.feature_count(rule.n_features), width) * class_factor(classes)
+        most_open = max(2, SEARCHED_FEATURES.get(spark) // searched)
+        # Several tasks for each core make it rare that two big subtrees hash to the same one.
+        spare_tasks = min(8 * cores, records // _ROWS_PER_TASK)
+        tasks = max(cores, spare_tasks, records // max(fits_memory, _ROWS_PER_TASK))
+        return cls(classes, rule, min(share, fits_memory), most_open, tasks, few_values)
+
 
 @dataclass(frozen=True)
 class _Place:
@@ -68,31 +94,43 @@ class _Stretch:
     All that it collects or broadcasts is a small multiple of the nodes that it searches.
     """
 
-    def __init__(self, plan: _Plan, rows: DataFrame, starts: LargeGroups):
+    def __init__(self, plan: GrowthPlan, rows: DataFrame, starts: LargeGroups):
         self._plan, self._spark, self._schema = plan, rows.sparkSession, node_schema(rows)
         self._trees = starts.keys["tree"]
         self._places = [_Place(*start) for start in enumerate(starts.keys["path"].to_pylist())]
         self._settled: list[tuple[int, Node]] = []
-        self._routed = starts.join(rows, "inner").withColumnRenamed("_group", "node").drop(*_NAME)
+        self._rows = starts.join(rows, "inner").withColumnRenamed("_group", "node").drop(*_NAME)
+        self._routed, self._steps, self._levels = self._rows, {}, 0
         self.open, self.small = list(range(len(self._places))), []
 
     def split_level(self) -> None:
-        """Search the open nodes, and move their rows down unless they have reached a leaf."""
+        """Search the open nodes, and move their rows down."""
         plan, level = self._plan, self.open
         found = best_splits(self._cells(), plan.classes, plan.rule, few_values=plan.few_values)
-        # The rows of nodes that were already small stay where they are.
-        steps = [{"node": number, "position": 0, "L": number} for number in self.small]
         self.open = []
-        steps += [step for number in level if (step := self._split(number, found[number]))]
-        schema = "node INT, position INT, threshold DOUBLE, L INT, R INT"
-        moved = "if(values[position] > threshold, R, L), label, weight, values"
+        for number in level:
+            self._split(number, found[number])
+        self._levels += 1
+        self._routed = self._walked()
+
+    def _walked(self) -> DataFrame:
+        """The rows at the nodes that all splits so far lead them to. Any other node keeps them."""
+        steps = [
+            self._steps.get(number, (0, math.inf, math.inf, number, number))
+            for number in range(len(self._places))
+        ]
+        schema = "steps ARRAY<STRUCT<position: INT, low: DOUBLE, high: DOUBLE, L: INT, R: INT>>"
+        listed = small_frame(self._spark, [{"steps": steps}], schema)
+        rows = self._rows.withColumn("steps", listed.scalar())
+        value = "values[step.position]"
+        moved = f"if({value} > step.low AND {value} <= step.high, step.R, step.L)"
         # A generator over all columns makes Spark compile each level into a method of its own.
         # A single method for many levels would be too long for the JVM to optimise.
-        self._routed = (
-            self._routed.join(F.broadcast(small_frame(self._spark, steps, schema)), "node")
-            .selectExpr(f"stack(1, {moved}) AS (node, label, weight, values)")
-            .where("node IS NOT NULL")
-        )
+        others = "label, weight, values, steps"
+        for _ in range(self._levels):
+            rows = with_expressions(rows, step="get(steps, node)")
+            rows = rows.selectExpr(f"stack(1, {moved}, {others}) AS (node, {others})")
+        return rows.drop("steps")
 
     def nodes(self) -> DataFrame:
         """The searched nodes, and those of their children that are leaves."""
@@ -101,7 +139,7 @@ class _Stretch:
         return checkpoint(self._spark.createDataFrame(table, self._schema).coalesce(1))
 
     def save_rows(self) -> None:
-        """Write the routed rows out, so that reading them takes no more joins."""
+        """Write the routed rows out, so that reading them takes no more steps."""
         self._routed = checkpoint(self._routed)
 
     def rows_at(self, numbers: Sequence[int]) -> DataFrame:
@@ -118,23 +156,23 @@ class _Stretch:
         return F.broadcast(self._spark.createDataFrame(pa.table(columns)))
 
     def _cells(self) -> DataFrame:
-        """One row for each row of an open node and each feature that the node may use."""
+        """One row for each row of an open node and each value that the node may use."""
         wanted, trees = [], self._trees.to_pylist()
         for number in self.open:
             place = self._places[number]
-            tree = trees[place.start]
-            positions = self._plan.rule.draw_features(tree["width"], tree["tree_no"], place.path)
-            features = [(position, round(place.zoom.get(position, 0))) for position in positions]
+            allowed = self._plan.rule.candidates(trees[place.start]["tree_no"], place.path)
+            features = [(at, round(place.zoom.get(at, 0)), slots) for at, slots in allowed.items()]
             wanted.append({"node": number, "features": features})
-        schema = "node INT, features ARRAY<STRUCT<position: INT, zoom: INT>>"
+        schema = "node INT, features ARRAY<STRUCT<position: INT, zoom: INT, slots: ARRAY<DOUBLE>>>"
+        value = "if(NOT array_contains(slots, values[position]), NULL, values[position])"
         return (
             self._routed.join(F.broadcast(small_frame(self._spark, wanted, schema)), "node")
             .selectExpr("*", "inline_outer(features)")
-            .selectExpr("node", "label", "weight", "position", "zoom", "values[position] AS value")
+            .selectExpr("node", "label", "weight", "position", "zoom", f"{value} AS value")
         )
 
-    def _split(self, number: int, split: BestSplit) -> dict | None:
-        """Settle a searched node. If it splits, returns where that sends its rows."""
+    def _split(self, number: int, split: BestSplit) -> None:
+        """Settle a searched node. If it splits, note which values it sends to which child."""
         rule, place = self._plan.rule, self._places[number]
         sides = {"L": split.left, "R": split.total - split.left}
         smaller_child = min(weight for _, weight, *_ in sides.values())
@@ -142,25 +180,27 @@ class _Stretch:
         may_split = rule.may_split(node.tallies, len(node.path))
         if not (may_split and rule.accepts(split.best, smaller_child)):
             self._settled.append((place.start, node))
-            return None
-        step = {"position": split.position, "threshold": split.threshold}
-        self._settled.append((place.start, node._replace(**step)))
-        for turn, side in sides.items():
+            return
+        position, threshold, first_child = split.position, split.threshold, len(self._places)
+        self._settled.append((place.start, node._replace(position=position, threshold=threshold)))
+        numeric = rule.slots[position] is None
+        going_right = (threshold, math.inf) if numeric else (threshold - 0.5, threshold)
+        self._steps[number] = (position, *going_right, first_child, first_child + 1)
+        for child_number, (turn, side) in enumerate(sides.items(), first_child):
             records, tallies = side[0], side[1:]
-            child = place.child(turn, split.position, records / split.total[0])
+            child = place.child(turn, position, records / split.total[0])
+            self._places.append(child)
             if rule.may_split(tallies, len(child.path)):
-                step[turn] = len(self._places)
-                self._places.append(child)
-                (self.open if records > self._plan.subtree_rows else self.small).append(step[turn])
+                waiting = self.open if records > self._plan.subtree_rows else self.small
+                waiting.append(child_number)
             else:
                 self._settled.append((child.start, Node(child.path, tallies)))
-        return {"node": number, **step}
 
 
 class _TopLevels:
     """Gathers the ``nodes`` that were too large for a task, and the ``small_rows`` below them."""
 
-    def __init__(self, plan: _Plan):
+    def __init__(self, plan: GrowthPlan):
         self._plan = plan
         self.nodes: list[DataFrame] = []
         self.small_rows: list[DataFrame] = []
@@ -202,30 +242,14 @@ class _TopLevels:
             self.small_rows.append(stretch.rows_at(stretch.small))
 
 
-def grow_trees(
-    examples: DataFrame,
-    classes: Sequence[int],
-    rule: GrowthRule,
-    *,
-    records: int,
-    largest: int,
-    width: int,
-    few_values: bool = False,
-) -> DataFrame:
-    """Grow one tree for every value of the struct ``tree``, which has ``tree_no`` and ``width``.
-
-    The examples also have ``label``, which is NULL or among ``classes``, a whole ``weight``, and
-    ``values``, an array of doubles with NULL for missing ones. There are about ``records`` of
-    them, no tree has more than ``largest``, and none is wider than ``width``. Returns ``tree``,
-    ``path``, the split's ``position`` and ``threshold``, ``n_rows`` and ``class_counts``.
+def grow_trees(examples: DataFrame, plan: GrowthPlan, *, largest: int) -> DataFrame:
+    """Grow one tree for every value of the struct ``tree``, which has ``tree_no``.
+
+    The examples also have ``label``, which is NULL or among the plan's classes, a whole
+    ``weight``, and ``values``, an array of doubles with NULL for missing ones. No tree has more
+    than ``largest`` of them. Returns ``tree``, ``path``, the split's ``position`` and
+    ``threshold``, ``n_rows`` and ``class_counts``.
     """
-    spark = examples.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    # A task gets at most twice its even share of the rows, and never more than fits in memory.
-    share = max(2 * records // cores, LARGE_GROUP_ROWS.get(spark))
-    fits_memory = max(1, SUBTREE_CELLS.get(spark) // (width + len(classes) + 1))
-    most_open = max(2, SEARCHED_FEATURES.get(spark) // rule.feature_count(width))
-    plan = _Plan(classes, rule, min(share, fits_memory), most_open, few_values)
     top, at_roots = _TopLevels(plan), with_expressions(examples, path="''")
     if largest > plan.subtree_rows:
         top.grow(at_roots)
@@ -233,7 +257,4 @@ def grow_trees(
         top.small_rows.append(at_roots)
     if not top.small_rows:
         return union_all(top.nodes)
-    # Several tasks for each core make it rare that two big subtrees hash to the same one.
-    spare_tasks = min(8 * cores, records // _ROWS_PER_TASK)
-    tasks = max(cores, spare_tasks, records // max(fits_memory, _ROWS_PER_TASK))
-    return union_all([*top.nodes, grow_subtrees(union_all(top.small_rows), rule, tasks)])
+    return union_all([*top.nodes, grow_subtrees(union_all(top.small_rows), plan.rule, plan.tasks)])

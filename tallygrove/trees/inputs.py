@@ -1,7 +1,5 @@
 """From named columns to the labels and feature arrays that trees work on."""
 
-import math
-from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import groupby
@@ -9,63 +7,80 @@ from itertools import groupby
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType
 
-from tallygrove.features.encoders import ELEMENT_NAMES
+from tallygrove.features.encoders import ELEMENT_NAMES, slot_range
 from tallygrove.functions.expressions import present, quote
 from tallygrove.operators.classification import label_of
 from tallygrove.operators.frames import aggregate
 from tallygrove.validation import require, require_columns, require_numeric
 
-# A row trains the model versions from its FIRST_VERSION to its LAST_VERSION.
-FIRST_VERSION, LAST_VERSION = "_first_version", "_last_version"
-ONLY_VERSION = (f"0 AS {FIRST_VERSION}", f"0 AS {LAST_VERSION}")
-
-# Every class is a column in the split search; a label with more values is hardly a class.
-MAX_CLASSES = 1000
-
 
 def _is_array(rows: DataFrame, column: str) -> bool:
     return isinstance(rows.schema[column].dataType, ArrayType)
 
 
-def feature_names(rows: DataFrame, columns: Sequence[str]) -> list[str]:
-    """One name for each numeric column and for each element of an array column."""
-    require_columns(rows, columns)
-    names = []
-    for column in columns:
-        if not _is_array(rows, column):
-            names.append(column)
-        elif ELEMENT_NAMES in rows.schema[column].metadata:
-            names += rows.schema[column].metadata[ELEMENT_NAMES]
-        else:
-            width = rows.selectExpr(f"max(size({quote(column)}))").first()[0] or 0
-            names += [f"{column}[{index}]" for index in range(width)]
-    return names
-
-
-def check_features(rows: DataFrame, columns: Sequence[str], fitted: Sequence[str]) -> None:
-    """Raise ``ValueError`` if an encoded column names other features than the fitted ones."""
-    require_columns(rows, columns)
-    for column in columns:
-        unknown = set(rows.schema[column].metadata.get(ELEMENT_NAMES, ())) - set(fitted)
-        require(not unknown, f"the model was fitted without the features {sorted(unknown)}")
-
-
-def feature_vector(rows: DataFrame, columns: Sequence[str], width: str) -> str:
-    """All features as one array of ``width`` doubles, with NULL for missing values."""
-    require_columns(rows, columns)
-    numbers = [column for column in columns if not _is_array(rows, column)]
-    require_numeric(rows, numbers)
-    parts = []
-    for is_array, run in groupby(columns, lambda column: _is_array(rows, column)):
-        if is_array:
-            parts += [f"transform({quote(c)}, _x -> nanvl(DOUBLE(_x), NULL))" for c in run]
-        else:
-            parts.append(f"array({', '.join(map(present, run))})")
-    if len(numbers) == len(columns):
-        return parts[0]
-    sizes = " + ".join("1" if c in numbers else f"size({quote(c)})" for c in columns)
-    complaint = f"concat('every row needs ', {width}, ' features')"
-    return f"if({sizes} = {width}, concat({', '.join(parts)}), raise_error({complaint}))"
+def _element_names(rows: DataFrame, column: str) -> list[str]:
+    if not _is_array(rows, column):
+        return [column]
+    if ELEMENT_NAMES in rows.schema[column].metadata:
+        return rows.schema[column].metadata[ELEMENT_NAMES]
+    width = rows.selectExpr(f"max(size({quote(column)}))").first()[0] or 0
+    return [f"{column}[{index}]" for index in range(width)]
+
+
+@dataclass(frozen=True)
+class Features:
+    """The ``columns`` that a tree reads, and the ``names`` of the values in a row's array.
+
+    A numeric column is one value, and an array column one for each element. A column of slots is
+    one value too; ``slot_columns`` has the first slot of each, and the one after its last.
+    """
+
+    columns: list[str]
+    names: list[str]
+    slot_columns: dict[str, list[int]]
+
+    @classmethod
+    def of(cls, rows: DataFrame, columns: Sequence[str]) -> "Features":
+        require_columns(rows, columns)
+        names = [name for column in columns for name in _element_names(rows, column)]
+        slots = {column: found for column in columns if (found := slot_range(rows, column))}
+        return cls(list(columns), names, slots)
+
+    @property
+    def slots(self) -> list[range | None]:
+        """For each value, the slots that it can be, or None for a number."""
+        known = self.slot_columns
+        return [range(*known[name]) if name in known else None for name in self.names]
+
+    @property
+    def count(self) -> int:
+        """The number of features, with one for every slot."""
+        return sum(1 if slots is None else len(slots) for slots in self.slots)
+
+    def check(self, rows: DataFrame) -> None:
+        """Raise ``ValueError`` if the rows lack a column or were encoded in another way."""
+        require_columns(rows, self.columns)
+        for column in self.columns:
+            unknown = set(rows.schema[column].metadata.get(ELEMENT_NAMES, ())) - set(self.names)
+            require(not unknown, f"the model was fitted without the features {sorted(unknown)}")
+            same_slots = slot_range(rows, column) in (None, self.slot_columns.get(column))
+            require(same_slots, f"{column} comes from another vocabulary than the fitted one")
+
+    def vector(self, rows: DataFrame) -> str:
+        """All values as one array of doubles, with NULL for missing ones."""
+        numbers = [column for column in self.columns if not _is_array(rows, column)]
+        require_numeric(rows, numbers)
+        parts = []
+        for is_array, run in groupby(self.columns, lambda column: _is_array(rows, column)):
+            if is_array:
+                parts += [f"transform({quote(c)}, _x -> nanvl(DOUBLE(_x), NULL))" for c in run]
+            else:
+                parts.append(f"array({', '.join(map(present, run))})")
+        if len(numbers) == len(self.columns):
+            return parts[0]
+        sizes = " + ".join("1" if c in numbers else f"size({quote(c)})" for c in self.columns)
+        complaint = f"raise_error('every row needs {len(self.names)} features')"
+        return f"if({sizes} = {len(self.names)}, concat({', '.join(parts)}), {complaint})"
 
 
 def class_index(rows: DataFrame, label: str) -> str:
@@ -76,25 +91,15 @@ def class_index(rows: DataFrame, label: str) -> str:
 
 @dataclass(frozen=True)
 class Census:
-    """The sorted classes with the first version that sees each, and the rows of each version."""
+    """The sorted classes and the number of rows."""
 
-    first_seen: dict[int, int]
-    sizes: Counter[int]
+    classes: list[int]
+    rows: int
 
     @classmethod
-    def take(cls, examples: DataFrame, n_versions: int = 1) -> "Census":
-        """Count and check the column ``label`` of examples that name their versions."""
-        counts = aggregate(examples, ["label", FIRST_VERSION, LAST_VERSION], "count(1) AS n")
-        first_seen, sizes = {}, Counter()
-        # Only a label with too many classes can fill this limit.
-        for label, since, until, n in counts.take((MAX_CLASSES + 2) * n_versions**2):
-            sizes.update(dict.fromkeys(range(since, until + 1), n))
-            if label is not None:
-                first_seen[label] = min(since, first_seen.get(label, since))
-        require(min(first_seen, default=0) >= 0, "labels must not be negative")
-        require(len(first_seen) <= MAX_CLASSES, f"a label may have at most {MAX_CLASSES} classes")
-        return cls(dict(sorted(first_seen.items())), sizes)
-
-    def classes(self, version: float = math.inf) -> list[int]:
-        """The classes that a version has seen, by default all."""
-        return [label for label, since in self.first_seen.items() if since <= version]
+    def take(cls, examples: DataFrame) -> "Census":
+        """Count and check the column ``label``."""
+        counts = dict(aggregate(examples, ["label"], "count(1) AS n").collect())
+        classes = sorted(counts.keys() - {None})
+        require(min(classes, default=0) >= 0, "labels must not be negative")
+        return cls(classes, sum(counts.values()))

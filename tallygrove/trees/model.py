@@ -1,28 +1,23 @@
 """Fitted trees and forests."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tallygrove.features.stages import FittedStep, History
-from tallygrove.functions.expressions import literal, quoted
+from tallygrove.features.history import History
+from tallygrove.features.stages import FittedStep
+from tallygrove.functions.expressions import constant, literal, quoted
 from tallygrove.operators.classification import accuracy
-from tallygrove.operators.frames import union_all, with_expressions
-from tallygrove.operators.joins import join_lookup, measure
+from tallygrove.operators.frames import with_expressions
+from tallygrove.operators.joins import Measured, join_lookup, measure
 from tallygrove.sources.snapshots import StoredTable
 from tallygrove.trees import inspection
-from tallygrove.trees.inputs import check_features, feature_vector
-from tallygrove.trees.prediction import with_outcomes
-
-VERSION = "_version"
-
-
-def per_version(values: Sequence[object], first: int, version: str = VERSION) -> str:
-    """Pick by a version column from expressions for the versions from ``first`` on."""
-    if len(set(values)) == 1:
-        return str(values[0])
-    return f"array({', '.join(map(str, values))})[{version} - {first}]"
+from tallygrove.trees.inputs import Features
+from tallygrove.trees.prediction import TreeWalker
+from tallygrove.validation import require
 
 
 @dataclass(eq=False)
@@ -36,10 +31,8 @@ class TreeModel(FittedStep):
     """
 
     table: StoredTable
-    version: int
     kind: str
-    columns: Sequence[str]
-    features: Sequence[str]
+    features: Features
     label: str
     classes: Sequence[int]
     by: Sequence[str] = ()
@@ -51,67 +44,72 @@ class TreeModel(FittedStep):
         """One row per node.
 
         The columns are the group, ``tree_no``, ``path`` and ``depth``; ``feature`` and
-        ``threshold``, NULL at leaves; ``n_rows``, ``class_counts``, ``impurity`` and ``majority``.
+        ``threshold``, NULL at leaves, and the ``slot`` if the feature is a sparse indicator;
+        ``n_rows``, ``class_counts``, ``impurity`` and ``majority``.
         """
-        return self.table.rows.where(f"version = {self.version}").drop("version", "position")
+        return self.table.rows.drop("position")
+
+    def with_classes(self, classes: Sequence[int]) -> "TreeModel":
+        """This model, reporting probabilities for some further classes."""
+        require(min(classes, default=0) >= 0, "classes must not be negative")
+        return replace(self, classes=sorted({*self.classes, *classes}))
+
+    def without_history(self) -> "TreeModel":
+        return replace(self, history=History())
 
     def summary(self) -> DataFrame:
         """The size, depth and purity of every tree; see ``inspection.summarise_trees``."""
         return inspection.summarise_trees(self.nodes, [*self.by, "tree_no"])
 
     def importances(self) -> DataFrame:
-        """Each feature's share of the splits; see ``inspection.split_shares``."""
-        return inspection.split_shares(self.nodes, self.features, self.by)
+        """Each feature's share of the splits. The indicators of a slot column count together."""
+        names = self.features.names
+        by_position = constant(names, "ARRAY<STRING>")[F.col("position")]
+        splits = self.table.rows.withColumn("feature", by_position)
+        return inspection.split_shares(splits, names, self.by)
 
     def score(self, rows: DataFrame) -> float | None:
         """The share of the rows whose label is predicted."""
         found = accuracy(self.transform(rows), truth=self.label, prediction="prediction")
         return found.first().accuracy
 
+    @cached_property
+    def _groups(self) -> Measured:
+        groups = self.table.rows.where("depth = 0").select(quoted(self.by)).distinct()
+        return measure(with_expressions(groups, _model="monotonically_increasing_id()"))
+
+    def _with_model(self, rows: DataFrame) -> DataFrame:
+        """Add the number of each row's group as ``_model``."""
+        if self.by:
+            return join_lookup(rows, self._groups, self.by, "left")
+        return with_expressions(rows, _model="0L")
+
+    def _with_classes(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("_classes", constant(list(self.classes), "ARRAY<BIGINT>"))
+
+    @cached_property
+    def _walker(self) -> TreeWalker:
+        tolerance = literal(float(self.threshold_tolerance))
+        nodes = self._with_classes(self._with_model(self.table.rows)).selectExpr(
+            *("_model", "tree_no", "depth", "position"),
+            f"coalesce(slot - 0.5D, threshold + {tolerance}) AS threshold",
+            "coalesce(slot, DOUBLE('inf')) AS ceiling",
+            "path AS node_id",
+            "path || 'L' AS left_id",
+            "path || 'R' AS right_id",
+            "transform(_classes, c -> coalesce(try_element_at(class_counts, c), 0L)) AS counts",
+        )
+        return TreeWalker(nodes, len(self.classes))
+
     def _transform(self, rows: DataFrame) -> DataFrame:
-        check_features(rows, self.columns, self.features)
-        tagged = with_expressions(rows, **{VERSION: str(self.version)})
-        return predict_versions([self], tagged).drop(VERSION)
-
-
-def _linked_nodes(models: Sequence[TreeModel], classes: Sequence[str]) -> DataFrame:
-    first = models[0]
-    stored = union_all(table.rows for table in {model.table for model in models})
-    own_classes = per_version(classes, first.version, "version")
-    count = "coalesce(try_element_at(class_counts, _class), 0L)"
-    return stored.where(f"version BETWEEN {first.version} AND {models[-1].version}").selectExpr(
-        f"version AS {VERSION}",
-        *quoted([*first.by, "tree_no", "depth", "position"]),
-        f"threshold + {literal(float(first.threshold_tolerance))} AS threshold",
-        "path AS node_id",
-        "path || 'L' AS left_id",
-        "path || 'R' AS right_id",
-        f"transform({own_classes}, _class -> {count}) AS counts",
-    )
-
-
-def predict_versions(models: Sequence[TreeModel], rows: DataFrame) -> DataFrame:
-    """Predict each row with the one of consecutive model versions that its ``_version`` names."""
-    first = models[0]
-    classes = [f"array({', '.join(map(literal, model.classes))})" for model in models]
-    nodes = _linked_nodes(models, classes)
-    width = per_version([len(model.features) for model in models], first.version)
-    rows = with_expressions(rows, _values=feature_vector(rows, first.columns, width))
-    if first.by:
-        keys = [VERSION, *first.by]
-        groups = nodes.where("depth = 0").select(quoted(keys)).distinct()
-        numbers = measure(with_expressions(groups, _model="monotonically_increasing_id()"))
-        nodes, rows = join_lookup(nodes, numbers, keys), join_lookup(rows, numbers, keys, "left")
-    else:
-        nodes, rows = (with_expressions(f, _model=f"BIGINT({VERSION})") for f in (nodes, rows))
-
-    own_classes = per_version(classes, first.version)
-    prediction = f"get({own_classes}, _outcome.winner)"
-    if first.kind == "tree":
-        prediction = f"if(_outcome.n_votes = 0, -1L, {prediction})"
-    return with_expressions(
-        with_outcomes(rows, nodes, max(len(model.classes) for model in models)),
-        prediction=prediction,
-        probability=f"map_from_arrays({own_classes}, _outcome.shares)",
-        leaf="_outcome.leaf_id",
-    ).drop("_model", "_values", "_outcome")
+        self.features.check(rows)
+        inputs = self._with_model(with_expressions(rows, _values=self.features.vector(rows)))
+        prediction = "get(_classes, _outcome.winner)"
+        if self.kind == "tree":
+            prediction = f"if(_outcome.n_votes = 0, -1L, {prediction})"
+        return with_expressions(
+            self._with_classes(self._walker.with_outcomes(inputs)),
+            prediction=prediction,
+            probability="map_from_arrays(_classes, _outcome.shares)",
+            leaf="_outcome.leaf_id",
+        ).drop("_model", "_values", "_outcome", "_classes")

@@ -1,8 +1,9 @@
 """Sending rows down the trees of their models.
 
 Rows have ``_model``, a bigint, and ``_values``. Nodes have ``_model``, ``tree_no``, ``node_id``,
-``depth``, ``position``, ``threshold``, ``left_id``, ``right_id`` and ``counts``, an array with
-one count per class; the position is NULL at a leaf. Every row gets the struct ``_outcome``:
+``depth``, ``position``, ``threshold``, ``ceiling``, ``left_id``, ``right_id`` and ``counts``, an
+array with one count per class; the position is NULL at a leaf. A value goes right if it is above
+the threshold but not above the ceiling. Every row gets the struct ``_outcome``:
 
 - ``winner``: the index of the class with most votes, the lowest on ties. A leaf votes for its
   largest count, and abstains if all are zero.
@@ -29,7 +30,8 @@ from tallygrove.validation import require
 from tallygrove.workspace import checkpoint
 
 _NODE_KEY = ["_model", "tree_no", "node_id"]
-_NODE_COLUMNS = [*_NODE_KEY, "depth", "position", "threshold", "left_id", "right_id", "counts"]
+_SPLIT = ["position", "threshold", "ceiling", "left_id", "right_id"]
+_NODE_COLUMNS = [*_NODE_KEY, "depth", *_SPLIT, "counts"]
 
 
 @dataclass(frozen=True)
@@ -40,6 +42,7 @@ class _PackedTrees:
     node_ids: pa.Array
     positions: np.ndarray
     thresholds: np.ndarray
+    ceilings: np.ndarray
     children: np.ndarray
     n_classes: np.ndarray
     shares: np.ndarray
@@ -51,7 +54,8 @@ class _PackedTrees:
         here = at.take(moving)
         while moving.size:
             value = values.take(starts.take(moving) + self.positions.take(here))
-            at[moving] = here = self.children.take(2 * here + (value > self.thresholds.take(here)))
+            right = (value > self.thresholds.take(here)) & (value <= self.ceilings.take(here))
+            at[moving] = here = self.children.take(2 * here + right)
             going_on = self.positions.take(here) >= 0
             moving, here = moving[going_on], here[going_on]
         return at
@@ -111,6 +115,7 @@ def _pack(nodes: pa.Table) -> _PackedTrees:
         node_ids=nodes["node_id"].combine_chunks(),
         positions=positions,
         thresholds=nodes["threshold"].fill_null(0).to_numpy(),
+        ceilings=nodes["ceiling"].to_numpy(),
         children=children.ravel(),
         n_classes=n_classes,
         shares=np.ascontiguousarray((weights / weights.sum(axis=1, keepdims=True)).T),
@@ -118,16 +123,6 @@ def _pack(nodes: pa.Table) -> _PackedTrees:
     )
 
 
-def _by_broadcast(rows: DataFrame, nodes: pa.Table, id_type: str) -> DataFrame:
-    packed = rows.sparkSession.sparkContext.broadcast(vars(_pack(nodes)))
-
-    @F.arrow_udf(f"winner INT, n_votes INT, shares ARRAY<DOUBLE>, leaf_id {id_type}")
-    def walk_trees(models: pa.Array, vectors: pa.Array) -> pa.Array:
-        return _PackedTrees(**packed.value).outcomes(models, vectors)
-
-    return rows.withColumn("_outcome", walk_trees("_model", "_values"))
-
-
 def _leaves_by_joins(numbered: DataFrame, nodes: DataFrame) -> DataFrame:
     """Join the walks that are still under way with one level of nodes after another."""
     roots = aggregate(
@@ -140,8 +135,9 @@ def _leaves_by_joins(numbered: DataFrame, nodes: DataFrame) -> DataFrame:
         level = nodes.where(f"depth = {len(arrived)}")
         step = measure(join_lookup(walks, level, _NODE_KEY), splits="count(position)")
         arrived.append(step.frame.where("position IS NULL"))
+        right = "_values[position] > threshold AND _values[position] <= ceiling"
         walks = step.frame.where("position IS NOT NULL").selectExpr(
-            *walk, "tree_no", "if(_values[position] > threshold, right_id, left_id) AS node_id"
+            *walk, "tree_no", f"if({right}, right_id, left_id) AS node_id"
         )
         under_way = step.facts["splits"] > 0
     return union_all(arrived)
@@ -169,15 +165,26 @@ def _by_joins(rows: DataFrame, nodes: DataFrame) -> DataFrame:
     return numbered.join(outcomes, "_row", "left").drop("_row")
 
 
-def with_outcomes(rows: DataFrame, nodes: DataFrame, n_classes: int) -> DataFrame:
-    """Add ``_outcome``. Nodes that prove few enough are broadcast, and others are joined.
+class TreeWalker:
+    """Nodes of models with at most ``n_classes`` classes, ready to take any number of tables."""
+
+    def __init__(self, nodes: DataFrame, n_classes: int):
+        self._nodes, spark = nodes.selectExpr(*_NODE_COLUMNS), nodes.sparkSession
+        most_nodes = BROADCAST_BYTES.get(spark) // (8 * (n_classes + len(_NODE_COLUMNS)))
+        fetched = self._nodes.limit(most_nodes + 1).toArrow()
+        few = fetched.num_rows <= most_nodes
+        # Spark releases the broadcast when this object and the plans that use it are gone.
+        self._packed = spark.sparkContext.broadcast(vars(_pack(fetched))) if few else None
+
+    def with_outcomes(self, rows: DataFrame) -> DataFrame:
+        """Add ``_outcome``. Nodes that have proved few enough are broadcast, others joined."""
+        if (packed := self._packed) is None:
+            require(not rows.isStreaming, "trees of this size need a StreamTransformer on streams")
+            return _by_joins(rows, self._nodes)
+        id_type = self._nodes.schema["node_id"].dataType.simpleString()
+
+        @F.arrow_udf(f"winner INT, n_votes INT, shares ARRAY<DOUBLE>, leaf_id {id_type}")
+        def walk_trees(models: pa.Array, vectors: pa.Array) -> pa.Array:
+            return _PackedTrees(**packed.value).outcomes(models, vectors)
 
-    ``n_classes`` is the most classes that any of the models has.
-    """
-    nodes = nodes.selectExpr(*_NODE_COLUMNS)
-    most_nodes = BROADCAST_BYTES.get(rows.sparkSession) // (8 * (n_classes + len(_NODE_COLUMNS)))
-    fetched = nodes.limit(most_nodes + 1).toArrow()
-    if fetched.num_rows <= most_nodes:
-        return _by_broadcast(rows, fetched, nodes.schema["node_id"].dataType.simpleString())
-    require(not rows.isStreaming, "these trees are too large to broadcast; predict in foreachBatch")
-    return _by_joins(rows, nodes)
+        return rows.withColumn("_outcome", walk_trees("_model", "_values"))

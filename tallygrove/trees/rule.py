@@ -5,12 +5,19 @@ and values up to the threshold go left. The gain of a candidate is the node's im
 children's, weighted by their rows; rows without a label count in the weights only. The best
 gain wins, and among ties the earliest feature and then the lowest threshold.
 
+A value may also be the slot of a category. It stands for one indicator feature for each slot, so
+its candidates send the rows of a single slot right, and that slot takes the threshold's place.
+
 Tallies are arrays whose first axis has the weight of all rows, followed by that of each class.
 """
 
 import hashlib
 import math
+from bisect import bisect_right
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
+from itertools import accumulate
 
 import numpy as np
 
@@ -38,7 +45,8 @@ class GrowthRule:
 
     If the winning split leaves a child with fewer than ``min_samples_leaf`` rows, the node
     stays a leaf and no other split is tried. With ``max_features``, every node draws that many
-    features: a number, ``"sqrt"`` or ``"log2"``.
+    features: a number, ``"sqrt"`` or ``"log2"``. ``slots`` has an entry for each value of a row:
+    the slots that it can be, or None for a number.
     """
 
     criterion: str = "gini"
@@ -47,6 +55,7 @@ class GrowthRule:
     min_samples_leaf: int = 1
     max_features: int | str | None = None
     seed: int = 0
+    slots: Sequence[range | None] = (None,)
 
     def __post_init__(self):
         require_choice("criterion", self.criterion, CRITERIA)
@@ -112,9 +121,35 @@ class GrowthRule:
         return count
 
     def draw_features(self, width: int, tree_no: int, path: str) -> list[int]:
-        """The positions of the features for a node, the same wherever that node is grown."""
+        """The numbers of the features for a node, the same wherever that node is grown."""
         if self.max_features is None:
             return list(range(width))
         noise = hashlib.shake_128(f"{self.seed}:{tree_no}:{path}".encode()).digest(8 * width)
-        shuffled = sorted(range(width), key=lambda position: noise[8 * position : 8 * position + 8])
-        return sorted(shuffled[: self.feature_count(width)])
+        count = self.feature_count(width)
+        return sorted(np.frombuffer(noise, ">u8").argpartition(count - 1)[:count].tolist())
+
+    @cached_property
+    def _first_features(self) -> list[int]:
+        return [0, *accumulate(1 if slots is None else len(slots) for slots in self.slots)]
+
+    @property
+    def n_features(self) -> int:
+        return self._first_features[-1]
+
+    def drawn(self, tree_no: int, path: str) -> list[tuple[int, int | None]]:
+        """The features of a node, each as the position of its value and any slot of that."""
+        features = []
+        for feature in self.draw_features(self.n_features, tree_no, path):
+            position = bisect_right(self._first_features, feature) - 1
+            slots = self.slots[position]
+            features.append((position, slots and slots[feature - self._first_features[position]]))
+        return features
+
+    def candidates(self, tree_no: int, path: str) -> dict[int, list[int] | None]:
+        """The positions that a node may split on, with the slots if it may use only some."""
+        if self.max_features is None:
+            return dict.fromkeys(range(len(self.slots)))
+        allowed = {}
+        for position, slot in self.drawn(tree_no, path):
+            allowed[position] = None if slot is None else [*allowed.get(position, ()), slot]
+        return allowed

@@ -7,6 +7,7 @@ The table has ``saved_model_id``, ``kind`` (``tree`` or ``forest``), ``label_col
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 
@@ -14,8 +15,8 @@ from tallygrove.features.stages import NotFittedError
 from tallygrove.functions.expressions import constant, literal, present
 from tallygrove.operators.classification import label_of
 from tallygrove.operators.frames import aggregate, with_expressions
-from tallygrove.operators.joins import with_each
-from tallygrove.trees.prediction import with_outcomes
+from tallygrove.operators.joins import Measured, measure, with_each
+from tallygrove.trees.prediction import TreeWalker
 from tallygrove.validation import require, require_numeric
 
 _IS_SPLIT = (
@@ -86,6 +87,29 @@ class SavedModels:
         require(found.fault is None, found.fault)
         return cls(nodes, found.features, found.label_columns, found.n_classes)
 
+    @cached_property
+    def _walker(self) -> TreeWalker:
+        nodes = with_expressions(
+            self.nodes.withColumn("_features", constant(list(self.features), "ARRAY<STRING>")),
+            _model="saved_model_id",
+            position=f"if({_IS_SPLIT}, INT(array_position(_features, feature)) - 1, NULL)",
+            ceiling="DOUBLE('inf')",
+            counts="class_counts",
+        )
+        return TreeWalker(nodes, self.n_classes)
+
+    @cached_property
+    def _models(self) -> Measured:
+        roots = self.nodes.where("depth = 0").selectExpr(
+            "saved_model_id AS _model", "kind AS _kind", "label_column AS _label_column"
+        )
+        return measure(roots.distinct())
+
+    def classes(self) -> DataFrame:
+        """A row for each ``saved_model_id`` and each ``class_id`` that it has counts for."""
+        class_ids = "explode(sequence(0L, size(class_counts) - 1)) AS class_id"
+        return self.nodes.where("depth = 0").selectExpr("saved_model_id", class_ids).distinct()
+
     def predict(self, rows: DataFrame) -> DataFrame:
         """Predict every row with every model.
 
@@ -95,17 +119,8 @@ class SavedModels:
         columns, ``label`` holds each model's own.
         """
         require_numeric(rows, self.features)
-        models = self.nodes.where("depth = 0").selectExpr(
-            "saved_model_id AS _model", "kind AS _kind", "label_column AS _label_column"
-        )
         values = f"CAST(array({', '.join(map(present, self.features))}) AS ARRAY<DOUBLE>)"
-        inputs = with_each(with_expressions(rows, _values=values), models.distinct())
-        nodes = with_expressions(
-            self.nodes.withColumn("_features", constant(list(self.features), "ARRAY<STRING>")),
-            _model="saved_model_id",
-            position=f"if({_IS_SPLIT}, INT(array_position(_features, feature)) - 1, NULL)",
-            counts="class_counts",
-        )
+        inputs = with_each(with_expressions(rows, _values=values), self._models)
         undecided = "_outcome.n_votes = 0 AND _kind = 'tree'"
         outputs = {
             "saved_model_id": "_model",
@@ -117,5 +132,5 @@ class SavedModels:
         if set(self.label_columns) <= set(rows.columns):
             cases = (f"WHEN {literal(c)} THEN {label_of(rows, c)}" for c in self.label_columns)
             outputs["label"] = f"CASE _label_column {' '.join(cases)} END"
-        predicted = with_expressions(with_outcomes(inputs, nodes, self.n_classes), **outputs)
+        predicted = with_expressions(self._walker.with_outcomes(inputs), **outputs)
         return predicted.drop("_model", "_kind", "_label_column", "_values", "_outcome")

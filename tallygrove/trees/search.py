@@ -22,14 +22,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tallygrove.functions.expressions import literal
+from tallygrove.functions.expressions import ALL_BITS, BEFORE_HERE, leading_bits, literal, over
 from tallygrove.operators.frames import aggregate, small_frame
 from tallygrove.settings import LARGE_GROUP_ROWS
-from tallygrove.trees.rule import TIE_TOLERANCE, GrowthRule, midpoint
+from tallygrove.trees.rule import MIN_GAIN, TIE_TOLERANCE, GrowthRule, midpoint
 from tallygrove.workspace import cached
 
 # A bin holds the values that agree in their leading bits, so it needs no knowledge of their range.
-_FIRST_BITS, _FURTHER_BITS, _ALL_BITS = 7, 8, 53
+_FIRST_BITS, _FURTHER_BITS = 7, 8
 
 # A node in a feature's tail holds few of its rows but a wide range, so zooming in must end.
 _MOST_ZOOM = 6
@@ -37,6 +37,11 @@ _MOST_ZOOM = 6
 # A span ends at a longer gap between promising bins, and before it outgrows one task.
 _LONGEST_GAP, _LONGEST_SPAN = 16, 1024
 
+_FEW_SPANS = 32
+
+# Cells are cached for a further pass only once they have shrunk to this share.
+_CACHED_SHARE = 0.25
+
 # A finding is a cut between the values `low` and `high` with its gain as `score`, or, if it has
 # `records`, the span from `low` to `high` with its bound. `before` tallies the rows left of it.
 _FINDINGS = pa.schema(
@@ -61,74 +66,111 @@ class BestSplit:
     left: np.ndarray
 
 
-def _rate_bins(bins: pa.Table, spans: Sequence[dict], rule: GrowthRule) -> pa.Table:
+def class_factor(classes: Sequence[int]) -> int:
+    """By how much to shrink whatever is held at once, because each tally is that much longer."""
+    return math.ceil(len(classes) / 8)
+
+
+def _tally(counts: pa.Table, classes: Sequence[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """From counts by bin and label: each bin's extremes and tallies, the missing values first."""
+    counts = counts.sort_by("low", null_placement="at_start")
+    bins, low, high = (counts[name].to_numpy() for name in ("bin", "low", "high"))
+    opens = np.append(True, (bins[1:] != bins[:-1]) & ~np.isnan(bins[1:]))
+    starts, labelled = np.flatnonzero(opens), counts["label"].is_valid().to_numpy()
+    tallies = np.zeros((2 + len(classes), len(starts)), np.int64)
+    tallies[:2] = [np.add.reduceat(counts[name], starts) for name in ("records", "weight")]
+    of_class = 2 + np.searchsorted(classes, counts["label"].drop_null())
+    tallies[of_class, np.cumsum(opens)[labelled] - 1] = counts["weight"].to_numpy()[labelled]
+    return low[starts], np.fmax.reduceat(high, starts), tallies
+
+
+def _rate_bins(
+    counts: pa.Table, spans: Sequence[dict], classes: Sequence[int], rule: GrowthRule
+) -> pa.Table:
     """The findings in the bins of one span, or of a whole feature if there are no spans yet."""
-    bins = bins.sort_by("low", null_placement="at_start")
-    low, high = (bins[name].to_numpy() for name in ("low", "high"))
-    inside = bins["tallies"].combine_chunks().flatten().to_numpy().reshape(len(bins), -1).T
-    span = spans[bins["span"][0].as_py()] if spans else None
+    shared = {name: counts[name][0].as_py() for name in ("node", "position", "bits")}
+    low, high, inside = _tally(counts, classes)
+    span = spans[counts["span"][0].as_py()] if spans else None
     start, total = (span["before"], span["total"]) if span else ([0], inside.sum(axis=1))
-    left = np.reshape(start, (-1, 1)) + inside.cumsum(axis=1)
-    right = np.reshape(total, (-1, 1)) - left
-
-    next_low = np.append(low[1:], np.nan)
-    gains = rule.gain(rule.impurity(np.array(total[1:])), left[1:], right[1:])
-    gains[~(high < next_low)] = -np.inf
+    whole = np.reshape(total, (-1, 1))
+    if rule.slots[shared["position"]] is None:
+        left = np.reshape(start, (-1, 1)) + inside.cumsum(axis=1)
+        before, beyond = left - inside, np.append(low[1:], np.nan)
+        is_cut = high < beyond
+    else:
+        left = before = whole - inside
+        beyond, is_cut = high, low == high
+
+    gains = rule.gain(rule.impurity(whole[1:]), left[1:], (whole - left)[1:])
+    gains[~is_cut] = -np.inf
     # A cut that is no better than a lower one can never win. The first always stays, as a
     # finding that reports the totals.
-    improves = np.append(True, gains[1:] > np.maximum.accumulate(gains)[:-1])
+    steps = np.round(gains / MIN_GAIN)
+    improves = np.append(True, steps[1:] > np.maximum.accumulate(steps)[:-1])
     findings = [
-        {"score": gains[i], "low": high[i], "high": next_low[i], "before": left[:, i]}
+        {"score": gains[i], "low": high[i], "high": beyond[i], "before": left[:, i]}
         for i in np.flatnonzero(improves & (gains >= gains.max() - TIE_TOLERANCE))
     ]
-    bounds = rule.gain_bound((left - inside)[1:], inside[1:], right[1:])
+    bounds = rule.gain_bound(before[1:], inside[1:], (whole - before - inside)[1:])
     promising = np.flatnonzero((low < high) & (bounds >= gains.max() - TIE_TOLERANCE))
-    breaks = (np.diff(promising) > _LONGEST_GAP) | (np.diff(promising // _LONGEST_SPAN) > 0)
+    longest = math.ceil(_LONGEST_SPAN / class_factor(classes))
+    breaks = (np.diff(promising) > _LONGEST_GAP) | (np.diff(promising // longest) > 0)
     findings += [
         {
             "score": bounds[run].max(),
             "low": low[run[0]],
             "high": high[run[-1]],
             "records": inside[0, run[0] : run[-1] + 1].sum(),
-            "before": left[:, run[0]] - inside[:, run[0]],
+            "before": before[:, run[0]],
         }
         for run in np.split(promising, np.flatnonzero(breaks) + 1)
         if run.size
     ]
-    shared = {name: bins[name][0].as_py() for name in ("node", "position", "bits")}
     return pa.Table.from_pylist([{**shared, "total": total, **own} for own in findings], _FINDINGS)
 
 
+def _contenders(findings: DataFrame) -> DataFrame:
+    """Drop what is beaten by another cut of its node, or tied by one that comes before it."""
+    gain = "if(records IS NULL, score, NULL)"
+    earlier = over(["node"], ["position", "low"], BEFORE_HERE)
+    rated = findings.selectExpr(
+        "*", f"max({gain}) {over(['node'])} AS best", f"max({gain}) {earlier} AS earlier_best"
+    )
+    beaten = f"score < best - {literal(TIE_TOLERANCE)}"
+    tied = f"rint({gain} / {literal(MIN_GAIN)}) <= rint(earlier_best / {literal(MIN_GAIN)})"
+    return rated.where(f"({beaten} OR {tied}) IS NOT TRUE").drop("best", "earlier_best")
+
+
 def _count_and_rate(
     cells: DataFrame, spans: Sequence[dict], classes: Sequence[int], rule: GrowthRule
 ) -> pa.Table:
     """One pass over cells that also have ``span`` and ``bits``."""
-    # Veltkamp's splitting rounds to the leading bits. Values it would overflow on stay as they are.
-    shifted = f"value * (shiftleft(1L, {_ALL_BITS} - bits) + 1)"
-    unrounded = f"bits = {_ALL_BITS} OR abs(value) > {literal(2.0**970)}"
-    by_class = (f"sum(if(label = {literal(label)}, weight, 0))" for label in classes)
-    bins = aggregate(
-        cells.selectExpr("*", f"if({unrounded}, value, {shifted} - ({shifted} - value)) AS bin"),
-        ["node", "position", "span", "bits", "bin"],
+    counts = aggregate(
+        cells.selectExpr("*", f"{leading_bits('value', 'bits')} AS bin"),
+        ["node", "position", "span", "bits", "bin", "label"],
         "min(value) AS low",
         "max(value) AS high",
-        f"array(count(1), sum(weight), {', '.join(by_class)}) AS tallies",
+        "count(1) AS records",
+        "sum(weight) AS weight",
     )
 
     def rate(group: pa.Table) -> pa.Table:
-        return _rate_bins(group, spans, rule)
+        return _rate_bins(group, spans, classes, rule)
 
-    by_span = bins.groupBy("node", "position", "span")
-    return by_span.applyInArrow(rate, from_arrow_schema(_FINDINGS)).toArrow()
+    by_span = counts.groupBy("node", "position", "span")
+    findings = by_span.applyInArrow(rate, from_arrow_schema(_FINDINGS))
+    # One more shuffle pays only if the nodes have many spans, each with findings of its own.
+    many_spans = len(spans) > _FEW_SPANS * len({span["node"] for span in spans})
+    return (_contenders(findings) if many_spans else findings).toArrow()
 
 
 def _finer_bits(span: dict, exact_records: int) -> int:
     """How many leading bits tell apart the bins that a span is opened into."""
     if span["records"] <= exact_records:
-        return _ALL_BITS
+        return ALL_BITS
     level, width = max(abs(span["low"]), abs(span["high"])), span["high"] - span["low"]
     common_bits = math.frexp(level)[1] - math.frexp(width)[1]
-    return min(max(span["bits"], common_bits) + _FURTHER_BITS, _ALL_BITS)
+    return min(max(span["bits"], common_bits) + _FURTHER_BITS, ALL_BITS)
 
 
 def _cells_within(cells: DataFrame, spans: Sequence[dict]) -> DataFrame:
@@ -149,12 +191,14 @@ def best_splits(
 
     ``zoom`` gives the first bins that many more bits, for a node that holds only a narrow part
     of a feature. With ``few_values``, single values are counted from the start. A node without
-    candidates has a gain of minus infinity. A few findings are collected for each node and
-    feature, so the caller bounds their number.
+    candidates has a gain of minus infinity. A pass collects the spans to open next, and of
+    the cuts only those that tie for a node's best and beat all before them: rarely more than
+    one for each feature, and never more than a thousand, however many rows there are.
     """
     spark = cells.sparkSession
-    task_rows, cores = LARGE_GROUP_ROWS.get(spark), spark.sparkContext.defaultParallelism
-    bits = _ALL_BITS if few_values else f"{_FIRST_BITS} + least(zoom, {_MOST_ZOOM})"
+    task_rows = math.ceil(LARGE_GROUP_ROWS.get(spark) / class_factor(classes))
+    cores, cached_cells = spark.sparkContext.defaultParallelism, None
+    bits = ALL_BITS if few_values else f"{_FIRST_BITS} + least(zoom, {_MOST_ZOOM})"
     cells = cells.selectExpr("* EXCEPT (zoom)", "0 AS span", f"{bits} AS bits")
     best, cuts, spans = defaultdict(lambda: -math.inf), [], []
 
@@ -164,6 +208,9 @@ def best_splits(
     with ExitStack() as caches:
         while True:
             found = _count_and_rate(cells, spans, classes, rule).to_pylist()
+            if cached_cells is None:
+                sizes = {(each["node"], each["position"]): each["total"][0] for each in found}
+                cached_cells = sum(sizes.values())
             cuts += [finding for finding in found if finding["records"] is None]
             for cut in cuts:
                 best[cut["node"]] = max(best[cut["node"]], cut["score"])
@@ -172,15 +219,18 @@ def best_splits(
             if not spans:
                 break
             # Counting single values shuffles them, which pays only once few are left.
-            few_left = sum(span["records"] for span in spans) <= 4 * task_rows * cores
+            cells_left = sum(span["records"] for span in spans)
+            few_left = cells_left <= 4 * task_rows * cores
             for span in spans:
                 span["bits"] = _finer_bits(span, 8 * task_rows if few_left else task_rows // 16)
             cells = _cells_within(cells, spans)
-            if any(span["bits"] < _ALL_BITS for span in spans):
+            goes_on = any(span["bits"] < ALL_BITS for span in spans)
+            if goes_on and cells_left <= _CACHED_SHARE * cached_cells:
                 caches.enter_context(cached(cells))
+                cached_cells = cells_left
 
     # Of a node's ties, the earliest feature's lowest cut comes last and so stays in the result.
-    cuts.sort(key=lambda cut: (cut["position"], cut["before"]), reverse=True)
+    cuts.sort(key=lambda cut: (cut["position"], cut["low"]), reverse=True)
     return {
         cut["node"]: BestSplit(
             total=np.array(cut["total"]),

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from tallygrove.operators.frames import aggregate, small_frame, with_expressions
 from tallygrove.operators.joins import join_lookup
 from tallygrove.trees import search
-from tallygrove.trees.inputs import ONLY_VERSION, Census, class_index, feature_vector
+from tallygrove.trees.inputs import Census, Features, class_index
 from tallygrove.trees.model import TreeModel
 from tallygrove.trees.rule import TIE_TOLERANCE, GrowthRule
 from tallygrove.validation import require, require_numeric
@@ -25,8 +25,8 @@ def best_splits(
     rule = GrowthRule(criterion)
     require_numeric(rows, features)
     labels = f"{class_index(rows, label)} AS label"
-    classes = Census.take(rows.selectExpr(labels, *ONLY_VERSION)).classes() or [0]
-    values = feature_vector(rows, features, str(len(features)))
+    classes = Census.take(rows.selectExpr(labels)).classes or [0]
+    values = Features.of(rows, features).vector(rows)
     # Each feature is searched as a node of its own, so that each gets a winner.
     cells = rows.selectExpr(labels, "1 AS weight", f"posexplode({values}) AS (node, value)")
     found = search.best_splits(with_expressions(cells, position="0", zoom="0"), classes, rule)

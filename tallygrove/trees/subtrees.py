@@ -4,7 +4,8 @@ The caller guarantees that a node's rows fit in memory. A task sorts each featur
 splits all nodes of a level together, with array operations.
 """
 
-from collections.abc import Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -25,6 +26,9 @@ _NODE_FIELDS = pa.schema(
     }
 )
 
+# The nodes that may split on a value, each with the slots that it may use unless those are all.
+_Allowed = Mapping[int, list[int] | None]
+
 
 class Node(NamedTuple):
     """A grown node. A leaf has no position and no threshold."""
@@ -63,11 +67,38 @@ class _Cuts(NamedTuple):
     smaller_child: np.ndarray
 
 
+def _up_to_each_rise(
+    values: np.ndarray, steps: np.ndarray, ends: np.ndarray, totals: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each sorted row after which its node's values rise, and the node's tallies up to there."""
+    rises = values[:-1] < values[1:]
+    rises[ends[:-1] - 1] = False
+    cuts = np.flatnonzero(rises)
+    # Taking off a node's totals where the next begins restarts the running sums there.
+    steps[:, ends[:-1]] -= totals[:, :-1]
+    return cuts, steps.cumsum(axis=1).take(cuts, axis=1)
+
+
+def _each_slot(
+    values: np.ndarray, steps: np.ndarray, ends: np.ndarray, drawn: Sequence[list[int] | None]
+) -> tuple[np.ndarray, np.ndarray]:
+    """The first sorted row of each slot that its node may use, and the tallies of that slot."""
+    slots = np.nan_to_num(values, nan=-1).astype(np.int64)
+    keys = slots * len(ends) + np.repeat(np.arange(len(ends)), np.diff(ends, prepend=0))
+    starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+    usable = slots[starts] >= 0
+    if drawn[0] is not None:
+        chosen = [slot * len(ends) + number for number, own in enumerate(drawn) for slot in own]
+        usable = np.isin(keys[starts], chosen)
+    return starts[usable], np.add.reduceat(steps, starts, axis=1)[:, usable]
+
+
 class _Level:
     """The rows of a subtree, each at a numbered node of the current level, or at -1 once done."""
 
     def __init__(self, columns: np.ndarray, tallies: np.ndarray, rule: GrowthRule):
         self._columns, self._tallies, self._rule = columns, tallies, rule
+        self._numeric = np.array([slots is None for slots in rule.slots])
         # Sorting the negated values backwards puts NaN first, on the left of every threshold.
         self._orders = np.argsort(-columns, axis=1)[:, ::-1]
         self._rows = np.arange(columns.shape[1])
@@ -88,26 +119,25 @@ class _Level:
         grouped = np.argsort(keys[self._node_of][order], kind="stable")
         return order[grouped[: self._sizes[nodes].sum()]]
 
-    def _leading_cuts(self, position: int, nodes: np.ndarray) -> _Cuts:
-        """The cuts of one feature that tie for its best gain in each of some nodes."""
+    def _leading_cuts(self, position: int, allowed: _Allowed) -> _Cuts:
+        """The cuts of one value that tie for its best gain in each of some nodes."""
+        nodes = np.array(list(allowed))
         rows, ends = self._sorted_rows(position, nodes), np.cumsum(self._sizes[nodes])
         values, totals = self._columns[position][rows], self.totals[:, nodes]
-        rises = values[:-1] < values[1:]
-        rises[ends[:-1] - 1] = False
-        cuts = np.flatnonzero(rises)
-        n_cuts = np.diff(np.searchsorted(cuts, ends), prepend=0)
-
-        # Taking off a node's totals where the next begins restarts the running sums there.
         steps = self._tallies.take(rows, axis=1).astype(float)
-        steps[:, ends[:-1]] -= totals[:, :-1]
-        left = steps.cumsum(axis=1).take(cuts, axis=1)
-        right = np.repeat(totals, n_cuts, axis=1) - left
-        gain = self._rule.gain(np.repeat(self._rule.impurity(totals), n_cuts), left, right)
+        if numeric := self._numeric[position]:
+            cuts, side = _up_to_each_rise(values, steps, ends, totals)
+        else:
+            cuts, side = _each_slot(values, steps, ends, list(allowed.values()))
+        n_cuts = np.diff(np.searchsorted(cuts, ends), prepend=0)
+        other_side = np.repeat(totals, n_cuts, axis=1) - side
+        gain = self._rule.gain(np.repeat(self._rule.impurity(totals), n_cuts), side, other_side)
 
         node = np.repeat(nodes, n_cuts)
         near = np.flatnonzero(gain >= self._best(node, gain)[node] - TIE_TOLERANCE)
-        threshold = midpoint(values[cuts[near]], values[cuts[near] + 1])
-        smaller_child = np.minimum(left[0, near], right[0, near])
+        at = cuts[near]
+        threshold = midpoint(values[at], values[at + 1]) if numeric else values[at]
+        smaller_child = np.minimum(side[0, near], other_side[0, near])
         return _Cuts(node[near], np.full(near.size, position), threshold, gain[near], smaller_child)
 
     def _best(self, node: np.ndarray, gain: np.ndarray) -> np.ndarray:
@@ -115,12 +145,9 @@ class _Level:
         np.maximum.at(best, node, gain)
         return best
 
-    def splits(self, allowed: np.ndarray) -> _Cuts:
-        """The splits that are carried out. ``allowed`` says which nodes may use each feature."""
-        by_feature = (
-            self._leading_cuts(position, np.flatnonzero(allowed[position]))
-            for position in np.flatnonzero(allowed.any(axis=1))
-        )
+    def splits(self, allowed: Mapping[int, _Allowed]) -> _Cuts:
+        """The splits that are carried out, given what is allowed at each position."""
+        by_feature = (self._leading_cuts(*choice) for choice in sorted(allowed.items()))
         cuts = _Cuts(*map(np.concatenate, zip(*by_feature)))
         best = self._best(cuts.node, cuts.gain)[cuts.node]
         tied = np.flatnonzero(cuts.gain >= best - TIE_TOLERANCE)
@@ -133,7 +160,9 @@ class _Level:
         split_of = np.full(len(self._sizes), -1)
         split_of[splits.node] = np.arange(len(splits.node))
         split = split_of[self._node_of[self._rows]]
-        goes_right = self._columns[splits.position[split], self._rows] > splits.threshold[split]
+        position, threshold = splits.position[split], splits.threshold[split]
+        values = self._columns[position, self._rows]
+        goes_right = np.where(self._numeric[position], values > threshold, values == threshold)
         self._node_of[self._rows] = np.where(split < 0, -1, 2 * split + goes_right)
         if (split < 0).any():
             self._rows = self._rows[split >= 0]
@@ -146,13 +175,13 @@ def _grow(
     columns: np.ndarray, tallies: np.ndarray, tree_no: int, root: str, rule: GrowthRule
 ) -> Iterator[Node]:
     """Every node from ``root`` down."""
-    level, paths, width = _Level(columns, tallies, rule), [root], len(columns)
+    level, paths = _Level(columns, tallies, rule), [root]
     while True:
-        nodes = list(map(Node, paths, level.totals.T.tolist()))
-        allowed = np.zeros((width, len(paths)), dtype=bool)
-        for number in np.flatnonzero(rule.may_split(level.totals, len(paths[0]))):
-            allowed[rule.draw_features(width, tree_no, paths[number]), number] = True
-        if not allowed.any() or (splits := level.splits(allowed)).node.size == 0:
+        nodes, allowed = list(map(Node, paths, level.totals.T.tolist())), defaultdict(dict)
+        for number in np.flatnonzero(rule.may_split(level.totals, len(paths[0]))).tolist():
+            for position, slots in rule.candidates(tree_no, paths[number]).items():
+                allowed[position][number] = slots
+        if not allowed or (splits := level.splits(allowed)).node.size == 0:
             yield from nodes
             return
         for number, position, threshold in zip(splits.node, splits.position, splits.threshold):

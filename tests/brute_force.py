@@ -90,6 +90,10 @@ def n_leaves(nodes: dict[str, Node]) -> int:
     return sum(node.position is None for node in nodes.values())
 
 
+def node_number(path: str) -> int:
+    return int("1" + path.translate(str.maketrans("LR", "01")), 2)
+
+
 def labels_of(rows: pd.DataFrame, column: str) -> np.ndarray:
     return rows[column].fillna(-1).to_numpy(int)
 

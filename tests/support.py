@@ -13,6 +13,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
+from pytest import approx
 
 from tallygrove import settings
 
@@ -58,6 +59,15 @@ def records(rows: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, found), key=lambda row: [(cell is not None, cell) for cell in row])
 
 
+def assert_rows(found: list[tuple], expected: list[tuple]) -> None:
+    """The same rows in the same order; doubles may differ by rounding."""
+
+    def nearly(cell):
+        return approx(cell, rel=1e-9) if isinstance(cell, float) else cell
+
+    assert found == [tuple(map(nearly, row)) for row in expected], (found, expected)
+
+
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 

@@ -20,7 +20,6 @@ from tallygrove.features import (
     one_hot_labels,
     save_model,
 )
-from tallygrove.features.encoders import MAX_DENSE_WIDTH
 from tallygrove.plans.preparation.clipping import QuantileClipper
 from tallygrove.trees import DecisionTreeClassifier
 from tests.support import NAN, frame, records
@@ -84,10 +83,10 @@ def test_imputer_strategies_chunk_by_chunk(spark, strategy, fills):
 
 
 def test_median_stays_exact_when_its_counts_are_merged(spark):
-    chunks = [pairs(spark, (n, n % 2), (n * n, 1)) for n in range(18)]
-    models = Chain([("fill", Imputer(BOTH, "median"))]).partial_fit_each(chunks)
-    assert models[-1]["fill"].fills == {"a": 13.5, "b": 1}
-    assert len(models[-1]["fill"].history.stored.paths) == 2
+    chunks = [[(n, n % 2), (n * n, 1)] for n in range(18)]
+    model = fit_chunks(spark, Chain([("fill", Imputer(BOTH, "median"))]), *chunks)
+    assert model["fill"].fills == {"a": 13.5, "b": 1}
+    assert len(model["fill"].history.stored.paths) == 2
 
 
 def test_one_hot_vocabulary_grows_in_sorted_order(spark):
@@ -115,7 +114,7 @@ def test_strict_encoders_fail_on_unknown_and_missing_categories(spark, encoder,
 
 
 def test_too_many_categories_for_a_dense_encoding_point_to_the_sparse_one(spark):
-    rows = spark.range(MAX_DENSE_WIDTH + 1)
+    rows = spark.range(OneHotEncoder.max_width + 1)
     with pytest.raises(ValueError, match="SparseOneHotEncoder"):
         OneHotEncoder(["id"]).fit(rows)
     assert SparseOneHotEncoder(["id"]).fit(rows).transform(rows).where("id != id_slot").isEmpty()

@@ -2,6 +2,7 @@
 
 import csv
 import math
+import shutil
 from pathlib import Path
 
 import numpy as np
@@ -25,7 +26,7 @@ from tallygrove.trees import DecisionTreeClassifier, RandomForestClassifier
 from tallygrove.workspace import in_parallel
 from tests import awkward_tables, brute_force
 from tests.brute_force import grow, labels_of, n_leaves, predict
-from tests.support import data_dir, deliver, frame, records
+from tests.support import assert_rows, data_dir, deliver, frame, records
 
 
 @pytest.fixture(scope="module")
@@ -62,17 +63,11 @@ def logs(spark, tmp_path_factory) -> dict:
         training.stream_tree_refit,
         training.stream_train_growing_categories,
         training.stream_forest_refit,
+        training.stream_serve_and_learn,
     ]
     return dict(zip(jobs, in_parallel(spark, run_twice, jobs)))
 
 
-def assert_rows(found: list[tuple], expected: list[tuple]) -> None:
-    def nearly(cell):
-        return approx(cell, rel=1e-9) if isinstance(cell, float) else cell
-
-    assert found == [tuple(map(nearly, row)) for row in expected]
-
-
 def test_tree_fit_lists_the_exact_tree_and_saves_it(spark, awkward_dir, samples, tmp_path):
     tree, expected = grow(matrix(samples), labels_of(samples, "target")), []
     for path, node in tree.items():
@@ -80,7 +75,7 @@ def test_tree_fit_lists_the_exact_tree_and_saves_it(spark, awkward_dir, samples,
         is_leaf = node.position is None
         expected.append(
             (
-                int("1" + path.translate(str.maketrans("LR", "01")), 2),
+                brute_force.node_number(path),
                 len(path),
                 None if is_leaf else FEATURES[node.position],
                 *(node.threshold, node.n_rows, zeros, ones),
@@ -109,6 +104,70 @@ def test_every_source_gets_its_own_exact_tree(spark, awkward_dir, samples):
     assert_rows(records(models.tree_per_source(spark, awkward_dir)), expected)
 
 
+def test_later_samples_are_predicted_by_the_tree_of_their_source(
+    spark, awkward_dir, samples, both_plans
+):
+    sourced, expected = samples.fillna({"source_id": 0}), []
+    for _, own in sourced.groupby("source_id"):
+        past, later = own[own.chunk <= 8].dropna(subset="grade"), own[own.chunk > 8]
+        tree = grow(matrix(past), labels_of(past, "grade"), max_depth=None, min_samples_leaf=5)
+        for sample_id, leaf in zip(later.sample_id, brute_force.leaves_of(tree, matrix(later))):
+            known = leaf.n_rows and (leaf.majority, leaf.counts[leaf.majority] / leaf.n_rows)
+            expected.append((sample_id, *(known or (None, None))))
+    found = models.tree_per_source_predict(spark, awkward_dir)
+    assert_rows(records(found, "sample_id", "prediction", "probability"), sorted(expected))
+    assert any(prediction is None for _, prediction, _ in expected)
+
+
+@pytest.mark.parametrize("job", [models.tree_per_source_predict, models.saved_model_evaluation])
+def test_a_table_that_lacks_a_feature_is_rejected(spark, tmp_path, job):
+    deliver(tmp_path, "tree_nodes", awkward_tables.table("tree_nodes"))
+    deliver(tmp_path, "samples", awkward_tables.table("samples").drop_columns("feature_2"))
+    with pytest.raises(ValueError, match="feature_2"):
+        job(spark, str(tmp_path))
+
+
+def test_every_fold_of_a_cross_validation_equals_brute_force(spark, awkward_dir, samples, tmp_path):
+    labelled, expected = samples.dropna(subset="target"), []
+    folds = 5 * np.arange(len(labelled)) // len(labelled)
+    for fold in range(5):
+        x, y, seen = matrix(labelled), labels_of(labelled, "target"), folds != fold
+        columns = (labelled[name] for name in ("colour", "size_code", "lot"))
+        indicators = [own == value for own in columns for value in sorted(set(own[seen].dropna()))]
+        x = np.column_stack([np.where(np.isnan(x), np.nanmean(x[seen], axis=0), x), *indicators])
+        tree = grow(x[seen], y[seen])
+        on_categories = sum((node.position or 0) >= len(FEATURES) for node in tree.values())
+        accuracy = np.mean(predict(tree, x[~seen]) == y[~seen])
+        expected.append((fold, sum(~seen), x.shape[1], n_leaves(tree), on_categories, accuracy))
+    assert_rows(records(models.cross_validate_model(spark, awkward_dir, tmp_path)), expected)
+    written = records(SnapshotFolder(spark, tmp_path).read("predictions"), "sample_id", "fold")
+    assert written == list(zip(labelled.sample_id, folds))
+
+    deliver(tmp_path / "few", "samples", awkward_tables.table("samples")[:4])
+    with pytest.raises(ValueError, match="cannot be cut into 5 folds"):
+        models.cross_validate_model(spark, str(tmp_path / "few"))
+
+
+def test_a_reloaded_model_goes_on_learning_without_its_first_input(spark, samples, tmp_path):
+    table = awkward_tables.table("samples")
+    deliver(tmp_path / "past", "samples", table.filter(pc.field("chunk") <= 8))
+    training.saved_model_warm_start(spark, str(tmp_path / "past"), tmp_path / "first")
+    shutil.copytree(tmp_path / "first" / "model", tmp_path / "second" / "model")
+    deliver(tmp_path / "later", "samples", table.filter(pc.field("chunk") > 8))
+    found = training.saved_model_warm_start(spark, str(tmp_path / "later"), tmp_path / "second")
+
+    labelled, history, expected = samples.dropna(subset="target").sort_values("chunk"), [], []
+    for version, batch in labelled.groupby(np.maximum(labelled.chunk, 8)):
+        seen = labelled[labelled.chunk <= version]
+        fills = np.nanmedian(matrix(seen), axis=0)
+        history.append(np.where(np.isnan(matrix(batch)), fills, matrix(batch)))
+        for path, node in grow(np.vstack(history), labels_of(seen, "target")).items():
+            at, counts = node.position, (node.counts.get(label, 0) for label in (0, 1))
+            split = [None] * 3 if at is None else (FEATURES[at], node.threshold, float(fills[at]))
+            expected.append((version, brute_force.node_number(path), *split, *counts))
+    assert_rows(records(found), sorted(expected))
+
+
 def test_the_depth_sweep_equals_a_separate_fit_for_every_depth(spark, awkward_dir, samples):
     labelled, expected = samples.dropna(subset="target"), []
     parts = [labelled[labelled.chunk <= 8], labelled[labelled.chunk > 8]]
@@ -234,6 +293,19 @@ def test_every_version_of_a_refitted_tree_equals_brute_force(samples, logs):
     assert_rows(logs[training.stream_tree_refit], expected)
 
 
+def test_every_chunk_is_served_by_the_tree_of_the_chunks_before_it(samples, logs):
+    expected = []
+    for number, rows in list(samples.groupby("chunk"))[1:]:
+        seen = samples[samples.chunk < number].dropna(subset="grade")
+        leaves = brute_force.leaves_of(grow(matrix(seen), labels_of(seen, "grade")), matrix(rows))
+        expected += [
+            (key, grade, seen.chunk.max(), leaf.majority, leaf.counts.get(grade, 0) / leaf.n_rows)
+            for key, leaf in zip(rows.sample_id, leaves)
+            for grade in range(5)
+        ]
+    assert_rows(logs[training.stream_serve_and_learn], sorted(expected))
+
+
 def test_a_tree_on_growing_categories_equals_brute_force(samples, logs):
     expected = []
     for number, rows, seen in by_chunk(samples, "target"):
@@ -298,6 +370,8 @@ def test_models_learned_from_csv_files_equal_brute_force(spark, tmp_path):
     y = (x[:, 0] + x[:, 2] + rng.normal(0, 0.3, 125) > 0).astype(int)
     x[rng.random(x.shape) < 0.05] = np.nan
     lines = [",".join(map(repr, [*row, float(label)])) for row, label in zip(x.tolist(), y)]
+    (tmp_path / "csv").mkdir()
+    assert csv_train_compare_models(spark, str(tmp_path / "csv"), tmp_path / "out").isEmpty()
     for file_id, own in {10: lines[70:], 9: lines[:70]}.items():
         folder = tmp_path / "csv" / f"file_id={file_id}"
         folder.mkdir(parents=True)
@@ -317,6 +391,9 @@ def test_models_learned_from_csv_files_equal_brute_force(spark, tmp_path):
         spark, tmp_path / "out" / "training"
     ).read("log").where("phase = 'score'")
     assert records(scored, "model", "chunk_size", "size(confusion)") == [("random_forest", 20, 4)]
+    (tmp_path / "csv" / "late.csv").write_text("\n".join(["header", *lines[:2]]))
+    with pytest.raises(ValueError, match="late.csv landed after learning began"):
+        csv_train_compare_models(spark, str(tmp_path / "csv"), tmp_path / "out")
 
 
 def ramp(spark):
@@ -341,13 +418,12 @@ def test_history_keeps_its_old_scaling_unless_it_is_raw(spark, tmp_path, history
 
 
 def test_a_backfill_that_stops_goes_on_with_the_next_chunk(spark, tmp_path):
-    def trainer(**options):
-        tree = DecisionTreeClassifier(["x"], "y")
-        return StreamTrainer(spark, tmp_path, {"tree": tree}, "y", **options)
+    def trainer():
+        return StreamTrainer(spark, tmp_path, {"tree": DecisionTreeClassifier(["x"], "y")}, "y")
 
     broken = ramp(spark).selectExpr("chunk", "x", "if(chunk = 2, -1, y) AS y")
     with pytest.raises(ValueError, match="negative"):
-        trainer(chunks_per_commit=1).backfill(broken)
+        trainer().backfill(broken)
     for _ in range(2):
         log = trainer().backfill(ramp(spark)).log()
         assert records(log, "chunk", "rows_seen") == [(1, 2), (2, 4)]

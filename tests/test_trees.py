@@ -4,15 +4,23 @@ import math
 
 import numpy as np
 import pytest
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 
 from tallygrove import settings
-from tallygrove.features import NotFittedError, StandardScaler, load_model, save_model
+from tallygrove.features import (
+    Chain,
+    NotFittedError,
+    OneHotEncoder,
+    SparseOneHotEncoder,
+    StandardScaler,
+    load_model,
+    save_model,
+)
 from tallygrove.operators.frames import with_expressions
 from tallygrove.settings import session_settings
 from tallygrove.sources.tables import SCHEMAS, read_table, stream_table
-from tallygrove.streaming.preparation import append_stream
-from tallygrove.trees import DecisionTreeClassifier, RandomForestClassifier, SavedModels
+from tallygrove.streaming.preparation import StreamTransformer, append_stream
+from tallygrove.trees import DecisionTreeClassifier, RandomForestClassifier, SavedModels, search
 from tallygrove.trees.rule import GrowthRule
 from tests import brute_force
 from tests.support import NAN, frame, records
@@ -238,6 +246,93 @@ def test_partial_fit_equals_a_fit_on_all_chunks_also_after_saving(spark, tmp_pat
     assert shape_of(model) == expected_shape(brute_force.grow(x[:, :2], y))
 
 
+def test_a_batch_fit_that_was_saved_with_its_history_goes_on_learning(spark, tmp_path):
+    x, y = awkward_examples(seed=4, n=60)
+    rows, tree = labelled(spark, x, y), DecisionTreeClassifier(FEATURES, "label")
+    save_model(spark, tree.fit(rows.where("id < 30")), str(tmp_path), with_history=True)
+    model = tree.partial_fit(rows.where("id >= 30"), load_model(spark, str(tmp_path)), classes=[8])
+    assert shape_of(model) == expected_shape(brute_force.grow(x[:, :2], y))
+    assert tree.partial_fit(rows.limit(0), model).classes == [0, 3, 6, 8]
+
+
+@pytest.mark.parametrize(
+    ("options", "subtree_rows"),
+    [
+        ({"n_trees": 1, "max_features": None}, 10**6),
+        ({"n_trees": 1, "max_features": None, "max_bins": 4}, 60),
+        ({"n_trees": 2, "max_features": 9, "feature_sampling": "node"}, 60),
+        ({"n_trees": 3, "max_features": 9, "feature_sampling": "tree"}, 10**6),
+    ],
+)
+def test_slots_give_the_same_trees_as_their_indicators(spark, options, subtree_rows):
+    rows = spark.range(200).selectExpr(
+        "id",
+        "DOUBLE(pmod(hash(id), 9)) AS x",
+        "nullif(STRING(pmod(hash(id, 1), 13)), '3') AS kind",
+        "pmod(hash(id, 2), 4) AS size",
+        "INT(kind <=> '11' OR size = 2) + INT(x > 6 OR id % 17 = 0) AS label",
+    )
+
+    def fitted(encoder, *encoded: str):
+        forest = RandomForestClassifier(
+            [*encoded, "x"], "label", max_depth=4, id_columns=["id"], seed=3, **options
+        )
+        steps = [("encode", encoder(["kind", "size"], handle_unknown="ignore")), ("forest", forest)]
+        model = Chain(steps).fit(rows.where("id < 160"))
+        nodes = records(model["forest"].nodes, "tree_no", "path", "feature", "threshold", "n_rows")
+        return nodes, records(model.transform(rows), "id", "prediction", "leaf")
+
+    with distributed(spark, subtree_rows):
+        nodes, predictions = fitted(SparseOneHotEncoder, "kind_slot", "size_slot")
+    dense_nodes, dense_predictions = fitted(OneHotEncoder, "indicators")
+    # Binning puts the threshold of an indicator at 0 instead of halfway to 1.
+    assert nodes == [(*n[:3], 0.5, n[4]) if "=" in (n[2] or "") else n for n in dense_nodes]
+    assert predictions == dense_predictions
+    assert any("=" in (feature or "") for _, _, feature, *_ in nodes)
+
+
+@pytest.mark.parametrize("subtree_rows", [10**6, 100])
+def test_a_tree_finds_the_telling_ones_among_five_thousand_categories(spark, subtree_rows):
+    rows = spark.range(15_000).selectExpr("id % 5000 AS lot", "INT(lot IN (77, 4321)) AS label")
+    tree = DecisionTreeClassifier(["lot_slot"], "label")
+    with session_settings(spark, {settings.SUBTREE_CELLS.key: 4 * subtree_rows}):
+        model = Chain([("encode", SparseOneHotEncoder(["lot"])), ("tree", tree)]).fit(rows)
+    splits = records(model["tree"].nodes.where("feature IS NOT NULL"), "path", "feature")
+    assert splits == [("", "lot=77"), ("L", "lot=4321")]
+    assert (model["tree"].features.count, model.score(rows)) == (5000, 1)
+    with pytest.raises(ValueError, match="another vocabulary"):
+        model["tree"].transform(SparseOneHotEncoder(["lot"]).fit_transform(rows.where("lot < 9")))
+
+
+def test_a_label_may_have_over_a_thousand_classes(spark):
+    y = np.concatenate([np.arange(1001), np.full(300, 500)])
+    x = (y // 100).reshape(-1, 1).astype(float)
+    rows = labelled(spark, x, y)
+    with session_settings(spark, {settings.SUBTREE_CELLS.key: 700_000}):
+        model = DecisionTreeClassifier(["f0"], "label", max_depth=3).fit(rows)
+    expected = brute_force.grow(x, y, max_depth=3)
+    assert shape_of(model) == expected_shape(expected)
+    assert model.score(rows) == np.mean(brute_force.predict(expected, x) == y)
+
+
+def test_the_search_collects_few_cuts_even_if_nearly_all_are_equally_bad(spark, monkeypatch):
+    passes, count_and_rate = [], search._count_and_rate
+
+    def watched(cells, spans, *arguments):
+        findings = count_and_rate(cells, spans, *arguments)
+        passes.append((len(spans), findings["records"].null_count))
+        return findings
+
+    monkeypatch.setattr(search, "_count_and_rate", watched)
+    monkeypatch.setattr(search, "_LONGEST_SPAN", 2)
+    rows = spark.range(20_000).selectExpr("id AS f0", "id % 2 AS label")
+    with session_settings(spark, {settings.SUBTREE_CELLS.key: 8}):
+        model = DecisionTreeClassifier(["f0"], "label", max_depth=1).fit(rows)
+    assert shape_of(model)[""][:2] == ["f0", 0.5]
+    assert max(spans for spans, _ in passes) > search._FEW_SPANS
+    assert max(cuts for _, cuts in passes) <= 2
+
+
 def test_forest_repeats_however_the_rows_are_split_and_whichever_plan_grows_it(spark):
     x, y = awkward_examples(seed=5)
     rows = labelled(spark, x, y)
@@ -296,6 +391,24 @@ def test_a_fitted_tree_predicts_a_stream_as_it_does_a_table(spark, awkward_dir,
     assert records(streamed, *columns) == records(model.transform(table), *columns)
 
 
+def test_a_tree_too_large_to_broadcast_predicts_a_stream_by_batches(spark, awkward_dir, tmp_path):
+    table, stream = (read(spark, awkward_dir, "samples") for read in (read_table, stream_table))
+    tree = DecisionTreeClassifier(["feature_1", "feature_2"], "grade", max_depth=2)
+    with session_settings(spark, {settings.BROADCAST_BYTES.key: 64}):
+        streamed = StreamTransformer(spark, tmp_path, tree.fit(table)).run(stream).output()
+    columns = "sample_id", "prediction", "probability"
+    assert records(streamed, *columns) == records(tree.fit_transform(table), *columns)
+
+
+def test_a_spark_ml_pipeline_of_steps_can_be_saved_fitted_or_not(spark, tmp_path):
+    rows = labelled(spark, [0, 1, 2, 3], [0, 0, 1, 1])
+    stages = [StandardScaler(["f0"]), DecisionTreeClassifier(["f0"], "label")]
+    Pipeline(stages=stages).save(str(tmp_path / "settings"))
+    Pipeline.load(str(tmp_path / "settings")).fit(rows).save(str(tmp_path / "fitted"))
+    predicted = PipelineModel.load(str(tmp_path / "fitted")).transform(rows)
+    assert records(predicted, "id", "prediction") == records(rows, "id", "label")
+
+
 def test_trees_take_array_columns_and_work_in_a_spark_ml_pipeline(spark):
     rows = labelled(spark, [[0, 5], [1, 6], [0, 7], [1, 8]], [0, 0, 1, 1])
     rows = rows.selectExpr("f0", "array(f0, f1) AS pair", "label + 0.5 AS label")
