@@ -1,40 +1,13 @@
 """Run a ready-made job from the command line: ``python -m tallygrove JOB DATA_DIR``."""
 
-import argparse
-import inspect
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
-
+from tallygrove.command_line import run_job
 from tallygrove.plans.catalog import all_jobs
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tallygrove", description="Run a ready-made job.")
-    commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in sorted(all_jobs().items()):
-        description = inspect.getdoc(job)
-        summary = description.splitlines()[0].replace("%", "%%")
-        command = commands.add_parser(name, help=summary, description=description)
-        command.set_defaults(job=job, out_dir=None)
-        _, source, *options = inspect.signature(job).parameters
-        command.add_argument("source", metavar=source.upper(), help="the folder to read")
-        if options:
-            command.add_argument("--out-dir", help="where the job keeps state, models and reports")
-        command.add_argument("--result", help="write the result to this new Parquet folder")
-    return parser
-
-
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the job, and write its result or show the first rows."""
-    chosen = _parser().parse_args(arguments)
-    spark = SparkSession.builder.appName(f"tallygrove {chosen.job.__name__}").getOrCreate()
-    options = {"out_dir": chosen.out_dir} if chosen.out_dir else {}
-    result = chosen.job(spark, chosen.source, **options)
-    if chosen.result:
-        result.write.parquet(chosen.result)
-    else:
-        result.show()
+    run_job("tallygrove", all_jobs().values(), arguments)
 
 
 if __name__ == "__main__":
