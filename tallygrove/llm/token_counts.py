@@ -6,8 +6,9 @@ distinct miss, and appends the new counts. Texts are shuffled only if something
 """
 
 import hashlib
-from collections.abc import Callable, Iterator
+import os
 from dataclasses import dataclass
+from functools import partial
 from importlib import metadata
 from pathlib import Path
 
@@ -20,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallygrove.llm.tables import free_name, staged
-from tallygrove.llm.texts import offsets_of, pieces, whole_text
+from tallygrove.llm.texts import offsets_of, per_worker, pieces, piecewise, whole_text
 from tallygrove.operators.frames import aggregate
 from tallygrove.operators.joins import measure
 from tallygrove.validation import require_choice
@@ -29,8 +30,9 @@ from tallygrove.workspace import Files
 _LIBRARIES = {".json": "tokenizers", ".model": "sentencepiece"}
 _CACHE = "tokenizer BINARY, content BINARY, n_tokens BIGINT"
 
-# The more text is cut into words at once, the fewer of them are distinct.
-_WORD_PIECE_BYTES = 1 << 24
+# How much text is cut into words at once, and how much of such words a worker remembers.
+_TEXT_BYTES = 1 << 23
+_REMEMBERED_BYTES = 1 << 24
 
 
 @dataclass(frozen=True)
@@ -38,8 +40,8 @@ class Tokenizer:
     """The content of a model file, and the library that reads it.
 
     ``by_word`` states that the tokenizer drops white space and never joins across it. Texts that
-    differ only in ASCII white space then share a cache entry, and a word that recurs within a
-    batch is encoded once, which is several times faster.
+    differ only in ASCII white space then share a cache entry, and workers remember the counts
+    of words, which is several times faster.
     """
 
     library: str
@@ -64,33 +66,46 @@ class Tokenizer:
             return text
         return F.trim(F.regexp_replace(text, r"[\x20\x09-\x0D]+", " "))
 
-    def counter(self) -> Callable[[list[str]], list[int]]:
-        """Load the model, to count without truncation, padding or added special tokens."""
-        if self.library == "sentencepiece":
-            processor = sentencepiece.SentencePieceProcessor(model_proto=self.model)
-            return lambda texts: list(map(len, processor.encode(texts, num_threads=1)))
-        loaded = tokenizers.Tokenizer.from_buffer(self.model)
-        loaded.no_truncation()
-        loaded.no_padding()
-        encode = loaded.encode_batch_fast
-        return lambda texts: list(map(len, encode(texts, add_special_tokens=False)))
-
-
-def _count_whole(texts: pa.Array, count: Callable) -> np.ndarray:
-    counts = np.zeros(len(texts), np.int64)
-    for piece in pieces(texts):
-        counts[piece] = count(texts[piece].to_pylist())
-    return counts
-
-
-def _count_by_word(texts: pa.Array, count: Callable) -> np.ndarray:
-    counts = np.zeros(len(texts), np.int64)
-    for piece in pieces(texts, _WORD_PIECE_BYTES):
-        split = pc.ascii_split_whitespace(texts[piece])
+
+class _LoadedTokenizer:
+    """Counts without truncation, padding or added special tokens, and remembers words."""
+
+    def __init__(self, library: str, model: bytes):
+        self._words, self._word_counts = pa.array([], pa.string()), np.zeros(0, np.int64)
+        if library == "sentencepiece":
+            processor = sentencepiece.SentencePieceProcessor(model_proto=model)
+            self._encode = partial(processor.encode, num_threads=1)
+        else:
+            # Spark already runs a task on every core.
+            os.environ["TOKENIZERS_PARALLELISM"] = "false"
+            loaded = tokenizers.Tokenizer.from_buffer(model)
+            loaded.no_truncation()
+            loaded.no_padding()
+            self._encode = partial(loaded.encode_batch_fast, add_special_tokens=False)
+
+    def count_whole(self, texts: pa.Array) -> np.ndarray:
+        counts = np.zeros(len(texts), np.int64)
+        for piece in pieces(texts):
+            counts[piece] = list(map(len, self._encode(texts[piece].to_pylist())))
+        return counts
+
+    def count_by_word(self, texts: pa.Array) -> np.ndarray:
+        split = pc.ascii_split_whitespace(texts.cast(pa.string()))
         words = split.flatten().dictionary_encode()
-        totals = offsets_of(_count_whole(words.dictionary, count)[words.indices])
-        counts[piece] = np.diff(totals[split.offsets])
-    return counts
+        totals = offsets_of(self._count_words(words.dictionary)[words.indices])
+        return np.diff(totals[split.offsets])
+
+    def _count_words(self, words: pa.Array) -> np.ndarray:
+        counts, places = np.full(len(words), -1), pc.index_in(self._words, words)
+        counts[places.drop_null().to_numpy()] = self._word_counts[np.asarray(places.is_valid())]
+        new = counts < 0
+        counts[new] = self.count_whole(words.filter(new))
+        if self._words.nbytes < _REMEMBERED_BYTES:
+            self._words = pa.concat_arrays([self._words, words.filter(new)])
+            self._word_counts = np.append(self._word_counts, counts[new])
+        else:
+            self._words, self._word_counts = words, counts
+        return counts
 
 
 class TokenCounter:
@@ -107,14 +122,15 @@ class TokenCounter:
         return stored.where(F.col("tokenizer") == self._version).drop("tokenizer")
 
     def _append(self, misses: DataFrame) -> None:
-        tokenizer = self._tokenizer
-        method = _count_by_word if tokenizer.by_word else _count_whole
+        tokenizer, by_word = self._tokenizer, self._tokenizer.by_word
+        load = partial(_LoadedTokenizer, tokenizer.library)
+        loaded = per_worker(self._spark, tokenizer.model, load)
 
-        def count_tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            count = tokenizer.counter()
-            return (pa.array(method(texts, count)) for texts in batches)
+        def count_tokens(texts: pa.Array) -> pa.Array:
+            count = loaded().count_by_word if by_word else loaded().count_whole
+            return pa.array(count(texts))
 
-        counts = F.arrow_udf(count_tokens, "BIGINT")("text").alias("n_tokens")
+        counts = piecewise(count_tokens, "BIGINT", _TEXT_BYTES)("text").alias("n_tokens")
         entries = misses.select(self._version.alias("tokenizer"), "content", counts)
         entries.write.mode("append").parquet(self._folder)
 
