@@ -37,8 +37,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its ``token_ids``, and tell whether they decode to it again."""
-    return multilingual_codec(spark).encode_checked(docs)
+    """Replace each text by ``token_ids``, ``n_tokens`` and ``lossless``. NULL has no tokens."""
+    return multilingual_codec(spark).round_trip(docs).drop("decoded")
 
 
 STAGES = [

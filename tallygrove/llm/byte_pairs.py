@@ -1,17 +1,8 @@
-"""Byte-level BPE as a finite-state transducer, with a streaming decoder.
-
-A sequence of tokens is the BPE encoding of its bytes exactly if every two neighbours would stay
-as they are when merged on their own (Berglund and van der Merwe, 2023). The merges therefore
-define a transducer that guesses where tokens end and checks neighbours. It is made deterministic
-lazily, one arc at a time as text needs it. A state is the bytes that are read but not yet
-emitted; a token is emitted as soon as all guesses that are still open agree on it, which takes
-a lookahead that the vocabulary bounds. Encoding then costs one lookup for each byte, whatever
-the length of a word.
-"""
+"""Byte-level BPE: encoding by a finite-state transducer, and streaming decoding."""
 
 import base64
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from functools import cached_property
+from functools import cached_property, partial
 from pathlib import Path
 
 import numpy as np
@@ -22,18 +13,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import BinaryType
 
 from tallygrove.llm.tables import column, with_fields
-from tallygrove.llm.texts import offsets_of, piecewise, record, whole_text
+from tallygrove.llm.texts import offsets_of, per_worker, piecewise, record, whole_text
+from tallygrove.llm.transducer import ID, Transducer, joined
 from tallygrove.llm.utf8 import Utf8Stream
 from tallygrove.validation import require
 
 # How public byte-level vocabularies cut a text into pieces, which are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Packed ids are little-endian unsigned 32-bit integers.
-_ID = np.dtype("<u4")
-
-# The most entries that one table of a worker holds; a full one starts again.
-_TABLE_ENTRIES = 340_000
+# A piece that recurs within this much text is encoded once.
+_TEXT_BYTES = 1 << 23
 
 # How many tokens the decoder takes at a time.
 _DECODED_TOKENS = 1024
@@ -45,94 +34,20 @@ def read_ranks(path: str | Path) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in filter(None, lines)}
 
 
-class _LazyTable(dict):
-    """Computes an entry when it is first asked for."""
-
-    def __init__(self, compute: Callable, limit: int):
-        self._compute, self._limit = compute, limit
-
-    def __missing__(self, key):
-        if len(self) >= self._limit:
-            self.clear()
-        value = self[key] = self._compute(key)
-        return value
-
-
-class Transducer:
-    """Turns bytes into packed token ids. Each of its tables holds at most ``limit`` entries."""
-
-    def __init__(self, ranks: Mapping[bytes, int], limit: int = _TABLE_ENTRIES):
-        self._ranks = ranks
-        self._packed = {token: rank.to_bytes(4, "little") for token, rank in ranks.items()}
-        self._unfinished = {token[:end] for token in ranks for end in range(len(token))}
-        self._longest = max(map(len, ranks))
-        self._first_lengths = _LazyTable(self._first_length, limit)
-        self._last_lengths = _LazyTable(self._last_length, limit)
-        self._outputs = _LazyTable(self._output, limit)
-        self.arcs = _LazyTable(self._arc, limit)
-
-    def _first_length(self, data: bytes) -> int:
-        """The length of the first token, if the merges leave just one or two; otherwise 0."""
-        parts, rank = [data[start : start + 1] for start in range(len(data))], self._ranks.get
-        while True:
-            ranks = map(rank, map(bytes.__add__, parts, parts[1:]))
-            merges = [(found, place) for place, found in enumerate(ranks) if found is not None]
-            if not merges:
-                return len(parts[0]) if len(parts) <= 2 else 0
-            _, place = min(merges)
-            parts[place] += parts.pop(place + 1)
-
-    def _last_length(self, data: bytes) -> int:
-        """The length of the last token if the piece ended here: the one guess that checks out."""
-        for start in range(max(0, len(data) - self._longest), len(data) - 1):
-            if data[start:] in self._ranks:
-                previous = self._last_lengths[data[:start]] if start else 0
-                if self._first_lengths[data[start - previous :]] == (previous or len(data)):
-                    return len(data) - start
-        return 1
-
-    def _output(self, data: bytes) -> tuple[int, bytes]:
-        """The length and the ids of bytes that are known to end at a token's end."""
-        ids, end = b"", len(data)
-        while end:
-            start = end - self._last_lengths[data[:end]]
-            ids, end = self._packed[data[start:end]] + ids, start
-        return len(data), ids
-
-    def _arc(self, pending: bytes) -> tuple[int, bytes]:
-        """What to emit after a state and one more byte: all that the open guesses agree on."""
-        starts = range(max(0, len(pending) - self._longest), len(pending) + 1)
-        guesses = {start for start in starts if pending[start:] in self._unfinished}
-        while len(guesses) > 1:
-            guesses.remove(latest := max(guesses))
-            guesses.add(latest - self._last_lengths[pending[:latest]])
-        return self._outputs[pending[: guesses.pop()]]
-
-    def encode(self, piece: bytes) -> bytes:
-        """The packed ids of one piece. A piece that is a token is that token."""
-        if piece in self._packed:
-            return self._packed[piece]
-        arcs, emitted, start = self.arcs, [], 0
-        for end in range(1, len(piece) + 1):
-            length, ids = arcs[piece[start:end]]
-            if length:
-                emitted.append(ids)
-                start += length
-        emitted.append(self._outputs[piece[start:]][1])
-        return b"".join(emitted)
-
-
 class Vocabulary:
-    """Ranks and a split pattern. Whoever uses it builds its tables, and keeps them."""
+    """Ranks and a split pattern. Each process builds the tables that it needs, and keeps them.
+
+    What is a letter follows the Unicode version of the ``regex`` package, so the very newest
+    characters may be split otherwise than by a library with older tables.
+    """
 
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN):
         require(all(bytes([byte]) in ranks for byte in range(256)), "every byte must be a token")
-        self.ranks, self.pattern = dict(ranks), regex.compile(pattern)
+        self.ranks, self.pattern = ranks, regex.compile(pattern)
 
     @cached_property
-    def _pieces(self) -> Mapping[str, bytes]:
-        transducer = Transducer(self.ranks)
-        return _LazyTable(lambda piece: transducer.encode(piece.encode()), _TABLE_ENTRIES)
+    def _transducer(self) -> Transducer:
+        return Transducer(self.ranks)
 
     @cached_property
     def _tokens(self) -> pa.Array:
@@ -140,10 +55,12 @@ class Vocabulary:
         unknown = "\N{REPLACEMENT CHARACTER}".encode()
         return pa.array([by_id.get(number, unknown) for number in range(max(by_id) + 2)])
 
-    def encode(self, text: str) -> bytes:
-        """The packed ids of a text. Strings of special tokens are ordinary text."""
-        pieces = self.pattern.findall(text, concurrent=False)
-        return b"".join(map(self._pieces.__getitem__, pieces))
+    def encode(self, texts: Iterable[str]) -> pa.Array:
+        """The packed ids of each text. Strings of special tokens are ordinary text."""
+        split = [pa.array(self.pattern.findall(t, concurrent=False), pa.binary()) for t in texts]
+        pieces = pa.chunked_array(split, pa.binary()).combine_chunks().dictionary_encode()
+        ids = self._transducer.encode_all(pieces.dictionary)
+        return joined(ids.take(pieces.indices), list(map(len, split)))
 
     def decode_stream(self, chunks: Iterable[np.ndarray]) -> Iterator[str]:
         """Yield the whole characters that each chunk of ids completes, and at last the rest.
@@ -152,7 +69,7 @@ class Vocabulary:
         """
         stream, tokens = Utf8Stream(), self._tokens
         for chunk in chunks:
-            taken = tokens.take(np.minimum(np.asarray(chunk).astype(_ID), len(tokens) - 1))
+            taken = tokens.take(np.minimum(np.asarray(chunk).astype(ID), len(tokens) - 1))
             yield stream.feed(bytes(taken.buffers()[2][: taken.total_values_length]))
         yield stream.finish()
 
@@ -161,87 +78,80 @@ class Vocabulary:
         return "".join(self.decode_stream(ids[start : start + _DECODED_TOKENS] for start in starts))
 
 
-def _id_lists(packed: list[bytes]) -> pa.ListArray:
-    offsets = offsets_of([len(ids) // _ID.itemsize for ids in packed]).astype(np.int32)
-    return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), _ID).astype(np.int32))
+def _encoded(vocabulary: Vocabulary, texts: pa.Array, packed: bool) -> tuple[pa.Array, np.ndarray]:
+    """The ids of each text, and their number."""
+    ids = vocabulary.encode(texts.to_pylist())
+    counts = pc.binary_length(ids).to_numpy().astype(np.int64) // ID.itemsize
+    if not packed:
+        flat = np.frombuffer(b"".join(ids.to_pylist()), ID).astype(np.int32)
+        ids = pa.ListArray.from_arrays(offsets_of(counts), flat)
+    return ids, counts
 
 
-def _id_arrays(values: pa.Array) -> list[np.ndarray]:
-    if not pa.types.is_list(values.type):
-        return [np.frombuffer(packed or b"", _ID) for packed in values.to_pylist()]
-    ends = np.cumsum(pc.list_value_length(values).fill_null(0).to_numpy())
-    return np.split(values.flatten().fill_null(-1).to_numpy(), ends)[:-1]
+def _decoded(vocabulary: Vocabulary, ids: pa.Array) -> pa.Array:
+    if pa.types.is_list(ids.type):
+        ends = np.cumsum(pc.list_value_length(ids).fill_null(0).to_numpy())
+        arrays = np.split(ids.flatten().fill_null(-1).to_numpy(), ends)[:-1]
+    else:
+        arrays = [np.frombuffer(packed or b"", ID) for packed in ids.to_pylist()]
+    return pa.array(list(map(vocabulary.decode, arrays)), pa.string())
+
+
+def _ids_type(packed: bool) -> str:
+    return "BINARY" if packed else "ARRAY<INT>"
 
 
 class BytePairCodec:
     """Encodes and decodes a column, without a shuffle, on tables and streams.
 
-    The vocabulary is broadcast once, so a worker's transducer keeps growing from task to task.
+    Ids are an array, or if ``packed`` the bytes of little-endian unsigned 32-bit integers. A NULL
+    text has none. The ranks are broadcast once, so a worker's transducer grows from task to task.
     """
 
     def __init__(self, spark: SparkSession, vocabulary: Vocabulary):
-        self._shared = spark.sparkContext.broadcast({"ranks": vocabulary.ranks})
-        self._pattern = vocabulary.pattern.pattern
+        build = partial(Vocabulary, pattern=vocabulary.pattern.pattern)
+        self._vocabulary = per_worker(spark, vocabulary.ranks, build)
 
     def _function(self, compute: Callable, result: str) -> Callable[..., Column]:
-        shared, pattern = self._shared, self._pattern
-
-        def with_vocabulary(values: pa.Array) -> pa.Array:
-            kept = shared.value
-            if "vocabulary" not in kept:
-                kept["vocabulary"] = Vocabulary(kept["ranks"], pattern)
-            return compute(kept["vocabulary"], values)
-
-        return piecewise(with_vocabulary, result)
+        vocabulary = self._vocabulary
+        return piecewise(lambda values: compute(vocabulary(), values), result, _TEXT_BYTES)
 
     def encode(
-        self,
-        rows: DataFrame,
-        text_column: str = "text",
-        output: str = "token_ids",
-        *,
-        packed: bool = False,
+        self, rows: DataFrame, text_column: str = "text", *, packed: bool = False
     ) -> DataFrame:
-        """Add each text's token ids; a NULL text has none.
-
-        They are an array, or with ``packed`` the bytes of little-endian 32-bit integers.
-        """
+        """Add each text's ``token_ids``."""
 
         def encode(vocabulary: Vocabulary, texts: pa.Array) -> pa.Array:
-            ids = list(map(vocabulary.encode, texts.to_pylist()))
-            return pa.array(ids, pa.binary()) if packed else _id_lists(ids)
+            return _encoded(vocabulary, texts, packed)[0]
 
-        function = self._function(encode, "BINARY" if packed else "ARRAY<INT>")
-        return rows.withColumn(output, function(whole_text(text_column)))
+        function = self._function(encode, _ids_type(packed))
+        return rows.withColumn("token_ids", function(whole_text(text_column)))
 
-    def encode_checked(self, rows: DataFrame, text_column: str = "text") -> DataFrame:
-        """Replace each text by ``token_ids``, ``n_tokens`` and ``round_trip``.
+    def decode(self, rows: DataFrame, ids_column: str = "token_ids") -> DataFrame:
+        """Add the text of each row's ids as ``decoded``; NULL gives the empty text.
 
-        The last tells whether the ids decode to the text again. A NULL text is an empty one.
+        NULL or unknown ids, and bytes that are not UTF-8, become U+FFFD.
         """
+        ids = column(ids_column)
+        if not isinstance(rows.select(ids).schema[0].dataType, BinaryType):
+            ids = ids.try_cast("ARRAY<INT>")
+        return rows.withColumn("decoded", self._function(_decoded, "STRING")(ids))
 
-        def encode(vocabulary: Vocabulary, texts: pa.Array) -> pa.Array:
-            ids = _id_lists(list(map(vocabulary.encode, texts.to_pylist())))
-            decoded = pa.array(list(map(vocabulary.decode, _id_arrays(ids))), texts.type)
-            counts = pc.list_value_length(ids).cast(pa.int64())
-            return record(token_ids=ids, n_tokens=counts, round_trip=pc.equal(decoded, texts))
-
-        result = "token_ids ARRAY<INT>, n_tokens BIGINT, round_trip BOOLEAN"
-        encoded = self._function(encode, result)(whole_text(text_column))
-        return with_fields(rows, encoded, replacing=text_column)
-
-    def decode(
-        self, rows: DataFrame, ids_column: str = "token_ids", output: str = "decoded"
+    def round_trip(
+        self, rows: DataFrame, text_column: str = "text", *, packed: bool = False
     ) -> DataFrame:
-        """Add the text of each row's ids, packed or not; NULL gives the empty text.
+        """Encode and decode in one pass.
 
-        NULL or unknown ids, and bytes that are not UTF-8, become U+FFFD.
+        Replaces each text by ``token_ids``, ``n_tokens``, the text ``decoded`` from the ids, and
+        whether that is ``lossless``.
         """
 
-        def decode(vocabulary: Vocabulary, ids: pa.Array) -> pa.Array:
-            return pa.array(list(map(vocabulary.decode, _id_arrays(ids))), pa.string())
+        def there_and_back(vocabulary: Vocabulary, texts: pa.Array) -> pa.Array:
+            ids, counts = _encoded(vocabulary, texts, packed)
+            decoded = _decoded(vocabulary, ids)
+            same = pc.equal(decoded, texts)
+            return record(token_ids=ids, n_tokens=counts, decoded=decoded, lossless=same)
 
-        ids = column(ids_column)
-        if not isinstance(rows.select(ids).schema[0].dataType, BinaryType):
-            ids = ids.try_cast("ARRAY<INT>")
-        return rows.withColumn(output, self._function(decode, "STRING")(ids))
+        result = f"token_ids {_ids_type(packed)}, n_tokens BIGINT, decoded STRING, lossless BOOLEAN"
+        found = self._function(there_and_back, result)(whole_text(text_column))
+        return with_fields(rows, found, replacing=text_column)

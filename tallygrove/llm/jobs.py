@@ -102,11 +102,10 @@ def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document and decode it again, and report digests of the ids and the text."""
     documents = read_corpus(spark, data_dir, "documents", spread=True)
-    codec = multilingual_codec(spark)
-    encoded = codec.encode(documents, packed=True).select("doc_id", "token_ids")
-    return codec.decode(encoded).selectExpr(
+    coded = multilingual_codec(spark).round_trip(documents.select("doc_id", "text"), packed=True)
+    return coded.selectExpr(
         "doc_id",
-        "length(token_ids) DIV 4 AS n_tokens",
+        "n_tokens",
         "sha2(token_ids, 256) AS ids_sha256",
         "sha2(decoded, 256) AS decoded_sha256",
     )
