@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from tallygrove.functions.expressions import quote
 from tallygrove.operators.frames import free_names
-from tallygrove.operators.joins import join_lookup, measure
 from tallygrove.settings import session_settings
 from tallygrove.sources.snapshots import StoredTable
 from tallygrove.sources.tables import spread_small
@@ -62,16 +61,14 @@ def recount_rows(rows: DataFrame, identity: Column, changes: DataFrame) -> DataF
     """Drop or repeat rows. ``changes`` has ``identity``, ``found`` and ``wanted``.
 
     Rows of an identity that was ``found`` so many times appear ``wanted`` times instead, and
-    unlisted rows stay as they are. The rows move only if the changes are too many to broadcast.
+    unlisted rows stay as they are. They are shuffled unless Spark finds the written changes small.
     """
     key, change, copy = (free_name(rows, stem) for stem in ("identity", "change", "copy"))
-    listed = changes.where("found <> wanted").select(
-        F.col("identity").alias(key), F.struct("found", "wanted").alias(change)
-    )
-    lookup = measure(listed, repeats=f"bool_or({change}.found > 1 AND {change}.wanted > 0)")
-    marked = join_lookup(rows.withColumn(key, identity), lookup, [key], "left")
+    changes = staged(changes.where("found <> wanted"))
+    listed = changes.select(F.col("identity").alias(key), F.struct("found", "wanted").alias(change))
+    marked = rows.withColumn(key, identity).join(listed, key, "left")
     found, wanted = (F.coalesce(F.col(change)[field], F.lit(1)) for field in ("found", "wanted"))
     staying = marked.where(wanted > 0)
-    if lookup.facts["repeats"]:
+    if not changes.where("found > 1 AND wanted > 0").isEmpty():
         staying = staying.where(found == 1).union(staying.where(found > 1).dropDuplicates([key]))
     return staying.withColumn(copy, F.explode(F.sequence(F.lit(1), wanted))).drop(key, change, copy)
