@@ -45,6 +45,9 @@ _LEAST_CLUSTER_SHARE = 0.02
 # The fewest texts of one language and length that say what is usual there.
 _LEAST_BAND_TEXTS = 5
 
+# A few odd words can sway a text of this length, so it need reach only half the usual limit.
+_SHORT_TEXT = 100
+
 _COUNTS = "features ARRAY<INT>, counts ARRAY<BIGINT>"
 _VERDICT = "lang_pred STRING, score DOUBLE, rejected BOOLEAN"
 
@@ -215,12 +218,13 @@ class LanguageModel:
         """Add the fields of ``verdict`` as columns."""
         return with_fields(documents, self.verdict(text_column, **options))
 
-    def verdict(self, text_column: str = "text", *, tolerance: float = 0.5) -> Column:
+    def verdict(self, text_column: str = "text", *, tolerance: float = 0.4) -> Column:
         """``lang_pred``, ``score`` (the cosine with the nearest centroid) and ``rejected``.
 
-        A text is rejected if its score falls short of the usual one by more than the share
-        ``tolerance``. One that is NULL or has no letter is ``und`` with score 0 and rejected, as
-        is every text if no language was learned. Ties go to the language that sorts first.
+        A long text is rejected if its score falls short of the usual one by more than the share
+        ``tolerance``; a short one gets more room. One that is NULL or has no letter is ``und``
+        with score 0 and rejected, as is every text if no language was learned. Ties go to the
+        language that sorts first.
         """
         require(0 <= tolerance <= 1, "the tolerance must lie between 0 and 1")
 
@@ -229,7 +233,8 @@ class LanguageModel:
             least = np.full(len(texts), math.inf)
             for language, curve in self.usual.items():
                 own = (languages == language) & (sizes > 0)
-                least[own] = (1 - tolerance) * np.interp(sizes[own], *curve)
+                sureness = 1 / (1 + _SHORT_TEXT / 2 ** sizes[own])
+                least[own] = sureness * (1 - tolerance) * np.interp(sizes[own], *curve)
             found = pa.array(languages, pa.string())
             return record(lang_pred=found, score=scores, rejected=scores < least)
 
