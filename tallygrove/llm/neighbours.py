@@ -33,6 +33,9 @@ from tallygrove.validation import require
 
 _FOUND = "query_id BIGINT, id BIGINT, score DOUBLE"
 
+# With fewer buckets, a probe more or less changes the recall too much to aim at a target.
+_LEAST_BUCKETS = 16
+
 # A matrix product is within this of the score that is reported.
 _ROUNDING = 1e-12
 
@@ -188,7 +191,7 @@ class NeighbourIndex:
         id_column: str = "vec_id",
         vector_column: str = "embedding",
         *,
-        target_recall: float = 0.96,
+        target_recall: float = 0.98,
         tables: int = 4,
         bucket_rows: int = 512,
         sample_size: int = 256,
@@ -208,7 +211,7 @@ class NeighbourIndex:
         copy_number = F.dense_rank().over(Window.partitionBy("digest").orderBy("id"))
         answers = keyed.withColumn("copy", copy_number).where(f"copy <= {k + 1}")
         vectors = staged(answers.dropDuplicates(["digest", "id"]).select("id", "vector"))
-        bits = round(math.log2(max(vectors.count() / bucket_rows, 2)))
+        bits = round(math.log2(max(vectors.count() / bucket_rows, _LEAST_BUCKETS)))
         hashing = CrossPolytopeHash(dimension, bits, tables, seed)
         sample = sample_rows(vectors, sample_size, seed)
         truth = _true_neighbours(vectors, sample, k, dimension)
