@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallygrove.features import Chain, Imputer, SparseOneHotEncoder
-from tallygrove.features.validation import cross_validate
+from tallygrove.features.cross_validation import cross_validate
 from tallygrove.functions.impurity import CRITERIA
 from tallygrove.operators import classification, curves, impurity
 from tallygrove.operators.frames import aggregate, union_all, with_expressions

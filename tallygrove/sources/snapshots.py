@@ -132,9 +132,13 @@ class SnapshotFolder:
             self._in_transaction = False
         self.commit_no += 1
         # Replaced data stays for one more commit, so that a reader of it can finish.
-        self.files.remove_own(self._replaced)
+        self.remove_replaced()
         self._replaced = paths_before - self._current_paths()
 
+    def remove_replaced(self) -> None:
+        """Remove the data that the last commit replaced, as far as this object wrote it."""
+        self.files.remove_own(self._replaced)
+
     def table_to_json(self, table: StoredTable) -> dict:
         """Describe a table by paths relative to the root, copying in any parts outside it."""
         prefix = f"{self.root}/"

@@ -82,11 +82,12 @@ class ChunkedJob(StreamJob):
             highest = closed.selectExpr(f"max({self._number})").first()[0]
             closed = closed.where(f"{self._number} < {literal(highest)}")
         self._process_each(closed)
-        with self.store.transaction():
-            if not leave_open:
-                del self.store.tables["waiting"]
-            elif self.last_chunk != before:
-                self.store.put("waiting", self.store.read("waiting").where(self._is_new))
+        if self.last_chunk != before or not leave_open:
+            with self.store.transaction():
+                waiting = self.store.tables.pop("waiting")
+                if leave_open:
+                    self.store.put("waiting", waiting.rows.where(self._is_new))
+            self.store.remove_replaced()
         return self
 
     def reject_waiting(self, chunk: int, reason: str) -> Self:

@@ -37,6 +37,7 @@ _MOST_ZOOM = 6
 # A span ends at a longer gap between promising bins, and before it outgrows one task.
 _LONGEST_GAP, _LONGEST_SPAN = 16, 1024
 
+# With more spans than this for each node, their findings are compared before any is collected.
 _FEW_SPANS = 32
 
 # Cells are cached for a further pass only once they have shrunk to this share.
@@ -159,7 +160,6 @@ def _count_and_rate(
 
     by_span = counts.groupBy("node", "position", "span")
     findings = by_span.applyInArrow(rate, from_arrow_schema(_FINDINGS))
-    # One more shuffle pays only if the nodes have many spans, each with findings of its own.
     many_spans = len(spans) > _FEW_SPANS * len({span["node"] for span in spans})
     return (_contenders(findings) if many_spans else findings).toArrow()
 
