@@ -6,7 +6,7 @@ mapped through the cumulative block counts, decides which source fills each slot
 the n-th slot of a source takes its n-th block. Every source gets exactly its target, and any
 prefix of the mix is within a few blocks of the target weights.
 
-No step gathers a source in one task, or the sources on the driver.
+No step gathers a source in one task, or collects the list of sources.
 """
 
 from functools import cached_property

@@ -1,6 +1,6 @@
 """Approximate nearest neighbours by cosine, with cross-polytope hashing.
 
-A hash rotates a unit vector at random and names the signed axis nearest to it. Three rounds of
+A hash rotates a unit vector at random and names the signed axis nearest to it. Three passes of
 sign flips and fast Hadamard transforms stand in for the rotation. A query looks into its own
 bucket of each table and into those it nearly fell into, and all that it finds there is ranked
 exactly (Andoni, Indyk, Laarhoven, Razenshteyn and Schmidt, 2015).

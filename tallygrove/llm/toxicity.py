@@ -6,7 +6,7 @@ model trusts an earlier one only as far as it deserves on new text.
 
 A text's features are its words and their beginnings, which catch inflected forms, and three
 measures of style. Spark extracts them and shortlists the few that say anything about a category;
-only that narrow matrix of a bounded sample reaches the driver.
+only that narrow matrix of a bounded sample is collected.
 """
 
 from collections.abc import Sequence
