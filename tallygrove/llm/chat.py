@@ -21,13 +21,14 @@ from pyspark.sql import functions as F
 from tallygrove.llm.tables import column
 from tallygrove.llm.texts import whole_text
 from tallygrove.operators.frames import aggregate
-from tallygrove.operators.joins import join_lookup
+from tallygrove.operators.joins import join_lookup, measure
 from tallygrove.operators.ordering import number_rows
 from tallygrove.validation import require
 
 KINDS = ("message", "delta", "edit", "regenerate", "delete")
 
-_PART = ["conv_id", "part"]
+_KEY = ["conv_id", "part"]
+_PART = [*_KEY, "whole"]
 _ESCAPED = re.compile(r"\\(.)")
 
 
@@ -40,24 +41,29 @@ def events_from_turns(
 ) -> DataFrame:
     """A table of finished turns as a log, with a ``message`` for every row.
 
-    Turns are numbered anew from 0. Those without an order come last, ties go by role and text,
-    and a repeated row is a further turn.
+    A conversation in which a turn's number is missing or repeated is numbered anew from 0. Turns
+    without a number come last, ties go by role and text, and a repeated row is a further turn.
     """
     rows = turns.select(
         column(id_column).alias("conv_id"),
-        column(order_column).alias("place"),
+        column(order_column).cast("long").alias("turn"),
         whole_text(role_column).alias("role"),
         whole_text(text_column).alias("text"),
     )
-    # Sort keys must be short; the hash settles what the first characters leave open.
-    order = ["place IS NULL", "place", "role", "left(text, 64)", "xxhash64(text)"]
-    return number_rows(rows, order, ["conv_id"], "turn").selectExpr(
-        "conv_id", "turn AS seq", "turn", "'message' AS kind", "role", "text"
-    )
+    unclear = rows.groupBy("conv_id", "turn").count().where("count > 1 OR turn IS NULL")
+    irregular = measure(unclear.select("conv_id").distinct())
+    if irregular.facts["rows"]:
+        kept, others = (join_lookup(rows, irregular, ["conv_id"], how) for how in ("anti", "semi"))
+        # Sort keys must be short; the hash settles what the first characters leave open.
+        order = ["turn IS NULL", "turn", "role", "left(text, 64)", "xxhash64(text)"]
+        rows = kept.unionByName(number_rows(others, order, ["conv_id"], "turn"))
+    return rows.selectExpr("conv_id", "turn AS seq", "turn", "'message' AS kind", "role", "text")
 
 
 def fold_events(events: DataFrame, *, turns_per_part: int = 256) -> DataFrame:
-    """The final messages of a log: ``conv_id``, ``part``, ``turn``, ``role`` and ``text``.
+    """The final messages: ``conv_id``, ``part``, ``whole``, ``turn``, ``role``, ``text``.
+
+    ``whole`` marks a part that is all of its conversation.
 
     An event that was delivered twice counts once, and one of an unknown kind is ignored. Events
     without a sequence number come first, and ties go by kind and text. A message keeps the last
@@ -78,10 +84,15 @@ def fold_events(events: DataFrame, *, turns_per_part: int = 256) -> DataFrame:
     before = Window.unboundedPreceding, -1
 
     # Only the latest regeneration of each part has to reach the parts after it.
-    earlier_parts = Window.partitionBy("conv_id").orderBy("part").rowsBetween(*before)
-    rewinds = log.groupBy(*_PART).agg(rewind.alias("latest"))
-    rewinds = rewinds.select(*_PART, F.max("latest").over(earlier_parts).alias("inherited"))
-    log = join_lookup(log, rewinds.where("inherited IS NOT NULL"), _PART, "left")
+    conversation = Window.partitionBy("conv_id")
+    parts = log.groupBy(*_KEY).agg(rewind.alias("latest"))
+    parts = parts.select(
+        *_KEY,
+        F.max("latest").over(conversation.orderBy("part").rowsBetween(*before)).alias("inherited"),
+        F.count("*").over(conversation).alias("parts"),
+    )
+    log = join_lookup(log, parts.where("parts > 1"), _KEY, "left")
+    log = log.withColumn("whole", F.col("parts").isNull())
 
     earlier_turns = Window.partitionBy(*_PART).orderBy("turn").rangeBetween(*before)
     rewound = F.greatest("inherited", rewind.over(earlier_turns))

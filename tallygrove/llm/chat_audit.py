@@ -11,7 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallygrove.llm.chat import ChatTemplate
-from tallygrove.llm.texts import PIECE_ROWS, pieces
+from tallygrove.llm.texts import PIECE_ROWS, bound_batches, pieces
 
 _DIGESTS = (
     "n_turns BIGINT, turns_sha256 STRING, loss_chars BIGINT, loss_sha256 STRING, "
@@ -39,7 +39,7 @@ def read_back(rendered: DataFrame, template: ChatTemplate) -> DataFrame:
 
     The turns are hashed as role and text, each followed by a line feed, and the learned text is
     all that lies under the loss mask, unescaped. A digest has to see a conversation in order, so
-    its parts stream through one task, which holds only one of them at a time.
+    the parts of a long one stream through one task, which holds only a few of them at a time.
     """
     schema = StructType([rendered.schema["conv_id"], *StructType.fromDDL(_DIGESTS)])
     arrow_schema = to_arrow_schema(schema)
@@ -52,5 +52,7 @@ def read_back(rendered: DataFrame, template: ChatTemplate) -> DataFrame:
         for rows in batched(found, PIECE_ROWS):
             yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
-    ordered = rendered.repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    bound_batches(rendered.sparkSession)
+    parts = rendered.where("NOT whole").repartition("conv_id")
+    ordered = rendered.where("whole").union(parts.sortWithinPartitions("conv_id", "part"))
     return ordered.mapInArrow(digest, schema)

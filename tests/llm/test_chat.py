@@ -46,7 +46,7 @@ def test_a_shuffled_log_with_repeats_folds_as_it_replays(spark, turns_per_part):
     events += rng.sample(events, 200)
     rng.shuffle(events)
     folded = fold_events(with_clashes(frame(spark, EVENTS, events)), turns_per_part=turns_per_part)
-    assert records(folded.drop("part")) == replay(events)
+    assert records(folded.drop("part", "whole")) == replay(events)
 
 
 def test_events_with_gaps_have_a_defined_outcome(spark):
@@ -59,7 +59,7 @@ def test_events_with_gaps_have_a_defined_outcome(spark):
         (1, 8, None, "message", None, "no turn"),
         (None, 1, 3, "delta", "assistant", "no conversation"),
     ]
-    assert records(fold_events(frame(spark, EVENTS, events)).drop("part")) == [
+    assert records(fold_events(frame(spark, EVENTS, events)).drop("part", "whole")) == [
         (None, 3, "assistant", "no conversation"),
         (1, None, "", "no turn"),
         (1, 0, "user", "ab"),
@@ -71,7 +71,7 @@ def test_a_known_conversation_is_rendered_with_one_shuffle_of_its_texts(spark):
     rendered = ChatTemplate().render(fold_events(frame(spark, EVENTS, events)))
     text = "<|im_start|>user\n<\\|x|><|im_end|>\n<|im_start|>assistant\n😀\\\\<|im_end|>\n"
     assert physical_plan(rendered).count("Exchange hashpartitioning") == 1
-    assert records(rendered) == [(1, 0, 2, text, [(56, 59)])]
+    assert records(rendered) == [(1, 0, True, 2, text, [(56, 59)])]
 
 
 def test_any_turns_are_read_back_from_a_long_conversation_in_parts(spark, both_plans):
