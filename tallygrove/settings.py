@@ -45,10 +45,14 @@ def task_count(spark: SparkSession) -> int:
 
 @contextmanager
 def session_settings(spark: SparkSession, values: Mapping[str, str | int]) -> Iterator[None]:
-    """Change settings of the session for the length of a block."""
-    earlier = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
+    """Change settings of the session for the length of a block.
+
+    Only what it changed is put back, so blocks in several threads leave nothing behind.
+    """
+    found = {key: spark.conf.get(key, None) for key in values}
+    earlier = {key: value for key, value in found.items() if value != str(values[key])}
+    for key in earlier:
+        spark.conf.set(key, values[key])
     try:
         yield
     finally:
