@@ -98,17 +98,24 @@ def _inverse_frequencies(labelled: DataFrame) -> np.ndarray:
     return (1 + np.log((1 + texts[-1]) / (1 + texts[:-1]))).astype(np.float32)
 
 
+def _listed_ngrams(texts: pa.Array) -> pa.Array:
+    offsets, *values = _ngram_counts(Letters.of(texts))
+    features, counts = (pa.ListArray.from_arrays(offsets, flat) for flat in values)
+    return record(features=features, counts=counts)
+
+
 def _sample(labelled: DataFrame, size: int, seed: int) -> DataFrame:
-    """At most ``size`` distinct texts of each language, chosen by their content alone."""
+    """The n-grams of at most ``size`` distinct texts of each language, chosen by content alone."""
     totals = labelled.groupBy("lang").agg(F.count("*").alias("total"))
     drawn = join_lookup(labelled, totals, ["lang"]).withColumn(
         "draw", F.expr(f"shiftrightunsigned(xxhash64({seed}L, text), 1)")
     )
     # Thinning first means that only a few times as many texts as are wanted get sorted.
     thinned = drawn.where(f"draw / pow(2, 63) * total <= {2 * size} AND text RLIKE '\\\\p{{L}}'")
+    ngrams = piecewise(_listed_ngrams, _COUNTS)("text").alias("ngrams")
+    counted = thinned.dropDuplicates(["lang", "draw"]).select("lang", "draw", ngrams)
     number = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    numbered = thinned.dropDuplicates(["lang", "draw"]).withColumn("number", number)
-    return numbered.where(f"number <= {size}")
+    return counted.select("lang", number.alias("number"), "ngrams.*").where(f"number <= {size}")
 
 
 def _spherical_kmeans(vectors: list[tuple[np.ndarray, np.ndarray]], count: int) -> np.ndarray:
@@ -128,11 +135,6 @@ def _spherical_kmeans(vectors: list[tuple[np.ndarray, np.ndarray]], count: int)
 def _centroids(sample: DataFrame, idf: np.ndarray, count: int) -> pa.Table:
     """Cluster the sample of each language in a task of its own."""
 
-    def count_ngrams(texts: pa.Array) -> pa.Array:
-        offsets, *values = _ngram_counts(Letters.of(texts))
-        features, counts = (pa.ListArray.from_arrays(offsets, flat) for flat in values)
-        return record(features=features, counts=counts)
-
     def cluster(texts: pa.Table) -> pa.Table:
         ordered = texts.sort_by("number")
         features, counts = (ordered[name].combine_chunks() for name in ("features", "counts"))
@@ -140,9 +142,7 @@ def _centroids(sample: DataFrame, idf: np.ndarray, count: int) -> pa.Table:
         found = list(_spherical_kmeans(_unit_weights(*flat, idf), count).T)
         return pa.table({"lang": texts["lang"][: len(found)], "centroid": found})
 
-    ngrams = piecewise(count_ngrams, _COUNTS)("text").alias("ngrams")
-    counted = sample.select("lang", "number", ngrams).select("lang", "number", "ngrams.*")
-    found = counted.groupBy("lang").applyInArrow(cluster, "lang STRING, centroid ARRAY<FLOAT>")
+    found = sample.groupBy("lang").applyInArrow(cluster, "lang STRING, centroid ARRAY<FLOAT>")
     return found.toArrow().sort_by("lang")
 
 

@@ -61,7 +61,10 @@ def piecewise(
 
     def in_pieces(*arrays: pa.Array) -> pa.Array:
         parts = list(pieces(arrays[0], size)) or [slice(0, 0)]
-        return pa.concat_arrays([compute(*(array[part] for array in arrays)) for part in parts])
+        results = pa.concat_arrays([compute(*(array[part] for array in arrays)) for part in parts])
+        # Arrow would hold on to the memory, even while this worker is idle.
+        pa.default_memory_pool().release_unused()
+        return results
 
     # The mark keeps Spark from running the function again for a filter on its result.
     return F.arrow_udf(in_pieces, result).asNondeterministic()

@@ -85,14 +85,14 @@ class _ArcTable:
 
 
 class Transducer:
-    """Turns pieces of text into packed token ids. Its tables hold about ``limit`` entries each."""
+    """Turns pieces of text into packed token ids. It starts afresh beyond ``limit`` arcs."""
 
     def __init__(self, ranks: Mapping[bytes, int], limit: int = 690_000):
         self._ranks, self._limit, self._longest = ranks, limit, max(map(len, ranks))
         self._tokens = pa.array(ranks, pa.binary())
         self._unfinished = {token[:end] for token in ranks for end in range(len(token))}
-        self._first_lengths = _LazyTable(self._first_length, limit)
-        self._last_lengths = _LazyTable(self._last_length, limit)
+        self._first_lengths = _LazyTable(self._first_length, limit // 4)
+        self._last_lengths = _LazyTable(self._last_length, limit // 4)
         self._table = _ArcTable(self.arc)
 
     def _first_length(self, data: bytes) -> int:
