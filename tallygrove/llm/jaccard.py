@@ -33,7 +33,6 @@ from tallygrove.llm.texts import (
     word_hashes,
 )
 from tallygrove.operators.frames import aggregate
-from tallygrove.operators.joins import join_lookup
 from tallygrove.validation import require
 
 # The screen counts this many times the share of shingles that a prefix holds.
@@ -166,7 +165,7 @@ class JaccardJoin:
             lambda texts, unmatched: _describe(texts, unmatched, width, least),
             "size BIGINT, digest BINARY, shingles ARRAY<BIGINT>",
         )
-        screened = join_lookup(self._texts, staged(self._unmatched()), ["id"], "left")
+        screened = self._texts.join(staged(self._unmatched()), "id", "left")
         facts = describe("text", F.coalesce("unmatched", F.lit(0)))
         described = screened.select("id", "identity", facts.alias("facts"))
         return staged(described.select("id", "identity", "facts.*"))
