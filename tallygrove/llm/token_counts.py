@@ -20,10 +20,9 @@ import tokenizers
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallygrove.llm.tables import free_name, staged
+from tallygrove.llm.tables import free_name, staged, with_fields
 from tallygrove.llm.texts import offsets_of, per_worker, pieces, piecewise, whole_text
 from tallygrove.operators.frames import aggregate
-from tallygrove.operators.joins import measure
 from tallygrove.validation import require_choice
 from tallygrove.workspace import Files
 
@@ -134,32 +133,30 @@ class TokenCounter:
         entries = misses.select(self._version.alias("tokenizer"), "content", counts)
         entries.write.mode("append").parquet(self._folder)
 
+    def _look_up(self, wanted: DataFrame, texts: DataFrame) -> DataFrame:
+        """The ``outcome`` for each distinct ``content``, after encoding the ``text`` of misses."""
+        misses = staged(wanted.join(self._cached(), "content", "anti"))
+        if not misses.isEmpty():
+            # Copies merge before the shuffle. If the misses are few, Spark picks them out first.
+            self._append(texts.dropDuplicates(["content"]).join(misses, "content", "semi"))
+        entries = self._cached().join(wanted, "content", "semi")
+        marked = entries.unionByName(misses, allowMissingColumns=True)
+        fields = "min(n_tokens) AS n_tokens, every(n_tokens IS NOT NULL) AS cache_hit"
+        return staged(aggregate(marked, ["content"], f"struct({fields}) AS outcome"))
+
     def count(self, documents: DataFrame, text_column: str = "text") -> DataFrame:
         """Replace the text of each row by ``n_bytes``, ``n_tokens`` and ``cache_hit``.
 
         A NULL text has no bytes and no tokens. ``cache_hit`` tells whether the count was known
         before this call; repeated rows each get theirs, and are encoded once.
         """
-        text, name = whole_text(text_column), free_name(documents, "content")
+        text, key = whole_text(text_column), free_name(documents, "content")
         content = F.unhex(F.sha2(self._tokenizer.normalised(text), 256))
-        added = {name: content, "n_bytes": F.octet_length(text).cast("long")}
-        others = documents.withColumns(added).drop(text_column)
-        # Positional names let any columns be stored, even two of the same name.
-        positions = [f"_{number}" for number in range(len(others.columns))]
-        key = positions[others.columns.index(name)]
-        rows = staged(others.toDF(*positions))
-
-        wanted = rows.select(F.col(key).alias("content")).distinct()
-        misses = measure(wanted.join(self._cached(), "content", "anti"))
-        if misses.facts["rows"]:
-            texts = documents.select(F.stack(F.lit(1), content, text).alias("content", "text"))
-            self._append(texts.join(misses.frame, "content", "semi").dropDuplicates(["content"]))
-
-        needed = self._cached().join(wanted, "content", "semi")
-        known = needed.unionByName(misses.frame, allowMissingColumns=True)
-        outcome = "struct(min(n_tokens) AS n_tokens, count(n_tokens) = count(1) AS hit) AS outcome"
-        outcomes = staged(aggregate(known, ["content"], outcome))
-        joined = rows.join(outcomes, F.col(key) == F.col("content"))
-        restored = joined.withColumn(key, F.col("outcome")).select(*positions).toDF(*others.columns)
-        found = {"n_tokens": F.col(name)["n_tokens"], "cache_hit": F.col(name)["hit"]}
-        return restored.withColumns(found).drop(name)
+        added = {key: content, "n_bytes": F.octet_length(text).cast("long")}
+        rows = staged(documents.withColumns(added).drop(text_column))
+        # The generator keeps Spark from digesting each text again for the join.
+        texts = documents.select(F.stack(F.lit(1), content, text).alias("content", "text"))
+        outcomes = self._look_up(rows.select(key).toDF("content").distinct(), texts)
+        outcome = free_name(rows, "outcome")
+        joined = rows.join(outcomes.toDF(key, outcome), key).drop(key)
+        return with_fields(joined, F.col(outcome), replacing=outcome)
