@@ -28,10 +28,11 @@ from tallygrove.llm.embeddings import (
 from tallygrove.llm.tables import digest, staged
 from tallygrove.llm.texts import offsets_of, piecewise
 from tallygrove.operators.frames import aggregate, with_expressions
-from tallygrove.operators.joins import join_lookup, measure
+from tallygrove.operators.joins import Measured, join_lookup, measure
 from tallygrove.validation import require
 
 _FINDINGS = "node BIGINT, n_links BIGINT, other BIGINT"
+_LENGTH = "aggregate(vector, 0D, (total, x) -> hypot(total, x))"
 
 _KMEANS_PASSES = 10
 
@@ -148,25 +149,25 @@ def _verify(residents: pa.Table, visitors: pa.Table, threshold: float, dimension
     return pa.table({"node": nodes, "n_links": links, "other": roots}).filter(links > 0)
 
 
-def _with_core(visits: DataFrame, threshold: float, dimension: int, crowd: int) -> DataFrame:
-    """Mark the vectors within half the threshold's angle of the mean of a crowded cell.
+def _pivots(residents: DataFrame, dimension: int, crowd: int) -> Measured:
+    """The mean direction of the residents of each crowded cell, as a unit vector."""
+    crowded = residents.groupBy("cell").count().where(f"count > {crowd}").select("cell")
+    crowds = with_expressions(join_lookup(residents, crowded, ["cell"], "semi"), length=_LENGTH)
+    mean = ", ".join(f"avg(vector[{axis}] / length)" for axis in range(dimension))
+    means = aggregate(crowds, ["cell"], f"array({mean}) AS vector")
+    directed = with_expressions(means, length=_LENGTH).where("length > 0")
+    return measure(directed.selectExpr("cell", "transform(vector, x -> x / length) AS pivot"))
+
+
+def _with_core(visits: DataFrame, pivots: Measured, threshold: float) -> DataFrame:
+    """Mark the vectors within half the threshold's angle of the pivot of the cell they are in.
 
     Any two of them are linked, by the triangle inequality.
     """
-    mean = ", ".join(f"avg(vector[{axis}] / length)" for axis in range(dimension))
-    length = "aggregate(vector, 0D, (total, x) -> hypot(total, x))"
-    at_home = visits.where("at_home")
-    crowded = measure(at_home.groupBy("cell").count().where(f"count > {crowd}").select("cell"))
-    if not crowded.facts["rows"]:
-        return visits.withColumn("core", F.lit(False))
-    crowds = with_expressions(join_lookup(at_home, crowded, ["cell"], "semi"), length=length)
-    pivots = aggregate(crowds, ["cell"], f"array({mean}) AS vector")
-    pivots = pivots.selectExpr("cell", "vector AS pivot", f"{length} AS pivot_length")
     product = "aggregate(zip_with(pivot, vector, (p, x) -> p * x), 0D, (total, x) -> total + x)"
     least = math.sqrt((1 + threshold) / 2) + _MARGIN
-    core = f"pivot IS NOT NULL AND {product} > {least!r}D * pivot_length * {length}"
-    marked = with_expressions(join_lookup(visits, pivots, ["cell"], "left"), core=core)
-    return marked.drop("pivot", "pivot_length")
+    core = f"pivot IS NOT NULL AND {product} > {least!r}D * {_LENGTH}"
+    return with_expressions(join_lookup(visits, pivots, ["cell"], "left"), core=core).drop("pivot")
 
 
 def _core_findings(core: DataFrame) -> DataFrame:
@@ -185,22 +186,23 @@ def _core_findings(core: DataFrame) -> DataFrame:
 
 def _findings(located: DataFrame, threshold: float, dimension: int, tile_rows: int) -> DataFrame:
     """Let each pair of vectors meet at most once, in the higher numbered of their two cells."""
-    visits = located.selectExpr(
-        "node AS id",
-        "copies",
-        "vector",
-        "posexplode(filter(cells, cell -> cell >= cells[0])) AS (step, cell)",
-    ).selectExpr("cell", "id", "copies", "vector", "step = 0 AS at_home")
-    visits = _with_core(visits, threshold, dimension, tile_rows // 2)
-    # The core of a cell meets the visitors outside it; the other residents meet all visitors.
-    residents = with_expressions(visits.where("at_home"), cell="2 * cell + int(core)")
-    visitors = with_expressions(visits, cell="explode(sequence(2 * cell, 2 * cell + int(!core)))")
+    own = "node AS id", "copies", "vector"
+    homes = located.selectExpr("cells[0] AS cell", *own)
+    onward = "explode(filter(cells, cell -> cell >= cells[0])) AS cell"
+    visits = located.selectExpr("*", onward).selectExpr("cell", *own, "cell = cells[0] AS at_home")
 
     def compare(living: pa.Table, visiting: pa.Table) -> pa.Table:
         return _verify(living, visiting, threshold, dimension)
 
+    pivots = _pivots(homes, dimension, tile_rows)
+    if not pivots.facts["rows"]:
+        return compare_in_cells(homes, visits, compare, _FINDINGS, tile_rows)
+    homes, visits = (_with_core(rows, pivots, threshold) for rows in (homes, visits))
+    # The core of a cell meets the visitors outside it; the other residents meet all visitors.
+    residents = with_expressions(homes, cell="2 * cell + int(core)")
+    visitors = with_expressions(visits, cell="explode(sequence(2 * cell, 2 * cell + int(!core)))")
     verified = compare_in_cells(residents, visitors, compare, _FINDINGS, tile_rows)
-    return verified.unionByName(_core_findings(visits.where("core").drop("vector")))
+    return verified.unionByName(_core_findings(staged(visits.where("core").drop("vector"))))
 
 
 def near_duplicate_vectors(
