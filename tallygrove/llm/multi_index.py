@@ -18,15 +18,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallygrove.llm.components import connected_components, local_roots, name_components
-from tallygrove.llm.embeddings import (
-    TILE_ROWS,
-    checked_vectors,
-    compare_in_cells,
-    sample_rows,
-    unit_rows,
+from tallygrove.llm.districts import (
+    BLOCK_ROWS,
+    ROUTE,
+    along_route,
+    compare_in_districts,
+    district_size,
+    meetings,
+    routes,
+    tile_size,
 )
+from tallygrove.llm.embeddings import checked_vectors, sample_rows, unit_rows
 from tallygrove.llm.tables import digest, staged
-from tallygrove.llm.texts import offsets_of, piecewise
+from tallygrove.llm.texts import offsets_of, owners_of, piecewise
 from tallygrove.operators.frames import aggregate, with_expressions
 from tallygrove.operators.joins import Measured, join_lookup, measure
 from tallygrove.validation import require
@@ -53,7 +57,7 @@ def _distances(points: np.ndarray, words: np.ndarray) -> np.ndarray:
 
 
 def _nearest_word(points: np.ndarray, words: np.ndarray) -> np.ndarray:
-    blocks = np.array_split(points, math.ceil(len(points) / TILE_ROWS))
+    blocks = np.array_split(points, math.ceil(len(points) / BLOCK_ROWS))
     return np.concatenate([_distances(block, words).argmin(axis=1) for block in blocks])
 
 
@@ -132,42 +136,84 @@ class MultiIndex:
         return pa.ListArray.from_arrays(offsets, np.concatenate(cells)[by_owner])
 
 
+@dataclass(frozen=True)
+class Zoning:
+    """Neighbouring code words form a zone, and a pair of zones is a district of the grid."""
+
+    index: MultiIndex
+    zones: tuple[np.ndarray, np.ndarray]
+
+    @classmethod
+    def fit(cls, index: MultiIndex, districts: float) -> "Zoning":
+        count = max(1, round(math.sqrt(districts)))
+        zones = (_nearest_word(words, _codebook(words, count)) for words in index.codebooks)
+        return cls(index, tuple(zones))
+
+    @property
+    def width(self) -> int:
+        """Cells are renumbered so that each district has a range of this many numbers."""
+        return len(self.zones[0]) ** 2
+
+    def routes(self, units: np.ndarray) -> pa.ListArray:
+        """Each vector's own cell, followed by the higher numbered ones within its reach.
+
+        So a pair of vectors meets at most once, in the higher numbered of their two cells.
+        """
+        visits, size = self.index.traverse(units), len(self.zones[0])
+        offsets, cells = visits.offsets.to_numpy(), visits.values.to_numpy()
+        districts = self.zones[0][cells // size] * size + self.zones[1][cells % size]
+        owners, cells = owners_of(offsets), districts * self.width + cells
+        onward = cells >= cells[offsets[owners]]
+        return routes(len(units), owners[onward], cells[onward], self.width)
+
+
 def _verify(residents: pa.Table, visitors: pa.Table, threshold: float, dimension: int) -> pa.Table:
     """For each linked vector of a tile: its links there, and the root of what they connect."""
-    sides = residents, visitors
-    living, visiting = (unit_rows(side["vector"], dimension) for side in sides)
-    ids, copies = ([side[name].to_numpy() for side in sides] for name in ("id", "copies"))
-    # Vectors of one cell visit each other; only one of the two meetings counts.
-    counts = ~visitors["at_home"].to_numpy() | (ids[0][:, None] < ids[1])
-    resident, visitor = np.nonzero(counts & (living @ visiting.T >= threshold))
-    nodes, place = np.unique(np.concatenate(ids), return_inverse=True)
-    ends = place[resident], place[len(living) + visitor]
-    links = np.zeros(len(nodes), np.int64)
-    np.add.at(links, ends[0], copies[1][visitor])
-    np.add.at(links, ends[1], copies[0][resident])
-    roots = nodes[local_roots(len(nodes), *ends)]
-    return pa.table({"node": nodes, "n_links": links, "other": roots}).filter(links > 0)
+    ids, copies, homes = (
+        np.concatenate([side[name].to_numpy() for side in (residents, visitors)])
+        for name in ("id", "copies", "home")
+    )
+    living, visiting = (unit_rows(side["vector"], dimension) for side in (residents, visitors))
+    nodes, place = np.unique(ids, return_inverse=True)
+    links, roots = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
+    for hosts, guests in meetings(residents, visitors):
+        linked = living[hosts] @ visiting[guests].T >= threshold
+        guests = guests + len(living)
+        # Vectors of one cell visit each other; only one of the two meetings counts.
+        linked &= (homes[guests] != homes[hosts[0]]) | (ids[hosts, None] < ids[guests])
+        host, guest = (rows[found] for rows, found in zip((hosts, guests), np.nonzero(linked)))
+        if len(host):
+            np.add.at(links, place[host], copies[guest])
+            np.add.at(links, place[guest], copies[host])
+            roots = local_roots(len(nodes), roots[place[host]], roots[place[guest]])[roots]
+    return pa.table({"node": nodes, "n_links": links, "other": nodes[roots]}).filter(links > 0)
 
 
 def _pivots(residents: DataFrame, dimension: int, crowd: int) -> Measured:
-    """The mean direction of the residents of each crowded cell, as a unit vector."""
-    crowded = residents.groupBy("cell").count().where(f"count > {crowd}").select("cell")
-    crowds = with_expressions(join_lookup(residents, crowded, ["cell"], "semi"), length=_LENGTH)
+    """For each district, a map from its crowded cells to the mean direction of their residents."""
+    crowded = residents.groupBy("home").count().where(f"count > {crowd}").select("home")
+    crowds = with_expressions(join_lookup(residents, crowded, ["home"], "semi"), length=_LENGTH)
     mean = ", ".join(f"avg(vector[{axis}] / length)" for axis in range(dimension))
-    means = aggregate(crowds, ["cell"], f"array({mean}) AS vector")
+    means = aggregate(crowds, ["district", "home"], f"array({mean}) AS vector")
     directed = with_expressions(means, length=_LENGTH).where("length > 0")
-    return measure(directed.selectExpr("cell", "transform(vector, x -> x / length) AS pivot"))
+    entries = "collect_list(struct(home, transform(vector, x -> x / length)))"
+    return measure(aggregate(directed, ["district"], f"map_from_entries({entries}) AS pivots"))
 
 
 def _with_core(visits: DataFrame, pivots: Measured, threshold: float) -> DataFrame:
-    """Mark the vectors within half the threshold's angle of the pivot of the cell they are in.
+    """Part the crowded among each row's cells into those where it is in the ``core`` or ``rim``.
 
-    Any two of them are linked, by the triangle inequality.
+    The core lies within half the threshold's angle of the pivot, so any two vectors in it are
+    linked, by the triangle inequality.
     """
-    product = "aggregate(zip_with(pivot, vector, (p, x) -> p * x), 0D, (total, x) -> total + x)"
+    product = "aggregate(zip_with(pivots[cell], vector, (p, x) -> p * x), 0D, (sum, x) -> sum + x)"
     least = math.sqrt((1 + threshold) / 2) + _MARGIN
-    core = f"pivot IS NOT NULL AND {product} > {least!r}D * {_LENGTH}"
-    return with_expressions(join_lookup(visits, pivots, ["cell"], "left"), core=core).drop("pivot")
+    return join_lookup(visits, pivots, ["district"], "left").selectExpr(
+        *visits.columns,
+        "filter(cells, cell -> pivots[cell] IS NOT NULL) AS crowded",
+        f"filter(crowded, cell -> {product} > {least!r}D * {_LENGTH}) AS core",
+        "array_except(crowded, core) AS rim",
+    )
 
 
 def _core_findings(core: DataFrame) -> DataFrame:
@@ -184,25 +230,30 @@ def _core_findings(core: DataFrame) -> DataFrame:
     return joined.selectExpr("id AS node", f"{links} AS n_links", "other")
 
 
-def _findings(located: DataFrame, threshold: float, dimension: int, tile_rows: int) -> DataFrame:
-    """Let each pair of vectors meet at most once, in the higher numbered of their two cells."""
-    own = "node AS id", "copies", "vector"
-    homes = located.selectExpr("cells[0] AS cell", *own)
-    onward = "explode(filter(cells, cell -> cell >= cells[0])) AS cell"
-    visits = located.selectExpr("*", onward).selectExpr("cell", *own, "cell = cells[0] AS at_home")
+def _findings(
+    located: DataFrame, width: int, threshold: float, dimension: int, tile_rows: int
+) -> DataFrame:
+    """Send every vector along its route, and verify it against the residents of its cells."""
+    own = ["id", "copies", "home", "vector"]
+    routed = with_expressions(located, home="route[0][0]")
+    homes = along_route(with_expressions(routed, route="array(array(home))"), width)
+    visits = along_route(routed, width)
 
     def compare(living: pa.Table, visiting: pa.Table) -> pa.Table:
         return _verify(living, visiting, threshold, dimension)
 
-    pivots = _pivots(homes, dimension, tile_rows)
+    pivots = _pivots(homes, dimension, min(tile_rows, BLOCK_ROWS))
     if not pivots.facts["rows"]:
-        return compare_in_cells(homes, visits, compare, _FINDINGS, tile_rows)
+        return compare_in_districts(homes, visits, compare, _FINDINGS, tile_rows)
     homes, visits = (_with_core(rows, pivots, threshold) for rows in (homes, visits))
-    # The core of a cell meets the visitors outside it; the other residents meet all visitors.
-    residents = with_expressions(homes, cell="2 * cell + int(core)")
-    visitors = with_expressions(visits, cell="explode(sequence(2 * cell, 2 * cell + int(!core)))")
-    verified = compare_in_cells(residents, visitors, compare, _FINDINGS, tile_rows)
-    return verified.unionByName(_core_findings(staged(visits.where("core").drop("vector"))))
+    # The cores of a district live apart, and only the visitors of their rims come to them.
+    residents = homes.selectExpr(*own, "2 * district + size(core) AS district", "cells")
+    stops = "stack(2, 2 * district, cells, 2 * district + 1, rim) AS (district, cells)"
+    visitors = visits.selectExpr(*own, stops).where("size(cells) > 0")
+    verified = compare_in_districts(residents, visitors, compare, _FINDINGS, tile_rows)
+    core = visits.selectExpr("id", "copies", "home", "explode(core) AS cell")
+    core = staged(with_expressions(core, at_home="cell = home"))
+    return verified.unionByName(_core_findings(core))
 
 
 def near_duplicate_vectors(
@@ -214,7 +265,7 @@ def near_duplicate_vectors(
     target_recall: float = 0.995,
     cell_rows: int = 256,
     sample_size: int = 16_384,
-    tile_rows: int = TILE_ROWS,
+    tile_rows: int | None = None,
     seed: int = 0,
 ) -> DataFrame:
     """For every row: ``id``, ``n_links``, ``component_id`` and ``kept``.
@@ -223,7 +274,8 @@ def near_duplicate_vectors(
     least id that links lead to, and a row is ``kept`` if that is its own. The codebooks are fitted
     on at most ``sample_size`` vectors, for cells of about ``cell_rows``, and all rows are indexed.
     ``target_recall`` holds for pairs right at the threshold; closer ones are missed far more
-    rarely, equal ones never, and a target of 1 visits every cell.
+    rarely, equal ones never, and a target of 1 visits every cell. A task holds about ``tile_rows``
+    residents and as many visitors, by default four million components of each.
 
     A vector that is NULL, zero, not finite or not of the commonest length links with nothing.
     Repeated rows link with each other and get the same result. A row without an id takes part,
@@ -244,11 +296,13 @@ def near_duplicate_vectors(
     sample = unit_rows(sample_rows(nodes.select("vector"), sample_size, seed)["vector"], dimension)
     if len(sample) == 0:
         return checked.selectExpr("id", "0L AS n_links", "id AS component_id", "true AS kept")
-    index = MultiIndex.fit(sample, nodes.count() / cell_rows, threshold, target_recall, seed)
+    count, tile_rows = nodes.count(), tile_size(dimension, tile_rows)
+    index = MultiIndex.fit(sample, count / cell_rows, threshold, target_recall, seed)
+    zoning = Zoning.fit(index, count / district_size(tile_rows))
 
-    cells = piecewise(lambda values: index.traverse(unit_rows(values, dimension)), "ARRAY<BIGINT>")
-    located = staged(nodes.select("node", "copies", "vector", cells("vector").alias("cells")))
-    findings = staged(_findings(located, threshold, dimension, tile_rows))
+    route = piecewise(lambda values: zoning.routes(unit_rows(values, dimension)), ROUTE)("vector")
+    located = staged(nodes.selectExpr("node AS id", "copies", "vector").withColumn("route", route))
+    findings = staged(_findings(located, zoning.width, threshold, dimension, tile_rows))
     labels = connected_components(findings.select("node", "other"))
     degrees = findings.groupBy("node").agg(F.sum("n_links").alias("found"))
     outcomes = name_components(nodes.drop("vector").join(degrees, "node", "left"), labels)

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from tallygrove.llm.multi_index import MultiIndex, near_duplicate_vectors
+from tallygrove.llm.multi_index import MultiIndex, Zoning, near_duplicate_vectors
 from tests.llm.corpus import (
     UNUSABLE_VECTORS,
     cosines,
@@ -24,6 +24,18 @@ def test_the_traversal_visits_the_cells_within_reach_nearest_first():
             assert cells.as_py() == np.argsort(distances)[: np.sum(distances <= reach)].tolist()
 
 
+def test_a_route_starts_at_home_and_has_far_fewer_stops_than_cells():
+    units = np.random.default_rng(0).normal(size=(2000, 32))
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    index = MultiIndex.fit(units, cells=1024, threshold=0.95, target_recall=0.995, seed=0)
+    zoning = Zoning.fit(index, districts=16)
+    found = zoning.routes(units).to_pylist()
+    for route, reached in zip(found, index.traverse(units).to_pylist(), strict=True):
+        cells = [cell % zoning.width for stop in route for cell in stop]
+        assert cells[0] == reached[0] and set(cells) <= set(reached)
+    assert 2 * sum(map(len, found)) < sum(len(stop) for route in found for stop in route)
+
+
 def planted(rng: np.random.Generator) -> np.ndarray:
     """Loners, pairs around the threshold, a chain, and a third of all in one loose group."""
     loners, centre = rng.normal(size=(500, 32)), rng.normal(size=32)
@@ -34,12 +46,14 @@ def planted(rng: np.random.Generator) -> np.ndarray:
     return rng.permutation(np.vstack([loners, partners, chain, group, group[:20], loners[:5]]))
 
 
-@pytest.mark.parametrize("target_recall", [0.995, 1])
-def test_links_and_components_equal_brute_force(spark, target_recall):
+@pytest.mark.parametrize(("target_recall", "tile_rows"), [(0.995, 64), (1, 64), (1, 200)])
+def test_links_and_components_equal_brute_force(spark, target_recall, tile_rows):
     matrix = planted(np.random.default_rng(1))
     linked = cosines(matrix) >= 0.95
     rows = vectors_frame(spark, list(enumerate(matrix)))
-    found = near_duplicate_vectors(rows, target_recall=target_recall, cell_rows=20, tile_rows=64)
+    found = near_duplicate_vectors(
+        rows, target_recall=target_recall, cell_rows=20, tile_rows=tile_rows
+    )
     _, n_links, components, kept = map(np.array, zip(*records(found)))
     true_links, true_components = linked.sum(axis=1) - 1, np.array(least_reachable(linked))
     assert (n_links <= true_links).all() and (true_components[components] == true_components).all()
