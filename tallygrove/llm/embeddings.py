@@ -1,6 +1,4 @@
-"""What the vector indexes share: usable vectors, and comparing them cell by cell in tiles."""
-
-from collections.abc import Callable
+"""What the vector indexes share: which vectors are usable, and their form inside a task."""
 
 import numpy as np
 import pyarrow as pa
@@ -8,11 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallygrove.llm.tables import column
-from tallygrove.operators.frames import aggregate, with_expressions
-from tallygrove.operators.joins import join_lookup, measure
-
-# One task compares about this many vectors with as many others at a time.
-TILE_ROWS = 1024
+from tallygrove.operators.frames import with_expressions
 
 _USABLE = (
     "forall(vector, x -> x IS NOT NULL AND abs(double(x)) < double('inf'))"
@@ -51,41 +45,3 @@ def sample_rows(vectors: DataFrame, count: int, seed: int) -> pa.Table:
     """At most ``count`` rows, chosen by their vectors alone and so the same on every run."""
     drawn = vectors.withColumn("_draw", F.xxhash64(F.lit(seed), "vector"))
     return drawn.orderBy("_draw", *vectors.columns).limit(count).drop("_draw").toArrow()
-
-
-def compare_in_cells(
-    residents: DataFrame,
-    visitors: DataFrame,
-    compare: Callable[[pa.Table, pa.Table], pa.Table],
-    schema: str,
-    tile_rows: int = TILE_ROWS,
-) -> DataFrame:
-    """Call ``compare(residents, visitors)`` so that any two that share a ``cell`` meet once.
-
-    Both tables also have an ``id``. A crowded cell is cut into tiles, which go to different
-    tasks, so no call sees much more than ``tile_rows`` of either side. A side may be empty.
-    """
-    sides = residents.selectExpr("cell", "true AS lives").union(
-        visitors.selectExpr("cell", "false AS lives")
-    )
-    cuts = aggregate(
-        sides,
-        ["cell"],
-        f"ceil(count_if(lives) / {tile_rows}) AS _blocks",
-        f"ceil(count_if(NOT lives) / {tile_rows}) AS _stripes",
-    )
-    crowded = measure(cuts.where("_blocks > 1 OR _stripes > 1"))
-
-    def tiled(rows: DataFrame, own: str, other: str):
-        cut = join_lookup(rows, crowded, ["cell"], "left").fillna(1, ["_blocks", "_stripes"])
-        places = {
-            own: f"pmod(xxhash64(id, vector), {own}s)",
-            other: f"explode(sequence(0, {other}s - 1))",
-        }
-        placed = with_expressions(cut.where(f"{other}s > 0"), **places)
-        # New aliases tell the sides apart when both come from one table.
-        own_names = (F.col(name).alias(name) for name in [*rows.columns, *places])
-        return placed.select(*own_names).groupBy("cell", "_block", "_stripe")
-
-    tiles = tiled(residents, "_block", "_stripe").cogroup(tiled(visitors, "_stripe", "_block"))
-    return tiles.applyInArrow(compare, schema)

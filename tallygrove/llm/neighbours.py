@@ -12,7 +12,7 @@ other rows, and small on vectors without any structure.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,13 +20,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallygrove.llm.embeddings import (
-    TILE_ROWS,
-    checked_vectors,
-    compare_in_cells,
-    sample_rows,
-    unit_rows,
+from tallygrove.llm.districts import (
+    ROUTE,
+    along_route,
+    blocks,
+    compare_in_districts,
+    district_size,
+    meetings,
+    routes,
+    tile_size,
 )
+from tallygrove.llm.embeddings import checked_vectors, sample_rows, unit_rows
 from tallygrove.llm.tables import digest, staged
 from tallygrove.llm.texts import piecewise
 from tallygrove.validation import require
@@ -100,37 +104,54 @@ class CrossPolytopeHash:
         by_table = [self._probe_table(units, table, probes) for table in range(self.tables)]
         return np.stack(by_table, axis=1)
 
-    def in_cells(self, vectors: DataFrame, probes: int) -> DataFrame:
-        """Repeat each row for its best buckets in every table, which are given as ``cell``."""
-        each = self.tables * min(probes, self.buckets)
+    def in_districts(self, vectors: DataFrame, probes: int, width: int) -> DataFrame:
+        """Repeat each row for every run of ``width`` buckets that holds some of its best ones.
+
+        The buckets of a run share their leading hashes, so a vector's probes cluster in few runs.
+        """
+
+        def route(values: pa.Array) -> pa.Array:
+            cells = self.probe(values, probes)
+            owners = np.repeat(np.arange(len(values)), math.prod(cells.shape[1:]))
+            return routes(len(values), owners, cells.ravel(), width)
+
+        return along_route(vectors.withColumn("route", piecewise(route, ROUTE)("vector")), width)
 
-        def cells(values: pa.Array) -> pa.Array:
-            offsets = np.arange(len(values) + 1, dtype=np.int32) * each
-            return pa.ListArray.from_arrays(offsets, self.probe(values, probes).ravel())
 
-        listed = vectors.withColumn("cells", piecewise(cells, "ARRAY<BIGINT>")("vector"))
-        return listed.selectExpr("explode(cells) AS cell", "id", "vector")
+def _leading(queries: np.ndarray, scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
+    """The positions of each query's ``k`` highest scores; ties go to the smaller id."""
+    order = np.lexsort((ids, -scores, queries))
+    return order[np.arange(len(order)) - np.searchsorted(queries[order], queries[order]) < k]
 
 
 def _nearest(
-    candidates: pa.Table, queries: pa.Table, k: int, dimension: int
+    candidates: pa.Table,
+    queries: pa.Table,
+    compared: Iterable[tuple[np.ndarray, np.ndarray]],
+    k: int,
+    dimension: int,
 ) -> tuple[pa.Table, np.ndarray]:
-    """Each query's ``k`` best among the candidates, and the positions of those."""
+    """Each query's ``k`` best among the candidates it is compared with, and their positions."""
     stored, asked = (unit_rows(side["vector"], dimension) for side in (candidates, queries))
     ids, query_ids = candidates["id"].to_numpy(), queries["id"].to_numpy()
-    others = query_ids[:, None] != ids
-    if len(ids) > k:
-        rough = np.where(others, asked @ stored.T, -np.inf)
-        others &= rough >= np.partition(rough, -k, axis=1)[:, [-k]] - _ROUNDING
-    query, found = np.nonzero(others)
-    # Unlike a matrix product, this gives equal vectors exactly equal scores wherever they meet.
-    scores = np.zeros(len(query))
-    for axis in range(dimension):
-        scores += asked[query, axis] * stored[found, axis]
-    order = np.lexsort((ids[found], -scores, query))
-    best = order[np.arange(len(order)) - np.searchsorted(query, query) < k]
-    columns = {"query_id": query_ids[query[best]], "id": ids[found[best]], "score": scores[best]}
-    return pa.table(columns), found[best]
+    floors, finds = np.full(len(asked), -np.inf), [(ids[:0], ids[:0], np.zeros(0))]
+    for offered, asking in compared:
+        others = query_ids[asking, None] != ids[offered]
+        rough = np.where(others, asked[asking] @ stored[offered].T, -np.inf)
+        if len(offered) >= k:
+            floors[asking] = np.maximum(floors[asking], np.partition(rough, -k, axis=1)[:, -k])
+        rows, columns = np.nonzero(others & (rough >= floors[asking, None] - _ROUNDING))
+        query, found = asking[rows], offered[columns]
+        # Unlike a matrix product, this gives equal vectors exactly equal scores wherever they meet.
+        scores = sum(asked[query, axis] * stored[found, axis] for axis in range(dimension))
+        best = _leading(query, scores, ids[found], k)
+        finds.append((query[best], found[best], scores[best]))
+    query, found, scores = map(np.concatenate, zip(*finds))
+    # Several tables may have led to the same candidate.
+    _, once = np.unique(query * len(ids) + found, return_index=True)
+    best = once[_leading(query[once], scores[once], ids[found[once]], k)]
+    table = {"query_id": query_ids[query[best]], "id": ids[found[best]], "score": scores[best]}
+    return pa.table(table), found[best]
 
 
 def _top(found: DataFrame, k: int) -> DataFrame:
@@ -144,12 +165,11 @@ def _true_neighbours(vectors: DataFrame, sample: pa.Table, k: int, dimension: in
     """The exact neighbours of a small sample among all rows, with their vectors."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, 4 * TILE_ROWS):
-                block = pa.table(batch.slice(start, 4 * TILE_ROWS))
-                found, positions = _nearest(block, sample, k, dimension)
-                found = found.append_column(block.field("vector"), block["vector"].take(positions))
-                yield from found.to_batches()
+        for table in map(pa.table, batches):
+            everything = blocks(np.arange(table.num_rows), np.arange(sample.num_rows))
+            found, positions = _nearest(table, sample, everything, k, dimension)
+            found = found.append_column(table.field("vector"), table["vector"].take(positions))
+            yield from found.to_batches()
 
     schema = f"{_FOUND}, vector {vectors.schema['vector'].dataType.simpleString()}"
     return _top(vectors.mapInArrow(search, schema), k).toArrow()
@@ -175,9 +195,10 @@ def _fewest_probes(
 
 @dataclass(frozen=True)
 class NeighbourIndex:
-    """Vectors with their hash tables. ``recall`` was measured on a sample, at ``probes``."""
+    """``size`` vectors and their hash tables. ``recall`` was measured on a sample at ``probes``."""
 
     vectors: DataFrame
+    size: int
     hashing: CrossPolytopeHash
     k: int
     probes: int
@@ -211,20 +232,26 @@ class NeighbourIndex:
         copy_number = F.dense_rank().over(Window.partitionBy("digest").orderBy("id"))
         answers = keyed.withColumn("copy", copy_number).where(f"copy <= {k + 1}")
         vectors = staged(answers.dropDuplicates(["digest", "id"]).select("id", "vector"))
-        bits = round(math.log2(max(vectors.count() / bucket_rows, _LEAST_BUCKETS)))
+        size = vectors.count()
+        bits = round(math.log2(max(size / bucket_rows, _LEAST_BUCKETS)))
         hashing = CrossPolytopeHash(dimension, bits, tables, seed)
         sample = sample_rows(vectors, sample_size, seed)
         truth = _true_neighbours(vectors, sample, k, dimension)
-        return cls(vectors, hashing, k, *_fewest_probes(hashing, sample, truth, target_recall))
+        probes, recall = _fewest_probes(hashing, sample, truth, target_recall)
+        return cls(vectors, size, hashing, k, probes, recall)
 
     def _probe(self, queries: DataFrame, probes: int, tile_rows: int) -> DataFrame:
         k, dimension = self.k, self.hashing.dimension
 
         def compare(candidates: pa.Table, asked: pa.Table) -> pa.Table:
-            return _nearest(candidates, asked, k, dimension)[0]
+            return _nearest(candidates, asked, meetings(candidates, asked), k, dimension)[0]
 
-        sides = self.hashing.in_cells(self.vectors, 1), self.hashing.in_cells(queries, probes)
-        return staged(_top(compare_in_cells(*sides, compare, _FOUND, tile_rows), k))
+        fitting = self.hashing.buckets * district_size(tile_rows) / max(self.size, 1)
+        width = 1 << max(0, round(math.log2(fitting)))
+        residents = self.hashing.in_districts(self.vectors, 1, width)
+        visitors = self.hashing.in_districts(queries, probes, width)
+        found = compare_in_districts(residents, visitors, compare, _FOUND, tile_rows)
+        return staged(_top(found, k))
 
     def search(
         self,
@@ -232,14 +259,16 @@ class NeighbourIndex:
         id_column: str = "vec_id",
         vector_column: str = "embedding",
         *,
-        tile_rows: int = TILE_ROWS,
+        tile_rows: int | None = None,
     ) -> DataFrame:
         """``query_id``, ``rank`` from 1, ``neighbour_id`` and ``score``, the exact cosine.
 
         A row with the query's own id is no neighbour, and ties go to the smaller id. Queries
         that could not be indexed get no rows. One that finds fewer than ``k`` rows probes
-        further, until it has ``k`` or has seen all there are.
+        further, until it has ``k`` or has seen all there are. A task holds about ``tile_rows`` of
+        the indexed vectors and as many queries; that does not affect the result.
         """
+        tile_rows = tile_size(self.hashing.dimension, tile_rows)
         checked, _ = checked_vectors(queries, id_column, vector_column, self.hashing.dimension)
         waiting, probes = staged(checked.dropna().distinct()), self.probes
         found = latest = self._probe(waiting, probes, tile_rows)

@@ -54,6 +54,7 @@ def test_clustered_vectors_need_few_probes_even_with_a_crowded_bucket(spark):
     assert index.probes * index.hashing.tables < index.hashing.buckets / 10
     found = records(index.search(rows.where("vec_id % 10 = 0"), tile_rows=64))
     assert recall(found, matrix, range(0, 3000, 10), 3) >= 0.9
+    assert records(index.search(rows.where("vec_id % 10 = 0"))) == found
 
 
 def test_odd_rows_take_no_part_and_ties_go_to_the_smaller_id(spark):
