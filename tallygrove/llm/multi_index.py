@@ -181,11 +181,13 @@ def _verify(residents: pa.Table, visitors: pa.Table, threshold: float, dimension
         guests = guests + len(living)
         # Vectors of one cell visit each other; only one of the two meetings counts.
         linked &= (homes[guests] != homes[hosts[0]]) | (ids[hosts, None] < ids[guests])
-        host, guest = (rows[found] for rows, found in zip((hosts, guests), np.nonzero(linked)))
-        if len(host):
-            np.add.at(links, place[host], copies[guest])
-            np.add.at(links, place[guest], copies[host])
-            roots = local_roots(len(nodes), roots[place[host]], roots[place[guest]])[roots]
+        if linked.any():
+            links[place[hosts]] += linked @ copies[guests]
+            links[place[guests]] += copies[hosts] @ linked
+            # In a crowd, nearly all links join vectors that are connected already.
+            ends = roots[place[hosts]], roots[place[guests]]
+            host, guest = np.nonzero(linked & (ends[0][:, None] != ends[1]))
+            roots = local_roots(len(nodes), ends[0][host], ends[1][guest])[roots]
     return pa.table({"node": nodes, "n_links": links, "other": nodes[roots]}).filter(links > 0)
 
 
