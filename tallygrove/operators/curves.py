@@ -8,7 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tallygrove.functions.expressions import literal, over, present, quoted
+from tallygrove.functions.expressions import BEFORE_HERE, UP_TO_HERE, literal, over, present, quoted
 from tallygrove.operators import ordering
 from tallygrove.operators.classification import Label, label_of
 from tallygrove.operators.frames import aggregate, with_expressions
@@ -50,9 +50,12 @@ def score_tallies(
     return tallies if order_by else merge_tallies(tallies, by)
 
 
+def _falling_score(tallies: DataFrame) -> list[str]:
+    return ["0 - score", *(["tie_order"] if "tie_order" in tallies.columns else [])]
+
+
 def _by_falling_score(tallies: DataFrame, by: Sequence[str], amounts: Sequence[str]) -> DataFrame:
-    order = ["0 - score", *(["tie_order"] if "tie_order" in tallies.columns else [])]
-    return ordering.running_totals(tallies, by, order, amounts)
+    return ordering.running_totals(tallies, by, _falling_score(tallies), amounts)
 
 
 def class_balance(tallies: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -77,32 +80,71 @@ def roc_curve(tallies: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def _pairs_within(ranged: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """For each range of scores: its tallies, its won pairs by both tie rules, and its two ends."""
+    so_far = f"sum(positives) {over(keys, _falling_score(ranged), UP_TO_HERE)}"
+    scores = aggregate(
+        with_expressions(ranged, _so_far=so_far),
+        [*keys, "score"],
+        *(f"sum({side}) AS {side}" for side in _SIDES),
+        "max(_so_far) AS _at_least",
+        "sum(DOUBLE(negatives) * _so_far) AS _ordered",
+    )
+    return aggregate(
+        scores,
+        keys,
+        *(f"sum({side}) AS {side}" for side in _SIDES),
+        "sum(_ordered) AS _ordered",
+        "sum(negatives * (_at_least - positives / 2)) AS _grouped",
+        "max(struct(score, positives, negatives)) AS _top",
+        "min(struct(score, positives, negatives)) FILTER (WHERE score IS NOT NULL) AS _bottom",
+    )
+
+
+def _add_pairs_across(ranges: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Count the pairs that each range forms with those before it, from their tallies alone.
+
+    All earlier positives come before a range's negatives. Only a tie that runs on from the
+    bottom of earlier ranges into its top has to count half, and in both directions.
+    """
+    same_bottom = over([*by, "_least"], ["_range"], UP_TO_HERE)
+    run = ", ".join(f"sum(_bottom.{side}) {same_bottom} AS {side}" for side in _SIDES)
+    runs = with_expressions(ranges, _least="_bottom.score")
+    linked = with_expressions(
+        with_expressions(runs, _run=f"struct(_least AS score, {run})"),
+        _tie=f"lag(_run) {over(by, ['_range'])}",
+        _above=f"coalesce(sum(DOUBLE(positives)) {over(by, ['_range'], BEFORE_HERE)}, 0D)",
+    )
+    halves = "_tie.negatives / 2 * _top.positives - _tie.positives / 2 * _top.negatives"
+    return with_expressions(
+        linked,
+        _ordered="_ordered + negatives * _above",
+        _grouped=f"_grouped + negatives * _above + if(_tie.score = _top.score, {halves}, 0D)",
+    )
+
+
 def roc_auc(tallies: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The exact area under the ROC curve, with ``n_positive`` and ``n_negative``.
 
     The area is the share of positive-negative pairs in which the positive scores higher. A
     tied pair counts half in ``auc_grouped``. In ``auc_ordered``, which needs tallies made
     with ``order_by``, it counts if the positive comes first. Both are NULL without pairs.
+
+    The tallies are shuffled once. A large group is cut into ranges of its order, and each range
+    shrinks to one row in the task that sorts it.
     """
-    ranked = _by_falling_score(tallies, by, ["positives"])
-    scores = aggregate(
-        ranked,
-        [*by, "score"],
-        "sum(positives) AS positives",
-        "sum(negatives) AS negatives",
-        "max(positives_so_far) AS _at_least",
-        "sum(DOUBLE(negatives) * positives_so_far) AS _in_order",
-    )
+    ranged = ordering.split_into_ranges(tallies, large_groups(tallies, by), _falling_score(tallies))
+    ranges = _pairs_within(ranged, ordering.window_keys(ranged, by))
+    if ordering.is_split(ranged):
+        ranges = _add_pairs_across(ranges, by)
+    rules = ["ordered", "grouped"] if "tie_order" in tallies.columns else ["grouped"]
     pairs = "DOUBLE(sum(positives)) * sum(negatives)"
-    areas = [f"try_divide(sum(negatives * (_at_least - positives / 2)), {pairs}) AS auc_grouped"]
-    if "tie_order" in tallies.columns:
-        areas.insert(0, f"try_divide(sum(_in_order), {pairs}) AS auc_ordered")
     return aggregate(
-        scores,
+        ranges,
         by,
         "coalesce(sum(positives), 0) AS n_positive",
         "coalesce(sum(negatives), 0) AS n_negative",
-        *areas,
+        *(f"try_divide(sum(_{rule}), {pairs}) AS auc_{rule}" for rule in rules),
     )
 
 
