@@ -76,6 +76,10 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
+    def resolved(self, path: str) -> str:
+        """Where a path of a mount table really lies. A pattern or a missing path stays as it is."""
+        return self._system.resolvePath(self._path(path)).toString() if self.exists(path) else path
+
     def names(self, folder: str) -> list[str]:
         """The names inside a folder; none if it does not exist."""
         path = self._path(folder)
