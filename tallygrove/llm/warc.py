@@ -24,6 +24,7 @@ from tallygrove.operators.frames import aggregate
 from tallygrove.operators.joins import join_lookup, measure
 from tallygrove.settings import task_count
 from tallygrove.validation import require
+from tallygrove.workspace import Files
 
 PAGE_ID_FIELD = "X-Page-ID"
 
@@ -171,12 +172,14 @@ class ArchiveReader:
 
     Each task takes ranges of ``range_bytes``, so the size of a file does not matter. Tasks open
     the files with Arrow, which reaches shared local folders, HDFS, S3 and Google Cloud Storage.
+    A path below a mount point, as in ``viewfs://``, is first resolved to one of those.
     """
 
     def __init__(self, spark: SparkSession, path: str, *, range_bytes: int = 8 << 20):
         require(range_bytes >= 1, "a range needs at least one byte")
         listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-        files = listing.load(str(path)).selectExpr("_metadata.file_path AS path", "length")
+        resolved = Files(spark, str(path)).resolved(str(path))
+        files = listing.load(resolved).selectExpr("_metadata.file_path AS path", "length")
         self._files = measure(files, total="sum(length)", longest="max(length)")
         self._range_bytes = range_bytes
         self._tasks = min(task_count(spark), (self._files.facts["total"] or 0) // range_bytes + 1)

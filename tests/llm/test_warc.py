@@ -89,6 +89,15 @@ def test_small_payloads_may_be_stored_again_and_any_bytes_survive(spark, tmp_pat
     ]
 
 
+def test_archives_behind_a_mount_table_are_read(spark, tmp_path):
+    hadoop = spark.sparkContext._jsc.hadoopConfiguration()
+    hadoop.set("fs.viewfs.mounttable.archive-test.link./crawl", tmp_path.as_uri())
+    folder = "viewfs://archive-test/crawl/out"
+    write_archives(frame(spark, PAGES, [(1, None, "page"), (2, None, "page")]), folder)
+    found = index_pages(ArchiveReader(spark, folder).records())
+    assert records(found) == [indexed(1, "page"), indexed(2, "page", 1)]
+
+
 def test_no_pages_give_no_records(spark, tmp_path):
     write_archives(frame(spark, PAGES, []), str(tmp_path / "out"))
     assert index_pages(ArchiveReader(spark, tmp_path / "out").records()).isEmpty()
