@@ -16,6 +16,9 @@ JOBS = (
     jobs.count_tokens,
     jobs.format_conversations,
     jobs.near_duplicate_documents,
+    jobs.top_inner_products,
+    jobs.cluster_embeddings,
+    jobs.audit_filters,
 )
 
 

@@ -13,15 +13,22 @@ from pyspark.sql import functions as F
 
 from tallygrove.llm.byte_pairs import BytePairCodec, Vocabulary, read_ranks
 from tallygrove.llm.chat import ChatTemplate, events_from_turns, fold_events
+from tallygrove.llm.clustering import Clustering
+from tallygrove.llm.exact_search import ExactIndex
+from tallygrove.llm.filter_audit import FilterAudit
+from tallygrove.llm.fixed_point import LARGEST_LONG
 from tallygrove.llm.jaccard import JaccardJoin
 from tallygrove.llm.language import LanguageModel
 from tallygrove.llm.mixing import Mixture, SourceMixer
 from tallygrove.llm.multi_index import near_duplicate_vectors
 from tallygrove.llm.neighbours import NeighbourIndex
+from tallygrove.llm.signals import text_signals
 from tallygrove.llm.tables import read_corpus
 from tallygrove.llm.token_counts import TokenCounter, Tokenizer
 from tallygrove.llm.toxicity import ToxicityChain
 from tallygrove.llm.warc import ArchiveReader, index_pages, write_archives
+from tallygrove.operators.frames import aggregate
+from tallygrove.operators.joins import join_lookup, measure
 from tallygrove.operators.ordering import number_rows
 from tallygrove.workspace import new_folder
 
@@ -30,6 +37,15 @@ CONTEXT_TOKENS = 2048
 # Sources take these weights in turn, in the order of their names.
 SOURCE_WEIGHTS = (5, 2, 1)
 
+# When a document fails each quality filter: too short, repetitive, shouting, marked up, a copy.
+QUALITY_FILTERS = {
+    "A": "n_words < 100",
+    "B": "100 * n_distinct_words < 80 * n_words",
+    "C": "100 * n_capitals > 10 * n_characters",
+    "D": "has_markup",
+    "E": "is_copy",
+}
+
 
 def _vocabulary_file(name: str) -> Path:
     if "TOKENIZER_DIR" not in os.environ:
@@ -133,3 +149,51 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents whose five-word shingles have a Jaccard similarity of 0.8 or more."""
     documents = read_corpus(spark, data_dir, "documents", spread=True)
     return JaccardJoin(documents).classes().withColumnRenamed("id", "doc_id")
+
+
+def top_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth embedding, find exactly the five with the largest inner product.
+
+    Components are counted in whole steps of 1/256.
+    """
+    embeddings = read_corpus(spark, data_dir, "embeddings")
+    found = ExactIndex.build(embeddings, scale=256).search(embeddings.where("vec_id % 50 = 0"), k=5)
+    return found.withColumnRenamed("neighbour_id", "vec_id")
+
+
+def cluster_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster the 64-dimensional embeddings around eight centroids, and rate each cluster.
+
+    Components are counted in whole steps of 1/1024. A digest stands for each final centroid.
+    """
+    embeddings = read_corpus(spark, data_dir, "embeddings")
+    found = Clustering.fit(embeddings, k=8, dimension=64, scale=1024, rounds=10, seed=3)
+    described = found.clusters().selectExpr(
+        "cluster",
+        "inertia AS cluster_inertia",
+        "sha2(array_join(CAST(centroid AS ARRAY<STRING>), ','), 256) AS centroid_sha256",
+    )
+    clusters = measure(described, inertia=f"coalesce(try_sum(cluster_inertia), {LARGEST_LONG})")
+    return join_lookup(found.assignments, clusters, ["cluster"]).selectExpr(
+        *("id AS vec_id", "cluster", "distance", "cluster_inertia"),
+        f"{clusters.facts['inertia']}L AS inertia",
+        "centroid_sha256",
+    )
+
+
+def audit_filters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count by language what five quality filters remove, in each of their 120 orders.
+
+    Also counts the documents labelled good or toxic that each step loses.
+    """
+    documents = read_corpus(spark, data_dir, "documents", spread=True)
+    labels = read_corpus(spark, data_dir, "labels").selectExpr("doc_id AS id", "quality", "toxic")
+    kinds = aggregate(labels, ["id"], "any(quality = 1) AS good", "any(toxic = 1) AS toxic")
+    with text_signals(documents, F.col("lang")) as signals:
+        audit = FilterAudit.take(
+            signals.join(kinds, "id", "left"),
+            {name: F.expr(fails) for name, fails in QUALITY_FILTERS.items()},
+            F.col("part"),
+            {"good": F.col("good"), "toxic": F.col("toxic")},
+        )
+    return audit.orders(separator="").drop("filter")

@@ -1,5 +1,8 @@
 """Reading corpus tables, and steps on whole tables that the operators share."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,6 +11,7 @@ from tallygrove.operators.frames import free_names
 from tallygrove.settings import session_settings
 from tallygrove.sources.snapshots import StoredTable
 from tallygrove.sources.tables import spread_small
+from tallygrove.workspace import Files, shared_folder
 
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -34,13 +38,25 @@ def digest(*values: Column | str) -> Column:
     return F.struct(F.xxhash64(*values).alias("low"), F.xxhash64(F.lit(1), *values).alias("high"))
 
 
-def staged(rows: DataFrame) -> DataFrame:
-    """Write the rows to the shared folder and read them from there.
+def staged(rows: DataFrame, path: str | None = None) -> DataFrame:
+    """Write the rows to a new path, by default in the shared folder, and read them from there.
 
     Nothing needs the shuffles behind a written table, so Spark is told to release them.
     """
     with session_settings(rows.sparkSession, _RELEASE_SHUFFLES):
-        return StoredTable.write(rows).rows
+        return StoredTable.write(rows, path).rows
+
+
+@contextmanager
+def scratch_table(rows: DataFrame) -> Iterator[DataFrame]:
+    """The rows as a ``staged`` table, which is removed again when the block ends."""
+    parent = f"{shared_folder(rows.sparkSession)}/tallygrove"
+    files = Files(rows.sparkSession, parent)
+    path = files.new_folder(parent)
+    try:
+        yield staged(rows, path)
+    finally:
+        files.remove_own({path})
 
 
 def free_name(rows: DataFrame, stem: str) -> str:

@@ -20,7 +20,7 @@ from tests.support import assert_same_rows, data_dir, deliver, records, run_sql
 def folder(tmp_path_factory) -> str:
     """The small tables, with further copies of some rows under new ids, and one NULL each."""
     root = tmp_path_factory.mktemp("corpus")
-    for name in ("documents", "embeddings", "pages"):
+    for name in ("documents", "embeddings", "pages", "labels"):
         table = pq.read_table(f"{data_dir('sf0.001')}/{name}.parquet")
         longer = table.take([*range(table.num_rows), 3, 3, 8, None])
         ids = pa.array(range(longer.num_rows), pa.int64())
@@ -33,7 +33,14 @@ def texts_in(folder: str) -> list[str]:
 
 
 @pytest.mark.parametrize(
-    "job", [jobs.embedding_near_duplicates, jobs.archive_pages, jobs.near_duplicate_documents]
+    "job",
+    [
+        jobs.embedding_near_duplicates,
+        jobs.archive_pages,
+        jobs.near_duplicate_documents,
+        jobs.top_inner_products,
+        jobs.audit_filters,
+    ],
 )
 def test_a_job_gives_what_its_sql_gives(spark, folder, job):
     assert_same_rows(job(spark, folder).toArrow(), run_sql(equivalent_sql(job), folder))
