@@ -34,6 +34,11 @@ class Measured:
         """Mark rows or columns of this table for broadcasting, if the whole is small enough."""
         return F.broadcast(part) if self.small else part
 
+    @property
+    def hashed(self) -> DataFrame:
+        """The table as the hashed side of a join, so that the other side is never sorted."""
+        return self.frame.hint("broadcast" if self.small else "shuffle_hash")
+
 
 def _bytes(value: str, data_type: T.DataType) -> str:
     match data_type:

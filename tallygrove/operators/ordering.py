@@ -35,7 +35,7 @@ _PAGE_BITS = 9
 _PAGE_CUTS = 2**_PAGE_BITS
 
 # About the square root of the most tasks that a scan can be expected to have.
-_TRIM_POOLS = 512
+TRIM_POOLS = 512
 
 
 def _with_sort_key(tagged: DataFrame, order_by: Sequence[str]) -> DataFrame:
@@ -197,6 +197,6 @@ def last_rows(
     # Up to that size, each task trims its groups before the shuffle. Where so many tasks would
     # still send too much of one group, their leftovers are first trimmed in separate pools.
     if size * task_count(spark) > LARGE_GROUP_ROWS.get(spark):
-        pooled = with_expressions(rows, _pool=f"spark_partition_id() % {_TRIM_POOLS}")
+        pooled = with_expressions(rows, _pool=f"spark_partition_id() % {TRIM_POOLS}")
         rows = _trim(pooled, size, order_by, [*by, "_pool"]).drop("_pool")
     return _trim(rows, size, order_by, by)

@@ -1,6 +1,8 @@
 """Size limits that choose between plans. They affect speed and memory, never results.
 
 Each one is a Spark SQL setting, so it can be changed with ``--conf`` or ``spark.conf.set``.
+Some plans for large inputs take several passes, which a stream allows only batch by batch, so give
+a model that may outgrow a broadcast to a ``StreamTransformer``.
 """
 
 from collections.abc import Iterator, Mapping
@@ -33,9 +35,6 @@ SUBTREE_CELLS = Setting("spark.tallygrove.subtreeCells", 8_000_000)
 # The most features, counted over all nodes, that one split search looks at together.
 SEARCHED_FEATURES = Setting("spark.tallygrove.searchedFeatures", 200_000)
 
-# Into how many buckets a new stream job hashes the keys of its state and its results.
-STATE_BUCKETS = Setting("spark.tallygrove.stateBuckets", 16)
-
 
 def task_count(spark: SparkSession) -> int:
     """How many tasks a shuffle needs to occupy the cluster."""

@@ -16,11 +16,15 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tallygrove.sources.changes import KEY_HASH, in_force
 from tallygrove.workspace import Files, in_parallel, new_folder
 
 # This many parts of a table that hold equally many appends are compacted into one.
 _COMPACTED_PARTS = 16
 
+# Looking up a key reads whole pages, so tables that are sorted by key get small ones.
+_SMALL_PAGES = {"parquet.page.row.count.limit": 1000}
+
 
 @dataclass(frozen=True)
 class StoredTable:
@@ -34,7 +38,7 @@ class StoredTable:
     def write(cls, rows: DataFrame, path: str | None = None) -> "StoredTable":
         """Write the rows to a new folder, by default inside the shared folder."""
         path = path or new_folder(rows.sparkSession, "table")
-        rows.write.parquet(path)
+        rows.write.options(**_SMALL_PAGES if KEY_HASH in rows.columns else {}).parquet(path)
         return cls(rows.sparkSession, (path,), rows.schema)
 
     @cached_property
@@ -72,7 +76,7 @@ class SnapshotFolder:
         """The current rows of a table."""
         if name not in self.tables:
             raise LookupError(f"{self.root} has no table {name!r} yet, only {sorted(self.tables)}")
-        return self.tables[name].rows
+        return in_force(self.tables[name].rows, len(self.tables[name].paths))
 
     def values_at(self, commit_no: int) -> dict:
         """The values as of an earlier commit."""

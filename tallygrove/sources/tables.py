@@ -51,6 +51,10 @@ SCHEMAS = {
         "depth INT, feature STRING, threshold DOUBLE, left_id BIGINT, right_id BIGINT, "
         "class_counts ARRAY<BIGINT>"
     ),
+    "large_forest_nodes": (
+        "node_id BIGINT, tree_no INT, depth INT, feature STRING, threshold DOUBLE, "
+        "left_id BIGINT, right_id BIGINT, class_counts ARRAY<BIGINT>"
+    ),
     "events": "event_id BIGINT, event_type STRING, value DOUBLE",
     "embeddings": "vec_id BIGINT, embedding ARRAY<FLOAT>",
 }

@@ -16,6 +16,7 @@ from tests.support import NAN, arrow_table, deliver
 
 _COLOURS = ["red", "red ", "RED", "", "cr\xe8me", "cre\u0300me", "\uff52", "\U0001f7e6", None]
 _N_CHUNKS = 4
+_TYPICAL = dict(zip(FEATURES, [0.8, 20.0, 20.0, 1.0, 45.0, 3e6]))
 
 
 def _gappy(rng: random.Random, value: float, share: float = 0.06) -> float | None:
@@ -158,7 +159,6 @@ def _moment_states(rng: random.Random) -> list:
 
 
 def _tree_nodes(rng: random.Random) -> list:
-    typical = dict(zip(FEATURES, [0.8, 20.0, 20.0, 1.0, 45.0, 3e6]))
     rows = []
 
     def grow(tree: tuple, n_classes: int, depth: int, limit: int) -> int:
@@ -168,7 +168,7 @@ def _tree_nodes(rng: random.Random) -> list:
         if depth < limit:
             feature = rng.choice(FEATURES)
             children = (grow(tree, n_classes, depth + 1, limit - side) for side in (0, 1))
-            split = [feature, typical[feature], *children]
+            split = [feature, _TYPICAL[feature], *children]
             if depth and rng.random() < 0.15:
                 split[rng.randrange(4)] = None
         counts = [rng.choice([0, 0, 3]) for _ in range(n_classes)]
@@ -183,6 +183,30 @@ def _tree_nodes(rng: random.Random) -> list:
     return rows
 
 
+def _large_forest_nodes(rng: random.Random) -> list:
+    """A bushy tree, a lopsided one and a lone root. Some splits name a child that is missing."""
+    rows = []
+
+    def grow(tree_no: int, depth: int, limits: tuple[int, int]) -> int:
+        place, split = len(rows), [None] * 4
+        rows.append(None)
+        if depth < limits[0]:
+            feature = rng.choice(FEATURES)
+            sides = limits, (min(limits),) * 2
+            children = (grow(tree_no, depth + 1, own) for own in sides)
+            split = [feature, _TYPICAL[feature] + rng.randint(0, 3) / 2, *children]
+            if depth > 1 and rng.random() < 0.15:
+                spoiled = rng.randrange(4)
+                split[spoiled] = -place if spoiled > 1 else None
+        counts = [rng.choice([0, 0, 3, 5]) for _ in range(3)]
+        rows[place] = (2**33 + place, tree_no, depth, *split, counts)
+        return 2**33 + place
+
+    for tree_no, limits in enumerate([(5, 5), (8, 3), (0, 0)]):
+        grow(tree_no, 0, limits)
+    return rows
+
+
 def _events(rng: random.Random) -> list:
     rows = [(n, rng.choice(["a", "a", "A", None]), _gappy(rng, rng.random())) for n in range(80)]
     special = [("a", float("inf")), ("one", 2.0), ("none", None), ("flat", 0.1), ("flat", 0.1)]
@@ -207,6 +231,7 @@ _BUILDERS = {
     "training_logs": _training_logs,
     "moment_states": _moment_states,
     "tree_nodes": _tree_nodes,
+    "large_forest_nodes": _large_forest_nodes,
     "events": _events,
     "embeddings": _embeddings,
 }

@@ -2,6 +2,7 @@
 
 import math
 import os
+from collections import Counter
 from collections.abc import Callable, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
@@ -72,6 +73,14 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_written(folder: Path) -> Counter:
+    """How many rows lie in all files of each table of a job, superseded ones included."""
+    counts = Counter()
+    for path in folder.rglob("part-*.parquet"):
+        counts[path.relative_to(folder).parts[0]] += pq.read_metadata(path).num_rows
+    return counts
+
+
 def run_ahead(request, check: Callable[[str], object]) -> dict[str, Future]:
     """Run a check for the ``name`` of every selected test that uses a fixture, side by side.
 
