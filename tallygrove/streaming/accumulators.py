@@ -5,33 +5,21 @@ state. Results never depend on how the rows were cut into batches or in what ord
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import KW_ONLY, dataclass, field
 
 from pyspark.sql import DataFrame
 
-from tallygrove.functions.expressions import BEFORE_HERE, over, present, quote, quoted
+from tallygrove.functions.expressions import present, quote, quoted
 from tallygrove.operators import classification, curves
 from tallygrove.operators.classification import AVERAGES, Label
 from tallygrove.operators.frames import aggregate, with_expressions
-from tallygrove.operators.histograms import check_bins, has_edge_within, histogram
+from tallygrove.operators.histograms import check_bins, histogram
 from tallygrove.operators.joins import join_on
 from tallygrove.operators.moments import merge_moments, moments, with_spread
 from tallygrove.operators.ordering import last_rows
-from tallygrove.operators.quantiles import (
-    check_quantiles,
-    exact_quantiles,
-    holds_quantile,
-    value_counts,
-)
+from tallygrove.operators.quantiles import check_quantiles, exact_quantiles, value_counts
 from tallygrove.validation import require, require_choice
-from tallygrove.workspace import checkpoint
-
-# The column that names the range of values which a state row or a total belongs to.
-RANGE = "_value_range"
-
-# Gives the state rows of the ranges in a table of groups and ranges.
-RangeReader = Callable[[DataFrame], DataFrame]
 
 
 class Accumulator(ABC):
@@ -57,26 +45,28 @@ class Accumulator(ABC):
         """What a state says."""
 
 
-class RangedAccumulator(Accumulator):
-    """A growing state whose result follows from totals over ranges of the column ``ranged_by``."""
+class WindowAccumulator(Accumulator):
+    """A metric of the ``size`` observations that are last by ``order_by``.
 
-    ranged_by: str
+    The state is that window, with the observations in ``value``. A late row stands where its order
+    puts it. A ``WindowReport`` keeps the windows of a stream in Spark's own state.
+    """
 
-    @abstractmethod
-    def range_totals(self, state: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """One row for each group and range, which together are the ``keys``."""
+    size: int
+    order_by: Sequence[str]
 
     @abstractmethod
-    def merge_totals(
-        self, earlier: DataFrame, added: DataFrame, keys: Sequence[str], read: RangeReader
-    ) -> DataFrame:
-        """The totals after a batch, from those before it and the state that it has added."""
+    def observation(self, rows: DataFrame) -> str:
+        """What a row adds to the window, as a double. A row for which it is NULL is skipped."""
 
-    @abstractmethod
-    def result_from_totals(
-        self, totals: DataFrame, by: Sequence[str], read: RangeReader
-    ) -> DataFrame:
-        """What ``result`` gives for the whole state."""
+    def partial(self, rows: DataFrame, by: Sequence[str]) -> DataFrame:
+        place = f"struct({', '.join(quoted(self.order_by))}) AS place"
+        values = rows.selectExpr(*quoted(by), place, f"{self.observation(rows)} AS value")
+        return self.merge(values, by)
+
+    def merge(self, states: DataFrame, by: Sequence[str]) -> DataFrame:
+        # Missing values rank below all others; they only keep a group without values listed.
+        return last_rows(states, self.size, ["value IS NOT NULL", "place", "value"], by)
 
 
 def check_accumulators(metrics: Mapping[str, Accumulator]) -> None:
@@ -122,12 +112,12 @@ class DistinctCount(Accumulator):
 
 
 @dataclass(frozen=True)
-class Distribution(RangedAccumulator):
+class Distribution(Accumulator):
     """Exact ``quantiles`` with their count ``n_values``, a histogram on ``bins``, or both.
 
     The state counts every distinct value, because the edges of the bins follow the range seen
-    so far and any value may yet become a quantile. A result needs the values of just those ranges
-    that hold a quantile or an edge.
+    so far and any value may yet become a quantile. ``streaming.distributions`` says how little of
+    it a batch reads.
     """
 
     column: str
@@ -136,7 +126,6 @@ class Distribution(RangedAccumulator):
     bins: int | Sequence[float] | None = None
 
     grows = True
-    ranged_by = "value"
 
     def __post_init__(self):
         if self.bins is not None:
@@ -163,45 +152,10 @@ class Distribution(RangedAccumulator):
             parts.append(found.withColumnRenamed("n", "n_values").drop("n_missing"))
         return join_on(*parts, by) if len(parts) == 2 else parts[0]
 
-    def range_totals(self, state: DataFrame, keys: Sequence[str]) -> DataFrame:
-        extremes = "min(value) AS low", "max(value) AS high"
-        return aggregate(state, keys, "sum(weight) AS weight", *extremes)
-
-    def merge_totals(
-        self, earlier: DataFrame, added: DataFrame, keys: Sequence[str], read: RangeReader
-    ) -> DataFrame:
-        extremes = "min(low) AS low", "max(high) AS high"
-        both = earlier.unionByName(self.range_totals(added, keys))
-        return aggregate(both, keys, "sum(weight) AS weight", *extremes)
-
-    def result_from_totals(
-        self, totals: DataFrame, by: Sequence[str], read: RangeReader
-    ) -> DataFrame:
-        n, whole = "sum(if(low IS NULL, 0, weight))", over(by)
-        placed = with_expressions(
-            totals,
-            _before=f"coalesce({n} {over(by, [RANGE], BEFORE_HERE)}, 0)",
-            _overall=f"{n} {whole}",
-            _least=f"min(low) {whole}",
-            _most=f"max(high) {whole}",
-        )
-        reasons = [holds_quantile(self.quantiles.values(), "_before", "weight", "_overall")]
-        if self.bins is not None:
-            reasons.append(has_edge_within(self.bins, "low", "high", ("_least", "_most")))
-        opened = f"(low < high AND ({' OR '.join(reasons)})) IS TRUE"
-        # Any other range counts the same if its values all lie at its two ends.
-        ends = "stack(2, low, weight - 1, high, 1L) AS (value, weight)"
-        closed = placed.where(f"NOT {opened}").selectExpr(*quoted(by), ends)
-        detailed = read(placed.where(opened)).drop(RANGE)
-        return self.result(checkpoint(detailed.unionByName(closed)), by)
-
 
 @dataclass(frozen=True)
-class RecentDistribution(Distribution):
-    """``Distribution`` of only the ``size`` present values that are last by ``order_by``.
-
-    The state is that window. A late row stands where its order puts it.
-    """
+class RecentDistribution(WindowAccumulator, Distribution):
+    """``Distribution`` of only the ``size`` present values that are last by ``order_by``."""
 
     size: int
     order_by: Sequence[str]
@@ -212,18 +166,11 @@ class RecentDistribution(Distribution):
         super().__post_init__()
         require(self.size >= 1, f"the window size must be at least 1, got {self.size}")
 
-    def partial(self, rows: DataFrame, by: Sequence[str]) -> DataFrame:
-        values = rows.selectExpr(
-            *quoted(by),
-            f"struct({', '.join(quoted(self.order_by))}) AS place",
-            f"{present(self.column)} AS value",
-            "1L AS weight",
-        )
-        return self.merge(values, by)
+    def observation(self, rows: DataFrame) -> str:
+        return present(self.column)
 
-    def merge(self, states: DataFrame, by: Sequence[str]) -> DataFrame:
-        # Missing values rank below all others; they only keep a group without values listed.
-        return last_rows(states, self.size, ["value IS NOT NULL", "place"], by)
+    def result(self, state: DataFrame, by: Sequence[str]) -> DataFrame:
+        return super().result(with_expressions(state, weight="1L"), by)
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -274,7 +221,7 @@ class ClassScores(ConfusionMatrix):
 
 
 @dataclass(frozen=True)
-class RollingAccuracy(Accumulator):
+class RollingAccuracy(WindowAccumulator):
     """``rolling_accuracy`` over the ``size`` predictions that are last by ``order_by``."""
 
     size: int
@@ -286,29 +233,21 @@ class RollingAccuracy(Accumulator):
     def __post_init__(self):
         require(self.size >= 1, f"the window size must be at least 1, got {self.size}")
 
-    def partial(self, rows: DataFrame, by: Sequence[str]) -> DataFrame:
-        outcomes = rows.selectExpr(
-            *quoted(by),
-            f"struct({', '.join(quoted(self.order_by))}) AS place",
-            f"{classification.is_correct(rows, self.truth, self.prediction)} AS correct",
-        )
-        return self.merge(outcomes, by)
-
-    def merge(self, states: DataFrame, by: Sequence[str]) -> DataFrame:
-        return last_rows(states, self.size, ["place"], by)
+    def observation(self, rows: DataFrame) -> str:
+        return f"DOUBLE({classification.is_correct(rows, self.truth, self.prediction)})"
 
     def result(self, state: DataFrame, by: Sequence[str]) -> DataFrame:
-        return aggregate(state, by, "coalesce(avg(INT(correct)), 0D) AS rolling_accuracy")
+        return aggregate(state, by, "coalesce(avg(value), 0D) AS rolling_accuracy")
 
 
 @dataclass(frozen=True, kw_only=True)
-class RocAuc(RangedAccumulator):
+class RocAuc(Accumulator):
     """``n_positive``, ``n_negative`` and ``auc``, which is 0 until both sides have appeared.
 
     Tied scores count half, or are ranked by ``order_by``. The exact area needs every distinct
-    score, and ranks again the ranges in which a batch has new ones. With ``bins``, scores from 0
-    to 1 are counted in that many equal steps instead: the state then has a fixed size, and only
-    pairs within one step are taken for ties.
+    score, and a batch adds the pairs that it wins; see ``streaming.won_pairs``. With ``bins``,
+    scores from 0 to 1 are counted in that many equal steps instead: the state then has a fixed
+    size, and only pairs within one step are taken for ties.
     """
 
     order_by: Sequence[str] = ()
@@ -317,8 +256,6 @@ class RocAuc(RangedAccumulator):
     score: str = "score"
     positive: Label = 1
 
-    ranged_by = "score"
-
     def __post_init__(self):
         if self.bins is not None:
             check_bins(self.bins)
@@ -349,21 +286,3 @@ class RocAuc(RangedAccumulator):
         return curves.roc_auc(state, by).selectExpr(
             *quoted(by), "n_positive", "n_negative", f"coalesce({area}, 0D) AS auc"
         )
-
-    def range_totals(self, state: DataFrame, keys: Sequence[str]) -> DataFrame:
-        return self.result(state, keys)
-
-    def merge_totals(
-        self, earlier: DataFrame, added: DataFrame, keys: Sequence[str], read: RangeReader
-    ) -> DataFrame:
-        touched = added.select(quoted(keys)).distinct()
-        return join_on(earlier, touched, keys, "anti").unionByName(self.result(read(touched), keys))
-
-    def result_from_totals(
-        self, totals: DataFrame, by: Sequence[str], read: RangeReader
-    ) -> DataFrame:
-        higher = f"coalesce(sum(n_positive) {over(by, [f'{RANGE} DESC'], BEFORE_HERE)}, 0)"
-        wins = with_expressions(totals, _wins=f"n_negative * ({higher} + auc * n_positive)")
-        counts = (f"coalesce(sum({side}), 0) AS {side}" for side in ("n_positive", "n_negative"))
-        share = "try_divide(sum(_wins), DOUBLE(sum(n_positive)) * sum(n_negative))"
-        return aggregate(wins, by, *counts, f"coalesce({share}, 0D) AS auc")

@@ -2,6 +2,7 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
+from itertools import batched
 from typing import Self
 from urllib.parse import unquote
 
@@ -15,6 +16,9 @@ from tallygrove.sources.snapshots import SnapshotFolder
 from tallygrove.sources.tables import SOURCE_FILE
 from tallygrove.validation import require_columns
 
+# How many files are checked for missing columns at a time.
+_CHECKED_FILES = 1024
+
 
 def _require_stored(columns: DataFrame, paths: Sequence[str]) -> None:
     """Raise ``ValueError`` if any of the Parquet files lacks one of the columns.
@@ -78,12 +82,17 @@ class StreamJob(ABC):
         """Process all that has arrived since the last run, then stop."""
         self.start(stream, availableNow=True).awaitTermination()
         if not self._has_started():
-            self.update(self.spark.createDataFrame([], stream.schema))
+            self._fold_in(self.spark.createDataFrame([], self._prepared(stream).schema))
         return self
 
+    def _prepared(self, stream: DataFrame) -> DataFrame:
+        """The stream whose batches the job takes, made from the one that it was given."""
+        return stream
+
     def _writer(self, stream: DataFrame, handle: Callable[..., None]) -> DataStreamWriter:
         return (
-            stream.writeStream.outputMode(self.output_mode)
+            self._prepared(stream)
+            .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.store.root}/_offsets")
             .foreachBatch(handle)
         )
@@ -111,8 +120,9 @@ class StreamJob(ABC):
         # Under a declared schema, a column that a file lacks reads as NULL throughout.
         blank = " OR ".join(f"count({name}) = 0" for name in quoted(self.required_columns))
         files = aggregate(rows, [SOURCE_FILE], f"{blank} AS blank")
-        suspects = f"collect_list(if(blank, {SOURCE_FILE}, NULL))"
-        n_files, paths = files.selectExpr("count(1)", suspects).first()
-        if paths:
-            _require_stored(rows.select(quoted(self.required_columns)), list(map(unquote, paths)))
+        n_files, n_blank = files.selectExpr("count(1)", "count_if(blank)").first()
+        suspects = files.where("blank").toLocalIterator() if n_blank else ()
+        for some in batched(suspects, _CHECKED_FILES):
+            paths = [unquote(file[SOURCE_FILE]) for file in some]
+            _require_stored(rows.select(quoted(self.required_columns)), paths)
         return n_files > 0

@@ -1,37 +1,50 @@
 """Result tables that are brought up to date after every batch."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import replace
+from functools import partial, reduce
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
-from tallygrove.functions.expressions import literal
-from tallygrove.operators.frames import to_long, union_all, with_expressions
+from tallygrove.functions.expressions import literal, quoted
+from tallygrove.operators.frames import to_long, with_expressions
 from tallygrove.operators.joins import join_on
-from tallygrove.sources.buckets import Buckets
+from tallygrove.sources.keyed import KeyedTable, Keys
 from tallygrove.sources.snapshots import SnapshotFolder
-from tallygrove.streaming.accumulators import Accumulator, check_accumulators
+from tallygrove.streaming.accumulators import Accumulator, WindowAccumulator, check_accumulators
 from tallygrove.streaming.base import StreamJob
-from tallygrove.streaming.states import StoredState
+from tallygrove.streaming.states import stored_state
+from tallygrove.streaming.windows import changed_windows
 from tallygrove.validation import require
 from tallygrove.workspace import checkpoint, in_parallel
 
 
-class _Report(StreamJob):
-    """A job that keeps one table, ``result``."""
+class Report(StreamJob):
+    """A job that keeps the table ``result``, and writes only the groups that a batch changes."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str | SnapshotFolder,
+        by: Sequence[str],
+        required_columns: Sequence[str] = (),
+    ):
+        super().__init__(spark, folder, required_columns)
+        self.by = list(by)
+        self._result = KeyedTable(self.store, "result", by)
 
     def result(self) -> DataFrame:
         """The report as of the last commit. Its files last until two more have been made."""
         return self.store.read("result")
 
 
-class RunningReport(_Report):
+class RunningReport(Report):
     """Keep accumulators for each group of ``by``, and upsert their results after each batch.
 
     The results stand side by side, or, if ``stacked``, below each other with their name in a
     column ``metric``. With ``features``, those columns are turned into rows of ``feature`` and
-    ``value`` first, and ``feature`` joins the groups. States and results are hashed into buckets
-    by group, and a batch leaves those that it does not touch as they are.
+    ``value`` first, and ``feature`` joins the groups. The states are tables of the job's folder.
     """
 
     def __init__(
@@ -48,52 +61,103 @@ class RunningReport(_Report):
         require(bool(metrics), "a report needs at least one metric")
         several_rows = sum(bool(metric.result_keys) for metric in metrics.values())
         require(stacked or several_rows <= 1, "only one metric may give several rows per group")
-        super().__init__(spark, folder, required_columns=features)
+        super().__init__(spark, folder, [*by, "feature"] if features else by, features)
         self.metrics, self.features, self.stacked = metrics, features, stacked
-        self.by = [*by, "feature"] if features else list(by)
-        self._buckets = Buckets(self.store, self.by)
-        self._states = [StoredState(self._buckets, *named) for named in metrics.items()]
+        self._states = {n: stored_state(self.store, n, metrics[n], self.by) for n in metrics}
 
     def reset(self) -> None:
         """Start all metrics from nothing. A stream goes on with the rows it has not yet read."""
         with self.store.transaction():
-            for state in self._states:
-                state.clear()
-            if "result" in self.store.tables:
-                self.store.tables["result"] = replace(self.store.tables["result"], paths=())
+            for table in (*self._states.values(), self._result):
+                table.clear()
 
     def _apply(self, rows: DataFrame) -> None:
-        if self.features:
-            rows = to_long(rows, self.features, [c for c in rows.columns if c not in self.features])
-        touched = self._buckets.touched_by(rows)
-        results = in_parallel(self.spark, lambda state: state.add(rows, touched), self._states)
-        self._buckets.upsert("result", touched, self._report(dict(zip(self.metrics, results))))
+        self._result.upsert(self._report(self._results(rows)))
+
+    def _by_feature(self, rows: DataFrame) -> DataFrame:
+        if not self.features:
+            return rows
+        return to_long(rows, self.features, [c for c in rows.columns if c not in self.features])
+
+    def _results(self, rows: DataFrame) -> dict[str, DataFrame]:
+        """Add a batch to the states. Returns what each now says about the groups of the batch."""
+        rows = self._by_feature(rows)
+        touched, states = Keys(rows, self.by), self._states.values()
+        results = in_parallel(self.spark, lambda state: state.add(rows, touched), states)
+        return dict(zip(self._states, results))
 
     def _report(self, results: Mapping[str, DataFrame]) -> DataFrame:
         if self.stacked:
             named = (with_expressions(rows, metric=literal(name)) for name, rows in results.items())
-            return union_all(named)
+            return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), named)
         # A metric with several rows per group goes first, and the others repeat beside it.
-        first, *others = sorted(results, key=lambda name: not self.metrics[name].result_keys)
+        first, *others = sorted(self.metrics, key=lambda name: not self.metrics[name].result_keys)
         report = results[first]
         for name in others:
             report = join_on(report, results[name], self.by, "left")
         return report
 
 
-class AggregateReport(_Report):
-    """Upsert the changed rows of a streaming aggregation, whose state Spark keeps itself."""
+class _StateInSpark(StreamJob):
+    """A job whose stream has a stateful operator, and brings it the rows that have changed."""
 
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, folder: str | SnapshotFolder, by: Sequence[str]):
-        super().__init__(spark, folder)
-        self.by = by
-
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         # Spark advances its state only if the batch is computed in full, on a replay too.
         super().process_batch(checkpoint(batch), batch_id)
 
+
+class WindowReport(_StateInSpark, RunningReport):
+    """A ``RunningReport`` on a stream, whose windows of latest rows live in Spark's keyed state.
+
+    A batch loads and saves only the windows of its own groups, however many others there are.
+    Metrics without a window keep their tables, and both kinds are published in one commit.
+    """
+
+    def __init__(self, *arguments, **options):
+        super().__init__(*arguments, **options)
+        self._windows = {n: m for n, m in self.metrics.items() if isinstance(m, WindowAccumulator)}
+        require(bool(self._windows), "a window report needs a metric with a window")
+        self._states = {n: state for n, state in self._states.items() if n not in self._windows}
+        self._query: StreamingQuery | None = None
+
+    def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
+        self._query = super().start(stream, **trigger)
+        return self._query
+
+    def update(self, rows: DataFrame) -> Self:
+        raise TypeError("only a stream reaches Spark's state; give tables to a RunningReport")
+
+    def reset(self) -> None:
+        require(not (self._query and self._query.isActive), "stop the stream before a reset")
+        with self.store.transaction():
+            super().reset()
+            self.store.values["generation"] = self.store.values.get("generation", 0) + 1
+
+    def _prepared(self, stream: DataFrame) -> DataFrame:
+        """The changed windows as structs, and beside them the rows if anything else needs those."""
+        generation = self.store.values.get("generation", 0)
+        windows = changed_windows(self._by_feature(stream), self._windows, self.by, generation)
+        changes = windows.selectExpr("struct(*) AS _window")
+        if self._states or self.features:
+            return changes.unionByName(stream, allowMissingColumns=True)
+        return changes
+
+    def _accepts(self, rows: DataFrame) -> bool:
+        return super()._accepts(rows.where("_window IS NULL") if self.features else rows)
+
+    def _results(self, rows: DataFrame) -> dict[str, DataFrame]:
+        results = super()._results(rows.where("_window IS NULL").drop("_window"))
+        for name, metric in self._windows.items():
+            windows = rows.select("_window.*").where(f"_metric = {literal(name)}")
+            values = windows.selectExpr(*quoted(self.by), "explode_outer(_values) AS value")
+            results[name] = metric.result(values, self.by)
+        return results
+
+
+class AggregateReport(_StateInSpark, Report):
+    """Upsert the changed rows of a streaming aggregation, whose state Spark keeps itself."""
+
     def _apply(self, rows: DataFrame) -> None:
-        buckets = Buckets(self.store, self.by)
-        buckets.upsert("result", buckets.touched_by(rows), rows)
+        self._result.upsert(rows)

@@ -1,94 +1,50 @@
-"""The stored state of an accumulator, laid out so that a batch pays only for what it touches.
+"""The stored state of an accumulator, laid out so that a batch pays only for what it touches."""
 
-A state of bounded size is merged bucket by bucket. One that grows with the data is appended to,
-and never rewritten for a batch. If its rows fall into ranges of values, totals are kept for each
-range, and only the few ranges that a result needs in detail are read again.
-"""
-
-from functools import reduce
-from operator import or_
+from collections.abc import Sequence
+from typing import Protocol
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from tallygrove.functions.expressions import leading_bits, quote, quoted
-from tallygrove.operators.frames import with_expressions
-from tallygrove.operators.joins import Measured, join_lookup, join_on, measure
-from tallygrove.sources.buckets import Buckets
-from tallygrove.streaming.accumulators import RANGE, Accumulator, RangedAccumulator
-
-# A range holds the values that agree in this many leading bits.
-_RANGE_BITS = 8
 
-# The most ranges that are named to the Parquet reader, so that it can skip the others' pages.
-_PUSHED_RANGES = 128
+from tallygrove.sources.keyed import KeyedTable, Keys
+from tallygrove.sources.snapshots import SnapshotFolder
+from tallygrove.streaming.accumulators import Accumulator, Distribution, RocAuc
+from tallygrove.streaming.distributions import RunningDistribution
+from tallygrove.streaming.won_pairs import WonPairs
 
 
-class StoredState:
-    """The tables ``state_<name>`` and, for ranges, ``ranges_<name>`` of a store."""
+class StoredState(Protocol):
+    """What a job needs of a state. Changes take effect at the store's next commit."""
 
-    def __init__(self, buckets: Buckets, name: str, metric: Accumulator):
-        self._buckets, self._store, self._metric = buckets, buckets.store, metric
-        self._by, self._range_keys = buckets.keys, [*buckets.keys, RANGE]
-        self._state, self._ranges = f"state_{name}", f"ranges_{name}"
+    def add(self, rows: DataFrame, touched: Keys) -> DataFrame:
+        """Add a batch, and return the new result of the groups that it touches."""
 
     def clear(self) -> None:
-        for table in (self._state, self._ranges):
-            self._store.tables.pop(table, None)
-
-    def add(self, rows: DataFrame, touched: Measured) -> DataFrame:
-        """Add a batch at the next commit, and return the new result of the groups it touches."""
-        metric, by, buckets = self._metric, self._by, touched.facts["buckets"]
-        added, first = metric.partial(rows, by), self._state not in self._store.tables
-        if metric.grows and isinstance(metric, RangedAccumulator):
-            self._add_to_ranges(added, buckets, first)
-            totals = self._only(self._buckets.read(self._ranges, buckets), touched)
-            return metric.result_from_totals(totals, by, self._read_ranges)
-        if metric.grows:
-            self._store.append(self._state, added, lambda parts: metric.merge(parts, by))
-            state = self._store.read(self._state)
-        else:
-            if not first:
-                added = metric.merge(self._buckets.with_stored(self._state, buckets, added), by)
-            self._buckets.replace(self._state, buckets, added)
-            state = self._buckets.read(self._state, buckets)
-        return metric.result(state if first else self._only(state, touched), by)
+        """Start from nothing."""
 
-    def _only(self, rows: DataFrame, touched: Measured) -> DataFrame:
-        return join_lookup(rows, touched, self._by, "semi") if self._by else rows
 
-    def _with_place(self, rows: DataFrame) -> DataFrame:
-        cell = f"xxhash64({', '.join(quoted(self._range_keys))})"
-        return with_expressions(rows, _bucket=self._buckets.number, _cell=cell)
+class MergedState:
+    """The table ``state_<name>``. A bounded state is upserted, and a growing one appended to."""
 
-    def _arranged(self, state: DataFrame) -> DataFrame:
-        """State rows with their range, sorted so that each range fills few pages of a file."""
-        ranges = {RANGE: leading_bits(quote(self._metric.ranged_by), _RANGE_BITS)}
-        placed = self._with_place(with_expressions(state, **ranges))
-        return placed.sortWithinPartitions("_bucket", "_cell")
+    def __init__(self, store: SnapshotFolder, name: str, metric: Accumulator, by: Sequence[str]):
+        self._metric, self._by, self._table = metric, by, KeyedTable(store, f"state_{name}", by)
 
-    def _add_to_ranges(self, added: DataFrame, buckets: list[int], first: bool) -> None:
-        metric, keys = self._metric, self._range_keys
-
-        def compact(parts: DataFrame) -> DataFrame:
-            return self._arranged(metric.merge(parts.select(quoted(added.columns)), self._by))
-
-        part = self._store.append(self._state, self._arranged(added), compact).rows
-        if first:
-            totals = metric.range_totals(part, keys)
-        else:
-            earlier = self._buckets.read(self._ranges, buckets)
-            totals = metric.merge_totals(earlier, part, keys, self._read_ranges)
-        self._buckets.replace(self._ranges, buckets, totals)
+    def clear(self) -> None:
+        self._table.clear()
 
-    def _read_ranges(self, ranges: DataFrame) -> DataFrame:
-        """The state rows of some ranges of some groups."""
-        keys = self._range_keys
-        placed = self._with_place(ranges.select(quoted(keys)))
-        wanted = measure(placed, buckets="collect_set(_bucket)")
-        pushed = F.col("_bucket").isin(wanted.facts["buckets"])
-        if 0 < wanted.facts["rows"] <= _PUSHED_RANGES:
-            places = wanted.frame.select("_bucket", "_cell").collect()
-            pushed = reduce(or_, (F.expr(f"_bucket = {b} AND _cell = {c}L") for b, c in places))
-        state = self._store.read(self._state).where(pushed).drop("_bucket", "_cell")
-        return join_on(state, wanted.hint(wanted.frame.select(quoted(keys))), keys, "semi")
+    def add(self, rows: DataFrame, touched: Keys) -> DataFrame:
+        metric, by, table = self._metric, self._by, self._table
+        state, first = metric.partial(rows, by), not table.stored
+        if metric.grows:
+            added = table.append(state, lambda parts: metric.merge(parts, by))
+            return metric.result(added if first else table.lookup(touched), by)
+        if not first:
+            state = metric.merge(table.with_stored(touched, state), by)
+        return metric.result(table.upsert(state, touched), by)
+
+
+def stored_state(
+    store: SnapshotFolder, name: str, metric: Accumulator, by: Sequence[str]
+) -> StoredState:
+    """The state that suits a metric. A subclass may compute anything, so it gets the plain one."""
+    special = {RocAuc: WonPairs, Distribution: RunningDistribution} if metric.grows else {}
+    return special.get(type(metric), MergedState)(store, name, metric, by)
