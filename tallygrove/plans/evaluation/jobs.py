@@ -7,7 +7,7 @@ from tallygrove.operators.classification import AVERAGES, SCORES
 from tallygrove.operators.frames import with_expressions
 from tallygrove.plans.common import SEED, output_folder, publish
 from tallygrove.sources.tables import read_table
-from tallygrove.streaming.ledgers import PredictionAudit
+from tallygrove.streaming.audit import PredictionAudit
 
 _MODEL = ["model_id"]
 _REGRESSOR = ["regressor_id"]
@@ -97,5 +97,5 @@ def prediction_audit(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Keep each prediction beside its latest truth and flag mismatches. A rerun merges news."""
     logged = _predictions(spark, data_dir).selectExpr("prediction_id", *_MODEL, "y_true", "y_pred")
     audit = PredictionAudit(spark, output_folder(spark, out_dir))
-    # Labels that come first wait for their predictions, so a first run writes the audit once.
-    return audit.update(read_table(spark, data_dir, "late_labels")).add_predictions(logged).result()
+    audit.add_predictions(logged).update(read_table(spark, data_dir, "late_labels"))
+    return audit.result()

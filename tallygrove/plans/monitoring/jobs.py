@@ -22,8 +22,10 @@ from tallygrove.streaming.accumulators import (
     RecentDistribution,
     RocAuc,
     RollingAccuracy,
+    WindowAccumulator,
 )
-from tallygrove.streaming.reports import AggregateReport, RunningReport
+from tallygrove.streaming.monitor import LateLabelMonitor, predictions_and_labels
+from tallygrove.streaming.reports import AggregateReport, RunningReport, WindowReport
 
 _MODEL = ["model_id"]
 _SOURCE_FEATURE = ["source_id", "feature"]
@@ -33,8 +35,9 @@ def _report(
     stream: DataFrame, out_dir: str | None, metrics: dict[str, Accumulator], **options
 ) -> DataFrame:
     spark = stream.sparkSession
-    report = RunningReport(spark, output_folder(spark, out_dir), metrics, **options)
-    return report.run(stream).result()
+    windowed = any(isinstance(metric, WindowAccumulator) for metric in metrics.values())
+    kind = WindowReport if windowed else RunningReport
+    return kind(spark, output_folder(spark, out_dir), metrics, **options).run(stream).result()
 
 
 def _source_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,6 +137,22 @@ def stream_model_monitor(
     )
 
 
+def stream_monitor_late_labels(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Each classifier's metrics by its latest truths, from the streams of predictions and labels.
+
+    Labels whose prediction has not arrived are listed in the table ``unmatched_labels``.
+    """
+    columns = [*_MODEL, "prediction_id", "y_true", "y_pred"]
+    predictions = stream_columns(spark, data_dir, "predictions", *columns)
+    both = predictions_and_labels(predictions, stream_table(spark, data_dir, "late_labels"))
+    monitor = LateLabelMonitor(spark, output_folder(spark, out_dir), _MODEL, window=100).run(both)
+    return monitor.result().select(
+        *_MODEL, "n", "n_relabelled", "n_judged", "accuracy", "rolling_accuracy", "macro_f1"
+    )
+
+
 def stream_auc(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each classifier's exact running area under the ROC curve; earlier predictions win ties."""
     columns = [*_MODEL, "prediction_id", "y_true", "score"]

@@ -7,12 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tallygrove.functions.expressions import quoted
 from tallygrove.operators.frames import with_expressions
 from tallygrove.operators.moments import merge_moments, with_spread
-from tallygrove.operators.ordering import last_rows
-from tallygrove.sources.buckets import Buckets
 from tallygrove.streaming.base import StreamJob
 
-_FLAGS = {"relabelled": "label_id IS NOT NULL", "mismatch": "coalesce(truth != y_pred, true)"}
-
 
 class MomentLedger(StreamJob):
     """Pool the states ``(n, mean, m2)`` that workers deliver, each ``state_id`` once."""
@@ -34,65 +30,3 @@ class MomentLedger(StreamJob):
         if "merged" in self.store.tables:
             states = states.unionByName(self.store.read("merged"))
         self.store.put("merged", merge_moments(states, self.by))
-
-
-class PredictionAudit(StreamJob):
-    """Predictions beside their truth, which late or corrected labels can change.
-
-    Predictions have ``prediction_id``, ``y_true``, ``y_pred`` and any other columns. Labels are
-    the batches of this job, with ``prediction_id``, ``labelled_at``, ``label_id`` and ``y_true``.
-    The latest label wins, even one that withdraws the truth. Labels for predictions that are not
-    known yet wait in ``unmatched_labels``, and are applied if those predictions turn up. Both
-    tables are hashed into buckets, and a delivery rewrites only those that it touches.
-    """
-
-    _LABEL = ("prediction_id", "labelled_at", "label_id", "y_true")
-
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder, required_columns=self._LABEL)
-        self._buckets = Buckets(self.store, ["prediction_id"])
-
-    def add_predictions(self, predictions: DataFrame) -> "PredictionAudit":
-        """Enter predictions with the truth they came with. Copies count once."""
-        buckets = self._buckets.numbers_of(predictions)
-        fresh = predictions.withColumnRenamed("y_true", "truth").distinct()
-        fresh = with_expressions(fresh, labelled_at="NULL::TIMESTAMP_NTZ", label_id="NULL::BIGINT")
-        with self.store.transaction():
-            if "audit" in self.store.tables:
-                known = self._buckets.read("audit", buckets).drop(*_FLAGS)
-                fresh = known.unionByName(fresh.join(known, "prediction_id", "anti"))
-            if "unmatched_labels" in self.store.tables:
-                self._merge(buckets, fresh, self._buckets.read("unmatched_labels", buckets))
-            else:
-                self._buckets.replace("audit", buckets, with_expressions(fresh, **_FLAGS))
-        return self
-
-    def result(self) -> DataFrame:
-        """The predictions with their current ``truth``, ``relabelled`` and ``mismatch``."""
-        return self.store.read("audit").drop("labelled_at", "label_id")
-
-    def unmatched_labels(self) -> DataFrame:
-        """The labels that match no prediction."""
-        return self.store.read("unmatched_labels")
-
-    def _apply(self, rows: DataFrame) -> None:
-        buckets = self._buckets.numbers_of(rows)
-        arrived = with_expressions(rows, labelled_at="labelled_at::TIMESTAMP_NTZ")
-        labels = self._buckets.with_stored("unmatched_labels", buckets, arrived[[*self._LABEL]])
-        if "audit" in self.store.tables:
-            self._merge(buckets, self._buckets.read("audit", buckets), labels)
-        else:
-            self._buckets.replace("unmatched_labels", buckets, labels.distinct())
-
-    def _merge(self, buckets: list[int], audit: DataFrame, labels: DataFrame) -> None:
-        """Write some buckets anew, applying each label that is later than the one in force."""
-        latest = last_rows(labels, 1, ["labelled_at", "label_id"], ["prediction_id"])
-        offered = latest.selectExpr("prediction_id", "struct(*) AS _new")
-        later = "struct(_new.labelled_at, _new.label_id) > struct(labelled_at, label_id)"
-        wins = f"_new IS NOT NULL AND (label_id IS NULL OR {later})"
-        fields = {"truth": "y_true", "labelled_at": "labelled_at", "label_id": "label_id"}
-        changes = {name: f"if({wins}, _new.{field}, {name})" for name, field in fields.items()}
-        corrected = with_expressions(audit.join(offered, "prediction_id", "left"), **changes)
-        self._buckets.replace("audit", buckets, with_expressions(corrected.drop("_new"), **_FLAGS))
-        unmatched = labels.join(self._buckets.read("audit", buckets), "prediction_id", "anti")
-        self._buckets.replace("unmatched_labels", buckets, unmatched.distinct())
