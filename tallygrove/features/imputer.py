@@ -1,12 +1,13 @@
 """Filling of missing values."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from tallygrove.features.history import History
+from tallygrove.features.running_fills import MedianBrackets, ModeLeads
 from tallygrove.features.scalers import States, column_states, merge_states
 from tallygrove.features.stages import FittedStep, IncrementalStep
 from tallygrove.functions.expressions import literal, present
@@ -17,18 +18,26 @@ from tallygrove.validation import require, require_choice, require_numeric
 
 STRATEGIES = ("mean", "median", "most_frequent", "constant")
 
-# The value counts of this many chunks are kept apart before they are added up.
+# The value counts of this many chunks are added up into one part, which then stays as it is.
 _UNMERGED_CHUNKS = 16
 
 _Summary = States | StoredTable | None
 
 
+def _merge_last(counts: StoredTable, n_parts: int) -> StoredTable:
+    recent = replace(counts, paths=counts.paths[-n_parts:]).rows
+    merged = StoredTable.write(value_counts(recent, "value", ["feature"], weight="weight"))
+    return merged.after(replace(counts, paths=counts.paths[:-n_parts]))
+
+
 @dataclass(eq=False)
 class Imputer(IncrementalStep):
     """Replace NULL and NaN by a column's mean, exact median or mode, or by ``fill_value``.
 
     The smallest value wins a tie for the mode, and a column without values is filled with 0.
-    To stay exact from chunk to chunk, the median and the mode keep a table of value counts.
+    To stay exact from chunk to chunk, the median and the mode keep a table of value counts. A
+    median rereads it only on leaving a bracket of the values around it, and a mode only looks up
+    values that could overtake it.
     """
 
     columns: Sequence[str]
@@ -48,7 +57,7 @@ class Imputer(IncrementalStep):
     def _fit(self, rows: DataFrame) -> "ImputerModel":
         if not self._counts_values:
             return self.partial_fit(rows)
-        fills = self._fills(to_long(rows, self.columns), weight=None)
+        fills = self._fills(to_long(rows, self.columns))
         return ImputerModel(fills, history=History(summarise=partial(self.summarise, rows)))
 
     def summarise(self, rows: DataFrame) -> _Summary:
@@ -66,21 +75,22 @@ class Imputer(IncrementalStep):
         if self.strategy == "mean":
             states = merge_states(model and model.states, summary)
             return ImputerModel({name: state.mean for name, state in states.items()}, states)
-        counts = summary.after(model and model.history.table())
-        if len(counts.paths) > _UNMERGED_CHUNKS:
-            merged = value_counts(counts.rows, "value", ["feature"], weight="weight")
-            counts = StoredTable.write(merged)
-        return ImputerModel(self._fills(counts.rows, "weight"), history=History(counts))
-
-    def _fills(self, values: DataFrame, weight: str | None) -> dict[str, float]:
+        past = model and model.history.table()
+        follow = MedianBrackets if self.strategy == "median" else ModeLeads
+        running = follow.after(summary, past, model and model.running)
+        counts, unmerged = summary.after(past), 1 + (model.unmerged_chunks if model else 0)
+        if unmerged >= _UNMERGED_CHUNKS:
+            counts, unmerged = _merge_last(counts, unmerged), 0
+        return ImputerModel(self._or_zero(running.fills), None, History(counts), running, unmerged)
+
+    def _fills(self, values: DataFrame) -> dict[str, float]:
         if self.strategy == "median":
-            found = exact_quantiles(
-                values, "value", {"fill": 0.5}, ["feature"], weight=weight, few_groups=True
-            )
+            found = exact_quantiles(values, "value", {"fill": 0.5}, ["feature"], few_groups=True)
         else:
-            found = modes(values, ["value"], ["feature"], weight=weight)
-            found = found.withColumnRenamed("value_mode", "fill")
-        fills = dict(found.selectExpr("feature", "coalesce(fill, 0D)").collect())
+            found = modes(values, ["value"], ["feature"]).withColumnRenamed("value_mode", "fill")
+        return self._or_zero(dict(found.selectExpr("feature", "coalesce(fill, 0D)").collect()))
+
+    def _or_zero(self, fills: Mapping[str, float]) -> dict[str, float]:
         return {name: fills.get(name, 0.0) for name in self.columns}
 
 
@@ -91,6 +101,8 @@ class ImputerModel(FittedStep):
     fills: Mapping[str, float]
     states: States | None = None
     history: History = History()
+    running: MedianBrackets | ModeLeads | None = None
+    unmerged_chunks: int = 0
 
     def _transform(self, rows: DataFrame) -> DataFrame:
         require_numeric(rows, self.fills)
