@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallygrove.features.chain import Chain, ChainModel
 from tallygrove.features.persistence import from_json, to_json
 from tallygrove.features.stages import IncrementalStep, NotFittedError
+from tallygrove.functions.expressions import quoted
 from tallygrove.streaming.base import StreamJob
 from tallygrove.streaming.chunks import Chunk, VersionedJob
 from tallygrove.workspace import in_parallel
@@ -27,7 +28,8 @@ class StreamTransformer(StreamJob):
     """Apply a fitted model to each batch as a table, and append its output exactly once.
 
     Unlike ``append_stream``, this takes models of any size, such as trees that are too large to
-    broadcast, and lets joins with a large vocabulary spread their frequent categories.
+    broadcast, and lets joins with a large vocabulary spread their frequent categories. With
+    ``keep``, only those columns are stored.
     """
 
     def __init__(
@@ -36,16 +38,17 @@ class StreamTransformer(StreamJob):
         folder: str,
         model: Transformer,
         required_columns: Sequence[str] = (),
+        keep: Sequence[str] = (),
     ):
         super().__init__(spark, folder, required_columns)
-        self.model = model
+        self.model, self.keep = model, keep
 
     def output(self) -> DataFrame:
         """All rows so far, as the model has transformed them."""
         return self.store.read("output")
 
     def _apply(self, rows: DataFrame) -> None:
-        self.store.append("output", self.model.transform(rows))
+        self.store.append("output", self.model.transform(rows).select(quoted(self.keep) or "*"))
 
 
 class StreamFitter(StreamJob):

@@ -2,6 +2,12 @@
 
 from tallygrove.trees.classifiers import DecisionTreeClassifier, RandomForestClassifier
 from tallygrove.trees.model import TreeModel
-from tallygrove.trees.saved import SavedModels
+from tallygrove.trees.saved import SavedForest, SavedModels
 
-__all__ = ["DecisionTreeClassifier", "RandomForestClassifier", "SavedModels", "TreeModel"]
+__all__ = [
+    "DecisionTreeClassifier",
+    "RandomForestClassifier",
+    "SavedForest",
+    "SavedModels",
+    "TreeModel",
+]

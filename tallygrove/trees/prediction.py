@@ -15,51 +15,34 @@ The outcome is NULL for a row whose model has no nodes.
 """
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallygrove.functions.impurity import array_total
-from tallygrove.operators.frames import aggregate, union_all, with_expressions
-from tallygrove.operators.joins import join_lookup, measure
+from tallygrove.operators.frames import aggregate, with_expressions
 from tallygrove.settings import BROADCAST_BYTES
+from tallygrove.trees.descent import CHILDREN, NODE_KEY, Splits
+from tallygrove.trees.pieces import TreePieces
 from tallygrove.validation import require
 from tallygrove.workspace import checkpoint
 
-_NODE_KEY = ["_model", "tree_no", "node_id"]
-_SPLIT = ["position", "threshold", "ceiling", "left_id", "right_id"]
-_NODE_COLUMNS = [*_NODE_KEY, "depth", *_SPLIT, "counts"]
+_NODE_COLUMNS = [*NODE_KEY, "depth", "position", "threshold", "ceiling", *CHILDREN, "counts"]
 
 
 @dataclass(frozen=True)
-class _PackedTrees:
-    """Nodes as flat arrays. The roots come first, ordered by model and tree."""
+class _PackedTrees(Splits):
+    """Whole models as flat arrays. The roots come first, ordered by model and tree."""
 
     root_models: np.ndarray
     node_ids: pa.Array
-    positions: np.ndarray
-    thresholds: np.ndarray
-    ceilings: np.ndarray
-    children: np.ndarray
     n_classes: np.ndarray
     shares: np.ndarray
     votes: np.ndarray
 
-    def _descend(self, at: np.ndarray, starts: np.ndarray, values: np.ndarray) -> np.ndarray:
-        """Move each walk from its node to a leaf; its features begin at ``values[start]``."""
-        moving = np.flatnonzero(self.positions.take(at) >= 0)
-        here = at.take(moving)
-        while moving.size:
-            value = values.take(starts.take(moving) + self.positions.take(here))
-            right = (value > self.thresholds.take(here)) & (value <= self.ceilings.take(here))
-            at[moving] = here = self.children.take(2 * here + right)
-            going_on = self.positions.take(here) >= 0
-            moving, here = moving[going_on], here[going_on]
-        return at
-
     def outcomes(self, models: pa.Array, vectors: pa.ListArray) -> pa.StructArray:
         """Walk every row through every tree of its model, all walks in step."""
         n_rows, numbers = len(models), models.fill_null(0).to_numpy()
@@ -68,7 +51,7 @@ class _PackedTrees:
         n_trees[models.is_null().to_numpy(zero_copy_only=False)] = 0
         known, first_walk = n_trees > 0, np.cumsum(n_trees) - n_trees
         row = np.repeat(np.arange(n_rows), n_trees)
-        leaves = self._descend(
+        leaves = self.descend(
             np.arange(row.size) + (first_root - first_walk).take(row),
             vectors.offsets.to_numpy().take(row),
             vectors.values.to_numpy(zero_copy_only=False),
@@ -93,16 +76,6 @@ class _PackedTrees:
 
 def _pack(nodes: pa.Table) -> _PackedTrees:
     nodes = nodes.sort_by([(name, "ascending") for name in ("depth", "_model", "tree_no")])
-
-    def keys(table: pa.Table, id_column: str) -> pd.MultiIndex:
-        return pd.MultiIndex.from_frame(table.select(["_model", "tree_no", id_column]).to_pandas())
-
-    positions = nodes["position"].fill_null(-1).to_numpy()
-    splits, index = nodes.filter(positions >= 0), keys(nodes, "node_id")
-    children = np.zeros((len(nodes), 2), dtype=np.intp)
-    for side, column in enumerate(("left_id", "right_id")):
-        children[positions >= 0, side] = index.get_indexer(keys(splits, column))
-
     lists = nodes["counts"].combine_chunks()
     n_classes = lists.value_lengths().to_numpy()
     used = np.arange(n_classes.max(initial=1)) < n_classes[:, None]
@@ -111,41 +84,18 @@ def _pack(nodes: pa.Table) -> _PackedTrees:
     labelled = counts.any(axis=1)
     weights = np.where(labelled[:, None], counts, used)
     return _PackedTrees(
+        **vars(Splits.of(nodes)),
         root_models=nodes["_model"].to_numpy()[nodes["depth"].to_numpy() == 0],
         node_ids=nodes["node_id"].combine_chunks(),
-        positions=positions,
-        thresholds=nodes["threshold"].fill_null(0).to_numpy(),
-        ceilings=nodes["ceiling"].to_numpy(),
-        children=children.ravel(),
         n_classes=n_classes,
         shares=np.ascontiguousarray((weights / weights.sum(axis=1, keepdims=True)).T),
         votes=np.where(labelled, counts.argmax(axis=1), -1),
     )
 
 
-def _leaves_by_joins(numbered: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Join the walks that are still under way with one level of nodes after another."""
-    roots = aggregate(
-        nodes.where("depth = 0"), ["_model"], "collect_list(struct(tree_no, node_id)) AS roots"
-    )
-    walk = ["_row", "_model", "_values"]
-    walks = join_lookup(numbered.select(walk), roots, ["_model"]).selectExpr(*walk, "inline(roots)")
-    arrived, under_way = [], True
-    while under_way:
-        level = nodes.where(f"depth = {len(arrived)}")
-        step = measure(join_lookup(walks, level, _NODE_KEY), splits="count(position)")
-        arrived.append(step.frame.where("position IS NULL"))
-        right = "_values[position] > threshold AND _values[position] <= ceiling"
-        walks = step.frame.where("position IS NOT NULL").selectExpr(
-            *walk, "tree_no", f"if({right}, right_id, left_id) AS node_id"
-        )
-        under_way = step.facts["splits"] > 0
-    return union_all(arrived)
-
-
-def _by_joins(rows: DataFrame, nodes: DataFrame) -> DataFrame:
+def _by_pieces(rows: DataFrame, pieces: TreePieces) -> DataFrame:
     numbered = checkpoint(with_expressions(rows, _row="monotonically_increasing_id()"))
-    leaves = with_expressions(_leaves_by_joins(numbered, nodes), total=array_total("counts"))
+    leaves = with_expressions(pieces.leaves(numbered), total=array_total("counts"))
     leaf = (
         "struct(tree_no, node_id, "
         "if(total > 0, array_position(counts, array_max(counts)) - 1, -1) AS vote, "
@@ -176,11 +126,15 @@ class TreeWalker:
         # Spark releases the broadcast when this object and the plans that use it are gone.
         self._packed = spark.sparkContext.broadcast(vars(_pack(fetched))) if few else None
 
+    @cached_property
+    def _pieces(self) -> TreePieces:
+        return TreePieces(self._nodes)
+
     def with_outcomes(self, rows: DataFrame) -> DataFrame:
-        """Add ``_outcome``. Nodes that have proved few enough are broadcast, others joined."""
+        """Add ``_outcome``. Nodes that have proved few are broadcast; else the rows go to them."""
         if (packed := self._packed) is None:
             require(not rows.isStreaming, "trees of this size need a StreamTransformer on streams")
-            return _by_joins(rows, self._nodes)
+            return _by_pieces(rows, self._pieces)
         id_type = self._nodes.schema["node_id"].dataType.simpleString()
 
         @F.arrow_udf(f"winner INT, n_votes INT, shares ARRAY<DOUBLE>, leaf_id {id_type}")

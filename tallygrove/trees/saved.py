@@ -11,11 +11,12 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from tallygrove.features.stages import NotFittedError
+from tallygrove.features.stages import FittedStep, NotFittedError
 from tallygrove.functions.expressions import constant, literal, present
 from tallygrove.operators.classification import label_of
 from tallygrove.operators.frames import aggregate, with_expressions
 from tallygrove.operators.joins import Measured, measure, with_each
+from tallygrove.sources.snapshots import StoredTable
 from tallygrove.trees.prediction import TreeWalker
 from tallygrove.validation import require, require_numeric
 
@@ -88,7 +89,8 @@ class SavedModels:
         return cls(nodes, found.features, found.label_columns, found.n_classes)
 
     @cached_property
-    def _walker(self) -> TreeWalker:
+    def walker(self) -> TreeWalker:
+        """The nodes, ready for rows ``with_values``."""
         nodes = with_expressions(
             self.nodes.withColumn("_features", constant(list(self.features), "ARRAY<STRING>")),
             _model="saved_model_id",
@@ -110,6 +112,12 @@ class SavedModels:
         class_ids = "explode(sequence(0L, size(class_counts) - 1)) AS class_id"
         return self.nodes.where("depth = 0").selectExpr("saved_model_id", class_ids).distinct()
 
+    def with_values(self, rows: DataFrame) -> DataFrame:
+        """Add the models' features as the array ``_values``."""
+        require_numeric(rows, self.features)
+        values = f"CAST(array({', '.join(map(present, self.features))}) AS ARRAY<DOUBLE>)"
+        return with_expressions(rows, _values=values)
+
     def predict(self, rows: DataFrame) -> DataFrame:
         """Predict every row with every model.
 
@@ -118,9 +126,7 @@ class SavedModels:
         Without votes a tree predicts -1 and a forest 0. If the rows have the models' label
         columns, ``label`` holds each model's own.
         """
-        require_numeric(rows, self.features)
-        values = f"CAST(array({', '.join(map(present, self.features))}) AS ARRAY<DOUBLE>)"
-        inputs = with_each(with_expressions(rows, _values=values), self._models)
+        inputs = with_each(self.with_values(rows), self._models)
         undecided = "_outcome.n_votes = 0 AND _kind = 'tree'"
         outputs = {
             "saved_model_id": "_model",
@@ -132,5 +138,52 @@ class SavedModels:
         if set(self.label_columns) <= set(rows.columns):
             cases = (f"WHEN {literal(c)} THEN {label_of(rows, c)}" for c in self.label_columns)
             outputs["label"] = f"CASE _label_column {' '.join(cases)} END"
-        predicted = with_expressions(self._walker.with_outcomes(inputs), **outputs)
+        predicted = with_expressions(self.walker.with_outcomes(inputs), **outputs)
         return predicted.drop("_model", "_kind", "_label_column", "_values", "_outcome")
+
+
+def _close_pruned_splits(nodes: DataFrame) -> DataFrame:
+    """Turn each split that names a child which is not in the table into a leaf."""
+    children = nodes.where(_IS_SPLIT).selectExpr("node_id", "stack(2, left_id, right_id) AS child")
+    lacking = children.join(nodes.selectExpr("node_id AS child"), "child", "anti")
+    pruned = lacking.selectExpr("node_id", "true AS _pruned").distinct()
+    marked = nodes.join(pruned, "node_id", "left")
+    return with_expressions(marked, feature="if(_pruned, NULL, feature)").drop("_pruned")
+
+
+@dataclass(eq=False)
+class SavedForest(FittedStep):
+    """One saved forest of any size as a Spark ML model. Create it with ``from_nodes``.
+
+    ``transform`` adds ``prediction``, the majority vote with the lowest class on ties; its
+    ``n_votes``; and its ``probability``, the mean share in the leaves reached.
+    """
+
+    table: StoredTable
+    features: Sequence[str]
+    label: str
+    n_classes: int
+
+    @classmethod
+    def from_nodes(cls, nodes: DataFrame, label: str) -> "SavedForest":
+        """Check the nodes of a single forest, which need no id, kind or label column.
+
+        The forest may have been pruned by deleting nodes: a split that lacks a child is a leaf.
+        """
+        model = {"saved_model_id": "0L", "kind": "'forest'", "label_column": literal(label)}
+        table = StoredTable.write(with_expressions(_close_pruned_splits(nodes), **model))
+        checked = SavedModels.load(table.rows)
+        return cls(table, checked.features, label, checked.n_classes)
+
+    @cached_property
+    def _models(self) -> SavedModels:
+        return SavedModels(self.table.rows, self.features, [self.label], self.n_classes)
+
+    def _transform(self, rows: DataFrame) -> DataFrame:
+        inputs = with_expressions(self._models.with_values(rows), _model="0L")
+        return with_expressions(
+            self._models.walker.with_outcomes(inputs),
+            prediction="BIGINT(_outcome.winner)",
+            n_votes="_outcome.n_votes",
+            probability="_outcome.shares[_outcome.winner]",
+        ).drop("_model", "_values", "_outcome")
