@@ -2,6 +2,6 @@
 
 Every job keeps its state and results in one folder and commits them together with the number
 of the micro-batch, so it can be stopped at any moment and resumed without losing or recounting
-a row. There are no watermarks: a row counts however late it is, except that jobs which learn
-chunk by chunk set aside, with a reason, the rows of a chunk that they have already closed.
+a row. There are no watermarks: a row counts however late it is. Jobs that learn chunk by chunk
+reopen their last chunk for it.
 """

@@ -10,46 +10,68 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallygrove.features.persistence import from_json, to_json
 from tallygrove.features.stages import NotFittedError
-from tallygrove.functions.expressions import literal, quote
+from tallygrove.functions.expressions import literal, quote, quoted
 from tallygrove.operators.frames import aggregate, with_expressions
 from tallygrove.sources.snapshots import SnapshotFolder
 from tallygrove.sources.tables import SOURCE_FILE
 from tallygrove.streaming.base import StreamJob
+from tallygrove.streaming.undo import Undo
 from tallygrove.validation import require
 from tallygrove.workspace import cached
 
 # How many chunks are looked up at a time.
 _LISTED_CHUNKS = 256
 
+# A staged row knows the delivery that it belongs to, and the number of the batch that brought it.
+_STAMPS = ("_delivery", "_arrival")
+
 
 @dataclass(frozen=True)
 class Chunk:
-    """One delivery of rows."""
+    """All ``rows`` of a chunk, and those ``added`` by the ``delivery`` that is being processed."""
 
     number: int
     rows: DataFrame
-    size: int
+    added: DataFrame
+    delivery: int
 
 
 class ChunkedJob(StreamJob):
-    """A job that processes whole chunks in rising order, and commits after each.
+    """A job that processes whole chunks in rising order, and commits after each delivery.
 
     A chunk may arrive in any number of files and batches, so its rows wait in the table
     ``waiting`` until it is closed. ``run`` and ``update`` close all that has arrived, unless told
     to leave the highest chunk open; a stream from ``start`` closes a chunk when a higher one
-    begins. Rows that come after their chunk was processed, or without one, go to the table
-    ``quarantine`` with a ``reason``. Without a ``chunk_column``, every batch is one chunk.
+    begins. Without a ``chunk_column``, every batch is one chunk.
+
+    Rows that come after their chunk was processed reopen the last chunk and join it, in a later
+    run too. What that chunk had changed is taken back, and it is processed again as if it had come
+    whole. Without ``reopen`` such rows go to the table ``quarantine`` with a ``reason``, as rows
+    without a chunk always do.
+
+    ``order_column`` names a number or text that rises as rows are produced. The chunk column then
+    numbers deliveries: rows below the highest value of the earlier deliveries are late and join
+    the last chunk first, and only the others form a new one.
     """
 
+    # The tables and values that stay as they are when a chunk is reopened.
+    _lasting = ("revision",)
+
     def __init__(
         self,
         spark: SparkSession,
         folder: str | SnapshotFolder,
         required_columns: Sequence[str] = (),
         chunk_column: str | None = "chunk",
+        *,
+        order_column: str | None = None,
+        reopen: bool = True,
     ):
+        require(reopen or order_column is None, "rows that are late by their order need reopen")
         super().__init__(spark, folder, required_columns)
-        self.chunk_column = chunk_column
+        self.chunk_column, self.order_column, self.reopen = chunk_column, order_column, reopen
+        self._delivery_undo = Undo(self.store, "before_delivery", self._lasting)
+        self._chunk_undo = Undo(self.store, "before_chunk", self._lasting)
 
     @abstractmethod
     def _process(self, chunk: Chunk) -> None:
@@ -57,9 +79,14 @@ class ChunkedJob(StreamJob):
 
     @property
     def last_chunk(self) -> int | None:
-        """The highest chunk that has been processed."""
+        """The highest value of the chunk column that has been processed."""
         return self.store.values.get("last_chunk")
 
+    @property
+    def revision(self) -> int:
+        """How often this job has taken a step back."""
+        return self.store.values.get("revision", 0)
+
     def update(self, rows: DataFrame, *, leave_open: bool = False) -> Self:
         """Take one DataFrame, and process the chunks that are then closed."""
         return super().update(rows).process_waiting(leave_open=leave_open)
@@ -75,47 +102,63 @@ class ChunkedJob(StreamJob):
 
     def process_waiting(self, *, leave_open: bool = False) -> Self:
         """Close and process the waiting chunks, or with ``leave_open`` all but the highest."""
-        if "waiting" not in self.store.tables:
+        store = self.store
+        if "waiting" not in store.tables:
             return self
-        before, closed = self.last_chunk, self.store.read("waiting")
+        closed = staged = self._staged()
         if leave_open:
-            highest = closed.selectExpr(f"max({self._number})").first()[0]
-            closed = closed.where(f"{self._number} < {literal(highest)}")
-        self._process_each(closed)
-        if self.last_chunk != before or not leave_open:
-            with self.store.transaction():
-                waiting = self.store.tables.pop("waiting")
+            highest = staged.selectExpr("max(_delivery)").first()[0]
+            closed = staged.where(f"_delivery < {literal(highest)}")
+        if self._process_each(closed, final=not self.reopen) or not leave_open:
+            with store.transaction():
+                del store.tables["waiting"]
                 if leave_open:
-                    self.store.put("waiting", waiting.rows.where(self._is_new))
-            self.store.remove_replaced()
+                    store.put("waiting", staged.where(self._after("seen")))
+                may_return = f"{self._after('settled')} AND NOT {self._after('seen')}"
+                store.put("last_delivery", staged.where(may_return))
+            store.remove_replaced()
         return self
 
     def reject_waiting(self, chunk: int, reason: str) -> Self:
-        """Move a chunk that cannot be processed to the quarantine. It may be delivered again."""
-        waiting, own = self.store.read("waiting").where(self._is_new), f"{self._number} = {chunk}"
+        """Move what waits for a chunk and cannot be processed to the quarantine.
+
+        Those rows may be delivered again. Late rows wait for the last chunk, whatever their own.
+        """
+        waiting, own = self.store.read("waiting"), f"_delivery = {chunk} AND {self._after('seen')}"
         with self.store.transaction():
             self._quarantine(waiting.where(own), literal(reason))
-            self.store.put("waiting", waiting.where(f"NOT {own}"))
+            self.store.put("waiting", waiting.where(f"NOT ({own})"))
         return self
 
     def backfill(self, table: DataFrame) -> Self:
-        """Process a whole table in place. Called again after a stop, it goes on from there."""
+        """Process a whole table in place. Called again after a stop, it goes on from there.
+
+        Its chunks are final, so late rows for the last of them make a step of their own.
+        """
         require(self.chunk_column is not None, "a backfill needs a chunk column")
         with cached(table):
-            done = table.where(f"NOT {self._is_new}").count()
+            stamped = with_expressions(table, _delivery=quote(self.chunk_column), _arrival="0L")
+            done = stamped.where(f"{self._after('seen')} IS NOT TRUE").count()
             unchanged = done == self.store.values.get("processed_rows", 0)
             require(unchanged, f"the chunks up to {self.last_chunk} have changed, or one is NULL")
             if self._accepts(table):
-                self._process_each(table.drop(SOURCE_FILE))
+                self._process_each(stamped.drop(SOURCE_FILE), final=True)
         return self
 
-    @property
-    def _number(self) -> str:
-        return quote(self.chunk_column)
-
-    @property
-    def _is_new(self) -> str:
-        return f"coalesce({self._number} > {literal(self.last_chunk)}, {self._number} IS NOT NULL)"
+    def _staged(self) -> DataFrame:
+        """The waiting rows, and those of the last delivery, which are kept for reopening it."""
+        waiting = self.store.read("waiting")
+        if "last_delivery" not in self.store.tables:
+            return waiting
+        both = waiting.unionByName(self.store.read("last_delivery"), allowMissingColumns=True)
+        return both.select(quoted(waiting.columns))
+
+    def _after(self, mark: str) -> str:
+        """Whether a staged row comes after the last that was ``seen``, or that is ``settled``."""
+        if (last := self.last_chunk) is None:
+            return "(_delivery IS NOT NULL)"
+        arrival = self.store.values.get(mark, 0)
+        return f"(_delivery > {last} OR _delivery = {last} AND _arrival > {arrival})"
 
     def _has_started(self) -> bool:
         # Nothing can be done with an empty batch, not even the first.
@@ -123,39 +166,100 @@ class ChunkedJob(StreamJob):
 
     def _apply(self, rows: DataFrame) -> None:
         if self.chunk_column is None:
+            number = (self.last_chunk or 0) + 1
             with cached(rows):
-                self._commit(Chunk((self.last_chunk or 0) + 1, rows, rows.count()))
+                self._commit(Chunk(number, rows, rows, number), rows.count(), final=True)
             return
+        arrival = self.store.values["arrivals"] = self.store.values.get("arrivals", 0) + 1
+        number, last = quote(self.chunk_column), literal(self.last_chunk)
+        delivery = f"BIGINT(if({number} <= {last}, {last if self.reopen else 'NULL'}, {number}))"
+        stamped = with_expressions(rows, _delivery=delivery, _arrival=literal(arrival))
         # Sorted files let each chunk be read without the others.
-        arrived = self.store.append("waiting", rows.sortWithinPartitions(self._number)).rows
-        if not (strays := arrived.where(f"NOT {self._is_new}")).isEmpty():
-            self._quarantine(strays, f"if({self._number} IS NULL, 'no_chunk', 'chunk_closed')")
+        arrived = self.store.append("waiting", stamped.sortWithinPartitions("_delivery")).rows
+        if not (strays := arrived.where("_delivery IS NULL")).isEmpty():
+            self._quarantine(strays, f"if({number} IS NULL, 'no_chunk', 'chunk_closed')")
 
     def _quarantine(self, rows: DataFrame, reason: str) -> None:
-        self.store.append("quarantine", with_expressions(rows, reason=reason))
+        self.store.append("quarantine", with_expressions(rows.drop(*_STAMPS), reason=reason))
 
-    def _chunks(self, rows: DataFrame) -> Iterator[Chunk]:
+    def _deliveries(self, staged: DataFrame) -> Iterator[tuple[int, int]]:
+        """The number of each delivery that has new rows, and how many those are."""
         while True:
-            sizes = aggregate(rows.where(self._is_new), [self.chunk_column], "count(1) AS _size")
-            listed = sizes.orderBy(self._number).take(_LISTED_CHUNKS)
-            for number, size in listed:
-                yield Chunk(number, rows.where(f"{self._number} = {number}"), size)
+            sizes = aggregate(staged.where(self._after("seen")), ["_delivery"], "count(1) AS _size")
+            listed = sizes.orderBy("_delivery").take(_LISTED_CHUNKS)
+            yield from listed
             if len(listed) < _LISTED_CHUNKS:
                 return
 
-    def _process_each(self, rows: DataFrame) -> None:
-        for chunk in self._chunks(rows):
-            self._commit(chunk)
+    def _process_each(self, staged: DataFrame, final: bool) -> bool:
+        """Commit one delivery after another. Returns whether there was any."""
+        number = None
+        for number, size in self._deliveries(staged):
+            own = staged.where(f"_delivery = {number}")
+            rows, added = (own.where(self._after(m)).drop(*_STAMPS) for m in ("settled", "seen"))
+            self._commit(Chunk(number, rows, added, number), size, final)
+        return number is not None
 
-    def _commit(self, chunk: Chunk) -> None:
+    def _commit(self, delivery: Chunk, n_added: int, final: bool) -> None:
         with self.store.transaction():
-            self._process(chunk)
-            processed = self.store.values.get("processed_rows", 0) + chunk.size
-            self.store.values.update(last_chunk=chunk.number, processed_rows=processed)
+            values = self.store.values
+            if delivery.number == self.last_chunk:
+                self._take_back(self._delivery_undo)
+            else:
+                values["settled"] = 0
+            with self._delivery_undo.recording():
+                if self.order_column is None:
+                    self._process(delivery)
+                else:
+                    self._process_late_then_new(delivery)
+            values.update(last_chunk=delivery.number, seen=values.get("arrivals", 0))
+            values["processed_rows"] = values.get("processed_rows", 0) + n_added
+            if final:
+                self._settle_delivery()
+
+    def _process_late_then_new(self, delivery: Chunk) -> None:
+        store, order = self.store, quote(self.order_column)
+
+        def extend_open_chunk(condition: str) -> None:
+            store.append("open_chunk", delivery.rows.where(condition))
+            rows, added = store.read("open_chunk"), delivery.added.where(condition)
+            with self._chunk_undo.recording():
+                self._process(Chunk(store.values["open_chunk"], rows, added, delivery.number))
+
+        highest = literal(store.values.get("highest"))
+        late = f"coalesce({order} < {highest}, false)"
+        facts = f"any({late})", f"any(NOT {late})", f"greatest(max({order}), {highest})"
+        has_late, has_new, store.values["highest"] = delivery.rows.selectExpr(*facts).first()
+        if has_late:
+            self._take_back(self._chunk_undo)
+            extend_open_chunk(late)
+        if has_new:
+            store.tables.pop("open_chunk", None)
+            store.values["open_chunk"] = delivery.number
+            extend_open_chunk(f"NOT {late}")
+
+    def _take_back(self, step: Undo) -> None:
+        step.take_back()
+        self.store.values["revision"] = self.revision + 1
+
+    def _settle_delivery(self) -> None:
+        self._delivery_undo.forget()
+        self.store.values["settled"] = self.store.values.get("seen", 0)
+
+    def _settle(self) -> None:
+        """Make all chunks so far final, because of a change that must never be taken back."""
+        self._settle_delivery()
+        self._chunk_undo.forget()
+        self.store.tables.pop("open_chunk", None)
 
 
 class VersionedJob(ChunkedJob):
-    """A chunked job that publishes a model version with the commit of each chunk it learns."""
+    """A chunked job that publishes a model version for each chunk that it learns.
+
+    A chunk that is learned again keeps its version number, and the new model supersedes the old.
+    """
+
+    _lasting = (*ChunkedJob._lasting, "published")
 
     @property
     def n_versions(self) -> int:
@@ -163,7 +267,17 @@ class VersionedJob(ChunkedJob):
         return self.store.values.get("n_versions", 0)
 
     def _publish(self, model: object) -> None:
-        self.store.values.update(n_versions=self.n_versions + 1, latest=to_json(model, self.store))
+        values, commit = self.store.values, self.store.commit_no + 1
+        values.update(n_versions=self.n_versions + 1, latest=to_json(model, self.store))
+        if values.get("published", {}).get("commit") != commit:
+            values["published"] = {"commit": commit, "versions": []}
+        values["published"]["versions"].append([self.n_versions, values["latest"]])
+
+    def _published(self, commit: int) -> Iterator[list]:
+        """The number and description of each model up to a commit, the newest first."""
+        while commit and (found := self.store.values_at(commit).get("published")):
+            yield from reversed(found["versions"])
+            commit = found["commit"] - 1
 
     def _version(self, number: int | None = None) -> object:
         """The model after the chunk with this version number, by default the latest."""
@@ -172,6 +286,14 @@ class VersionedJob(ChunkedJob):
         if number in (None, self.n_versions):
             return from_json(self.store.values["latest"], self.store)
         require(1 <= number <= self.n_versions, f"versions run from 1 to {self.n_versions}")
-        commits, values_at = range(1, self.store.commit_no + 1), self.store.values_at
-        place = bisect_left(commits, number, key=lambda n: values_at(n).get("n_versions", 0))
-        return from_json(values_at(commits[place])["latest"], self.store)
+        # A version can no longer be superseded once there are two after it.
+        commits, values_at = range(1, self.store.commit_no), self.store.values_at
+        place = bisect_left(commits, number + 2, key=lambda n: values_at(n).get("n_versions", 0))
+        described = next(model for own, model in self._published(place + 1) if own == number)
+        return from_json(described, self.store)
+
+    def _versions(self, superseded: bool = False) -> list:
+        """All models, the oldest first, with or without those that were superseded."""
+        published = list(self._published(self.store.commit_no))[::-1]
+        chosen = published if superseded else dict(published).items()
+        return [from_json(model, self.store) for _, model in chosen]

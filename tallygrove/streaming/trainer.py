@@ -8,6 +8,7 @@ from pyspark.ml import Estimator, Transformer
 from pyspark.sql import DataFrame, SparkSession
 
 from tallygrove.features.chain import Chain, ChainModel
+from tallygrove.features.stages import IncrementalStep
 from tallygrove.functions.expressions import literal, quote, quoted
 from tallygrove.operators.classification import accuracy
 from tallygrove.operators.frames import union_all, with_expressions
@@ -24,22 +25,32 @@ from tallygrove.workspace import in_parallel
 class StreamTrainer(VersionedJob):
     """Learn each chunk, refit the named ``classifiers`` on all history, and log how they do.
 
-    Every model predicts a chunk after learning it, so the phase ``fit`` logs training accuracy.
-    With ``test_then_train`` it also predicts the chunk beforehand, in the phase ``score``, and
-    ``serve`` names columns to keep with those ``predictions``. With a ``holdout``, every version
-    is rated on those rows too, which influence no fit. With ``labelled_only``, rows without a
-    label are served, but neither learned nor rated.
+    Every model predicts a chunk after learning it, so the phase ``fit`` logs training accuracy;
+    ``keep`` names columns to store with those ``fitted`` predictions. With ``test_then_train`` it
+    also predicts the chunk beforehand, in the phase ``score``, and ``serve`` names columns to store
+    with those ``predictions``. With a ``holdout``, every version is rated on those rows too, which
+    influence no fit. With ``labelled_only``, rows without a label are served, but neither learned
+    nor rated.
+
+    Late rows reopen the last chunk. They are served by the version before it, and no served
+    prediction is revised. The chunk is then learned again from that version, so models, history
+    and metrics end up as after a single delivery. ``score_chunk``, ``reset`` and ``start_from``
+    make the last chunk final; late rows after them are learned in a step of their own.
 
     ``preparation`` is a chain of steps ahead of the classifiers. With ``history="as_seen"`` it
     learns incrementally, and rows stay as they were prepared on arrival. With ``"raw"`` it is
     refitted on all rows so far, which makes every version equal a batch fit.
 
-    A classifier is any Spark ML estimator that adds ``prediction``. ``classes_column`` names an
-    array in which a chunk declares classes; trees keep them, whether or not they have occurred.
+    A classifier is any Spark ML estimator that adds ``prediction``. One that is an
+    ``IncrementalStep`` gets only the new chunk, as long as the earlier rows stay as they were
+    prepared. ``classes_column`` names an array in which a chunk declares classes; trees keep them,
+    whether or not they have occurred.
     ``metrics`` read the rows with ``prediction``, ``entry_no`` and ``score``, the probability of
     class 1. Further arguments are those of ``ChunkedJob``.
     """
 
+    _lasting = (*VersionedJob._lasting, "log", "predictions")
+
     def __init__(
         self,
         spark: SparkSession,
@@ -52,6 +63,7 @@ class StreamTrainer(VersionedJob):
         metrics: Mapping[str, Accumulator] | None = None,
         test_then_train: bool = False,
         serve: Sequence[str] = (),
+        keep: Sequence[str] = (),
         holdout: DataFrame | None = None,
         labelled_only: bool = False,
         classes_column: str | None = None,
@@ -66,13 +78,18 @@ class StreamTrainer(VersionedJob):
         super().__init__(spark, folder, **options)
         self.classifiers, self.label, self.preparation = classifiers, label, preparation
         self.keeps_raw_rows, self.classes_column = history == "raw", classes_column
-        self.test_then_train, self.serve, self.holdout = test_then_train, serve, holdout
+        self.test_then_train, self.holdout = test_then_train, holdout
+        self.serve, self.keep = serve, keep
         self._is_learned = f"{quote(label)} IS NOT NULL" if labelled_only else None
         self._log = TrainingLog(self.store, label, metrics or {}, track_memory)
 
-    def log(self) -> DataFrame:
+    def log(self, *, superseded: bool = False) -> DataFrame:
         """The entries since the last reset; ``TrainingLog`` describes them."""
-        return self._log.rows()
+        return self._log.rows(superseded)
+
+    def fitted(self) -> DataFrame:
+        """The kept columns, ``model`` and ``prediction``, from just after a row was learned."""
+        return self.store.read("fitted")
 
     def predictions(self) -> DataFrame:
         """The served columns, ``model``, ``model_chunk``, ``prediction`` and ``probability``."""
@@ -83,15 +100,17 @@ class StreamTrainer(VersionedJob):
         found = self._version(version)
         return ChainModel([*found.preparation.steps, (name, found.classifiers[name])])
 
-    def versions(self) -> list[ModelVersion]:
+    def versions(self, *, superseded: bool = False) -> list[ModelVersion]:
         """All that have been published, the oldest first."""
-        return [self._version(number) for number in range(1, self.n_versions + 1)]
+        return self._versions(superseded)
 
-    def nodes(self, name: str) -> DataFrame:
-        """The nodes of all versions of a tree or forest, with a column ``version``."""
+    def nodes(self, name: str, *, superseded: bool = False) -> DataFrame:
+        """The nodes of all versions of a tree or forest, with ``version`` and ``revision``."""
         return union_all(
-            with_expressions(version.classifiers[name].nodes, version=str(version.number))
-            for version in self.versions()
+            each.classifiers[name].nodes.selectExpr(
+                "*", f"{each.number} AS version", f"{each.revision} AS revision"
+            )
+            for each in self.versions(superseded=superseded)
         )
 
     def start_from(self, model: ChainModel, chunk: int) -> Self:
@@ -104,7 +123,7 @@ class StreamTrainer(VersionedJob):
         require(self.last_chunk is None, "only a new trainer can start from a model")
         require(list(self.classifiers) == [name], f"the trainer's only classifier must be {name!r}")
         preparation = ChainModel(steps)
-        as_seen = not (preparation.widens or (steps and self.keeps_raw_rows))
+        as_seen = self._keeps_rows_as_seen(preparation)
         require(as_seen, "the history of a model holds its rows only as they were prepared")
         with self.store.transaction():
             self.store.append("history", classifier.history.table().rows)
@@ -116,20 +135,22 @@ class StreamTrainer(VersionedJob):
         self, rows: DataFrame, chunk: int | None = None, only: Sequence[str] | None = None
     ) -> None:
         """Log how the current models, or ``only`` some, do on rows without learning them."""
-        latest = self._version()
+        latest, scored = self._version(), Chunk(chunk, rows, rows, chunk)
         if self._accepts(rows):
             with self.store.transaction():
-                self._score(latest, only or list(latest.classifiers), rows, chunk)
+                self._settle()
+                self._score(latest, only or list(latest.classifiers), scored)
 
     def reset(self) -> None:
         """Clear the log and the metrics. The models and their history stay."""
         with self.store.transaction():
+            self._settle()
             self._log.clear()
 
     def _process(self, chunk: Chunk) -> None:
         earlier = self._version() if self.n_versions else None
         if earlier and (self.test_then_train or self.serve):
-            self._score(earlier, list(self.classifiers), chunk.rows, chunk.number, self.serve)
+            self._score(earlier, list(self.classifiers), chunk, self.serve)
         if self._is_learned is None or not self._learned(chunk.rows).isEmpty():
             self._learn(chunk, earlier)
 
@@ -137,37 +158,46 @@ class StreamTrainer(VersionedJob):
         return rows.where(self._is_learned) if self._is_learned else rows
 
     def _score(
-        self,
-        version: ModelVersion,
-        names: Sequence[str],
-        rows: DataFrame,
-        chunk: int | None,
-        served: Sequence[str] = (),
+        self, version: ModelVersion, names: Sequence[str], chunk: Chunk, served: Sequence[str] = ()
     ) -> None:
         def predict(name: str) -> DataFrame:
-            predicted = version.predict(name, version.preparation.transform(rows))
             if served:
+                new = version.predict(name, version.preparation.transform(chunk.added), served)
                 answer = "model", f"INT({literal(version.chunk)}) AS model_chunk", "prediction"
-                kept = predicted.selectExpr(*quoted(served), *answer, "probability")
+                kept = new.selectExpr(*quoted(served), *answer, "probability")
                 self.store.append("predictions", kept)
-            return self._learned(predicted)
+            return self._learned(version.predict(name, version.preparation.transform(chunk.rows)))
 
-        self._log.record(Entry(chunk, "score", version, dict.fromkeys(names, 0.0)), predict)
+        place = chunk.number, chunk.delivery, self.revision
+        self._log.record(Entry(*place, "score", version, dict.fromkeys(names, 0.0)), predict)
 
     def _learn(self, chunk: Chunk, earlier: ModelVersion | None) -> None:
         started = time.perf_counter()
         declared = self._declared_classes(chunk.rows)
         preparation, training, newest = self._extend_history(self._learned(chunk.rows), earlier)
+        added = newest if self._keeps_rows_as_seen(preparation) else None
         preparing, models, seconds = time.perf_counter() - started, {}, {}
         for name in self.classifiers:
-            started = time.perf_counter()
-            models[name] = self._fit(name, training, declared, earlier)
+            started, before = time.perf_counter(), earlier and earlier.classifiers.get(name)
+            models[name] = self._fit(name, training, added, declared, before)
             seconds[name] = preparing + time.perf_counter() - started
-        version = ModelVersion(self.n_versions + 1, chunk.number, preparation, models)
-        entry = Entry(chunk.number, "fit", version, seconds, self._rate_holdout(version))
-        self._log.record(entry, lambda name: version.predict(name, newest))
+        number, place = self.n_versions + 1, (chunk.number, chunk.delivery, self.revision)
+        version = ModelVersion(number, chunk.number, preparation, models, self.revision)
+
+        def predict(name: str) -> DataFrame:
+            predicted = version.predict(name, newest, self.keep)
+            if self.keep:
+                kept = predicted.select(*quoted(self.keep), "model", "prediction")
+                self.store.append("fitted", kept)
+            return predicted
+
+        entry = Entry(*place, "fit", version, seconds, self._rate_holdout(version))
+        self._log.record(entry, predict)
         self._publish(version)
 
+    def _keeps_rows_as_seen(self, preparation: ChainModel) -> bool:
+        return not (preparation.widens or (preparation.steps and self.keeps_raw_rows))
+
     def _declared_classes(self, rows: DataFrame) -> list[int]:
         if self.classes_column is None:
             return []
@@ -189,15 +219,26 @@ class StreamTrainer(VersionedJob):
         return preparation, remaining.transform(history), remaining.transform(newest)
 
     def _fit(
-        self, name: str, training: DataFrame, declared: Sequence[int], earlier: ModelVersion | None
+        self,
+        name: str,
+        training: DataFrame,
+        added: DataFrame | None,
+        declared: Sequence[int],
+        before: Transformer | None,
     ) -> Transformer:
+        """``added`` is what ``training`` has gained, unless its earlier rows have changed too."""
         classifier = self.classifiers[name]
-        if not isinstance(classifier, DecisionTreeClassifier):
-            return classifier.fit(training)
-        before = earlier and earlier.classifiers.get(name)
-        known = before.classes if isinstance(before, TreeModel) else ()
-        grown = classifier.grow(training, self.store.new_path(f"nodes_{name}"))
-        return grown.with_classes([*known, *declared])
+        if isinstance(classifier, DecisionTreeClassifier):
+            known = before.classes if isinstance(before, TreeModel) else ()
+            grown = classifier.grow(training, self.store.new_path(f"nodes_{name}"))
+            return grown.with_classes([*known, *declared])
+        if isinstance(classifier, IncrementalStep) and before and added is not None:
+            model = classifier.partial_fit(added, before)
+        else:
+            model = classifier.fit(training)
+        if not isinstance(model, Transformer):
+            raise TypeError(f"the classifier {name!r} cannot predict: fitting it gave {model!r}")
+        return model
 
     def _rate_holdout(self, version: ModelVersion) -> dict[str, float]:
         """The accuracy of each classifier on the holdout."""

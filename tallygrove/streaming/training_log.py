@@ -7,11 +7,13 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
-from tallygrove.functions.expressions import quote, quoted
+from tallygrove.functions.expressions import over, quote, quoted
 from tallygrove.operators.classification import accuracy
 from tallygrove.operators.frames import aggregate, small_frame, union_all, with_expressions
+from tallygrove.sources.keyed import Keys
 from tallygrove.sources.snapshots import SnapshotFolder
 from tallygrove.streaming.accumulators import Accumulator, check_accumulators
+from tallygrove.streaming.states import stored_state
 from tallygrove.streaming.versions import ModelVersion
 from tallygrove.workspace import cached, in_parallel
 
@@ -21,7 +23,7 @@ _SCHEMA = (
     "model STRING, entry_no INT, chunk INT, phase STRING, version INT, chunk_size BIGINT, "
     "rows_seen BIGINT, n_features INT, memory_bytes BIGINT, train_time_sec DOUBLE, "
     "score_time_sec DOUBLE, chunk_accuracy DOUBLE, cumulative_accuracy DOUBLE, "
-    "holdout_accuracy DOUBLE"
+    "holdout_accuracy DOUBLE, delivery INT, revision INT"
 )
 
 _BYTES_PER_NUMBER = 8
@@ -35,6 +37,8 @@ class Entry:
     """
 
     chunk: int | None
+    delivery: int | None
+    revision: int
     phase: str
     version: ModelVersion
     seconds: Mapping[str, float]
@@ -49,6 +53,9 @@ class TrainingLog:
     its own chunk and model, and includes predicting the chunk. ``memory_bytes`` is the size of
     the chunk as a matrix of its features and label, or NULL without ``track_memory``. Each metric
     adds a column of its name: a struct, or an array of structs if it has several rows.
+
+    The log is only appended to. When a ``delivery`` reopens a chunk, its entries are written again
+    under the same numbers and with a higher ``revision``.
     """
 
     def __init__(
@@ -61,19 +68,24 @@ class TrainingLog:
         check_accumulators(metrics)
         self.store, self.label, self.metrics = store, label, metrics
         self.track_memory = track_memory
+        self._states = {name: stored_state(store, name, metrics[name], _MODEL) for name in metrics}
 
     @property
     def n_entries(self) -> int:
         return self.store.values.get("n_entries", 0)
 
-    def rows(self) -> DataFrame:
-        """All entries, as of the last commit."""
-        return self.store.read("log")
+    def rows(self, superseded: bool = False) -> DataFrame:
+        """The entries as of the last commit, with or without those that were written again."""
+        log = self.store.read("log")
+        if superseded or "revision" not in self.store.values:
+            return log
+        latest = with_expressions(log, _last=f"max(revision) {over([*_MODEL, 'entry_no'])}")
+        return latest.where("revision = _last").drop("_last")
 
     def clear(self) -> None:
         """Forget all entries and metric states at the next commit."""
-        for name in self.metrics:
-            self.store.tables.pop(f"metric_{name}", None)
+        for state in self._states.values():
+            state.clear()
         if self.n_entries:
             self.store.put("log", self.rows().limit(0))
         self.store.values.update(n_entries=0, totals={})
@@ -119,16 +131,15 @@ class TrainingLog:
             "chunk_accuracy": found.accuracy,
             "cumulative_accuracy": correct / seen if seen else None,
             "holdout_accuracy": entry.holdout_accuracy.get(model),
+            "delivery": entry.delivery,
+            "revision": entry.revision,
         }
 
     def _measure(self, name: str, predictions: DataFrame) -> DataFrame:
         """Save a metric's new state, and return its column for the log."""
-        metric, table = self.metrics[name], f"metric_{name}"
-        state = metric.partial(predictions, _MODEL)
-        if table in self.store.tables:
-            state = metric.merge(state.unionByName(self.store.read(table)), _MODEL)
-        result = metric.result(self.store.put(table, state).rows, _MODEL)
+        # There are only a few models, so all count as touched.
+        result = self._states[name].add(predictions, Keys(predictions, []))
         fields = f"struct({', '.join(quoted(c for c in result.columns if c not in _MODEL))})"
-        if metric.result_keys:
+        if self.metrics[name].result_keys:
             return aggregate(result, _MODEL, f"sort_array(collect_list({fields})) AS {quote(name)}")
         return result.selectExpr(*_MODEL, f"{fields} AS {quote(name)}")

@@ -1,6 +1,6 @@
 """One version of a stream trainer's models."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Transformer
@@ -27,12 +27,16 @@ def _probabilities(predicted: DataFrame) -> Column:
 
 @dataclass(frozen=True)
 class ModelVersion:
-    """The preparation and the classifiers as they stood after one chunk."""
+    """The preparation and the classifiers as they stood after one chunk.
+
+    Of several versions with one ``number``, that with the highest ``revision`` holds.
+    """
 
     number: int
     chunk: int
     preparation: ChainModel
     classifiers: Mapping[str, Transformer]
+    revision: int = 0
 
     def feature_count(self, name: str) -> int | None:
         """How many features a classifier has, if it says."""
@@ -41,13 +45,16 @@ class ModelVersion:
             return model.features.count
         return getattr(model, "numFeatures", None)
 
-    def predict(self, name: str, prepared: DataFrame) -> DataFrame:
+    def predict(self, name: str, prepared: DataFrame, outputs: Sequence[str] = ()) -> DataFrame:
         """Add a classifier's name as ``model``, ``prediction``, ``probability`` and ``score``.
 
-        The probabilities are a map by class, and the score is that of class 1.
+        The probabilities are a map by class, and the score is that of class 1. Of any further
+        columns that the classifier adds, only the ``outputs`` stay.
         """
         predicted = self.classifiers[name].transform(prepared)
-        columns = dict.fromkeys([*prepared.columns, "prediction", "probability"])
+        if "prediction" not in predicted.columns:
+            raise TypeError(f"the classifier {name!r} cannot predict: it adds no prediction")
+        columns = dict.fromkeys([*prepared.columns, "prediction", "probability", *outputs])
         return with_expressions(
             predicted.withColumn("probability", _probabilities(predicted)).select(quoted(columns)),
             score="if(probability IS NULL, NULL, coalesce(try_element_at(probability, 1L), 0D))",

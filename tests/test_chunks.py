@@ -15,7 +15,7 @@ from tallygrove.streaming.trainer import StreamTrainer
 from tallygrove.trees import DecisionTreeClassifier
 from tallygrove.workspace import in_parallel
 from tests import awkward_tables
-from tests.support import deliver, frame, records
+from tests.support import assert_rows, deliver, frame, records
 
 
 def chunk(number: int) -> pa.Table:
@@ -76,7 +76,7 @@ def test_a_live_stream_closes_a_chunk_when_the_next_begins(spark, tmp_path):
     assert trainer.store.read("waiting").count() == 10
 
 
-def test_rows_of_a_closed_chunk_are_quarantined_and_repeat_no_key(spark, tmp_path):
+def test_rows_of_a_closed_chunk_join_it_and_repeat_no_key(spark, tmp_path):
     place = chunk(1).schema.get_field_index("chunk")
     unnumbered = chunk(4)[:1].set_column(place, "chunk", pa.nulls(1, pa.int32()))
 
@@ -86,15 +86,16 @@ def test_rows_of_a_closed_chunk_are_quarantined_and_repeat_no_key(spark, tmp_pat
             deliver(folder, "samples", pa.concat_tables(parts))
             log = job(spark, str(folder), folder / "out")
         assert log.count() == log.select(key).distinct().count()
-        sizes = {(1, chunk(1).num_rows), (2, 10), (3, chunk(3).num_rows)}
+        sizes = {(number, chunk(number).num_rows) for number in (1, 2, 3)}
         assert set(records(log, "chunk", "chunk_size")) == sizes
+        assert_rows(records(log), records(job(spark, str(folder))))
         set_aside = SnapshotFolder(spark, folder / "out").read("quarantine")
-        late = [("chunk_closed",)] * (chunk(2).num_rows - 10)
-        assert records(set_aside, "reason") == [*late, ("no_chunk",)]
+        assert records(set_aside, "reason") == [("no_chunk",)]
 
     deliver(tmp_path / "stream_score_log", "tree_nodes", awkward_tables.table("tree_nodes"))
     keys = {
         jobs.stream_train_log: ["chunk"],
+        jobs.stream_train_raw_history: ["chunk"],
         jobs.stream_test_then_train: ["chunk", "phase"],
         jobs.stream_score_log: ["chunk", "saved_model_id"],
     }
