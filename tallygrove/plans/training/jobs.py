@@ -1,8 +1,8 @@
 """Trees and forests that learn the sample stream one daily chunk at a time.
 
 Each job commits its history, a model version and its log to ``out_dir`` after every chunk, and on
-a later run learns only what has arrived since. Rows of a chunk that an earlier run has learned go
-to the table ``quarantine``.
+a later run learns only what has arrived since. Late rows reopen the last chunk, which is then
+learned as if it had come whole.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallygrove.features import Chain, Imputer, SparseOneHotEncoder, load_model, save_model
 from tallygrove.features.chain import ChainModel
 from tallygrove.operators.frames import aggregate, small_frame
+from tallygrove.operators.ordering import last_rows
 from tallygrove.operators.sampling import chunks_and_holdout
 from tallygrove.operators.training_logs import run_summaries
 from tallygrove.plans.common import (
@@ -25,20 +26,28 @@ from tallygrove.plans.common import (
     publish,
     stream_columns,
 )
+from tallygrove.plans.training.centroids import NearestCentroid
 from tallygrove.sources.csv_files import CsvExport
 from tallygrove.sources.snapshots import SnapshotFolder
 from tallygrove.sources.tables import FEATURES, read_table
 from tallygrove.streaming.accumulators import ClassScores, RocAuc, RollingAccuracy
+from tallygrove.streaming.preparation import StreamTransformer
 from tallygrove.streaming.scoring import StreamScorer
 from tallygrove.streaming.trainer import StreamTrainer
 from tallygrove.trees import DecisionTreeClassifier, RandomForestClassifier, SavedModels
 from tallygrove.trees.inspection import summarise_trees
+from tallygrove.trees.saved import SavedForest
 
 _TARGET = {"truth": "target", "prediction": "prediction"}
 
 _SERVED = (
     "sample_id BIGINT, class_id BIGINT, model_chunk INT, prediction BIGINT, probability DOUBLE"
 )
+_LEARNINGS = (
+    "delivery INT, chunk INT, chunk_size BIGINT, chunk_accuracy DOUBLE, n_leaves BIGINT, "
+    "cumulative_accuracy DOUBLE"
+)
+_NEAREST = "sample_id BIGINT, chunk INT, grade BIGINT, prediction BIGINT, distance DOUBLE"
 _VERSION_NODES = (
     "version INT, node BIGINT, feature STRING, threshold DOUBLE, fill_value DOUBLE, "
     "n_class_0 BIGINT, n_class_1 BIGINT"
@@ -90,6 +99,49 @@ def stream_train_log(spark: SparkSession, data_dir: str, out_dir: str | None = N
     )
 
 
+def stream_train_late_rows(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Learn deliveries that also bring stragglers of earlier ones, and log every learning.
+
+    Samples below the highest id of the earlier deliveries join the last chunk, which imputer and
+    tree learn again. The rest of a delivery then becomes the next chunk.
+    """
+    tree = DecisionTreeClassifier(FEATURES, "target", max_depth=6)
+    fill = Chain([("impute", Imputer(FEATURES))])
+    trainer = _train(spark, data_dir, out_dir, tree, preparation=fill, order_column="sample_id")
+    nothing = small_frame(spark, [], _LEARNINGS)
+    if not trainer.n_versions:
+        return nothing
+    # A delivery that took several runs was learned in each of them, and the last time counts.
+    log = last_rows(trainer.log(superseded=True), 1, ["revision"], ["delivery", "chunk"])
+    learning, nodes = ["version", "revision"], trainer.nodes("tree", superseded=True)
+    sizes = aggregate(nodes, learning, "count_if(feature IS NULL) AS n_leaves")
+    return log.join(sizes, learning).select(nothing.columns)
+
+
+def stream_train_custom_model(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Train imputer, scaler and a user-written nearest-centroid classifier for the grade.
+
+    Lists every sample as it was predicted just after its chunk had been learned.
+    """
+    trainer = StreamTrainer(
+        spark,
+        output_folder(spark, out_dir),
+        {"centroids": NearestCentroid(FEATURES, "grade")},
+        "grade",
+        preparation=impute_and_scale(),
+        keep=["sample_id", "chunk", "grade", "distance"],
+        required_columns=FEATURES,
+    )
+    stream = stream_columns(spark, data_dir, "samples", "sample_id", "chunk", *FEATURES, "grade")
+    trainer.run(stream.where("grade IS NOT NULL"))
+    nothing = small_frame(spark, [], _NEAREST)
+    return trainer.fitted().select(nothing.columns) if trainer.n_versions else nothing
+
+
 def stream_test_then_train(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -278,6 +330,19 @@ def stream_score_log(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return scorer.log().drop("score_time_sec")
 
 
+def stream_predict_large_model(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Predict the grade of every arriving sample, exactly once, with a saved forest of any size.
+
+    The predictions are appended to the table ``output``.
+    """
+    forest = SavedForest.from_nodes(read_table(spark, data_dir, "large_forest_nodes"), "grade")
+    answer = ["sample_id", "prediction", "n_votes", "probability"]
+    job = StreamTransformer(spark, output_folder(spark, out_dir), forest, forest.features, answer)
+    return job.run(stream_columns(spark, data_dir, "samples", "sample_id", *FEATURES)).output()
+
+
 def holdout_learning_curve(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
