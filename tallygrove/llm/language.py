@@ -7,12 +7,12 @@ further from that centroid than is usual for texts of its length, as junk and un
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallygrove.llm.tables import column, with_fields
@@ -21,6 +21,7 @@ from tallygrove.llm.texts import (
     Letters,
     bound_batches,
     owners_of,
+    per_worker,
     pieces,
     piecewise,
     record,
@@ -28,6 +29,7 @@ from tallygrove.llm.texts import (
 )
 from tallygrove.operators.frames import aggregate
 from tallygrove.operators.joins import join_lookup
+from tallygrove.operators.ordering import last_rows
 from tallygrove.validation import require
 
 UNDETERMINED = "und"
@@ -106,16 +108,14 @@ def _listed_ngrams(texts: pa.Array) -> pa.Array:
 
 def _sample(labelled: DataFrame, size: int, seed: int) -> DataFrame:
     """The n-grams of at most ``size`` distinct texts of each language, chosen by content alone."""
-    totals = labelled.groupBy("lang").agg(F.count("*").alias("total"))
-    drawn = join_lookup(labelled, totals, ["lang"]).withColumn(
-        "draw", F.expr(f"shiftrightunsigned(xxhash64({seed}L, text), 1)")
-    )
-    # Thinning first means that only a few times as many texts as are wanted get sorted.
-    thinned = drawn.where(f"draw / pow(2, 63) * total <= {2 * size} AND text RLIKE '\\\\p{{L}}'")
+    lettered = labelled.where(F.col("text").rlike(r"\p{L}"))
+    drawn = lettered.withColumn("draw", F.expr(f"shiftrightunsigned(xxhash64({seed}L, text), 1)"))
+    # Only the draws are ranked, each once, so no number of copies can crowd a text out.
+    lowest = last_rows(drawn.select("lang", "draw").distinct(), size, ["0 - draw"], ["lang"])
+    limited = join_lookup(drawn, aggregate(lowest, ["lang"], "max(draw) AS last_draw"), ["lang"])
+    chosen = limited.where("draw <= last_draw").dropDuplicates(["lang", "draw"])
     ngrams = piecewise(_listed_ngrams, _COUNTS)("text").alias("ngrams")
-    counted = thinned.dropDuplicates(["lang", "draw"]).select("lang", "draw", ngrams)
-    number = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    return counted.select("lang", number.alias("number"), "ngrams.*").where(f"number <= {size}")
+    return chosen.select("lang", "draw", ngrams).select("lang", "draw", "ngrams.*")
 
 
 def _spherical_kmeans(vectors: list[tuple[np.ndarray, np.ndarray]], count: int) -> np.ndarray:
@@ -136,7 +136,7 @@ def _centroids(sample: DataFrame, idf: np.ndarray, count: int) -> pa.Table:
     """Cluster the sample of each language in a task of its own."""
 
     def cluster(texts: pa.Table) -> pa.Table:
-        ordered = texts.sort_by("number")
+        ordered = texts.sort_by("draw")
         features, counts = (ordered[name].combine_chunks() for name in ("features", "counts"))
         flat = (values.to_numpy() for values in (features.offsets, features.values, counts.values))
         found = list(_spherical_kmeans(_unit_weights(*flat, idf), count).T)
@@ -168,9 +168,11 @@ class LanguageModel:
     ) -> "LanguageModel":
         """Learn from the texts of all rows that have a label, and from nothing else about them.
 
-        Centroids are fitted on at most ``sample_size`` distinct texts of each language. Document
-        frequencies and the usual cosines cover all labelled rows. A language none of whose
-        sampled texts has a letter is not learned.
+        Centroids are fitted on at most ``sample_size`` distinct texts of each language, however
+        often those are repeated. Document frequencies cover all labelled rows, and the usual
+        cosines all of those that are predicted rightly. A language none of whose texts has a
+        letter is not learned, and an empty table teaches none. The model takes 128 KB for each
+        centroid, whatever the size of the corpus.
         """
         require(min(centroids_per_language, sample_size) >= 1, "sizes must be at least 1")
         labelled = documents.select(
@@ -182,6 +184,9 @@ class LanguageModel:
         model = cls(idf, np.ascontiguousarray(matrix.T), tuple(found["lang"].to_pylist()))
         return replace(model, usual=model._usual_cosines(labelled))
 
+    def _in_workers(self) -> Callable[[], "LanguageModel"]:
+        return per_worker(SparkSession.active(), vars(self), lambda fields: LanguageModel(**fields))
+
     def _nearest(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each text's language, its cosine, and the binary logarithm of its length."""
         letters = Letters.of(texts)
@@ -195,13 +200,15 @@ class LanguageModel:
 
     def _usual_cosines(self, labelled: DataFrame) -> dict:
         """For each language, the median cosine at each doubling of the length."""
+        model = self._in_workers()
 
         def nearest(texts: pa.Array) -> pa.Array:
-            languages, scores, sizes = self._nearest(texts)
+            languages, scores, sizes = model()._nearest(texts)
             return record(found=pa.array(languages, pa.string()), score=scores, size=sizes)
 
         outcome = piecewise(nearest, "found STRING, score DOUBLE, size DOUBLE")("text")
-        steps = labelled.select(outcome.alias("outcome")).selectExpr(
+        right = labelled.select("lang", outcome.alias("outcome")).where("outcome.found = lang")
+        steps = right.selectExpr(
             "outcome.found", "rint(outcome.size) AS band", "round(outcome.score, 2) AS score"
         )
         counts = steps.where("band > 0").groupBy("found", "band", "score").count()
@@ -215,7 +222,10 @@ class LanguageModel:
         return usual
 
     def predict(self, documents: DataFrame, text_column: str = "text", **options) -> DataFrame:
-        """Add the fields of ``verdict`` as columns."""
+        """Add the fields of ``verdict`` as columns, in place of any with their names.
+
+        Repeated rows get equal verdicts, and an empty table gives no rows.
+        """
         return with_fields(documents, self.verdict(text_column, **options))
 
     def verdict(self, text_column: str = "text", *, tolerance: float = 0.4) -> Column:
@@ -227,11 +237,12 @@ class LanguageModel:
         language that sorts first.
         """
         require(0 <= tolerance <= 1, "the tolerance must lie between 0 and 1")
+        model = self._in_workers()
 
         def judge(texts: pa.Array) -> pa.Array:
-            languages, scores, sizes = self._nearest(texts)
+            languages, scores, sizes = model()._nearest(texts)
             least = np.full(len(texts), math.inf)
-            for language, curve in self.usual.items():
+            for language, curve in model().usual.items():
                 own = (languages == language) & (sizes > 0)
                 sureness = 1 / (1 + _SHORT_TEXT / 2 ** sizes[own])
                 least[own] = sureness * (1 - tolerance) * np.interp(sizes[own], *curve)

@@ -1,7 +1,9 @@
 """Language identification, by held-out accuracy on invented languages."""
 
+import math
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -74,3 +76,35 @@ def test_without_labelled_texts_everything_is_undetermined(spark, training, mode
     blank = LanguageModel.fit(training.limit(0))
     assert records(blank.predict(texts_frame(spark, ["kami"]))) == [(0, "kami", "und", 0, True)]
     assert model.predict(training.limit(0)).isEmpty()
+
+
+def test_a_language_of_few_texts_with_very_many_copies_is_learned(spark):
+    rng = random.Random(2)
+    greek, latin = ([prose(rng, 40, style) for _ in range(n)] for style, n in [("cc", 5), ("aa", 30)])
+    rows = [(text, "greek") for text in greek] * 400 + [(text, "latin") for text in latin]
+    documents = frame(spark, "text STRING, lang STRING", rows)
+    predicted = LanguageModel.fit(documents, sample_size=10).predict(documents)
+    assert predicted.where("lang_pred != lang OR rejected").isEmpty()
+
+
+def test_scores_are_plain_tf_idf_cosines_and_ties_go_to_the_first_language(spark):
+    rng = random.Random(3)
+    texts = [prose(rng, rng.randrange(1, 60), style) for style in ("aa", "bb") for _ in range(12)]
+    rows = list(zip(texts + texts[12:], "a" * 12 + "c" * 12 + "b" * 12))
+    ngrams = [
+        Counter(f" {text} "[at : at + n] for n in (1, 2, 3) for at in range(len(text) + 3 - n))
+        for text, _ in rows
+    ]
+    features = sorted(set().union(*ngrams) - {" "})
+    tf = np.array([[own[f] and 1 + math.log(own[f]) for f in features] for own in ngrams])
+    vectors = tf * (1 + np.log((1 + len(rows)) / (1 + (tf > 0).sum(axis=0))))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    centroids = vectors.reshape(3, 12, -1).sum(axis=1)
+    cosines = vectors @ centroids.T / np.linalg.norm(centroids, axis=1)
+
+    documents = frame(spark, "text STRING, lang STRING", rows)
+    model = LanguageModel.fit(documents, centroids_per_language=1)
+    found = records(model.predict(texts_frame(spark, texts)), "doc_id", "lang_pred", "score")
+    assert "".join(row[1] for row in found) == "a" * 12 + "b" * 12
+    # The model hashes its n-grams, and a few of them collide.
+    assert [row[2] for row in found] == pytest.approx(cosines.max(axis=1)[:24], abs=0.015)
