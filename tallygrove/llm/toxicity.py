@@ -102,8 +102,8 @@ def _features(texts: pa.Array, shortlist: np.ndarray) -> tuple[SparseMatrix, np.
     return SparseMatrix(shape, rows, columns, np.sqrt(counts / words[rows])), np.column_stack(style)
 
 
-def _shortlist(sample: DataFrame, labels: Sequence[str], size: int) -> np.ndarray:
-    """The terms that go most clearly with any of the labels, by the G-test."""
+def _shortlist(sample: DataFrame, labels: Sequence[str]) -> np.ndarray:
+    """All terms of the sample that go with any of the labels, by the G-test."""
     rates = sample.selectExpr(*(f"avg({label})" for label in labels)).first()
     sums, scores = ["count(1) AS texts"], ["0D", "0D"]
     for label, rate in zip(labels, rates, strict=True):
@@ -119,8 +119,8 @@ def _shortlist(sample: DataFrame, labels: Sequence[str], size: int) -> np.ndarra
     counts = aggregate(listed.selectExpr("explode(terms) AS term", *labels), ["term"], *sums)
     scored = counts.selectExpr("term", f"greatest({', '.join(scores)}) AS evidence")
     # Each fold chooses again from its own rows, so this list is deliberately generous.
-    best = scored.where(f"evidence >= {_LEAST_EVIDENCE / 2}").orderBy(F.desc("evidence"), "term")
-    return best.limit(size).toArrow()["term"].to_numpy()
+    evident = scored.where(f"evidence >= {_LEAST_EVIDENCE / 2}").select("term")
+    return np.sort(evident.toArrow()["term"].to_numpy())
 
 
 def _term_spreads(terms: SparseMatrix, labels: np.ndarray, used: np.ndarray) -> np.ndarray:
@@ -189,15 +189,15 @@ class ToxicityChain:
         text_column: str = "text",
         *,
         sample_size: int = 20_000,
-        max_terms: int = 4096,
         folds: int = 5,
         seed: int = 0,
     ) -> "ToxicityChain":
         """Learn the ``categories``, which are 0/1 columns of ``labels``, in the given order.
 
-        At most ``sample_size`` labelled documents and ``max_terms`` terms are used. Copies of a
-        text count once, and as positive if any of them is. A NULL label leaves the row out of
-        that category only. A category without any labels predicts one half, and flags nothing.
+        At most ``sample_size`` labelled documents are used, with every term for which they give
+        evidence. Copies of a text count once, and as positive if any of them is. A NULL label
+        leaves the row out of that category only. A category without any labels, as from an empty
+        table, predicts one half and flags nothing. No other column is read.
         """
         require(len(categories) == len(set(categories)) > 0, "name some distinct categories")
         require(folds >= 2, "out-of-fold predictions need at least two folds")
@@ -205,7 +205,7 @@ class ToxicityChain:
         drawn = labelled_sample(documents, labels, *columns, sample_size=sample_size, seed=seed)
         sample = staged(drawn)
         names = [name for name in sample.columns if name.startswith("label_")]
-        shortlist = _shortlist(sample, names, max_terms)
+        shortlist = _shortlist(sample, names)
         table, terms, dense = _training_matrix(sample, names, shortlist)
         fold_of_row = np.arange(table.num_rows) % folds
         links, held_out = [], {}
@@ -223,7 +223,10 @@ class ToxicityChain:
         return cls(tuple(categories), shortlist, tuple(links), held_out)
 
     def predict(self, documents: DataFrame, text_column: str = "text", **options) -> DataFrame:
-        """Add the fields of ``verdict`` as columns."""
+        """Add the fields of ``verdict`` as columns, in place of any with their names.
+
+        Repeated rows get equal verdicts, and an empty table gives no rows.
+        """
         return with_fields(documents, self.verdict(text_column, **options))
 
     def verdict(self, text_column: str = "text", *, threshold: float = 0.5) -> Column:

@@ -1,6 +1,9 @@
 """The chain of toxicity classifiers, by held-out accuracy. Its rude words are made up."""
 
 import random
+import re
+from collections import Counter
+from itertools import pairwise, product
 
 import numpy as np
 import pytest
@@ -93,3 +96,61 @@ def test_the_fitted_weights_are_where_the_gradient_vanishes():
     weights = LinearModel.fit(sparse, matrix[:, 4:], labels, used, spreads).weights
     gradient = (used * (sigmoid(matrix @ weights) - labels)) @ matrix + weights / spreads**2
     assert np.abs(gradient).max() < 0.1 < weights[0]
+
+
+def test_thousands_of_junk_terms_crowd_out_no_rude_one(spark):
+    rng = random.Random(4)
+    junk = " ".join(map("".join, product("bcdfghjlpqvwxz", repeat=3)))
+    extras = [junk] * 30 + ["zork"] * 12 + [""] * 100
+    rows = [
+        (n, " ".join([*words(rng, 15), extra]), extra == junk, extra == "zork")
+        for n, extra in enumerate(extras)
+    ]
+    documents = frame(spark, "doc_id BIGINT, text STRING, junk BOOLEAN, toxic BOOLEAN", rows)
+    chain = ToxicityChain.fit(documents, documents, ["junk", "toxic"])
+    assert len(chain.shortlist) > 5000
+    assert chain.predict(documents).where("is_toxic != toxic").isEmpty()
+
+
+def plain_features(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    counts, style = [], []
+    for text in texts:
+        own = [f"{word} " for word in re.findall("[a-z]+", text.lower())]
+        stems = (word[:n] for word in own for n in range(3, min(len(word), 9)))
+        counts.append({term: n / len(own) for term, n in Counter([*own, *stems]).items()})
+        symbols, repeats = text.count("!"), sum(a == b for a, b in pairwise(own))
+        size = len("".join(own)) + symbols
+        style.append([1, sum(map(str.isupper, text)) / size, symbols / size, repeats / len(own)])
+    terms = sorted(set().union(*counts))
+    return np.sqrt([[own.get(term, 0) for term in terms] for own in counts]), np.array(style)
+
+
+def plain_link(terms: np.ndarray, dense: np.ndarray, y: np.ndarray, used: np.ndarray) -> np.ndarray:
+    """Every row's probability from a fit on the used ones, by Newton's method on dense matrices."""
+    totals = np.array([[np.sum(used & (y == side))] for side in (1, 0)])
+    seen = np.array([(terms[used & (y == side)] > 0).sum(axis=0) for side in (1, 0)])
+    expected = np.maximum(seen.sum(axis=0), 1) * totals / totals.sum()
+    evident = (seen * np.log(np.maximum(seen, 1) / expected)).sum(axis=0) >= 7
+    odds = np.maximum(np.subtract(*np.log((seen + 0.5) / (totals + 1))), 0)
+    x = np.hstack([(10 * odds * terms)[:, evident], 5 * dense])
+    weights = np.zeros(x.shape[1])
+    for _ in range(60):
+        p = sigmoid(x @ weights)
+        curvature = x.T * (used * p * (1 - p)) @ x + np.eye(len(weights))
+        weights -= np.linalg.solve(curvature, x.T @ (used * (p - y)) + weights) / 2
+    return sigmoid(x @ weights)
+
+
+def test_the_chain_equals_a_plain_one_on_dense_matrices(spark):
+    documents = rude_documents(spark, 5, 120)
+    sample = records(labelled_sample(documents, documents, CATEGORIES))
+    _, texts, *labels = map(list, zip(*sample))
+    (terms, dense), folds, expected = plain_features(texts), np.arange(len(texts)) % 5, []
+    for y in map(np.array, labels):
+        expected.append(plain_link(terms, dense, y, folds >= 0))
+        unseen = np.choose(folds, [plain_link(terms, dense, y, folds != n) for n in range(5)])
+        dense = np.column_stack([dense, unseen])
+    chain = ToxicityChain.fit(documents, documents, CATEGORIES)
+    scores = (f"{name}_score" for name in CATEGORIES)
+    found = records(chain.predict(texts_frame(spark, texts)), "doc_id", *scores)
+    assert np.array(found)[:, 1:].T == pytest.approx(np.array(expected), abs=0.005)
