@@ -82,6 +82,8 @@ def write_archives(
 ) -> None:
     """Write a WARC 1.1 record for every row into a new folder; payloads are text or binary.
 
+    No other column is read, and an empty table gives an archive without records.
+
     Among equal payloads of at least ``revisit_from_bytes``, the page with the least id is a
     response and the others are revisits of it. Rows that tie for that place are all responses,
     and a row without an id comes last. A NULL payload is empty, and a NULL URL or id is left out

@@ -15,7 +15,6 @@ _CONTENT_LENGTH = re.compile(rb"\r\nContent-Length:[ \t]*(\d{1,18})[ \t]*\r\n",
 _FOLDED = re.compile(r"\r\n[ \t]+")
 
 _MAGIC_BYTES = 10
-_LONGEST_HEADER = 1 << 20
 _READ_BYTES = 1 << 14
 
 
@@ -43,6 +42,11 @@ def _frame(head: bytes) -> tuple[int, int] | None:
     return length and (start, start + int(length[1]))
 
 
+def _may_be_header(head: bytes) -> bool:
+    """Whether more bytes could still complete a record header, of any length."""
+    return len(head) < _MAGIC_BYTES or bool(_VERSION_LINE.match(head)) and BLANK_LINE not in head
+
+
 def _parse(data: bytes) -> Record:
     start, end = _frame(data)
     lines = _FOLDED.sub(" ", data[:start].decode(errors="replace")).split("\r\n")
@@ -71,8 +75,10 @@ class ArchiveRange:
         return self._file.read_at(length, offset)
 
     def _plain_end(self, offset: int) -> int | None:
-        frame = _frame(self._read(offset, _READ_BYTES))
-        frame = frame or _frame(self._read(offset, _LONGEST_HEADER))
+        head = self._read(offset, _READ_BYTES)
+        while BLANK_LINE not in head and offset + len(head) < self._size:
+            head = self._read(offset, 4 * len(head))
+        frame = _frame(head)
         if frame and self._read(offset + frame[1], len(BLANK_LINE)) == BLANK_LINE:
             return offset + frame[1] + len(BLANK_LINE)
         return None
@@ -88,8 +94,8 @@ class ArchiveRange:
             except zlib.error:
                 return b"", None
             frame = frame or _frame(data)
-            longest = frame[1] + len(BLANK_LINE) if frame else _LONGEST_HEADER
-            if not chunk or len(data) > longest:
+            hopeful = len(data) <= frame[1] + len(BLANK_LINE) if frame else _may_be_header(data)
+            if not (chunk and hopeful):
                 return b"", None
         whole = frame and data[frame[1] :] == BLANK_LINE
         return bytes(data), offset - len(inflater.unused_data) if whole else None

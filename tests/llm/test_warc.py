@@ -101,3 +101,11 @@ def test_archives_behind_a_mount_table_are_read(spark, tmp_path):
 def test_no_pages_give_no_records(spark, tmp_path):
     write_archives(frame(spark, PAGES, []), str(tmp_path / "out"))
     assert index_pages(ArchiveReader(spark, tmp_path / "out").records()).isEmpty()
+
+
+@pytest.mark.parametrize("compress", [bytes, gzip.compress])
+def test_a_header_may_have_any_length(spark, tmp_path, compress):
+    name = random.Random(0).randbytes(600_000).hex()
+    (tmp_path / "long.warc").write_bytes(compress(record(name, b"x")) + compress(record("a", b"y")))
+    found = ArchiveReader(spark, tmp_path, range_bytes=300_000).records()
+    assert records(found, "payload", "fields.name") == [(b"x", name), (b"y", "a")]
