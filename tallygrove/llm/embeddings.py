@@ -14,21 +14,22 @@ _USABLE = (
 )
 
 
-def checked_vectors(
-    rows: DataFrame, id_column: str, vector_column: str, dimension: int | None = None
-) -> tuple[DataFrame, int]:
-    """``id`` and ``vector`` for every row, and the dimension, by default the commonest one.
+def checked_vectors(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
+    """``id`` and ``vector`` for every row.
 
-    The vector is NULL unless it has a direction: that many finite components, not all zero.
+    The vector is NULL unless it has a direction: finite components that are not all zero.
     """
     named = rows.select(
         column(id_column).cast("long").alias("id"), column(vector_column).alias("vector")
     )
-    if dimension is None:
-        lengths = named.where(_USABLE).agg(F.mode(F.size("vector"), deterministic=True))
-        dimension = lengths.first()[0] or 1
-    usable = f"size(vector) = {dimension} AND {_USABLE}"
-    return with_expressions(named, vector=f"if({usable}, vector, NULL)"), dimension
+    return with_expressions(named, vector=f"if({_USABLE}, vector, NULL)")
+
+
+def by_dimension(checked: DataFrame) -> dict[int, DataFrame]:
+    """The usable rows of each length, the commonest first. Cosines exist only within a length."""
+    lengths = checked.dropna(subset="vector").groupBy(F.size("vector").alias("length")).count()
+    listed = sorted(lengths.collect(), key=lambda row: (-row["count"], row.length))
+    return {length: checked.where(F.array_size("vector") == length) for length, _ in listed}
 
 
 def unit_rows(vectors: pa.Array | pa.ChunkedArray, dimension: int) -> np.ndarray:

@@ -28,10 +28,10 @@ from tallygrove.llm.districts import (
     routes,
     tile_size,
 )
-from tallygrove.llm.embeddings import checked_vectors, sample_rows, unit_rows
+from tallygrove.llm.embeddings import by_dimension, checked_vectors, sample_rows, unit_rows
 from tallygrove.llm.tables import digest, staged
 from tallygrove.llm.texts import offsets_of, owners_of, piecewise
-from tallygrove.operators.frames import aggregate, with_expressions
+from tallygrove.operators.frames import aggregate, union_all, with_expressions
 from tallygrove.operators.joins import Measured, join_lookup, measure
 from tallygrove.validation import require
 
@@ -258,6 +258,13 @@ def _findings(
     return verified.unionByName(_core_findings(core))
 
 
+def _distinct_vectors(keyed: DataFrame) -> DataFrame:
+    """One numbered ``node`` for each ``digest``, with its ``copies`` and their ``first_id``."""
+    facts = "first(vector) AS vector", "count(1) AS copies", "min(id) AS first_id"
+    merged = aggregate(keyed, ["digest"], *facts)
+    return staged(merged.withColumn("node", F.monotonically_increasing_id()))
+
+
 def near_duplicate_vectors(
     rows: DataFrame,
     id_column: str = "vec_id",
@@ -279,37 +286,37 @@ def near_duplicate_vectors(
     rarely, equal ones never, and a target of 1 visits every cell. A task holds about ``tile_rows``
     residents and as many visitors, by default four million components of each.
 
-    A vector that is NULL, zero, not finite or not of the commonest length links with nothing.
-    Repeated rows link with each other and get the same result. A row without an id takes part,
-    but never names a component that has a row with one.
+    Vectors are compared with those of their own length. One that is NULL, zero or not finite links
+    with nothing. Repeated rows link with each other and get the same result. A row without an id
+    takes part, but never names a component that has a row with one. No other column is read, and
+    an empty table gives no rows.
     """
     require(0 < threshold < 1, "the threshold must lie between 0 and 1")
     require(0 < target_recall <= 1, "the target recall must be above 0 and at most 1")
-    checked, dimension = checked_vectors(rows, id_column, vector_column)
+
+    def link(dimension: int, vectors: DataFrame) -> DataFrame:
+        nodes = _distinct_vectors(vectors)
+        drawn = sample_rows(nodes.select("vector"), sample_size, seed)
+        sample = unit_rows(drawn["vector"], dimension)
+        count, tile = nodes.count(), tile_size(dimension, tile_rows)
+        index = MultiIndex.fit(sample, count / cell_rows, threshold, target_recall, seed)
+        zoning = Zoning.fit(index, count / district_size(tile))
+
+        route = piecewise(lambda values: zoning.routes(unit_rows(values, dimension)), ROUTE)
+        named = nodes.selectExpr("node AS id", "copies", "vector")
+        located = staged(named.withColumn("route", route("vector")))
+        findings = staged(_findings(located, zoning.width, threshold, dimension, tile))
+        labels = connected_components(findings.select("node", "other"))
+        degrees = findings.groupBy("node").agg(F.sum("n_links").alias("found"))
+        return name_components(nodes.drop("vector").join(degrees, "node", "left"), labels)
+
+    checked = checked_vectors(rows, id_column, vector_column)
     keyed = checked.withColumn("digest", F.when(F.col("vector").isNotNull(), digest("vector")))
-    merged = aggregate(
-        keyed.where("vector IS NOT NULL"),
-        ["digest"],
-        "first(vector) AS vector",
-        "count(1) AS copies",
-        "min(id) AS first_id",
-    )
-    nodes = staged(merged.withColumn("node", F.monotonically_increasing_id()))
-    sample = unit_rows(sample_rows(nodes.select("vector"), sample_size, seed)["vector"], dimension)
-    if len(sample) == 0:
+    outcomes = [link(*own) for own in by_dimension(keyed).items()]
+    if not outcomes:
         return checked.selectExpr("id", "0L AS n_links", "id AS component_id", "true AS kept")
-    count, tile_rows = nodes.count(), tile_size(dimension, tile_rows)
-    index = MultiIndex.fit(sample, count / cell_rows, threshold, target_recall, seed)
-    zoning = Zoning.fit(index, count / district_size(tile_rows))
-
-    route = piecewise(lambda values: zoning.routes(unit_rows(values, dimension)), ROUTE)("vector")
-    located = staged(nodes.selectExpr("node AS id", "copies", "vector").withColumn("route", route))
-    findings = staged(_findings(located, zoning.width, threshold, dimension, tile_rows))
-    labels = connected_components(findings.select("node", "other"))
-    degrees = findings.groupBy("node").agg(F.sum("n_links").alias("found"))
-    outcomes = name_components(nodes.drop("vector").join(degrees, "node", "left"), labels)
     return (
-        keyed.join(outcomes, "digest", "left")
+        keyed.join(union_all(outcomes), "digest", "left")
         .selectExpr(
             "id",
             "coalesce(copies - 1, 0) + coalesce(found, 0) AS n_links",

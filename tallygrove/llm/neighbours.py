@@ -13,7 +13,7 @@ other rows, and small on vectors without any structure.
 
 import math
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -30,9 +30,10 @@ from tallygrove.llm.districts import (
     routes,
     tile_size,
 )
-from tallygrove.llm.embeddings import checked_vectors, sample_rows, unit_rows
+from tallygrove.llm.embeddings import by_dimension, checked_vectors, sample_rows, unit_rows
 from tallygrove.llm.tables import digest, staged
 from tallygrove.llm.texts import piecewise
+from tallygrove.operators.frames import union_all
 from tallygrove.validation import require
 
 _FOUND = "query_id BIGINT, id BIGINT, score DOUBLE"
@@ -195,7 +196,10 @@ def _fewest_probes(
 
 @dataclass(frozen=True)
 class NeighbourIndex:
-    """``size`` vectors and their hash tables. ``recall`` was measured on a sample at ``probes``."""
+    """``size`` vectors and their hash tables. ``recall`` was measured on a sample at ``probes``.
+
+    These are the vectors of the commonest length. Each rarer length has an index in ``others``.
+    """
 
     vectors: DataFrame
     size: int
@@ -203,6 +207,7 @@ class NeighbourIndex:
     k: int
     probes: int
     recall: float
+    others: tuple["NeighbourIndex", ...] = ()
 
     @classmethod
     def build(
@@ -221,24 +226,29 @@ class NeighbourIndex:
         """Index all rows for searches of ``k`` neighbours, in buckets of about ``bucket_rows``.
 
         Recall is measured on at most ``sample_size`` rows against all. Rows without an id, and
-        vectors that are NULL, zero, not finite or not of the commonest length, take no part.
-        A repeated row counts once.
+        vectors that are NULL, zero or not finite, take no part. A repeated row counts once. No
+        other column is read, and an empty table gives an index that finds nothing.
         """
         require(k >= 1 and tables >= 1, "k and tables must be at least 1")
         require(0 < target_recall <= 1, "the target recall must be above 0 and at most 1")
-        checked, dimension = checked_vectors(rows, id_column, vector_column)
-        # Ties go to the smaller id, so only k + 1 copies of a vector can ever be an answer.
-        keyed = checked.dropna().withColumn("digest", digest("vector"))
-        copy_number = F.dense_rank().over(Window.partitionBy("digest").orderBy("id"))
-        answers = keyed.withColumn("copy", copy_number).where(f"copy <= {k + 1}")
-        vectors = staged(answers.dropDuplicates(["digest", "id"]).select("id", "vector"))
-        size = vectors.count()
-        bits = round(math.log2(max(size / bucket_rows, _LEAST_BUCKETS)))
-        hashing = CrossPolytopeHash(dimension, bits, tables, seed)
-        sample = sample_rows(vectors, sample_size, seed)
-        truth = _true_neighbours(vectors, sample, k, dimension)
-        probes, recall = _fewest_probes(hashing, sample, truth, target_recall)
-        return cls(vectors, size, hashing, k, probes, recall)
+
+        def index(dimension: int, checked: DataFrame) -> "NeighbourIndex":
+            # Ties go to the smaller id, so only k + 1 copies of a vector can ever be an answer.
+            keyed = checked.dropna().withColumn("digest", digest("vector"))
+            copy_number = F.dense_rank().over(Window.partitionBy("digest").orderBy("id"))
+            answers = keyed.withColumn("copy", copy_number).where(f"copy <= {k + 1}")
+            vectors = staged(answers.dropDuplicates(["digest", "id"]).select("id", "vector"))
+            size = vectors.count()
+            bits = round(math.log2(max(size / bucket_rows, _LEAST_BUCKETS)))
+            hashing = CrossPolytopeHash(dimension, bits, tables, seed)
+            sample = sample_rows(vectors, sample_size, seed)
+            truth = _true_neighbours(vectors, sample, k, dimension)
+            probes, recall = _fewest_probes(hashing, sample, truth, target_recall)
+            return cls(vectors, size, hashing, k, probes, recall)
+
+        checked = checked_vectors(rows, id_column, vector_column)
+        first, *others = (index(*own) for own in (by_dimension(checked) or {1: checked}).items())
+        return replace(first, others=tuple(others))
 
     def _probe(self, queries: DataFrame, probes: int, tile_rows: int) -> DataFrame:
         k, dimension = self.k, self.hashing.dimension
@@ -263,14 +273,19 @@ class NeighbourIndex:
     ) -> DataFrame:
         """``query_id``, ``rank`` from 1, ``neighbour_id`` and ``score``, the exact cosine.
 
-        A row with the query's own id is no neighbour, and ties go to the smaller id. Queries
-        that could not be indexed get no rows. One that finds fewer than ``k`` rows probes
-        further, until it has ``k`` or has seen all there are. A task holds about ``tile_rows`` of
-        the indexed vectors and as many queries; that does not affect the result.
+        A query is compared with the vectors of its own length. A row with the query's own id is
+        no neighbour, and ties go to the smaller id. Queries that could not be indexed get no rows.
+        One that finds fewer than ``k`` rows probes further, until it has ``k`` or has seen all
+        there are. A task holds about ``tile_rows`` of the indexed vectors and as many queries;
+        that does not affect the result.
         """
+        usable = checked_vectors(queries, id_column, vector_column).dropna()
+        return union_all(index._search(usable, tile_rows) for index in (self, *self.others))
+
+    def _search(self, queries: DataFrame, tile_rows: int | None) -> DataFrame:
         tile_rows = tile_size(self.hashing.dimension, tile_rows)
-        checked, _ = checked_vectors(queries, id_column, vector_column, self.hashing.dimension)
-        waiting, probes = staged(checked.dropna().distinct()), self.probes
+        own = queries.where(F.size("vector") == self.hashing.dimension)
+        waiting, probes = staged(own.distinct()), self.probes
         found = latest = self._probe(waiting, probes, tile_rows)
         while probes < self.hashing.buckets:
             served = latest.where(f"rank = {self.k}").selectExpr("query_id AS id")

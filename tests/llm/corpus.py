@@ -30,7 +30,7 @@ ODD_TEXTS = [
     "long text " * 30_000,
 ]
 
-UNUSABLE_VECTORS = [None, [], [0.0] * 8, [None, *[1.0] * 7], [NAN] * 8, [float("inf")] * 8, [1.0]]
+UNUSABLE_VECTORS = [None, [], [0.0] * 8, [None, *[1.0] * 7], [NAN] * 8, [float("inf")] * 8]
 
 # Names that the operators use for their own columns.
 _CLASHES = (

@@ -77,3 +77,12 @@ def test_tables_without_usable_vectors(spark):
     rows = vectors_frame(spark, [(1, None), (2, [0.0])])
     assert records(near_duplicate_vectors(rows)) == [(1, 0, 1, True), (2, 0, 2, True)]
     assert near_duplicate_vectors(rows.limit(0)).isEmpty()
+
+
+def test_vectors_of_a_rarer_length_link_with_each_other(spark):
+    rows = vectors_frame(spark, [*enumerate(np.eye(3)), (7, [1.0]), (8, [3.0])])
+    assert records(near_duplicate_vectors(rows))[2:] == [
+        (2, 0, 2, True),
+        (7, 1, 7, True),
+        (8, 1, 7, False),
+    ]

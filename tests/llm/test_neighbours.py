@@ -72,3 +72,10 @@ def test_a_query_gets_all_rows_if_there_are_too_few(spark):
     found = NeighbourIndex.build(table, 5).search(opposite)
     assert records(found) == [(7, 1, 1, -1), (7, 2, 2, -1)]
     assert NeighbourIndex.build(table.limit(0), 5).search(opposite).isEmpty()
+
+
+def test_vectors_of_a_rarer_length_find_each_other(spark):
+    rows = [*enumerate(np.eye(3)), (50, [1.0, 1.0]), (51, [2.0, 2.0])]
+    table = vectors_frame(spark, rows)
+    found = NeighbourIndex.build(table, 2).search(table.where("vec_id % 50 = 0"))
+    assert records(found) == [(0, 1, 1, 0), (0, 2, 2, 0), (50, 1, 51, approx(1))]
