@@ -1,17 +1,17 @@
 """Byte-level BPE: encoding by a finite-state transducer, and streaming decoding."""
 
 import base64
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from functools import cached_property, partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import BinaryType
 
+from tallygrove.llm.splitting import Splitter
 from tallygrove.llm.tables import column, with_fields
 from tallygrove.llm.texts import offsets_of, per_worker, piecewise, record, whole_text
 from tallygrove.llm.transducer import ID, Transducer, joined
@@ -35,15 +35,12 @@ def read_ranks(path: str | Path) -> dict[bytes, int]:
 
 
 class Vocabulary:
-    """Ranks and a split pattern. Each process builds the tables that it needs, and keeps them.
-
-    What is a letter follows the Unicode version of the ``regex`` package, so the very newest
-    characters may be split otherwise than by a library with older tables.
-    """
+    """Ranks and a split pattern. Each process builds the tables that it needs, and keeps them."""
 
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN):
         require(all(bytes([byte]) in ranks for byte in range(256)), "every byte must be a token")
-        self.ranks, self.pattern = ranks, regex.compile(pattern)
+        self.ranks, self.pattern = ranks, pattern
+        self._splitter = Splitter(pattern)
 
     @cached_property
     def _transducer(self) -> Transducer:
@@ -55,9 +52,9 @@ class Vocabulary:
         unknown = "\N{REPLACEMENT CHARACTER}".encode()
         return pa.array([by_id.get(number, unknown) for number in range(max(by_id) + 2)])
 
-    def encode(self, texts: Iterable[str]) -> pa.Array:
+    def encode(self, texts: Sequence[str]) -> pa.Array:
         """The packed ids of each text. Strings of special tokens are ordinary text."""
-        split = [pa.array(self.pattern.findall(t, concurrent=False), pa.binary()) for t in texts]
+        split = self._splitter.split(texts)
         pieces = pa.chunked_array(split, pa.binary()).combine_chunks().dictionary_encode()
         ids = self._transducer.encode_all(pieces.dictionary)
         return joined(ids.take(pieces.indices), list(map(len, split)))
@@ -106,10 +103,12 @@ class BytePairCodec:
 
     Ids are an array, or if ``packed`` the bytes of little-endian unsigned 32-bit integers. A NULL
     text has none. The ranks are broadcast once, so a worker's transducer grows from task to task.
+    Each row is coded on its own, added columns replace any of their names, and an empty table
+    gives no rows.
     """
 
     def __init__(self, spark: SparkSession, vocabulary: Vocabulary):
-        build = partial(Vocabulary, pattern=vocabulary.pattern.pattern)
+        build = partial(Vocabulary, pattern=vocabulary.pattern)
         self._vocabulary = per_worker(spark, vocabulary.ranks, build)
 
     def _function(self, compute: Callable, result: str) -> Callable[..., Column]:

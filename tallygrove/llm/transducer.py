@@ -25,8 +25,10 @@ ID = np.dtype("<u4")
 _END = 256
 _SYMBOLS = _END + 1
 
-# Pieces up to this length go through the transducer side by side.
+# Pieces up to this length go through the transducer side by side, and so do longer ones while this
+# many are still under way.
 _LOCKSTEP_BYTES = 48
+_LOCKSTEP_PIECES = 512
 
 
 def joined(parts: pa.Array, counts: np.ndarray) -> pa.Array:
@@ -94,6 +96,7 @@ class Transducer:
         self._first_lengths = _LazyTable(self._first_length, limit // 4)
         self._last_lengths = _LazyTable(self._last_length, limit // 4)
         self._table = _ArcTable(self.arc)
+        self._single_arcs = _LazyTable(lambda key: self.arc(*key), limit // 8)
 
     def _first_length(self, data: bytes) -> int:
         """The length of the first token, if the merges leave just one or two; otherwise 0."""
@@ -141,18 +144,19 @@ class Transducer:
         """The ids of one piece of any length. A piece that is a token is that token."""
         if piece in self._ranks:
             return self._packed(piece)
-        arcs, state, ids = _LazyTable(lambda key: self.arc(*key), self._limit), b"", bytearray()
+        arcs, state, ids = self._single_arcs, b"", bytearray()
         for byte in piece:
             state, output = arcs[state, byte]
             ids += output
         return bytes(ids + self.arc(state, _END)[1])
 
     def encode_all(self, pieces: pa.BinaryArray) -> pa.Array:
-        """What ``encode`` gives for each piece. The short ones take each step together."""
+        """What ``encode`` gives for each piece. All but the longest take each step together."""
         if len(self._table) > self._limit:
             self._table = _ArcTable(self.arc)
         lengths = pc.binary_length(pieces).to_numpy()
-        single = (lengths > _LOCKSTEP_BYTES) | np.asarray(pc.is_in(pieces, self._tokens))
+        longest = np.sort(lengths)[:-_LOCKSTEP_PIECES].max(initial=_LOCKSTEP_BYTES)
+        single = (lengths > longest) | np.asarray(pc.is_in(pieces, self._tokens))
         data = np.frombuffer(joined(pieces, [len(pieces)])[0].as_buffer(), np.uint8)
         symbols = np.insert(data.astype(np.int16), np.cumsum(lengths), _END)
         outputs, places = np.zeros(len(symbols), np.int32), offsets_of(lengths + 1)[:-1][~single]

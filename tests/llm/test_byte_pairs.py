@@ -1,8 +1,7 @@
 """The transducer against the tiktoken library, and the decoder against Python's."""
 
 import random
-from itertools import accumulate
-from unicodedata import category
+from itertools import accumulate, batched
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tallygrove.llm.byte_pairs import SPLIT_PATTERN, BytePairCodec, Vocabulary, read_ranks
+from tallygrove.llm.splitting import Splitter
 from tallygrove.llm.transducer import Transducer
 from tallygrove.llm.utf8 import Utf8Stream
 from tests.llm.corpus import ODD_TEXTS, prose, texts_frame, vocabulary_file, with_clashes
@@ -49,10 +49,24 @@ def test_any_text_is_encoded_as_the_library_does_and_comes_back(vocabulary, expe
     assert "".join(vocabulary.decode_stream([number] for number in ids)) == text
 
 
-def test_every_assigned_character_is_split_off_as_the_library_does(vocabulary, expected):
-    points = [*range(0xD800), *range(0xE000, 0x20000), *range(0x20000, 0x34000, 16)]
-    text = "".join(f"{chr(point)}'s" for point in points if category(chr(point)) != "Cn")
-    assert unpacked(vocabulary.encode([text])[0].as_py()) == expected(text)
+def test_every_character_is_split_off_as_the_library_does(vocabulary, expected):
+    points = [*range(0xD800), *range(0xE000, 0x20000), *range(0x20000, 0x110000, 16)]
+    texts = ["".join(f"{chr(point)}'s" for point in run) for run in batched(points, 8)]
+    assert list(map(unpacked, vocabulary.encode(texts).to_pylist())) == list(map(expected, texts))
+
+
+@pytest.mark.parametrize("kind", [r"\p{L}", r"\p{N}", r"\s"])
+def test_every_code_point_is_of_the_same_kind_as_in_the_library(kind):
+    everything = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    matching = tiktoken.Encoding("", pat_str=kind, mergeable_ranks=BYTES, special_tokens={})
+    (found,) = Splitter(kind).split([everything])
+    assert b"".join(found.to_pylist()) == bytes(matching.encode_ordinary(everything))
+
+
+def test_many_long_pieces_without_spaces_are_encoded_as_the_library_does(vocabulary, expected):
+    rng = random.Random(0)
+    texts = ["".join(rng.choices("日本語の文字中国人是不了", k=rng.randrange(90))) for _ in range(1500)]
+    assert list(map(unpacked, vocabulary.encode(texts).to_pylist())) == list(map(expected, texts))
 
 
 @pytest.mark.parametrize("seed", range(20))
