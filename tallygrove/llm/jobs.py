@@ -110,9 +110,10 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mix the sources by weight, and report how many words the mix takes from each document."""
+    """Mix the sources by weight, and report each document's words and first place in the mix."""
     usage = plan_mixture(read_corpus(spark, data_dir, "documents", spread=True)).usage()
-    return usage.selectExpr("id AS doc_id", "size", "source_size", "target", "taken", "source")
+    figures = "size", "source_size", "target", "taken"
+    return usage.selectExpr("id AS doc_id", *figures, "source", "first_position")
 
 
 def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

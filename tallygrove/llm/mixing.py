@@ -90,7 +90,8 @@ class SourceMixer:
 
     A document's size is its number of words, or the given ``size`` such as a count of tokens;
     NULL and negative sizes are 0. A NULL source is a source like any other. Repeated rows and
-    rows without an id are documents in their own right.
+    rows without an id are documents in their own right. Other columns are left alone, whatever
+    their names, and an empty table gives an empty mix.
     """
 
     def __init__(
@@ -210,12 +211,16 @@ class Mixture:
 
     @property
     def _usage(self) -> DataFrame:
-        taken = aggregate(self._spans, ["row"], "sum(length) AS taken")
+        taken = aggregate(self._spans, ["row"], "sum(length) AS taken", "min(position) AS position")
         return self._sizes.join(taken, "row", "left").fillna({"taken": 0})
 
     def usage(self) -> DataFrame:
-        """For every row: how much the mix has ``taken`` of it, and the figures of its source."""
-        return self._usage.select("identity.id", "source", "size", "source_size", "target", "taken")
+        """For every row: how much the mix has ``taken`` of it, and the figures of its source.
+
+        ``first_position`` is the block of the mix in which it first appears, if it does.
+        """
+        figures = "size", "source_size", "target", "taken", "position AS first_position"
+        return self._usage.selectExpr("identity.id", "source", *figures)
 
     def documents(self) -> DataFrame:
         """The mix in whole documents: each row with all its columns, once for every use.

@@ -54,13 +54,13 @@ def test_the_job_takes_each_target_to_the_word(spark):
 def test_odd_and_repeated_rows_are_mixed_alike_however_they_are_split(spark):
     rng, sources = random.Random(0), ["hot", "hot", "é", "Z", "\U0001f600", "\uff5e", None]
     rows = [(n, prose(rng, rng.randrange(1, 90)), rng.choice(sources)) for n in range(80)]
-    rows += [(None, text and text[:999], "odd") for text in ODD_TEXTS] + [(99, None, "empty")]
+    rows += [(None, text, "odd") for text in ODD_TEXTS] + [(99, None, "empty")]
     rows += rows[:9]
     documents = with_clashes(frame(spark, "doc_id BIGINT, text STRING, source STRING", rows))
     mixture = plan_mixture(documents)
-    found = records(mixture.usage())
-    check_usage(found, rows)
-    assert records(plan_mixture(documents.repartition(5, "text")).usage()) == found
+    placed = records(mixture.usage())
+    check_usage(found := [row[:-1] for row in placed], rows)
+    assert records(plan_mixture(documents.repartition(5, "text")).usage()) == placed
 
     mixed, uses = mixture.documents(), Counter()
     for key, source, size, *_, taken in found:
@@ -100,6 +100,8 @@ def test_spans_fill_equal_blocks_with_each_epoch_in_another_order(spark, both_pl
     assert set(orders) == {("a", 0), ("b", 0), ("b", 1), ("b", 2)}
     assert all(read[key, 2] == sizes[key] for key in range(2, 60, 4))
     assert list(orders["b", 0]) != list(orders["b", 1])
+    first_places = records(mixture.usage().where("taken > 0"), "id", "first_position")
+    assert first_places == records(mixture.spans().groupBy("id").min("position"))
 
 
 def test_an_empty_table_gives_an_empty_mix(spark):
