@@ -68,7 +68,8 @@ def fold_events(events: DataFrame, *, turns_per_part: int = 256) -> DataFrame:
     An event that was delivered twice counts once, and one of an unknown kind is ignored. Events
     without a sequence number come first, and ties go by kind and text. A message keeps the last
     role that it was given; NULL roles and texts are empty. A NULL conversation or turn is one
-    like any other, and such a turn comes first.
+    like any other, and such a turn comes first. No other column is read, and an empty log gives no
+    rows.
     """
     require(turns_per_part >= 1, "a part needs at least one turn")
     log = events.where(F.col("kind").isin(*KINDS)).select(

@@ -81,7 +81,8 @@ class JaccardJoin:
     Words lie between ASCII white space, and A-Z count as lower case. A text with fewer than
     ``width`` words is one shingle; a NULL text or one without words links with nothing. A pair
     exactly at the threshold is linked. Repeated rows are copies of each other. A row without an
-    id takes part, but never names a class that has a row with one.
+    id takes part, but never names a class that has a row with one. Other columns are left alone,
+    whatever their names, and an empty table gives no rows.
     """
 
     def __init__(

@@ -1,5 +1,6 @@
 """Reading corpus tables, and steps on whole tables that the operators share."""
 
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -15,6 +16,9 @@ from tallygrove.workspace import Files, shared_folder
 
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+# The property of a thread that names its innermost scratch space.
+_SCRATCH_SPACE = "tallygrove.scratchSpace"
+
 
 def read_corpus(
     spark: SparkSession, data_dir: str, name: str, *, spread: bool = False
@@ -43,22 +47,45 @@ def staged(rows: DataFrame, path: str | None = None) -> DataFrame:
 
     Nothing needs the shuffles behind a written table, so Spark is told to release them.
     """
-    with session_settings(rows.sparkSession, _RELEASE_SHUFFLES):
+    spark = rows.sparkSession
+    if not path and (space := spark.sparkContext.getLocalProperty(_SCRATCH_SPACE)):
+        path = f"{space}/{uuid.uuid4().hex}"
+    with session_settings(spark, _RELEASE_SHUFFLES):
         return StoredTable.write(rows, path).rows
 
 
 @contextmanager
-def scratch_table(rows: DataFrame) -> Iterator[DataFrame]:
-    """The rows as a ``staged`` table, which is removed again when the block ends."""
-    parent = f"{shared_folder(rows.sparkSession)}/tallygrove"
-    files = Files(rows.sparkSession, parent)
+def _scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """An unused path in the shared folder, which is removed again when the block ends."""
+    parent = f"{shared_folder(spark)}/tallygrove"
+    files = Files(spark, parent)
     path = files.new_folder(parent)
     try:
-        yield staged(rows, path)
+        yield path
     finally:
         files.remove_own({path})
 
 
+@contextmanager
+def scratch_table(rows: DataFrame) -> Iterator[DataFrame]:
+    """The rows as a ``staged`` table, which is removed again when the block ends."""
+    with _scratch_folder(rows.sparkSession) as path:
+        yield staged(rows, path)
+
+
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """When the block ends, remove every table that it has ``staged`` without naming a path."""
+    context = spark.sparkContext
+    outer = context.getLocalProperty(_SCRATCH_SPACE)
+    with _scratch_folder(spark) as folder:
+        context.setLocalProperty(_SCRATCH_SPACE, folder)
+        try:
+            yield
+        finally:
+            context.setLocalProperty(_SCRATCH_SPACE, outer)
+
+
 def free_name(rows: DataFrame, stem: str) -> str:
     """A column name that the rows do not use."""
     return next(free_names(stem, rows))

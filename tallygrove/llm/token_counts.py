@@ -148,7 +148,8 @@ class TokenCounter:
         """Replace the text of each row by ``n_bytes``, ``n_tokens`` and ``cache_hit``.
 
         A NULL text has no bytes and no tokens. ``cache_hit`` tells whether the count was known
-        before this call; repeated rows each get theirs, and are encoded once.
+        before this call; repeated rows each get theirs, and are encoded once. The three replace
+        any columns of their names, and an empty table gives no rows.
         """
         text, key = whole_text(text_column), free_name(documents, "content")
         content = F.unhex(F.sha2(self._tokenizer.normalised(text), 256))
