@@ -2,6 +2,10 @@
 
 Each stage takes the documents that the one before it kept, and all but the last return their
 columns unchanged. The two classifiers learn from the labelled tables of the data folder.
+
+Every stage reads whole texts, gives no rows for an empty table, and leaves further columns alone,
+whatever their names; only the last replaces columns, those that it adds. Repeated rows are judged
+alike by the filters, and count as copies after them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tallygrove.llm.jaccard import JaccardJoin
 from tallygrove.llm.jobs import fit_toxicity_chain, multilingual_codec, plan_mixture
 from tallygrove.llm.language import LanguageModel
-from tallygrove.llm.tables import read_corpus, staged
+from tallygrove.llm.tables import read_corpus, scratch_space, staged
+from tallygrove.workspace import Files, new_folder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,8 +56,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the documents of a data folder, writing each result as Parquet."""
-    docs = read_corpus(spark, sf_dir, "documents", spread=True)
+    """Apply the stages to the documents of a data folder, writing each result as Parquet.
+
+    A stage's input and its intermediate tables are removed once its result is written.
+    """
+    folder, spent = new_folder(spark, "pipeline"), set()
+    files, docs = Files(spark, folder), read_corpus(spark, sf_dir, "documents", spread=True)
     for _, stage in STAGES:
-        docs = staged(stage(spark, docs, sf_dir))
+        path = files.new_folder(folder)
+        with scratch_space(spark):
+            docs = staged(stage(spark, docs, sf_dir), path)
+        files.remove_own(spent)
+        spent = {path}
     return docs
