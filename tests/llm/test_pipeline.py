@@ -1,12 +1,15 @@
 """The corpus pipeline, stage by stage, on documents with made-up cases planted among them."""
 
 from collections import Counter
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
 import corpus_pipeline
 from tallygrove.llm.tables import read_corpus, staged
-from tests.llm.corpus import ODD_TEXTS, with_clashes
+from tallygrove.workspace import in_parallel, shared_folder
+from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, with_clashes
 from tests.support import data_dir, frame, records
 
 TOXIC, FOREIGN, NEAR_COPY, ODD = -1, -2, 10**6, -100
@@ -61,9 +64,23 @@ def test_one_document_of_each_group_is_mixed_up_to_twice(outputs):
     assert 1.3 < mixed.total() / unique.total() < 1.7
 
 
-def test_an_empty_corpus_passes_through(spark, tmp_path):
+def test_each_later_stage_meets_odd_texts_on_its_own(spark):
+    rows = [(number, text, None, None) for number, text in enumerate(ODD_TEXTS)] * 2
+    docs, stages = with_clashes(frame(spark, DOCUMENTS, rows)), corpus_pipeline.STAGES[2:]
+    unique, mixed, encoded = in_parallel(spark, lambda named: named[1](spark, docs, ""), stages)
+    assert ids(unique) == {number: 2 if number < 3 else 1 for number in range(len(ODD_TEXTS))}
+    assert set(ids(mixed)) == set(range(3, len(ODD_TEXTS)))
+    assert ids(encoded.where("lossless AND (n_tokens > 0) = (doc_id > 1)")) == ids(docs)
+
+
+def test_an_empty_corpus_passes_through_and_leaves_only_its_result(spark, tmp_path):
+    shared_folder(spark)
+    shared = Path(urlparse(spark.sparkContext.getCheckpointDir()).path)
+    before = set(shared.rglob("_SUCCESS"))
     for name in ("documents", "labels"):
         empty = read_corpus(spark, data_dir("sf0.001"), name).limit(0)
         empty.write.parquet(str(tmp_path / f"{name}.parquet"))
     found = corpus_pipeline.run(spark, str(tmp_path))
     assert found.isEmpty() and found.columns[-3:] == ["token_ids", "n_tokens", "lossless"]
+    (left,) = set(shared.rglob("_SUCCESS")) - before
+    assert {Path(urlparse(file).path).parent for file in found.inputFiles()} == {left.parent}
