@@ -60,7 +60,7 @@ class NestedRanges:
         column: str | None = None,
     ):
         self.by, self.range_keys = by, [*by, PREFIX]
-        self._amounts, self._column = amounts, column
+        self._store, self._amounts, self._column = store, amounts, column
         self._capacity, self._digits = capacity, digits
         self._rows = KeyedTable(store, f"state_{name}", self.range_keys)
         self._totals = KeyedTable(store, f"totals_{name}", self.range_keys)
@@ -81,13 +81,17 @@ class NestedRanges:
 
         Ranges that it would overfill are split first, but only in the groups of ``splitting``.
         """
-        placed = checkpoint(self._place(self._keyed(rows), self._forks_of(touched)))
+        staging, forks = self._store.new_path("_staged"), self._forks_of(touched)
+        placed = StoredTable.write(self._place(self._keyed(rows), forks), staging).rows
         if splitting:
             candidates = placed if splitting is touched else splitting.restrict(placed)
             if (full := self._overfull(candidates)).count:
                 placed = self._split(full, placed, touched)
         earlier = [table.stored for table in (self._rows, self._totals) if table.stored]
-        return Addition(*self._file(with_expressions(placed, _counted="0")), earlier)
+        added = self._append_rows(placed)
+        self._store.files.remove_own({staging})
+        totals = self._append_totals(with_expressions(self._keyed(added), _counted="0"))
+        return Addition(added, totals, earlier)
 
     def leaves(self, groups: Keys) -> DataFrame:
         """The totals of all ranges of some groups that hold rows, by their prefix."""
@@ -162,7 +166,9 @@ class NestedRanges:
         for rows in moving:
             # The totals of the former range and above it already count these rows.
             marked = with_expressions(rows, _counted=f"length({PREFIX}) + {self._digits}")
-            self._file(self._place(marked, forks))
+            moved = checkpoint(self._place(marked, forks))
+            self._append_rows(moved.drop("_counted"))
+            self._append_totals(moved)
         return self._place(placed, forks)
 
     def _new_forks(self, crowd: DataFrame) -> DataFrame:
@@ -177,15 +183,15 @@ class NestedRanges:
         crowded = f"any(_full) OR 2 * {stride} * count(1) > {self._capacity} AS _crowded"
         return aggregate(prefixes, self.range_keys, crowded).where("_crowded").drop("_crowded")
 
-    def _file(self, placed: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Append rows, and their totals for each prefix from the length ``_counted`` on."""
+    def _append_rows(self, placed: DataFrame) -> DataFrame:
+        rows = placed.drop(KEY) if self._column else placed
+        return self._rows.append(rows, lambda parts: self._merge(self._outside_forks(parts)))
+
+    def _append_totals(self, placed: DataFrame) -> DataFrame:
+        """Append the totals of some rows for each prefix from the length ``_counted`` on."""
         keys = [*self.range_keys, KEY]
         lengths = f"explode(sequence(_counted, length({PREFIX}), {self._digits}))"
         paths = with_expressions(self._tally(placed, "min(_counted) AS _counted"), _n=lengths)
         own = f"left({PREFIX}, _n)"
         totals = self._sum(with_expressions(paths, **{KEY: own, PREFIX: self._parent(own)}), keys)
-        rows = placed.drop("_counted", *([KEY] if self._column else []))
-        return (
-            self._rows.append(rows, lambda parts: self._merge(self._outside_forks(parts))),
-            self._totals.append(totals, lambda parts: self._sum(parts, keys)),
-        )
+        return self._totals.append(totals, lambda parts: self._sum(parts, keys))
