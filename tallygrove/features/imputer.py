@@ -18,7 +18,7 @@ from tallygrove.validation import require, require_choice, require_numeric
 
 STRATEGIES = ("mean", "median", "most_frequent", "constant")
 
-# The value counts of this many chunks are added up into one part, which then stays as it is.
+# The value counts of this many chunks are kept apart. With the next they are added up, just once.
 _UNMERGED_CHUNKS = 16
 
 _Summary = States | StoredTable | None
@@ -79,7 +79,7 @@ class Imputer(IncrementalStep):
         follow = MedianBrackets if self.strategy == "median" else ModeLeads
         running = follow.after(summary, past, model and model.running)
         counts, unmerged = summary.after(past), 1 + (model.unmerged_chunks if model else 0)
-        if unmerged >= _UNMERGED_CHUNKS:
+        if unmerged > _UNMERGED_CHUNKS:
             counts, unmerged = _merge_last(counts, unmerged), 0
         return ImputerModel(self._or_zero(running.fills), None, History(counts), running, unmerged)
 
