@@ -103,7 +103,8 @@ class _BlockMatrix:
 
     @classmethod
     def load(cls, strips: DataFrame, n_shards: int, dimension: int) -> "_BlockMatrix":
-        n_strips, n_rows, most = strips.selectExpr("count(1)", "sum(n_rows)", "max(magnitude)").first()
+        facts = "count(1)", "sum(n_rows)", "max(magnitude)"
+        n_strips, n_rows, most = strips.selectExpr(*facts).first()
         fits = max(dimension * (2 * most) ** 2, n_rows * most) <= LARGEST_LONG
         n_blocks = n_strips * n_shards
         tasks = max(min(n_blocks, task_count(strips.sparkSession)), n_blocks // _BLOCKS_PER_TASK)
@@ -232,7 +233,7 @@ class Clustering:
                 matrix.blocks.unpersist()
 
     def clusters(self) -> DataFrame:
-        """Each ``cluster`` with its ``centroid``, ``size`` and ``inertia``, the sum of distances."""
+        """Each ``cluster`` with ``centroid``, ``size`` and ``inertia``, the sum of distances."""
         listed = [{"cluster": n, "centroid": row} for n, row in enumerate(self.centroids.tolist())]
         spark = self.assignments.sparkSession
         totals = aggregate(

@@ -28,6 +28,8 @@ from tallygrove.validation import require
 _WORD_BITS = 32
 _MOST_FILTERS = 5
 
+_COUNTS = "part STRING, labels INT, counts ARRAY<BIGINT>"
+
 
 def positional_popcount(words: np.ndarray) -> np.ndarray:
     """How many of the 32-bit words have each bit set, the lowest bit first.
@@ -74,8 +76,9 @@ def _steps(names: Sequence[str], separator: str) -> Column:
         listed, before = separator.join(names[number] for number in order), 0
         for step, number in enumerate(order, 1):
             place = {"filter_order": listed, "step": step, "filter": names[number]}
-            steps.append(place | {"number": number, "before": before, "after": before | 1 << number})
-            before |= 1 << number
+            after = before | 1 << number
+            steps.append(place | {"number": number, "before": before, "after": after})
+            before = after
     fields = "filter_order: STRING, step: INT, filter: STRING, number: INT, before: INT, after: INT"
     return constant(steps, f"ARRAY<STRUCT<{fields}>>")
 
@@ -122,7 +125,7 @@ class FilterAudit:
             sum(flags, F.lit(0)).alias("labels"),
             survival_word(list(failures.values())).alias("word"),
         )
-        partial = words.mapInArrow(_count_survivors, "part STRING, labels INT, counts ARRAY<BIGINT>")
+        partial = words.mapInArrow(_count_survivors, _COUNTS)
         by_label = ", ".join(f"sum(n * getbit(labels, {bit}))" for bit in range(len(labels)))
         counts = aggregate(
             partial.selectExpr("part", "labels", "posexplode(counts) AS (subset, n)"),
@@ -137,8 +140,8 @@ class FilterAudit:
         """For each ``part`` and list of ``filters``: the rows ``kept``, and ``<label>_kept``."""
         names = constant(self.filters, "ARRAY<STRING>")
         chosen = F.filter(names, lambda _, number: F.getbit("subset", number) == 1)
-        by_label = (F.col("labelled")[n].alias(f"{name}_kept") for n, name in enumerate(self.labels))
-        kept = F.col("survivors").alias("kept")
+        kept, labelled = F.col("survivors").alias("kept"), F.col("labelled")
+        by_label = (labelled[n].alias(f"{name}_kept") for n, name in enumerate(self.labels))
         return self.counts.select("part", chosen.alias("filters"), kept, *by_label)
 
     def orders(self, separator: str = " > ") -> DataFrame:

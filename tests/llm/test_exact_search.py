@@ -22,7 +22,7 @@ def all_pairs(corpus: list[tuple], queries: list[tuple], k: int, scale: int) ->
 
     found, candidates = [], usable(corpus)
     for query_id, query in sorted(usable(queries).items()):
-        scores = ((math.sumprod(query[: len(v)], v[: len(query)]), n) for n, v in candidates.items())
+        scores = ((sum(x * y for x, y in zip(query, own)), key) for key, own in candidates.items())
         best = sorted((-score, key) for score, key in scores if key != query_id)[:k]
         found += [(query_id, rank, key, -loss) for rank, (loss, key) in enumerate(best, 1)]
     return found

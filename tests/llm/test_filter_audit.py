@@ -62,7 +62,8 @@ def test_the_job_gives_what_filtering_in_every_order_gives(spark, tmp_path, both
     # Made-up texts: some on each side of every threshold, and a third that are one text.
     rng, distinct = random.Random(0), [f"w{number}" for number in range(100)]
     texts = [" ".join(distinct[:n] + ["w0"] * pad) for n, pad in [(99, 0), (80, 20), (79, 21)]]
-    texts += [" ".join([*distinct[:79], "W0", *["w0"] * 20]), "A" + "\U0001f600" * 9, "AÉ" + "é" * 7]
+    texts.append(" ".join([*distinct[:79], "W0", *["w0"] * 20]))
+    texts += ["A" + "\U0001f600" * 9, "AÉ" + "é" * 7]
     for _ in range(60):
         text = prose(rng, rng.choice([20, 110, 600]), "bb") + rng.choice(["", "", *"#$%&*|"])
         texts.append(text.upper() if rng.random() < 0.3 else text)

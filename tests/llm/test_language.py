@@ -80,7 +80,7 @@ def test_without_labelled_texts_everything_is_undetermined(spark, training, mode
 
 def test_a_language_of_few_texts_with_very_many_copies_is_learned(spark):
     rng = random.Random(2)
-    greek, latin = ([prose(rng, 40, style) for _ in range(n)] for style, n in [("cc", 5), ("aa", 30)])
+    greek, latin = ([prose(rng, 40, own) for _ in range(n)] for own, n in [("cc", 5), ("aa", 30)])
     rows = [(text, "greek") for text in greek] * 400 + [(text, "latin") for text in latin]
     documents = frame(spark, "text STRING, lang STRING", rows)
     predicted = LanguageModel.fit(documents, sample_size=10).predict(documents)

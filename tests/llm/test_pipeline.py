@@ -7,8 +7,10 @@ from urllib.parse import urlparse
 import pytest
 
 import corpus_pipeline
+from tallygrove import workspace
+from tallygrove.llm import tables
 from tallygrove.llm.tables import read_corpus, staged
-from tallygrove.workspace import in_parallel, shared_folder
+from tallygrove.workspace import in_parallel
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, with_clashes
 from tests.support import data_dir, frame, records
 
@@ -73,14 +75,14 @@ def test_each_later_stage_meets_odd_texts_on_its_own(spark):
     assert ids(encoded.where("lossless AND (n_tokens > 0) = (doc_id > 1)")) == ids(docs)
 
 
-def test_an_empty_corpus_passes_through_and_leaves_only_its_result(spark, tmp_path):
-    shared_folder(spark)
-    shared = Path(urlparse(spark.sparkContext.getCheckpointDir()).path)
-    before = set(shared.rglob("_SUCCESS"))
+def test_an_empty_corpus_passes_through_and_leaves_only_its_result(spark, tmp_path, monkeypatch):
+    workspace.shared_folder(spark)
+    for module in (workspace, tables):
+        monkeypatch.setattr(module, "shared_folder", lambda _: str(tmp_path / "shared"))
     for name in ("documents", "labels"):
         empty = read_corpus(spark, data_dir("sf0.001"), name).limit(0)
         empty.write.parquet(str(tmp_path / f"{name}.parquet"))
     found = corpus_pipeline.run(spark, str(tmp_path))
     assert found.isEmpty() and found.columns[-3:] == ["token_ids", "n_tokens", "lossless"]
-    (left,) = set(shared.rglob("_SUCCESS")) - before
+    (left,) = (tmp_path / "shared").rglob("_SUCCESS")
     assert {Path(urlparse(file).path).parent for file in found.inputFiles()} == {left.parent}
