@@ -34,8 +34,8 @@ def test_every_run_equals_sql_in_whatever_order_the_two_streams_arrive(spark, tm
 
 @pytest.mark.parametrize("by", [["k"], []])
 def test_withdrawals_use_the_reserve_before_the_audit_is_read(spark, tmp_path, monkeypatch, by):
-    columns = "1 AS k", "id AS prediction_id", "0L AS y_true", "BIGINT(id IN (2, 6, 8, 9)) AS y_pred"
-    predictions = spark.range(10).selectExpr(*columns)
+    guess = "BIGINT(id IN (2, 6, 8, 9)) AS y_pred"
+    predictions = spark.range(10).selectExpr("1 AS k", "id AS prediction_id", "0L AS y_true", guess)
     monitor, reads = LateLabelMonitor(spark, tmp_path, by, window=2), []
     read_audit = monitor.audit.result
     monkeypatch.setattr(monitor.audit, "result", lambda only: reads.append(1) or read_audit(only))

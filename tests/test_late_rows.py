@@ -35,9 +35,9 @@ def test_a_chunk_over_two_runs_is_served_and_learned_as_one(spark, tmp_path):
     assert jobs.stream_serve_and_learn(spark, str(tmp_path), split).count() == 5 * 25
     served_first = SnapshotFolder(spark, split).tables["predictions"].paths
     deliver(tmp_path, "samples", pa.concat_tables([chunk(2)[25:], chunk(3)]))
-    found = [records(jobs.stream_serve_and_learn(spark, str(tmp_path), to)) for to in (split, whole)]
+    found = [jobs.stream_serve_and_learn(spark, str(tmp_path), out) for out in (split, whole)]
 
-    assert found[0] == found[1]
+    assert records(found[0]) == records(found[1])
     assert SnapshotFolder(spark, split).tables["predictions"].paths[:1] == served_first
     assert rows_written(split)["predictions"] == chunk(2).num_rows + chunk(3).num_rows
     columns = "version", "path", "feature", "threshold", "n_rows", "majority"

@@ -61,7 +61,8 @@ def test_windows_hold_across_restarts_with_late_rows_and_a_hot_key(spark, tmp_pa
 def test_a_task_sends_one_window_of_a_hot_key(monkeypatch):
     monkeypatch.setattr(windows, "_TRIMMED_TOGETHER", 200)
     places = [f"{number:04d}" for number in np.random.default_rng(0).permutation(5000)]
-    rows = pd.DataFrame({"key": ["hot"] * 5001 + ["rare"], "size": 3, "place": [*places, None, None]})
+    keys = ["hot"] * 5001 + ["rare"]
+    rows = pd.DataFrame({"key": keys, "size": 3, "place": [*places, None, None]})
     batches = pa.Table.from_pandas(rows).to_batches(90)
     sent = pa.Table.from_batches(windows.trim_windows(iter(batches)))
     assert sent["place"].to_pylist() == ["4999", "4998", "4997", None]
