@@ -5,8 +5,8 @@ The task of a block sees only its own slice of the centroids, and computes that
 every squared distance. ``reduceByKey`` adds the parts of a strip and takes the nearest centroid.
 Those choices return to the strip's blocks, and each shard averages its own columns.
 
-The blocks never move after the first shuffle, and no task holds a whole centroid. All sums are
-exact, so the result does not depend on the cuts, the partitions or the order of the rows.
+The blocks are shuffled only once, and no task holds a whole centroid. All sums are exact, so the
+result does not depend on the cuts, the partitions or the order of the rows.
 """
 
 import math
@@ -16,7 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD, Broadcast, SparkContext, StorageLevel
+from pyspark import RDD, Broadcast, SparkContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,11 +34,13 @@ from tallygrove.llm.fixed_point import (
 )
 from tallygrove.llm.tables import scratch_table, staged
 from tallygrove.llm.texts import bound_batches
-from tallygrove.operators.frames import aggregate, small_frame
+from tallygrove.operators.frames import aggregate, small_frame, union_all
 from tallygrove.settings import task_count
 from tallygrove.validation import require
 
-_STRIPS = "ids ARRAY<BIGINT>, blocks ARRAY<BINARY>, n_rows BIGINT, magnitude BIGINT"
+_BLOCK = ("strip", "shard")
+_STRIPS = "ids ARRAY<BIGINT>, n_rows BIGINT, magnitude BIGINT"
+_TOTALS = "shard BIGINT, cluster BIGINT, n BIGINT, sums ARRAY<DECIMAL(38, 0)>"
 _CHOICES = "strip BIGINT, cluster ARRAY<INT>, distance ARRAY<BIGINT>"
 
 # The most blocks that a task holds, on average.
@@ -46,21 +48,23 @@ _BLOCKS_PER_TASK = 8
 
 
 def _cut(vectors: DataFrame, scale: float, cuts: Sequence[int], strip_size: int) -> DataFrame:
-    """One row for each strip of vectors, with a block for every shard."""
+    """One row for each strip of vectors, with a column ``block_<shard>`` for every shard."""
+    names = [f"block_{shard}" for shard in range(len(cuts) + 1)]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for run in runs_of_vectors(batches, strip_size):
             matrix = quantise(run["vector"], scale)
             strip = {
                 "ids": pa.ListArray.from_arrays([0, run.num_rows], run["id"]),
-                "blocks": [[to_bytes(block) for block in np.hsplit(matrix, cuts)]],
                 "n_rows": [run.num_rows],
                 "magnitude": [magnitude(matrix)],
+                **{name: [to_bytes(block)] for name, block in zip(names, np.hsplit(matrix, cuts))},
             }
             yield pa.record_batch(strip)
 
     bound_batches(vectors.sparkSession)
-    return vectors.mapInArrow(cut, _STRIPS).withColumn("strip", F.monotonically_increasing_id())
+    schema = ", ".join([_STRIPS, *(f"{name} BINARY" for name in names)])
+    return vectors.mapInArrow(cut, schema).withColumn("strip", F.monotonically_increasing_id())
 
 
 def partial_distances(block: np.ndarray, centroids: np.ndarray, integer: type) -> np.ndarray:
@@ -72,14 +76,20 @@ def partial_distances(block: np.ndarray, centroids: np.ndarray, integer: type) -
     return own[:, None] - 2 * products.astype(integer) + theirs
 
 
-def _cluster_totals(block: np.ndarray, clusters: np.ndarray, k: int, integer: type) -> np.ndarray:
-    """For each cluster, the column sums of its rows, followed by their number."""
-    order = np.argsort(clusters, kind="stable")
-    present, starts, sizes = np.unique(clusters[order], return_index=True, return_counts=True)
-    totals = np.zeros((k, block.shape[1] + 1), integer)
-    totals[present, :-1] = np.add.reduceat(block[order].astype(integer), starts)
-    totals[present, -1] = sizes
-    return totals
+def _cluster_totals(stored: pa.Table, chosen: pa.Table) -> pa.Table:
+    """For each cluster that has rows in a block: their number, and the sums of their columns."""
+    block, nearest = (from_bytes(cell[0].as_py()) for cell in (stored["block"], chosen["nearest"]))
+    integer = np.int64 if len(block) * magnitude(block) <= LARGEST_LONG else object
+    order = np.argsort(nearest, kind="stable")
+    clusters, starts, sizes = np.unique(nearest[order], return_index=True, return_counts=True)
+    sums = np.add.reduceat(block[order].astype(integer), starts).tolist()
+    totals = {
+        "shard": np.full(len(clusters), stored["shard"][0].as_py()),
+        "cluster": clusters.astype(np.int64),
+        "n": sizes,
+        "sums": pa.array(sums, pa.list_(pa.decimal128(38))),
+    }
+    return pa.table(totals)
 
 
 @contextmanager
@@ -95,64 +105,65 @@ def _broadcast_each(context: SparkContext, slices: list[np.ndarray]) -> Iterator
 
 @dataclass(frozen=True)
 class _BlockMatrix:
-    """Cached blocks by strip and shard, and an ``integer`` type that no sum over them outgrows."""
+    """The blocks twice: in tasks that each read one shard's column, and cached by their key.
 
-    blocks: RDD
-    n_shards: int
+    No distance between their rows outgrows the type ``integer``.
+    """
+
+    by_shard: RDD
+    by_key: DataFrame
+    tasks: int
     integer: type
 
     @classmethod
     def load(cls, strips: DataFrame, n_shards: int, dimension: int) -> "_BlockMatrix":
-        facts = "count(1)", "sum(n_rows)", "max(magnitude)"
-        n_strips, n_rows, most = strips.selectExpr(*facts).first()
-        fits = max(dimension * (2 * most) ** 2, n_rows * most) <= LARGEST_LONG
-        n_blocks = n_strips * n_shards
-        tasks = max(min(n_blocks, task_count(strips.sparkSession)), n_blocks // _BLOCKS_PER_TASK)
-        listed = strips.select("strip", F.posexplode("blocks")).rdd
-        blocks = listed.map(lambda row: (row[:2], from_bytes(row[2]))).partitionBy(tasks)
-        kept = blocks.persist(StorageLevel.MEMORY_AND_DISK)
-        return cls(kept, n_shards, np.int64 if fits else object)
+        n_strips, most = strips.selectExpr("count(1)", "max(magnitude)").first()
+        integer = np.int64 if dimension * (2 * most) ** 2 <= LARGEST_LONG else object
+        needed = n_strips * n_shards // _BLOCKS_PER_TASK
+        tasks = max(min(n_strips, task_count(strips.sparkSession)), needed)
+        blocks = union_all(
+            strips.selectExpr("strip", f"{shard} AS shard", f"block_{shard} AS block")
+            for shard in range(n_shards)
+        )
+        return cls(blocks.rdd, blocks.repartition(tasks, *_BLOCK).persist(), tasks, integer)
 
     def distances(self, slices: list[Broadcast]) -> RDD:
         """For each strip, the squared distance of every row from every centroid."""
         integer = self.integer
 
-        def measure_block(item: tuple) -> tuple[int, np.ndarray]:
-            (strip, shard), block = item
-            return strip, narrowed(partial_distances(block, slices[shard].value, integer))
+        def measure_block(row: tuple) -> tuple[int, np.ndarray]:
+            strip, shard, block = row
+            found = partial_distances(from_bytes(block), slices[shard].value, integer)
+            return strip, narrowed(found)
 
         def add(left: np.ndarray, right: np.ndarray) -> np.ndarray:
             return narrowed(left.astype(integer) + right.astype(integer))
 
         # Strip numbers differ mostly in their high bits, which the hash of a tuple mixes in.
-        parts = self.blocks.map(measure_block)
-        return parts.reduceByKey(add, parts.getNumPartitions(), lambda strip: hash((strip,)))
+        parts = self.by_shard.map(measure_block)
+        return parts.reduceByKey(add, self.tasks, lambda strip: hash((strip,)))
 
-    def moved(self, slices: list[Broadcast]) -> list[np.ndarray]:
+    def moved(self, slices: list[np.ndarray]) -> list[np.ndarray]:
         """One round: assign every row, and let each shard move its slice of the centroids."""
-        integer, shards, tasks = self.integer, range(self.n_shards), self.blocks.getNumPartitions()
-
-        def tell_blocks(item: tuple) -> list[tuple]:
-            strip, distances = item
-            nearest = narrowed(distances.argmin(axis=1))
-            return [((strip, shard), nearest) for shard in shards]
-
-        def total_block(item: tuple) -> tuple[int, np.ndarray]:
-            (_, shard), (block, nearest) = item
-            return shard, _cluster_totals(block, nearest, len(slices[shard].value), integer)
-
-        def move_slice(item: tuple) -> tuple[int, np.ndarray]:
-            shard, totals = item
-            sums, sizes = totals[:, :-1], totals[:, -1:]
-            means = (sums // np.maximum(sizes, 1)).astype(np.int64)
-            return shard, np.where(sizes > 0, means, slices[shard].value)
-
-        choices = self.distances(slices).flatMap(tell_blocks).partitionBy(tasks)
-        totals = self.blocks.join(choices, tasks).map(total_block).reduceByKey(np.add, len(shards))
-        found = totals.map(move_slice).collectAsMap()
-        # This stops at the cached blocks, so it frees only what the round itself has shuffled.
-        totals.cleanShuffleDependencies()
-        return [found[shard] for shard in shards]
+        spark = self.by_key.sparkSession
+        with _broadcast_each(spark.sparkContext, slices) as shared:
+            nearest = self.distances(shared).mapValues(lambda found: to_bytes(found.argmin(axis=1)))
+            chosen = spark.createDataFrame(nearest, "strip BIGINT, nearest BINARY")
+            told = chosen.selectExpr("*", f"explode(sequence(0, {len(slices) - 1})) AS shard")
+            met = self.by_key.groupBy(*_BLOCK).cogroup(told.groupBy(*_BLOCK))
+            means = _floored_means(met.applyInArrow(_cluster_totals, _TOTALS)).collect()
+        nearest.cleanShuffleDependencies()
+        moved = [part.copy() for part in slices]
+        for shard, cluster, axis, mean in means:
+            moved[shard][cluster, axis] = mean
+        return moved
+
+
+def _floored_means(totals: DataFrame) -> DataFrame:
+    """For each shard, the mean of each non-empty cluster along each of the shard's own axes."""
+    cells = totals.selectExpr("shard", "cluster", "n", "posexplode(sums) AS (axis, total)")
+    rounded_down = "sum(total) DIV sum(n) - INT(sum(total) % sum(n) < 0) AS mean"
+    return aggregate(cells, ["shard", "cluster", "axis"], rounded_down)
 
 
 def _choices(item: tuple) -> tuple[int, list[int], list[int]]:
@@ -219,8 +230,7 @@ class Clustering:
             matrix = _BlockMatrix.load(strips, len(slices), dimension)
             try:
                 for _ in range(rounds):
-                    with _broadcast_each(context, slices) as shared:
-                        earlier, slices = slices, matrix.moved(shared)
+                    earlier, slices = slices, matrix.moved(slices)
                     if all(map(np.array_equal, earlier, slices)):
                         break
                 with _broadcast_each(context, slices) as shared:
@@ -230,7 +240,7 @@ class Clustering:
                     listed = named.selectExpr("inline(arrays_zip(id, cluster, distance))")
                     return cls(np.hstack(slices), staged(listed))
             finally:
-                matrix.blocks.unpersist()
+                matrix.by_key.unpersist()
 
     def clusters(self) -> DataFrame:
         """Each ``cluster`` with ``centroid``, ``size`` and ``inertia``, the sum of distances."""
