@@ -8,6 +8,10 @@ groups are filtered by size and position, and only then expanded to their member
 A shingle that only one document has can match nothing, so it is merely counted. That lets most
 documents leave early, and puts near copies into one group even though their edits differ.
 
+Pages from one template can all be candidates of each other without being similar enough. Such a
+crowd is never expanded into pairs: its members are packed into blocks, groups are filtered against
+whole blocks, and a set travels once to each block in which it may have a partner.
+
 Shingles are compared by 64-bit hashes.
 """
 
@@ -17,10 +21,18 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallygrove.llm.components import connected_components, name_components, with_component
+from tallygrove.functions.draws import hash_bucket
+from tallygrove.llm.components import (
+    connected_components,
+    local_roots,
+    name_components,
+    with_component,
+)
+from tallygrove.llm.overlaps import overlaps
 from tallygrove.llm.tables import column, digest, recount_rows, staged
 from tallygrove.llm.texts import (
     GOLDEN,
@@ -32,12 +44,21 @@ from tallygrove.llm.texts import (
     whole_text,
     word_hashes,
 )
-from tallygrove.operators.frames import aggregate
+from tallygrove.operators.frames import aggregate, with_expressions
+from tallygrove.operators.joins import join_lookup
+from tallygrove.settings import LARGE_GROUP_ROWS
 from tallygrove.validation import require
 
 # The screen counts this many times the share of shingles that a prefix holds.
 _SCREEN_MARGIN = Fraction(3, 2)
 
+# A shingle in the prefixes of more sets than this is crowded.
+_CROWD = 32
+
+# A block of a crowd has about this many sets, or fewer if they would exceed so many shingles.
+_BLOCK_SETS = 1024
+_BLOCK_SHINGLES = 1 << 20
+
 _HASHES = pa.list_(pa.int64())
 
 
@@ -75,6 +96,18 @@ def _describe(texts: pa.Array, unmatched: pa.Array, width: int, least: Fraction)
     return record(size=sizes, digest=pa.array(digests, pa.binary()), shingles=_as_lists(sets))
 
 
+def _connect_tile(tile: pa.Table, least: Fraction) -> pa.Table:
+    """Verify the sets of two blocks, and return just enough links to join their components."""
+    left, right = (tile.filter(pc.field("block") == pc.field(end)) for end in ("low", "high"))
+    common = overlaps(*(side["shingles"].combine_chunks() for side in (left, right)))
+    union = left["size"].to_numpy()[:, None] + right["size"].to_numpy() - common
+    rows, columns = np.nonzero(common * least.denominator >= union * least.numerator)
+    nodes = np.unique(tile["component"])
+    first, second = (np.searchsorted(nodes, side["component"]) for side in (left, right))
+    roots = nodes[local_roots(len(nodes), first[rows], second[columns])]
+    return pa.table({"node": nodes, "other": roots}).filter(roots < nodes)
+
+
 class JaccardJoin:
     """Links the documents whose sets of word shingles have at least a given Jaccard similarity.
 
@@ -206,7 +239,7 @@ class JaccardJoin:
         """A row for each group and shingle of its prefix; ``rest`` counts those from there on."""
         common = [name for name in members.columns if name not in ("team", "node")]
         firsts = (f"first({name}) AS {name}" for name in common)
-        teams = aggregate(members, ["team"], "min(node) AS head", *firsts)
+        teams = aggregate(members, ["team"], "min(node) AS head", "count(1) AS members", *firsts)
         postings = teams.selectExpr("*", "posexplode(prefix) AS (position, shingle)")
         postings = postings.withColumn("rest", F.expr("shared - position"))
         return staged(postings.drop("prefix", "position"))
@@ -250,31 +283,95 @@ class JaccardJoin:
         members = pairs.join(self._prefixes, "team").selectExpr("node", "other_head AS other")
         return self._verified(members.where("node <> other")).drop("similarity")
 
-    def _remaining_links(self, labels: DataFrame) -> DataFrame:
-        """Verify all candidates that are not connected yet, and link their components."""
-        members = with_component(self._prefixes, labels, "node", "component")
-        members = staged(members.withColumn("team", digest("team", "component")))
+    def _contested(self, members: DataFrame) -> DataFrame:
+        """The postings that may link two components.
+
+        Each has the ``crowd`` of sets that list its shingle, and the ``largest`` component there.
+        """
         postings = self._postings(members)
-        owners = aggregate(postings, ["shingle", "component"], "count(1) AS n", "min(size) AS size")
+        owners = aggregate(
+            postings, ["shingle", "component"], "sum(members) AS n", "min(size) AS size"
+        )
         contests = aggregate(
             owners,
             ["shingle"],
             "max_by(component, struct(n, component)) AS largest",
             "count(1) AS rivals",
+            "sum(n) AS crowd",
             "min(size) AS least_size",
         )
         contested = postings.join(staged(contests.where("rivals > 1")), "shingle")
-        contested = staged(contested.where(self._reaches("rest", "least_size")))
+        return staged(contested.where(self._reaches("rest", "least_size")))
+
+    def _links_by_pairs(self, contested: DataFrame, members: DataFrame) -> DataFrame:
         # Leaving the largest component out of one side keeps its members from meeting at all.
         pairs = self._filtered(
             contested.where("component <> largest"),
             contested,
             "(other_component = largest OR other_component < component)",
         )
-        links = self._verified(self._expanded(pairs, members).select("node", "other"))
+        return self._verified(self._expanded(pairs, members).select("node", "other"))
+
+    @staticmethod
+    def _blocks(crowded: DataFrame, members: DataFrame) -> DataFrame:
+        """Give each member of a crowd a ``block``, with sets that have the same busiest shingle."""
+        home = "xxhash64(shingle, component = largest)"
+        homes = aggregate(crowded, ["team"], f"max_by({home}, struct(crowd, shingle)) AS home")
+        housed = staged(members.select("team", "node", "component", "size").join(homes, "team"))
+        parts = f"ceil(greatest(count(1) / {_BLOCK_SETS}, sum(size) / {_BLOCK_SHINGLES})) AS parts"
+        cut = join_lookup(housed, aggregate(housed, ["home"], parts), ["home"])
+        block = f"xxhash64(home, {hash_bucket('node', 'parts')}) AS block"
+        return cut.selectExpr("team", "node", "component", block)
+
+    def _visits(self, crowded: DataFrame, blocks: DataFrame) -> DataFrame:
+        """Each ``team`` with every ``other_block`` in which a group could be linked with it."""
+        limit = LARGE_GROUP_ROWS.get(crowded.sparkSession)
+        postings = with_expressions(
+            crowded, leading="component = largest", lanes=f"ceil(crowd / {limit})"
+        )
+        bounds = aggregate(
+            postings.join(blocks.select("team", "block").distinct(), "team"),
+            ["shingle", "lanes", "leading", "block"],
+            "max(rest) AS other_rest",
+            "min(size) AS other_size",
+        )
+        # The largest component is offered only to the others, and a long list is dealt into lanes.
+        offers = with_expressions(
+            bounds.withColumnRenamed("block", "other_block"),
+            leading="explode(if(leading, array(false), array(false, true)))",
+            lane="explode(sequence(0, lanes - 1))",
+        )
+        dealt = with_expressions(postings, lane=hash_bucket("team", "lanes"))
+        met = dealt.join(offers, ["shingle", "leading", "lane"])
+        possible = met.where(self._reaches("least(rest, other_rest)", "other_size"))
+        return possible.select("team", "other_block").distinct()
+
+    def _tiles(self, crowded: DataFrame, members: DataFrame) -> DataFrame:
+        """The sets of a crowd, once for each meeting of a ``low`` and a ``high`` block."""
+        blocks = self._blocks(crowded, members)
+        trips = blocks.join(staged(self._visits(crowded, blocks)), "team").selectExpr(
+            "node",
+            "component",
+            "block",
+            "least(block, other_block) AS low",
+            "greatest(block, other_block) AS high",
+        )
+        return staged(trips).join(self._sets.select("node", "size", "shingles"), "node")
+
+    def _remaining_links(self, labels: DataFrame) -> DataFrame:
+        """Verify all candidates that are not connected yet, and link their components."""
+        members = with_component(self._prefixes, labels, "node", "component")
+        members = staged(members.withColumn("team", digest("team", "component")))
+        contested, least = self._contested(members), self._least
+        links = self._links_by_pairs(contested.where(f"crowd <= {_CROWD}"), members)
         for end in ("node", "other"):
             links = with_component(links, labels, end, end)
-        return links.drop("similarity")
+        links, crowded = links.drop("similarity"), contested.where(f"crowd > {_CROWD}")
+        if crowded.isEmpty():
+            return links
+        tiles = self._tiles(crowded, members).groupBy("low", "high")
+        found = tiles.applyInArrow(lambda tile: _connect_tile(tile, least), "node LONG, other LONG")
+        return links.unionByName(found)
 
     @cached_property
     def _placed(self) -> DataFrame:

@@ -7,7 +7,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from tallygrove.llm import jaccard
 from tallygrove.llm.jaccard import JaccardJoin, shingle_sets
+from tallygrove.llm.overlaps import overlaps
 from tests.llm.corpus import ODD_TEXTS, least_reachable, prose, texts_frame, with_clashes, words
 from tests.support import assert_rows, frame, records
 
@@ -62,6 +64,61 @@ def test_classes_and_links_equal_brute_force(spark, width, threshold):
     assert_rows(records(join.links()), [pair for pair in pairs if pair[2] >= threshold])
 
 
+@pytest.mark.parametrize(("n_left", "n_right"), [(70, 90), (1, 1), (0, 3), (3, 0)])
+def test_overlaps_count_frequent_and_rare_items_exactly(n_left, n_right):
+    rng = random.Random(n_left)
+    sets = [
+        {*rng.sample(range(-700, 0), rng.randrange(700)), *rng.sample(range(9000), number % 7 * 40)}
+        for number in range(n_left + n_right)
+    ]
+    listed = pa.array(map(list, sets), pa.list_(pa.int64()))
+    found = overlaps(listed[:n_left], listed[n_left:])
+    assert found.tolist() == [[len(a & b) for b in sets[n_left:]] for a in sets[:n_left]]
+
+
+def templated(rng: random.Random, template: list[str], count: int, edits: int) -> list[str]:
+    fillers = [f"filler{number}" for number in range(count * edits)]
+    return [edited(rng, template, edits, fillers) for _ in range(count)]
+
+
+@pytest.fixture
+def tiles(monkeypatch) -> list:
+    """Every table of sets that a join sends to its tiles."""
+    sent, original = [], JaccardJoin._tiles
+
+    def watched(*arguments):
+        sent.append(original(*arguments))
+        return sent[-1]
+
+    monkeypatch.setattr(JaccardJoin, "_tiles", watched)
+    return sent
+
+
+def test_blocks_lose_no_link_in_crowds_of_near_misses(spark, tiny_limits, tiles, monkeypatch):
+    rng = random.Random(3)
+    first, second = words(rng, 100), words(rng, 160)
+    texts = templated(rng, first, 250, 2) + templated(rng, second, 200, 3)
+    texts += templated(rng, first[:90] + second[:12], 100, 1)
+    monkeypatch.setattr(jaccard, "_BLOCK_SETS", 40)
+    # Without the shortcut through the leaders, every link is left to the blocks and pairs.
+    nothing = frame(spark, "node BIGINT, other BIGINT", [])
+    monkeypatch.setattr(JaccardJoin, "_leader_links", lambda _: nothing)
+
+    expected = least_reachable(similarities(texts, 5) >= 0.8)
+    found = JaccardJoin(texts_frame(spark, texts)).classes()
+    assert records(found, "id", "component_id") == list(enumerate(expected))
+    assert 100 < len(set(expected)) < 450
+    assert tiles[0].where("low < high").select("low", "high").distinct().count() > 10
+
+
+def test_a_templated_text_travels_once_for_a_block_and_not_once_for_a_pair(spark, tiles):
+    rng = random.Random(4)
+    texts = templated(rng, words(rng, 300), 4000, 7)
+    found = JaccardJoin(texts_frame(spark, texts)).classes()
+    assert found.select("component_id").distinct().count() > 3500
+    assert 1000 < tiles[0].count() < 10 * len(texts)
+
+
 def test_a_pair_exactly_at_the_threshold_is_linked(spark):
     own = [f"w{number}" for number in range(14)]
     texts = [" ".join(own[:length]) for length in (14, 12)] + [" ".join(own[3:])]
