@@ -5,6 +5,7 @@ district, a run of cell numbers: a vector travels once to each district, with th
 ``cells`` there, and the task that receives it compares it within those cells only.
 """
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallygrove.operators.frames import aggregate, with_expressions
-from tallygrove.operators.joins import join_lookup, measure
+from tallygrove.operators.joins import Measured, join_lookup, measure
 
 # A vector's cells in ascending order, as one list for each district.
 ROUTE = "ARRAY<ARRAY<BIGINT>>"
@@ -77,6 +78,21 @@ def meetings(residents: pa.Table, visitors: pa.Table) -> Iterator[tuple[np.ndarr
             yield from blocks(living[cell], visiting)
 
 
+def _cuts(residents: DataFrame, visitors: DataFrame, tile_rows: int) -> Measured:
+    """The districts that outgrow a task's memory, or one core's share of the comparisons."""
+    sides = residents.selectExpr("district", "true AS lives").union(
+        visitors.selectExpr("district", "false AS lives")
+    )
+    counts = "count_if(lives) AS living", "count_if(NOT lives) AS visiting"
+    sizes = measure(aggregate(sides, ["district"], *counts), work="sum(double(living) * visiting)")
+    share = (sizes.facts["work"] or 0) / sides.sparkSession.sparkContext.defaultParallelism
+    side = min(tile_rows, max(BLOCK_ROWS, math.ceil(math.sqrt(share))))
+    cuts = sizes.frame.selectExpr(
+        "district", f"ceil(living / {side}) AS _blocks", f"ceil(visiting / {side}) AS _stripes"
+    )
+    return measure(cuts.where("_blocks > 1 OR _stripes > 1"))
+
+
 def compare_in_districts(
     residents: DataFrame,
     visitors: DataFrame,
@@ -87,19 +103,10 @@ def compare_in_districts(
     """Call ``compare(residents, visitors)`` so that any two that share a ``district`` meet once.
 
     Both tables also have an ``id`` and a ``vector``. A crowded district is cut into tiles, which
-    go to different tasks, so no call sees much more than ``tile_rows`` of either side. A side may
-    be empty.
+    go to different tasks, so no call sees much more than ``tile_rows`` of either side, and every
+    core gets work even if there is only one district. A side may be empty.
     """
-    sides = residents.selectExpr("district", "true AS lives").union(
-        visitors.selectExpr("district", "false AS lives")
-    )
-    cuts = aggregate(
-        sides,
-        ["district"],
-        f"ceil(count_if(lives) / {tile_rows}) AS _blocks",
-        f"ceil(count_if(NOT lives) / {tile_rows}) AS _stripes",
-    )
-    crowded = measure(cuts.where("_blocks > 1 OR _stripes > 1"))
+    crowded = _cuts(residents, visitors, tile_rows)
 
     def tiled(rows: DataFrame, own: str, other: str):
         cut = join_lookup(rows, crowded, ["district"], "left").fillna(1, ["_blocks", "_stripes"])

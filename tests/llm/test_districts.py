@@ -5,7 +5,8 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 
-from tallygrove.llm.districts import BLOCK_ROWS, meetings, routes
+from tallygrove.llm.districts import BLOCK_ROWS, compare_in_districts, meetings, routes
+from tests.support import records
 
 
 def side(cells: list[list[int]]) -> pa.Table:
@@ -37,3 +38,14 @@ def test_a_crowded_cell_is_compared_in_bounded_blocks():
     crowd = side([[7]] * (2 * BLOCK_ROWS + 1))
     shapes = np.array([(len(hosts), len(guests)) for hosts, guests in meetings(crowd, crowd)])
     assert shapes.max() == BLOCK_ROWS and shapes.prod(axis=1).sum() == crowd.num_rows**2
+
+
+def test_a_lone_district_that_fits_in_memory_is_still_shared_among_the_cores(spark):
+    def count_pairs(residents: pa.Table, visitors: pa.Table) -> pa.Table:
+        return pa.table({"pairs": [residents.num_rows * visitors.num_rows]})
+
+    rows = spark.range(6000).selectExpr("id", "array(double(id)) AS vector", "0L AS district")
+    tiles = compare_in_districts(rows, rows, count_pairs, "pairs BIGINT", tile_rows=65_536)
+    pairs = [count for (count,) in records(tiles)]
+    assert sum(pairs) == 6000**2
+    assert max(pairs) < 1.2 * sum(pairs) / spark.sparkContext.defaultParallelism
