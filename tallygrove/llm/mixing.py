@@ -9,12 +9,13 @@ prefix of the mix is within a few blocks of the target weights.
 No step gathers a source in one task, or collects the list of sources.
 """
 
+import math
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallygrove.llm.tables import column, recount_rows, staged
+from tallygrove.llm.tables import column, free_name, recount_rows, staged
 from tallygrove.llm.texts import WORD, whole_text
 from tallygrove.operators.frames import aggregate, with_expressions
 from tallygrove.operators.joins import join_lookup, join_on, measure
@@ -22,6 +23,9 @@ from tallygrove.operators.ordering import running_totals
 from tallygrove.settings import task_count
 from tallygrove.validation import require
 
+# The most words in a partition of the mixed documents, about 100 MB of text.
+_STRETCH_WORDS = 1 << 24
+
 
 def source_targets(sources: DataFrame, total: float, max_epochs: int) -> DataFrame:
     """Add each source's ``target``, given its ``source_size`` and ``weight``.
@@ -209,24 +213,40 @@ class Mixture:
             "position", "block_offset", "source", "id", "epoch", "document_offset", "length"
         )
 
-    @property
-    def _usage(self) -> DataFrame:
-        taken = aggregate(self._spans, ["row"], "sum(length) AS taken", "min(position) AS position")
-        return self._sizes.join(taken, "row", "left").fillna({"taken": 0})
-
     def usage(self) -> DataFrame:
         """For every row: how much the mix has ``taken`` of it, and the figures of its source.
 
         ``first_position`` is the block of the mix in which it first appears, if it does.
         """
+        taken = aggregate(self._spans, ["row"], "sum(length) AS taken", "min(position) AS position")
+        used = self._sizes.join(taken, "row", "left").fillna({"taken": 0})
         figures = "size", "source_size", "target", "taken", "position AS first_position"
-        return self._usage.selectExpr("identity.id", "source", *figures)
+        return used.selectExpr("identity.id", "source", *figures)
+
+    def _places(self) -> DataFrame:
+        """For each use of a whole document: its ``identity``, and the ``place`` where it begins."""
+        begins = "min(struct(position, block_offset)) AS place"
+        uses = aggregate(self._spans, ["row", "epoch"], "sum(length) AS taken", begins)
+        whole = uses.join(self._mixer.sizes, "row").where("2 * taken >= size")
+        return staged(whole.select("identity", "place"))
 
     def documents(self) -> DataFrame:
         """The mix in whole documents: each row with all its columns, once for every use.
 
+        Rows come in the order in which they begin in the schedule, and the partitions are equal,
+        consecutive stretches of it. So every file written from them has the sources interleaved
+        at their weights, and the files in the order of their names are the whole schedule.
+
         The one document at which a source's stream ends counts if at least half of it is taken.
         """
-        uses = "sum(if(size = 0, 0, (2 * taken + size) DIV (2 * size))) AS wanted"
-        changes = aggregate(self._usage, ["identity"], "count(1) AS found", uses)
-        return recount_rows(self._mixer.documents, self._mixer.identity, changes)
+        rows, identity = self._mixer.documents, self._mixer.identity
+        key, place = free_name(rows, "identity"), free_name(rows, "place")
+        repeats = aggregate(self._mixer.sizes, ["identity"], "count(1) AS found", "1L AS wanted")
+        distinct = recount_rows(rows, identity, repeats).withColumn(key, identity)
+        placed = distinct.join(self._places().toDF(key, place), key).drop(key)
+
+        blocks = self.targets.agg(F.sum("blocks")).first()[0] or 1
+        needed = math.ceil(blocks * self._block_size / _STRETCH_WORDS)
+        stretches = min(blocks, max(task_count(rows.sparkSession), needed))
+        stretch = F.expr(f"int({place}.position * {stretches} DIV {blocks})")
+        return placed.repartitionById(stretches, stretch).sortWithinPartitions(place).drop(place)

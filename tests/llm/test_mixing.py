@@ -104,6 +104,21 @@ def test_spans_fill_equal_blocks_with_each_epoch_in_another_order(spark, both_pl
     assert first_places == records(mixture.spans().groupBy("id").min("position"))
 
 
+def test_whole_documents_are_written_in_the_order_of_the_schedule(spark, tmp_path):
+    rows = [(key, "word " * (1 + key % 7), None, "abc"[key % 3]) for key in range(900)]
+    weights = frame(spark, "source STRING, weight INT", [("a", 2), ("b", 1), ("c", 1)])
+    mixture = SourceMixer(frame(spark, DOCUMENTS, rows)).mix(weights, max_epochs=2, block_size=16)
+    taken = Counter()
+    for span in mixture.spans().orderBy("position", "block_offset").collect():
+        taken[span.id, span.epoch] += span.length
+    expected = [key for (key, _), length in taken.items() if 2 * length >= 1 + key % 7]
+
+    mixture.documents().write.parquet(str(tmp_path / "mix"))
+    files = [pq.read_table(path).to_pydict() for path in sorted(tmp_path.glob("mix/*.parquet"))]
+    assert len(files) > 1 and [key for file in files for key in file["doc_id"]] == expected
+    assert all(0.42 < file["source"].count("a") / len(file["source"]) < 0.58 for file in files)
+
+
 def test_an_empty_table_gives_an_empty_mix(spark):
     mixture = plan_mixture(frame(spark, DOCUMENTS, []))
     assert mixture.usage().isEmpty() and mixture.documents().isEmpty()
