@@ -37,7 +37,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or drop whole documents until each source has its weight. Empty texts go."""
+    """Repeat or drop whole documents until each source has its weight, and interleave them.
+
+    The rows follow the schedule, so every file holds the sources at their weights. Empty texts go.
+    """
     return plan_mixture(docs).documents()
 
 
