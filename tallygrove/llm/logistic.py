@@ -30,6 +30,14 @@ class SparseMatrix:
         return SparseMatrix(self.shape, *kept)
 
 
+def _inner(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """``left @ right`` for a vector ``right``, on one thread.
+
+    BLAS would wake a thread for each core, and those would spin between these short products.
+    """
+    return np.einsum("...i,i", left, right)
+
+
 def sigmoid(margins: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * margins)
 
@@ -41,7 +49,7 @@ class LinearModel:
     weights: np.ndarray
 
     def margins(self, sparse: SparseMatrix, dense: np.ndarray) -> np.ndarray:
-        return sparse.times(self.weights) + dense @ self.weights[sparse.shape[1] :]
+        return sparse.times(self.weights) + _inner(dense, self.weights[sparse.shape[1] :])
 
     def probabilities(self, sparse: SparseMatrix, dense: np.ndarray) -> np.ndarray:
         return sigmoid(self.margins(sparse, dense))
@@ -65,11 +73,12 @@ class LinearModel:
 
         def backward(by_row: np.ndarray) -> np.ndarray:
             by_row = by_row * used
-            return spreads * np.append(sparse.transposed_times(by_row), by_row @ dense)
+            return spreads * np.append(sparse.transposed_times(by_row), _inner(dense.T, by_row))
 
         def loss(scaled: np.ndarray) -> float:
             margins = forward(scaled)
-            return used @ (np.logaddexp(0, margins) - labels * margins) + scaled @ scaled / 2
+            losses = np.logaddexp(0, margins) - labels * margins
+            return _inner(used, losses) + _inner(scaled, scaled) / 2
 
         scaled = np.zeros(len(spreads))
         for _ in range(_NEWTON_STEPS):
@@ -77,7 +86,7 @@ class LinearModel:
             curvature = predicted * (1 - predicted)
             gradient = backward(predicted - labels) + scaled
             step = _solve(lambda vector: backward(curvature * forward(vector)) + vector, gradient)
-            if gradient @ step < _TOLERANCE:
+            if _inner(gradient, step) < _TOLERANCE:
                 break
             before = loss(scaled)
             while loss(scaled - step) > before:
@@ -90,10 +99,10 @@ def _solve(multiply, target: np.ndarray) -> np.ndarray:
     """Roughly solve a positive definite system by conjugate gradients."""
     solution, residual, direction = np.zeros_like(target), target, target
     for _ in range(_GRADIENT_STEPS):
-        if (size := residual @ residual) <= _TOLERANCE * (target @ target):
+        if (size := _inner(residual, residual)) <= _TOLERANCE * _inner(target, target):
             break
         product = multiply(direction)
-        length = size / (direction @ product)
+        length = size / _inner(direction, product)
         solution, residual = solution + length * direction, residual - length * product
-        direction = residual + (residual @ residual) / size * direction
+        direction = residual + _inner(residual, residual) / size * direction
     return solution
