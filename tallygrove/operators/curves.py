@@ -8,7 +8,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tallygrove.functions.expressions import BEFORE_HERE, UP_TO_HERE, literal, over, present, quoted
+from tallygrove.functions.expressions import (
+    BEFORE_HERE,
+    UP_TO_HERE,
+    literal,
+    over,
+    present,
+    quote,
+    quoted,
+)
 from tallygrove.operators import ordering
 from tallygrove.operators.classification import Label, label_of
 from tallygrove.operators.frames import aggregate, with_expressions
@@ -30,21 +38,26 @@ def score_tallies(
     truth: str = "y_true",
     score: str = "score",
     positive: Label = 1,
+    weight: str | None = None,
 ) -> DataFrame:
     """Count the class ``positive`` and all other classes by score.
 
     With ``order_by``, every row stays a tally of its own, and those columns, kept as
     ``tie_order``, decide among equal scores. Otherwise equal scores are merged. A row that
     lacks its truth or score counts on neither side, but keeps its group in the results.
+
+    ``weight`` names a column of whole numbers that says how often each row counts; NULL is 0. A
+    negative weight takes back a row that was counted before.
     """
     label = label_of(rows, truth)
+    times = f"coalesce(BIGINT({quote(weight)}), 0L)" if weight else "1L"
     usable_score = f"if({label} IS NULL, NULL, {present(score)})"
     scored = f"{present(score)} IS NOT NULL"
     tallies = rows.selectExpr(
         *quoted(by),
         f"{usable_score} AS score",
-        f"if({scored} AND {label} = {literal(positive)}, 1L, 0L) AS positives",
-        f"if({scored} AND {label} != {literal(positive)}, 1L, 0L) AS negatives",
+        f"if({scored} AND {label} = {literal(positive)}, {times}, 0L) AS positives",
+        f"if({scored} AND {label} != {literal(positive)}, {times}, 0L) AS negatives",
         *([f"struct({', '.join(quoted(order_by))}) AS tie_order"] if order_by else []),
     )
     return tallies if order_by else merge_tallies(tallies, by)

@@ -24,7 +24,7 @@ from tallygrove.streaming.accumulators import (
     RollingAccuracy,
     WindowAccumulator,
 )
-from tallygrove.streaming.monitor import LateLabelMonitor, predictions_and_labels
+from tallygrove.streaming.monitor import LateLabelAuc, LateLabelMonitor, predictions_and_labels
 from tallygrove.streaming.reports import AggregateReport, RunningReport, WindowReport
 
 _MODEL = ["model_id"]
@@ -160,6 +160,19 @@ def stream_auc(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     return _report(stream, out_dir, {"auc": RocAuc(order_by=["prediction_id"])}, by=_MODEL)
 
 
+def stream_auc_late_labels(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Each classifier's exact area under the ROC curve by its latest truths; ties count half.
+
+    Labels whose prediction has not arrived are listed in the table ``unmatched_labels``.
+    """
+    columns = [*_MODEL, "prediction_id", "y_true", "y_pred", "score"]
+    predictions = stream_columns(spark, data_dir, "predictions", *columns)
+    both = predictions_and_labels(predictions, stream_table(spark, data_dir, "late_labels"))
+    return LateLabelAuc(spark, output_folder(spark, out_dir), _MODEL).run(both).result()
+
+
 def stream_auc_approx(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each classifier's running area under the ROC curve, from 1,024 steps of its scores."""
     stream = stream_columns(spark, data_dir, "predictions", *_MODEL, "y_true", "score")

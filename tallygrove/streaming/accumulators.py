@@ -248,6 +248,8 @@ class RocAuc(Accumulator):
     score, and a batch adds the pairs that it wins; see ``streaming.won_pairs``. With ``bins``,
     scores from 0 to 1 are counted in that many equal steps instead: the state then has a fixed
     size, and only pairs within one step are taken for ties.
+
+    A row counts as often as its column ``weight`` says. A negative weight takes a row back.
     """
 
     order_by: Sequence[str] = ()
@@ -255,6 +257,7 @@ class RocAuc(Accumulator):
     truth: str = "y_true"
     score: str = "score"
     positive: Label = 1
+    weight: str | None = None
 
     def __post_init__(self):
         if self.bins is not None:
@@ -276,6 +279,7 @@ class RocAuc(Accumulator):
             truth=self.truth,
             score=self.score,
             positive=self.positive,
+            weight=self.weight,
         )
 
     def merge(self, states: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -5,22 +5,28 @@ replaced truth leaves no trace, and a batch costs what it changes.
 
 A withdrawn truth also pulls an older prediction back into the rolling window. Each group therefore
 keeps as many again in reserve, and its audit is read only when withdrawals have used those up.
+
+For the area under the ROC curve, a corrected prediction takes back the pairs that it won on one
+side and wins others on the other side. Only the scores beside its own are read for that.
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallygrove.functions.expressions import quoted
-from tallygrove.operators.classification import AVERAGES, class_scores
+from tallygrove.operators.classification import AVERAGES, Label, class_scores
 from tallygrove.operators.frames import aggregate, union_all, with_expressions
 from tallygrove.operators.joins import join_lookup, join_on, measure
 from tallygrove.operators.ordering import last_rows
 from tallygrove.sources.keyed import KeyedTable, Keys
 from tallygrove.sources.snapshots import SnapshotFolder
 from tallygrove.sources.tables import SOURCE_FILE
+from tallygrove.streaming.accumulators import RocAuc
 from tallygrove.streaming.audit import LABEL_COLUMNS, PREDICTION_COLUMNS, PredictionAudit
 from tallygrove.streaming.reports import Report
+from tallygrove.streaming.states import stored_state
 from tallygrove.validation import require, require_choice, require_columns
 from tallygrove.workspace import checkpoint, in_parallel
 
@@ -29,7 +35,7 @@ _N_HELD = "coalesce(array_size(latest), 0)"
 
 
 def predictions_and_labels(predictions: DataFrame, labels: DataFrame) -> DataFrame:
-    """Two streams, or two tables, as the one input of a ``LateLabelMonitor``."""
+    """Two streams, or two tables, as the input of a ``LateLabelMonitor`` or ``LateLabelAuc``."""
     require_columns(predictions, PREDICTION_COLUMNS)
     require_columns(labels, LABEL_COLUMNS)
     predicted = predictions.drop(SOURCE_FILE).selectExpr("struct(*) AS prediction")
@@ -37,7 +43,22 @@ def predictions_and_labels(predictions: DataFrame, labels: DataFrame) -> DataFra
     return predicted.unionByName(labelled, allowMissingColumns=True)
 
 
-class LateLabelMonitor(Report):
+class _AuditedReport(Report):
+    """A report on ``predictions_and_labels``, which commits together with their ``audit``."""
+
+    def __init__(self, spark: SparkSession, folder: str | SnapshotFolder, by: Sequence[str]):
+        super().__init__(spark, folder, by, required_columns=["prediction", "label"])
+        self.audit = PredictionAudit(spark, self.store)
+
+    def _changes(self, rows: DataFrame) -> DataFrame:
+        """Enter a batch in the audit. Returns the rows that come and go there, by ``sign``."""
+        predictions, labels = (
+            rows.where(f"{kind} IS NOT NULL").select(f"{kind}.*") for kind in self.required_columns
+        )
+        return checkpoint(union_all(self.audit.enter(predictions) + self.audit.correct(labels)))
+
+
+class LateLabelMonitor(_AuditedReport):
     """Upsert each group's metrics as ``predictions_and_labels`` arrive, in any order.
 
     The result has ``n`` predictions, of which ``n_relabelled`` have labels and ``n_judged`` have a
@@ -60,17 +81,13 @@ class LateLabelMonitor(Report):
         require(window >= 1, f"the window size must be at least 1, got {window}")
         for average in averages:
             require_choice("average", average, AVERAGES)
-        super().__init__(spark, folder, by, required_columns=["prediction", "label"])
+        super().__init__(spark, folder, by)
         self.window, self.averages = window, averages
-        self.audit = PredictionAudit(spark, self.store)
         self._counts = KeyedTable(self.store, "counts", by)
         self._latest = KeyedTable(self.store, "latest", by)
 
     def _apply(self, rows: DataFrame) -> None:
-        predictions, labels = (
-            rows.where(f"{kind} IS NOT NULL").select(f"{kind}.*") for kind in self.required_columns
-        )
-        changes = checkpoint(union_all(self.audit.enter(predictions) + self.audit.correct(labels)))
+        changes = self._changes(rows)
         touched = Keys(changes, self.by)
         scores, latest = in_parallel(
             self.spark, lambda step: step(changes, touched), [self._scores, self._slide]
@@ -129,3 +146,34 @@ class LateLabelMonitor(Report):
         fetched = self._gather(self.audit.result(Keys(short, self.by)).where("truth IS NOT NULL"))
         whole = found.frame.where(f"NOT ({is_short})")
         return checkpoint(whole.unionByName(join_on(short, fetched, self.by)))
+
+
+class LateLabelAuc(_AuditedReport):
+    """Upsert each group's area under the ROC curve as ``predictions_and_labels`` arrive.
+
+    The result and the options are those of ``RocAuc``, over each prediction's latest truth. A
+    prediction without a truth or a ``score`` counts on neither side, but keeps its group listed.
+    Copies count once, and neither the order of arrival nor the batches matter.
+
+    A label writes at most one score to the state, however many predictions its group has.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str | SnapshotFolder,
+        by: Sequence[str] = (),
+        *,
+        order_by: Sequence[str] = (),
+        bins: int | None = None,
+        score: str = "score",
+        positive: Label = 1,
+    ):
+        metric = RocAuc(order_by=order_by, bins=bins, score=score, positive=positive)
+        signed = replace(metric, truth="truth", weight="sign")
+        super().__init__(spark, folder, by)
+        self._state = stored_state(self.store, "auc", signed, self.by)
+
+    def _apply(self, rows: DataFrame) -> None:
+        changes = self._changes(rows)
+        self._result.upsert(self._state.add(changes, Keys(changes, self.by)))

@@ -7,6 +7,9 @@ can be counted place by place, and no place holds more than about a thousand ent
 The batch ranks its own entries in each place that it reaches. Every stored entry of those places
 then finds its position in that short list by binary search. Stored rows are not sorted for this,
 and are not even shuffled if the lists prove small.
+
+Pairs are products of counts, so an entry with a negative count takes back exactly the pairs that
+its row has won, against earlier and later rows alike.
 """
 
 from collections.abc import Sequence
