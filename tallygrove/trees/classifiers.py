@@ -18,7 +18,7 @@ from tallygrove.operators.frames import aggregate, union_all, with_expressions
 from tallygrove.operators.joins import join_lookup
 from tallygrove.settings import LARGE_GROUP_ROWS
 from tallygrove.sources.snapshots import StoredTable
-from tallygrove.trees.growth import GrowthPlan, grow_trees
+from tallygrove.trees.growth import GrowthPlan, SharedExamples, grow_trees
 from tallygrove.trees.inputs import Census, Features, class_index
 from tallygrove.trees.model import TreeModel
 from tallygrove.trees.rule import GrowthRule
@@ -28,6 +28,9 @@ from tallygrove.workspace import cached
 # With fewer rows than this for each core, the input has too few splits to occupy them all.
 _ROWS_PER_CORE = 1_000_000
 
+# With more examples than this over all trees, packing them beats shuffling them one by one.
+_PACKED_RECORDS = 3_000_000
+
 # A group of this many rows is left out of a resample altogether once in 10**27 times.
 _SURELY_DRAWN = 64
 
@@ -183,21 +186,28 @@ class DecisionTreeClassifier(IncrementalStep):
         examples = self._examples(rows, features, rule.seed)
         census = Census.take(examples)
         require(bool(census.classes), "the input has no labelled rows")
-        cores = spark.sparkContext.defaultParallelism
-        if LARGE_GROUP_ROWS.get(spark) / self.n_trees < census.rows < cores * _ROWS_PER_CORE:
-            examples = examples.repartition(cores)
         layout = _Layout(features, self._subsets(rule))
-        if self.max_bins is not None:
-            examples, layout = _bin_features(examples, layout, self.max_bins)
         if layout.subsets is not None:
             rule = replace(rule, max_features=None, slots=[None] * len(layout.subsets[0]))
+        records = census.rows * self.n_trees
+        plan = GrowthPlan.choose(spark, census.classes, rule, records, bins=self.max_bins)
+        searched, cores = census.rows > plan.subtree_rows, spark.sparkContext.defaultParallelism
+        shared = (searched or records > _PACKED_RECORDS) and self._can_share(census.rows, plan)
+        few_splits = LARGE_GROUP_ROWS.get(spark) < records and census.rows < cores * _ROWS_PER_CORE
+        # Shared examples are spread as blocks, which is cheaper unless they are to be binned first.
+        if few_splits and (self.max_bins is not None or not shared):
+            examples = examples.repartition(cores)
+        if self.max_bins is not None:
+            examples, layout = _bin_features(examples, layout, self.max_bins)
 
-        records, binned = census.rows * self.n_trees, self.max_bins is not None
-        plan = GrowthPlan.choose(spark, census.classes, rule, records, few_values=binned)
-        with cached(examples) if census.rows > plan.subtree_rows else nullcontext():
-            by_tree = self._by_tree(examples, layout, least_rows=1 if self.by else census.rows)
-            nodes = self._nodes(grow_trees(by_tree, plan, largest=census.rows), layout)
-            table = StoredTable.write(_name_indicators(nodes, rows, features), folder)
+        with cached(examples) if searched and not shared else nullcontext():
+            if shared:
+                given = self._shared(examples, layout, census.rows)
+            else:
+                given = self._by_tree(examples, layout, least_rows=1 if self.by else census.rows)
+            with grow_trees(given, plan, largest=census.rows) as grown:
+                nodes = _name_indicators(self._nodes(grown, layout), rows, features)
+                table = StoredTable.write(nodes, folder)
         return TreeModel(
             table=table,
             kind=self.kind,
@@ -245,6 +255,21 @@ class DecisionTreeClassifier(IncrementalStep):
         """
         return examples.selectExpr("*", "0 AS tree_no", "1 AS weight")
 
+    def _weights(self) -> str:
+        """The column that gives a row its weight in all trees at once."""
+        return "1 AS weight"
+
+    def _can_share(self, n_rows: int, plan: GrowthPlan) -> bool:
+        """Whether all trees surely have examples, and their roots fit in one search."""
+        return not self.by and n_rows >= _SURELY_DRAWN and self.n_trees <= plan.most_open
+
+    def _shared(self, examples: DataFrame, layout: _Layout, n_rows: int) -> SharedExamples:
+        """The input of ``grow_trees`` that has every example only once."""
+        slots = layout.features.slots
+        everything = [(position, None) for position in range(len(slots))]
+        rows = examples.selectExpr("label", "values", self._weights())
+        return SharedExamples(rows, n_rows, slots, layout.subsets or [everything] * self.n_trees)
+
     def _by_tree(self, examples: DataFrame, layout: _Layout, least_rows: int) -> DataFrame:
         """The input of ``grow_trees``: the examples of every tree."""
         return layout.attach(self._weigh(examples, least_rows)).selectExpr(
@@ -304,6 +329,10 @@ class RandomForestClassifier(DecisionTreeClassifier):
         require(self.n_trees >= 1, f"a forest needs at least one tree, got {self.n_trees}")
         require(bool(self.id_columns) or not self.bootstrap, "bootstrap resamples need id_columns")
 
+    def _weights(self) -> str:
+        draws = ", ".join(f"xxhash64({tree_no}, row_hash)" for tree_no in range(self.n_trees))
+        return f"array({draws}) AS draws" if self.bootstrap else super()._weights()
+
     def _weigh(self, examples: DataFrame, least_rows: int) -> DataFrame:
         trees = f"explode(sequence(0, {self.n_trees - 1})) AS tree_no"
         if not self.bootstrap:

@@ -1,30 +1,43 @@
 """Growing any number of trees together, level by level, as in PLANET (Panda et al., 2009).
 
 Large nodes are split by the distributed search, so the number of jobs follows the depth and not
-the number of nodes or trees. Rows find their node in one list of all splits so far and are not
-moved. Once a node is small enough, its rows are shuffled to one task that finishes it.
+the number of nodes or trees. Their rows are packed into blocks once, find their node in one list
+of all splits so far, and are not moved. Once a node is small enough, its rows are shuffled to one
+task that finishes it.
 
 A node is named by its ``tree`` and its ``path`` from the root, such as ``"LR"``. A large node
 that is still to be searched is open.
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, field
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
 from tallygrove.functions.draws import hash_bucket
 from tallygrove.functions.expressions import literal
-from tallygrove.operators.frames import small_frame, union_all, with_expressions
-from tallygrove.operators.joins import LargeGroups, large_groups
-from tallygrove.settings import LARGE_GROUP_ROWS, SEARCHED_FEATURES, SUBTREE_CELLS
+from tallygrove.operators.frames import union_all, with_expressions
+from tallygrove.operators.joins import large_groups
+from tallygrove.settings import LARGE_GROUP_ROWS, SEARCHED_FEATURES, SUBTREE_CELLS, session_settings
+from tallygrove.trees.blocks import SMALL_BATCHES, NodeRows, PackedExamples, Source, Step
 from tallygrove.trees.rule import GrowthRule
-from tallygrove.trees.search import BestSplit, best_splits, class_factor
-from tallygrove.trees.subtrees import Node, grow_subtrees, node_schema, node_table
-from tallygrove.workspace import checkpoint, new_folder
+from tallygrove.trees.search import UNBOUNDED, BestSplit, OpenNode, best_splits, class_factor
+from tallygrove.trees.subtrees import (
+    Node,
+    Root,
+    grow_packed_subtrees,
+    grow_subtrees,
+    node_schema,
+    node_table,
+)
+from tallygrove.workspace import cached, checkpoint, new_folder
 
 _NAME = ["tree", "path"]
 
@@ -39,7 +52,8 @@ _ROWS_PER_TASK = 100_000
 class GrowthPlan:
     """Nodes with more than ``subtree_rows`` rows are searched, ``most_open`` at a time.
 
-    The smaller ones are finished in ``tasks`` tasks.
+    The smaller ones are finished in ``tasks`` tasks. With ``bins``, every number has been replaced
+    by a whole one below that.
     """
 
     classes: Sequence[int]
@@ -47,7 +61,7 @@ class GrowthPlan:
     subtree_rows: int
     most_open: int
     tasks: int
-    few_values: bool
+    bins: int | None
 
     @classmethod
     def choose(
@@ -57,7 +71,7 @@ class GrowthPlan:
         rule: GrowthRule,
         records: int,
         *,
-        few_values: bool = False,
+        bins: int | None = None,
     ) -> "GrowthPlan":
         """The plan for trees that together have about ``records`` examples."""
         cores, width = spark.sparkContext.defaultParallelism, len(rule.slots)
@@ -69,68 +83,78 @@ class GrowthPlan:
         # Several tasks for each core make it rare that two big subtrees hash to the same one.
         spare_tasks = min(8 * cores, records // _ROWS_PER_TASK)
         tasks = max(cores, spare_tasks, records // max(fits_memory, _ROWS_PER_TASK))
-        return cls(classes, rule, min(share, fits_memory), most_open, tasks, few_values)
+        return cls(classes, rule, min(share, fits_memory), most_open, tasks, bins)
+
+    def ranges(self, slots: Sequence[range | None]) -> list[range | None]:
+        """The whole numbers that each value is limited to, if any."""
+        return [range(self.bins) if own is None and self.bins else own for own in slots]
+
+
+@dataclass(frozen=True)
+class SharedExamples:
+    """Examples that all trees learn from, each in one of ``n_rows`` rows.
+
+    They have ``label``, ``values`` with these ``slots``, and a ``weight`` or the ``draws`` of all
+    trees. ``trees`` says for each which values are its features.
+    """
+
+    rows: DataFrame
+    n_rows: int
+    slots: Sequence[range | None]
+    trees: Sequence[Sequence[Source]]
 
 
 @dataclass(frozen=True)
 class _Place:
     """A node below the one with the index ``start`` where its stretch began.
 
-    ``zoom`` says for each feature how often the splits on it have halved the rows since.
+    ``ends`` says for each feature how the splits on it have limited its values since.
     """
 
     start: int
     path: str
-    zoom: Mapping[int, float] = field(default_factory=dict)
+    records: int
+    ends: Mapping[int, tuple[float, float]] = field(default_factory=dict)
 
-    def child(self, turn: str, position: int, share: float) -> "_Place":
-        halvings = self.zoom.get(position, 0) - math.log2(share)
-        return _Place(self.start, self.path + turn, {**self.zoom, position: halvings})
+    def child(self, turn: str, records: int, position: int, threshold: float) -> "_Place":
+        low, high = self.ends.get(position, UNBOUNDED)
+        ends = {**self.ends, position: (low, threshold) if turn == "L" else (threshold, high)}
+        return _Place(self.start, self.path + turn, records, ends)
 
 
 class _Stretch:
-    """Consecutive levels below some large nodes, during which rows carry just a ``node`` number.
+    """Consecutive levels below some large nodes, during which nodes are known by a number.
 
+    ``starts`` has the ``tree`` and ``path`` of those nodes, of about ``records`` examples each.
     All that it collects or broadcasts is a small multiple of the nodes that it searches.
     """
 
-    def __init__(self, plan: GrowthPlan, rows: DataFrame, starts: LargeGroups):
-        self._plan, self._spark, self._schema = plan, rows.sparkSession, node_schema(rows)
-        self._trees = starts.keys["tree"]
-        self._places = [_Place(*start) for start in enumerate(starts.keys["path"].to_pylist())]
+    def __init__(
+        self,
+        plan: GrowthPlan,
+        examples: PackedExamples,
+        starts: pa.Table,
+        records: int,
+        schema: StructType,
+    ):
+        self._plan, self._spark, self._schema = plan, examples.blocks.sparkSession, schema
+        self._trees, self.examples = starts["tree"].combine_chunks(), examples
+        self._places = [_Place(*start, records) for start in enumerate(starts["path"].to_pylist())]
         self._settled: list[tuple[int, Node]] = []
-        self._rows = starts.join(rows, "inner").withColumnRenamed("_group", "node").drop(*_NAME)
-        self._routed, self._steps, self._levels = self._rows, {}, 0
         self.open, self.small = list(range(len(self._places))), []
 
     def split_level(self) -> None:
-        """Search the open nodes, and move their rows down."""
-        plan, level = self._plan, self.open
-        found = best_splits(self._cells(), plan.classes, plan.rule, few_values=plan.few_values)
+        """Search the open nodes, and note where their rows go."""
+        rule, trees, level = self._plan.rule, self._trees.to_pylist(), {}
+        for number in self.open:
+            place = self._places[number]
+            allowed = rule.candidates(trees[place.start]["tree_no"], place.path)
+            packed_tree = place.start % len(self.examples.packing.trees)
+            level[number] = OpenNode(packed_tree, place.records, allowed, place.ends)
+        found = best_splits(self.examples, level, rule)
         self.open = []
         for number in level:
             self._split(number, found[number])
-        self._levels += 1
-        self._routed = self._walked()
-
-    def _walked(self) -> DataFrame:
-        """The rows at the nodes that all splits so far lead them to. Any other node keeps them."""
-        steps = [
-            self._steps.get(number, (0, math.inf, math.inf, number, number))
-            for number in range(len(self._places))
-        ]
-        schema = "steps ARRAY<STRUCT<position: INT, low: DOUBLE, high: DOUBLE, L: INT, R: INT>>"
-        listed = small_frame(self._spark, [{"steps": steps}], schema)
-        rows = self._rows.withColumn("steps", listed.scalar())
-        value = "values[step.position]"
-        moved = f"if({value} > step.low AND {value} <= step.high, step.R, step.L)"
-        # A generator over all columns makes Spark compile each level into a method of its own.
-        # A single method for many levels would be too long for the JVM to optimise.
-        others = "label, weight, values, steps"
-        for _ in range(self._levels):
-            rows = with_expressions(rows, step="get(steps, node)")
-            rows = rows.selectExpr(f"stack(1, {moved}, {others}) AS (node, {others})")
-        return rows.drop("steps")
 
     def nodes(self) -> DataFrame:
         """The searched nodes, and those of their children that are leaves."""
@@ -138,13 +162,34 @@ class _Stretch:
         table = node_table(self._trees.take(list(starts)), nodes, self._plan.classes)
         return checkpoint(self._spark.createDataFrame(table, self._schema).coalesce(1))
 
-    def save_rows(self) -> None:
-        """Write the routed rows out, so that reading them takes no more steps."""
-        self._routed = checkpoint(self._routed)
+    def subtrees(self) -> DataFrame:
+        """All nodes from the small ones down."""
+        plan, small = self._plan, {number: self._places[number] for number in self.small}
+        roots = {number: Root(at.start, at.path, at.records) for number, at in small.items()}
+        return grow_packed_subtrees(
+            self.examples, roots, self._trees, plan.rule, plan.tasks, self._schema
+        )
 
-    def rows_at(self, numbers: Sequence[int]) -> DataFrame:
-        """The rows of some open or small nodes, with their ``tree`` and ``path``."""
-        return self._routed.join(self._lookup(numbers), "node").drop("node")
+    def open_rows(self) -> DataFrame:
+        """The rows of the open nodes with their ``tree`` and ``path``, written out."""
+        classes = pa.array([None, *self._plan.classes], pa.int64())
+        width = len(self._plan.rule.slots)
+
+        def unpack(visits: Iterator[NodeRows]) -> Iterator[pa.RecordBatch]:
+            for rows in visits:
+                values = np.column_stack([rows.values(position) for position in range(width)])
+                offsets = np.arange(0, values.size + 1, width, dtype=np.int32)
+                columns = {
+                    "node": np.full(len(values), rows.node, np.int32),
+                    "label": classes.take(rows.labels),
+                    "weight": rows.weights.astype(np.int32),
+                    "values": pa.ListArray.from_arrays(offsets, values.ravel()),
+                }
+                yield pa.record_batch(columns)
+
+        schema = "node INT, label BIGINT, weight INT, values ARRAY<DOUBLE>"
+        routed = checkpoint(self.examples.map_nodes(self.open, unpack, schema))
+        return routed.join(self._lookup(self.open), "node").drop("node")
 
     def _lookup(self, numbers: Sequence[int]) -> DataFrame:
         places = [self._places[number] for number in numbers]
@@ -155,22 +200,6 @@ class _Stretch:
         }
         return F.broadcast(self._spark.createDataFrame(pa.table(columns)))
 
-    def _cells(self) -> DataFrame:
-        """One row for each row of an open node and each value that the node may use."""
-        wanted, trees = [], self._trees.to_pylist()
-        for number in self.open:
-            place = self._places[number]
-            allowed = self._plan.rule.candidates(trees[place.start]["tree_no"], place.path)
-            features = [(at, round(place.zoom.get(at, 0)), slots) for at, slots in allowed.items()]
-            wanted.append({"node": number, "features": features})
-        schema = "node INT, features ARRAY<STRUCT<position: INT, zoom: INT, slots: ARRAY<DOUBLE>>>"
-        value = "if(NOT array_contains(slots, values[position]), NULL, values[position])"
-        return (
-            self._routed.join(F.broadcast(small_frame(self._spark, wanted, schema)), "node")
-            .selectExpr("*", "inline_outer(features)")
-            .selectExpr("node", "label", "weight", "position", "zoom", f"{value} AS value")
-        )
-
     def _split(self, number: int, split: BestSplit) -> None:
         """Settle a searched node. If it splits, note which values it sends to which child."""
         rule, place = self._plan.rule, self._places[number]
@@ -185,10 +214,10 @@ class _Stretch:
         self._settled.append((place.start, node._replace(position=position, threshold=threshold)))
         numeric = rule.slots[position] is None
         going_right = (threshold, math.inf) if numeric else (threshold - 0.5, threshold)
-        self._steps[number] = (position, *going_right, first_child, first_child + 1)
+        self.examples.steps[number] = Step(position, *going_right, first_child)
         for child_number, (turn, side) in enumerate(sides.items(), first_child):
             records, tallies = side[0], side[1:]
-            child = place.child(turn, position, records / split.total[0])
+            child = place.child(turn, int(records), position, threshold)
             self._places.append(child)
             if rule.may_split(tallies, len(child.path)):
                 waiting = self.open if records > self._plan.subtree_rows else self.small
@@ -198,13 +227,23 @@ class _Stretch:
 
 
 class _TopLevels:
-    """Gathers the ``nodes`` that were too large for a task, and the ``small_rows`` below them."""
+    """Gathers all ``nodes`` from the large ones down, and the ``small_rows`` of the others."""
 
-    def __init__(self, plan: GrowthPlan):
-        self._plan = plan
+    def __init__(self, plan: GrowthPlan, schema: StructType, caches: ExitStack):
+        self._plan, self._schema, self._caches = plan, schema, caches
         self.nodes: list[DataFrame] = []
         self.small_rows: list[DataFrame] = []
 
+    def grow_shared(self, shared: SharedExamples) -> None:
+        """Grow from the roots of trees that all have examples."""
+        plan, rows = self._plan, with_expressions(shared.rows, node="0")
+        ranges, n_trees = plan.ranges(shared.slots), len(shared.trees)
+        packed = PackedExamples.of(rows, shared.n_rows, plan.classes, ranges, shared.trees)
+        tree_type = to_arrow_type(self._schema["tree"].dataType)
+        trees = pa.array([{"tree_no": tree_no} for tree_no in range(n_trees)], tree_type)
+        roots = pa.table({"tree": trees, "path": [""] * n_trees})
+        self._grow_stretch(_Stretch(plan, packed, roots, shared.n_rows, self._schema))
+
     def grow(self, rows: DataFrame) -> None:
         """Grow on from the nodes ``(tree, path)`` that the rows have reached."""
         plan = self._plan
@@ -216,7 +255,11 @@ class _TopLevels:
         else:
             if large.largest_other:
                 self.small_rows.append(large.join(rows, "anti"))
-            self._grow_stretch(_Stretch(plan, rows, large))
+            own = large.join(rows, "inner").withColumnRenamed("_group", "node").drop(*_NAME)
+            ranges, records = plan.ranges(plan.rule.slots), large.rows // len(large.keys)
+            sources = [(position, None) for position in range(len(ranges))]
+            packed = PackedExamples.of(own, large.rows, plan.classes, ranges, [sources])
+            self._grow_stretch(_Stretch(plan, packed, large.keys, records, self._schema))
 
     def _grow_in_waves(self, rows: DataFrame) -> None:
         """Deal the nodes out to folders, so that each wave reads only its own rows."""
@@ -230,31 +273,40 @@ class _TopLevels:
             self.grow(stored.where(f"wave = {number}").drop("wave"))
 
     def _grow_stretch(self, stretch: _Stretch) -> None:
+        self._caches.enter_context(cached(stretch.examples.blocks))
         for _ in range(_STRETCH_LEVELS):
             stretch.split_level()
             if not 0 < len(stretch.open) <= self._plan.most_open:
                 break
         self.nodes.append(stretch.nodes())
         if stretch.open:
-            stretch.save_rows()
-            self.grow(stretch.rows_at(stretch.open))
+            self.grow(stretch.open_rows())
         if stretch.small:
-            self.small_rows.append(stretch.rows_at(stretch.small))
+            self.nodes.append(stretch.subtrees())
 
 
-def grow_trees(examples: DataFrame, plan: GrowthPlan, *, largest: int) -> DataFrame:
-    """Grow one tree for every value of the struct ``tree``, which has ``tree_no``.
+@contextmanager
+def grow_trees(
+    examples: DataFrame | SharedExamples, plan: GrowthPlan, *, largest: int
+) -> Iterator[DataFrame]:
+    """Grow trees on shared examples, or one for every value of the struct ``tree`` in a table.
 
-    The examples also have ``label``, which is NULL or among the plan's classes, a whole
-    ``weight``, and ``values``, an array of doubles with NULL for missing ones. No tree has more
-    than ``largest`` of them. Returns ``tree``, ``path``, the split's ``position`` and
-    ``threshold``, ``n_rows`` and ``class_counts``.
+    That struct has ``tree_no``. The table also has ``label``, which is NULL or among the plan's
+    classes, a whole ``weight``, and ``values``, an array of doubles with NULL for missing ones. No
+    tree has more than ``largest`` examples. Gives ``tree``, ``path``, the split's ``position`` and
+    ``threshold``, ``n_rows`` and ``class_counts``, to be written before the block ends.
     """
-    top, at_roots = _TopLevels(plan), with_expressions(examples, path="''")
-    if largest > plan.subtree_rows:
-        top.grow(at_roots)
-    else:
-        top.small_rows.append(at_roots)
-    if not top.small_rows:
-        return union_all(top.nodes)
-    return union_all([*top.nodes, grow_subtrees(union_all(top.small_rows), plan.rule, plan.tasks)])
+    shared = isinstance(examples, SharedExamples)
+    rows = with_expressions(examples.rows, tree="struct(0 AS tree_no)") if shared else examples
+    with session_settings(rows.sparkSession, SMALL_BATCHES), ExitStack() as caches:
+        top = _TopLevels(plan, node_schema(rows), caches)
+        if shared:
+            top.grow_shared(examples)
+        elif largest > plan.subtree_rows:
+            top.grow(with_expressions(rows, path="''"))
+        else:
+            top.small_rows.append(with_expressions(rows, path="''"))
+        if top.small_rows:
+            small = union_all(top.small_rows)
+            top.nodes.append(grow_subtrees(small, plan.classes, plan.rule, plan.tasks))
+        yield union_all(top.nodes)

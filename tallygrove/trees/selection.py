@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame
 from tallygrove.operators.frames import aggregate, small_frame, with_expressions
 from tallygrove.operators.joins import join_lookup
 from tallygrove.trees import search
+from tallygrove.trees.blocks import PackedExamples
 from tallygrove.trees.inputs import Census, Features, class_index
 from tallygrove.trees.model import TreeModel
 from tallygrove.trees.rule import TIE_TOLERANCE, GrowthRule
 from tallygrove.validation import require, require_numeric
+from tallygrove.workspace import cached
 
 
 def best_splits(
@@ -25,11 +27,15 @@ def best_splits(
     rule = GrowthRule(criterion)
     require_numeric(rows, features)
     labels = f"{class_index(rows, label)} AS label"
-    classes = Census.take(rows.selectExpr(labels)).classes or [0]
+    census, width = Census.take(rows.selectExpr(labels)), len(features)
     values = Features.of(rows, features).vector(rows)
-    # Each feature is searched as a node of its own, so that each gets a winner.
-    cells = rows.selectExpr(labels, "1 AS weight", f"posexplode({values}) AS (node, value)")
-    found = search.best_splits(with_expressions(cells, position="0", zoom="0"), classes, rule)
+    examples = rows.selectExpr("0 AS node", labels, "1 AS weight", f"{values} AS values")
+    # Each feature is searched as the root of a tree of its own, so that each gets a winner.
+    trees = [[(number, None)] for number in range(width)]
+    roots = {number: search.OpenNode(number, census.rows, {0: None}) for number in range(width)}
+    packed = PackedExamples.of(examples, census.rows, census.classes or [0], [None] * width, trees)
+    with cached(packed.blocks):
+        found = search.best_splits(packed, roots, rule)
     top = max((split.best for split in found.values()), default=0)
     chosen = min((n for n, split in found.items() if split.best >= top - TIE_TOLERANCE), default=0)
     records = [

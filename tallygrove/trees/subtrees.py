@@ -14,7 +14,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallygrove.trees.blocks import NodeRows, PackedExamples, class_numbers, value_columns
 from tallygrove.trees.rule import TIE_TOLERANCE, GrowthRule, midpoint
+from tallygrove.validation import require
+
+# Packed examples leave a task in batches of about this size.
+_BATCH_BYTES = 2 * 1024 * 1024
 
 _NODE_FIELDS = pa.schema(
     {
@@ -174,7 +179,7 @@ class _Level:
 def _grow(
     columns: np.ndarray, tallies: np.ndarray, tree_no: int, root: str, rule: GrowthRule
 ) -> Iterator[Node]:
-    """Every node from ``root`` down."""
+    """Every node from ``root`` down, a level at a time."""
     level, paths = _Level(columns, tallies, rule), [root]
     while True:
         nodes, allowed = list(map(Node, paths, level.totals.T.tolist())), defaultdict(dict)
@@ -191,25 +196,32 @@ def _grow(
         paths = [paths[number] + turn for number in splits.node for turn in "LR"]
 
 
-def _grow_group(group: pa.Table, rule: GrowthRule) -> pa.Table:
-    values = group["values"].combine_chunks().flatten().to_numpy(zero_copy_only=False)
-    columns = np.ascontiguousarray(values.reshape(group.num_rows, -1).T)
-    labels = group["label"].fill_null(-1).to_numpy()
-    weights = group["weight"].to_numpy()
+def _subtree(
+    tree: pa.Array,
+    root: str,
+    examples: tuple[np.ndarray, np.ndarray, np.ndarray],
+    classes: Sequence[int],
+    rule: GrowthRule,
+) -> pa.Table:
+    """The nodes that grow from the columns, class numbers and weights of some examples."""
+    columns, labels, weights = examples
     # Narrow numbers stay in the processor's cache while they are read in every feature's order.
     weights = weights.astype(np.min_scalar_type(weights.max()))
-    classes = np.unique(labels[labels >= 0]).tolist()
-    tallies = np.stack([weights, *(weights * (labels == label) for label in classes)])
-    tree_no, root = group["tree"][0]["tree_no"].as_py(), group["path"][0].as_py()
-    nodes = list(_grow(columns, tallies, tree_no, root, rule))
-    return node_table(group["tree"][:1].take([0] * len(nodes)), nodes, classes)
+    numbers = 1 + np.flatnonzero(np.bincount(labels)[1:])
+    tallies = np.stack([weights, *(weights * (labels == number) for number in numbers.tolist())])
+    nodes = list(_grow(columns, tallies, tree[0]["tree_no"].as_py(), root, rule))
+    return node_table(tree.take([0] * len(nodes)), nodes, [classes[n - 1] for n in numbers])
 
 
-def grow_subtrees(routed: DataFrame, rule: GrowthRule, tasks: int) -> DataFrame:
+def grow_subtrees(
+    routed: DataFrame, classes: Sequence[int], rule: GrowthRule, tasks: int
+) -> DataFrame:
     """All nodes from the nodes ``(tree, path)`` down that the rows have been routed to."""
 
     def grow(group: pa.Table) -> pa.Table:
-        return _grow_group(group, rule)
+        labels = class_numbers(group["label"], classes)
+        examples = value_columns(group["values"]), labels, group["weight"].to_numpy()
+        return _subtree(group["tree"][:1], group["path"][0].as_py(), examples, classes, rule)
 
     return (
         routed.selectExpr("tree", "path", "label", "weight", "values")
@@ -217,3 +229,60 @@ def grow_subtrees(routed: DataFrame, rule: GrowthRule, tasks: int) -> DataFrame:
         .groupBy("tree", "path")
         .applyInArrow(grow, node_schema(routed))
     )
+
+
+class Root(NamedTuple):
+    """Where a subtree starts: the index of its tree, its path, and its number of examples."""
+
+    tree: int
+    path: str
+    records: int
+
+
+def grow_packed_subtrees(
+    examples: PackedExamples,
+    roots: Mapping[int, Root],
+    trees: pa.Array,
+    rule: GrowthRule,
+    tasks: int,
+    schema: StructType,
+) -> DataFrame:
+    """All nodes from some numbered ``roots`` down, which are dealt out to the tasks by size."""
+    classes, width, tasks = examples.packing.classes, len(rule.slots), min(tasks, len(roots))
+    label_type = np.min_scalar_type(len(classes))
+    by_size = sorted(roots, key=lambda node: -roots[node].records)
+    task_of = {node: place % tasks for place, node in enumerate(by_size)}
+    fields = {"task": pa.int32(), "node": pa.int32()}
+    parcel = pa.schema(fields | dict.fromkeys(("values", "labels", "weights"), pa.binary()))
+
+    def send(visits: Iterator[NodeRows]) -> Iterator[pa.RecordBatch]:
+        parcels, size = [], 0
+        for rows in visits:
+            values = b"".join(map(rows.values, range(width)))
+            packed = values, rows.labels.tobytes(), rows.weights.tobytes()
+            parcels.append(dict(zip(parcel.names, (task_of[rows.node], rows.node, *packed))))
+            if (size := size + len(values)) >= _BATCH_BYTES:
+                yield pa.RecordBatch.from_pylist(parcels, parcel)
+                parcels, size = [], 0
+        yield pa.RecordBatch.from_pylist(parcels, parcel)
+
+    def grow(
+        key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        (tree, path, n), filled = roots[key[1].as_py()], 0
+        arrays = np.empty((width, n)), np.empty(n, label_type), np.empty(n, np.uint8)
+        for batch in batches:
+            for cells in zip(batch["values"], batch["labels"], batch["weights"]):
+                start, filled = filled, filled + cells[-1].as_buffer().size
+                for array, cell in zip(arrays, cells):
+                    part = array[..., start:filled]
+                    part[:] = np.frombuffer(cell.as_buffer(), array.dtype).reshape(part.shape)
+        require(filled == n, "the examples have changed while the tree was growing")
+        yield from _subtree(trees[tree : tree + 1], path, arrays, classes, rule).to_batches()
+
+    return (
+        examples.map_nodes(by_size, send, from_arrow_schema(parcel))
+        .repartitionById(tasks, "task")
+        .groupBy("task", "node")
+        .applyInArrow(grow, schema)
+    )
