@@ -1,7 +1,7 @@
 """Finishing nodes that have become small: Spark sends each one's rows to a task that grows it.
 
-The caller guarantees that a node's rows fit in memory. A task sorts each feature once and then
-splits all nodes of a level together, with array operations.
+The caller guarantees that a node's rows fit in memory. A task splits the upper nodes one at a
+time. Below each of those it splits all nodes of a level together, with array operations.
 """
 
 from collections import defaultdict
@@ -16,8 +16,12 @@ from pyspark.sql.types import StructType
 
 from tallygrove.trees.blocks import NodeRows, PackedExamples, class_numbers, value_columns
 from tallygrove.trees.rule import TIE_TOLERANCE, GrowthRule, midpoint
+from tallygrove.trees.sorted_nodes import SortedNode
 from tallygrove.validation import require
 
+# A node with more rows than this is worth the array operations of splitting it alone.
+_LONE_ROWS = 2048
+
 # Packed examples leave a task in batches of about this size.
 _BATCH_BYTES = 2 * 1024 * 1024
 
@@ -176,7 +180,7 @@ class _Level:
         self._count()
 
 
-def _grow(
+def _grow_levels(
     columns: np.ndarray, tallies: np.ndarray, tree_no: int, root: str, rule: GrowthRule
 ) -> Iterator[Node]:
     """Every node from ``root`` down, a level at a time."""
@@ -196,6 +200,33 @@ def _grow(
         paths = [paths[number] + turn for number in splits.node for turn in "LR"]
 
 
+def _grow(
+    columns: np.ndarray, tallies: np.ndarray, tree_no: int, root: str, rule: GrowthRule
+) -> Iterator[Node]:
+    """Every node from ``root`` down."""
+    if columns.shape[1] <= _LONE_ROWS:
+        yield from _grow_levels(columns, tallies, tree_no, root, rule)
+        return
+    waiting = [(root, SortedNode.root(columns, tallies, rule))]
+    while waiting:
+        path, node = waiting.pop()
+        rows, total = node.orders[0], node.total[:, 0]
+        if not rule.may_split(total, len(path)):
+            yield Node(path, total)
+        elif len(rows) <= _LONE_ROWS:
+            own = columns.take(rows, axis=1), tallies.take(rows, axis=1)
+            yield from _grow_levels(*own, tree_no, path, rule)
+        elif cut := node.best_cut(rule.candidates(tree_no, path)):
+            yield Node(path, total, cut.position, cut.threshold)
+            sides = {path + "L": cut.left[:, 0], path + "R": total - cut.left[:, 0]}
+            if any(rule.may_split(side, len(path) + 1) for side in sides.values()):
+                waiting += zip(sides, node.divide(cut))
+            else:
+                yield from map(Node, sides, sides.values())
+        else:
+            yield Node(path, total)
+
+
 def _subtree(
     tree: pa.Array,
     root: str,
