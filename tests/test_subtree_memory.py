@@ -43,3 +43,7 @@ def test_numbers_beside_the_slots_of_categories():
     columns, labels = examples()
     columns[5] = np.where(columns[4] > 2, np.nan, np.digitize(columns[5], [-2, -1.5, -0.5]))
     assert_lean_and_exact(columns, labels, slots=[*[None] * 5, range(4)])
+
+
+def test_entropy_over_five_classes():
+    assert_lean_and_exact(*examples(n_classes=5), criterion="entropy")
