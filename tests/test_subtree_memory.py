@@ -47,3 +47,9 @@ def test_numbers_beside_the_slots_of_categories():
 
 def test_entropy_over_five_classes():
     assert_lean_and_exact(*examples(n_classes=5), criterion="entropy")
+
+
+def test_missing_values_and_labels():
+    columns, labels = examples()
+    columns[:, ::9], columns[3], labels[::11] = np.nan, np.nan, -1
+    assert_lean_and_exact(columns, labels)
