@@ -53,3 +53,9 @@ def test_missing_values_and_labels():
     columns, labels = examples()
     columns[:, ::9], columns[3], labels[::11] = np.nan, np.nan, -1
     assert_lean_and_exact(columns, labels)
+
+
+def test_a_fill_value_that_many_rows_share():
+    columns, labels = examples()
+    columns[:, ::4] = columns.mean(axis=1, keepdims=True)
+    assert_lean_and_exact(columns, labels)
