@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 
 from tallygrove import settings, trees
-from tallygrove.trees import search
+from tallygrove.trees import blocks, counting, search
 from tests.support import records
 
 FEATURES = ["f0", "f1", "f2"]
@@ -58,3 +58,22 @@ def test_spooled_batches_are_given_only_after_all_have_been_taken():
     first = next(replayed)
     assert next(source, None) is None
     assert [first, *replayed] == batches
+
+
+def at_root(values: np.ndarray, labels: np.ndarray, sample: np.ndarray) -> blocks.NodeRows:
+    n, ranks = len(values), blocks._ranks(values, sample)
+    block = blocks.Block(np.zeros(n, int), labels, np.ones((1, n)), values[None], ranks[None])
+    return blocks.NodeRows(0, block, 0, [(0, None)], np.arange(n))
+
+
+def test_a_fill_value_gets_a_bin_of_its_own_and_all_other_bins_are_small():
+    values = 1e9 + np.random.default_rng(0).normal(size=50_000)
+    values[::7] = fill = values.mean()
+    sample = np.sort(values[:5000])
+    target = counting.Target.whole(0, 0, sample, search.UNBOUNDED, 100)
+    visits = [at_root(values, np.ones(len(values), int), sample)]
+    batches = counting.Counter([target], 1, 10**6).count(visits)
+    _, low, high, sizes, *_ = counting.read_counts(batches, 1)
+    assert low[sizes.argmax()] == high[sizes.argmax()] == fill
+    assert np.sort(sizes)[-2] < 0.02 * len(values)
+    assert sizes.sum() == len(values)
