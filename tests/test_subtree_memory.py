@@ -59,3 +59,8 @@ def test_a_fill_value_that_many_rows_share():
     columns, labels = examples()
     columns[:, ::4] = columns.mean(axis=1, keepdims=True)
     assert_lean_and_exact(columns, labels)
+
+
+def test_drifting_features_of_which_no_bound_rules_out_a_part():
+    columns = np.arange(N_ROWS) * np.arange(1.0, 7.0)[:, None]
+    assert_lean_and_exact(columns, np.arange(N_ROWS) % 2)
