@@ -5,6 +5,7 @@ import pyarrow as pa
 import pytest
 
 from tallygrove import settings, trees
+from tallygrove.functions import draws
 from tallygrove.trees import blocks, counting, search
 from tests.support import records
 
@@ -77,3 +78,11 @@ def test_a_fill_value_gets_a_bin_of_its_own_and_all_other_bins_are_small():
     assert low[sizes.argmax()] == high[sizes.argmax()] == fill
     assert np.sort(sizes)[-2] < 0.02 * len(values)
     assert sizes.sum() == len(values)
+
+
+def test_weights_drawn_in_a_task_equal_those_drawn_in_sql(spark):
+    edges = [limit + step for limit in draws._DRAW_LIMITS for step in (-1, 0)]
+    hashes = spark.range(2000).selectExpr("xxhash64(id) AS draw")
+    hashes = hashes.union(spark.createDataFrame(zip(edges), "draw BIGINT"))
+    uniform, expected = zip(*records(hashes, "draw", draws.poisson_weight("draw")))
+    assert draws.poisson_weights(np.array(uniform)).tolist() == list(expected)
