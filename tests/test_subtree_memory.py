@@ -3,9 +3,11 @@
 import tracemalloc
 
 import numpy as np
+import pytest
 
 from tallygrove.trees import subtrees
 from tallygrove.trees.rule import GrowthRule
+from tests import brute_force
 
 N_ROWS = 200_000
 
@@ -64,3 +66,17 @@ def test_a_fill_value_that_many_rows_share():
 def test_drifting_features_of_which_no_bound_rules_out_a_part():
     columns = np.arange(N_ROWS) * np.arange(1.0, 7.0)[:, None]
     assert_lean_and_exact(columns, np.arange(N_ROWS) % 2)
+
+
+@pytest.mark.parametrize("options", [{"min_samples_leaf": 3}, {"criterion": "entropy"}])
+def test_nodes_that_are_split_alone_equal_brute_force_at_every_depth(monkeypatch, options):
+    monkeypatch.setattr(subtrees, "_LONE_ROWS", 4)
+    columns, labels = examples(n_classes=3, n=200)
+    columns[1], columns[4], labels[::5] = columns[1].round(), columns[0], -1
+    columns[2, ::6], columns[5, ::17] = np.nan, np.nan
+    rule = GrowthRule(max_depth=10, slots=[None] * 6, **options)
+    grown = subtrees._grow(columns, tallied(labels), 0, "", rule)
+    expected = brute_force.grow(columns.T, labels, max_depth=10, **options)
+    assert {node.path: (node.position, node.threshold, node.tallies[0]) for node in grown} == {
+        path: (node.position, node.threshold, node.n_rows) for path, node in expected.items()
+    }
