@@ -80,3 +80,7 @@ def test_nodes_that_are_split_alone_equal_brute_force_at_every_depth(monkeypatch
     assert {node.path: (node.position, node.threshold, node.tallies[0]) for node in grown} == {
         path: (node.position, node.threshold, node.n_rows) for path, node in expected.items()
     }
+
+
+def test_memory_does_not_pile_up_over_ten_levels():
+    assert_lean_and_exact(*examples(n=N_ROWS // 2), max_depth=10)
