@@ -86,3 +86,16 @@ def test_weights_drawn_in_a_task_equal_those_drawn_in_sql(spark):
     hashes = hashes.union(spark.createDataFrame(zip(edges), "draw BIGINT"))
     uniform, expected = zip(*records(hashes, "draw", draws.poisson_weight("draw")))
     assert draws.poisson_weights(np.array(uniform)).tolist() == list(expected)
+
+
+def test_a_task_sends_one_count_for_all_its_blocks_unless_its_memory_runs_short():
+    rng = np.random.default_rng(1)
+    values, labels = rng.normal(size=(4, 500)), rng.integers(0, 6, (4, 500))
+    sample = np.sort(values[0])
+    target = counting.Target.whole(0, 0, sample, search.UNBOUNDED, 20)
+    visits = [at_root(*block, sample) for block in zip(values, labels)]
+    roomy, tight = (list(counting.Counter([target], 5, most).count(visits)) for most in (10**6, 1))
+    assert [sum(map(len, sent)) for sent in (roomy, tight)] == [1, 4]
+    counts = counting.read_counts(roomy, 5)
+    assert np.array_equal(counts, counting.read_counts(tight, 5))
+    assert counts[4:].sum(axis=1).tolist() == np.bincount(labels.ravel()).tolist()
