@@ -5,6 +5,7 @@ import pyarrow as pa
 import pytest
 
 from tallygrove import settings, trees
+from tallygrove.features import SparseOneHotEncoder
 from tallygrove.functions import draws
 from tallygrove.trees import blocks, counting, search
 from tests.support import records
@@ -99,3 +100,11 @@ def test_a_task_sends_one_count_for_all_its_blocks_unless_its_memory_runs_short(
     counts = counting.read_counts(roomy, 5)
     assert np.array_equal(counts, counting.read_counts(tight, 5))
     assert counts[4:].sum(axis=1).tolist() == np.bincount(labels.ravel()).tolist()
+
+
+def test_trees_that_draw_slots_at_each_node_share_their_examples_too(rows, searched):
+    encoded = SparseOneHotEncoder(["kind"]).fit_transform(rows.selectExpr("*", "INT(f2) AS kind"))
+    options = {"max_features": 3, "feature_sampling": "node", "id_columns": ["id"], "seed": 2}
+    forest = trees.RandomForestClassifier(["f1", "kind_slot"], "label", max_depth=2, **options)
+    assert_same_when_searched(forest, encoded)
+    assert searched[0].blocks.selectExpr("sum(length(values))").first()[0] == 8 * 2 * N_ROWS
