@@ -108,3 +108,10 @@ def test_trees_that_draw_slots_at_each_node_share_their_examples_too(rows, searc
     forest = trees.RandomForestClassifier(["f1", "kind_slot"], "label", max_depth=2, **options)
     assert_same_when_searched(forest, encoded)
     assert searched[0].blocks.selectExpr("sum(length(values))").first()[0] == 8 * 2 * N_ROWS
+
+
+def test_a_span_without_signal_is_opened_into_bins_below_the_root_of_its_node():
+    n = 10**8
+    span = {"records": n // 10, "total": [n], "bits": 0, "low": 1.0, "high": 1.1}
+    bins = 0.1 * 2 ** (search._finer_bits(span, exact_records=1000) - 1)
+    assert span["records"] / bins < n**0.5 / 4
