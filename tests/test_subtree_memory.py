@@ -84,3 +84,8 @@ def test_nodes_that_are_split_alone_equal_brute_force_at_every_depth(monkeypatch
 
 def test_memory_does_not_pile_up_over_ten_levels():
     assert_lean_and_exact(*examples(n=N_ROWS // 2), max_depth=10)
+
+
+def test_binned_features_whose_runs_mostly_end_inside_a_bin():
+    columns, labels = examples()
+    assert_lean_and_exact(np.digitize(columns, np.linspace(-3, 3, 255)).astype(float), labels)
