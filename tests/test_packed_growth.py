@@ -115,3 +115,11 @@ def test_a_span_without_signal_is_opened_into_bins_below_the_root_of_its_node():
     span = {"records": n // 10, "total": [n], "bits": 0, "low": 1.0, "high": 1.1}
     bins = 0.1 * 2 ** (search._finer_bits(span, exact_records=1000) - 1)
     assert span["records"] / bins < n**0.5 / 4
+
+
+def test_thousands_of_slots_are_counted_on_blocks_without_a_bin_for_each(rows, searched):
+    lots = rows.selectExpr("f0", "id % 1500 AS lot", "INT(lot IN (7, 1400) OR f0 > 2.1) AS label")
+    tree = trees.DecisionTreeClassifier(["f0", "lot_slot"], "label", max_depth=2)
+    assert_same_when_searched(tree, SparseOneHotEncoder(["lot"]).fit_transform(lots))
+    (target,) = search._first_targets(searched[0], {0: search.OpenNode(0, N_ROWS, {1: None})})
+    assert target.grid is None
