@@ -4,6 +4,8 @@ The caller guarantees that a node's rows fit in memory. A task splits the upper
 time. Below each of those it splits all nodes of a level together, with array operations.
 """
 
+import ctypes
+import sys
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
@@ -262,6 +264,17 @@ def grow_subtrees(
     )
 
 
+def _release_freed_memory() -> None:
+    """Give the system back what Arrow's allocator, and that of glibc, keep for later use.
+
+    A worker serves many tasks. The small pieces that the earlier ones have freed cannot hold the
+    long arrays of a subtree, so they would only add to its memory.
+    """
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(ctypes.c_size_t(0))
+
+
 class Root(NamedTuple):
     """Where a subtree starts: the index of its tree, its path, and its number of examples."""
 
@@ -300,6 +313,7 @@ def grow_packed_subtrees(
     def grow(
         key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
     ) -> Iterator[pa.RecordBatch]:
+        _release_freed_memory()
         (tree, path, n), filled = roots[key[1].as_py()], 0
         arrays = np.empty((width, n)), np.empty(n, label_type), np.empty(n, np.uint8)
         for batch in batches:

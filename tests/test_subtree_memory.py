@@ -1,6 +1,8 @@
 """A task finishes a subtree exactly, and with little memory beside the subtree's rows."""
 
+import mmap
 import tracemalloc
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -89,3 +91,14 @@ def test_memory_does_not_pile_up_over_ten_levels():
 def test_binned_features_whose_runs_mostly_end_inside_a_bin():
     columns, labels = examples()
     assert_lean_and_exact(np.digitize(columns, np.linspace(-3, 3, 255)).astype(float), labels)
+
+
+def test_memory_that_earlier_tasks_have_freed_is_given_back():
+    def resident() -> int:
+        return int(Path("/proc/self/statm").read_text().split()[1]) * mmap.PAGESIZE
+
+    pieces = [np.ones(8000) for _ in range(1000)]
+    pieces = pieces[49::50]
+    before = resident()
+    subtrees._release_freed_memory()
+    assert before - resident() > 500 * pieces[0].nbytes
