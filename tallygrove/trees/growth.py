@@ -37,7 +37,7 @@ from tallygrove.trees.subtrees import (
     node_schema,
     node_table,
 )
-from tallygrove.workspace import cached, checkpoint, new_folder
+from tallygrove.workspace import checkpoint, new_folder
 
 _NAME = ["tree", "path"]
 
@@ -273,7 +273,7 @@ class _TopLevels:
             self.grow(stored.where(f"wave = {number}").drop("wave"))
 
     def _grow_stretch(self, stretch: _Stretch) -> None:
-        self._caches.enter_context(cached(stretch.examples.blocks))
+        self._caches.enter_context(stretch.examples.loaded())
         for _ in range(_STRETCH_LEVELS):
             stretch.split_level()
             if not 0 < len(stretch.open) <= self._plan.most_open:

@@ -13,7 +13,6 @@ from tallygrove.trees.inputs import Census, Features, class_index
 from tallygrove.trees.model import TreeModel
 from tallygrove.trees.rule import TIE_TOLERANCE, GrowthRule
 from tallygrove.validation import require, require_numeric
-from tallygrove.workspace import cached
 
 
 def best_splits(
@@ -34,7 +33,7 @@ def best_splits(
     trees = [[(number, None)] for number in range(width)]
     roots = {number: search.OpenNode(number, census.rows, {0: None}) for number in range(width)}
     packed = PackedExamples.of(examples, census.rows, census.classes or [0], [None] * width, trees)
-    with cached(packed.blocks):
+    with packed.loaded():
         found = search.best_splits(packed, roots, rule)
     top = max((split.best for split in found.values()), default=0)
     chosen = min((n for n, split in found.items() if split.best >= top - TIE_TOLERANCE), default=0)

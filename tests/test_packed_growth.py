@@ -123,3 +123,19 @@ def test_thousands_of_slots_are_counted_on_blocks_without_a_bin_for_each(rows, s
     assert_same_when_searched(tree, SparseOneHotEncoder(["lot"]).fit_transform(lots))
     (target,) = search._first_targets(searched[0], {0: search.OpenNode(0, N_ROWS, {1: None})})
     assert target.grid is None
+
+
+def test_examples_are_packed_in_batches_that_are_counted_and_not_measured(rows, monkeypatch):
+    keys = [f"spark.sql.execution.arrow.max{unit}PerBatch" for unit in ("Bytes", "Records")]
+    limits, count, conf = [], type(rows).count, rows.sparkSession.conf
+    earlier = list(map(conf.get, keys))
+
+    def watched(frame):
+        limits.append([int(conf.get(key)) for key in keys])
+        return count(frame)
+
+    monkeypatch.setattr(type(rows), "count", watched)
+    assert_same_when_searched(trees.DecisionTreeClassifier(FEATURES, "label", max_depth=1), rows)
+    assert limits == [[2**31 - 1, 10_000]]
+    assert list(map(conf.get, keys)) == earlier
+    assert blocks.counted_batches(width=4096)[keys[1]] == 128
