@@ -139,3 +139,14 @@ def test_examples_are_packed_in_batches_that_are_counted_and_not_measured(rows,
     assert limits == [[2**31 - 1, 10_000]]
     assert list(map(conf.get, keys)) == earlier
     assert blocks.counted_batches(width=4096)[keys[1]] == 128
+
+
+def test_a_chain_of_uneven_splits_is_walked_without_picking_rows(monkeypatch):
+    values = np.where(np.arange(1000) % 9, np.arange(1000.0), np.nan)
+    block = at_root(values, np.ones(1000, int), np.arange(9.0)).block
+    block.weights[0, ::4] = 0
+    steps = {2 * k: blocks.Step(0, 10.0 * k, np.inf, 2 * k + 1) for k in range(8)}
+    packing = blocks.Packing([0], [[(0, None)]], [np.arange(9.0)])
+    monkeypatch.delattr(blocks.NodeRows, "values")
+    (reached,) = blocks._descend(block, packing, steps, {16})
+    assert reached.rows.tolist() == [row for row in range(71, 1000) if row % 9 and row % 4]
