@@ -150,3 +150,14 @@ def test_a_chain_of_uneven_splits_is_walked_without_picking_rows(monkeypatch):
     monkeypatch.delattr(blocks.NodeRows, "values")
     (reached,) = blocks._descend(block, packing, steps, {16})
     assert reached.rows.tolist() == [row for row in range(71, 1000) if row % 9 and row % 4]
+
+
+def test_ranks_are_sent_only_to_the_passes_that_bin_by_them(rows, searched):
+    assert_same_when_searched(trees.DecisionTreeClassifier(FEATURES, "label", max_depth=1), rows)
+
+    def sizes(visits):
+        return (pa.record_batch({"n": [visit.block.ranks.size]}) for visit in visits)
+
+    assert searched[0].map_nodes([0], sizes, "n BIGINT").groupBy().sum().first()[0] == 0
+    ranked = searched[0].map_nodes([0], sizes, "n BIGINT", ranked=True)
+    assert ranked.groupBy().sum().first()[0] == len(FEATURES) * N_ROWS
