@@ -6,7 +6,6 @@ are rated row by row.
 """
 
 import math
-from bisect import bisect_left
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -34,19 +33,27 @@ def _sums(steps: np.ndarray, starts: np.ndarray) -> np.ndarray:
 
 @dataclass
 class SortedNode:
-    """The rows of a node in the order of each feature, and a column of their ``total`` tallies."""
+    """The ascending ``rows`` of a node, and a column of their ``total`` tallies.
+
+    ``orders`` has them sorted by each number that this node or one above it has been searched on.
+    """
 
     columns: np.ndarray
     tallies: np.ndarray
     rule: GrowthRule
-    orders: list[np.ndarray]
+    rows: np.ndarray
+    orders: dict[int, np.ndarray]
     total: np.ndarray
     best_gain: float = -math.inf
 
     @classmethod
     def root(cls, columns: np.ndarray, tallies: np.ndarray, rule: GrowthRule) -> "SortedNode":
-        orders = [sorted_order(values).astype(np.int32) for values in columns]
-        return cls(columns, tallies, rule, orders, tallies.sum(1, np.int64, keepdims=True))
+        rows = np.arange(columns.shape[1], dtype=np.int32)
+        return cls(columns, tallies, rule, rows, {}, tallies.sum(1, np.int64, keepdims=True))
+
+    def _values(self, position: int) -> np.ndarray:
+        values = self.columns[position]
+        return values if len(values) == len(self.rows) else values.take(self.rows)
 
     def best_cut(self, allowed: Mapping[int, list[int] | None]) -> Cut | None:
         """The winning split, if it is carried out."""
@@ -73,6 +80,8 @@ class SortedNode:
 
     def _thresholds(self, position: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The thresholds that no bound rules out, with the tallies on their left."""
+        if position not in self.orders:
+            self.orders[position] = self.rows.take(sorted_order(self._values(position)))
         values, order = self.columns[position], self.orders[position]
         steps, last = self.tallies.take(order, axis=1), len(order) - 1
         length = 1 + math.isqrt(last) // 2
@@ -96,26 +105,30 @@ class SortedNode:
 
     def _slots(self, position: int, drawn: list[int] | None) -> tuple[np.ndarray, np.ndarray]:
         """The slots that may be set apart, with the tallies of all other rows."""
-        order = self.orders[position]
-        slots = np.fmax(self.columns[position].take(order), -1)
-        starts = np.flatnonzero(np.append(True, slots[1:] != slots[:-1]))
-        usable = slots[starts] >= 0 if drawn is None else np.isin(slots[starts], drawn)
-        apart = _sums(self.tallies.take(order, axis=1), starts).compress(usable, axis=1)
-        return slots[starts[usable]], self.total - apart
+        values, known = self._values(position), self.rule.slots[position]
+        usable = values >= 0 if drawn is None else np.isin(values, drawn)
+        values, rows = values.compress(usable), self.rows.compress(usable)
+        if len(known) > len(rows):
+            slots, places = np.unique(values, return_inverse=True)
+        else:
+            slots, places = np.arange(known.start, known.stop), values.astype(np.intp) - known.start
+        steps = self.tallies.take(rows, axis=1)
+        apart = np.stack([np.bincount(places, own, len(slots)) for own in steps]).astype(np.int64)
+        return slots[apart[0] > 0], self.total - apart.compress(apart[0] > 0, axis=1)
 
     def divide(self, cut: Cut) -> tuple["SortedNode", "SortedNode"]:
         """Hand all rows over to the left and the right child."""
-        rows, values = self.orders[cut.position], self.columns[cut.position]
-        start, end = bisect_left(rows, True, key=lambda at: values[at] > cut.threshold), None
-        if self.rule.slots[cut.position] is not None:
-            start, end = bisect_left(rows, True, key=lambda at: values[at] >= cut.threshold), start
-        goes_right = np.zeros(len(values), bool)
-        goes_right[rows[start:end]] = True
-        left, right = [], []
+        test = np.greater if self.rule.slots[cut.position] is None else np.equal
+        chosen = test(self._values(cut.position), cut.threshold)
+        left, right = (
+            SortedNode(self.columns, self.tallies, self.rule, self.rows.compress(own), {}, total)
+            for own, total in ((~chosen, cut.left), (chosen, self.total - cut.left))
+        )
+        goes_right = np.zeros(self.columns.shape[1], bool)
+        goes_right[right.rows] = True
         while self.orders:
-            order = self.orders.pop(0)
+            position, order = self.orders.popitem()
             chosen = goes_right.take(order)
-            left.append(order.compress(~chosen))
-            right.append(order.compress(chosen))
-        shared, rest = (self.columns, self.tallies, self.rule), self.total - cut.left
-        return SortedNode(*shared, left, cut.left), SortedNode(*shared, right, rest)
+            left.orders[position] = order.compress(~chosen)
+            right.orders[position] = order.compress(chosen)
+        return left, right

@@ -212,7 +212,7 @@ def _grow(
     waiting = [(root, SortedNode.root(columns, tallies, rule))]
     while waiting:
         path, node = waiting.pop()
-        rows, total = node.orders[0], node.total[:, 0]
+        rows, total = node.rows, node.total[:, 0]
         if not rule.may_split(total, len(path)):
             yield Node(path, total)
         elif len(rows) <= _LONE_ROWS:

@@ -7,7 +7,7 @@ from pathlib import Path
 import numpy as np
 import pytest
 
-from tallygrove.trees import subtrees
+from tallygrove.trees import sorted_nodes, subtrees
 from tallygrove.trees.rule import GrowthRule
 from tests import brute_force
 
@@ -102,3 +102,16 @@ def test_memory_that_earlier_tasks_have_freed_is_given_back():
     before = resident()
     subtrees._release_freed_memory()
     assert before - resident() > 500 * pieces[0].nbytes
+
+
+@pytest.mark.parametrize("known", [range(3, 9), range(3, 10**9)])
+def test_only_the_numbers_that_a_node_draws_are_sorted(monkeypatch, known):
+    columns, labels = examples(n=5000)
+    columns[5] = np.where(columns[4] > 2, np.nan, 4 + np.digitize(columns[5], [-1, 0]))
+    rule, sorts = GrowthRule(max_depth=2, slots=[*[None] * 5, known]), []
+    arguments = columns, tallied(labels), 0, "", rule
+    assert described(subtrees._grow(*arguments)) == described(subtrees._grow_levels(*arguments))
+    monkeypatch.setattr(sorted_nodes, "sorted_order", lambda own: sorts.append(1) or own.argsort())
+    root, drawn = sorted_nodes.SortedNode.root(columns, tallied(labels), rule), {0: None, 5: [3, 6]}
+    assert all(child.best_cut(drawn) for child in root.divide(root.best_cut(drawn)))
+    assert len(sorts) == 1
