@@ -58,6 +58,10 @@ def _no_counts(keys: np.ndarray, n_classes: int) -> np.ndarray:
     return counts
 
 
+def _tallied(rows: NodeRows) -> tuple[np.ndarray, np.ndarray]:
+    return rows.labels.astype(np.intp), rows.weights.astype(float)
+
+
 def _add(
     counts: np.ndarray,
     bins: np.ndarray,
@@ -104,15 +108,13 @@ class Counter:
     def count(self, visits: Iterator[NodeRows]) -> Iterator[pa.RecordBatch]:
         """Rows of ``COUNTS_SCHEMA``, where a target is named by its place in the list."""
         for rows in visits:
-            labels, weights = rows.labels.astype(np.intp), rows.weights.astype(float)
+            tallied = None
             for position, numbers in self._numbers[rows.node].items():
-                target, values = self._targets[numbers[0]], rows.values(position)
-                if target.grid is not None:
-                    _add(*self._on_grid(numbers[0], rows, values), values, labels, weights)
+                if self._targets[numbers[0]].grid is None:
+                    self._count_by_bits(numbers, rows)
                     continue
-                for number, inside in self._spans(numbers, values):
-                    own = values[inside]
-                    _add(*self._by_bits(number, own), own, labels[inside], weights[inside])
+                values, tallied = rows.values(position), tallied or _tallied(rows)
+                _add(*self._on_grid(numbers[0], rows, values), values, *tallied)
             if self._cells >= self._most_cells:
                 yield from self._hand_on()
         yield from self._hand_on()
@@ -130,6 +132,17 @@ class Counter:
         places = (rows.ranks(position) if ranked else np.fmax(values, -1)).astype(np.intp)
         return self._parts[number][0], np.maximum((places - grid.start) // grid.step + 1, 0)
 
+    def _count_by_bits(self, numbers: Sequence[int], rows: NodeRows) -> None:
+        """Count one feature's ordered targets, without picking the examples beyond their ends."""
+        first, last = self._targets[numbers[0]], self._targets[numbers[-1]]
+        if first.low is not None:
+            values = rows.compared(first.position)
+            rows = rows.moved(rows.node, (values >= first.low) & (values <= last.high))
+        values, (labels, weights) = rows.values(first.position), _tallied(rows)
+        for number, inside in self._spans(numbers, values):
+            own = values[inside]
+            _add(*self._by_bits(number, own), own, labels[inside], weights[inside])
+
     def _by_bits(self, number: int, values: np.ndarray) -> tuple[np.ndarray, ...]:
         """New counts of a target with the bins that these values need, and the bin of each."""
         mask = -1 << (ALL_BITS - self._targets[number].bits)
@@ -139,12 +152,10 @@ class Counter:
 
     def _spans(self, numbers: Sequence[int], values: np.ndarray) -> Iterator[tuple]:
         """Those of one feature's ordered targets that hold any of the values, and which."""
-        first, last = self._targets[numbers[0]], self._targets[numbers[-1]]
-        if first.low is None:
+        if self._targets[numbers[0]].low is None:
             yield numbers[0], slice(None)
             return
-        near = np.flatnonzero((values >= first.low) & (values <= last.high))
-        near = near.take(values.take(near).argsort())
+        near = values.argsort()
         ordered = values.take(near)
         starts = ordered.searchsorted([self._targets[number].low for number in numbers], "left")
         ends = ordered.searchsorted([self._targets[number].high for number in numbers], "right")

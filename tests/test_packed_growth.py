@@ -161,3 +161,12 @@ def test_ranks_are_sent_only_to_the_passes_that_bin_by_them(rows, searched):
     assert searched[0].map_nodes([0], sizes, "n BIGINT").groupBy().sum().first()[0] == 0
     ranked = searched[0].map_nodes([0], sizes, "n BIGINT", ranked=True)
     assert ranked.groupBy().sum().first()[0] == len(FEATURES) * N_ROWS
+
+
+def test_opening_spans_tallies_only_the_examples_near_them():
+    values = np.arange(1000.0)[::-1]
+    visit = at_root(values, 1 + np.arange(1000) % 2, values[::-50])
+    targets = [counting.Target(0, 0, low=low, high=low + 2) for low in (10.0, 20.0)]
+    keys, _, _, sizes, *_ = counting.read_counts(counting.Counter(targets, 2, 99).count([visit]), 2)
+    assert (keys.tolist(), sizes.tolist()) == ([10, 11, 12, 20, 21, 22], [1] * 6)
+    assert not {"labels", "weights"} & vars(visit).keys()
