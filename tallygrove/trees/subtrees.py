@@ -186,7 +186,7 @@ def _grow_levels(
     columns: np.ndarray, tallies: np.ndarray, tree_no: int, root: str, rule: GrowthRule
 ) -> Iterator[Node]:
     """Every node from ``root`` down, a level at a time."""
-    level, paths = _Level(columns, tallies, rule), [root]
+    level, paths = _Level(np.asarray(columns, float), tallies, rule), [root]
     while True:
         nodes, allowed = list(map(Node, paths, level.totals.T.tolist())), defaultdict(dict)
         for number in np.flatnonzero(rule.may_split(level.totals, len(paths[0]))).tolist():
@@ -293,7 +293,7 @@ def grow_packed_subtrees(
 ) -> DataFrame:
     """All nodes from some numbered ``roots`` down, which are dealt out to the tasks by size."""
     classes, width, tasks = examples.packing.classes, len(rule.slots), min(tasks, len(roots))
-    label_type = np.min_scalar_type(len(classes))
+    label_type, value_type = np.min_scalar_type(len(classes)), examples.packing.value_type
     by_size = sorted(roots, key=lambda node: -roots[node].records)
     task_of = {node: place % tasks for place, node in enumerate(by_size)}
     fields = {"task": pa.int32(), "node": pa.int32()}
@@ -302,7 +302,7 @@ def grow_packed_subtrees(
     def send(visits: Iterator[NodeRows]) -> Iterator[pa.RecordBatch]:
         parcels, size = [], 0
         for rows in visits:
-            values = b"".join(map(rows.values, range(width)))
+            values = b"".join(np.asarray(rows.values(at), value_type) for at in range(width))
             packed = values, rows.labels.tobytes(), rows.weights.tobytes()
             parcels.append(dict(zip(parcel.names, (task_of[rows.node], rows.node, *packed))))
             if (size := size + len(values)) >= _BATCH_BYTES:
@@ -315,7 +315,7 @@ def grow_packed_subtrees(
     ) -> Iterator[pa.RecordBatch]:
         _release_freed_memory()
         (tree, path, n), filled = roots[key[1].as_py()], 0
-        arrays = np.empty((width, n)), np.empty(n, label_type), np.empty(n, np.uint8)
+        arrays = np.empty((width, n), value_type), np.empty(n, label_type), np.empty(n, np.uint8)
         for batch in batches:
             for cells in zip(batch["values"], batch["labels"], batch["weights"]):
                 start, filled = filled, filled + cells[-1].as_buffer().size

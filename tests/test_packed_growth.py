@@ -170,3 +170,10 @@ def test_opening_spans_tallies_only_the_examples_near_them():
     keys, _, _, sizes, *_ = counting.read_counts(counting.Counter(targets, 2, 99).count([visit]), 2)
     assert (keys.tolist(), sizes.tolist()) == ([10, 11, 12, 20, 21, 22], [1] * 6)
     assert not {"labels", "weights"} & vars(visit).keys()
+
+
+def test_binned_examples_take_four_bytes_for_each_value(rows, searched):
+    tree = trees.DecisionTreeClassifier(["f2", "f3"], "label", max_depth=4, max_bins=256)
+    assert_same_when_searched(tree, rows.selectExpr("*", "round(f0) AS f3"))
+    assert searched[0].blocks.selectExpr("sum(length(values))").first()[0] == 4 * 2 * N_ROWS
+    assert blocks.Packing([0], [], [range(2**24)]).value_type == np.float64
