@@ -129,6 +129,15 @@ def _with_slots(categories: Measured) -> DataFrame:
     return with_expressions(in_order, slot="monotonically_increasing_id()")
 
 
+def _look_up_slots(keyed: DataFrame, slots: Measured) -> DataFrame:
+    """Add the ``_slot`` of each row's ``_category``."""
+    if not slots.small:
+        return join_lookup(keyed, slots, ["_category"], "left")
+    # Grouping shows Spark that no category comes twice, so it skips the join if no slot is read.
+    unique = aggregate(slots.frame.coalesce(1), ["_category"], "min(_slot) AS _slot")
+    return keyed.join(F.broadcast(unique), "_category", "left")
+
+
 def slot_range(rows: DataFrame, column: str) -> list[int] | None:
     """The first slot of a sparsely encoded column and the one after its last; None for others."""
     return rows.schema[column].metadata.get(_SLOTS, {}).get("range")
@@ -202,7 +211,7 @@ class SparseOneHotModel(FittedStep):
                 "category AS _category", "slot AS _slot"
             )
             keyed = with_expressions(rows, _category=_category(rows, name))
-            joined = join_lookup(keyed, Measured(slots, dict(self.size)), ["_category"], "left")
+            joined = _look_up_slots(keyed, Measured(slots, dict(self.size)))
             slot = {f"{name}_slot": _known("_slot", name, self.settings.handle_unknown)}
             own = self.size["first_slots"][number : number + 2]
             facts = {"column": name, "range": own, "paths": self.table.paths}

@@ -202,7 +202,7 @@ class DecisionTreeClassifier(IncrementalStep):
 
         with cached(examples) if searched and not shared else nullcontext():
             if shared:
-                given = self._shared(examples, layout, census.rows)
+                given = self._shared(rows, examples, layout, census.rows)
             else:
                 given = self._by_tree(examples, layout, least_rows=1 if self.by else census.rows)
             with grow_trees(given, plan, largest=census.rows) as grown:
@@ -263,12 +263,16 @@ class DecisionTreeClassifier(IncrementalStep):
         """Whether all trees surely have examples, and their roots fit in one search."""
         return not self.by and n_rows >= _SURELY_DRAWN and self.n_trees <= plan.most_open
 
-    def _shared(self, examples: DataFrame, layout: _Layout, n_rows: int) -> SharedExamples:
+    def _shared(
+        self, rows: DataFrame, examples: DataFrame, layout: _Layout, n_rows: int
+    ) -> SharedExamples:
         """The input of ``grow_trees`` that has every example only once."""
-        slots = layout.features.slots
+        slots, numeric = layout.features.slots, layout.features.numbers
         everything = [(position, None) for position in range(len(slots))]
-        rows = examples.selectExpr("label", "values", self._weights())
-        return SharedExamples(rows, n_rows, slots, layout.subsets or [everything] * self.n_trees)
+        trees = layout.subsets or [everything] * self.n_trees
+        numbers = rows.selectExpr(f"{numeric.vector(rows)} AS values") if numeric.names else None
+        weighed = examples.selectExpr("label", "values", self._weights())
+        return SharedExamples(weighed, n_rows, slots, trees, numbers)
 
     def _by_tree(self, examples: DataFrame, layout: _Layout, least_rows: int) -> DataFrame:
         """The input of ``grow_trees``: the examples of every tree."""

@@ -95,13 +95,15 @@ class SharedExamples:
     """Examples that all trees learn from, each in one of ``n_rows`` rows.
 
     They have ``label``, ``values`` with these ``slots``, and a ``weight`` or the ``draws`` of all
-    trees. ``trees`` says for each which values are its features.
+    trees. ``trees`` says for each which values are its features. ``numbers`` has just those of the
+    ``values`` that are no slots, so reading it takes no look-up of categories.
     """
 
     rows: DataFrame
     n_rows: int
     slots: Sequence[range | None]
     trees: Sequence[Sequence[Source]]
+    numbers: DataFrame | None = None
 
 
 @dataclass(frozen=True)
@@ -238,7 +240,9 @@ class _TopLevels:
         """Grow from the roots of trees that all have examples."""
         plan, rows = self._plan, with_expressions(shared.rows, node="0")
         ranges, n_trees = plan.ranges(shared.slots), len(shared.trees)
-        packed = PackedExamples.of(rows, shared.n_rows, plan.classes, ranges, shared.trees)
+        packed = PackedExamples.of(
+            rows, shared.n_rows, plan.classes, ranges, shared.trees, shared.numbers
+        )
         tree_type = to_arrow_type(self._schema["tree"].dataType)
         trees = pa.array([{"tree_no": tree_no} for tree_no in range(n_trees)], tree_type)
         roots = pa.table({"tree": trees, "path": [""] * n_trees})

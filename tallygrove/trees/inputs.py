@@ -52,6 +52,15 @@ class Features:
         known = self.slot_columns
         return [range(*known[name]) if name in known else None for name in self.names]
 
+    @property
+    def numbers(self) -> "Features":
+        """These features without the columns of slots."""
+        columns, names = (
+            [name for name in own if name not in self.slot_columns]
+            for own in (self.columns, self.names)
+        )
+        return Features(columns, names, {})
+
     @property
     def count(self) -> int:
         """The number of features, with one for every slot."""

@@ -177,3 +177,18 @@ def test_binned_examples_take_four_bytes_for_each_value(rows, searched):
     assert_same_when_searched(tree, rows.selectExpr("*", "round(f0) AS f3"))
     assert searched[0].blocks.selectExpr("sum(length(values))").first()[0] == 4 * 2 * N_ROWS
     assert blocks.Packing([0], [], [range(2**24)]).value_type == np.float64
+
+
+def test_counting_and_sampling_the_examples_looks_up_no_category(rows, monkeypatch):
+    encoded = SparseOneHotEncoder(["f2"], handle_unknown="ignore").fit_transform(rows)
+    scans, sample = [encoded.groupBy("label").count()], type(rows).sample
+
+    def watched(frame, *arguments, **options):
+        scans.append(frame)
+        return sample(frame, *arguments, **options)
+
+    monkeypatch.setattr(type(rows), "sample", watched)
+    tree = trees.DecisionTreeClassifier(["f0", "f2_slot", "f1"], "label", max_depth=1)
+    assert_same_when_searched(tree, encoded)
+    plans = [scan._jdf.queryExecution().optimizedPlan().toString() for scan in (encoded, *scans)]
+    assert ["Join" in plan for plan in plans] == [True, False, False]
