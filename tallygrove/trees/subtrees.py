@@ -16,7 +16,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from tallygrove.trees.blocks import NodeRows, PackedExamples, class_numbers, value_columns
+from tallygrove.trees.blocks import (
+    NodeRows,
+    PackedExamples,
+    binary_cells,
+    class_numbers,
+    value_columns,
+)
 from tallygrove.trees.rule import TIE_TOLERANCE, GrowthRule, midpoint
 from tallygrove.trees.sorted_nodes import SortedNode
 from tallygrove.validation import require
@@ -299,16 +305,20 @@ def grow_packed_subtrees(
     fields = {"task": pa.int32(), "node": pa.int32()}
     parcel = pa.schema(fields | dict.fromkeys(("values", "labels", "weights"), pa.binary()))
 
+    def batched(parcels: Sequence[tuple]) -> pa.RecordBatch:
+        receivers, nodes, *arrays = zip(*parcels)
+        return pa.record_batch([receivers, nodes, *map(binary_cells, arrays)], schema=parcel)
+
     def send(visits: Iterator[NodeRows]) -> Iterator[pa.RecordBatch]:
         parcels, size = [], 0
         for rows in visits:
-            values = b"".join(np.asarray(rows.values(at), value_type) for at in range(width))
-            packed = values, rows.labels.tobytes(), rows.weights.tobytes()
-            parcels.append(dict(zip(parcel.names, (task_of[rows.node], rows.node, *packed))))
-            if (size := size + len(values)) >= _BATCH_BYTES:
-                yield pa.RecordBatch.from_pylist(parcels, parcel)
+            values = np.stack([rows.values(at) for at in range(width)], dtype=value_type)
+            parcels.append((task_of[rows.node], rows.node, values, rows.labels, rows.weights))
+            if (size := size + values.nbytes) >= _BATCH_BYTES:
+                yield batched(parcels)
                 parcels, size = [], 0
-        yield pa.RecordBatch.from_pylist(parcels, parcel)
+        if parcels:
+            yield batched(parcels)
 
     def grow(
         key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]

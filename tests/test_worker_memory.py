@@ -4,6 +4,7 @@ import tracemalloc
 from collections.abc import Callable
 
 import numpy as np
+import pyarrow as pa
 
 from tallygrove.trees import blocks
 
@@ -27,3 +28,27 @@ def test_a_feature_with_missing_values_is_sorted_in_two_copies():
     assert np.array_equal(np.sort(order), np.arange(N_ROWS))
     assert np.array_equal(values[order], np.roll(np.sort(values), N_ROWS // 25), equal_nan=True)
     assert blocks.sorted_order(np.full(3, np.nan)).tolist() == [0, 1, 2]
+
+
+def packed_block(n_rows: int) -> tuple[blocks.Packing, pa.Table, np.ndarray]:
+    """A packing, rows for it that are dealt to four tasks in turn, and their six values."""
+    values = np.random.default_rng(0).normal(size=(n_rows, 6))
+    offsets = np.arange(0, values.size + 1, 6, dtype=np.int32)
+    columns = {
+        "node": np.zeros(n_rows, np.int32),
+        "label": np.arange(n_rows) % 2,
+        "weight": np.ones(n_rows, np.int32),
+        "values": pa.ListArray.from_arrays(offsets, values.ravel()),
+        "task": np.arange(n_rows, dtype=np.int32) % 4,
+    }
+    packing = blocks.Packing([0, 1], [[(0, None)]], list(np.sort(values[:100].T)))
+    return packing, pa.table(columns), values
+
+
+def test_packed_cells_take_nothing_from_the_allocator_of_arrow():
+    packing, rows, values = packed_block(50_000)
+    before = pa.total_allocated_bytes()
+    batch = packing._packed(rows)
+    assert pa.total_allocated_bytes() - before < 1024
+    batch.validate(full=True)
+    assert batch["values"].to_pylist() == [values[task::4].T.tobytes() for task in range(4)]
