@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 from tallygrove.functions.expressions import ALL_BITS
-from tallygrove.trees.blocks import NodeRows
+from tallygrove.trees.blocks import NodeRows, binary_cells
 
 COUNTS_SCHEMA = "target INT, counts BINARY"
 
@@ -96,11 +96,15 @@ def read_counts(batches: Iterator[pa.RecordBatch], n_classes: int) -> np.ndarray
 
 
 class Counter:
-    """The counts of one task, which it hands on whenever they reach ``most_cells`` numbers."""
+    """The counts of one task, which it hands on whenever they reach ``most_cells`` numbers.
+
+    Those of different blocks are added up whenever they have doubled, so they grow with the bins
+    and not with the blocks.
+    """
 
     def __init__(self, targets: Sequence[Target], n_classes: int, most_cells: int):
         self._targets, self._n_classes, self._most_cells = targets, n_classes, most_cells
-        self._parts, self._cells = defaultdict(list), 0
+        self._parts, self._cells, self._merged_cells = defaultdict(list), 0, 0
         self._numbers = defaultdict(lambda: defaultdict(list))
         for number, target in sorted(enumerate(targets), key=lambda pair: pair[1].low or 0):
             self._numbers[target.node][target.position].append(number)
@@ -115,10 +119,19 @@ class Counter:
                     continue
                 values, tallied = rows.values(position), tallied or _tallied(rows)
                 _add(*self._on_grid(numbers[0], rows, values), values, *tallied)
+            if self._cells >= 2 * self._merged_cells + _BATCH_CELLS:
+                self._merge_parts()
             if self._cells >= self._most_cells:
                 yield from self._hand_on()
         yield from self._hand_on()
 
+    def _merge_parts(self) -> None:
+        for parts in self._parts.values():
+            # Counts on a grid are always a single part, which must keep its empty bins.
+            if len(parts) > 1:
+                parts[:] = [merge_counts(parts)]
+        self._cells = self._merged_cells = sum(parts[0].size for parts in self._parts.values())
+
     def _new_part(self, number: int, keys: np.ndarray) -> np.ndarray:
         self._parts[number].append(counts := _no_counts(keys, self._n_classes))
         self._cells += counts.size
@@ -169,7 +182,8 @@ class Counter:
                 number, parts = self._parts.popitem()
                 counts = merge_counts(parts)
                 numbers.append(number)
-                packed.append(counts.tobytes())
+                packed.append(np.ascontiguousarray(counts))
                 cells += counts.size
-            yield pa.record_batch({"target": pa.array(numbers, pa.int32()), "counts": packed})
-        self._cells = 0
+            columns = {"target": pa.array(numbers, pa.int32()), "counts": binary_cells(packed)}
+            yield pa.record_batch(columns)
+        self._cells = self._merged_cells = 0

@@ -6,7 +6,7 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 
-from tallygrove.trees import blocks
+from tallygrove.trees import blocks, counting
 
 N_ROWS = 400_000
 
@@ -52,3 +52,22 @@ def test_packed_cells_take_nothing_from_the_allocator_of_arrow():
     assert pa.total_allocated_bytes() - before < 1024
     batch.validate(full=True)
     assert batch["values"].to_pylist() == [values[task::4].T.tobytes() for task in range(4)]
+
+
+def test_the_counts_of_a_span_do_not_grow_with_the_number_of_blocks():
+    values, ones = np.arange(5000.0), np.ones((1, 5000), np.uint8)
+    block = blocks.Block(np.zeros(5000, int), ones[0], ones, values[None], ones)
+    visit = blocks.NodeRows(0, block, 0, [(0, None), (0, None)], np.arange(5000))
+    targets = [counting.Target(0, 0, low=0.0, high=5000.0), counting.Target(0, 1, range(-9, 5000))]
+
+    def counted(n_blocks: int) -> tuple[list, int]:
+        counter = counting.Counter(targets, 2, 4_000_000)
+        return traced(lambda: list(counter.count([visit] * n_blocks)))
+
+    (_, few), (batches, many) = counted(20), counted(200)
+    assert many < 1.2 * few
+    for number in range(2):
+        own = [batch.filter(batch["target"].to_numpy() == number) for batch in batches]
+        _, low, high, sizes, *_ = counting.read_counts(own, 2)
+        assert low.tolist() == high.tolist() == values.tolist()
+        assert set(sizes) == {200}
