@@ -18,6 +18,9 @@ from tallygrove.trees.rule import TIE_TOLERANCE, GrowthRule, midpoint
 # The most tallies that are rated together.
 _RATED_CELLS = 100_000
 
+# NumPy widens all indices and terms of a call to eight bytes, so it gets this many at a time.
+_SLICE_ROWS = 32_768
+
 
 class Cut(NamedTuple):
     """A split, and the tallies of the rows that it sends ``left``."""
@@ -27,8 +30,29 @@ class Cut(NamedTuple):
     left: np.ndarray
 
 
-def _sums(steps: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    return np.stack([np.add.reduceat(row, starts, dtype=np.int64) for row in steps])
+def _slices(rows: np.ndarray, length: int = _SLICE_ROWS) -> Iterator[np.ndarray]:
+    return (rows[start : start + length] for start in range(0, len(rows), length))
+
+
+def _run_sums(tallies: np.ndarray, order: np.ndarray, length: int) -> np.ndarray:
+    """The tallies of each run of ``length`` ordered rows."""
+    sums = []
+    for rows in _slices(order, length * math.ceil(_SLICE_ROWS / length)):
+        steps, starts = tallies.take(rows, axis=1), np.arange(0, len(rows), length)
+        sums.append(np.stack([np.add.reduceat(own, starts, dtype=np.int64) for own in steps]))
+    return np.concatenate(sums, axis=1)
+
+
+def _partition(rows: np.ndarray, goes_right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Move the rows that go left to the front, in place. Both sides keep their order."""
+    n_left, right = 0, []
+    for own in _slices(rows):
+        chosen = goes_right.take(own)
+        right.append(own.compress(chosen))
+        left = own.compress(~chosen)
+        rows[n_left : n_left + len(left)] = left
+        n_left += len(left)
+    return rows[:n_left], np.concatenate(right, out=rows[n_left:])
 
 
 @dataclass
@@ -83,23 +107,23 @@ class SortedNode:
         if position not in self.orders:
             self.orders[position] = self.rows.take(sorted_order(self._values(position)))
         values, order = self.columns[position], self.orders[position]
-        steps, last = self.tallies.take(order, axis=1), len(order) - 1
+        tallies, last = self.tallies, len(order) - 1
         length = 1 + math.isqrt(last) // 2
         starts = np.arange(0, len(order), length)
-        inside = _sums(steps, starts)
+        inside = _run_sums(tallies, order, length)
         left = inside.cumsum(axis=1)
         before, beyond = left - inside, values[order.take(starts + length, mode="clip")]
         self._rate(left[:, values[order.take(starts + length - 1, mode="clip")] < beyond])
         bounds = self.rule.gain_bound(before, inside, self.total - left)
         rises = (values[order[starts]] != beyond) & ~np.isnan(beyond)
         promising = np.flatnonzero(rises & (bounds >= self.best_gain - TIE_TOLERANCE))
-        together = math.ceil(_RATED_CELLS / (length * len(steps)))
+        together = math.ceil(_RATED_CELLS / (length * len(tallies)))
         for first in range(0, len(promising), together):
             runs = promising[first : first + together]
-            places = np.minimum(starts[runs, None] + np.arange(length + 1), last)
-            ordered = values[order[places]]
+            rows = order[np.minimum(starts[runs, None] + np.arange(length + 1), last)]
+            ordered, steps = values[rows], tallies.take(rows[:, :-1], axis=1)
             low, high = ordered[:, :-1], ordered[:, 1:]
-            sides = before[:, runs, None] + steps[:, places[:, :-1]].cumsum(axis=2, dtype=np.int64)
+            sides = before[:, runs, None] + steps.cumsum(axis=2, dtype=np.int64)
             is_cut = low < high
             yield midpoint(low[is_cut], high[is_cut]), np.ascontiguousarray(sides[:, is_cut])
 
@@ -117,18 +141,17 @@ class SortedNode:
         return slots[apart[0] > 0], self.total - apart.compress(apart[0] > 0, axis=1)
 
     def divide(self, cut: Cut) -> tuple["SortedNode", "SortedNode"]:
-        """Hand all rows over to the left and the right child."""
+        """Hand all rows over to the left and the right child, which share this node's arrays."""
         test = np.greater if self.rule.slots[cut.position] is None else np.equal
-        chosen = test(self._values(cut.position), cut.threshold)
+        values, goes_right = self.columns[cut.position], np.zeros(self.columns.shape[1], bool)
+        for own in _slices(self.rows):
+            goes_right[own] = test(values.take(own), cut.threshold)
         left, right = (
-            SortedNode(self.columns, self.tallies, self.rule, self.rows.compress(own), {}, total)
-            for own, total in ((~chosen, cut.left), (chosen, self.total - cut.left))
+            SortedNode(self.columns, self.tallies, self.rule, rows, {}, total)
+            for rows, total in zip(
+                _partition(self.rows, goes_right), (cut.left, self.total - cut.left)
+            )
         )
-        goes_right = np.zeros(self.columns.shape[1], bool)
-        goes_right[right.rows] = True
-        while self.orders:
-            position, order = self.orders.popitem()
-            chosen = goes_right.take(order)
-            left.orders[position] = order.compress(~chosen)
-            right.orders[position] = order.compress(chosen)
+        for position, order in self.orders.items():
+            left.orders[position], right.orders[position] = _partition(order, goes_right)
         return left, right

@@ -6,7 +6,8 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 
-from tallygrove.trees import blocks, counting
+from tallygrove.trees import blocks, counting, sorted_nodes
+from tallygrove.trees.rule import GrowthRule
 
 N_ROWS = 400_000
 
@@ -71,3 +72,23 @@ def test_the_counts_of_a_span_do_not_grow_with_the_number_of_blocks():
         _, low, high, sizes, *_ = counting.read_counts(own, 2)
         assert low.tolist() == high.tolist() == values.tolist()
         assert set(sizes) == {200}
+
+
+def test_a_sorted_node_is_searched_and_divided_without_a_copy_of_a_column():
+    rng = np.random.default_rng(0)
+    columns = rng.normal(size=(3, 2 * N_ROWS))
+    labels = columns[1] + rng.normal(size=2 * N_ROWS) / 4 > 0
+    tallies = np.array([np.ones_like(labels), ~labels, labels], np.uint8)
+    root = sorted_nodes.SortedNode.root(columns, tallies, GrowthRule(slots=[None] * 3))
+    allowed = dict.fromkeys(range(3))
+    cut = root.best_cut(allowed)
+    (again, searching), (children, dividing) = (
+        traced(lambda: root.best_cut(allowed)),
+        traced(lambda: root.divide(cut)),
+    )
+    assert max(searching, dividing) < columns[0].nbytes
+    assert again[:2] == cut[:2]
+    for child, own in zip(children, (columns[1] <= cut.threshold, columns[1] > cut.threshold)):
+        assert np.array_equal(child.rows, np.flatnonzero(own))
+        for position, values in enumerate(columns):
+            assert np.array_equal(values[child.orders[position]], np.sort(values[own]))
