@@ -1,6 +1,7 @@
 """The steps that run in a Python worker keep no needless copies of what they work on."""
 
 import tracemalloc
+import weakref
 from collections.abc import Callable
 
 import numpy as np
@@ -92,3 +93,20 @@ def test_a_sorted_node_is_searched_and_divided_without_a_copy_of_a_column():
         assert np.array_equal(child.rows, np.flatnonzero(own))
         for position, values in enumerate(columns):
             assert np.array_equal(values[child.orders[position]], np.sort(values[own]))
+
+
+def test_a_block_is_walked_without_the_pieces_that_it_was_joined_from(monkeypatch):
+    packing, rows, values = packed_block(5000)
+    batch, pieces, joined = packing._packed(rows).drop_columns("task"), [], blocks._joined
+
+    def watched(waiting):
+        pieces.extend(weakref.ref(piece.values) for piece in waiting)
+        return joined(waiting)
+
+    monkeypatch.setattr(blocks, "_joined", watched)
+    sizes = []
+    for block in packing.unpack(iter([batch] * 60)):
+        assert pieces and not any(piece() is not None for piece in pieces)
+        sizes.append(len(block.nodes))
+    assert len(sizes) == 3
+    assert sum(sizes) == 60 * len(values)
